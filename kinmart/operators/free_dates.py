@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.times import EARLIEST_BIRTH, LATEST_BIRTH, day
 from kinmart.operators.skew import lookup, reusable
+from kinmart.sources.scratch import materialize
 
 # In order of preference where the data shows none.
 FIELD_ORDERS = ("dmy", "ymd", "mdy")
@@ -47,41 +48,49 @@ def _numbers_only(text: Column) -> Column:
     return F.when(text.rlike("[a-z]{3}"), numbered).otherwise(text)
 
 
+def _with_readings(values: DataFrame, column: str, as_of: date) -> DataFrame:
+    """Add the date under each field order, the text's ``shape``, and the ``year`` of a text that is only one."""
+    text = F.col("text")
+    return (
+        values.withColumn("text", F.regexp_replace(F.lower(F.col(column).cast("string")), _TIME_OF_DAY, " "))
+        .withColumn("text", F.trim(_numbers_only(text)))
+        .withColumns({order: _fields(text, order) for order in FIELD_ORDERS})
+        .withColumns({order: _reading(F.col(order), order, as_of) for order in FIELD_ORDERS})
+        .withColumn("shape", F.regexp_replace(text, r"\d\d?", "9"))
+        .withColumn("year", F.regexp_substr(text, F.lit(r"\A(19|20)\d\d\z")).cast("int"))
+        .drop("text")
+    )
+
+
 def with_inferred_date(rows: DataFrame, column: str, source: Column, as_of: date) -> DataFrame:
     """Turn the text in ``column`` into a date, and add ``year``, ``field_order`` and ``ambiguous``.
 
     ``source`` groups the rows that were typed under one convention. ``year`` is also given for text that
-    holds a year alone. ``ambiguous`` marks dates for which the convention had to decide.
+    holds a year alone. ``ambiguous`` marks dates for which the convention had to decide. Each distinct text
+    of a source is read once, however many rows have it.
     """
-    text = F.col("_text")
-    readings = {order: F.col(f"_{order}") for order in FIELD_ORDERS}
-    read = (
-        rows.withColumn("_text", F.regexp_replace(F.lower(F.col(column).cast("string")), _TIME_OF_DAY, " "))
-        .withColumn("_text", _numbers_only(text))
-        .withColumns({f"_{order}": _fields(text, order) for order in FIELD_ORDERS})
-        .withColumns({f"_{order}": _reading(readings[order], order, as_of) for order in FIELD_ORDERS})
-        .withColumn("ambiguous", F.coalesce(F.least(*readings.values()) != F.greatest(*readings.values()), F.lit(False)))
-        .withColumn("_convention", F.xxhash64(source, F.regexp_replace(F.trim(text), r"\d\d?", "9")))
+    sourced = rows.withColumn("_source", F.xxhash64(source))
+    values = sourced.where(F.col(column).isNotNull()).groupBy("_source", column).count()
+    read = materialize(_with_readings(values, column, as_of))
+    ambiguous = F.least(*FIELD_ORDERS) != F.greatest(*FIELD_ORDERS)
+    votes = (
+        read.where(~ambiguous)
+        .groupBy("_source", "shape")
+        .agg(*(F.sum(F.when(F.isnotnull(order), F.col("count"))).alias(f"{order}_votes") for order in FIELD_ORDERS))
+    )
+
+    def option(rank: int, order: str) -> Column:
+        merits = F.col(f"{order}_votes").alias("votes"), F.lit(-rank).alias("preference")
+        return F.when(F.isnotnull(order), F.struct(*merits, F.lit(order).alias("order"), F.col(order).alias("date")))
+
+    best = F.greatest(*(option(rank, order) for rank, order in enumerate(FIELD_ORDERS)))
+    verdicts = lookup(read, votes, ["_source", "shape"], "left").select(
+        "_source", column, F.struct(best.alias("best"), "year", ambiguous.alias("ambiguous")).alias("_verdict")
     )
-    clear = read.where(~F.col("ambiguous")).groupBy("_convention")
-    votes = clear.agg(*(F.count(reading).alias(f"_{order}_votes") for order, reading in readings.items()))
-    options = [
-        F.when(
-            reading.isNotNull(),
-            F.struct(
-                F.coalesce(f"_{order}_votes", F.lit(0)).alias("votes"),
-                F.lit(-rank).alias("preference"),
-                F.lit(order).alias("order"),
-                reading.alias("date"),
-            ),
-        )
-        for rank, (order, reading) in enumerate(readings.items())
-    ]
-    chosen = lookup(read, reusable(votes), ["_convention"], "left").withColumn("_best", F.greatest(*options))
-    lone_year = F.regexp_substr(F.trim(text), F.lit(r"^(19|20)\d\d$")).cast("int")
-    return chosen.withColumn(column, F.col("_best.date")).select(
+    judged = lookup(sourced, reusable(verdicts), ["_source", column], "left")
+    return judged.withColumn(column, F.col("_verdict.best.date")).select(
         *rows.columns,
-        F.coalesce(F.year(column), lone_year).alias("year"),
-        F.col("_best.order").alias("field_order"),
-        "ambiguous",
+        F.coalesce(F.year(column), "_verdict.year").alias("year"),
+        F.col("_verdict.best.order").alias("field_order"),
+        F.coalesce("_verdict.ambiguous", F.lit(False)).alias("ambiguous"),
     )

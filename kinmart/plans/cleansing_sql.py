@@ -20,11 +20,10 @@ def filled(records: str, key: str, columns: tuple[str, ...], donors: tuple[str,
 
 
 def gendered(records: str) -> str:
-    """``records`` with ``forced``, ``guess`` and the resulting ``new_genero``."""
-    gap = r"[^\pL\pN_]"
+    """``records`` with ``forced``, ``guess`` and the resulting ``new_genero``, for forcing names of one word."""
     found = (
-        f"regexp_matches(nome, (SELECT '(?i)(^|{gap})(' || string_agg(regexp_escape(first_name), '|') || ')($|{gap})'"
-        " FROM first_names WHERE forced = '{0}')) THEN '{0}'"
+        r"list_has_any(regexp_extract_all(lower(nome), '[\pL\pN_]+'),"
+        " (SELECT list(lower(first_name)) FROM first_names WHERE forced = '{0}')) THEN '{0}'"
     )
     return f"""
     SELECT *, CASE WHEN coalesce(forced, genero, guess) IN ('MASCULINO', 'FEMININO')

@@ -20,8 +20,8 @@ def assigned(records: str, registry: str) -> str:
     return f"""
     SELECT id, userid, false AS is_new FROM {registry}
     UNION ALL
-    SELECT id, substr(sha256(coalesce(cpf, nomeemail, id)), 1, 20) AS userid, true
-    FROM ({tax_filled(records)})
+    SELECT id, userid, true
+    FROM (SELECT *, substr(sha256(coalesce(cpf, nomeemail, id)), 1, 20) AS userid FROM ({tax_filled(records)}))
     WHERE id IS NOT NULL AND coalesce(email, cpf) IS NOT NULL AND id NOT IN (SELECT id FROM {registry})
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY cpf IS NOT NULL, atualizado DESC NULLS FIRST, userid) = 1"""
 
