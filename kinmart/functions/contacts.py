@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinmart.functions.text import lower_trimmed, regex_literal
+from kinmart.functions.text import any_of, lower_trimmed, regex_steps
 
 HOME_COUNTRY = "55"
 
@@ -23,16 +23,16 @@ def replace_typos(email: Column, rules: Sequence[tuple[str, str]], exact: bool =
     """
     if not rules:
         return email
-    if exact:
-        patterns = [regex_literal(typo) + r"\z" for typo, _ in rules]
-    else:
-        patterns = [r"[^\n]".join(map(regex_literal, typo.split("."))) for typo, _ in rules]
+    patterns = [[*regex_steps(typo), r"\z"] if exact else _with_wildcard_dots(typo) for typo, _ in rules]
     repaired = email
-    for pattern, (_, correction) in zip(patterns, rules):
-        repaired = F.regexp_replace(repaired, pattern, correction.replace("\\", r"\\").replace("$", r"\$"))
-    # Most addresses match no rule, and one search tells so. It need only look where a typo can start.
-    start = "(?=@)" if all(typo.startswith("@") for typo, _ in rules) else ""
-    return F.when(email.rlike(f"{start}(?:{'|'.join(patterns)})"), repaired).otherwise(email)
+    for steps, (_, correction) in zip(patterns, rules):
+        repaired = F.regexp_replace(repaired, "".join(steps), correction.replace("\\", r"\\").replace("$", r"\$"))
+    # Most addresses match no rule, and a single search tells so.
+    return F.when(email.rlike(any_of(patterns)), repaired).otherwise(email)
+
+
+def _with_wildcard_dots(typo: str) -> list[str]:
+    return [r"[^\n]" if character == "." else step for character, step in zip(typo, regex_steps(typo))]
 
 
 def mail_host(email: Column) -> Column:
@@ -72,11 +72,10 @@ def international_number(dialled: Column) -> Column:
 
 def in_number_ranges(number: Column, ranges: Iterable[tuple[str, str, int]]) -> Column:
     """Whether an international number lies in one of the ``(country code, prefix, national length)`` ranges."""
-    starts_by_length: dict[int, list[str]] = {}
+    starts_by_length: dict[int, list[list[str]]] = {}
     for country, prefix, length in ranges:
-        if len(prefix) <= length:
-            starts_by_length.setdefault(len(country) + length, []).append(regex_literal(country + prefix))
+        starts_by_length.setdefault(max(0, len(country) + length), []).append(regex_steps(country + prefix))
     if not starts_by_length:
         return F.lit(False)
-    choices = [rf"(?=[0-9]{{{length}}}\z)(?:{'|'.join(starts)})" for length, starts in starts_by_length.items()]
+    choices = [rf"(?=[0-9]{{{length}}}\z){any_of(starts)}" for length, starts in starts_by_length.items()]
     return F.coalesce(number.rlike(rf"\A(?:{'|'.join(choices)})"), F.lit(False))

@@ -1,7 +1,7 @@
 """Cleaning and splitting names."""
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def letters_only(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """Turn each run of white space into one space, and trim the ends."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    return F.trim(F.regexp_replace(text, r"\s\s+|[\t-\r]", " "))
 
 
 def clean_name(text: Column) -> Column:
@@ -81,15 +81,33 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
 
 
-def regex_literal(text: str) -> str:
-    """A Java regular expression that matches exactly ``text``."""
-    return "".join(character if character.isalnum() else rf"\x{{{ord(character):x}}}" for character in text)
+def regex_steps(text: str) -> list[str]:
+    """For each character of ``text``, a Java regular expression that matches exactly it."""
+    return [character if character.isalnum() else rf"\x{{{ord(character):x}}}" for character in text]
+
+
+def any_of(choices: Iterable[Sequence[str]]) -> str:
+    """A regular expression for any of the choices, each a sequence of steps.
+
+    Choices that start alike share their first steps, so that a search doesn't try them all at every position.
+    """
+
+    def alternatives(tails: Iterable[Sequence[str]], depth: int) -> str:
+        if depth == 0:
+            return f"(?:{'|'.join(map(''.join, tails))})"
+        by_start: dict[str, list[Sequence[str]]] = {}
+        for steps in tails:
+            by_start.setdefault("".join(steps[:1]), []).append(steps[1:])
+        return f"(?:{'|'.join(start + alternatives(rest, depth - 1) for start, rest in by_start.items())})"
+
+    return alternatives(choices, depth=2)
 
 
 def has_word(text: Column, words: Iterable[str]) -> Column:
     """Whether one of ``words`` stands in ``text`` touching no letter, digit or underscore, in any case."""
-    choices = [regex_literal(word) for word in words if word]
+    choices = [regex_steps(word) for word in words if word]
     if not choices:
         return F.lit(False)
     gap = r"[^\p{L}\p{N}_]"
-    return F.coalesce(text.rlike(rf"(?:\A|{gap})(?iu:{'|'.join(choices)})(?:\z|{gap})"), F.lit(False))
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.coalesce(padded.rlike(f"{gap}(?iu:{any_of(choices)}){gap}"), F.lit(False))

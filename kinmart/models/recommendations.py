@@ -73,4 +73,5 @@ def _places_to_read(people: DataFrame, count: int) -> DataFrame:
     spread = runs.repartition(shuffle_partitions(people.sparkSession), "userid", "start")
     places = F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, last))
     in_both_lists = spread.withColumn("anchor", F.explode(F.array("anchor", F.lit(_EVERYONE))))
-    return in_both_lists.select("userid", "anchor", F.explode(places).alias("place"))
+    # Spark doesn't know how much the rows have multiplied, and might broadcast them without the hint.
+    return in_both_lists.select("userid", "anchor", F.explode(places).alias("place")).hint("merge")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.operators.skew import lookup
+from kinmart.session import shuffle_partitions
 from kinmart.sources.scratch import materialize
 
 # The most rows from each side that one join key should bring together.
@@ -15,16 +16,25 @@ TILE_ROWS = 1_024
 _FEW_TILES = 8
 # How often a full tile shows up in the sample that sizes the blocks.
 _SIGHTINGS = 32
+_MEMBERS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
 class Blocked:
-    """One side of a blocked join: ``size`` members, and how to expand them into rows with a ``block``."""
+    """One side of a blocked join: ``size`` members, and how to expand them into rows with a ``block``.
+
+    The members' first column tells them apart.
+    """
 
     members: DataFrame
     size: int
     expand: Callable[[DataFrame], DataFrame]
 
+    def rows(self) -> DataFrame:
+        """The expanded rows. Members are small and their keys many, so they are spread over tasks first."""
+        tasks = min(shuffle_partitions(self.members.sparkSession), self.size // _MEMBERS_PER_TASK)
+        return self.expand(self.members.repartition(tasks, *self.members.columns[:1]) if tasks > 1 else self.members)
+
 
 def join_blocks(left: Blocked, right: Blocked, condition: Column, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every left and right row that share a ``block`` and meet ``condition``.
@@ -32,7 +42,7 @@ def join_blocks(left: Blocked, right: Blocked, condition: Column, tile_rows: int
     Blocks are meant to be tiny. One that is crowded all the same is neither capped nor skipped: it is cut
     into a grid of tiles, each a join key of its own, and every pair meets in exactly one of them.
     """
-    left_rows, right_rows, keys = left.expand(left.members), right.expand(right.members), ["block"]
+    left_rows, right_rows, keys = left.rows(), right.rows(), ["block"]
     if max(left.size, right.size) > _FEW_TILES * tile_rows:
         grids = _grids(left, right, tile_rows)
         if not grids.isEmpty():

@@ -80,14 +80,18 @@ def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+
+
 def _in_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort ``rows`` into numbered slices of similar size, and give each row an increasing position.
 
     The input partition breaks ties, so that even identical copies spread over several slices, and a retried
     task sends each row where it went before. The checkpoint fixes the cuts, which come from a sample.
     """
-    slices = min(shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(slices, *order, F.col(_SLICE))
+    tagged = rows.withColumn(_SLICE, F.spark_partition_id())
+    ranged = tagged.repartitionByRange(_slice_count(rows), *order, F.col(_SLICE))
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return checkpoint(ranged.sortWithinPartitions(*order).withColumns(marks))
 
@@ -141,8 +145,9 @@ class OrderedGroups:
         across = _results(scans, Window.partitionBy(*self.keys).orderBy(_SLICE))
         carried = summaries.select(*part, *(result.alias(name) for name, result in across.items()))
         within = _results(scans, Window.partitionBy(*part).orderBy(_POSITION))
+        slice_per_task = sliced.repartitionById(_slice_count(sliced), _SLICE)
         # Slices are consecutive, so there are fewer summaries than slices and hot keys together.
-        return join_on(sliced, F.broadcast(carried), part, null_safe=True).withColumns(
+        return join_on(slice_per_task, F.broadcast(carried), part, null_safe=True).withColumns(
             {name: scan.combine(within[name], F.col(name)) for name, scan in scans.items()}
         )
 

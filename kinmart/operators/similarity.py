@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.kernels import matched_characters
 from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks
-from kinmart.operators.skew import is_small
 from kinmart.session import shuffle_partitions
 
 CUTOFF = 0.88
@@ -66,7 +65,7 @@ def within_distance(names: DataFrame, candidates: DataFrame, limit: int) -> Data
     masks = F.lit(_masks(2 * limit, min(sizes)))
 
     def side(role: str, members: DataFrame, size: int) -> Blocked:
-        return Blocked(members, size, lambda rows: _as_role(_masked(_spread(rows), masks), role))
+        return Blocked(members, size, lambda rows: _as_role(_masked(_measured(rows), masks), role))
 
     close = F.abs(F.col("name_size") - F.col("candidate_size")) <= limit
     hits = join_blocks(side("name", names, sizes[0]), side("candidate", candidates, sizes[1]), close)
@@ -104,8 +103,8 @@ class _Bounds:
         kept = self.matches_needed(longer_size + shorter_size)
         in_place = (F.col("longer_at") - F.col("shorter_at")).between(kept - shorter_size, longer_size - kept)
         hits = join_blocks(
-            Blocked(*longer, lambda rows: self._longer_keys(_spread(rows), masks)),
-            Blocked(*shorter, lambda rows: self._shorter_keys(_spread(rows), masks)),
+            Blocked(*longer, lambda rows: self._longer_keys(_measured(rows), masks)),
+            Blocked(*shorter, lambda rows: self._shorter_keys(_measured(rows), masks)),
             shorter_size.between(kept, longer_size) & in_place & wanted,
             tile_rows,
         )
@@ -167,12 +166,8 @@ def _masks(budget: int, names: int) -> list[str]:
     return ["".join(chosen) for chosen in combinations(groups, budget)]
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """Names with a hash and a length, spread over the cluster before each expands into many keys."""
-    rows = names.select("name")
-    if not is_small(rows):
-        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "name")
-    return rows.withColumns({"id": F.xxhash64("name"), "size": F.length("name")})
+def _measured(names: DataFrame) -> DataFrame:
+    return names.select("name", F.xxhash64("name").alias("id"), F.length("name").alias("size"))
 
 
 def _masked(names: DataFrame, masks: Column) -> DataFrame:

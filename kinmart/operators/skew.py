@@ -3,13 +3,8 @@
 Customer data is full of placeholders: the walk-in account, the all-zero tax id, the kiosk's Wi-Fi login.
 Any of them may hold a third of a table, and a plain shuffle would hand all of that to one task.
 
-Two session settings tune the search. Neither changes any result.
-
-``spark.kinmart.skew.minHotRows``
-    A key with fewer rows is never hot. Raising it also thins the sample.
-``spark.kinmart.skew.smallInputBytes``
-    Inputs up to this size are not searched. The default is the size below which Spark reads a file in one
-    task anyway.
+The session setting ``spark.kinmart.minHotRows`` says how many rows a key needs at least to count as hot.
+Raising it thins the sample in which keys are counted; it changes no result.
 """
 
 from collections.abc import Sequence
@@ -21,29 +16,33 @@ from kinmart.operators.rows import join_on
 from kinmart.session import shuffle_partitions
 from kinmart.sources.scratch import materialize
 
-MIN_HOT_ROWS = "spark.kinmart.skew.minHotRows"
-SMALL_INPUT_BYTES = "spark.kinmart.skew.smallInputBytes"
-_DEFAULTS = {MIN_HOT_ROWS: 10_000, SMALL_INPUT_BYTES: 4 * 1024 * 1024}
+MIN_HOT_ROWS = "spark.kinmart.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 10_000
+# Spark reads a file of up to this size in one task anyway, so there is no skew in it worth looking for.
+SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 # How often the smallest hot key shows up in the sample, which sizes it to within about a tenth.
 _SIGHTINGS = 100
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is computed from is known to be small."""
+    """Whether every table that ``rows`` is computed from is known to be small, and fit for a broadcast."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _setting(rows, SMALL_INPUT_BYTES)
-    return all(int(str(tables.apply(i).stats().sizeInBytes())) <= limit for i in range(tables.size()))
+    limit = min(SMALL_INPUT_BYTES, _broadcast_limit(rows))
+    return all(_estimated_bytes(tables.apply(i)) <= limit for i in range(tables.size()))
 
 
 def _spark_broadcasts(table: DataFrame) -> bool:
     """Whether the size of ``table`` passes Spark's own check for a broadcast join."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(table)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if is_small(rows):
         return None
-    min_rows = _setting(rows, MIN_HOT_ROWS)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     most = 2 * shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*keys)

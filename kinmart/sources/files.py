@@ -1,6 +1,19 @@
-"""The few file operations that the DataFrame API lacks, on any file system that Hadoop supports."""
+"""File operations, on any file system that Hadoop supports."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Rows of a hot key compress to almost nothing, so without a limit on rows one small file, which one task
+# reads, could hold billions of them. No reader here looks for a success marker.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "maxRecordsPerFile": 4_000_000,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
+
+def write_parquet(rows: DataFrame, folder: str, **options) -> None:
+    """Write ``rows`` to a folder that must not exist yet."""
+    rows.write.options(**(_PARQUET_OPTIONS | options)).parquet(folder)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "step")
-    rows.write.parquet(path, compression="zstd")
+    files.write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -120,7 +120,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, **options) -> dict[str, int]:
         entries = self._entries()
         name = f"v{int(entries[-1][1]) + 1 if entries else 1:06d}"
-        rows.write.options(**options).parquet(f"{self.path}/{name}", compression="zstd")
+        files.write_parquet(rows, f"{self.path}/{name}", **options)
         return {name: files.total_bytes(self.spark, f"{self.path}/{name}")}
 
     def _commit(self, commit: _Commit) -> None:

@@ -5,20 +5,19 @@ from pathlib import Path
 
 import pytest
 
-from kinmart.operators.skew import MIN_HOT_ROWS, SMALL_INPUT_BYTES
 from kinmart.session import build_session
 from tests import datasets
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The data is tiny, so the JVM's start-up speed matters more than its peak speed.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -27,8 +26,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the paths meant for huge ones: no automatic broadcasts, and hot keys split."""
-    with session_settings(spark, {MIN_HOT_ROWS: 5, SMALL_INPUT_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results."""
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
 import duckdb
 import pytest
@@ -10,12 +12,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.operators.rows import literal_table
+from kinmart.operators.skew import MIN_HOT_ROWS
 from kinmart.sources import schemas
 from kinmart.sources.staging import Staging
 
+# Make tiny tables take the paths meant for huge ones: no automatic broadcasts, and hot keys split.
+AS_IF_LARGE = {MIN_HOT_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 at = datetime.fromisoformat
 
 
+class Outcome(NamedTuple):
+    """What a job gave."""
+
+    columns: list[str]
+    rows: list[tuple]
+    plan: str
+
+
+def run_together(spark: SparkSession, folder: str, jobs: Iterable[Callable]) -> dict[Callable, Future]:
+    """Run jobs side by side, since a small one leaves most cores idle. Each future holds an outcome or error."""
+
+    def run(job: Callable) -> Outcome:
+        result = job(spark, folder)
+        return Outcome(result.columns, rows_of(result), physical_plan(result))
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """An input table from rows that name only the columns that matter; the others are null."""
     values = [[row.get(column) for column in schemas.columns(name)] for row in rows]
@@ -64,17 +89,16 @@ def query(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | Outcome, folder: str, statement: str) -> None:
     """``result`` has the columns and rows that DuckDB gives for ``statement``."""
     cursor = query(folder, statement)
     assert result.columns == [column[0] for column in cursor.description]
-    assert_same_rows(result, cursor.fetchall())
+    assert_same_rows(result.rows if isinstance(result, Outcome) else result, cursor.fetchall())
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """The text of the plan that Spark would start with."""
-    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 2000}):
-        return frame._jdf.queryExecution().executedPlan().toString()
+    """The text of the physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -26,7 +26,7 @@ from kinmart.streaming import customers as customer_streams
 from kinmart.streaming import receipts as receipt_streams
 from kinmart.streaming import results_sql
 from kinmart.streaming import wifi as wifi_streams
-from tests.support import assert_matches_sql, physical_plan, session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, run_together, session_settings
 
 STATEMENTS = {
     mart.mart_refresh: mart_sql.TABLE_SIZES,
@@ -106,52 +106,59 @@ STATEMENTS = {
     steps.receipt_amount_bands: steps_sql.RECEIPT_AMOUNT_BANDS,
     steps.amount_band_counts: steps_sql.AMOUNT_BAND_COUNTS,
 }
+# Jobs whose thresholds and rare cases only show in more rows than the smallest tables have.
+NEEDING_MORE_ROWS = [
+    mart.mart_customers,
+    mart.mart_transactions,
+    audits.shared_contact_values,
+    audits.suggest_email_rules,
+    identity.identity_clusters,
+    identity.contact_history,
+    marketing.chain_affinity,
+    marketing.chain_monthly_sales,
+    marketing.rfm_scores,
+    wifi.wifi_purchase_conversion,
+]
 
 
 def each_job(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
-@each_job(STATEMENTS)
-def test_messy_tables_with_hot_keys(spark, messy, as_if_large, job):
+def selected_jobs(request):
+    """The jobs of those tests in this run that use the requesting fixture."""
+    return [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+
+@pytest.fixture(scope="module")
+def on_messy(spark, messy, request):
     # Clocks here skipped an hour on some of the dates in the data, which must not move any time.
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        result = job(spark, messy)
-        plan = physical_plan(result)
-        assert_matches_sql(result, messy, STATEMENTS[job])
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
-
-
-@each_job(
-    [
-        mart.mart_refresh,
-        mart.mart_customers,
-        mart.mart_transactions,
-        audits.suggest_email_rules,
-        identity.identity_clusters,
-        identity.contact_history,
-        marketing.chain_affinity,
-        marketing.chain_monthly_sales,
-        marketing.rfm_scores,
-        wifi.wifi_purchase_conversion,
-    ]
-)
-def test_tables_as_delivered(spark, medium, job):
-    assert_matches_sql(job(spark, medium), medium, STATEMENTS[job])
-
-
-@each_job(
-    [
-        mart.mart_refresh,
-        extracts.export_recent_records,
-        audits.validate_staging,
-        audits.suggest_email_rules,
-        identity.identity_clusters,
-        marketing.spend_by_segment,
-        marketing.rfm_scores,
-        customer_streams.stream_waiting_signups,
-        wifi_streams.stream_wifi_visits,
-    ]
-)
-def test_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, STATEMENTS[job])
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        return run_together(spark, messy, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def on_medium(spark, medium, request):
+    return run_together(spark, medium, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty, request):
+    return run_together(spark, empty, selected_jobs(request))
+
+
+@each_job(STATEMENTS)
+def test_messy_tables_with_hot_keys(on_messy, messy, job):
+    outcome = on_messy[job].result()
+    assert_matches_sql(outcome, messy, STATEMENTS[job])
+    assert not any(step in outcome.plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
+@each_job(NEEDING_MORE_ROWS)
+def test_tables_as_delivered(on_medium, medium, job):
+    assert_matches_sql(on_medium[job].result(), medium, STATEMENTS[job])
+
+
+@each_job(STATEMENTS)
+def test_empty_tables(on_empty, empty, job):
+    assert_matches_sql(on_empty[job].result(), empty, STATEMENTS[job])
