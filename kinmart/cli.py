@@ -10,7 +10,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kinmart.models import buyers, gender, matching, recommendations
-from kinmart.plans import audits, brands, cleansing, estimates, extracts, identity, marketing, mart, steps, wifi
+from kinmart.plans import (
+    audits,
+    brands,
+    cleansing,
+    estimates,
+    extracts,
+    identity,
+    marketing,
+    mart,
+    repairs,
+    steps,
+    wifi,
+)
 from kinmart.plans.defaults import SEED
 from kinmart.plans.exchange import import_legacy_registry, publish_to_database
 from kinmart.session import build_session
@@ -23,7 +35,7 @@ from kinmart.streaming import receipts as receipt_streams
 from kinmart.streaming import wifi as wifi_streams
 
 _JOB_MODULES = (
-    *(mart, cleansing, brands, identity, audits, marketing, wifi, estimates, extracts, steps),
+    *(mart, cleansing, brands, identity, audits, repairs, marketing, wifi, estimates, extracts, steps),
     *(buyers, gender, matching, recommendations, customer_streams, receipt_streams, wifi_streams),
 )
 

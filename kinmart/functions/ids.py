@@ -36,3 +36,14 @@ def tax_digits(tax_id: Column) -> Column:
     """The eleven digits of a tax id, however punctuated; null for other lengths and one-digit placeholders."""
     digits = F.regexp_replace(tax_id, "[^0-9]", "")
     return F.regexp_substr(digits, F.lit(r"^(?!(\d)\1{10})\d{11}$"))
+
+
+def has_valid_check_digits(digits: Column) -> Column:
+    """Whether the last two of a tax id's eleven ``digits`` follow from the others by the modulo-11 rule."""
+    values = [F.ascii(F.substring(digits, position, 1)) - ord("0") for position in range(1, 12)]
+
+    def checks_out(count: int) -> Column:
+        weighted = sum(value * (count + 1 - position) for position, value in enumerate(values[:count]))
+        return weighted * 10 % 11 % 10 == values[count]
+
+    return checks_out(9) & checks_out(10)

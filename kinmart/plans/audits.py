@@ -5,21 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DoubleType, FloatType, StringType, StructField
 
 from kinmart.functions.bands import known_amount
-from kinmart.functions.contacts import mail_host
-from kinmart.functions.ids import contact_key, source_system
+from kinmart.functions.ids import contact_key, has_valid_check_digits, source_system, tax_digits
 from kinmart.functions.text import lower_trimmed
-from kinmart.operators.cleansing import with_repaired_email
 from kinmart.operators.fill import ATTRIBUTES, spread_attributes, spread_tax_ids
 from kinmart.operators.identity import is_identifiable, with_userid, with_wifi_source_id
 from kinmart.operators.rows import join_on, keep_first, literal_table, union_all
-from kinmart.operators.similarity import within_distance
 from kinmart.operators.skew import lookup, reusable
 from kinmart.plans.builders import LEASE_KEY, TENANT_COLUMNS, is_recent, lease_rows, receipts_since, rows_per_user
 from kinmart.plans.refresh import Refresh
 from kinmart.sources import schemas
 from kinmart.sources.mart import ACTIVITY_TABLES
-from kinmart.sources.schemas import CUSTOMERS, EMAIL_RULES, LEASES, RECEIPTS, REGISTRY, SOURCE_TABLES
-from kinmart.sources.scratch import materialize
+from kinmart.sources.schemas import CUSTOMERS, LEASES, RECEIPTS, REGISTRY, SOURCE_TABLES
 from kinmart.sources.staging import Source, open_staging, read_table, read_tables, require_columns
 
 
@@ -100,6 +96,25 @@ def fill_yield_by_source(spark: SparkSession, source: Source) -> DataFrame:
     return by_source.select("source", F.inline("tallies"))
 
 
+def tax_id_quality(spark: SparkSession, source: Source) -> DataFrame:
+    """How many records of each source have a sound tax id, and what is wrong with the others.
+
+    Identity rests on the tax id as typed, so this shows which sources merge or split people wrongly.
+    """
+    typed, digits = F.col("cpf"), F.col("digits")
+    verdict = (
+        F.when(typed.isNull() | (F.trim(typed) == ""), "missing")
+        .when(F.regexp_count(typed, F.lit("[0-9]")) != 11, "wrong_length")
+        .when(digits.isNull(), "placeholder")
+        .when(~has_valid_check_digits(digits), "wrong_check_digits")
+        .when(digits != typed, "punctuated")
+        .otherwise("sound")
+    )
+    records = read_table(spark, source, CUSTOMERS).withColumn("digits", tax_digits(typed))
+    judged = records.groupBy(source_system(F.col("id")).alias("source"), verdict.alias("verdict"))
+    return judged.agg(F.count("*").alias("records"))
+
+
 def conflicting_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
     """E-mail and name pairs that carry several tax ids, where the fill has to guess."""
     records = read_table(spark, source, CUSTOMERS).where(F.col("email").isNotNull() & F.col("nome").isNotNull())
@@ -197,20 +212,3 @@ def transaction_conflicts(spark: SparkSession, source: Source) -> DataFrame:
             F.max("data").alias("last_data"),
         )
     )
-
-
-def suggest_email_rules(spark: SparkSession, source: Source, max_distance: int = 2, min_ratio: int = 20) -> DataFrame:
-    """Mail hosts that the repair rules leave looking like a typo of one ``min_ratio`` times as common."""
-    records, rules = read_tables(spark, source, CUSTOMERS, EMAIL_RULES)
-    repaired = with_repaired_email(records.select("email"), rules)
-    hosts = materialize(repaired.groupBy(mail_host(F.col("email")).alias("name")).count()).dropna()
-    common = hosts.where(F.col("count") >= min_ratio)
-    candidates = (
-        within_distance(hosts, common, max_distance)
-        .toDF("host", "suggestion", "distance")
-        .join(hosts.toDF("host", "host_rows"), "host")
-        .join(common.toDF("suggestion", "suggestion_rows"), "suggestion")
-        .where((F.col("distance") > 0) & (F.col("suggestion_rows") >= min_ratio * F.col("host_rows")))
-    )
-    best = keep_first(candidates, ["host"], [F.asc("distance"), F.desc("suggestion_rows"), F.asc("suggestion")])
-    return best.select("host", "host_rows", "suggestion", "suggestion_rows", "distance")

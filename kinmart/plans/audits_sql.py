@@ -1,6 +1,6 @@
 """The results of the audits, as DuckDB SQL over views named like the input tables."""
 
-from kinmart.plans.cleansing_sql import ATTRIBUTES, FILLED_TAX_IDS, REPAIRED_EMAILS, filled
+from kinmart.plans.cleansing_sql import ATTRIBUTES, FILLED_TAX_IDS, filled
 from kinmart.plans.mart_sql import ACTIVITY_COUNTS, ACTIVITY_TABLES, NEWEST_FIRST, RECEIPTS, UPDATED_REGISTRY, with_mart
 from kinmart.sources.schemas import SCHEMAS, SOURCE_TABLES
 
@@ -47,6 +47,22 @@ WITH stages AS (
     for name in ("cpf", *ATTRIBUTES)
 )
 
+_REMAINDERS = ", ".join(
+    f"list_sum([try_cast(digits[i] AS INTEGER) * ({count} + 2 - i) FOR i IN range(1, {count} + 1)]) % 11 AS rest{count}"
+    for count in (9, 10)
+)
+TAX_ID_VERDICTS = f"""
+SELECT split_part(id, '-', 1) AS source, CASE
+           WHEN coalesce(trim(cpf, ' '), '') = '' THEN 'missing'
+           WHEN length(digits) <> 11 THEN 'wrong_length'
+           WHEN digits = repeat(digits[1], 11) THEN 'placeholder'
+           WHEN digits[10:] <> if(rest9 < 2, 0, 11 - rest9) || if(rest10 < 2, 0, 11 - rest10) THEN 'wrong_check_digits'
+           WHEN digits <> cpf THEN 'punctuated' ELSE 'sound' END AS verdict,
+       count(*) AS records
+FROM (SELECT *, {_REMAINDERS} FROM (SELECT *, regexp_replace(cpf, '[^0-9]', '', 'g') AS digits FROM stg_clientes))
+GROUP BY ALL
+"""
+
 CONFLICTING_TAX_IDS = """
 SELECT nomeemail, sum(uses)::BIGINT AS records, count(cpf) AS cpf_count,
        coalesce(sum(uses) FILTER (cpf IS NULL), 0)::BIGINT AS records_without_cpf,
@@ -114,16 +130,3 @@ SELECT transacaoid, count(*) AS row_count, count(DISTINCT t) AS versions, count(
 FROM {RECEIPTS} t LEFT JOIN userid_registry r ON t.id = r.id
 WHERE transacaoid IS NOT NULL GROUP BY transacaoid HAVING row_count > 1
 """
-
-# DuckDB measures edit distance in bytes, so this holds where the hosts concerned are ASCII.
-SUGGESTED_HOSTS = f"""
-WITH hosts AS (
-    SELECT lower(trim(split_part(email, '@', -1), ' ')) AS host, count(*) AS uses
-    FROM ({REPAIRED_EMAILS}) WHERE contains(email, '@') GROUP BY host HAVING host <> ''
-)
-SELECT a.host, a.uses AS host_rows, b.host AS suggestion, b.uses AS suggestion_rows,
-       levenshtein(a.host, b.host)::INTEGER AS distance
-FROM hosts a JOIN hosts b ON b.uses >= 20 * a.uses
-WHERE distance <= 2
-QUALIFY row_number() OVER (PARTITION BY a.host ORDER BY distance, b.uses DESC, b.host) = 1
-"""

@@ -5,6 +5,7 @@ The templates in lower case take a relation of customer records, so that the dim
 
 RECORD_ORDER = "atualizado, id, cpf, nome, nascimento, genero, email, telefone, cep"
 ATTRIBUTES = ("nome", "nascimento", "genero", "email", "telefone", "cep")
+FIRST_NAME = "upper(substr(split_part(nome, ' ', 1), 1, 1)) || lower(substr(split_part(nome, ' ', 1), 2))"
 LATER = "first_value({} IGNORE NULLS) OVER (same ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
 EARLIER = "last_value({} IGNORE NULLS) OVER (same ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
@@ -32,8 +33,7 @@ def gendered(records: str) -> str:
         SELECT r.*,
                CASE WHEN {found.format("FEMININO")} WHEN {found.format("MASCULINO")} END AS forced,
                CASE f.label WHEN 'male' THEN 'MASCULINO' WHEN 'female' THEN 'FEMININO' END AS guess
-        FROM {records} r LEFT JOIN first_names f
-          ON f.first_name = upper(substr(split_part(nome, ' ', 1), 1, 1)) || lower(substr(split_part(nome, ' ', 1), 2))
+        FROM {records} r LEFT JOIN first_names f ON f.first_name = {FIRST_NAME}
     )"""
 
 
@@ -42,13 +42,14 @@ def repaired(records: str) -> str:
     return rf"""
     SELECT r.*, list_reduce(
         rules,
-        lambda text, rule: [regexp_replace(text[1], rule[1], rule[2], 'g')],
+        lambda text, rule: if(contains(text[1], rule[3]), [regexp_replace(text[1], rule[1], rule[2], 'g')], text),
         [regexp_replace(email, '\.com\.com$', '.com')]
     )[1] AS new_email
     FROM {records} r, (
-        SELECT coalesce(
-            list([replace(regexp_escape(typo), '\.', '.'), replace(correction, '\', '\\')] ORDER BY rule_no), []
-        ) AS rules
+        SELECT coalesce(list(
+            [replace(regexp_escape(typo), '\.', '.'), replace(correction, '\', '\\'), split_part(typo, '.', 1)]
+            ORDER BY rule_no
+        ), []) AS rules
         FROM email_rules
     )"""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinmart.functions.ids import source_system, surrogate_key, tax_digits
 from kinmart.functions.text import lower_trimmed, unless_blank
 from kinmart.functions.times import moment, newest_first
+from kinmart.operators.cleansing import with_standard_phone
 from kinmart.operators.fill import ATTRIBUTES, spread_tax_ids
 from kinmart.operators.graph import edges_through, with_clusters
 from kinmart.operators.identity import candidate_entries, extend_registry, new_entries, with_userid
@@ -18,7 +19,7 @@ from kinmart.operators.overlap import baskets, shared_users
 from kinmart.operators.rows import ascending, literal_table
 from kinmart.operators.skew import lookup, reusable
 from kinmart.sources.mart import Destination, Mart
-from kinmart.sources.schemas import CUSTOMERS, REGISTRY
+from kinmart.sources.schemas import CUSTOMERS, NUMBERING_PLAN, REGISTRY
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, read_table, read_tables
 
@@ -104,6 +105,24 @@ def merge_split_users(spark: SparkSession, source: Source) -> DataFrame:
     return with_clusters(users, "userid", edges, most_ids, head="merged_userid", size="group_size").drop("count")
 
 
+def households(spark: SparkSession, source: Source, max_sharing: int = 8) -> DataFrame:
+    """Registered people grouped through shared e-mail addresses and phones, so a mailing can go once to each group.
+
+    Phones compare in standard form. A contact that more than ``max_sharing`` people hold is a placeholder and
+    links nobody; neither does a person with more contacts than that. ``household_id`` is the least ``userid``.
+    """
+    customers, registry, plan = read_tables(spark, source, CUSTOMERS, REGISTRY, NUMBERING_PLAN)
+    records = with_standard_phone(with_userid(customers.select("id", "email", "telefone"), registry), plan)
+    contacts = F.explode(F.array(F.when(F.col("email").contains("@"), lower_trimmed(F.col("email"))), "telefone"))
+    held = materialize(records.select(F.col("userid").alias("node"), contacts.alias("link")).dropna().distinct())
+    credible = held
+    for side in ("node", "link"):
+        placeholders = materialize(held.groupBy(side).count().where(F.col("count") > max_sharing))
+        credible = lookup(credible, placeholders, [side], "left_anti")
+    people = registry.select("userid").distinct()
+    return with_clusters(people, "userid", edges_through(credible), F.col("userid"), "household_id", "household_size")
+
+
 def approx_duplicate_people(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
     """Pairs of near-identical profiles, a name and a mailbox, that exact matching takes for two people."""
     records = read_table(spark, source, CUSTOMERS).where(

@@ -1,6 +1,6 @@
 """The results of the identity jobs, as DuckDB SQL over views named like the input tables."""
 
-from kinmart.plans.cleansing_sql import ATTRIBUTES, FILLED_TAX_IDS
+from kinmart.plans.cleansing_sql import ATTRIBUTES, FILLED_TAX_IDS, phoned
 from kinmart.plans.mart_sql import NO_REGISTRY, UPDATED_REGISTRY, assigned
 
 SPLIT_IDENTITIES = f"""
@@ -61,6 +61,19 @@ SELECT r.node AS userid, first(other ORDER BY entries DESC, other) AS merged_use
 FROM reach r JOIN nodes n ON n.node = r.other GROUP BY r.node
 """
 
+HOUSEHOLDS = f"""
+WITH RECURSIVE nodes AS (SELECT DISTINCT userid AS node FROM userid_registry),
+holdings AS (
+    SELECT * FROM (
+        SELECT DISTINCT userid AS node,
+               unnest([CASE WHEN contains(email, '@') THEN lower(trim(email, ' ')) END, new_telefone]) AS link
+        FROM ({phoned("stg_clientes")}) JOIN userid_registry USING (id)
+    )
+    WHERE link IS NOT NULL QUALIFY count(*) OVER (PARTITION BY link) <= 8 AND count(*) OVER (PARTITION BY node) <= 8
+), {_REACH}
+SELECT node AS userid, min(other) AS household_id, count(*) AS household_size FROM reach GROUP BY node
+"""
+
 _NEWEST_VALUES = ", ".join(
     f"first({name} ORDER BY atualizado DESC, {name}) FILTER (trim({name}, ' ') <> '') AS {name}"
     for name in ("cpf", *ATTRIBUTES)

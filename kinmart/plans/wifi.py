@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kinmart.functions.bands import known_amount
 from kinmart.functions.times import WEEKDAYS, days_until, moment, month_start, seconds_between, weekday_name
 from kinmart.operators.identity import with_userid, with_wifi_source_id
-from kinmart.operators.ordered import OrderedGroups, following
+from kinmart.operators.ordered import OrderedGroups, following, total_before
 from kinmart.operators.rows import ascending, union_all
-from kinmart.operators.sessions import PRESENCE_KEY, located_sessions, session_end
+from kinmart.operators.sessions import PRESENCE_KEY, as_visits, located_sessions, session_end, stitch_visits
 from kinmart.operators.skew import reusable
 from kinmart.plans.builders import purchases
 from kinmart.plans.defaults import AS_OF
@@ -82,3 +82,20 @@ def wifi_purchase_conversion(spark: SparkSession, source: Source, grace: timedel
         .agg(F.count("*").alias("sessions"), F.count_if(F.col("next_purchase") <= deadline).alias("converted"))
     )
     return monthly.withColumn("rate", F.col("converted") / F.col("sessions"))
+
+
+def wifi_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
+    """Per venue and month, the most known people present at once when a visit began, and when that first was.
+
+    Visits are stitched sessions, so someone with several devices counts once. They include both their ends.
+    """
+    visits = stitch_visits(as_visits(located_sessions(*read_tables(spark, source, WIFI_SESSIONS, REGISTRY))))
+    comings_and_goings = F.stack(F.lit(2), "visit_start", F.lit(1), "visit_end", F.lit(-1)).alias("time", "change")
+    moves = reusable(visits.select("empreendimento", comings_and_goings))
+    counted = OrderedGroups.of(moves, ["empreendimento"], [F.asc("time"), F.desc("change")])
+    arrivals = counted.scan(present=total_before(F.col("change"))).rows().where(F.col("change") == 1)
+    return arrivals.groupBy("empreendimento", month_start(F.col("time")).alias("month")).agg(
+        F.count("*").alias("visits"),
+        (F.max("present") + 1).alias("peak_people"),
+        F.min_by("time", F.struct(-F.col("present"), "time")).alias("peak_at"),
+    )

@@ -53,3 +53,28 @@ FROM (
     FROM ({KNOWN_SESSIONS}) s
 ) GROUP BY empreendimento, month
 """
+
+VISITS = f"""
+WITH marked AS (
+    SELECT *, coalesce(started >= INTERVAL 30 MINUTE + max(ended) OVER (
+        PARTITION BY userid, empreendimento ORDER BY started ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), true) AS opens
+    FROM ({KNOWN_SESSIONS})
+)
+SELECT userid, empreendimento, min(started) AS visit_start, max(ended) AS visit_end, count(*) AS sessions
+FROM (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY userid, empreendimento ORDER BY started) AS visit FROM marked)
+GROUP BY userid, empreendimento, visit
+"""
+
+PEAK_OCCUPANCY = f"""
+WITH visits AS ({VISITS})
+SELECT empreendimento, date_trunc('month', visit_start)::DATE AS month, count(*) AS visits,
+       max(people) AS peak_people, first(visit_start ORDER BY people DESC, visit_start) AS peak_at
+FROM (
+    SELECT *, (
+        SELECT count(*) FROM visits b
+        WHERE b.empreendimento = a.empreendimento AND a.visit_start BETWEEN b.visit_start AND b.visit_end
+    ) AS people
+    FROM visits a
+) GROUP BY empreendimento, month
+"""

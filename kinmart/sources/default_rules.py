@@ -26,6 +26,16 @@ FORCED_NAMES = {
         Thays Rosemeire Andréia Nicoly""",
 }
 
+# Very common Brazilian first names, from which a missing gender is guessed.
+COMMON_NAMES = {
+    "male": """Alexandre Anderson André Antonio Bruno Carlos Daniel Diego Edson Eduardo Felipe Fernando Francisco
+        Gabriel Guilherme Gustavo João Jorge José Leandro Leonardo Lucas Manoel Marcelo Márcio Marcos Mateus
+        Matheus Miguel Paulo Pedro Rafael Raimundo Ricardo Roberto Rodrigo Sebastião Sérgio Tiago Vitor""",
+    "female": """Adriana Aline Amanda Ana Antônia Beatriz Bruna Camila Carla Cláudia Cristiane Daniela Débora
+        Eliane Fernanda Francisca Gabriela Helena Jéssica Júlia Juliana Larissa Laura Letícia Luana Luciana
+        Márcia Maria Mariana Natália Patrícia Paula Priscila Raquel Renata Rita Sandra Simone Sônia Vanessa""",
+}
+
 # Brazil's telephone area codes.
 AREA_CODES = """11 12 13 14 15 16 17 18 19 21 22 24 27 28 31 32 33 34 35 37 38 41 42 43 44 45 46 47 48 49
     51 53 54 55 61 62 63 64 65 66 67 68 69 71 73 74 75 77 79 81 82 83 84 85 86 87 88 89
@@ -42,9 +52,10 @@ def email_rules(spark: SparkSession) -> DataFrame:
 
 
 def first_names(spark: SparkSession) -> DataFrame:
-    """The names that force a gender. None is labelled for guessing; a source supplies those."""
-    rows = [(name, None, gender) for gender, names in FORCED_NAMES.items() for name in names.split()]
-    return literal_table(spark, SCHEMAS[FIRST_NAMES], rows)
+    """The names that force a gender, and the most common ones to guess it from."""
+    forcing = [(name, None, gender) for gender, names in FORCED_NAMES.items() for name in names.split()]
+    common = [(name, label, None) for label, names in COMMON_NAMES.items() for name in names.split()]
+    return literal_table(spark, SCHEMAS[FIRST_NAMES], forcing + common)
 
 
 def numbering_plan(spark: SparkSession) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from kinmart.plans.marketing_sql import PURCHASES
 from kinmart.plans.mart_sql import AMOUNT_BAND, AMOUNT_RANK, NEWEST_FIRST
-from kinmart.plans.wifi_sql import KNOWN_SESSIONS
+from kinmart.plans.wifi_sql import VISITS
 
 LATEST_CUSTOMER_RECORDS = f"""
 SELECT userid, c.* FROM stg_clientes c JOIN userid_registry USING (id)
@@ -31,14 +31,4 @@ FROM (SELECT DISTINCT * FROM historico_acessos_individuais_wifi) w LEFT JOIN use
 WHERE started IS NOT NULL AND empreendimento IS NOT NULL GROUP BY ALL
 """
 
-STITCHED_VISITS = f"""
-WITH marked AS (
-    SELECT *, coalesce(started >= INTERVAL 30 MINUTE + max(ended) OVER (
-        PARTITION BY userid, empreendimento ORDER BY started ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ), true) AS opens
-    FROM ({KNOWN_SESSIONS})
-)
-SELECT userid, empreendimento, min(started) AS visit_start, max(ended) AS visit_end, count(*) AS sessions
-FROM (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY userid, empreendimento ORDER BY started) AS visit FROM marked)
-GROUP BY userid, empreendimento, visit
-"""
+STITCHED_VISITS = f"SELECT userid, empreendimento, visit_start, visit_end, sessions FROM ({VISITS})"

@@ -23,7 +23,9 @@ def outcomes(spark, job, column, values, *results, **options):
 
 def test_built_in_rule_tables(spark):
     assert default_rules.email_rules(spark).count() == 25
-    assert dict(rows_of(default_rules.first_names(spark).groupBy("forced").count())) == {"MASCULINO": 40, "FEMININO": 57}
+    names = default_rules.first_names(spark)
+    assert dict(rows_of(names.groupBy("forced").count())) == {"MASCULINO": 40, "FEMININO": 57, None: 80}
+    assert names.select("first_name").distinct().count() == names.count()
     assert default_rules.numbering_plan(spark).count() == 67 * 5
 
 

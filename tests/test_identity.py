@@ -69,3 +69,19 @@ def test_validation_names_a_missing_column_and_profiles_further_ones(spark):
     profile = audits.validate_staging(spark, source.replacing({SIGNUPS: wider})).where("distinct_count > 0")
     expected = [(SIGNUPS, "id", 3, 1, 1, 2), (SIGNUPS, "tags", 3, 0, 0, 3), (SIGNUPS, "net.score", 3, 1, 0, 1)]
     assert_same_rows(profile, expected)
+
+
+def test_tax_id_verdicts(spark):
+    # The textbook example of a tax id with right check digits, and made-up variants of it.
+    verdicts = {
+        "12345678909": "sound",
+        "123.456.789-09": "punctuated",
+        "12345678919": "wrong_check_digits",
+        "12345678908": "wrong_check_digits",
+        "11111111111": "placeholder",
+        "1234567890": "wrong_length",
+        " ": "missing",
+    }
+    source = staging_of(spark, stg_clientes=[{"id": f"{n}-1", "cpf": cpf} for n, cpf in enumerate(verdicts)])
+    expected = [(str(n), verdict, 1) for n, verdict in enumerate(verdicts.values())]
+    assert_same_rows(audits.tax_id_quality(spark, source), expected)

@@ -17,6 +17,8 @@ from kinmart.plans import (
     marketing_sql,
     mart,
     mart_sql,
+    repairs,
+    repairs_sql,
     steps,
     steps_sql,
     wifi,
@@ -58,7 +60,12 @@ STATEMENTS = {
     audits.users_missing_from_dimension: audits_sql.USERS_MISSING_FROM_DIMENSION,
     audits.contract_coverage: audits_sql.LEASE_COVERAGE,
     audits.transaction_conflicts: audits_sql.REPEATED_RECEIPTS,
-    audits.suggest_email_rules: audits_sql.SUGGESTED_HOSTS,
+    audits.tax_id_quality: audits_sql.TAX_ID_VERDICTS,
+    repairs.suggest_email_rules: repairs_sql.SUGGESTED_HOSTS,
+    repairs.extend_first_names: repairs_sql.EXTENDED_FIRST_NAMES,
+    repairs.recover_mangled_ids: repairs_sql.RECOVERED_IDS,
+    repairs.recover_lease_numbers: repairs_sql.RECOVERED_LEASES,
+    identity.households: identity_sql.HOUSEHOLDS,
     identity.split_identities: identity_sql.SPLIT_IDENTITIES,
     identity.registry_drift: identity_sql.REGISTRY_DRIFT,
     identity.source_overlap: identity_sql.SOURCE_OVERLAP,
@@ -78,6 +85,7 @@ STATEMENTS = {
     wifi.wifi_behavior_per_user: wifi_sql.COUNTERS_PER_USER,
     wifi.wifi_behavior_from_sessions: wifi_sql.BEHAVIOR_FROM_SESSIONS,
     wifi.wifi_purchase_conversion: wifi_sql.PURCHASE_CONVERSION,
+    wifi.wifi_peak_occupancy: wifi_sql.PEAK_OCCUPANCY,
     customer_streams.stream_latest_customers: results_sql.LATEST_CUSTOMER_RECORDS,
     customer_streams.stream_waiting_signups: results_sql.SIGNUPS_BY_STATUS,
     receipt_streams.stream_transactions: results_sql.MAINTAINED_TRANSACTIONS,
@@ -111,7 +119,10 @@ NEEDING_MORE_ROWS = [
     mart.mart_customers,
     mart.mart_transactions,
     audits.shared_contact_values,
-    audits.suggest_email_rules,
+    repairs.suggest_email_rules,
+    repairs.extend_first_names,
+    repairs.recover_mangled_ids,
+    identity.households,
     identity.identity_clusters,
     identity.contact_history,
     marketing.chain_affinity,
