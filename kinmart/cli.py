@@ -91,8 +91,10 @@ def _database(spark: SparkSession, url: str, options: argparse.Namespace) -> Dat
 
 
 def _staging(spark: SparkSession, options: argparse.Namespace) -> Staging:
-    in_database = options.source.startswith("jdbc:")
-    staging = _database(spark, options.source, options).staging() if in_database else open_staging(spark, options.source)
+    if options.source.startswith("jdbc:"):
+        staging = _database(spark, options.source, options).staging()
+    else:
+        staging = open_staging(spark, options.source)
     if options.rules:
         rules = open_staging(spark, options.rules)
         staging = staging.replacing({name: rules[name] for name in RULE_TABLES})
@@ -112,7 +114,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.mart:
         staging = staging.replacing({name: Mart(spark, options.mart).table(name).read() for name in IDENTITY_STATE})
     accepted = inspect.signature(job).parameters
-    result = job(spark, staging, **{name: getattr(options, name) for name in ("as_of", "destination") if name in accepted})
+    settings = {name: getattr(options, name) for name in ("as_of", "destination") if name in accepted}
+    result = job(spark, staging, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

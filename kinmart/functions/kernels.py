@@ -50,22 +50,24 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def minhash_bands(texts: pd.Series, bands: int, band_width: int) -> np.ndarray:
-    """For each text of three or more characters, one hash per band of the MinHash of its trigrams."""
+def minhash_signatures(texts: pd.Series, bands: int, band_width: int, sketch_words: int) -> np.ndarray:
+    """A row of 64-bit words for each text of three or more characters, from the MinHashes of its trigrams.
+
+    The first ``bands`` words each hash a band of MinHashes. The others hold one bit from each of 64 MinHashes.
+    """
     lengths = texts.str.len().to_numpy(np.int64)
     ends = np.cumsum(lengths)
     points = np.frombuffer(("".join(texts) + "  ").encode("utf-32-le"), np.uint32).astype(np.uint64)
     runs = (points[:-2] << 42) | (points[1:-1] << 21) | points[2:]
     grams = _scramble(np.delete(runs, np.concatenate([ends - 2, ends - 1]))).astype(np.uint32)
     starts = np.cumsum(lengths - 2) - (lengths - 2)
-    factors = _scramble(np.arange(1, bands * band_width + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    hashes = np.empty((len(texts), bands), np.uint64)
-    for band, band_factors in enumerate(factors.reshape(bands, band_width)):
-        combined = np.full(len(texts), band << 32, np.uint64)
-        for factor in band_factors:
-            combined = _scramble(combined ^ np.minimum.reduceat(grams * factor, starts))
-        hashes[:, band] = combined
-    return hashes.view(np.int64)
+    count = max(bands * band_width, 64 * sketch_words)
+    factors = _scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    least = [np.minimum.reduceat(grams * factor, starts) + np.uint64(i << 32) for i, factor in enumerate(factors)]
+    minhashes = _scramble(np.stack(least, axis=1))
+    band_hashes = minhashes[:, : bands * band_width].reshape(len(texts), bands, band_width).sum(axis=2)
+    sketch = np.packbits(minhashes[:, : 64 * sketch_words] & 1, axis=1).view(np.uint64)
+    return np.hstack([band_hashes, sketch]).view(np.int64)
 
 
 def least_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

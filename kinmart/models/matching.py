@@ -14,6 +14,7 @@ from kinmart.sources.schemas import CUSTOMERS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, read_table
 
+CONTACTS = ("email", "telefone")
 # An e-mail address or phone that more ids hold is a placeholder, and says nothing about who is who.
 MAX_HOLDERS = 50
 
@@ -23,11 +24,12 @@ def contact_pairs(people: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFram
 
     Holders are counted before they are gathered, so a placeholder's never are.
     """
-    fields = [F.struct(F.lit(name).alias("field"), unless_blank(F.col(name)).alias("value")) for name in ("email", "telefone")]
-    contacts = people.select("id", F.inline(F.array(*fields))).dropna()
+    usable = people.withColumns({name: unless_blank(F.col(name)) for name in CONTACTS})
+    contacts = usable.unpivot("id", list(CONTACTS), "field", "value").dropna()
     shared = contacts.groupBy("field", "value").count().where(F.col("count").between(2, max_holders))
     holders = lookup(contacts, shared, ["field", "value"], "left_semi").groupBy("field", "value")
-    firsts = holders.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids", F.posexplode("ids").alias("at", "id_a"))
+    groups = holders.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    firsts = groups.select("ids", F.posexplode("ids").alias("at", "id_a"))
     return firsts.select("id_a", F.explode(F.slice("ids", F.col("at") + 2, max_holders)).alias("id_b")).distinct()
 
 
@@ -52,7 +54,8 @@ def learn_record_match(spark: SparkSession, source: Source) -> DataFrame:
     The tax id is no feature, so pairs without one are scored just as well.
     """
     records = read_table(spark, source, CUSTOMERS).where(F.col("id").isNotNull())
-    people = materialize(keep_first(records, ["id"], newest_record_first()).select("id", "email", "telefone", _comparable().alias("person")))
+    newest = keep_first(records, ["id"], newest_record_first())
+    people = materialize(newest.select("id", *CONTACTS, _comparable().alias("person")))
     pairs = contact_pairs(people)
     for side in ("a", "b"):
         pairs = pairs.join(people.select(F.col("id").alias(f"id_{side}"), F.col("person").alias(side)), f"id_{side}")
@@ -61,7 +64,8 @@ def learn_record_match(spark: SparkSession, source: Source) -> DataFrame:
     # Agreeing and disagreeing are separate features, as a missing value does neither.
     agreements = [a[name] == b[name] for name in ("name", "born", "gender", "mailbox", "phone", "postcode", "source")]
     agreements.append(F.levenshtein(first_a, first_b, 1) >= 0)
-    features = feature_vector(jaccard(trigrams(a["name"]), trigrams(b["name"])), *agreements, *(~same for same in agreements))
+    name_overlap = jaccard(trigrams(a["name"]), trigrams(b["name"]))
+    features = feature_vector(name_overlap, *agreements, *(~same for same in agreements))
     label = (a["tax_id"] == b["tax_id"]).alias("label")
     examples = pairs.select("id_a", "id_b", label, is_held_out(F.col("id_a")).alias("held_out"), features)
     return with_probability(materialize(examples), F.col("label"), "p_match")

@@ -45,7 +45,9 @@ def recommend(likes: DataFrame, count: int) -> DataFrame:
     people = materialize(lookup(likes, priors, ["brand"]).groupBy("userid").agg(anchor, F.count("*").alias("likes")))
     offers = lookup(_places_to_read(people, count), _ranked_lists(likes, people, priors), ["anchor", "place"])
     considered = union_all([offers.select("userid", "brand", "score"), likes.withColumn("declared", F.lit(True))])
-    scored = considered.groupBy("userid", "brand").agg(F.max("score").alias("score"), F.count("declared").alias("declared"))
+    scored = considered.groupBy("userid", "brand").agg(
+        F.max("score").alias("score"), F.count("declared").alias("declared")
+    )
     rank = F.row_number().over(Window.partitionBy("userid").orderBy(F.desc("score"), "brand"))
     ranked = scored.where(F.col("declared") == 0).select("userid", rank.alias("rank"), "brand", "score")
     return ranked.where(F.col("rank") <= count)

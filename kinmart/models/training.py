@@ -13,7 +13,8 @@ def is_held_out(key: Column) -> Column:
 
 def feature_vector(*values: Column) -> Column:
     """Numbers and truth values as a ``features`` column, with null as 0."""
-    return array_to_vector(F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))).alias("features")
+    numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
+    return array_to_vector(F.array(*numbers)).alias("features")
 
 
 def with_probability(examples: DataFrame, outcome: Column, name: str, penalty: float = 0.001) -> DataFrame:

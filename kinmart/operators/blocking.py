@@ -54,6 +54,16 @@ def join_blocks(left: Blocked, right: Blocked, condition: Column, tile_rows: int
     return left_rows.join(right_rows.hint("merge"), keys).where(condition).drop(*keys)
 
 
+def spread_pairs(pairs: DataFrame, members: int, *keys: str) -> DataFrame:
+    """Partition pairs by ``keys`` over a fixed number of tasks, chosen by the number of ``members``.
+
+    Pairs are tiny but costly to verify, so adaptive execution, which goes by bytes, would use too few.
+    """
+    spark = pairs.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, members // _MEMBERS_PER_TASK)
+    return pairs.repartition(min(wanted, shuffle_partitions(spark)), *keys)
+
+
 def _grids(left: Blocked, right: Blocked, tile_rows: int) -> DataFrame:
     """The crowded blocks, each with the number of tile rows and tile columns that it needs."""
     fraction = min(1.0, _SIGHTINGS / tile_rows)

@@ -1,46 +1,50 @@
 """Near-duplicate texts by MinHash and locality-sensitive hashing (Broder, 1997)."""
 
-from math import ceil, log
+from math import ceil, log, sqrt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinmart.functions.kernels import minhash_bands
+from kinmart.functions.kernels import minhash_signatures
 from kinmart.functions.text import jaccard, trigrams
-from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks
-from kinmart.session import shuffle_partitions
+from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks, spread_pairs
 from kinmart.sources.scratch import materialize
 
-BAND_WIDTH = 8
-# The chance of missing a pair that lies exactly on the threshold. It falls fast for closer pairs.
+# The chance that no band catches a pair exactly on the threshold. It falls fast for closer pairs.
 MISS_RATE = 0.015
+MIN_BAND_WIDTH = 8
+# Unrelated names overlap by less than this. Bands widen until a text meets about one of those in each.
+_CHANCE_OVERLAP = 0.15
+_SKETCH_WORDS = 3
 
 
 def near_duplicates(texts: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``text_a``, ``text_b`` and ``jaccard`` for pairs whose trigram sets overlap by ``threshold`` or more.
 
-    ``texts`` has a distinct ``text`` in each row. A few pairs may be missed, but each one returned has been
-    checked on the whole texts, and has the lesser text first.
+    ``texts`` has a distinct ``text`` in each row, and is read twice. A few pairs may be missed, but each one
+    returned has been checked on the whole texts, and has the lesser text first.
     """
-    bands = ceil(log(MISS_RATE) / log(1 - threshold**BAND_WIDTH))
-    tasks = shuffle_partitions(texts.sparkSession)
-    width = BAND_WIDTH
+    if not 0.5 <= threshold < 1:
+        raise ValueError("the threshold must be at least 0.5 and below 1")
+    size = texts.count()
+    width = max(MIN_BAND_WIDTH, ceil(log(size + 1) / -log(_CHANCE_OVERLAP)))
+    bands = ceil(log(MISS_RATE) / log(1 - threshold**width))
 
     @F.pandas_udf("array<long>")
-    def band_hashes(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(minhash_bands(batch, bands, width)))
+    def signature(batch: pd.Series) -> pd.Series:
+        return pd.Series(list(minhash_signatures(batch, bands, width, _SKETCH_WORDS)))
 
-    long_enough = texts.where(F.length("text") >= 3)
-    signed = materialize(long_enough.select("text", F.xxhash64("text").alias("id"), band_hashes("text").alias("bands")))
-    size = signed.count()
+    usable = texts.where(F.length("text") >= 3)
+    signed = materialize(usable.select(F.xxhash64("text").alias("id"), "text", signature("text").alias("words")))
 
     def side(role: str) -> Blocked:
-        keys = [F.col("id").alias(role), F.explode("bands").alias("block")]
-        return Blocked(signed, size, lambda rows: rows.select(keys))
+        sketch = [F.col("words")[bands + word].alias(f"{role}{word}") for word in range(_SKETCH_WORDS)]
+        blocks = F.explode(F.slice("words", 1, bands)).alias("block")
+        return Blocked(signed, size, lambda rows: rows.select(F.col("id").alias(role), *sketch, blocks))
 
-    hits = join_blocks(side("a"), side("b"), F.col("a") < F.col("b"), tile_rows)
-    pairs = hits.repartition(tasks, "a", "b").distinct()
+    hits = join_blocks(side("a"), side("b"), (F.col("a") < F.col("b")) & _sketches_agree(threshold), tile_rows)
+    pairs = spread_pairs(hits.select("a", "b"), size, "a", "b").distinct()
     for role in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("id").alias(role), F.col("text").alias(f"{role}_text")), role)
     checked = pairs.select(
@@ -49,3 +53,13 @@ def near_duplicates(texts: DataFrame, threshold: float, tile_rows: int = TILE_RO
         jaccard(trigrams(F.col("a_text")), trigrams(F.col("b_text"))).alias("jaccard"),
     )
     return checked.where(F.col("jaccard") >= threshold)
+
+
+def _sketches_agree(threshold: float) -> Column:
+    """A test on one-bit MinHashes (Li and König, 2010) that a qualifying pair all but always passes.
+
+    It takes a few instructions inside the join, so texts that share only a placeholder name never become pairs.
+    """
+    bits, chance = 64 * _SKETCH_WORDS, (1 - threshold) / 2
+    differing = sum(F.bit_count(F.col(f"a{word}").bitwiseXOR(F.col(f"b{word}"))) for word in range(_SKETCH_WORDS))
+    return differing <= bits * chance + 3.5 * sqrt(bits * chance * (1 - chance))

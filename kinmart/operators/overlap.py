@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinmart.session import shuffle_partitions
 from kinmart.sources.scratch import materialize
 
+PART_SIZE = 128
+
 
 def baskets(rows: DataFrame, category: str) -> DataFrame:
     """Each distinct set of categories that some ``userid`` has, as ``basket``, with its ``users``.
@@ -16,15 +19,23 @@ def baskets(rows: DataFrame, category: str) -> DataFrame:
     return materialize(per_user.where(F.array_size("basket") > 0).groupBy("basket").agg(F.count("*").alias("users")))
 
 
-def shared_users(counted_baskets: DataFrame, at_least: int = 1) -> DataFrame:
+def shared_users(counted_baskets: DataFrame, at_least: int = 1, part_size: int = PART_SIZE) -> DataFrame:
     """Categories ``a`` and ``b``, the lesser first, with ``shared``, ``users_a`` and ``users_b``.
 
     Users are never joined with themselves. Each task adds its baskets into a table of counts by category
-    pair, and only those counts are shuffled.
+    pair, and only those counts are shuffled. A large basket, such as the walk-in account's, is first cut into
+    parts whose combinations go to different tasks.
     """
-    firsts = counted_baskets.select("basket", "users", F.posexplode("basket").alias("position", "a"))
-    sizes = firsts.groupBy("a").agg(F.sum("users").alias("users_a"))
-    later = F.slice("basket", F.col("position") + 2, F.array_size("basket"))
-    cells = firsts.select("a", F.explode(later).alias("b"), "users").groupBy("a", "b")
-    shared = cells.agg(F.sum("users").alias("shared")).where(F.col("shared") >= at_least)
-    return shared.join(sizes, "a").join(sizes.toDF("b", "users_b"), "b")
+    basket, size = F.col("basket"), F.array_size("basket")
+    sizes = counted_baskets.withColumn("a", F.explode(basket)).groupBy("a").agg(F.sum("users").alias("users_a"))
+    whole = counted_baskets.where(size <= part_size).select("users", basket.alias("left"), basket.alias("right"))
+    cut = (
+        counted_baskets.where(size > part_size)
+        .withColumn("left", F.explode(F.sequence(F.lit(1), size, F.lit(part_size))))
+        .withColumn("right", F.explode(F.sequence("left", size, F.lit(part_size))))
+        .select("users", *(F.slice(basket, F.col(start), part_size).alias(start) for start in ("left", "right")))
+        .repartition(shuffle_partitions(counted_baskets.sparkSession), "left", "right")
+    )
+    cells = whole.unionByName(cut).withColumn("a", F.explode("left")).withColumn("b", F.explode("right"))
+    shared = cells.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("users").alias("shared"))
+    return shared.where(F.col("shared") >= at_least).join(sizes, "a").join(sizes.toDF("b", "users_b"), "b")

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.kernels import matched_characters
-from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks
-from kinmart.session import shuffle_partitions
+from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks, spread_pairs
 
 CUTOFF = 0.88
 
@@ -108,8 +107,7 @@ class _Bounds:
             shorter_size.between(kept, longer_size) & in_place & wanted,
             tile_rows,
         )
-        # Pairs are tiny but costly to score, so keep adaptive execution from merging their partitions.
-        spread = hits.repartition(shuffle_partitions(hits.sparkSession), "longer_id", "shorter_id")
+        spread = spread_pairs(hits, longer[1], "longer_id", "shorter_id")
         is_short = self.budget(longer_size) <= _MAX_MASKED_BUDGET
         enough = is_short | (F.col("count") >= F.floor(longer_size / self.piece) - self.budget(longer_size))
         ids = spread.groupBy("longer_id", "shorter_id", "longer_size").count().where(enough)
@@ -192,5 +190,6 @@ def _as_role(keys: DataFrame, role: str) -> DataFrame:
 def _with_names(pairs: DataFrame, **tables: DataFrame) -> DataFrame:
     """Fetch the name behind each ``<role>_id`` from that role's table, as a column ``<role>``."""
     for role, names in tables.items():
-        pairs = pairs.join(names.select(F.xxhash64("name").alias(f"{role}_id"), F.col("name").alias(role)), f"{role}_id")
+        by_id = names.select(F.xxhash64("name").alias(f"{role}_id"), F.col("name").alias(role))
+        pairs = pairs.join(by_id, f"{role}_id")
     return pairs.drop(*(f"{role}_id" for role in tables))

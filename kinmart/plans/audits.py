@@ -72,7 +72,8 @@ def customer_record_funnel(spark: SparkSession, source: Source) -> DataFrame:
     entered = F.when(F.col("id").isNull(), "no_id").when(~is_identifiable(), "unidentifiable").otherwise("superseded")
     won = F.when(is_recent(), "published").otherwise("stale")
     moves = F.stack(F.lit(2), won, F.lit(1), F.lit("superseded"), F.lit(-1)).alias("outcome", "records")
-    ledger = records.select("id", entered.alias("outcome"), F.lit(1).alias("records")).union(winners.select("id", moves))
+    entries = records.select("id", entered.alias("outcome"), F.lit(1).alias("records"))
+    ledger = entries.unionByName(winners.select("id", moves))
     totals = ledger.groupBy(source_system(F.col("id")).alias("source"), "outcome")
     return totals.agg(F.sum("records").alias("records")).where(F.col("records") > 0)
 
@@ -132,9 +133,8 @@ def conflicting_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 def shared_contact_values(spark: SparkSession, source: Source, min_names: int = 5) -> DataFrame:
     """Tax ids, e-mail addresses and phones that so many names share that they must be placeholders."""
-    fields = F.array(*(F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in ("cpf", "email", "telefone")))
     named = read_table(spark, source, CUSTOMERS).withColumn("name", lower_trimmed(F.col("nome")))
-    uses = named.select("id", "name", F.inline(fields)).where(F.col("value").isNotNull())
+    uses = named.unpivot(["id", "name"], ["cpf", "email", "telefone"], "field", "value").dropna(subset="value")
     shared = uses.groupBy("field", "value").agg(
         F.count_distinct("name").alias("name_count"),
         F.count("*").alias("records"),

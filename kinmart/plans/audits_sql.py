@@ -105,7 +105,8 @@ FROM (
 USERS_MISSING_FROM_DIMENSION = f"""
 {with_mart()}
 SELECT userid,
-       CASE WHEN userid IN (SELECT userid FROM stg_clientes JOIN updated USING (id) WHERE coalesce(email, cpf) IS NOT NULL)
+       CASE WHEN userid IN (
+                SELECT userid FROM stg_clientes JOIN updated USING (id) WHERE coalesce(email, cpf) IS NOT NULL)
             THEN 'stale' ELSE 'no_record' END AS reason,
        {ACTIVITY_COUNTS}
 FROM ({" UNION ".join(f"SELECT userid FROM {table}" for table in ACTIVITY_TABLES.values())}) u

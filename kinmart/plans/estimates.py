@@ -40,7 +40,8 @@ def approx_venue_reach(spark: SparkSession, source: Source) -> DataFrame:
 def approx_venue_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """About how many Wi-Fi visitors each pair of venues has in common, from one theta sketch per venue."""
     sessions = located_sessions(*read_tables(spark, source, WIFI_SESSIONS, REGISTRY))
-    sketches = materialize(sessions.groupBy("empreendimento").agg(F.theta_sketch_agg("userid", THETA_BITS).alias("people")))
+    people = F.theta_sketch_agg("userid", THETA_BITS).alias("people")
+    sketches = materialize(sessions.groupBy("empreendimento").agg(people))
     venues = sketches.agg(F.sort_array(F.collect_list("empreendimento")).alias("venues"))
     firsts = venues.select("venues", F.posexplode("venues").alias("position", "venue_a"))
     later = F.slice("venues", F.col("position") + 2, F.array_size("venues"))
@@ -53,7 +54,7 @@ def approx_venue_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Quantiles of the purchase amounts per venue and year, to judge whether the amount bands still fit."""
+    """Quantiles of the purchase amounts per venue and year, to see whether the amount bands still fit."""
     receipts, registry = read_tables(spark, source, RECEIPTS, REGISTRY)
     priced = purchases(receipts, registry, ["valor", "empreendimento"]).where(F.col("valor").isNotNull())
     yearly = priced.groupBy("empreendimento", F.year("data").alias("year")).agg(

@@ -129,7 +129,7 @@ def approx_duplicate_people(spark: SparkSession, source: Source, threshold: floa
         F.col("id").isNotNull() & (F.col("nome") != "") & (F.col("email") != "")
     )
     profile = F.lower(F.concat("nome", F.lit(" "), F.substring_index("email", "@", 1)))
-    profiles = reusable(records.groupBy(profile.alias("text")).agg(F.min("id").alias("id")))
+    profiles = materialize(records.groupBy(profile.alias("text")).agg(F.min("id").alias("id")))
     pairs = near_duplicates(profiles, threshold)
     for side in ("a", "b"):
         pairs = pairs.join(profiles.toDF(f"text_{side}", f"id_{side}"), f"text_{side}")

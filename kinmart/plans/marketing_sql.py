@@ -97,7 +97,9 @@ FROM cohorts JOIN ({PURCHASES}) USING (userid) WHERE data >= cohort GROUP BY coh
 
 INTEREST_AND_PURCHASE = f"""
 WITH chains AS (SELECT DISTINCT upper({cleaned("rede")}) AS chain FROM d_contratos),
-fans AS (SELECT DISTINCT upper({cleaned("marca")}) AS chain, userid FROM stg_interesses JOIN userid_registry USING (id)),
+fans AS (
+    SELECT DISTINCT upper({cleaned("marca")}) AS chain, userid FROM stg_interesses JOIN userid_registry USING (id)
+),
 shoppers AS (SELECT DISTINCT upper({cleaned("rede")}) AS chain, userid FROM ({_CHAIN_PURCHASES}))
 SELECT chain,
        (SELECT count(*) FROM fans WHERE chain = c.chain) AS interested,

@@ -61,7 +61,8 @@ def with_mart(registry: str = "userid_registry") -> str:
     d_interesses AS (SELECT userid, marca, origem FROM stg_interesses JOIN updated USING (id)),
     f_cadastros AS (SELECT s.* EXCLUDE (id), userid FROM stg_cadastros s JOIN updated USING (id)),
     f_historico_acessos_individuais_wifi AS (
-        SELECT userid, w.* EXCLUDE (id) FROM historico_acessos_individuais_wifi w JOIN updated u ON u.id = 'WIFI-' || w.id
+        SELECT userid, w.* EXCLUDE (id)
+        FROM historico_acessos_individuais_wifi w JOIN updated u ON u.id = 'WIFI-' || w.id
     ),
     d_comportamento_wifi AS (
         SELECT userid, w.* EXCLUDE (id)

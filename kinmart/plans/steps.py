@@ -96,7 +96,8 @@ def own_candidate_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The person id that each customer record would get from its own values, with nothing borrowed."""
     contact = contact_key(F.col("email"), F.col("nome"))
     candidate = candidate_userid(F.col("cpf"), contact, F.col("id"))
-    return read_table(spark, source, CUSTOMERS).select("id", "cpf", contact.alias("nomeemail"), candidate.alias("userid"))
+    records = read_table(spark, source, CUSTOMERS)
+    return records.select("id", "cpf", contact.alias("nomeemail"), candidate.alias("userid"))
 
 
 def latest_per_user(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,7 +122,8 @@ def forced_genders(spark: SparkSession, source: Source) -> DataFrame:
 def stated_genders(spark: SparkSession, source: Source) -> DataFrame:
     """Each record's stored gender, and which of the dimension's three values it counts as."""
     stored = F.col("genero")
-    return read_table(spark, source, CUSTOMERS).select("id", stored.alias("genero_raw"), known_gender(stored).alias("genero"))
+    records = read_table(spark, source, CUSTOMERS)
+    return records.select("id", stored.alias("genero_raw"), known_gender(stored).alias("genero"))
 
 
 def recent_receipts(spark: SparkSession, source: Source) -> DataFrame:

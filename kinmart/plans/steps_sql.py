@@ -44,5 +44,6 @@ SELECT * FROM {RECEIPTS} t QUALIFY row_number() OVER (PARTITION BY transacaoid O
 """
 RECEIPT_AMOUNT_BANDS = f"SELECT transacaoid, valor, {AMOUNT_BAND} AS faixa_valor FROM {RECEIPTS}"
 AMOUNT_BAND_COUNTS = f"""
-SELECT {AMOUNT_BAND} AS faixa_valor, {AMOUNT_RANK} AS ordem_faixa_valor, count(*) AS receipts FROM {RECEIPTS} GROUP BY ALL
+SELECT {AMOUNT_BAND} AS faixa_valor, {AMOUNT_RANK} AS ordem_faixa_valor, count(*) AS receipts
+FROM {RECEIPTS} GROUP BY ALL
 """

@@ -69,7 +69,8 @@ def wifi_purchase_conversion(spark: SparkSession, source: Source, grace: timedel
     sessions = located_sessions(log, registry).distinct()
     bought = purchases(receipts, registry, ["empreendimento"]).where(F.col("empreendimento").isNotNull())
     time, deadline = F.col("time"), F.col("deadline")
-    starts = sessions.select(*PRESENCE_KEY, F.col("started").alias("time"), (session_end() + F.lit(grace)).alias("deadline"))
+    last_chance = session_end() + F.lit(grace)
+    starts = sessions.select(*PRESENCE_KEY, F.col("started").alias("time"), last_chance.alias("deadline"))
     timeline = reusable(union_all([starts, bought.select(*PRESENCE_KEY, F.col("data").alias("time"))]))
     # Purchases have no deadline, which sorts them after a session that starts at the same moment.
     followed = OrderedGroups.of(timeline, PRESENCE_KEY, ascending("time", "deadline")).scan(

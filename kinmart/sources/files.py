@@ -1,5 +1,9 @@
 """File operations, on any file system that Hadoop supports."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows of a hot key compress to almost nothing, so without a limit on rows one small file, which one task
@@ -64,9 +68,25 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not create {folder}/{name}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    system, location = _resolve(spark, path)
+def _make_new_folder(spark: SparkSession, parent: str):
+    system, location = _resolve(spark, f"{parent}/kinmart-{uuid.uuid4().hex}")
     if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"could not create a new folder at {path}")
+        raise OSError(f"could not create a new folder in {parent}")
+    return system, location
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent``. It is removed when the application ends."""
+    system, location = _make_new_folder(spark, parent)
     system.deleteOnExit(location)
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in ``parent``. It is removed when the block ends."""
+    system, location = _make_new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinmart.sources import files
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,15 +26,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = files.application_folder(spark, shared_folder(spark))
+    return _application_folders[owner]
+
+
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage. Whatever is put there lasts until the application ends."""
-    parent = shared_folder(spark).rstrip("/")
-    owner = (spark.sparkContext.applicationId, parent)
-    if owner not in _application_folders:
-        folder = f"{parent}/kinmart-{uuid.uuid4().hex}"
-        files.make_temporary_folder(spark, folder)
-        _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Let this thread's scratch paths last only for a block, so that a job that never ends doesn't pile them up."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ a small commit file (``v000007.json``) names it. Nothing is ever deleted. One wr
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -135,6 +135,13 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path)
         self.key = list(key)
 
+    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``narrow`` applied to the table, which must exist; it may select rows by their key columns only.
+
+        It runs before upserts are laid over older rows, so that the rest of the table is never shuffled.
+        """
+        return self._contents(self._last_commit(), narrow)
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite the keys in ``rows`` and keep the others. Only ``rows`` are written.
 
@@ -146,7 +153,7 @@ class KeyedTable(StoredTable):
         if last is None:
             self.replace(rows.where(~F.col(DELETED)).drop(DELETED), label)
         elif len(last.rows) + len(last.changes) >= MAX_FOLDERS:
-            self.replace(self._apply(self._contents(last), [rows]), label)
+            self.replace(self._overlay(self._contents(last), rows, rows), label)
         elif label is None or label != last.label:
             changed = self._write(rows.to(self._change_schema(last)))
             self._commit(_Commit(last.schema, last.rows, last.changes | changed, label))
@@ -155,14 +162,17 @@ class KeyedTable(StoredTable):
     def _change_schema(commit: _Commit) -> StructType:
         return StructType.fromJson(commit.schema).toNullable().add(DELETED, "boolean")
 
-    def _contents(self, commit: _Commit) -> DataFrame:
-        rows = self._scan(commit.rows, StructType.fromJson(commit.schema))
+    def _contents(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = narrow(self._scan(commit.rows, StructType.fromJson(commit.schema)))
+        if not commit.changes:
+            return rows
         schema = self._change_schema(commit)
-        upserts = [self._scan({name: size}, schema) for name, size in commit.changes.items()]
-        return self._apply(rows, upserts) if upserts else rows
+        upserts = (self._scan({name: size}, schema) for name, size in commit.changes.items())
+        changes = narrow(union_all(upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts)))
+        latest = keep_first(changes, self.key, [F.desc("_turn")]) if len(commit.changes) > 1 else changes
+        return self._overlay(rows, changes, latest)
 
-    def _apply(self, rows: DataFrame, upserts: list[DataFrame]) -> DataFrame:
-        changes = union_all(upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts))
-        latest = keep_first(changes, self.key, [F.desc("_turn")]) if len(upserts) > 1 else changes
+    def _overlay(self, rows: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
+        """``rows`` without the keys in ``changes``, and with those of their ``latest`` rows that remain."""
         untouched = join_on(rows, changes.select(self.key), self.key, "left_anti", null_safe=True)
         return untouched.unionByName(latest.where(~F.col(DELETED)).select(rows.columns))

@@ -21,7 +21,11 @@ from kinmart.streaming.feeds import Trigger, for_each_batch, merge_first, replay
 
 LATEST_RECORDS = "live_clientes"
 SEEN_REGISTRY = "live_userid"
-SIGNUP_TABLES = {"released": "live_cadastros", "waiting": "live_cadastros_waiting", "rejected": "live_cadastros_rejected"}
+SIGNUP_TABLES = {
+    "released": "live_cadastros",
+    "waiting": "live_cadastros_waiting",
+    "rejected": "live_cadastros_rejected",
+}
 
 
 def maintain_registry(records: DataFrame, mart: Mart, trigger: Trigger = None) -> StreamingQuery:
@@ -92,7 +96,9 @@ def maintain_signups(signups: DataFrame, entries: DataFrame, mart: Mart, trigger
 
 def signups_by_status(mart: Mart) -> DataFrame:
     """Every sign-up that has arrived, with its ``status``, and its ``userid`` if it was released."""
-    return union_all(mart.table(name).read().withColumn("status", F.lit(status)) for status, name in SIGNUP_TABLES.items())
+    return union_all(
+        mart.table(name).read().withColumn("status", F.lit(status)) for status, name in SIGNUP_TABLES.items()
+    )
 
 
 def stream_waiting_signups(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinmart.operators.rows import join_on, keep_first
 from kinmart.operators.skew import reusable
-from kinmart.sources import schemas
+from kinmart.sources import schemas, scratch
 from kinmart.sources.mart import Mart
 from kinmart.sources.staging import Staging
 from kinmart.sources.tables import KeyedTable
@@ -51,8 +51,13 @@ def for_each_batch(
 
     After a stop Spark delivers the last batch again, with the same label, which the tables then recognise.
     """
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch.short_lived(mart.spark):
+            merge(batch, f"{name} {number}")
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: merge(batch, f"{name} {number}"))
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", f"{mart.path}/_progress/{name}")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -64,7 +69,8 @@ def merge_first(table: KeyedTable, arrivals: DataFrame, order: Sequence[Column],
     winners = keep_first(arrivals, table.key, order)
     if table.exists():
         challengers = reusable(winners)
-        holders = join_on(table.read(), challengers.select(table.key), table.key, "left_semi", null_safe=True)
+        keys = challengers.select(table.key)
+        holders = table.read_some(lambda rows: join_on(rows, keys, table.key, "left_semi", null_safe=True))
         contest = holders.withColumn("_new", F.lit(False)).unionByName(challengers.withColumn("_new", F.lit(True)))
         winners = keep_first(contest, table.key, [*order, F.asc("_new")]).where("_new").drop("_new")
     table.upsert(winners, label)

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from kinmart.functions.times import hour_start
 from kinmart.operators.rows import join_on, keep_first
 from kinmart.operators.sessions import PRESENCE_KEY, VISIT_GAP, as_visits, located_sessions, stitch_visits
-from kinmart.operators.skew import lookup, reusable
+from kinmart.operators.skew import is_small, lookup, reusable
 from kinmart.sources import schemas
 from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import REGISTRY, WIFI_SESSIONS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
-from kinmart.sources.tables import DELETED, KeyedTable
+from kinmart.sources.tables import DELETED, KeyedTable, StoredTable
 from kinmart.streaming.feeds import Trigger, for_each_batch, replayed
 
 HOUR_KEY = ("empreendimento", "hour_start")
@@ -34,6 +34,14 @@ def visit_table(mart: Mart) -> KeyedTable:
     return mart.keyed_table("live_wifi_visits", *PRESENCE_KEY, "visit_start")
 
 
+def _seen_since(seen: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored sessions, less those from hours before any that ``arrived``: their files are skipped unread."""
+    stored = seen.read(default=arrived.limit(0))
+    if is_small(stored):
+        return stored
+    return stored.where(F.col("started") >= arrived.agg(hour_start(F.min("started"))).scalar())
+
+
 def _unseen(sessions: DataFrame, seen: DataFrame) -> DataFrame:
     identity = schemas.columns(WIFI_SESSIONS)
     return join_on(sessions, seen.select(identity), identity, "left_anti", null_safe=True)
@@ -47,7 +55,7 @@ def maintain_traffic(log: DataFrame, registry: DataFrame, mart: Mart, trigger: T
         sessions = located_sessions(batch, registry, keep_unresolved=True).distinct()
         arrived = reusable(sessions.withColumn("hour_start", hour_start(F.col("started"))))
         hours = arrived.select(*HOUR_KEY).distinct()
-        earlier = reusable(lookup(seen.read(default=arrived.limit(0)), hours, HOUR_KEY, "left_semi"))
+        earlier = reusable(lookup(_seen_since(seen, arrived), hours, HOUR_KEY, "left_semi"))
         fresh = _unseen(arrived, earlier)
         figures = (
             earlier.unionByName(fresh)
@@ -76,27 +84,31 @@ def maintain_visits(
 ) -> StreamingQuery:
     """Stitch each batch's new sessions to the stored visits near them. A late one may join two visits."""
     visits, seen = visit_table(mart), mart.table("live_wifi_visit_sessions")
-    start, end = F.col("visit_start"), F.col("visit_end")
 
     def stitch(batch: DataFrame, label: str) -> None:
-        arrived = located_sessions(batch, registry).distinct()
-        fresh = materialize(_unseen(reusable(arrived), seen.read()) if seen.exists() else arrived)
+        arrived = reusable(located_sessions(batch, registry).distinct())
+        fresh = materialize(_unseen(arrived, _seen_since(seen, arrived)))
         pieces = as_visits(fresh)
-        reach = pieces.groupBy(*PRESENCE_KEY).agg(
-            (F.min(start) - F.lit(gap)).alias("_after"), (F.max(end) + F.lit(gap)).alias("_before")
-        )
-        same_place = lookup(visits.read(default=pieces.limit(0)), reach, PRESENCE_KEY)
-        near = reusable(same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns))
-        # The visits nearby are withdrawn, unless a stitched visit starts at the same time and overwrites them.
-        stitched = stitch_visits(near.unionByName(pieces), gap).withColumn(DELETED, F.lit(False))
-        changes = stitched.unionByName(near.withColumn(DELETED, F.lit(True)))
-        visits.upsert(keep_first(changes, visits.key, [F.asc(DELETED)]), label)
+        visits.upsert(_visit_changes(visits, pieces, gap) if visits.exists() else stitch_visits(pieces, gap), label)
         # Last, so that a batch delivered again finds the same sessions new as the first time.
         seen.append(fresh, label)
 
     return for_each_batch(log, mart, "wifi_visits", stitch, trigger)
 
 
+def _visit_changes(visits: KeyedTable, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The upsert that stitches ``pieces`` into the stored visits."""
+    start, end = F.col("visit_start"), F.col("visit_end")
+    reach = pieces.groupBy(*PRESENCE_KEY).agg(
+        (F.min(start) - F.lit(gap)).alias("_after"), (F.max(end) + F.lit(gap)).alias("_before")
+    )
+    same_place = visits.read_some(lambda rows: lookup(rows, reach, PRESENCE_KEY))
+    near = reusable(same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns))
+    # The visits nearby are withdrawn, unless a stitched visit starts at the same time and overwrites them.
+    stitched = stitch_visits(near.unionByName(pieces), gap).withColumn(DELETED, F.lit(False))
+    return keep_first(stitched.unionByName(near.withColumn(DELETED, F.lit(True))), visits.key, [F.asc(DELETED)])
+
+
 def stream_wifi_visits(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
     """Each person's visits, from all their accounts, once the source's whole session log has streamed in."""
     staging, mart = open_staging(spark, source), Mart(spark, destination)

@@ -36,7 +36,7 @@ def messy_copy(source: str, target: Path) -> str:
                 row.update(values)
         if name in schemas.SOURCE_TABLES:
             heap = [rows[-1]] * (len(rows) // 4)
-            rows = [{column: None if chance.random() < 0.04 else value for column, value in row.items()} for row in rows]
+            rows = [{key: None if chance.random() < 0.04 else value for key, value in row.items()} for row in rows]
             rows += chance.sample(rows, len(rows) // 10) + ([] if name == schemas.LEASES else heap)
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")

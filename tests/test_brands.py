@@ -46,7 +46,8 @@ def test_which_spelling_yields(spark):
     one_hop = {"Tandurisu": "Tanduriso", "Tanduriso": "Tandurisso", "Tandurisso": "Tandurisso"}
     apart = {"Vexa": "Vexa", "VEXA": "VEXA", "Loja 1": "Loja", "123": "", None: None}
     expected = mutual | skipping | one_hop | apart
-    assert dict(rows_of(brands.unify_brands(spark, typed_in_order(spark, expected)).select("marca_raw", "marca"))) == expected
+    result = brands.unify_brands(spark, typed_in_order(spark, expected))
+    assert dict(rows_of(result.select("marca_raw", "marca"))) == expected
 
 
 def test_a_long_chain_of_matches_is_decided_in_full(spark):

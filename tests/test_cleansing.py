@@ -52,7 +52,8 @@ def test_exact_email_repairs_need_the_whole_host(spark):
 
 def test_phones(spark):
     same = ["(11) 98765-4321", "+55 11 98765-4321", "011987654321", "0 21 11 98765 4321", "0021 55 11987654321"]
-    invalid = [None, "", " ", "123", "abc", "00", "11987654321 ramal 2", "(20) 98765-4321", "11 8765-4321", "1+1987654321"]
+    invalid = [None, "", " ", "123", "abc", "00", "11987654321 ramal 2"]
+    invalid += ["(20) 98765-4321", "11 8765-4321", "1+1987654321"]
     cases = dict.fromkeys(same, "5511987654321") | dict.fromkeys(invalid)
     cases |= {"55991234567": "5555991234567", "551134567890": "551134567890"}
     assert outcomes(spark, jobs.normalize_phones, "telefone", cases) == cases
@@ -133,11 +134,13 @@ def test_dates_in_any_format(spark):
 
 
 def test_each_source_settles_its_own_ambiguous_dates(spark):
-    typed = {"SITE-1": "12/25/1980", "SITE-2": "03/04/1990", "APP-1": "25/12/1980", "APP-2": "03/04/1990", "NEW-1": "3/4/1990"}
+    typed = {"SITE-1": "12/25/1980", "SITE-2": "03/04/1990", "APP-1": "25/12/1980", "APP-2": "03/04/1990"}
+    typed["NEW-1"] = "3/4/1990"
     source = staging_of(spark, stg_clientes=[{"id": id_, "nascimento": text} for id_, text in typed.items()])
-    doubtful = jobs.parse_birth_dates_any_format(spark, source).where("ambiguous").select("id", "nascimento", "field_order")
-    expected = [("SITE-2", date(1990, 3, 4), "mdy"), ("APP-2", date(1990, 4, 3), "dmy"), ("NEW-1", date(1990, 4, 3), "dmy")]
-    assert_same_rows(doubtful, expected)
+    doubtful = jobs.parse_birth_dates_any_format(spark, source).where("ambiguous")
+    month_first, day_first = (date(1990, 3, 4), "mdy"), (date(1990, 4, 3), "dmy")
+    expected = [("SITE-2", *month_first), ("APP-2", *day_first), ("NEW-1", *day_first)]
+    assert_same_rows(doubtful.select("id", "nascimento", "field_order"), expected)
 
 
 def test_dates_in_any_format_include_the_listed_formats(spark, messy):

@@ -41,10 +41,11 @@ def test_overlap_of_few_visitors_is_exact(spark, messy):
 def test_sketches_of_many_visitors(spark):
     accounts = {"A": (0, 200_000), "B": (150_000, 300_000), "C": (300_000, 300_010)}
     time = F.lit("2024-01-01").cast("timestamp_ntz")
-    venue = F.array_compact(F.array(*(F.when(F.col("id").between(a, b - 1), name) for name, (a, b) in accounts.items())))
+    visited = [F.when(F.col("id").between(low, high - 1), name) for name, (low, high) in accounts.items()]
+    venue = F.explode(F.array_compact(F.array(*visited))).alias("empreendimento")
     everyone = spark.range(300_010)
     tables = {
-        WIFI_SESSIONS: everyone.select("id", F.explode(venue).alias("empreendimento"), time.alias("started"), time.alias("closed")),
+        WIFI_SESSIONS: everyone.select("id", venue, time.alias("started"), time.alias("closed")),
         REGISTRY: everyone.selectExpr("concat('WIFI-', id) AS id", "string(id) AS userid"),
     }
     source = staging_of(spark).replacing(tables)
@@ -56,7 +57,8 @@ def test_sketches_of_many_visitors(spark):
 
 
 def test_quantiles(spark, medium):
-    statement = f"SELECT empreendimento, year(data), list(valor) FROM ({PURCHASES}) WHERE valor IS NOT NULL GROUP BY ALL"
+    statement = f"""SELECT empreendimento, year(data), list(valor)
+        FROM ({PURCHASES}) WHERE valor IS NOT NULL GROUP BY ALL"""
     groups = {(venue, year): sorted(amounts) for venue, year, amounts in query(medium, statement).fetchall()}
     result = rows_of(estimates.approx_amount_quantiles(spark, medium))
     assert {row[:2]: row[2] for row in result} == {group: len(amounts) for group, amounts in groups.items()}
@@ -73,6 +75,8 @@ def test_heavy_users(spark, messy):
     assert_same_rows(estimates.approx_heavy_users(spark, messy), query(messy, statement).fetchall())
 
 
-@pytest.mark.parametrize("job", [estimates.approx_venue_reach, estimates.approx_venue_overlap, estimates.approx_heavy_users])
+@pytest.mark.parametrize(
+    "job", [estimates.approx_venue_reach, estimates.approx_venue_overlap, estimates.approx_heavy_users]
+)
 def test_no_activity(spark, empty, job):
     assert rows_of(job(spark, empty)) == []

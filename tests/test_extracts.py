@@ -15,7 +15,8 @@ def test_exported_files_are_in_order(spark, medium, tmp_path):
     total = extracts.export_recent_records(spark, medium, tmp_path / "out").count()
     files = sorted((tmp_path / "out").glob("*.parquet"))
     assert len(files) > 1
-    assert [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()] == list(range(1, total + 1))
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+    assert numbers == list(range(1, total + 1))
 
 
 def test_records_come_newest_first(spark, messy):
@@ -40,7 +41,8 @@ def test_sample_depends_on_seed_and_values_alone(spark):
 
 def test_each_copy_has_its_own_chance(spark):
     value = F.when(F.col("id") < 30_000, -1).when(F.col("id") < 60_000, -2 - F.col("id") % 3_000).otherwise(F.col("id"))
-    sample = [value for (value,) in rows_of(uniform_sample(spark.range(90_000).select(value.alias("v")), 3_000, seed=3))]
+    rows = spark.range(90_000).select(value.alias("value"))
+    sample = [value for (value,) in rows_of(uniform_sample(rows, 3_000, seed=3))]
     thirds = Counter("heap" if value == -1 else "tens" if value < 0 else "single" for value in sample)
     assert all(900 < thirds[kind] < 1_100 for kind in ("heap", "tens", "single"))
 

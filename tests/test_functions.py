@@ -50,7 +50,8 @@ def test_age_counts_years_of_365_days(spark):
 def test_birth_dates(spark):
     good = dict.fromkeys([" 1990-05-01 ", "01/05/1990", "1990-05-01T23:59:59", "1990-05-01 00:00:00"], date(1990, 5, 1))
     limits = {"1677-09-22": date(1677, 9, 22), "2262-04-11": date(2262, 4, 11)}
-    bad = ["1677-09-21", "2262-04-12", "1990-02-30", "1990-5-1", "1990-05-01 24:00:00", "1990-05-01\n", "1990", "", None]
+    bad = ["1677-09-21", "2262-04-12", "1990-02-30", "1990-05-01 24:00:00"]
+    bad += ["1990-5-1", "1990-05-01\n", "1990", "", None]
     check(spark, times.birth_date, good | limits | dict.fromkeys(bad))
 
 

@@ -12,6 +12,7 @@ from kinmart.sources.schemas import REGISTRY
 from tests.support import assert_same_rows
 
 ODD_IDS = ["APP-1", "app-1", "", " ", 'a"b', "a\\", '", "', "a.b", "`", "\n\t\x00", "José", "🌸", "\u2028", "x" * 5_000]
+DAMAGED_FILES = [b"", b'{"c": "3"', b'{"c": "3"} x', b'{"c": null}', b'{"c": 3}', b"[]", b'{"\xff": ""}', b'{"b": "9"}']
 
 
 def test_any_id_survives_export_and_import(spark, tmp_path):
@@ -42,7 +43,7 @@ def test_damaged_files_leave_the_registry_unchanged(spark, tmp_path):
     files = tmp_path / "files"
     files.mkdir()
     (files / "good.json").write_text('{"a": "1", "b": "2"}')
-    for damaged in [b"", b'{"c": "3"', b'{"c": "3"} x', b'{"c": null}', b'{"c": 3}', b"[]", b'{"\xff": "3"}', b'{"b": "9"}']:
+    for damaged in DAMAGED_FILES:
         (files / "other.json").write_bytes(damaged)
         with pytest.raises(Exception, match="damaged registry file|is empty|two person ids"):
             import_legacy_registry(spark, str(files), tmp_path / "mart")

@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, query, rows_of
 
 def test_held_out_outcomes_teach_nothing(spark):
     rows = [(x, x > 0, False) for x in (-2, -1, 1, 2)] + [(x, x < 0, True) for x in (-2, 2) * 20]
-    examples = literal_table(spark, "x int, outcome boolean, held_out boolean", rows).select("*", feature_vector(F.col("x")))
+    given = literal_table(spark, "x int, outcome boolean, held_out boolean", rows)
+    examples = given.select("*", feature_vector(F.col("x")))
     assert all((p > 0.5) == (x > 0) for x, _, _, p in rows_of(with_probability(examples, F.col("outcome"), "p")))
     for outcome in (True, False):
         assert {p for *_, p in rows_of(with_probability(examples, F.lit(outcome), "p"))} == {float(outcome)}
@@ -47,7 +48,8 @@ def test_record_match(spark, medium):
         WITH people AS (
             SELECT *, regexp_replace(cpf, '[^0-9]', '', 'g') AS digits,
                    CASE WHEN length(digits) = 11 AND digits <> repeat(digits[1], 11) THEN digits END AS tax_id
-            FROM stg_clientes WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1
+            FROM stg_clientes WHERE id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1
         ), contacts AS (
             SELECT * FROM (SELECT id, tax_id, unnest([['email', email], ['phone', telefone]]) AS contact FROM people)
             WHERE trim(contact[2], ' ') <> '' QUALIFY count(*) OVER (PARTITION BY contact) <= 50

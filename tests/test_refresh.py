@@ -32,6 +32,7 @@ RECEIPTS = [
     ("T4", "APP-6", at("2020-01-01"), 1000.0, "V2", "C9"),
     ("T5", "WIFI-4", at("2020-01-01"), float("nan"), "V1", None),
 ]
+LEASES = [("C1", "Beta"), ("C1", "Alfa"), (None, "Gama")]
 REGISTRY = {"APP-1": ANA, "WIFI-2": ANA, "APP-3": BIA, "WIFI-4": BIA, "APP-6": JOAO, "APP-7": NAMELESS, "APP-8": MARIA}
 
 
@@ -41,7 +42,7 @@ def worked_case(spark, records=RECORDS):
         spark,
         stg_clientes=[dict(zip(schemas.columns(schemas.CUSTOMERS), record)) for record in records],
         stg_transacoes=[dict(zip(receipt_columns, receipt)) for receipt in RECEIPTS],
-        d_contratos=[{"ue": "V1", "contrato": c, "rede": r} for c, r in [("C1", "Beta"), ("C1", "Alfa"), (None, "Gama")]],
+        d_contratos=[{"ue": "V1", "contrato": lease, "rede": chain} for lease, chain in LEASES],
         stg_interesses=[{"id": source_id, "marca": "Zola!"} for source_id in ("APP-1", "APP-1", "APP-5", None)],
         stg_cadastros=[{"id": source_id} for source_id in ("APP-1", "APP-1", "app-1")],
         historico_acessos_individuais_wifi=[{"id": account} for account in (1, 2, 4, None)],
@@ -89,7 +90,8 @@ def test_activity_tables(published):
 
 def test_ids_stay_when_a_record_gains_a_tax_id(spark, tmp_path):
     jobs.assign_user_ids(spark, worked_case(spark), tmp_path)
-    later = worked_case(spark, [*RECORDS, ("APP-9", "444", "Bia Reis", None, None, "bia@x.com", None, None, at("2024-01-01"))])
+    newcomer = ("APP-9", "444", "Bia Reis", None, None, "bia@x.com", None, None, at("2024-01-01"))
+    later = worked_case(spark, [*RECORDS, newcomer])
     expected = [(*entry, False) for entry in REGISTRY.items()] + [("APP-9", LATER_BIA, True)]
     assert_same_rows(jobs.assign_user_ids(spark, later, tmp_path), expected)
     holders = jobs.mart_customers(spark, later, tmp_path).where("cpf = '444'").select("userid")

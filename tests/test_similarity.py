@@ -19,7 +19,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, query, rows_of
 
 
-def misspelt_families(seed: int, lengths, letters: str = "aabcdeefghilmnooprstuvxzAB é", rate: float = 0.16) -> list[str]:
+def misspelt_families(seed, lengths, letters="aabcdeefghilmnooprstuvxzAB é", rate=0.16):
     """For each length a random name and variants of it, with about as many edits as a match can bear."""
     chance, names = random.Random(seed), {""}
     for length in lengths:
@@ -77,7 +77,8 @@ def test_crowded_blocks_and_finer_keys_lose_no_pair(spark, as_if_large, monkeypa
 
 def test_tiles_bring_each_pair_together_once(spark):
     def side(name, size):
-        return Blocked(spark.range(size), size, lambda rows: rows.select(F.col("id").alias(name), (F.col("id") < 60).alias("block")))
+        keys = [F.col("id").alias(name), (F.col("id") < 60).alias("block")]
+        return Blocked(spark.range(size), size, lambda rows: rows.select(keys))
 
     pairs = join_blocks(side("a", 70), side("b", 65), F.lit(True), tile_rows=8)
     assert "_row" in physical_plan(pairs)

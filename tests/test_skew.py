@@ -1,13 +1,14 @@
 """Hot keys are found, split over tasks, and change no result."""
 
 import random
-from itertools import groupby
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinmart.operators.fill import fill_gaps
 from kinmart.operators.ordered import OrderedGroups, following, greatest_before, number_rows, previous, total_before
+from kinmart.operators.overlap import baskets, shared_users
 from kinmart.operators.ranking import with_quantile_scores
 from kinmart.operators.rows import keep_first, literal_table
 from kinmart.operators.skew import hot_keys, lookup
@@ -76,7 +77,8 @@ def test_scans_equal_a_loop(spark, either_size):
         group = list(group)
         for i, row in enumerate(group):
             before, after = ([v for _, _, v in part if v is not None] for part in (group[:i], group[i + 1 :]))
-            expected.append((*row, (before or [None])[-1], (after or [None])[0], sum(before), max(before, default=None)))
+            nearest = (before[-1] if before else None, after[0] if after else None)
+            expected.append((*row, *nearest, sum(before), max(before, default=None)))
     value = F.col("value")
     groups = OrderedGroups.of(literal_table(spark, "key string, time int, value int", rows), ["key"], [F.desc("time")])
     scanned = groups.scan(a=previous(value), b=following(value)).scan(c=total_before(value), d=greatest_before(value))
@@ -86,7 +88,8 @@ def test_scans_equal_a_loop(spark, either_size):
 def test_fill_prefers_later_values_and_skips_null_keys(spark, either_size):
     rows = [("k", time, value) for time, value in enumerate([None, "A", None, "B", None, None])]
     rows += [(None, 1, "Z"), (None, 2, None), ("", 1, ""), ("", 2, None)]
-    filled = fill_gaps(literal_table(spark, "key string, time int, value string", rows), "key", [F.asc("time")], ["value"])
+    gaps = literal_table(spark, "key string, time int, value string", rows)
+    filled = fill_gaps(gaps, "key", [F.asc("time")], ["value"])
     assert_same_rows(filled, [(*row[:2], value) for row, value in zip(rows, [*"AABBBB", "Z", None, "", ""])])
 
 
@@ -98,5 +101,16 @@ def test_rows_are_numbered_without_a_single_partition(spark):
 
 def test_quantile_scores_are_exact_and_equal_for_ties(spark, either_size):
     values = [1] * 45 + list(range(2, 50)) + [99] * 10
-    scored = with_quantile_scores(literal_table(spark, "v int", [(v,) for v in values]), {"score": F.col("v")}, grades=5)
+    rows = literal_table(spark, "v int", [(v,) for v in values])
+    scored = with_quantile_scores(rows, {"score": F.col("v")}, grades=5)
     assert_same_rows(scored, [(v, 1 + 5 * sum(other < v for other in values) // len(values)) for v in values])
+
+
+def test_a_large_basket_is_cut_and_counts_in_full(spark):
+    chance = random.Random(4)
+    rows = [(0, chain) for chain in range(23)] + [(chance.randrange(1, 30), chance.randrange(25)) for _ in range(150)]
+    users = {chain: {user for user, other in rows if other == chain} for _, chain in rows}
+    pairs = [(a, b, len(users[a] & users[b]), len(users[a]), len(users[b])) for a, b in combinations(sorted(users), 2)]
+    counted = baskets(literal_table(spark, "userid int, chain int", [*rows, (99, None)]), "chain")
+    found = shared_users(counted, at_least=2, part_size=5).select("a", "b", "shared", "users_a", "users_b")
+    assert_same_rows(found, [pair for pair in pairs if pair[2] >= 2])

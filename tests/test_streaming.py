@@ -117,7 +117,7 @@ def test_streamed_ids_are_their_own_candidates(spark, messy):
     ],
     ids=["customers", "signups", "transactions", "traffic", "visits"],
 )
-def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, messy, tmp_path, monkeypatch, job, statement, stop_after):
+def test_a_stop_within_a_batch_changes_no_result(spark, messy, tmp_path, monkeypatch, job, statement, stop_after):
     commit = StoredTable._commit
 
     def commit_and_stop(self, version):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinmart.operators.rows import literal_table
-from kinmart.sources import scratch, tables
+from kinmart.sources import files, scratch, tables
 from kinmart.sources.tables import DELETED, DamagedTableError, KeyedTable, StoredTable
 from tests.support import assert_same_rows, session_settings
 
@@ -40,7 +40,8 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(table, pairs):
 
 def test_a_failed_write_is_never_seen(spark, table, pairs):
     table.replace(pairs(("a", 1)))
-    failing = spark.range(4, numPartitions=4).select(F.when(F.col("id") == 3, F.raise_error("stop")).otherwise("b"), "id")
+    key = F.when(F.col("id") == 3, F.raise_error("stop")).otherwise("b")
+    failing = spark.range(4, numPartitions=4).select(key, "id")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing.toDF("key", "value"))
     pairs(("uncommitted", 0)).write.parquet(f"{table.path}/v000009")
@@ -60,9 +61,9 @@ def test_damage_is_never_taken_for_an_empty_table(spark, table, pairs, damage):
         "foreign file": (Path(table.path) / "part-0.parquet", data.read_bytes()),
     }[damage]
     target.write_bytes(content)
-    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}):
-        with pytest.raises(Exception, match="FAILED_READ_FILE") if damage == "garbled file" else pytest.raises(DamagedTableError):
-            table.read(default=pairs()).collect()
+    error, message = (Exception, "FAILED_READ_FILE") if damage == "garbled file" else (DamagedTableError, None)
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}), pytest.raises(error, match=message):
+        table.read(default=pairs()).collect()
 
 
 def test_a_repeated_label_writes_nothing(table, pairs):
@@ -84,6 +85,7 @@ def test_upserts_insert_overwrite_and_delete(table, pairs, monkeypatch, max_fold
     table.upsert(pairs(("a", 3), ("c", 3), ("d", 3)).withColumn(DELETED, F.col("key") != "d"))
     table.upsert(pairs(("c", 4)))
     assert_same_rows(table.read(), [("b", 2), ("c", 4), ("d", 3), (None, 2)])
+    assert_same_rows(table.read_some(lambda rows: rows.where("key <= 'c'")), [("b", 2), ("c", 4)])
     assert len(table.folders()) <= max_folders
 
 
@@ -98,3 +100,12 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert shared == spark.conf.get("spark.checkpoint.dir", shared)
     assert all(shared in name for name in scratch.materialize(spark.range(3)).inputFiles())
+
+
+def test_short_lived_scratch_goes_and_other_scratch_stays(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        brief = scratch.materialize(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, brief)
+    assert not files.exists(spark, brief)
+    assert lasting.count() == 3
