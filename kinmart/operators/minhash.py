@@ -47,12 +47,11 @@ def near_duplicates(texts: DataFrame, threshold: float, tile_rows: int = TILE_RO
     pairs = spread_pairs(hits.select("a", "b"), size, "a", "b").distinct()
     for role in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("id").alias(role), F.col("text").alias(f"{role}_text")), role)
-    checked = pairs.select(
-        F.least("a_text", "b_text").alias("text_a"),
-        F.greatest("a_text", "b_text").alias("text_b"),
-        jaccard(trigrams(F.col("a_text")), trigrams(F.col("b_text"))).alias("jaccard"),
-    )
-    return checked.where(F.col("jaccard") >= threshold)
+    split = pairs.withColumns({role: trigrams(F.col(f"{role}_text")) for role in ("a", "b")})
+    # Exploding one value keeps Spark from copying the costly expression into the filter, many times over.
+    overlap = F.explode(F.array(jaccard(F.col("a"), F.col("b")))).alias("jaccard")
+    in_order = F.least("a_text", "b_text").alias("text_a"), F.greatest("a_text", "b_text").alias("text_b")
+    return split.select(*in_order, overlap).where(F.col("jaccard") >= threshold)
 
 
 def _sketches_agree(threshold: float) -> Column:

@@ -19,7 +19,7 @@ from kinmart.sources.mart import CUSTOMER_DIMENSION, MART_TABLES, Mart
 from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, REGISTRY
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Staging
-from kinmart.sources.tables import KeyedTable
+from kinmart.sources.tables import ACTION, INSERT, OVERWRITE, KeyedTable
 
 # The staging tables behind each mart table; the first is the one whose rows it holds.
 INPUTS = {
@@ -100,8 +100,10 @@ class Refresh:
 
 def upsert_crosswalk(crosswalk: KeyedTable, registry: DataFrame, label: str | None = None) -> None:
     """Bring the published crosswalk up to date, writing only the entries that are new or differ."""
-    changed = registry.join(crosswalk.read(), ["id", "userid"], "left_anti") if crosswalk.exists() else registry
-    crosswalk.upsert(changed, label)
+    published = crosswalk.read(default=registry.limit(0)).withColumnRenamed("userid", "published")
+    changed = registry.join(published, "id", "left").where(~F.col("userid").eqNullSafe(F.col("published")))
+    action = F.when(F.col("published").isNull(), INSERT).otherwise(OVERWRITE)
+    crosswalk.upsert(changed.select("id", "userid", action.alias(ACTION)), label)
 
 
 def sampled(staging: Staging, size: int = SAMPLE_SIZE, seed: int = SEED) -> Staging:

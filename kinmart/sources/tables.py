@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinmart.operators.rows import join_on, keep_first, union_all
+from kinmart.operators.rows import union_all
 from kinmart.sources import files
 
-# Marks the rows of an upsert whose key is to be removed.
-DELETED = "_deleted"
+# The optional column that says what each row of an upsert does, and its values.
+ACTION = "_action"
+INSERT, OVERWRITE, DELETE = "insert", "overwrite", "delete"
 # A table spread over this many folders is rewritten as one, which keeps reads cheap.
 MAX_FOLDERS = 32
 
@@ -40,6 +41,10 @@ class _Commit:
     label: str | None
 
 
+def _schema(commit: _Commit) -> StructType:
+    return StructType.fromJson(commit.schema).toNullable()
+
+
 class StoredTable:
     """A table in a folder of its own.
 
@@ -84,16 +89,14 @@ class StoredTable:
         last = self._last_commit()
         if last is None:
             self.replace(rows, label)
-        elif last.changes or len(last.rows) >= MAX_FOLDERS:
-            self.replace(self._contents(last).unionByName(rows), label)
         elif label is None or label != last.label:
-            added = self._write(rows.to(StructType.fromJson(last.schema).toNullable()))
-            self._commit(_Commit(last.schema, last.rows | added, {}, label))
+            added = self._write(rows.to(self._contents(last).schema))
+            self._commit_compactly(_Commit(last.schema, last.rows | added, {}, label))
 
     def _contents(self, commit: _Commit) -> DataFrame:
         if commit.changes:
             raise ValueError(f"{self.path} holds upserts; open it as a KeyedTable")
-        return self._scan(commit.rows, StructType.fromJson(commit.schema))
+        return self._scan(commit.rows, _schema(commit))
 
     def _scan(self, folders: dict[str, int], schema: StructType) -> DataFrame:
         for name, size in folders.items():
@@ -123,6 +126,12 @@ class StoredTable:
         files.write_parquet(rows, f"{self.path}/{name}", **options)
         return {name: files.total_bytes(self.spark, f"{self.path}/{name}")}
 
+    def _commit_compactly(self, commit: _Commit) -> None:
+        if len(commit.rows) + len(commit.changes) > MAX_FOLDERS:
+            self.replace(self._contents(commit), commit.label)
+        else:
+            self._commit(commit)
+
     def _commit(self, commit: _Commit) -> None:
         newest = [*commit.rows, *commit.changes][-1]
         files.publish_text(self.spark, self.path, f"{newest}.json", json.dumps(asdict(commit)))
@@ -143,36 +152,34 @@ class KeyedTable(StoredTable):
         return self._contents(self._last_commit(), narrow)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or overwrite the keys in ``rows`` and keep the others. Only ``rows`` are written.
+        """Insert or overwrite the keys in ``rows``, which has one row for each, and keep the others.
 
-        ``rows`` has one row per key. Those that have a true ``DELETED`` column remove their key instead.
+        Only ``rows`` are written. An ``ACTION`` column may say more about each: ``DELETE`` removes its key,
+        and ``INSERT`` promises that the key is not in the table, which spares every reader the search for it.
         """
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
+        if ACTION not in rows.columns:
+            rows = rows.withColumn(ACTION, F.lit(OVERWRITE))
         last = self._last_commit()
         if last is None:
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), label)
-        elif len(last.rows) + len(last.changes) >= MAX_FOLDERS:
-            self.replace(self._overlay(self._contents(last), rows, rows), label)
+            self.replace(rows.where(F.col(ACTION) != DELETE).drop(ACTION), label)
         elif label is None or label != last.label:
-            changed = self._write(rows.to(self._change_schema(last)))
-            self._commit(_Commit(last.schema, last.rows, last.changes | changed, label))
+            changed = self._write(rows.to(_schema(last).add(ACTION, "string")))
+            self._commit_compactly(_Commit(last.schema, last.rows, last.changes | changed, label))
 
-    @staticmethod
-    def _change_schema(commit: _Commit) -> StructType:
-        return StructType.fromJson(commit.schema).toNullable().add(DELETED, "boolean")
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, none of whose keys is in the table."""
+        self.upsert(rows.withColumn(ACTION, F.lit(INSERT)), label)
 
     def _contents(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        rows = narrow(self._scan(commit.rows, StructType.fromJson(commit.schema)))
+        base = self._scan(commit.rows, _schema(commit))
         if not commit.changes:
-            return rows
-        schema = self._change_schema(commit)
-        upserts = (self._scan({name: size}, schema) for name, size in commit.changes.items())
-        changes = narrow(union_all(upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts)))
-        latest = keep_first(changes, self.key, [F.desc("_turn")]) if len(commit.changes) > 1 else changes
-        return self._overlay(rows, changes, latest)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
-        """``rows`` without the keys in ``changes``, and with those of their ``latest`` rows that remain."""
-        untouched = join_on(rows, changes.select(self.key), self.key, "left_anti", null_safe=True)
-        return untouched.unionByName(latest.where(~F.col(DELETED)).select(rows.columns))
+            return narrow(base)
+        changes = union_all(
+            self._scan({name: size}, _schema(commit).add(ACTION, "string")).withColumn("_turn", F.lit(turn))
+            for turn, (name, size) in enumerate(commit.changes.items(), start=1)
+        )
+        written = changes.where(F.col(ACTION) != DELETE).drop(ACTION)
+        versions = narrow(base.withColumn("_turn", F.lit(0)).unionByName(written)).alias("old")
+        overrides = narrow(changes.where(F.col(ACTION) != INSERT)).alias("new")
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+        return versions.join(overrides, [*same_key, F.col("old._turn") < F.col("new._turn")], "left_anti").drop("_turn")

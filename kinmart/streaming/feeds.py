@@ -16,8 +16,9 @@ from kinmart.operators.rows import join_on, keep_first
 from kinmart.operators.skew import reusable
 from kinmart.sources import schemas, scratch
 from kinmart.sources.mart import Mart
+from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Staging
-from kinmart.sources.tables import KeyedTable
+from kinmart.sources.tables import ACTION, INSERT, OVERWRITE, KeyedTable
 
 # Arguments for ``DataStreamWriter.trigger``. None takes what has arrived so far and then stops.
 Trigger = Mapping[str, str | bool] | None
@@ -66,11 +67,12 @@ def for_each_batch(
 
 def merge_first(table: KeyedTable, arrivals: DataFrame, order: Sequence[Column], label: str) -> None:
     """Keep in ``table`` the first row under ``order`` of each key, out of all that have ever arrived."""
-    winners = keep_first(arrivals, table.key, order)
-    if table.exists():
-        challengers = reusable(winners)
-        keys = challengers.select(table.key)
-        holders = table.read_some(lambda rows: join_on(rows, keys, table.key, "left_semi", null_safe=True))
-        contest = holders.withColumn("_new", F.lit(False)).unionByName(challengers.withColumn("_new", F.lit(True)))
-        winners = keep_first(contest, table.key, [*order, F.asc("_new")]).where("_new").drop("_new")
-    table.upsert(winners, label)
+    if not table.exists():
+        table.replace(keep_first(arrivals, table.key, order), label)
+        return
+    keys = reusable(arrivals.select(table.key).distinct())
+    holders = materialize(table.read_some(lambda rows: join_on(rows, keys, table.key, "left_semi", null_safe=True)))
+    contest = holders.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
+    winners = keep_first(contest, table.key, [*order, F.asc("_new")]).where("_new").drop("_new")
+    held = holders.select(*table.key, F.lit(OVERWRITE).alias(ACTION))
+    table.upsert(join_on(winners, held, table.key, "left", null_safe=True).fillna({ACTION: INSERT}), label)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinmart.functions.times import hour_start
-from kinmart.operators.rows import join_on, keep_first
+from kinmart.operators.rows import join_on
 from kinmart.operators.sessions import PRESENCE_KEY, VISIT_GAP, as_visits, located_sessions, stitch_visits
 from kinmart.operators.skew import is_small, lookup, reusable
 from kinmart.sources import schemas
@@ -18,7 +18,7 @@ from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import REGISTRY, WIFI_SESSIONS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
-from kinmart.sources.tables import DELETED, KeyedTable, StoredTable
+from kinmart.sources.tables import ACTION, DELETE, INSERT, OVERWRITE, KeyedTable, StoredTable
 from kinmart.streaming.feeds import Trigger, for_each_batch, replayed
 
 HOUR_KEY = ("empreendimento", "hour_start")
@@ -53,17 +53,19 @@ def maintain_traffic(log: DataFrame, registry: DataFrame, mart: Mart, trigger: T
 
     def recount(batch: DataFrame, label: str) -> None:
         sessions = located_sessions(batch, registry, keep_unresolved=True).distinct()
-        arrived = reusable(sessions.withColumn("hour_start", hour_start(F.col("started"))))
+        arrived = materialize(sessions.withColumn("hour_start", hour_start(F.col("started"))))
         hours = arrived.select(*HOUR_KEY).distinct()
         earlier = reusable(lookup(_seen_since(seen, arrived), hours, HOUR_KEY, "left_semi"))
         fresh = _unseen(arrived, earlier)
         figures = (
-            earlier.unionByName(fresh)
+            earlier.withColumn("_earlier", F.lit(True))
+            .unionByName(fresh, allowMissingColumns=True)
             .groupBy(*HOUR_KEY)
             .agg(
                 F.count("*").alias("sessions"),
                 F.count("userid").alias("known_sessions"),
                 F.count_distinct("userid").alias("users"),
+                F.when(F.count("_earlier") > 0, OVERWRITE).otherwise(INSERT).alias(ACTION),
             )
         )
         traffic.upsert(figures, label)
@@ -103,10 +105,12 @@ def _visit_changes(visits: KeyedTable, pieces: DataFrame, gap: timedelta) -> Dat
         (F.min(start) - F.lit(gap)).alias("_after"), (F.max(end) + F.lit(gap)).alias("_before")
     )
     same_place = visits.read_some(lambda rows: lookup(rows, reach, PRESENCE_KEY))
-    near = reusable(same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns))
-    # The visits nearby are withdrawn, unless a stitched visit starts at the same time and overwrites them.
-    stitched = stitch_visits(near.unionByName(pieces), gap).withColumn(DELETED, F.lit(False))
-    return keep_first(stitched.unionByName(near.withColumn(DELETED, F.lit(True))), visits.key, [F.asc(DELETED)])
+    near = materialize(same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns))
+    stitched = stitch_visits(near.unionByName(pieces), gap)
+    # A stored visit that now starts earlier, or has merged into another, no longer exists under its key.
+    action = F.when(F.col("sessions").isNull(), DELETE).when(F.col("_stored"), OVERWRITE).otherwise(INSERT)
+    both = stitched.join(near.select(*visits.key, F.lit(True).alias("_stored")), visits.key, "full")
+    return both.withColumn(ACTION, action).drop("_stored")
 
 
 def stream_wifi_visits(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinmart.operators.rows import literal_table
 from kinmart.sources import files, scratch, tables
-from kinmart.sources.tables import DELETED, DamagedTableError, KeyedTable, StoredTable
+from kinmart.sources.tables import ACTION, DELETE, INSERT, DamagedTableError, KeyedTable, StoredTable
 from tests.support import assert_same_rows, session_settings
 
 
@@ -82,8 +82,9 @@ def test_upserts_insert_overwrite_and_delete(table, pairs, monkeypatch, max_fold
     monkeypatch.setattr(tables, "MAX_FOLDERS", max_folders)
     table.upsert(pairs(("a", 1), ("b", 1), (None, 1)))
     table.upsert(pairs(("b", 2), ("c", 2), (None, 2)))
-    table.upsert(pairs(("a", 3), ("c", 3), ("d", 3)).withColumn(DELETED, F.col("key") != "d"))
-    table.upsert(pairs(("c", 4)))
+    action = F.when(F.col("key") == "d", INSERT).otherwise(DELETE)
+    table.upsert(pairs(("a", 3), ("c", 3), ("d", 3)).withColumn(ACTION, action))
+    table.append(pairs(("c", 4)))
     assert_same_rows(table.read(), [("b", 2), ("c", 4), ("d", 3), (None, 2)])
     assert_same_rows(table.read_some(lambda rows: rows.where("key <= 'c'")), [("b", 2), ("c", 4)])
     assert len(table.folders()) <= max_folders
