@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -72,7 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     outcome.add_argument("--publish-to", metavar="JDBC_URL", help="also copy the mart to this database")
     refresh.set_defaults(command=_refresh)
 
-    run = commands.add_parser("run", parents=[inputs], help="run one job", epilog=f"jobs: {', '.join(jobs())}")
+    summaries = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()]
+    run = commands.add_parser(
+        "run",
+        parents=[inputs],
+        help="run one job",
+        epilog="\n".join(["jobs:", *summaries]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")
     run.add_argument("--mart", help="folder of a mart whose registry to use instead of the source's")
@@ -129,4 +137,6 @@ def _import_registry(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("kinmart").setLevel(logging.INFO)
     options.command(build_session(), options)

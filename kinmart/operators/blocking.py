@@ -1,7 +1,10 @@
-"""Pairing up rows that share a blocking key, without letting a crowded block stall one task."""
+"""Pairing up rows that share a blocking key, without letting a crowded block stall one task.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+Samples serve only to choose and balance the plan. Every pair that shares a key comes out.
+"""
+
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,34 +20,59 @@ _FEW_TILES = 8
 # How often a full tile shows up in the sample that sizes the blocks.
 _SIGHTINGS = 32
 _MEMBERS_PER_TASK = 2_000
+# Making and shuffling a key costs about as much as this many meetings in the join.
+_MEETINGS_PER_KEY = 40
 
 
-@dataclass(frozen=True)
-class Blocked:
-    """One side of a blocked join: ``size`` members, and how to expand them into rows with a ``block``.
-
-    The members' first column tells them apart.
-    """
+class Members(NamedTuple):
+    """The rows on one side of a blocked join, which their first column tells apart, and their number."""
 
-    members: DataFrame
+    rows: DataFrame
     size: int
-    expand: Callable[[DataFrame], DataFrame]
 
-    def rows(self) -> DataFrame:
-        """The expanded rows. Members are small and their keys many, so they are spread over tasks first."""
-        tasks = min(shuffle_partitions(self.members.sparkSession), self.size // _MEMBERS_PER_TASK)
-        return self.expand(self.members.repartition(tasks, *self.members.columns[:1]) if tasks > 1 else self.members)
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Members":
+        """Count ``rows``."""
+        return cls(rows, rows.count())
+
+    def spread(self) -> DataFrame:
+        """The rows over enough tasks for their keys, which are far more than their bytes suggest."""
+        tasks = min(shuffle_partitions(self.rows.sparkSession), self.size // _MEMBERS_PER_TASK)
+        return self.rows.repartition(tasks, self.rows.columns[0]) if tasks > 1 else self.rows
+
+
+class Keying(NamedTuple):
+    """How to expand the members of each side into rows with a ``block``."""
 
+    left: Callable[[DataFrame], DataFrame]
+    right: Callable[[DataFrame], DataFrame]
 
-def join_blocks(left: Blocked, right: Blocked, condition: Column, tile_rows: int = TILE_ROWS) -> DataFrame:
+
+def selective_keying(left: Members, right: Members, choices: Iterable[Keying]) -> Keying:
+    """Of ever finer keyings, the first under which rows don't meet far more often than they are made."""
+    for keying in choices:
+        if min(left.size, right.size) <= _FEW_TILES * TILE_ROWS:
+            break
+        sizes = _block_sizes(left, right, keying, _SIGHTINGS / TILE_ROWS)
+        excess = F.col("left") * F.col("right") - _MEETINGS_PER_KEY * (F.col("left") + F.col("right"))
+        if (sizes.agg(F.sum(excess)).first()[0] or 0) <= 0:
+            break
+    return keying
+
+
+def join_blocks(
+    left: Members, right: Members, keying: Keying, condition: Column, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Every left and right row that share a ``block`` and meet ``condition``.
 
     Blocks are meant to be tiny. One that is crowded all the same is neither capped nor skipped: it is cut
     into a grid of tiles, each a join key of its own, and every pair meets in exactly one of them.
     """
-    left_rows, right_rows, keys = left.rows(), right.rows(), ["block"]
+    left_rows, right_rows, keys = keying.left(left.spread()), keying.right(right.spread()), ["block"]
     if max(left.size, right.size) > _FEW_TILES * tile_rows:
-        grids = _grids(left, right, tile_rows)
+        sizes = _block_sizes(left, right, keying, min(1.0, _SIGHTINGS / tile_rows))
+        rows, columns = (F.greatest(F.ceil(F.col(side) / tile_rows), F.lit(1)) for side in ("left", "right"))
+        grids = sizes.where(rows * columns > 1).select("block", rows.alias("_row"), columns.alias("_column"))
         if not grids.isEmpty():
             grids = materialize(grids)
             left_rows = _in_tiles(left_rows, grids, own="_row", other="_column")
@@ -64,18 +92,12 @@ def spread_pairs(pairs: DataFrame, members: int, *keys: str) -> DataFrame:
     return pairs.repartition(min(wanted, shuffle_partitions(spark)), *keys)
 
 
-def _grids(left: Blocked, right: Blocked, tile_rows: int) -> DataFrame:
-    """The crowded blocks, each with the number of tile rows and tile columns that it needs."""
-    fraction = min(1.0, _SIGHTINGS / tile_rows)
-
-    def sightings(side: Blocked, axis: str) -> DataFrame:
-        return side.expand(side.members.sample(fraction, seed=1)).select("block", F.lit(axis).alias("axis"))
-
-    def tiles(axis: str) -> Column:
-        return F.greatest(F.ceil(F.count_if(F.col("axis") == axis) / (fraction * tile_rows)), F.lit(1)).alias(axis)
-
-    seen = sightings(left, "_row").unionByName(sightings(right, "_column"))
-    return seen.groupBy("block").agg(tiles("_row"), tiles("_column")).where(F.col("_row") * F.col("_column") > 1)
+def _block_sizes(left: Members, right: Members, keying: Keying, fraction: float) -> DataFrame:
+    """Each ``block`` with its ``left`` and ``right`` rows, as estimated from a ``fraction`` of the members."""
+    seen_left = keying.left(left.rows.sample(fraction, seed=1)).select("block", F.lit("left").alias("side"))
+    seen_right = keying.right(right.rows.sample(fraction, seed=2**20)).select("block", F.lit("right").alias("side"))
+    estimates = [(F.count_if(F.col("side") == side) / fraction).alias(side) for side in ("left", "right")]
+    return seen_left.unionByName(seen_right).groupBy("block").agg(*estimates)
 
 
 def _in_tiles(rows: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.kernels import minhash_signatures
 from kinmart.functions.text import jaccard, trigrams
-from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks, spread_pairs
+from kinmart.operators.blocking import TILE_ROWS, Keying, Members, join_blocks, spread_pairs
 from kinmart.sources.scratch import materialize
 
 # The chance that no band catches a pair exactly on the threshold. It falls fast for closer pairs.
@@ -38,12 +38,12 @@ def near_duplicates(texts: DataFrame, threshold: float, tile_rows: int = TILE_RO
     usable = texts.where(F.length("text") >= 3)
     signed = materialize(usable.select(F.xxhash64("text").alias("id"), "text", signature("text").alias("words")))
 
-    def side(role: str) -> Blocked:
+    def keys(rows: DataFrame, role: str) -> DataFrame:
         sketch = [F.col("words")[bands + word].alias(f"{role}{word}") for word in range(_SKETCH_WORDS)]
-        blocks = F.explode(F.slice("words", 1, bands)).alias("block")
-        return Blocked(signed, size, lambda rows: rows.select(F.col("id").alias(role), *sketch, blocks))
+        return rows.select(F.col("id").alias(role), *sketch, F.explode(F.slice("words", 1, bands)).alias("block"))
 
-    hits = join_blocks(side("a"), side("b"), (F.col("a") < F.col("b")) & _sketches_agree(threshold), tile_rows)
+    members, keying = Members(signed, size), Keying(lambda rows: keys(rows, "a"), lambda rows: keys(rows, "b"))
+    hits = join_blocks(members, members, keying, (F.col("a") < F.col("b")) & _sketches_agree(threshold), tile_rows)
     pairs = spread_pairs(hits.select("a", "b"), size, "a", "b").distinct()
     for role in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("id").alias(role), F.col("text").alias(f"{role}_text")), role)

@@ -1,74 +1,68 @@
 """Exact similarity joins on names: every qualifying pair is found, without comparing all pairs.
 
-A high score leaves room for only a few inserted or deleted characters, the pair's *edit budget*. Two
-pigeonhole arguments turn that budget into keys for an equi-join.
+A high score leaves room for only a few edits, so such names share one of the keys of :mod:`name_keys`. The
+keys meet in an equi-join, cheap bounds discard most false meetings, and the pairs left are scored in full.
 
-Short names: deal the alphabet into more groups than the budget has edits. The edited characters then fall
-in some of the groups only, and deleting those groups from both names leaves the same text. So each name
-gets a key for every way to choose the groups. A key draws on the whole name, which keeps blocks small even
-when thousands of names share a word such as "Modas".
-
-Long names have more edits than the alphabet has useful groups. The longer name is cut into short pieces
-instead. Each edit spoils one piece at most, so all the others occur in the shorter name, near their place.
-
-Only hashes pass through the join. The few pairs that come out are then scored in full.
+Each table of names has a distinct, non-null ``name`` in its first column, and is read several times.
 """
 
 import json
 from fractions import Fraction
-from itertools import combinations
-from math import ceil, comb, floor
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.kernels import matched_characters
-from kinmart.operators.blocking import TILE_ROWS, Blocked, join_blocks, spread_pairs
+from kinmart.operators import name_keys
+from kinmart.operators.blocking import TILE_ROWS, Keying, Members, join_blocks, selective_keying, spread_pairs
 
 CUTOFF = 0.88
 
-# Most frequent first in Portuguese names, so that dealing them out gives groups of similar weight.
-_ALPHABET = "aeorisn ldmtucpvgbhfzjxqkwy.-_0123456789"
 _MAX_MASKED_BUDGET = 8
-# More keys per name make each more selective, which pays only when there are many names to tell apart.
-_FEW_NAMES, _KEYS_FOR_FEW, _KEYS_FOR_MANY = 100_000, 21, 126
+# More masks make each key more selective, which pays only when there are many names that look alike.
+MASKS_PER_NAME = (21, 126, 495)
 
 
 def similar_pairs(names: DataFrame, cutoff: float = CUTOFF, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``name``, ``candidate`` and ``score`` for each ordered pair of different names that reaches ``cutoff``.
 
-    ``names`` has a distinct, non-null ``name`` in each row, and is read several times. The score is twice
-    the matched characters over the two lengths. It can differ between the two orders of a pair.
+    The score is twice the matched characters over the two lengths. It can differ between a pair's two orders.
     """
-    bounds, size = _Bounds(cutoff), names.count()
+    bounds, members = _Bounds(cutoff), Members.of(names)
     once = (F.col("longer_size") > F.col("shorter_size")) | (F.col("longer_id") < F.col("shorter_id"))
-    pairs = bounds.candidates((names, size), (names, size), once, tile_rows)
+    pairs = _candidates(members, members, bounds, once, tile_rows)
     both_orders = F.stack(F.lit(2), "longer", "shorter", "shorter", "longer").alias("name", "candidate")
-    return bounds.scored(pairs.select(both_orders))
+    return _scored(pairs.select(both_orders), bounds)
 
 
 def similar_between(names: DataFrame, candidates: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """As :func:`similar_pairs`, with the candidates from a table of their own. Equal names score 1."""
-    bounds = _Bounds(cutoff)
-    ours, theirs = (names, names.count()), (candidates, candidates.count())
-    name_longer = bounds.candidates(ours, theirs, F.lit(True)).select("longer", "shorter")
-    name_shorter = bounds.candidates(theirs, ours, F.col("longer_size") > F.col("shorter_size"))
-    return bounds.scored(name_longer.union(name_shorter.select("shorter", "longer")).toDF("name", "candidate"))
+    bounds, ours, theirs = _Bounds(cutoff), Members.of(names), Members.of(candidates)
+    name_longer = _candidates(ours, theirs, bounds, F.lit(True))
+    name_shorter = _candidates(theirs, ours, bounds, F.col("longer_size") > F.col("shorter_size"))
+    return _scored(name_longer.union(name_shorter.select("shorter", "longer")).toDF("name", "candidate"), bounds)
 
 
 def within_distance(names: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """``name``, ``candidate`` and ``distance`` for each pair within a Levenshtein distance of ``limit``."""
-    sizes = names.count(), candidates.count()
     # A substitution deletes one character and inserts another.
-    masks = F.lit(_masks(2 * limit, min(sizes)))
+    budget = 2 * limit
+
+    def keying(most: int) -> Keying:
+        masks = F.from_json(F.lit(json.dumps(name_keys.masks(budget, most))), "array<string>")
 
-    def side(role: str, members: DataFrame, size: int) -> Blocked:
-        return Blocked(members, size, lambda rows: _as_role(_masked(_measured(rows), masks), role))
+        def keys(rows: DataFrame, role: str) -> DataFrame:
+            return name_keys.in_role(name_keys.masked_keys(name_keys.measured(rows), masks), role)
 
+        return Keying(lambda rows: keys(rows, "name"), lambda rows: keys(rows, "candidate"))
+
+    sides = Members.of(names), Members.of(candidates)
     close = F.abs(F.col("name_size") - F.col("candidate_size")) <= limit
-    hits = join_blocks(side("name", names, sizes[0]), side("candidate", candidates, sizes[1]), close)
-    pairs = _with_names(hits.select("name_id", "candidate_id").distinct(), name=names, candidate=candidates)
+    close &= name_keys.fewest_edits("name", "candidate") <= budget
+    hits = join_blocks(*sides, selective_keying(*sides, map(keying, MASKS_PER_NAME)), close)
+    pairs = name_keys.with_names(hits.select("name_id", "candidate_id").distinct(), name=names, candidate=candidates)
     return pairs.withColumn("distance", F.levenshtein("name", "candidate", limit)).where(F.col("distance") >= 0)
 
 
@@ -80,116 +74,84 @@ class _Bounds:
             raise ValueError("the cut-off must be at least 0.6 and below 1")
         self.cutoff = Fraction(str(cutoff))
         self.edit_rate = 2 * (1 - self.cutoff)
-        shortest_cut = ceil((_MAX_MASKED_BUDGET + 1) / self.edit_rate)
-        self.piece = floor(shortest_cut / (self.edit_rate * shortest_cut + 1))
+        # The longest pieces that even the shortest pair beyond the reach of masks must share one of.
+        total = ceil((_MAX_MASKED_BUDGET + 1) / self.edit_rate) * 2 / (2 - self.cutoff)
+        self.piece = ceil(total * self.cutoff / 2 / (total * (1 - self.cutoff) + 1))
 
     def budget(self, longer_size: Column) -> Column:
         """The most edits between a name and any that is no longer."""
         return F.floor(_times(longer_size, self.edit_rate)).cast("int")
 
+    def longest_partner(self, size: Column) -> Column:
+        """The greatest length of a name that one of ``size`` can match."""
+        return F.floor(_times(size, (2 - self.cutoff) / self.cutoff))
+
     def matches_needed(self, total_size: Column) -> Column:
         """The fewest matched characters with which a pair reaches the cut-off."""
         return F.ceil(_times(total_size, self.cutoff / 2)).cast("int")
 
-    def candidates(
-        self, longer: tuple[DataFrame, int], shorter: tuple[DataFrame, int], wanted: Column, tile_rows: int = TILE_ROWS
-    ) -> DataFrame:
-        """The pairs ``(longer, shorter)`` that may reach the cut-off, from two tables with their sizes."""
-        fewest = min(longer[1], shorter[1])
-        by_budget = [_masks(budget, fewest) for budget in range(_MAX_MASKED_BUDGET + 1)]
-        masks = F.from_json(F.lit(json.dumps(by_budget)), "array<array<string>>")
-        longer_size, shorter_size = F.col("longer_size"), F.col("shorter_size")
-        kept = self.matches_needed(longer_size + shorter_size)
-        in_place = (F.col("longer_at") - F.col("shorter_at")).between(kept - shorter_size, longer_size - kept)
-        hits = join_blocks(
-            Blocked(*longer, lambda rows: self._longer_keys(_measured(rows), masks)),
-            Blocked(*shorter, lambda rows: self._shorter_keys(_measured(rows), masks)),
-            shorter_size.between(kept, longer_size) & in_place & wanted,
-            tile_rows,
-        )
-        spread = spread_pairs(hits, longer[1], "longer_id", "shorter_id")
-        is_short = self.budget(longer_size) <= _MAX_MASKED_BUDGET
-        enough = is_short | (F.col("count") >= F.floor(longer_size / self.piece) - self.budget(longer_size))
-        ids = spread.groupBy("longer_id", "shorter_id", "longer_size").count().where(enough)
-        pairs = _with_names(ids, longer=longer[0], shorter=shorter[0])
-        return pairs.where(~is_short | (F.levenshtein("longer", "shorter") <= self.budget(longer_size)))
-
-    def scored(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``name`` and ``candidate`` that reach the cut-off, with their ``score``."""
-
-        @F.pandas_udf("int")
-        def matches(candidates: pd.Series, names: pd.Series, needed: pd.Series) -> pd.Series:
-            return pd.Series(map(matched_characters, candidates, names, needed), dtype="int32")
-
-        total = F.length("name") + F.length("candidate")
-        needed = self.matches_needed(total)
-        # Were it known to be deterministic, Spark would run it once for the filter and again for the score.
-        counted = pairs.withColumn("matches", matches.asNondeterministic()("candidate", "name", needed))
-        score = F.coalesce(F.try_divide(2 * F.col("matches"), total), F.lit(1.0))
-        return counted.where(F.col("matches") >= needed).select("name", "candidate", score.alias("score"))
-
-    def _longer_keys(self, names: DataFrame, masks: Column) -> DataFrame:
-        size = F.col("size")
-        budget = self.budget(size)
-        masked = _masked(names, F.get(masks, budget))
-        long = names.where(budget > _MAX_MASKED_BUDGET).withColumn("scale", _scale(size))
-        pieces = _cut(long, f"(.{{{self.piece}}})").withColumn("at", F.col("at") * self.piece)
-        return _as_role(masked.unionByName(pieces), "longer")
-
-    def _shorter_keys(self, names: DataFrame, masks: Column) -> DataFrame:
-        """Keys that meet those of every partner, from one of equal length up to the longest possible."""
-        size = F.col("size")
-        longest = F.floor(_times(size, (2 - self.cutoff) / self.cutoff))
-        least, most = self.budget(size), self.budget(longest)
-        masked = _masked(names, F.flatten(F.slice(masks, least + 1, most - least + 1)))
-        scales = F.explode(F.sequence(_scale(size), _scale(longest)))
-        long = names.where(most > _MAX_MASKED_BUDGET).withColumn("scale", scales)
-        return _as_role(masked.unionByName(_cut(long, f"(?=(.{{{self.piece}}})).")), "shorter")
+    def most_edits(self, total_size: Column) -> Column:
+        """The most unmatched characters that a pair can have."""
+        return total_size - 2 * self.matches_needed(total_size)
+
+    def pieces_needed(self, total_size: Column) -> Column:
+        """The fewest pieces that a pair shares: one per matched character, but for the end of each run."""
+        return self.matches_needed(total_size) - (self.piece - 1) * (self.most_edits(total_size) + 1)
 
 
 def _times(size: Column, factor: Fraction) -> Column:
     return size.cast("long") * factor.numerator / factor.denominator
 
 
-def _scale(size: Column) -> Column:
-    """The binary order of magnitude, which keeps pieces of very different names in different blocks."""
-    return F.length(F.bin(size))
-
-
-def _masks(budget: int, names: int) -> list[str]:
-    """The characters to delete for each key, such that any ``budget`` characters are in one of the masks."""
-    keys = _KEYS_FOR_FEW if names <= _FEW_NAMES else _KEYS_FOR_MANY
-    count = max([budget + 1, *(count for count in range(budget + 1, 4 * budget + 5) if comb(count, budget) <= keys)])
-    groups = [_ALPHABET[i :: 2 * count] + _ALPHABET[2 * count - 1 - i :: 2 * count] for i in range(count)]
-    return ["".join(chosen) for chosen in combinations(groups, budget)]
-
-
-def _measured(names: DataFrame) -> DataFrame:
-    return names.select("name", F.xxhash64("name").alias("id"), F.length("name").alias("size"))
-
-
-def _masked(names: DataFrame, masks: Column) -> DataFrame:
-    """A key for each mask. Ignoring case and characters outside the alphabet can only add candidates."""
-    plain = F.lower(F.regexp_replace("name", "[^A-Za-z0-9 ._-]", ""))
-    each = names.select("id", "size", plain.alias("plain")).withColumn("mask", F.explode(masks))
-    rest = F.call_function("translate", F.col("plain"), F.col("mask"), F.lit(""))
-    return each.select("id", "size", F.lit(0).alias("at"), F.xxhash64("mask", rest).alias("block"))
-
-
-def _cut(names: DataFrame, pattern: str) -> DataFrame:
-    """A key for each match of ``pattern``, with the match's number as ``at``."""
-    pieces = F.posexplode(F.regexp_extract_all("name", F.lit(f"(?s){pattern}"), 1)).alias("at", "piece")
-    each = names.select("id", "size", "scale", pieces)
-    return each.select("id", "size", "at", F.xxhash64("scale", "piece").alias("block"))
-
-
-def _as_role(keys: DataFrame, role: str) -> DataFrame:
-    return keys.withColumnsRenamed({name: f"{role}_{name}" for name in ("id", "size", "at")})
-
-
-def _with_names(pairs: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Fetch the name behind each ``<role>_id`` from that role's table, as a column ``<role>``."""
-    for role, names in tables.items():
-        by_id = names.select(F.xxhash64("name").alias(f"{role}_id"), F.col("name").alias(role))
-        pairs = pairs.join(by_id, f"{role}_id")
-    return pairs.drop(*(f"{role}_id" for role in tables))
+def _keying(bounds: _Bounds, most: int) -> Keying:
+    """The longer name of a pair has keys for its own budget, the shorter for that of every possible partner."""
+    by_budget = [name_keys.masks(budget, most) for budget in range(_MAX_MASKED_BUDGET + 1)]
+    masks = F.from_json(F.lit(json.dumps(by_budget)), "array<array<string>>")
+    size = F.col("size")
+
+    def keys(rows: DataFrame, role: str, longest: Column) -> DataFrame:
+        names, least, greatest = name_keys.measured(rows), bounds.budget(size), bounds.budget(longest)
+        masked = name_keys.masked_keys(names, F.flatten(F.slice(masks, least + 1, greatest - least + 1)))
+        pieces = name_keys.piece_keys(names.where(greatest > _MAX_MASKED_BUDGET), bounds.piece, longest)
+        return name_keys.in_role(masked.unionByName(pieces), role)
+
+    longest_partner = bounds.longest_partner(size)
+    return Keying(lambda rows: keys(rows, "longer", size), lambda rows: keys(rows, "shorter", longest_partner))
+
+
+def _candidates(
+    longer: Members, shorter: Members, bounds: _Bounds, wanted: Column, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The ``wanted`` pairs of a ``longer`` and a ``shorter`` name, or one as long, that may reach the cut-off."""
+    longer_size, shorter_size = F.col("longer_size"), F.col("shorter_size")
+    total = longer_size + shorter_size
+    kept, edits = bounds.matches_needed(total), bounds.most_edits(total)
+    possible = (
+        wanted
+        & shorter_size.between(kept, longer_size)
+        & (name_keys.fewest_edits("longer", "shorter") <= edits)
+        & (F.col("longer_at") - F.col("shorter_at")).between(kept - shorter_size, longer_size - kept)
+    )
+    keying = selective_keying(longer, shorter, (_keying(bounds, most) for most in MASKS_PER_NAME))
+    hits = join_blocks(longer, shorter, keying, possible, tile_rows)
+    meetings = spread_pairs(hits, longer.size, "longer_id", "shorter_id")
+    is_short = bounds.budget(longer_size) <= _MAX_MASKED_BUDGET
+    counted = meetings.groupBy("longer_id", "shorter_id", "longer_size", "shorter_size").count()
+    ids = counted.where(is_short | (F.col("count") >= bounds.pieces_needed(total)))
+    pairs = name_keys.with_names(ids, longer=longer.rows, shorter=shorter.rows)
+    return pairs.where(~is_short | (F.levenshtein("longer", "shorter") <= edits)).select("longer", "shorter")
+
+
+def _scored(pairs: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The pairs of ``name`` and ``candidate`` that reach the cut-off, with their ``score``."""
+
+    @F.pandas_udf("int")
+    def matches(candidates: pd.Series, names: pd.Series, needed: pd.Series) -> pd.Series:
+        return pd.Series(map(matched_characters, candidates, names, needed), dtype="int32")
+
+    total = F.length("name") + F.length("candidate")
+    needed = bounds.matches_needed(total)
+    # Were it known to be deterministic, Spark would run it once for the filter and again for the score.
+    counted = pairs.withColumn("matches", matches.asNondeterministic()("candidate", "name", needed))
+    score = F.coalesce(F.try_divide(2 * F.col("matches"), total), F.lit(1.0))
+    return counted.where(F.col("matches") >= needed).select("name", "candidate", score.alias("score"))

@@ -7,6 +7,7 @@ The session setting ``spark.kinmart.minHotRows`` says how many rows a key needs
 Raising it thins the sample in which keys are counted; it changes no result.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from kinmart.operators.rows import join_on
 from kinmart.session import shuffle_partitions
 from kinmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MIN_HOT_ROWS = "spark.kinmart.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 # Spark reads a file of up to this size in one task anyway, so there is no skew in it worth looking for.
@@ -70,7 +73,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = dict(frequent.orderBy(F.desc("count")).limit(most + 1).collect())
     total = sizes.pop(None, 0)
     hot = [key for key, size in sizes.items() if size * most >= total]
-    return fingerprint.isin(hot) if hot else None
+    if not hot:
+        return None
+    log.info("%d hot values of %s hold %d%% of the rows", len(hot), keys, 100 * sum(map(sizes.get, hot)) / total)
+    return fingerprint.isin(hot)
 
 
 def lookup(

@@ -7,17 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows of a hot key compress to almost nothing, so without a limit on rows one small file, which one task
-# reads, could hold billions of them. No reader here looks for a success marker.
-_PARQUET_OPTIONS = {
-    "compression": "zstd",
-    "maxRecordsPerFile": 4_000_000,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-}
+# reads, could hold billions of them.
+MAX_ROWS_PER_FILE = 4_000_000
 
 
-def write_parquet(rows: DataFrame, folder: str, **options) -> None:
-    """Write ``rows`` to a folder that must not exist yet."""
-    rows.write.options(**(_PARQUET_OPTIONS | options)).parquet(folder)
+def write_parquet(rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Write ``rows`` to a folder that must not exist yet, without the success marker that nothing here reads."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("maxRecordsPerFile", min(rows_per_file, MAX_ROWS_PER_FILE)).parquet(folder, compression="zstd")
 
 
 def _resolve(spark: SparkSession, path: str):

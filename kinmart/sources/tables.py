@@ -6,6 +6,7 @@ a small commit file (``v000007.json``) names it. Nothing is ever deleted. One wr
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from kinmart.operators.rows import union_all
 from kinmart.sources import files
+from kinmart.sources.files import MAX_ROWS_PER_FILE
+
+log = logging.getLogger(__name__)
 
 # The optional column that says what each row of an upsert does, and its values.
 ACTION = "_action"
@@ -79,10 +83,10 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been saved at {self.path}")
         return default
 
-    def replace(self, rows: DataFrame, label: str | None = None, **options) -> None:
-        """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
+    def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+        """Make ``rows`` the whole table."""
         if label is None or label != self.label():
-            self._commit(_Commit(rows.schema.jsonValue(), self._write(rows, **options), {}, label))
+            self._commit(_Commit(rows.schema.jsonValue(), self._write(rows, rows_per_file), {}, label))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, creating the table if it is absent."""
@@ -120,10 +124,10 @@ class StoredTable:
         except (ValueError, TypeError, Py4JJavaError) as error:
             raise DamagedTableError(f"cannot read {self.path}/{commits[-1]}") from error
 
-    def _write(self, rows: DataFrame, **options) -> dict[str, int]:
+    def _write(self, rows: DataFrame, rows_per_file: int = MAX_ROWS_PER_FILE) -> dict[str, int]:
         entries = self._entries()
         name = f"v{int(entries[-1][1]) + 1 if entries else 1:06d}"
-        files.write_parquet(rows, f"{self.path}/{name}", **options)
+        files.write_parquet(rows, f"{self.path}/{name}", rows_per_file)
         return {name: files.total_bytes(self.spark, f"{self.path}/{name}")}
 
     def _commit_compactly(self, commit: _Commit) -> None:
@@ -135,6 +139,7 @@ class StoredTable:
     def _commit(self, commit: _Commit) -> None:
         newest = [*commit.rows, *commit.changes][-1]
         files.publish_text(self.spark, self.path, f"{newest}.json", json.dumps(asdict(commit)))
+        log.info("committed %s/%s", self.path, newest)
 
 
 class KeyedTable(StoredTable):

@@ -40,7 +40,7 @@ def replayed(staging: Staging, table: str, mart: Mart, batches: int = REPLAY_BAT
     snapshot = mart.table(f"_replays/{table}")
     if not snapshot.exists():
         rows = staging[table].select(schemas.columns(table))
-        snapshot.replace(rows, maxRecordsPerFile=ceil(rows.count() / batches))
+        snapshot.replace(rows, rows_per_file=ceil(rows.count() / batches))
     files_per_batch = max(1, len(snapshot.read().inputFiles()) // batches)
     return arriving(staging.spark, table, snapshot.folders()[0], files_per_batch)
 

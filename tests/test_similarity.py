@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.kernels import matched_characters
 from kinmart.operators import similarity
-from kinmart.operators.blocking import Blocked, join_blocks
+from kinmart.operators.blocking import Keying, Members, join_blocks, selective_keying
 from kinmart.operators.minhash import near_duplicates
 from kinmart.operators.rows import literal_table
 from kinmart.operators.similarity import similar_between, similar_pairs, within_distance
@@ -69,18 +69,30 @@ def test_pairs_at_the_limits_of_length_and_shift(spark):
     assert_same_rows(similar_pairs(name_table(spark, names)), expected)
 
 
-def test_crowded_blocks_and_finer_keys_lose_no_pair(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(similarity, "_FEW_NAMES", 0)
+@pytest.mark.parametrize("masks", similarity.MASKS_PER_NAME[1:])
+def test_crowded_blocks_and_finer_keys_lose_no_pair(spark, as_if_large, monkeypatch, masks):
+    monkeypatch.setattr(similarity, "MASKS_PER_NAME", [masks])
     names = [f"Modas Beatriz{a}{b}" for a in "abcdefg" for b in "abcdef"] + misspelt_families(3, [8, 15, 30, 50])
     assert_same_rows(similar_pairs(name_table(spark, names), tile_rows=4), expected_pairs(names))
 
 
-def test_tiles_bring_each_pair_together_once(spark):
-    def side(name, size):
-        keys = [F.col("id").alias(name), (F.col("id") < 60).alias("block")]
-        return Blocked(spark.range(size), size, lambda rows: rows.select(keys))
+def keyed_by(block):
+    def side(role):
+        return lambda rows: rows.select(F.col("id").alias(role), block.alias("block"))
+
+    return Keying(side("a"), side("b"))
+
 
-    pairs = join_blocks(side("a", 70), side("b", 65), F.lit(True), tile_rows=8)
+def test_finer_keys_are_chosen_only_where_blocks_are_large(spark):
+    coarse, fine, finest = (keyed_by(F.floor(F.col("id") / size)) for size in (1_000, 10, 1))
+    many, few = Members.of(spark.range(50_000)), Members.of(spark.range(500))
+    assert selective_keying(many, many, [coarse, fine, finest]) is fine
+    assert selective_keying(few, few, [coarse, fine, finest]) is coarse
+
+
+def test_tiles_bring_each_pair_together_once(spark):
+    sides = Members.of(spark.range(70)), Members.of(spark.range(65))
+    pairs = join_blocks(*sides, keyed_by(F.col("id") < 60), F.lit(True), tile_rows=8)
     assert "_row" in physical_plan(pairs)
     assert_same_rows(pairs, [(a, b) for a in range(70) for b in range(65) if (a < 60) == (b < 60)])
 
