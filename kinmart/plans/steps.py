@@ -19,6 +19,8 @@ from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, FIRST_NAMES, LEASES, RECEIPTS, REGISTRY
 from kinmart.sources.staging import Source, open_staging, read_table, read_tables
 
+MAX_BROADCAST_LEASES = 200_000
+
 
 def staged_rows(spark: SparkSession, source: Source, table: str = CUSTOMERS) -> DataFrame:
     """A staging table as a refresh sees it, once its required columns are checked."""
@@ -83,7 +85,8 @@ def recent_records(spark: SparkSession, source: Source) -> DataFrame:
 
 def records_by_recency(spark: SparkSession, source: Source) -> DataFrame:
     """The customer records in the order in which they compete for the dimension: newest first."""
-    return read_table(spark, source, CUSTOMERS).orderBy(newest_record_first())
+    # The last key lets the sort spread identical copies over several tasks.
+    return read_table(spark, source, CUSTOMERS).orderBy(*newest_record_first(), F.spark_partition_id())
 
 
 def unregistered_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,8 +146,11 @@ def receipts_with_leases(spark: SparkSession, source: Source) -> DataFrame:
     """
     receipts, leases = read_tables(spark, source, RECEIPTS, LEASES)
     recent = builders.counted_receipts(receipts)
-    # A database doesn't tell Spark the size of a table. Once written out, a small one gets broadcast.
-    joined = join_on(recent, reusable(builders.lease_rows(leases)), builders.LEASE_KEY, "left", null_safe=True)
+    listed = reusable(builders.lease_rows(leases))
+    # Beyond this size the join is shuffled, and adaptive execution splits the partition of a hot lease.
+    if listed.count() <= MAX_BROADCAST_LEASES:
+        listed = F.broadcast(listed)
+    joined = join_on(recent, listed, builders.LEASE_KEY, "left", null_safe=True)
     return joined.select(*recent.columns, *builders.TENANT_COLUMNS)
 
 

@@ -5,14 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from kinmart.operators.rows import literal_table
 from kinmart.sources.schemas import EMAIL_RULES, FIRST_NAMES, NUMBERING_PLAN, SCHEMAS
 
-# Misspelt mail hosts, under the host they stand for, in the order in which they are repaired.
-HOST_TYPOS = {
-    "gmail.com": """gmai.com gamil.com gmal.com gmil.com gsmsil.com gmail.coml gmail.vom gmqil.com gemail.com
-        gmail.coma""",
-    "hotmail.com": """hormail.com homail.com hotmail.con hotmai.com hotnail.com hotmial.com hotmil.com
-        hotamil.com htmail.com jotmail.com hotmail.vom""",
-    "yahoo.com": "yahool.com yahoo.com.be yhaoo.com.br yahoo.com.bar",
-}
+# Common misspellings of mail hosts, each with its correction, in the order in which they are repaired.
+HOST_REPAIRS = (
+    ("@gmai.com", "@gmail.com"),
+    ("@gamil.com", "@gmail.com"),
+    ("@gmal.com", "@gmail.com"),
+    ("@gmil.com", "@gmail.com"),
+    ("@gsmsil.com", "@gmail.com"),
+    ("@gmail.coml", "@gmail.com"),
+    ("@gmail.vom", "@gmail.com"),
+    ("@gmqil.com", "@gmail.com"),
+    ("@gemail.com", "@gmail.com"),
+    ("@gmail.coma", "@gmail.com"),
+    ("@hormail.com", "@hotmail.com"),
+    ("@homail.com", "@hotmail.com"),
+    ("@hotmail.con", "@hotmail.com"),
+    ("@hotmai.com", "@hotmail.com"),
+    ("@hotnail.com", "@hotmail.com"),
+    ("@hotmial.com", "@hotmail.com"),
+    ("@hotmil.com", "@hotmail.com"),
+    ("@hotamil.com", "@hotmail.com"),
+    ("@htmail.com", "@hotmail.com"),
+    ("@jotmail.com", "@hotmail.com"),
+    ("@hotmail.vom", "@hotmail.com"),
+    ("@yahool.com", "@yahoo.com"),
+    ("@yahoo.com.be", "@yahoo.com"),
+    ("@yhaoo.com.br", "@yahoo.com"),
+    ("@yahoo.com.bar", "@yahoo.com"),
+)
 
 # Brazilian given names that decide the gender wherever they stand in a name, even against a stored one.
 FORCED_NAMES = {
@@ -46,8 +66,7 @@ NATIONAL_LENGTHS = {"2": 10, "3": 10, "4": 10, "5": 10, "9": 11}
 
 def email_rules(spark: SparkSession) -> DataFrame:
     """The 25 repairs of common mail hosts."""
-    repairs = [(f"@{typo}", f"@{host}") for host, typos in HOST_TYPOS.items() for typo in typos.split()]
-    rows = [(rule_no, *repair) for rule_no, repair in enumerate(repairs, start=1)]
+    rows = [(rule_no, *repair) for rule_no, repair in enumerate(HOST_REPAIRS, start=1)]
     return literal_table(spark, SCHEMAS[EMAIL_RULES], rows)
 
 

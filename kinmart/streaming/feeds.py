@@ -28,7 +28,8 @@ REPLAY_BATCHES = 3
 
 def arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a staging table as a stream, from the Parquet files that are delivered to ``folder``."""
-    reader = spark.readStream.schema(schemas.SCHEMAS[table])
+    # By default Spark would ignore a late file that is dated a week before the newest.
+    reader = spark.readStream.schema(schemas.SCHEMAS[table]).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

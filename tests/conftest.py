@@ -62,3 +62,8 @@ def messy(tiny, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tiny, tmp_path_factory) -> str:
     return datasets.empty_copy(tiny, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def edges(tiny, tmp_path_factory) -> str:
+    return datasets.edge_cases(tiny, tmp_path_factory.mktemp("edges"))

@@ -1,7 +1,7 @@
-"""Harder variants of a folder of tables. The nulls, copies and hot values in them are made up for the tests."""
+"""Harder variants of a folder of tables. All values that they add are made up for the tests."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +23,9 @@ HOT_VALUES = {
     schemas.WIFI_COUNTERS: [{"id": 1}],
     schemas.REGISTRY: [{"userid": "f" * 20}],
 }
+EDGE_IDS = [f"{system}-{n}" for system in ("WIFI", "APP", "app") for n in range(25)]
+EDGE_IDS += ["", "-", "X", "WIFI--1", "APP-1 ", "🌸-1"]
+EDGE_ROWS = {schemas.RECEIPTS: 2_000, schemas.WIFI_SESSIONS: 1_000, schemas.LEASES: 30}
 
 
 def messy_copy(source: str, target: Path) -> str:
@@ -48,3 +51,66 @@ def empty_copy(source: str, target: Path) -> str:
     for name in schemas.SCHEMAS:
         pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(), target / f"{name}.parquet")
     return str(target)
+
+
+def _edge_values(source: str) -> dict[str, dict[str, list]]:
+    """For each column of each source table, a few values that lie on or next to some rule's boundary."""
+    names = pq.read_table(f"{source}/{schemas.FIRST_NAMES}.parquet").to_pylist()
+    listed = [row["first_name"] for row in names[:8]]
+    forcing = [row["first_name"] for row in names if row["forced"]]
+    days = ["2016-01-01", "2017-01-01", "2021-01-01", "2023-01-31", "2024-01-01", "2024-01-02", "2024-07-01"]
+    days += ["2024-12-02", "2025-01-01"]
+    tick = timedelta(microseconds=1)
+    offsets = [0 * tick, tick, -tick, timedelta(minutes=30), timedelta(hours=1), timedelta(90), timedelta(90) + tick]
+    times = [datetime.fromisoformat(day) + offset for day in days for offset in offsets]
+    # The last two sort one way by code point, and the other way in UTF-16.
+    texts = ["", " ", "a", "a ", "A", "\t", "é", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "🌸"]
+    brands = ["Zolla", "Zola", "ZOLA", "Zóla 1", "123", "", "Bravolta Modas", "Bravota Modas", "C&A", "Жар"]
+    venues, leases, accounts = ["UE01", "UE02", "", "ue01"], ["1", "01", "", "2", "3", " 4"], list(range(-1, 28))
+    amounts = [0.0, 1.005, 99.99, 100.0, 300.0, 300.005, 500.0, 750.0, 1000.0, 1000.01, -5.125, 1e9, float("nan")]
+    columns = {
+        schemas.CUSTOMERS: [
+            EDGE_IDS,
+            [None, None, "", " ", "0" * 11, "123.456.789-09", "12345678909"] * 40 + [f"{n:011d}" for n in range(120)],
+            ["", " ", "b", "ab", "B ", *listed, f"{listed[0]} {forcing[0].upper()}", f"{forcing[1]}_", forcing[2]],
+            ["1990-01-01", " 01/02/2003 ", "2007-01-06", "2007-01-07", "2030-01-01T23:59:59", "29/02/2023", ""],
+            ["MASCULINO", "FEMININO", "F", "", " "],
+            ["", "a", "aa", " ", "a@b@", "x@zumai.example.com.com"] * 20 + [f"{n}@mail.example" for n in range(99)],
+            ["", "+", "00", "0", "(11) 90595-3004", "0 47 11 90595 3004", "5511905953004", "0047 83 21331831"],
+            texts,
+            times,
+        ],
+        schemas.RECEIPTS: [
+            *([f"T{n}{space}" for n in range(600) for space in ("", " ")], EDGE_IDS, brands, times, texts),
+            *(amounts, venues, leases, ["A", "a", "B", ""]),
+        ],
+        schemas.LEASES: [venues, leases, brands, texts, texts],
+        schemas.INTERESTS: [EDGE_IDS, brands, texts, times],
+        schemas.SIGNUPS: [EDGE_IDS, times, texts],
+        schemas.WIFI_SESSIONS: [accounts, venues, times, times],
+        schemas.WIFI_COUNTERS: [
+            *(accounts, venues, texts, times, [0, 1, -3, 5, 2**40], [0, 1], [0, 2]),
+            *([0.0, 1.5, -2.0, float("nan")], [True, False]),
+        ],
+    }
+    return {name: dict(zip(schemas.columns(name), values, strict=True)) for name, values in columns.items()}
+
+
+def edge_cases(source: str, target: Path) -> str:
+    """Tables drawn from so few values that ties, nulls and boundaries meet all the time. Rules stay as given."""
+    chance = random.Random(11)
+    tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in schemas.RULE_TABLES}
+    for name, values in _edge_values(source).items():
+        rows = [
+            {column: None if chance.random() < 0.15 else chance.choice(pool) for column, pool in values.items()}
+            for _ in range(EDGE_ROWS.get(name, 300))
+        ]
+        near_copies = [row | {chance.choice(list(values)): None} for row in chance.sample(rows, len(rows) // 4)]
+        tables[name] = rows + near_copies + chance.sample(rows, len(rows) // 8)
+    for name in (schemas.REGISTRY, schemas.CROSSWALK):
+        known = chance.sample(EDGE_IDS, len(EDGE_IDS) * 3 // 4)
+        tables[name] = [{"id": source_id, "userid": f"{chance.randrange(45):020x}"} for source_id in known]
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{source}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")
+    return str(target)

@@ -10,7 +10,7 @@ from kinmart.plans import estimates
 from kinmart.plans.marketing_sql import PURCHASES
 from kinmart.plans.wifi_sql import KNOWN_SESSIONS
 from kinmart.sources.schemas import REGISTRY, WIFI_SESSIONS
-from tests.support import assert_same_rows, query, rows_of, staging_of
+from tests.support import assert_same_rows, at, query, rows_of, staging_of
 
 ACTIVITY = """
 SELECT userid, empreendimento, data FROM (
@@ -69,6 +69,16 @@ def test_quantiles(spark, medium):
             assert bisect_left(amounts, value) + 1 - slack <= fraction * count <= bisect_right(amounts, value) + slack
 
 
+def test_odd_receipts(spark):
+    amounts = {"A": -1.0, "B": 0.0, "C": float("nan"), "D": None, None: 7.0}
+    receipts = [{"transacaoid": n, "id": "X", "data": at("2020-02-02"), "valor": v} for n, v in amounts.items()] * 2
+    receipts += [{"id": "X"}, {"id": "unknown", "data": at("2020-02-02"), "valor": 5.0, "empreendimento": "V"}]
+    source = staging_of(spark, stg_transacoes=receipts, userid_registry=[{"id": "X", "userid": "u"}])
+    assert rows_of(estimates.approx_amount_quantiles(spark, source)) == [(None, 2020, 3, -1.0, 0.0, 7.0, 7.0, 7.0)]
+    assert rows_of(estimates.approx_heavy_users(spark, source)) == [("u", 11, 11)]
+    assert rows_of(estimates.approx_venue_reach(spark, source)) == []
+
+
 def test_heavy_users(spark, messy):
     statement = f"""SELECT userid, count(*) AS own, (sum(count(*)) OVER ())::BIGINT AS total FROM ({ACTIVITY})
         GROUP BY userid QUALIFY 100 * own >= total"""

@@ -148,6 +148,11 @@ def on_messy(spark, messy, request):
         return run_together(spark, messy, selected_jobs(request))
 
 
+@pytest.fixture(scope="module")
+def on_edges(spark, edges, request):
+    return run_together(spark, edges, selected_jobs(request))
+
+
 @pytest.fixture(scope="module")
 def on_medium(spark, medium, request):
     return run_together(spark, medium, selected_jobs(request))
@@ -165,6 +170,11 @@ def test_messy_tables_with_hot_keys(on_messy, messy, job):
     assert not any(step in outcome.plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
+@each_job(STATEMENTS)
+def test_ties_and_boundaries(on_edges, edges, job):
+    assert_matches_sql(on_edges[job].result(), edges, STATEMENTS[job])
+
+
 @each_job(NEEDING_MORE_ROWS)
 def test_tables_as_delivered(on_medium, medium, job):
     assert_matches_sql(on_medium[job].result(), medium, STATEMENTS[job])

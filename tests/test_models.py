@@ -1,4 +1,7 @@
-"""The models' inputs are as stated, and they do well on examples that they never saw."""
+"""The models' inputs are as stated, and they do well on examples that they never saw.
+
+The names and contacts in the small cases are made up for the tests.
+"""
 
 import hashlib
 from collections import Counter, defaultdict
@@ -18,7 +21,7 @@ from kinmart.operators.rows import literal_table
 from kinmart.plans.marketing_sql import PURCHASES
 from kinmart.plans.mart_sql import NEWEST_FIRST
 from tests.brute_force import area_under_roc, cleaned
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, at, query, rows_of, staging_of
 
 
 def test_held_out_outcomes_teach_nothing(spark):
@@ -43,6 +46,41 @@ def test_gender_from_name(spark, medium):
     assert len(correct) >= 100 and np.mean(correct) >= 0.8
 
 
+def test_odd_first_names(spark):
+    stated = [(" ZULMIRA-Lu x", "FEMININO"), ("zulmira", "F"), ("Érico", "MASCULINO"), ("Dani", "FEMININO")]
+    stated += [("Dani", "MASCULINO"), ("-x", "FEMININO"), ("  ", "FEMININO"), (None, "FEMININO"), ("Belmira", None)]
+    source = staging_of(spark, stg_clientes=[{"nome": name, "genero": gender} for name, gender in stated])
+    result = learn_gender_from_name(spark, source)
+    labels = {"zulmira": "FEMININO", "érico": "MASCULINO", "dani": None, "belmira": None}
+    assert dict(rows_of(result.select("first_name", "label"))) == labels
+    assert rows_of(result.where("first_name = 'belmira'").select("predicted")) == [("FEMININO",)]
+
+
+def test_blanks_and_placeholders_pair_nobody(spark, either_size):
+    records = [{"id": f"A{n:02d}", "email": "fifty", "telefone": "fifty"} for n in range(50)]
+    records += [{"id": f"B{n}", "email": " ", "telefone": "fifty-one"} for n in range(51)]
+    records += [{"id": "C", "email": "", "telefone": " "}, {"id": "D", "email": "", "telefone": " "}]
+    records += [{"id": None, "email": "fifty"}, {"id": "C", "email": "fifty"}, {"id": "E", "email": "fifty-one"}]
+    pairs = learn_record_match(spark, staging_of(spark, stg_clientes=records)).select("id_a", "id_b", "p_match")
+    assert_same_rows(pairs, [(f"A{a:02d}", f"A{b:02d}", 0.5) for b in range(50) for a in range(b)])
+
+
+def test_buyers_on_the_boundaries(spark):
+    bought = {
+        "back": ["2024-06-30 23:59:59.999999", "2024-07-01"],
+        "too late": ["2020-01-01", "2025-01-01"],
+        "too new": ["2024-07-01"],
+        "too old": ["2016-12-31"],
+    }
+    receipts = [{"transacaoid": who + day, "id": who, "data": at(day)} for who in bought for day in bought[who]] * 2
+    source = staging_of(spark, stg_transacoes=receipts, userid_registry=[{"id": who, "userid": who} for who in bought])
+    outcomes = predict_returning_buyers(spark, source).select("userid", "returned")
+    assert_same_rows(outcomes, [("back", True), ("too late", False)])
+    segmented = rows_of(customer_segments(spark, source))
+    assert {row[:4] for row in segmented} == {("back", 184, 2, 0.0), ("too late", 0, 2, 0.0), ("too new", 184, 1, 0.0)}
+    assert {row[4] for row in segmented} == {0, 1, 2}
+
+
 def test_record_match(spark, medium):
     statement = f"""
         WITH people AS (
