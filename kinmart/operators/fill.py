@@ -18,7 +18,7 @@ def fill_gaps(
     key: str,
     order: Sequence[Column],
     columns: Sequence[str],
-    donors: Sequence[Callable[[Column], Scan]] = (following, previous),
+    donors: Sequence[Callable[[str], Scan]] = (following, previous),
 ) -> DataFrame:
     """Replace the nulls in each of ``columns`` by the nearest value among the rows with the same ``key``.
 
@@ -26,24 +26,28 @@ def fill_gaps(
     with a null key are strangers to each other. They neither give nor take, and are not shuffled.
     """
     offers = {name: [f"_offer_{i}_{j}" for j in range(len(donors))] for i, name in enumerate(columns)}
-    scans = {offer: donor(F.col(name)) for name in columns for offer, donor in zip(offers[name], donors)}
+    scans = {offer: donor(name) for name in columns for offer, donor in zip(offers[name], donors)}
     offered = OrderedGroups.of(rows.where(F.col(key).isNotNull()), [key], order).scan(**scans).rows()
     filled = offered.withColumns({name: F.coalesce(name, *offers[name]) for name in columns}).drop(*scans)
     return filled.unionByName(rows.where(F.col(key).isNull()))
 
 
+def with_contact_key(records: DataFrame) -> DataFrame:
+    """Add ``nomeemail``, by which records without a tax id are recognised."""
+    return records.withColumn("nomeemail", contact_key(F.col("email"), F.col("nome")))
+
+
 def spread_tax_ids(records: DataFrame) -> DataFrame:
     """Add ``nomeemail``, and fill ``cpf`` among the customer records that share it.
 
     Undated records count as the latest. Records that tie on time, id and tax id give and take alike, so
     the other columns can stay out of the order, and out of the shuffle if the caller doesn't need them.
     """
-    keyed = records.withColumn("nomeemail", contact_key(F.col("email"), F.col("nome")))
-    return fill_gaps(keyed, "nomeemail", ascending("atualizado", "id", "cpf"), ["cpf"])
+    return fill_gaps(with_contact_key(records), "nomeemail", ascending("atualizado", "id", "cpf"), ["cpf"])
 
 
 def spread_attributes(
-    records: DataFrame, donors: Sequence[Callable[[Column], Scan]] = (following, previous)
+    records: DataFrame, donors: Sequence[Callable[[str], Scan]] = (following, previous)
 ) -> DataFrame:
     """Fill name, birth date, gender and contact details, each on its own, among records with one ``cpf``."""
     return fill_gaps(records, "cpf", ascending("atualizado", "id", *ATTRIBUTES), ATTRIBUTES, donors)

@@ -26,7 +26,8 @@ def edges_through(holdings: DataFrame) -> DataFrame:
     holdings = reusable(holdings)
     # The least of the struct rather than min_by, so that the hub is the same each time it is computed.
     hub = F.min(F.struct(_priority("node", 0), "node"))["node"]
-    stars = lookup(holdings, holdings.groupBy("link").agg(hub.alias("b")), ["link"])
+    hubs = holdings.groupBy("link").agg(hub.alias("b"), F.count("*").alias("holders")).where(F.col("holders") > 1)
+    stars = lookup(holdings, hubs, ["link"])
     return stars.where(F.col("node") != F.col("b")).select(F.col("node").alias("a"), "b")
 
 

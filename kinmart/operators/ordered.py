@@ -27,7 +27,8 @@ _MAX_SLICES = 100_000
 class Scan:
     """A value that each row derives from the rows before it, or from those after it."""
 
-    value: Column
+    # The name of a column, or an expression, which then passes through the shuffle as a column of its own.
+    value: str | Column
     # The result from the other rows of a window, given the name of the column that holds the value.
     over: Callable[[str, WindowSpec], Column]
     # The one value that stands for a whole slice.
@@ -40,7 +41,7 @@ def _position_if_present(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.col(_POSITION))
 
 
-def previous(value: Column) -> Scan:
+def previous(value: str | Column) -> Scan:
     """The nearest non-null ``value`` before the row."""
     return Scan(
         value,
@@ -50,18 +51,18 @@ def previous(value: Column) -> Scan:
     )
 
 
-def following(value: Column) -> Scan:
+def following(value: str | Column) -> Scan:
     """The nearest non-null ``value`` after the row."""
     # ``first`` over the remaining rows would take quadratic time; ``lead`` skips nulls only in SQL.
     return Scan(
         value,
-        lambda name, window: F.expr(f"lead({name}) IGNORE NULLS").over(window),
+        lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
         lambda name: F.min_by(name, _position_if_present(name)),
         F.coalesce,
     )
 
 
-def total_before(value: Column) -> Scan:
+def total_before(value: str | Column) -> Scan:
     """The sum of ``value`` over the rows before; 0 for the first row."""
     return Scan(
         value,
@@ -71,7 +72,7 @@ def total_before(value: Column) -> Scan:
     )
 
 
-def greatest_before(value: Column) -> Scan:
+def greatest_before(value: str | Column) -> Scan:
     """The greatest ``value`` among the rows before."""
     return Scan(value, lambda name, window: F.max(name).over(_rows_before(window)), F.max, F.greatest)
 
@@ -117,13 +118,15 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column for each scan."""
-        values = {f"_value_{name}": scan.value for name, scan in scans.items()}
+        inputs = {name: scan.value if isinstance(scan.value, str) else f"_for_{name}" for name, scan in scans.items()}
+        computed = {inputs[name]: scan.value for name, scan in scans.items() if not isinstance(scan.value, str)}
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        ordinary = self.ordinary.withColumns(values).withColumns(_results(scans, window)).drop(*values)
+        results = {name: scan.over(inputs[name], window) for name, scan in scans.items()}
+        ordinary = self.ordinary.withColumns(computed).withColumns(results).drop(*computed)
         sliced = self.sliced
         if sliced is not None:
             sliced = materialize(sliced) if self.scanned else sliced
-            sliced = self._scan_slices(sliced.withColumns(values), scans).drop(*values)
+            sliced = self._scan_slices(sliced.withColumns(computed), scans, inputs).drop(*computed)
         return replace(self, ordinary=ordinary, sliced=sliced, scanned=True)
 
     def where(self, condition: Column) -> "OrderedGroups":
@@ -137,25 +140,18 @@ class OrderedGroups:
             return self.ordinary
         return self.ordinary.unionByName(self.sliced.drop(_SLICE, _POSITION))
 
-    def _scan_slices(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    def _scan_slices(self, sliced: DataFrame, scans: dict[str, Scan], inputs: dict[str, str]) -> DataFrame:
         part = [*self.keys, _SLICE]
-        summaries = sliced.groupBy(part).agg(
-            *(scan.summary(f"_value_{name}").alias(f"_value_{name}") for name, scan in scans.items())
-        )
-        across = _results(scans, Window.partitionBy(*self.keys).orderBy(_SLICE))
-        carried = summaries.select(*part, *(result.alias(name) for name, result in across.items()))
-        within = _results(scans, Window.partitionBy(*part).orderBy(_POSITION))
+        across, within = Window.partitionBy(*self.keys).orderBy(_SLICE), Window.partitionBy(*part).orderBy(_POSITION)
+        summaries = sliced.groupBy(part).agg(*(scan.summary(inputs[name]).alias(name) for name, scan in scans.items()))
+        carried = summaries.withColumns({name: scan.over(name, across) for name, scan in scans.items()})
         slice_per_task = sliced.repartitionById(_slice_count(sliced), _SLICE)
         # Slices are consecutive, so there are fewer summaries than slices and hot keys together.
         return join_on(slice_per_task, F.broadcast(carried), part, null_safe=True).withColumns(
-            {name: scan.combine(within[name], F.col(name)) for name, scan in scans.items()}
+            {name: scan.combine(scan.over(inputs[name], within), F.col(name)) for name, scan in scans.items()}
         )
 
 
-def _results(scans: dict[str, Scan], window: WindowSpec) -> dict[str, Column]:
-    return {name: scan.over(f"_value_{name}", window) for name, scan in scans.items()}
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Put a first column ``name`` that counts from 1 in ``order``, without gathering the rows in one task.
 

@@ -19,7 +19,7 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], grades:
     total = rows.count()
     each = [F.struct(F.lit(name).alias("score"), merit.cast("double").alias("merit")) for name, merit in merits.items()]
     histogram = reusable(rows.select(F.inline(F.array(*each))).groupBy("score", "merit").count())
-    ranked = OrderedGroups.of(histogram, ["score"], [F.asc("merit")]).scan(worse=total_before(F.col("count"))).rows()
+    ranked = OrderedGroups.of(histogram, ["score"], [F.asc("merit")]).scan(worse=total_before("count")).rows()
     graded = ranked.groupBy("score", F.expr(f"1 + (worse * {grades}) div {max(total, 1)}").alias("grade"))
     scores = {name: F.lit(1) for name in merits}
     for name, grade, threshold in sorted(graded.agg(F.min("merit")).collect()):

@@ -46,7 +46,7 @@ def stitch_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     opening = F.when(F.col("_reached").isNull() | (start >= F.col("_reached") + F.lit(gap)), start)
     marked = (
         OrderedGroups.of(reusable(visits), PRESENCE_KEY, [start])
-        .scan(_reached=greatest_before(F.col("visit_end")))
+        .scan(_reached=greatest_before("visit_end"))
         .scan(_opened=greatest_before(opening))
         .rows()
     )

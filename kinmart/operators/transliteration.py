@@ -15,8 +15,9 @@ _TRANSFORMS = "Bulgarian-Latin/BGN; Any-Latin; Latin-ASCII; NFKD"
 def _alphabet(spark: SparkSession, characters: list[str]) -> DataFrame:
     """Each ``character`` with its ASCII ``sound``, and its ``wording``, in which symbols go by their names."""
     icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(_TRANSFORMS)
+    *romanised, _ = icu.transliterate("".join(f"{character}\n" for character in characters)).split("\n")
     rows = []
-    for character, latin in zip(characters, icu.transliterate("\n".join(characters)).split("\n"), strict=True):
+    for character, latin in zip(characters, romanised, strict=True):
         sound = latin.encode("ascii", "ignore").decode()
         if unicodedata.name(character, "").startswith(("CYRILLIC CAPITAL", "GREEK CAPITAL")):
             sound = sound.capitalize()

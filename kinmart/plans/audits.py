@@ -11,11 +11,20 @@ from kinmart.operators.fill import ATTRIBUTES, spread_attributes, spread_tax_ids
 from kinmart.operators.identity import is_identifiable, with_userid, with_wifi_source_id
 from kinmart.operators.rows import join_on, keep_first, literal_table, union_all
 from kinmart.operators.skew import lookup, reusable
-from kinmart.plans.builders import LEASE_KEY, TENANT_COLUMNS, is_recent, lease_rows, receipts_since, rows_per_user
+from kinmart.plans.builders import (
+    LEASE_KEY,
+    TENANT_COLUMNS,
+    is_recent,
+    lease_rows,
+    purchases,
+    receipts_since,
+    rows_per_user,
+)
 from kinmart.plans.refresh import Refresh
 from kinmart.sources import schemas
-from kinmart.sources.mart import ACTIVITY_TABLES
+from kinmart.sources.mart import ACTIVITY_TABLES, TRANSACTION_FACT
 from kinmart.sources.schemas import CUSTOMERS, LEASES, RECEIPTS, REGISTRY, SOURCE_TABLES
+from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging, read_table, read_tables, require_columns
 
 
@@ -135,12 +144,13 @@ def shared_contact_values(spark: SparkSession, source: Source, min_names: int =
     """Tax ids, e-mail addresses and phones that so many names share that they must be placeholders."""
     named = read_table(spark, source, CUSTOMERS).withColumn("name", lower_trimmed(F.col("nome")))
     uses = named.unpivot(["id", "name"], ["cpf", "email", "telefone"], "field", "value").dropna(subset="value")
-    shared = uses.groupBy("field", "value").agg(
-        F.count_distinct("name").alias("name_count"),
-        F.count("*").alias("records"),
-        F.count_distinct("id").alias("id_count"),
+    counted = uses.groupBy("field", "value").agg(
+        F.count_distinct("name").alias("name_count"), F.count("*").alias("records")
     )
-    return shared.where(F.col("name_count") >= min_names)
+    # Two distinct counts at once would triple the shuffle, so ids are counted only for the few that qualify.
+    shared = materialize(counted.where(F.col("name_count") >= min_names))
+    holders = lookup(uses.drop("name"), shared, ["field", "value"])
+    return holders.groupBy(shared.columns).agg(F.count_distinct("id").alias("id_count"))
 
 
 def unresolved_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -169,8 +179,12 @@ def users_missing_from_dimension(spark: SparkSession, source: Source) -> DataFra
     refresh = Refresh(open_staging(spark, source), list(ACTIVITY_TABLES.values()))
     identifiable = refresh.staging[CUSTOMERS].where(is_identifiable()).select("id", "atualizado")
     records = with_userid(identifiable, refresh.registry)
-    # The dimension has a row for exactly those with a recent record, so it need not be built.
-    activity = {column: refresh.preview(table) for column, table in ACTIVITY_TABLES.items()}
+    # Only the fact's buyers matter, and the dimension has exactly those with a recent record: neither is built.
+    bought = purchases(refresh.staging[RECEIPTS], refresh.registry, columns=[])
+    activity = {
+        column: bought if table == TRANSACTION_FACT else refresh.preview(table)
+        for column, table in ACTIVITY_TABLES.items()
+    }
     counts = rows_per_user({"records": records, "recent_records": records.where(is_recent()), **activity})
     missing = counts.where((F.col("recent_records") == 0) & (F.greatest(*activity) > 0))
     reason = F.when(F.col("records") > 0, "stale").otherwise("no_record")

@@ -161,11 +161,11 @@ def contact_history(spark: SparkSession, source: Source) -> DataFrame:
     records = reusable(with_userid(dated, registry).drop("id"))
     versions = (
         OrderedGroups.of(records, ["userid"], ascending("valid_from", *CONTACT_DETAILS))
-        .scan(earlier_time=previous(time))
+        .scan(earlier_time=previous("valid_from"))
         .where(~time.eqNullSafe(F.col("earlier_time")))
         .scan(earlier_details=previous(details))
         .where(~details.eqNullSafe(F.col("earlier_details")))
-        .scan(earlier_versions=total_before(F.lit(1)), valid_to=following(time))
+        .scan(earlier_versions=total_before(F.lit(1)), valid_to=following("valid_from"))
         .rows()
     )
     version_no = (F.col("earlier_versions") + 1).cast("int").alias("version_no")

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinmart.operators.fill import spread_tax_ids
+from kinmart.operators.fill import spread_tax_ids, with_contact_key
 from kinmart.operators.identity import extend_registry, new_entries
 from kinmart.operators.sampling import uniform_sample
 from kinmart.plans import builders
@@ -58,7 +58,9 @@ class Refresh:
     def records(self) -> DataFrame:
         """The customer records with tax ids spread; computed once if the dimension needs them as well."""
         records = spread_tax_ids(self.staging[CUSTOMERS].select(schemas.columns(CUSTOMERS)))
-        return materialize(records) if CUSTOMER_DIMENSION in self.tables else records
+        if CUSTOMER_DIMENSION not in self.tables:
+            return records
+        return with_contact_key(materialize(records.drop("nomeemail")))
 
     @cached_property
     def registry(self) -> DataFrame:

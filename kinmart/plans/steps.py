@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.functions.bands import amount_band, amount_band_rank, known_amount
-from kinmart.functions.ids import candidate_userid, contact_key
+from kinmart.functions.ids import candidate_userid
 from kinmart.operators.cleansing import known_gender, with_forced_gender, with_guessed_gender
-from kinmart.operators.fill import spread_attributes
+from kinmart.operators.fill import spread_attributes, with_contact_key
 from kinmart.operators.identity import is_identifiable, latest_records, newest_record_first, with_userid
 from kinmart.operators.ordered import following, previous
 from kinmart.operators.rows import ascending, join_on, keep_first
@@ -97,10 +97,8 @@ def unregistered_records(spark: SparkSession, source: Source) -> DataFrame:
 
 def own_candidate_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The person id that each customer record would get from its own values, with nothing borrowed."""
-    contact = contact_key(F.col("email"), F.col("nome"))
-    candidate = candidate_userid(F.col("cpf"), contact, F.col("id"))
-    records = read_table(spark, source, CUSTOMERS)
-    return records.select("id", "cpf", contact.alias("nomeemail"), candidate.alias("userid"))
+    records = with_contact_key(read_table(spark, source, CUSTOMERS)).select("id", "cpf", "nomeemail")
+    return records.withColumn("userid", candidate_userid(F.col("cpf"), F.col("nomeemail"), F.col("id")))
 
 
 def latest_per_user(spark: SparkSession, source: Source) -> DataFrame:

@@ -94,7 +94,7 @@ def wifi_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     comings_and_goings = F.stack(F.lit(2), "visit_start", F.lit(1), "visit_end", F.lit(-1)).alias("time", "change")
     moves = reusable(visits.select("empreendimento", comings_and_goings))
     counted = OrderedGroups.of(moves, ["empreendimento"], [F.asc("time"), F.desc("change")])
-    arrivals = counted.scan(present=total_before(F.col("change"))).rows().where(F.col("change") == 1)
+    arrivals = counted.scan(present=total_before("change")).rows().where(F.col("change") == 1)
     return arrivals.groupBy("empreendimento", month_start(F.col("time")).alias("month")).agg(
         F.count("*").alias("visits"),
         (F.max("present") + 1).alias("peak_people"),

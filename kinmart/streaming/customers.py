@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinmart.functions.ids import contact_key
+from kinmart.operators.fill import with_contact_key
 from kinmart.operators.identity import is_identifiable, new_entries, newest_record_first, with_userid
 from kinmart.operators.rows import union_all
 from kinmart.operators.skew import reusable
@@ -37,8 +37,7 @@ def maintain_registry(records: DataFrame, mart: Mart, trigger: Trigger = None) -
     saved = mart.table(REGISTRY)
 
     def register(batch: DataFrame, label: str) -> None:
-        keyed = batch.withColumn("nomeemail", contact_key(F.col("email"), F.col("nome")))
-        saved.append(new_entries(keyed, saved.read(default=empty_registry(mart.spark))), label)
+        saved.append(new_entries(with_contact_key(batch), saved.read(default=empty_registry(mart.spark))), label)
 
     return for_each_batch(records, mart, "registry", register, trigger)
 

@@ -25,9 +25,12 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, tiny, job):
     assert "cep" not in plan
 
 
-def test_all_attributes_are_filled_in_one_shuffle_and_sort(spark, tiny):
-    plan = physical_plan(cleansing.fill_attributes(spark, tiny))
+def test_all_attributes_are_filled_in_one_shuffle_and_sort(spark, tiny, capsys):
+    filled = cleansing.fill_attributes(spark, tiny)
+    plan = physical_plan(filled)
     assert shuffles(plan) == plan.count("Sort [") == plan.count("Window [") == 1
+    filled.explain("formatted")
+    assert f"Exchange\nInput [{len(filled.columns)}]" in capsys.readouterr().out
 
 
 def test_purchases_push_the_date_down_and_read_only_what_decides(spark, tiny):

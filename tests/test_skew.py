@@ -81,7 +81,8 @@ def test_scans_equal_a_loop(spark, either_size):
             expected.append((*row, *nearest, sum(before), max(before, default=None)))
     value = F.col("value")
     groups = OrderedGroups.of(literal_table(spark, "key string, time int, value int", rows), ["key"], [F.desc("time")])
-    scanned = groups.scan(a=previous(value), b=following(value)).scan(c=total_before(value), d=greatest_before(value))
+    scanned = groups.scan(a=previous(value), b=following("value"))
+    scanned = scanned.scan(c=total_before("value"), d=greatest_before(value))
     assert_same_rows(scanned.rows(), expected)
 
 
