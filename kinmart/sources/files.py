@@ -65,6 +65,14 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not create {folder}/{name}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and give its path with the file system spelt out."""
+    system, location = _resolve(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+    return system.makeQualified(location).toString()
+
+
 def _make_new_folder(spark: SparkSession, parent: str):
     system, location = _resolve(spark, f"{parent}/kinmart-{uuid.uuid4().hex}")
     if system.exists(location) or not system.mkdirs(location):
