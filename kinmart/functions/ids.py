@@ -38,6 +38,12 @@ def tax_digits(tax_id: Column) -> Column:
     return F.regexp_substr(digits, F.lit(r"^(?!(\d)\1{10})\d{11}$"))
 
 
+def is_placeholder_tax_id(tax_id: Column) -> Column:
+    """Whether a tax id stands for none: it is blank, a remark, or one digit over and over."""
+    digits = F.regexp_replace(tax_id, "[^0-9]", "")
+    return F.replace(digits, F.left(digits, F.lit(1))) == ""
+
+
 def has_valid_check_digits(digits: Column) -> Column:
     """Whether the last two of a tax id's eleven ``digits`` follow from the others by the modulo-11 rule."""
     values = [F.ascii(F.substring(digits, position, 1)) - ord("0") for position in range(1, 12)]

@@ -13,13 +13,15 @@ from kinmart.sources.scratch import materialize
 
 # The chance that no band catches a pair exactly on the threshold. It falls fast for closer pairs.
 MISS_RATE = 0.015
-MIN_BAND_WIDTH = 8
-# Unrelated names overlap by less than this. Bands widen until a text meets about one of those in each.
-_CHANCE_OVERLAP = 0.15
+# MinHashes per band. Each further one makes unrelated names meet about seven times less often, for a quarter more
+# bands. Eight suit a few million texts, and eleven a billion.
+BAND_WIDTH = 8
 _SKETCH_WORDS = 3
 
 
-def near_duplicates(texts: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_duplicates(
+    texts: DataFrame, threshold: float, tile_rows: int = TILE_ROWS, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """``text_a``, ``text_b`` and ``jaccard`` for pairs whose trigram sets overlap by ``threshold`` or more.
 
     ``texts`` has a distinct ``text`` in each row, and is read twice. A few pairs may be missed, but each one
@@ -28,12 +30,11 @@ def near_duplicates(texts: DataFrame, threshold: float, tile_rows: int = TILE_RO
     if not 0.5 <= threshold < 1:
         raise ValueError("the threshold must be at least 0.5 and below 1")
     size = texts.count()
-    width = max(MIN_BAND_WIDTH, ceil(log(size + 1) / -log(_CHANCE_OVERLAP)))
-    bands = ceil(log(MISS_RATE) / log(1 - threshold**width))
+    bands = ceil(log(MISS_RATE) / log(1 - threshold**band_width))
 
     @F.pandas_udf("array<long>")
     def signature(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(minhash_signatures(batch, bands, width, _SKETCH_WORDS)))
+        return pd.Series(list(minhash_signatures(batch, bands, band_width, _SKETCH_WORDS)))
 
     usable = texts.where(F.length("text") >= 3)
     signed = materialize(usable.select(F.xxhash64("text").alias("id"), "text", signature("text").alias("words")))

@@ -7,6 +7,7 @@ from kinmart.functions.times import month_start
 from kinmart.operators.identity import with_userid, with_wifi_source_id
 from kinmart.operators.sessions import located_sessions
 from kinmart.plans.builders import purchases
+from kinmart.session import shuffle_partitions
 from kinmart.sources.schemas import RECEIPTS, REGISTRY, WIFI_SESSIONS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, read_tables
@@ -44,6 +45,7 @@ def approx_venue_overlap(spark: SparkSession, source: Source) -> DataFrame:
     sketches = materialize(sessions.groupBy("empreendimento").agg(people))
     venues = sketches.agg(F.sort_array(F.collect_list("empreendimento")).alias("venues"))
     firsts = venues.select("venues", F.posexplode("venues").alias("position", "venue_a"))
+    firsts = firsts.repartition(shuffle_partitions(spark), "position")
     later = F.slice("venues", F.col("position") + 2, F.array_size("venues"))
     pairs = firsts.select("venue_a", F.explode(later).alias("venue_b"))
     sized = sketches.withColumn("users", F.theta_sketch_estimate("people"))

@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinmart.functions.ids import source_system, surrogate_key, tax_digits
+from kinmart.functions.ids import contact_key, is_placeholder_tax_id, source_system, surrogate_key, tax_digits
 from kinmart.functions.text import lower_trimmed, unless_blank
 from kinmart.functions.times import moment, newest_first
 from kinmart.operators.cleansing import with_standard_phone
 from kinmart.operators.fill import ATTRIBUTES, spread_tax_ids
 from kinmart.operators.graph import edges_through, with_clusters
 from kinmart.operators.identity import candidate_entries, extend_registry, new_entries, with_userid
-from kinmart.operators.minhash import near_duplicates
+from kinmart.operators.minhash import BAND_WIDTH, near_duplicates
 from kinmart.operators.ordered import OrderedGroups, following, previous, total_before
 from kinmart.operators.overlap import baskets, shared_users
 from kinmart.operators.rows import ascending, literal_table
@@ -105,32 +105,39 @@ def merge_split_users(spark: SparkSession, source: Source) -> DataFrame:
     return with_clusters(users, "userid", edges, most_ids, head="merged_userid", size="group_size").drop("count")
 
 
-def households(spark: SparkSession, source: Source, max_sharing: int = 8) -> DataFrame:
+def households(spark: SparkSession, source: Source, max_sharing: int = 25) -> DataFrame:
     """Registered people grouped through shared e-mail addresses and phones, so a mailing can go once to each group.
 
-    Phones compare in standard form. A contact that more than ``max_sharing`` people hold is a placeholder and
-    links nobody; neither does a person with more contacts than that. ``household_id`` is the least ``userid``.
+    Phones compare in standard form, and ``household_id`` is the least ``userid``. Placeholders link nobody. A
+    contact is one if more than ``max_sharing`` people hold it, or if it is a phone that ends in one digit eight times.
+    A user is one if their id was made from such an address, or from a tax id without two different digits.
     """
     customers, registry, plan = read_tables(spark, source, CUSTOMERS, REGISTRY, NUMBERING_PLAN)
     records = with_standard_phone(with_userid(customers.select("id", "email", "telefone"), registry), plan)
-    contacts = F.explode(F.array(F.when(F.col("email").contains("@"), lower_trimmed(F.col("email"))), "telefone"))
+    email, phone = F.col("email"), F.col("telefone")
+    address = F.when(email.contains("@"), lower_trimmed(email))
+    contacts = F.explode(F.array(address, F.when(~phone.rlike(r"(\d)\1{7}\z"), phone)))
     held = materialize(records.select(F.col("userid").alias("node"), contacts.alias("link")).dropna().distinct())
-    credible = held
-    for side in ("node", "link"):
-        placeholders = materialize(held.groupBy(side).count().where(F.col("count") > max_sharing))
-        credible = lookup(credible, placeholders, [side], "left_anti")
+    overused = materialize(held.groupBy("link").count().where(F.col("count") > max_sharing).drop("count"))
+    named = customers.select(address.alias("link"), contact_key(email, F.col("nome")).alias("key"))
+    dummy_keys = lookup(named, overused, ["link"], "left_semi").select("key")
+    dummy_keys = dummy_keys.union(customers.where(is_placeholder_tax_id(F.col("cpf"))).select("cpf"))
+    dummy_users = materialize(dummy_keys.distinct().select(surrogate_key(F.col("key")).alias("node")))
+    credible = lookup(lookup(held, overused, ["link"], "left_anti"), dummy_users, ["node"], "left_anti")
     people = registry.select("userid").distinct()
     return with_clusters(people, "userid", edges_through(credible), F.col("userid"), "household_id", "household_size")
 
 
-def approx_duplicate_people(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
+def approx_duplicate_people(
+    spark: SparkSession, source: Source, threshold: float = 0.8, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """Pairs of near-identical profiles, a name and a mailbox, that exact matching takes for two people."""
     records = read_table(spark, source, CUSTOMERS).where(
         F.col("id").isNotNull() & (F.col("nome") != "") & (F.col("email") != "")
     )
     profile = F.lower(F.concat("nome", F.lit(" "), F.substring_index("email", "@", 1)))
     profiles = materialize(records.groupBy(profile.alias("text")).agg(F.min("id").alias("id")))
-    pairs = near_duplicates(profiles, threshold)
+    pairs = near_duplicates(profiles, threshold, band_width=band_width)
     for side in ("a", "b"):
         pairs = pairs.join(profiles.toDF(f"text_{side}", f"id_{side}"), f"text_{side}")
     return pairs.select(

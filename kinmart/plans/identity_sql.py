@@ -54,22 +54,32 @@ holdings AS (
 SELECT node AS id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY node
 """
 
-USER_MERGE_MAP = f"""
-WITH RECURSIVE nodes AS (SELECT userid AS node, count(*) AS entries FROM userid_registry GROUP BY userid),
-holdings AS (SELECT DISTINCT userid AS node, link FROM ({_TAX_KEYS}) JOIN userid_registry USING (id)), {_REACH}
-SELECT r.node AS userid, first(other ORDER BY entries DESC, other) AS merged_userid, count(*) AS group_size
-FROM reach r JOIN nodes n ON n.node = r.other GROUP BY r.node
-"""
+
+def merge_map(registry: str) -> str:
+    """Each user of ``registry`` with the one that their group is merged under."""
+    return f"""
+    WITH RECURSIVE nodes AS (SELECT userid AS node, count(*) AS entries FROM {registry} GROUP BY userid),
+    holdings AS (SELECT DISTINCT userid AS node, link FROM ({_TAX_KEYS}) JOIN {registry} USING (id)), {_REACH}
+    SELECT r.node AS userid, first(other ORDER BY entries DESC, other) AS merged_userid, count(*) AS group_size
+    FROM reach r JOIN nodes n ON n.node = r.other GROUP BY r.node"""
+
+
+USER_MERGE_MAP = merge_map("userid_registry")
 
 HOUSEHOLDS = f"""
 WITH RECURSIVE nodes AS (SELECT DISTINCT userid AS node FROM userid_registry),
-holdings AS (
-    SELECT * FROM (
-        SELECT DISTINCT userid AS node,
-               unnest([CASE WHEN contains(email, '@') THEN lower(trim(email, ' ')) END, new_telefone]) AS link
-        FROM ({phoned("stg_clientes")}) JOIN userid_registry USING (id)
-    )
-    WHERE link IS NOT NULL QUALIFY count(*) OVER (PARTITION BY link) <= 8 AND count(*) OVER (PARTITION BY node) <= 8
+contacts AS (
+    SELECT DISTINCT userid AS node, unnest([
+        CASE WHEN contains(email, '@') THEN lower(trim(email, ' ')) END,
+        CASE WHEN NOT ends_with(new_telefone, repeat(new_telefone[-1], 8)) THEN new_telefone END
+    ]) AS link
+    FROM ({phoned("stg_clientes")}) JOIN userid_registry USING (id)
+), overused AS (SELECT link FROM contacts WHERE link IS NOT NULL GROUP BY link HAVING count(*) > 25),
+dummy_keys AS (
+    SELECT cpf AS key FROM stg_clientes WHERE len(list_distinct(regexp_extract_all(cpf, '[0-9]'))) < 2
+    UNION SELECT email || nome FROM stg_clientes JOIN overused ON link = lower(trim(email, ' '))
+), holdings AS (
+    SELECT * FROM contacts ANTI JOIN overused USING (link) ANTI JOIN dummy_keys ON node = substr(sha256(key), 1, 20)
 ), {_REACH}
 SELECT node AS userid, min(other) AS household_id, count(*) AS household_size FROM reach GROUP BY node
 """

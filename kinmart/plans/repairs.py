@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from kinmart.functions.contacts import mail_host
 from kinmart.functions.text import first_name
 from kinmart.operators.cleansing import FEMALE, MALE, with_repaired_email
-from kinmart.operators.rows import keep_first, union_all
+from kinmart.operators.rows import join_on, keep_first, union_all
 from kinmart.operators.similarity import within_distance
-from kinmart.plans.builders import LEASE_KEY, lease_rows, receipts_since
+from kinmart.plans.builders import LEASE_KEY, lease_rows
 from kinmart.sources.schemas import CUSTOMERS, EMAIL_RULES, FIRST_NAMES, INTERESTS, LEASES, RECEIPTS, REGISTRY, SIGNUPS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, read_tables
@@ -77,16 +77,18 @@ def _unpadded_lease_number() -> Column:
 def recover_lease_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Leases on receipts that miss the lease table only through their leading zeros or outer spaces.
 
-    Each comes with its number of receipts and the venue's lease it stands for, if there is exactly one.
+    Each comes with its number of receipts, of any date or none, and the venue's lease it stands for, if there is
+    exactly one. As in the mart, a null venue matches a null venue.
     """
     receipts, leases = read_tables(spark, source, RECEIPTS, LEASES)
-    used = receipts_since(receipts).groupBy(*LEASE_KEY).agg(F.count("*").alias("receipt_rows"))
+    used = receipts.groupBy(*LEASE_KEY).agg(F.count("*").alias("receipt_rows"))
     meanings = (
         lease_rows(leases)
         .groupBy("empreendimento", _unpadded_lease_number())
         .agg(F.min("contrato").alias("listed_contrato"), F.max("contrato").alias("last"), F.min("rede").alias("rede"))
         .where(F.col("listed_contrato") == F.col("last"))
     )
-    matched = used.select("*", _unpadded_lease_number()).join(meanings, ["empreendimento", "number"])
+    numbered = used.select("*", _unpadded_lease_number()).dropna(subset="number")
+    matched = join_on(numbered, meanings, ["empreendimento", "number"], null_safe=True)
     recovered = matched.where(F.col("contrato") != F.col("listed_contrato"))
     return recovered.select(*used.columns, "listed_contrato", "rede")

@@ -44,8 +44,9 @@ RECOVERED_LEASES = """
 SELECT empreendimento, t.contrato, receipt_rows, c.contrato AS listed_contrato, rede
 FROM (
     SELECT empreendimento, contrato, count(*) AS receipt_rows
-    FROM stg_transacoes WHERE data >= TIMESTAMP '2017-01-01' GROUP BY ALL
+    FROM stg_transacoes GROUP BY ALL
 ) t JOIN (SELECT ue, contrato, min(rede) AS rede FROM d_contratos GROUP BY ALL) c
-  ON empreendimento = ue AND nullif(ltrim(trim(t.contrato, ' '), '0'), '') = ltrim(trim(c.contrato, ' '), '0')
+  ON empreendimento IS NOT DISTINCT FROM ue
+ AND nullif(ltrim(trim(t.contrato, ' '), '0'), '') = ltrim(trim(c.contrato, ' '), '0')
 QUALIFY count(*) OVER (PARTITION BY empreendimento, t.contrato) = 1 AND t.contrato <> c.contrato
 """

@@ -2,11 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.functions.bands import known_amount
-from kinmart.functions.times import WEEKDAYS, days_until, moment, month_start, seconds_between, weekday_name
+from kinmart.functions.times import (
+    WEEKDAYS,
+    days_until,
+    moment,
+    month_number,
+    month_start,
+    seconds_between,
+    weekday_name,
+)
 from kinmart.operators.identity import with_userid, with_wifi_source_id
 from kinmart.operators.ordered import OrderedGroups, following, total_before
 from kinmart.operators.rows import ascending, union_all
@@ -86,17 +94,26 @@ def wifi_purchase_conversion(spark: SparkSession, source: Source, grace: timedel
 
 
 def wifi_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
-    """Per venue and month, the most known people present at once when a visit began, and when that first was.
+    """Per venue and month, the visits begun, the most known people present at once, and when that first was.
 
-    Visits are stitched sessions, so someone with several devices counts once. They include both their ends.
+    Visits are stitched sessions, so someone with several devices counts once. They include both their ends,
+    and count in every month that they reach into.
     """
     visits = stitch_visits(as_visits(located_sessions(*read_tables(spark, source, WIFI_SESSIONS, REGISTRY))))
-    comings_and_goings = F.stack(F.lit(2), "visit_start", F.lit(1), "visit_end", F.lit(-1)).alias("time", "change")
-    moves = reusable(visits.select("empreendimento", comings_and_goings))
-    counted = OrderedGroups.of(moves, ["empreendimento"], [F.asc("time"), F.desc("change")])
-    arrivals = counted.scan(present=total_before("change")).rows().where(F.col("change") == 1)
-    return arrivals.groupBy("empreendimento", month_start(F.col("time")).alias("month")).agg(
-        F.count("*").alias("visits"),
-        (F.max("present") + 1).alias("peak_people"),
-        F.min_by("time", F.struct(-F.col("present"), "time")).alias("peak_at"),
+    start, end, change = F.col("visit_start"), F.col("visit_end"), F.col("change")
+
+    def move(time: Column, by: int) -> Column:
+        return F.struct(time.cast("timestamp_ntz").alias("time"), F.lit(by).alias("change"))
+
+    # The number present can only peak when someone arrives, or as a month begins.
+    later_months = F.array_repeat(month_start(start), month_number(end) - month_number(start))
+    carried = F.transform(later_months, lambda first, passed: move(F.add_months(first, passed + 1), 0))
+    moves = visits.select("empreendimento", F.inline(F.concat(F.array(move(start, 1), move(end, -1)), carried)))
+    counted = OrderedGroups.of(reusable(moves), ["empreendimento"], [F.asc("time"), F.desc("change")])
+    moments = counted.scan(before=total_before("change")).rows().where(change >= 0)
+    present = F.col("before") + change
+    return moments.groupBy("empreendimento", month_start(F.col("time")).alias("month")).agg(
+        F.sum(change).alias("visits"),
+        F.max(present).alias("peak_people"),
+        F.min_by("time", F.struct(-present, "time")).alias("peak_at"),
     )

@@ -67,14 +67,17 @@ GROUP BY userid, empreendimento, visit
 """
 
 PEAK_OCCUPANCY = f"""
-WITH visits AS ({VISITS})
-SELECT empreendimento, date_trunc('month', visit_start)::DATE AS month, count(*) AS visits,
-       max(people) AS peak_people, first(visit_start ORDER BY people DESC, visit_start) AS peak_at
+WITH visits AS ({VISITS}), moments AS (
+    SELECT empreendimento, greatest(visit_start, month) AS moment, visit_start >= month AS arrives
+    FROM visits, generate_series(date_trunc('month', visit_start), visit_end, INTERVAL 1 MONTH) months(month)
+)
+SELECT empreendimento, date_trunc('month', moment)::DATE AS month, count(*) FILTER (arrives) AS visits,
+       max(people) AS peak_people, first(moment ORDER BY people DESC, moment) AS peak_at
 FROM (
     SELECT *, (
         SELECT count(*) FROM visits b
-        WHERE b.empreendimento = a.empreendimento AND a.visit_start BETWEEN b.visit_start AND b.visit_end
+        WHERE b.empreendimento = a.empreendimento AND moment BETWEEN b.visit_start AND b.visit_end
     ) AS people
-    FROM visits a
+    FROM moments a
 ) GROUP BY empreendimento, month
 """

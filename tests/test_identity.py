@@ -85,3 +85,17 @@ def test_tax_id_verdicts(spark):
     source = staging_of(spark, stg_clientes=[{"id": f"{n}-1", "cpf": cpf} for n, cpf in enumerate(verdicts)])
     expected = [(str(n), verdict, 1) for n, verdict in enumerate(verdicts.values())]
     assert_same_rows(audits.tax_id_quality(spark, source), expected)
+
+
+def test_households_have_no_cap_on_a_person_and_placeholders_link_nobody(spark):
+    records = [{"id": "collector", "email": f"{n}@x", "telefone": "11 3456-7890"} for n in range(20)]
+    records += [{"id": "partner", "telefone": "(11) 34567890"}]
+    records += [{"id": f"family{n}", "email": "home@x"} for n in range(9)]
+    records += [{"id": f"stranger{n}", "email": "none@x"} for n in range(30)]
+    records += [{"id": f"stranger{n}", "telefone": "11 99999-9999"} for n in range(2)]
+    users = {record["id"]: record["id"] for record in records} | {"zeros": key("0" * 11), "dummy": key("none@xN")}
+    records += [{"id": "zeros", "cpf": "0" * 11, "email": email} for email in ("0@x", "home@x")]
+    records += [{"id": "dummy", "email": "none@x", "nome": "N", "telefone": "11 3456-7890"}]
+    registry = [{"id": source_id, "userid": userid} for source_id, userid in users.items()]
+    found = identity.households(spark, staging_of(spark, stg_clientes=records, userid_registry=registry))
+    assert_same_rows(found.where("household_size > 1").drop("userid").distinct(), [("collector", 2), ("family0", 9)])
