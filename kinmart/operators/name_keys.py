@@ -1,14 +1,21 @@
 """Join keys that two names must share if few inserted or deleted characters separate them.
 
-Both kinds rest on a pigeonhole argument about the number of such edits, the *budget*.
+All three kinds rest on a pigeonhole argument about the number of such edits, the *budget*.
 
 Masks, for short names: deal the alphabet into more groups than the budget has edits. The edited characters
 then fall in some of the groups only, and deleting those groups from both names leaves the same text. So each
 name gets a key for every way to choose the groups. A key draws on the whole name, which keeps blocks small
 even when thousands of names share a word such as "Modas".
 
-Pieces, for long names, whose budget exceeds the useful groups: the edits break the shared characters into
-no more runs than the budget plus one. So the names share many short pieces, at about the same positions.
+Segments, for long names, whose budget exceeds the useful groups (after Li, Deng, Wang and Feng, 2011): cut the
+longer name into one segment more than the budget. The first segment at which the edits so far are fewer than
+the segments so far is intact, and exactly as many edits precede it as segments. So its number, and where it
+lies in the other name, both follow from how many of those edits are deletions and how many insertions. The
+key holds the longer name's length, the segment's number and its text, and a pair has a few dozen chances to
+meet rather than one for every two positions.
+
+Pieces, for texts so long that they would have too many such keys: the edits break the shared characters into
+no more runs than the budget plus one. So the texts share many short pieces, at about the same positions.
 
 A key row holds numbers only: the name's ``id``, ``size`` and ``letters``, a position ``at`` and the ``block``.
 """
@@ -58,6 +65,17 @@ def masked_keys(names: DataFrame, own_masks: Column) -> DataFrame:
     return each.select(*_MEASURES, F.lit(0).alias("at"), F.xxhash64("mask", rest).alias("block"))
 
 
+def segment_keys(names: DataFrame, cut_size: Column, segments: Column, number: Column, shift: Column) -> DataFrame:
+    """The key of the text that lies ``shift`` characters after segment ``number`` of a name of ``cut_size``.
+
+    The shorter segments come last, where a pair has the fewest ways to meet.
+    """
+    length, longer_ones = F.floor(cut_size / segments).cast("int"), cut_size % segments
+    start = number * length + F.least(number, longer_ones) + shift
+    text = F.substring("name", start + 1, length + (number < longer_ones).cast("int"))
+    return names.select(*_MEASURES, start.alias("at"), F.xxhash64(cut_size, number, text).alias("block"))
+
+
 def piece_keys(names: DataFrame, length: int, longest: Column) -> DataFrame:
     """A key for the piece of ``length`` characters at each position of each name.
 

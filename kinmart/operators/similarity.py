@@ -7,6 +7,7 @@ Each table of names has a distinct, non-null ``name`` in its first column, and i
 """
 
 import json
+from collections.abc import Callable
 from fractions import Fraction
 from math import ceil
 
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from kinmart.functions.kernels import matched_characters
 from kinmart.operators import name_keys
 from kinmart.operators.blocking import TILE_ROWS, Keying, Members, join_blocks, selective_keying, spread_pairs
+from kinmart.operators.rows import union_all
 
 CUTOFF = 0.88
 
 _MAX_MASKED_BUDGET = 8
+_MAX_SEGMENTED_BUDGET = 30
 # More masks make each key more selective, which pays only when there are many names that look alike.
 MASKS_PER_NAME = (21, 126, 495)
 
@@ -74,14 +77,18 @@ class _Bounds:
             raise ValueError("the cut-off must be at least 0.6 and below 1")
         self.cutoff = Fraction(str(cutoff))
         self.edit_rate = 2 * (1 - self.cutoff)
-        # The longest pieces that even the shortest pair beyond the reach of masks must share one of.
-        total = ceil((_MAX_MASKED_BUDGET + 1) / self.edit_rate) * 2 / (2 - self.cutoff)
+        # The longest pieces that even the shortest pair beyond the reach of segments must share one of.
+        total = ceil((_MAX_SEGMENTED_BUDGET + 1) / self.edit_rate) * 2 / (2 - self.cutoff)
         self.piece = ceil(total * self.cutoff / 2 / (total * (1 - self.cutoff) + 1))
 
     def budget(self, longer_size: Column) -> Column:
         """The most edits between a name and any that is no longer."""
         return F.floor(_times(longer_size, self.edit_rate)).cast("int")
 
+    def is_segmented(self, longer_size: Column) -> Column:
+        """Whether the pairs whose longer name has this size meet through segments."""
+        return self.budget(longer_size).between(_MAX_MASKED_BUDGET + 1, _MAX_SEGMENTED_BUDGET)
+
     def longest_partner(self, size: Column) -> Column:
         """The greatest length of a name that one of ``size`` can match."""
         return F.floor(_times(size, (2 - self.cutoff) / self.cutoff))
@@ -103,20 +110,42 @@ def _times(size: Column, factor: Fraction) -> Column:
     return size.cast("long") * factor.numerator / factor.denominator
 
 
+def _own_segments(names: DataFrame, bounds: _Bounds) -> DataFrame:
+    size = F.col("size")
+    cut = names.where(bounds.is_segmented(size))
+    each = cut.withColumn("number", F.explode(F.sequence(F.lit(0), bounds.budget(size))))
+    return name_keys.segment_keys(each, size, bounds.budget(size) + 1, F.col("number"), F.lit(0))
+
+
+def _partners_segments(names: DataFrame, bounds: _Bounds) -> DataFrame:
+    """A key for each length that a partner may have, and each number of deletions and insertions before a segment."""
+    size, partner, deleted, inserted = map(F.col, ("size", "partner", "deleted", "inserted"))
+    matched = bounds.matches_needed(size + partner)
+    each = (
+        names.withColumn("partner", F.explode(F.sequence(size, bounds.longest_partner(size).cast("int"))))
+        .where(bounds.is_segmented(partner))
+        .withColumn("deleted", F.explode(F.sequence(F.lit(0), partner - matched)))
+        .withColumn("inserted", F.explode(F.sequence(F.lit(0), size - matched)))
+    )
+    return name_keys.segment_keys(each, partner, bounds.budget(partner) + 1, deleted + inserted, inserted - deleted)
+
+
 def _keying(bounds: _Bounds, most: int) -> Keying:
     """The longer name of a pair has keys for its own budget, the shorter for that of every possible partner."""
     by_budget = [name_keys.masks(budget, most) for budget in range(_MAX_MASKED_BUDGET + 1)]
     masks = F.from_json(F.lit(json.dumps(by_budget)), "array<array<string>>")
     size = F.col("size")
 
-    def keys(rows: DataFrame, role: str, longest: Column) -> DataFrame:
+    def keys(rows: DataFrame, role: str, longest: Column, segments: Callable) -> DataFrame:
         names, least, greatest = name_keys.measured(rows), bounds.budget(size), bounds.budget(longest)
         masked = name_keys.masked_keys(names, F.flatten(F.slice(masks, least + 1, greatest - least + 1)))
-        pieces = name_keys.piece_keys(names.where(greatest > _MAX_MASKED_BUDGET), bounds.piece, longest)
-        return name_keys.in_role(masked.unionByName(pieces), role)
+        pieces = name_keys.piece_keys(names.where(greatest > _MAX_SEGMENTED_BUDGET), bounds.piece, longest)
+        return name_keys.in_role(union_all([masked, segments(names, bounds), pieces]), role)
 
-    longest_partner = bounds.longest_partner(size)
-    return Keying(lambda rows: keys(rows, "longer", size), lambda rows: keys(rows, "shorter", longest_partner))
+    return Keying(
+        lambda rows: keys(rows, "longer", size, _own_segments),
+        lambda rows: keys(rows, "shorter", bounds.longest_partner(size), _partners_segments),
+    )
 
 
 def _candidates(
@@ -135,7 +164,7 @@ def _candidates(
     keying = selective_keying(longer, shorter, (_keying(bounds, most) for most in MASKS_PER_NAME))
     hits = join_blocks(longer, shorter, keying, possible, tile_rows)
     meetings = spread_pairs(hits, longer.size, "longer_id", "shorter_id")
-    is_short = bounds.budget(longer_size) <= _MAX_MASKED_BUDGET
+    is_short = bounds.budget(longer_size) <= _MAX_SEGMENTED_BUDGET
     counted = meetings.groupBy("longer_id", "shorter_id", "longer_size", "shorter_size").count()
     ids = counted.where(is_short | (F.col("count") >= bounds.pieces_needed(total)))
     pairs = name_keys.with_names(ids, longer=longer.rows, shorter=shorter.rows)

@@ -76,6 +76,15 @@ def test_crowded_blocks_and_finer_keys_lose_no_pair(spark, as_if_large, monkeypa
     assert_same_rows(similar_pairs(name_table(spark, names), tile_rows=4), expected_pairs(names))
 
 
+def test_long_names_from_one_vocabulary_rarely_meet(spark, medium):
+    statement = "SELECT DISTINCT unnest(regexp_extract_all(marca, '[A-Za-z]{3,12}')) FROM stg_interesses ORDER BY 1"
+    chance, words = random.Random(7), [word for (word,) in query(medium, statement).fetchall()]
+    names = {" ".join(chance.choices(words, k=20))[: chance.randint(40, 60)] for _ in range(4_000)}
+    keying = similarity._keying(similarity._Bounds(0.88), similarity.MASKS_PER_NAME[0])
+    longer, shorter = (keys(name_table(spark, names)) for keys in keying)
+    assert longer.join(shorter, "block").count() < len(names) ** 2 / 100
+
+
 def keyed_by(block):
     def side(role):
         return lambda rows: rows.select(F.col("id").alias(role), block.alias("block"))
