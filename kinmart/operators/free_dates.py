@@ -21,7 +21,13 @@ MONTH_STEMS = (
     *("jan|ene", "fev|feb", "mar(?!tes)", "abr|apr", "mai|may", "jun"),
     *("jul", "ago|aug", "set|sep", "out|oct", "nov", "dez|dec|dic"),
 )
-_TIME_OF_DAY = r"\d{1,2}:\d\d(:\d\d([.,]\d+)?)?\s*(z|utc|gmt)?([+-]\d\d(:?\d\d)?)?"
+# As in 10:30:00.5, in 10h30, and straight after a date of eight digits.
+_CLOCKS = (
+    r"\d{1,2}:\d\d(:\d\d([.,]\d+)?)?",
+    r"(?<!\d)\d{1,2}h(\d\d(m(in)?(\d\ds?)?)?)?",
+    r"(?<=\A\s{0,9}\d{8})[t ]?([01]\d|2[0-3])([0-5]\d){1,2}([.,]\d+)?(?!\d)",
+)
+_TIME_OF_DAY = rf"({'|'.join(_CLOCKS)})\s*(z|utc|gmt)?([+-]\d\d(:?\d\d)?)?"
 
 
 def _fields(text: Column, order: str) -> Column:

@@ -1,5 +1,6 @@
 """Phone numbers of any country, as typed in Brazil, with extensions, keypad letters and service numbers."""
 
+from collections.abc import Iterable
 from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.contacts import HOME_COUNTRY, international_number, without_phone_punctuation
 from kinmart.operators.cleansing import with_plan_check
+from kinmart.sources import default_rules
 
 # The calling codes that ITU-T E.164 assigns, one pattern for each world zone. None is a prefix of another.
 CALLING_CODES = (
@@ -42,16 +44,31 @@ NATIONAL_SHAPES = {
 # Brazil's toll-free, shared-cost and premium numbers, and its public short codes.
 SERVICE_NUMBERS = r"[3589]00\d{6,7}|[34]00\d{5}"
 SHORT_CODES = r"1(?:00|02|28|36|56|8[018]|9\d)"
+# Countries whose national numbers can start with 0. Elsewhere a 0 after the calling code is the trunk prefix.
+KEEPING_ZERO = ("39", "225", "229", "241", "242", "378", "379")
 KEYPAD = "22233344455566677778889999"
 
 _EXTENSION = r"(?<=[\d)\s,;])(?:RAMAL|RAM|R|EXTENSION|EXTN?|X|#)[\s.:=]*(\d{1,7})#?\s*\z"
+# Only freephone and service numbers are advertised as words.
+_WORD_NUMBER = r"\A(?:\+18(\d)\1|(?:\+\d{1,3}|0)[3589]00)"
+
+
+def _plan_countries(plan: DataFrame) -> dict[str, bool]:
+    """The plan's calling codes, of which there are at most 1,110, and whether a national number can start with 0."""
+    coded = plan.where(F.col("country_code").rlike(r"\A\d{1,3}\z")).groupBy("country_code")
+    return dict(sorted(coded.agg(F.bool_or(F.col("national_prefix").startswith("0"))).collect()))
+
+
+def _starting_with(codes: Iterable[str]) -> str:
+    return rf"\A(?:{'|'.join(codes) or '(?!)'})"
 
 
 def _is_plausible(number: Column) -> Column:
-    """Whether an international number has an assigned calling code and a length or shape that suits it."""
+    """Whether a number has an assigned calling code and a length or shape that suits it, and is no run of a digit."""
     known = "|".join(f"{code}(?:{shape})" for code, shape in NATIONAL_SHAPES.items())
     others = rf"(?!{'|'.join(NATIONAL_SHAPES)})(?=\d{{8,15}}\z)(?:{'|'.join(CALLING_CODES)})\d+"
-    return number.rlike(rf"\A(?:{known}|{others})\z")
+    is_filler = number.rlike(rf"{_starting_with(CALLING_CODES)}(\d)\1*\z|(\d)\2{{7}}\z")
+    return number.rlike(rf"\A(?:{known}|{others})\z") & ~is_filler
 
 
 def _full_number(dialled: Column) -> Column:
@@ -60,37 +77,41 @@ def _full_number(dialled: Column) -> Column:
     return F.when(is_service, service).otherwise(international_number(dialled))
 
 
-def with_world_phone(records: DataFrame, plan: DataFrame) -> DataFrame:
+def with_world_phone(records: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     """Standardise ``telefone``, and add ``country_code``, ``extension`` and ``status``.
 
     The status is ``listed`` if the numbering plan has the number, ``service`` or ``short_code`` for those of
-    Brazil, and ``plausible`` if it merely looks right for its country. Otherwise it is ``invalid`` or, without
-    any digit, ``missing``, and the other columns are null. A short code has no country code. Letters are
-    read from the keypad, unless they are a remark after a complete number.
+    Brazil, and ``plausible`` if it looks right for a country that the plan doesn't cover. Otherwise it is
+    ``invalid`` or, without any digit, ``missing``, and the other columns are null. A short code has no country
+    code. Letters are read from the keypad in service numbers, and ignored as a remark after a complete number.
     """
+    if plan is None:
+        plan = default_rules.numbering_plan(records.sparkSession)
+    countries = _plan_countries(plan)
+    keeping_zero = [code for code, keeps in (dict.fromkeys(KEEPING_ZERO, True) | countries).items() if keeps]
+    trunk_zero = f"(?!{_starting_with(keeping_zero)})((?>{_starting_with([*reversed(countries), *CALLING_CODES])}))0"
     typed, dialled, number = F.col("_typed"), F.col("_dialled"), F.col("_number")
     body = F.regexp_replace(F.regexp_replace(typed, _EXTENSION, ""), r"\A[^\d+]+|(?<=\d)\s*\(0\)|[,;]", "")
     # Remarks follow at least ten digits, more than stand before the letters of any keypad word.
     unremarked = F.regexp_replace(without_phone_punctuation(body), r"(?<=\d{10})\p{L}+\z", "")
+    keyed = F.translate(dialled, ascii_uppercase, KEYPAD)
     numbered = (
         records.withColumn("_typed", F.upper(F.col("telefone").cast("string")))
-        .withColumn("_dialled", F.translate(unremarked, ascii_uppercase, KEYPAD))
-        .withColumn("_number", _full_number(dialled))
+        .withColumn("_dialled", unremarked)
+        .withColumn("_dialled", F.when(dialled.rlike(_WORD_NUMBER), keyed).otherwise(dialled))
+        .withColumn("_number", F.regexp_replace(_full_number(dialled), trunk_zero, "$1"))
     )
     status = (
         F.when(F.col("_listed"), "listed")
         .when(number.rlike(rf"\A{HOME_COUNTRY}(?:{SERVICE_NUMBERS})\z"), "service")
         .when(dialled.rlike(rf"\A(?:{SHORT_CODES})\z"), "short_code")
-        .when(_is_plausible(number), "plausible")
+        .when(~number.rlike(_starting_with(countries)) & _is_plausible(number), "plausible")
         .when(typed.rlike(r"\d"), "invalid")
         .otherwise("missing")
     )
     judged = with_plan_check(numbered, "_number", plan, "_listed").withColumn("status", status)
-
-    # There are at most 1,110 codes of up to three digits.
-    plan_codes = plan.select("country_code").where(F.col("country_code").rlike(r"\A\d{1,3}\z")).distinct().collect()
-    listed_code = F.regexp_substr(number, F.lit(rf"\A(?:{'|'.join(sorted(code for (code,) in plan_codes))})"))
-    assigned_code = F.regexp_substr(number, F.lit(rf"\A(?:{'|'.join(CALLING_CODES)})"))
+    listed_code = F.regexp_substr(number, F.lit(_starting_with(countries)))
+    assigned_code = F.regexp_substr(number, F.lit(_starting_with(CALLING_CODES)))
     is_full = F.col("status").isin("listed", "service", "plausible")
     standard = F.when(is_full, number).when(F.col("status") == "short_code", dialled)
     return judged.withColumn("telefone", standard).select(

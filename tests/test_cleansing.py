@@ -76,7 +76,13 @@ def test_worldwide_phones(spark):
         "123": (None, None, None, "invalid"),
         "sem telefone": (None, None, None, "missing"),
         None: (None, None, None, "missing"),
+        "+49 030 123456": ("4930123456", "49", None, "plausible"),
+        "+44 020 7946 0958": ("442079460958", "44", None, "plausible"),
+        "+39 06 1234 5678": ("390612345678", "39", None, "plausible"),
+        "+55 011 98765-4321": ("5511987654321", "55", None, "listed"),
     }
+    junk = ["+49 nao tenho", "+49 000000", "+351 000000000", "+7 0000000000", "(23) 99999-9999", "(26) 3333-4444"]
+    cases |= dict.fromkeys([*junk, "+49 1111111"], (None, None, None, "invalid"))
     found = outcomes(spark, jobs.normalize_phones_worldwide, "telefone", cases, "country_code", "extension", "status")
     assert found == cases
 
@@ -127,6 +133,7 @@ def test_long_rule_tables_take_several_passes(spark, tiny, monkeypatch, job, sta
 def test_dates_in_any_format(spark):
     forms = ["1990-05-21", "21/05/1990", "5/21/1990", "21.5.90", "19900521", "21051990", "21 de maio de 1990"]
     forms += ["May 21st, 1990", "21-MAY-90", "1990-05-21T03:00:00.5-03:00", "Mon May 21 10:00:00 1990"]
+    forms += ["19900521103000", "19900521T103000Z", "21/05/1990 10h30"]
     cases = dict.fromkeys(forms, (date(1990, 5, 21), 1990, False))
     cases |= {"March 4, 1990": (date(1990, 3, 4), 1990, False), "1971": (None, 1971, False)}
     cases |= dict.fromkeys(["1990-02-30", "0001-01-01", "não lembro", "", None], (None, None, False))
