@@ -1,51 +1,54 @@
-"""Spelling names from any script in ASCII."""
+"""Spelling names from any script in ASCII, by a join to a table of spellings."""
 
-import unicodedata
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.text import clean_name, is_ascii, single_spaced
-from kinmart.operators.rows import literal_table
+from kinmart.operators.skew import lookup
+from kinmart.sources import default_spellings
+
 
-# ICU transforms, applied in turn. The first gives Cyrillic its usual digraphs, such as "zh".
-_TRANSFORMS = "Bulgarian-Latin/BGN; Any-Latin; Latin-ASCII; NFKD"
+def _read_through(units: Column) -> Column:
+    """The ``sound`` and ``wording`` of a text, from the longest unit at each position that no earlier one covers."""
 
+    def read(so_far: Column, unit: Column) -> Column:
+        spelt = (F.concat(so_far[kind], unit[kind]).alias(kind) for kind in ("sound", "wording"))
+        onward = F.struct((unit["position"] + unit["size"]).alias("next"), *spelt)
+        return F.when(unit["position"] == so_far["next"], onward).otherwise(so_far)
 
-def _alphabet(spark: SparkSession, characters: list[str]) -> DataFrame:
-    """Each ``character`` with its ASCII ``sound``, and its ``wording``, in which symbols go by their names."""
-    icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(_TRANSFORMS)
-    *romanised, _ = icu.transliterate("".join(f"{character}\n" for character in characters)).split("\n")
-    rows = []
-    for character, latin in zip(characters, romanised, strict=True):
-        sound = latin.encode("ascii", "ignore").decode()
-        if unicodedata.name(character, "").startswith(("CYRILLIC CAPITAL", "GREEK CAPITAL")):
-            sound = sound.capitalize()
-        is_picture = not sound and unicodedata.category(character) in ("So", "Sc", "Sm")
-        rows.append((character, sound, f" {unicodedata.name(character).title()} " if is_picture else sound))
-    return literal_table(spark, "character string, sound string, wording string", rows)
+    start = F.struct(F.lit(0).alias("next"), F.lit("").alias("sound"), F.lit("").alias("wording"))
+    return F.aggregate(units, start, read)
 
 
-def with_ascii_spelling(values: DataFrame, column: str) -> DataFrame:
+def with_ascii_spelling(values: DataFrame, column: str, spellings: DataFrame | None = None) -> DataFrame:
     """Add ``ascii_name`` and the cleaned ``name`` to rows with distinct non-null values in ``column``.
 
-    ``ascii_name`` spells out everything, symbols included. ``name`` is for matching, so it leaves decorative
-    symbols out unless there is nothing else. Each character in use is romanised once, by the ICU library that
-    ships with Spark; Unicode bounds the size of that alphabet, which is broadcast.
+    ``spellings`` has one row per ``unit``, with its ``sound`` and ``wording``; see :mod:`default_spellings`.
+    ``ascii_name`` spells out everything: symbols by their names, and characters that the table lacks by their code
+    points. ``name`` is for matching, so it leaves those out unless there is nothing else.
     """
-    text = F.col(column)
-    foreign = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[^\x00-\x7F]"), 0))
-    uses = values.withColumn("character", F.explode(foreign))
-    characters = [character for (character,) in uses.select("character").distinct().collect()]
-    spelt = uses.join(F.broadcast(_alphabet(values.sparkSession, characters)), "character")
-    entries = F.collect_list(F.struct("character", F.struct("sound", "wording")))
-    keyed = spelt.groupBy(values.columns).agg(F.map_from_entries(entries).alias("_key"))
-
-    def spelling(kind: str) -> Column:
-        each = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-        return F.array_join(F.transform(each, lambda one: F.coalesce(F.col("_key")[one][kind], one)), "")
-
-    respelt = keyed.select(*values.columns, spelling("sound").alias("_sound"), spelling("wording").alias("_wording"))
+    if spellings is None:
+        spellings = default_spellings.spellings(values.sparkSession)
+    text, unit, size = F.col(column), F.col("unit"), F.col("size")
+    longest = spellings.agg(F.max(F.length("unit"))).first()[0] or 1
+    ahead = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
+    offers = (
+        values.where(~is_ascii(text))
+        .select(F.struct("*").alias("row"), F.posexplode(ahead).alias("position", "ahead"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .withColumn("unit", F.left("ahead", size))
+        .where((size == 1) | ~is_ascii(unit))
+    )
+    listed = lookup(offers, spellings, ["unit"], "left").where((size == 1) | F.isnotnull("sound"))
+    itself = F.when(is_ascii(unit), unit)
+    sound = F.coalesce("sound", itself, F.lit("")).alias("sound")
+    wording = F.coalesce("wording", "sound", itself, F.format_string(" U%04X ", F.ascii(unit))).alias("wording")
+    in_order = F.sort_array(F.collect_list(F.struct("position", (-size).alias("shortness"), "size", sound, wording)))
+    respelt = listed.groupBy("row").agg(_read_through(in_order).alias("spelt"))
+    respelt = respelt.select("row.*", F.col("spelt.sound").alias("_sound"), F.col("spelt.wording").alias("_wording"))
     both = respelt.unionByName(values.where(is_ascii(text)).withColumns({"_sound": text, "_wording": text}))
-    name = F.coalesce(F.nullif(clean_name(F.col("_sound")), F.lit("")), clean_name(F.col("_wording")))
-    return both.select(*values.columns, single_spaced(F.col("_wording")).alias("ascii_name"), name.alias("name"))
+    spelt_out, name = single_spaced(F.col("_wording")), clean_name(F.col("_sound"))
+    is_erased = (name == "") & (F.col("_sound") != F.col("_wording"))
+    return both.select(
+        *values.columns, spelt_out.alias("ascii_name"), F.when(is_erased, spelt_out).otherwise(name).alias("name")
+    )

@@ -33,10 +33,13 @@ def clean_brand_names(spark: SparkSession, source: Source) -> DataFrame:
     return typed.select("marca", clean_name(F.col("marca")).alias("name"), "row_count")
 
 
-def transliterate_brand_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Each typed brand spelt in ASCII and then cleaned, so that names in other scripts aren't erased."""
+def transliterate_brand_names(spark: SparkSession, source: Source, units: DataFrame | None = None) -> DataFrame:
+    """Each typed brand spelt in ASCII and then cleaned, so that names in other scripts aren't erased.
+
+    ``units`` is a table of spellings to use instead of the built-in one.
+    """
     typed = reusable(_typed_brands(read_table(spark, source, INTERESTS)))
-    return with_ascii_spelling(typed, "marca").select("marca", "ascii_name", "name", "row_count")
+    return with_ascii_spelling(typed, "marca", units).select("marca", "ascii_name", "name", "row_count")
 
 
 def similar_names(spark: SparkSession, source: Source, cutoff: float = CUTOFF) -> DataFrame:

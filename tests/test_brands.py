@@ -5,7 +5,9 @@ from datetime import timedelta
 
 import pytest
 
+from kinmart.operators.rows import literal_table
 from kinmart.plans import brands, marketing, mart_sql
+from kinmart.sources.default_spellings import SPELLINGS_SCHEMA
 from tests import brute_force
 from tests.brute_force import cleaned
 from tests.support import assert_same_rows, at, query, rows_of, staging_of
@@ -121,7 +123,12 @@ def test_transliteration(spark):
     expected = [
         ("Жарима Café", "Zharima Cafe", "Zharima Cafe", 1),
         ("ゾル", "zoru", "zoru", 1),
-        ("店", "dian", "dian", 1),
+        ("シャープ", "shapu", "shapu", 1),
+        ("サッポロ", "sapporo", "sapporo", 1),
+        ("टाटा", "tata", "tata", 1),
+        ("ουζο", "ouzo", "ouzo", 1),
+        ("Łódź 기아", "Lodz gia", "Lodz gia", 1),
+        ("店", "U5E97", "U5E97", 1),
         ("Θάλα", "Thala", "Thala", 1),
         ("Œil & Maß 2", "OEil & Mass 2", "OEil Mass", 1),
         ("Zola 🛍", "Zola Shopping Bags", "Zola", 1),
@@ -133,6 +140,13 @@ def test_transliteration(spark):
     assert_same_rows(brands.transliterate_brand_names(spark, source), expected)
 
 
+def test_the_longest_unit_of_a_supplied_table_is_read(spark):
+    readings = [("店", "dian", None), ("行", "xing", None), ("银行", "yinhang", None), ("行店", "overlapping", None)]
+    units = literal_table(spark, SPELLINGS_SCHEMA, readings)
+    found = brands.transliterate_brand_names(spark, typed_in_order(spark, ["店", "银行店 行"]), units)
+    assert_same_rows(found.select("name"), [("dian",), ("yinhangdian xing",)])
+
+
 @pytest.mark.parametrize("job", [brands.unify_brands, brands.brand_clusters, brands.transliterate_brand_names])
 def test_no_brands(spark, empty, job):
     assert rows_of(job(spark, empty)) == []
