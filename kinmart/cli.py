@@ -15,11 +15,14 @@ from kinmart.plans import (
     audits,
     brands,
     cleansing,
+    corrections,
     estimates,
     extracts,
     identity,
+    incremental,
     marketing,
     mart,
+    reconciliation,
     repairs,
     steps,
     wifi,
@@ -36,7 +39,8 @@ from kinmart.streaming import receipts as receipt_streams
 from kinmart.streaming import wifi as wifi_streams
 
 _JOB_MODULES = (
-    *(mart, cleansing, brands, identity, audits, repairs, marketing, wifi, estimates, extracts, steps),
+    *(mart, incremental, corrections, reconciliation),
+    *(cleansing, brands, identity, audits, repairs, marketing, wifi, estimates, extracts, steps),
     *(buyers, gender, matching, recommendations, customer_streams, receipt_streams, wifi_streams),
 )
 

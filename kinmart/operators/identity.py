@@ -56,6 +56,22 @@ def with_userid(rows: DataFrame, registry: DataFrame, keep_unresolved: bool = Fa
     return lookup(rows, registry.select("id", "userid"), ["id"], "left" if keep_unresolved else "inner")
 
 
+def redirected(rows: DataFrame, redirects: DataFrame, column: str = "userid") -> DataFrame:
+    """Replace each person id in ``column`` that ``redirects`` lists as ``userid`` by its ``merged_userid``."""
+    routes = redirects.select(F.col("userid").alias(column), F.col("merged_userid").alias("_merged"))
+    return lookup(rows, routes, [column], "left").withColumn(column, F.coalesce("_merged", column)).to(rows.schema)
+
+
+def erasure_mark(column: str) -> Column:
+    """What is kept of an erased ``id`` or ``userid``: a hash, by which it can be recognised if it comes back."""
+    return F.unhex(F.sha2(F.concat(F.lit(f"{column}:"), column), 256)).alias("erasure_mark")
+
+
+def without_erased(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column``, which is ``id`` or ``userid``, has no mark among ``marks``."""
+    return lookup(rows.select("*", erasure_mark(column)), marks, marks.columns, "left_anti").drop(*marks.columns)
+
+
 def with_wifi_source_id(rows: DataFrame) -> DataFrame:
     """Turn the portal account number in ``id`` into a source id."""
     return rows.withColumn("id", wifi_source_id(F.col("id")))

@@ -1,18 +1,23 @@
 """What each mart table holds, as functions from DataFrames to DataFrames."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.bands import amount_band, amount_band_rank, known_amount
-from kinmart.functions.times import moment
+from kinmart.functions.ids import source_system
+from kinmart.functions.times import birth_date, moment
 from kinmart.operators import cleansing
 from kinmart.operators.fill import ATTRIBUTES, spread_attributes
+from kinmart.operators.free_dates import with_inferred_date
 from kinmart.operators.identity import is_identifiable, latest_records, with_userid, with_wifi_source_id
+from kinmart.operators.ordered import number_rows
 from kinmart.operators.rows import ascending, keep_first, union_all
-from kinmart.operators.skew import lookup
+from kinmart.operators.skew import lookup, reusable
+from kinmart.operators.world_phones import with_world_phone
 from kinmart.plans.defaults import AS_OF, CUSTOMERS_AFTER, RECEIPTS_SINCE
 from kinmart.sources import schemas
 
@@ -27,6 +32,18 @@ FACT_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class DimensionOptions:
+    """``world_phones`` and ``free_dates`` give what the strict readers leave null to the wider ones.
+
+    ``newest_first`` orders the rows, and their files, and numbers them in a first column ``row_no``.
+    """
+
+    world_phones: bool = False
+    free_dates: bool = False
+    newest_first: bool = False
+
+
 def is_recent(after: date = CUSTOMERS_AFTER) -> Column:
     """Whether a customer record was updated strictly after the cut-off; null if it is undated."""
     return F.col("atualizado") > moment(after)
@@ -39,7 +56,22 @@ def surviving_records(records: DataFrame, registry: DataFrame, after: date = CUS
     can precede the choice of the newest, since an old record only wins where all are old.
     """
     filled = spread_attributes(records.where(is_identifiable()).select(schemas.columns(schemas.CUSTOMERS)))
-    return latest_records(with_userid(filled.where(is_recent(after)), registry))
+    return latest_records(with_userid(reusable(filled.where(is_recent(after))), registry))
+
+
+def _with_any_phone(people: DataFrame, plan: DataFrame | None) -> DataFrame:
+    strict = cleansing.with_standard_phone(people.withColumn("_as_typed", F.col("telefone")), plan)
+    wide = with_world_phone(strict.withColumns({"_strict": F.col("telefone"), "telefone": F.col("_as_typed")}), plan)
+    # A short code has no country code, and reaches no customer.
+    number = F.coalesce("_strict", F.when(F.isnotnull("country_code"), F.col("telefone")))
+    return wide.withColumn("telefone", number).select(people.columns)
+
+
+def _with_any_birth_date(people: DataFrame, as_of: date) -> DataFrame:
+    typed = reusable(people).withColumn("_born", F.col("nascimento"))
+    inferred = with_inferred_date(typed, "_born", source_system(F.col("id")), as_of)
+    born = F.coalesce(birth_date(F.col("nascimento")), "_born")
+    return inferred.withColumn("nascimento", born).select(people.columns)
 
 
 def customer_dimension(
@@ -50,16 +82,22 @@ def customer_dimension(
     numbering_plan: DataFrame | None = None,
     as_of: date = AS_OF,
     after: date = CUSTOMERS_AFTER,
+    options: DimensionOptions = DimensionOptions(),
 ) -> DataFrame:
     """One cleaned, age-banded row per person. Cleaning comes last, so it never affects who is who."""
-    return (
-        surviving_records(records, registry, after)
-        .transform(cleansing.with_resolved_gender, first_names)
+    people = surviving_records(records, registry, after)
+    if options.free_dates:
+        people = _with_any_birth_date(people, as_of)
+    dimension = (
+        people.transform(cleansing.with_resolved_gender, first_names)
         .transform(cleansing.with_repaired_email, email_rules)
-        .transform(cleansing.with_standard_phone, numbering_plan)
+        .transform(_with_any_phone if options.world_phones else cleansing.with_standard_phone, numbering_plan)
         .transform(cleansing.with_age_band, as_of)
         .select(*DIMENSION_COLUMNS)
     )
+    if options.newest_first:
+        return number_rows(reusable(dimension), [F.desc("atualizado"), F.asc("userid")], "row_no")
+    return dimension
 
 
 def receipts_since(receipts: DataFrame, since: date = RECEIPTS_SINCE) -> DataFrame:

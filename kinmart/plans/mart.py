@@ -1,10 +1,11 @@
 """Jobs that build and publish the customer mart, whole or one table at a time.
 
 Each returns what it published as read back from ``destination``. Without a destination it publishes to a
-new folder in scratch space. The source is never changed.
+new folder in scratch space. The source is never changed. With ``trial``, a job for one table is
+:func:`trial_one_table` instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +13,25 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.times import moment
 from kinmart.operators.rows import literal_table, union_all
-from kinmart.plans.builders import rows_per_user
+from kinmart.operators.skew import reusable
+from kinmart.plans.builders import DimensionOptions, rows_per_user
 from kinmart.plans.defaults import AS_OF, SAMPLE_SIZE, SEED
-from kinmart.plans.refresh import INPUTS, Refresh, sampled
+from kinmart.plans.refresh import (
+    INPUTS,
+    SAMPLED_TABLES,
+    Refresh,
+    activity_table,
+    admitted_entries,
+    crosswalk_actions,
+    sampled,
+    write_crosswalk_changes,
+)
 from kinmart.sources import mart as marts
 from kinmart.sources.mart import CUSTOMER_DIMENSION, MART_TABLES, REPLACED_TABLES, Destination, Mart
 from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, REGISTRY, SOURCE_TABLES
 from kinmart.sources.staging import Source, open_staging
 
-TRIAL_FOLDER = "trial"
+DIMENSION_EXPORT = "d_clientes_export"
 
 
 def mart_refresh(
@@ -43,8 +54,13 @@ def mart_refresh(
     mart = Mart(spark, destination)
     mart.adopt(refresh.staging)
     refresh.publish(mart, run_id)
-    published = {name: mart.table(name).read().select("userid") for name in MART_TABLES}
-    return _per_table(spark, published, row_count=F.count("*"), user_count=F.count_distinct("userid"))
+    return table_sizes(mart)
+
+
+def table_sizes(mart: Mart, tables: Sequence[str] = MART_TABLES) -> DataFrame:
+    """The ``row_count`` and ``user_count`` of each of these stored tables, by ``table_name``."""
+    published = {name: mart.table(name).read().select("userid") for name in tables}
+    return _per_table(mart.spark, published, row_count=F.count("*"), user_count=F.count_distinct("userid"))
 
 
 def mart_trial_run(
@@ -64,8 +80,11 @@ def mart_trial_run(
     production = Mart(spark, destination)
     state = {name: production.table(name).read(default=staging[name]) for name in (REGISTRY, CROSSWALK)}
     samples = sampled(staging, size, seed).replacing(state)
-    rehearsal = Mart(spark, f"{production.path}/{TRIAL_FOLDER}")
+    rehearsal = production.trial()
     rehearsal.reset(samples)
+    for name in (marts.ERASURES, marts.REDIRECTS):
+        if production.table(name).exists():
+            rehearsal.table(name).replace(production.table(name).read())
     Refresh(samples, as_of=as_of).publish(rehearsal)
     counted = {
         name: union_all(
@@ -77,6 +96,35 @@ def mart_trial_run(
     return _per_table(spark, counted, rows_read=F.count_if("is_input"), row_count=F.count_if(~F.col("is_input")))
 
 
+def trial_one_table(
+    spark: SparkSession,
+    source: Source,
+    destination: Destination = None,
+    table: str = marts.TRANSACTION_FACT,
+    as_of: date = AS_OF,
+    seed: int = SEED,
+    size: int = SAMPLE_SIZE,
+    options: DimensionOptions = DimensionOptions(),
+) -> DataFrame:
+    """Build one table from a sample of its own staging table, and publish it only under ``<destination>/trial``.
+
+    It uses production's registry as it stands. The dimension adds its sample's new ids, without saving them.
+    """
+    own_input = INPUTS.get(table, ())[:1]
+    if not set(own_input) & set(SAMPLED_TABLES):
+        raise ValueError(f"{table} cannot be tried on a sample")
+    samples, production = sampled(open_staging(spark, source), size, seed, own_input), Mart(spark, destination)
+    registry = production.table(REGISTRY).read(default=samples[REGISTRY]).select("id", "userid")
+    if table == CUSTOMER_DIMENSION:
+        refresh = Refresh(samples, [table], as_of, options)
+        rows = refresh.build(table, registry.unionByName(admitted_entries(refresh.records, registry, production)))
+    else:
+        rows = activity_table(samples, table, registry)
+    tried = production.trial().table(table)
+    tried.replace(rows)
+    return tried.read()
+
+
 def _per_table(spark: SparkSession, tables: Mapping[str, DataFrame], **counts: Column) -> DataFrame:
     """One row of counts for each table, from a single aggregation; zeros for an empty table."""
     named = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
@@ -133,9 +181,9 @@ def assign_user_ids(spark: SparkSession, source: Source, destination: Destinatio
     """Register every new identifiable source id and save the registry. ``is_new`` marks this run's entries."""
     refresh = Refresh(open_staging(spark, source), tables=())
     mart = Mart(spark, destination)
-    known = mart.table(REGISTRY).read(default=refresh.staging[REGISTRY]).select("id", F.lit(False).alias("is_new"))
-    refresh.publish(mart)
-    return mart.table(REGISTRY).read().join(known, "id", "left").fillna({"is_new": True})
+    mart.adopt(refresh.staging, [REGISTRY])
+    known = mart.table(REGISTRY).read().withColumn("is_new", F.lit(False))
+    return known.unionByName(refresh.register(mart).withColumn("is_new", F.lit(True)))
 
 
 def mart_user_ids(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
@@ -143,48 +191,71 @@ def mart_user_ids(spark: SparkSession, source: Source, destination: Destination
     refresh = Refresh(open_staging(spark, source), [CROSSWALK])
     mart = Mart(spark, destination)
     mart.adopt(refresh.staging, [CROSSWALK])
-    before = mart.table(CROSSWALK).read().withColumnRenamed("userid", "earlier")
-    refresh.publish(mart)
-    registered = mart.table(REGISTRY).read().select("id", F.lit(True).alias("registered"))
-    action = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("registered").isNull(), "kept")
-        .when(F.col("earlier") == F.col("userid"), "unchanged")
-        .otherwise("updated")
-    )
-    compared = mart.table(CROSSWALK).read().join(before, "id", "left").join(registered, "id", "left")
-    return compared.select("id", "userid", action.alias("action"))
+    refresh.register(mart)
+    crosswalk = mart.table(CROSSWALK)
+    actions = reusable(crosswalk_actions(crosswalk, mart.table(REGISTRY).read()))
+    untouched = actions.where(F.col("action").isin("kept", "unchanged"))
+    return write_crosswalk_changes(crosswalk, actions).unionByName(untouched)
 
 
 def _publish_one(
-    spark: SparkSession, source: Source, destination: Destination, table: str, as_of: date = AS_OF
+    spark: SparkSession, source: Source, destination: Destination, table: str, trial: bool = False, **settings
 ) -> DataFrame:
-    refresh = Refresh(open_staging(spark, source), [table], as_of)
+    if trial:
+        return trial_one_table(spark, source, destination, table, **settings)
+    refresh = Refresh(open_staging(spark, source), [table], **settings)
     mart = Mart(spark, destination)
     refresh.publish(mart)
     return mart.table(table).read()
 
 
 def mart_customers(
-    spark: SparkSession, source: Source, destination: Destination = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: Source,
+    destination: Destination = None,
+    as_of: date = AS_OF,
+    options: DimensionOptions = DimensionOptions(),
+    trial: bool = False,
 ) -> DataFrame:
     """Publish the customer dimension ``d_clientes``: one cleaned, age-banded row per person."""
-    return _publish_one(spark, source, destination, CUSTOMER_DIMENSION, as_of)
+    return _publish_one(spark, source, destination, CUSTOMER_DIMENSION, trial, as_of=as_of, options=options)
+
+
+def export_customer_dimension(
+    spark: SparkSession, source: Source, destination: Destination = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish the dimension newest first and with the wider readers, as ``d_clientes_export``.
+
+    That table is one folder whose files, read in name order, hold the rows in ``row_no`` order.
+    """
+    options = DimensionOptions(world_phones=True, free_dates=True, newest_first=True)
+    refresh = Refresh(open_staging(spark, source), [CUSTOMER_DIMENSION], as_of, options)
+    mart = Mart(spark, destination)
+    refresh.register(mart)
+    export = mart.table(DIMENSION_EXPORT)
+    export.replace(refresh.build(CUSTOMER_DIMENSION, mart.table(REGISTRY).read()))
+    return export.read()
 
 
-def mart_transactions(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
+def mart_transactions(
+    spark: SparkSession, source: Source, destination: Destination = None, trial: bool = False
+) -> DataFrame:
     """Publish ``f_transacoes``: one row per receipt, with its buyer, tenant and amount band."""
-    return _publish_one(spark, source, destination, marts.TRANSACTION_FACT)
+    return _publish_one(spark, source, destination, marts.TRANSACTION_FACT, trial)
 
 
-def mart_interests(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
+def mart_interests(
+    spark: SparkSession, source: Source, destination: Destination = None, trial: bool = False
+) -> DataFrame:
     """Publish ``d_interesses``: the brands that each person says they like."""
-    return _publish_one(spark, source, destination, marts.INTEREST_TABLE)
+    return _publish_one(spark, source, destination, marts.INTEREST_TABLE, trial)
 
 
-def mart_signups(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
+def mart_signups(
+    spark: SparkSession, source: Source, destination: Destination = None, trial: bool = False
+) -> DataFrame:
     """Publish ``f_cadastros``: each person's sign-ups, with whatever columns staging has."""
-    return _publish_one(spark, source, destination, marts.SIGNUP_FACT)
+    return _publish_one(spark, source, destination, marts.SIGNUP_FACT, trial)
 
 
 def mart_wifi_sessions(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.operators.fill import spread_tax_ids, with_contact_key
-from kinmart.operators.identity import extend_registry, new_entries
+from kinmart.operators.identity import new_entries, redirected, without_erased
 from kinmart.operators.sampling import uniform_sample
 from kinmart.plans import builders
+from kinmart.plans.builders import DimensionOptions
 from kinmart.plans.defaults import AS_OF, SAMPLE_SIZE, SEED
 from kinmart.session import concurrently
 from kinmart.sources import mart as marts
 from kinmart.sources import schemas
-from kinmart.sources.mart import CUSTOMER_DIMENSION, MART_TABLES, Mart
+from kinmart.sources.mart import CUSTOMER_DIMENSION, ERASURES, MART_TABLES, REDIRECTS, Mart
 from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, REGISTRY
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Staging
@@ -41,6 +42,16 @@ _ACTIVITY_BUILDERS = {
 SAMPLED_TABLES = (schemas.CUSTOMERS, schemas.RECEIPTS, schemas.INTERESTS, schemas.SIGNUPS)
 
 
+def admitted_entries(records: DataFrame, registry: DataFrame, mart: Mart) -> DataFrame:
+    """The entries that ``records`` add to ``registry``, under none of the ids that the mart has retired or erased."""
+    entries, redirects, erasures = new_entries(records, registry), mart.table(REDIRECTS), mart.table(ERASURES)
+    if redirects.exists():
+        entries = redirected(materialize(entries), redirects.read())
+    for column in ("id", "userid") if erasures.exists() else ():
+        entries = without_erased(materialize(entries), erasures.read(), column)
+    return entries
+
+
 class Refresh:
     """Some or all of the mart's tables, as they follow from one state of staging.
 
@@ -48,11 +59,18 @@ class Refresh:
     anything is written.
     """
 
-    def __init__(self, staging: Staging, tables: Sequence[str] = MART_TABLES, as_of: date = AS_OF):
+    def __init__(
+        self,
+        staging: Staging,
+        tables: Sequence[str] = MART_TABLES,
+        as_of: date = AS_OF,
+        options: DimensionOptions = DimensionOptions(),
+    ):
         staging.tables(CUSTOMERS, REGISTRY, *(name for table in tables for name in INPUTS[table]))
         self.staging = staging
         self.tables = tuple(tables)
         self.as_of = as_of
+        self.options = options
 
     @cached_property
     def records(self) -> DataFrame:
@@ -70,7 +88,15 @@ class Refresh:
 
     def preview(self, table: str) -> DataFrame:
         """The rows that this refresh would publish as ``table``, for reports that build on the mart."""
-        return self._build(table, self.registry)
+        return self.build(table, self.registry)
+
+    def register(self, mart: Mart, run_id: str | None = None) -> DataFrame:
+        """Add the new ids to the mart's registry, or to a copy of the source's, and give the entries written."""
+        saved = mart.table(REGISTRY)
+        if saved.exists():
+            return saved.append(admitted_entries(self.records, saved.read(), mart), run_id)
+        known = self.staging[REGISTRY].select("id", "userid")
+        return saved.append(known.unionByName(admitted_entries(self.records, known, mart)), run_id)
 
     def publish(self, mart: Mart, run_id: str | None = None) -> None:
         """Save the registry, and then publish the tables side by side, all from that one saved version.
@@ -78,41 +104,63 @@ class Refresh:
         A mart without a registry continues the source's. Publishing again after a stop completes the mart.
         Under the same ``run_id`` it skips what is finished; without one it rewrites everything.
         """
-        saved = mart.table(REGISTRY)
-        if run_id is None or saved.label() != run_id:
-            known = saved.read(default=self.staging[REGISTRY])
-            saved.replace(extend_registry(self.records, known), run_id)
-        registry = saved.read()
+        self.register(mart, run_id)
+        registry = mart.table(REGISTRY).read()
 
         def publish_table(name: str) -> None:
             if name == CROSSWALK:
                 upsert_crosswalk(mart.table(name), registry, run_id)
             else:
-                mart.table(name).replace(self._build(name, registry), run_id)
+                mart.table(name).replace(self.build(name, registry), run_id)
 
         pending = [name for name in self.tables if run_id is None or mart.table(name).label() != run_id]
         concurrently(mart.spark, publish_table, pending)
 
-    def _build(self, table: str, registry: DataFrame) -> DataFrame:
+    def build(self, table: str, registry: DataFrame) -> DataFrame:
+        """The rows of one of the replaced tables under ``registry``."""
         if table == CUSTOMER_DIMENSION:
             rules = (self.staging[name] for name in schemas.RULE_TABLES)
-            return builders.customer_dimension(self.records, registry, *rules, as_of=self.as_of)
-        return _ACTIVITY_BUILDERS[table](*(self.staging[name] for name in INPUTS[table]), registry)
+            return builders.customer_dimension(self.records, registry, *rules, as_of=self.as_of, options=self.options)
+        return activity_table(self.staging, table, registry)
+
+
+def activity_table(staging: Staging, table: str, registry: DataFrame) -> DataFrame:
+    """The rows of one of the five activity tables under ``registry``."""
+    return _ACTIVITY_BUILDERS[table](*staging.tables(*INPUTS[table]), registry)
+
+
+def crosswalk_actions(crosswalk: KeyedTable, registry: DataFrame) -> DataFrame:
+    """Each ``id`` of either, with its ``userid`` after an upsert of the registry and the ``action`` that takes."""
+    published = crosswalk.read(default=registry.limit(0)).withColumnRenamed("userid", "published")
+    action = (
+        F.when(F.isnull("published"), "inserted")
+        .when(F.isnull("userid"), "kept")
+        .when(F.col("published") == F.col("userid"), "unchanged")
+        .otherwise("updated")
+    )
+    both = registry.join(published, "id", "full")
+    return both.select("id", F.coalesce("userid", "published").alias("userid"), action.alias("action"))
+
+
+def write_crosswalk_changes(crosswalk: KeyedTable, actions: DataFrame, label: str | None = None) -> DataFrame:
+    """Write only the inserted and updated among the ``actions``, and give them as read back."""
+    kind = F.when(F.col("action") == "inserted", INSERT).when(F.col("action") == "updated", OVERWRITE)
+    written = crosswalk.upsert(actions.select("id", "userid", kind.alias(ACTION)).dropna(subset=ACTION), label)
+    return written.withColumn("action", F.when(F.col(ACTION) == INSERT, "inserted").otherwise("updated")).drop(ACTION)
 
 
 def upsert_crosswalk(crosswalk: KeyedTable, registry: DataFrame, label: str | None = None) -> None:
     """Bring the published crosswalk up to date, writing only the entries that are new or differ."""
-    published = crosswalk.read(default=registry.limit(0)).withColumnRenamed("userid", "published")
-    changed = registry.join(published, "id", "left").where(~F.col("userid").eqNullSafe(F.col("published")))
-    action = F.when(F.col("published").isNull(), INSERT).otherwise(OVERWRITE)
-    crosswalk.upsert(changed.select("id", "userid", action.alias(ACTION)), label)
+    write_crosswalk_changes(crosswalk, crosswalk_actions(crosswalk, registry), label)
 
 
-def sampled(staging: Staging, size: int = SAMPLE_SIZE, seed: int = SEED) -> Staging:
-    """Staging for a trial run: independent samples of customers, receipts, interests and sign-ups."""
+def sampled(
+    staging: Staging, size: int = SAMPLE_SIZE, seed: int = SEED, tables: Sequence[str] = SAMPLED_TABLES
+) -> Staging:
+    """Staging for a trial run: independent samples of some tables."""
 
     def draw(table: str) -> DataFrame:
         rows = builders.receipts_since(staging[table]) if table == schemas.RECEIPTS else staging[table]
         return materialize(uniform_sample(rows.withColumn("_table", F.lit(table)), size, seed).drop("_table"))
 
-    return staging.replacing(concurrently(staging.spark, draw, SAMPLED_TABLES))
+    return staging.replacing(concurrently(staging.spark, draw, tables))

@@ -19,8 +19,6 @@ from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, FIRST_NAMES, LEASES, RECEIPTS, REGISTRY
 from kinmart.sources.staging import Source, open_staging, read_table, read_tables
 
-MAX_BROADCAST_LEASES = 200_000
-
 
 def staged_rows(spark: SparkSession, source: Source, table: str = CUSTOMERS) -> DataFrame:
     """A staging table as a refresh sees it, once its required columns are checked."""
@@ -144,10 +142,8 @@ def receipts_with_leases(spark: SparkSession, source: Source) -> DataFrame:
     """
     receipts, leases = read_tables(spark, source, RECEIPTS, LEASES)
     recent = builders.counted_receipts(receipts)
+    # Spark broadcasts the leases if their bytes allow. Otherwise adaptive execution splits a hot lease's partition.
     listed = reusable(builders.lease_rows(leases))
-    # Beyond this size the join is shuffled, and adaptive execution splits the partition of a hot lease.
-    if listed.count() <= MAX_BROADCAST_LEASES:
-        listed = F.broadcast(listed)
     joined = join_on(recent, listed, builders.LEASE_KEY, "left", null_safe=True)
     return joined.select(*recent.columns, *builders.TENANT_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,5 +38,6 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> dict:
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        in_session = inheritable_thread_target(spark)
+        running = {item: pool.submit(copy_context().run, in_session(work), item) for item in items}
     return {item: future.result() for item, future in running.items()}

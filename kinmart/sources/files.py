@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_ROWS_PER_FILE = 4_000_000
 
 
-def write_parquet(rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+def write_parquet(
+    rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE, partition_by: str | None = None
+) -> None:
     """Write ``rows`` to a folder that must not exist yet, without the success marker that nothing here reads."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.option("maxRecordsPerFile", min(rows_per_file, MAX_ROWS_PER_FILE)).parquet(folder, compression="zstd")
+    writer = writer.option("maxRecordsPerFile", min(rows_per_file, MAX_ROWS_PER_FILE))
+    writer.parquet(folder, partitionBy=partition_by, compression="zstd")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -65,6 +68,12 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not create {folder}/{name}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder, which the caller must have made itself in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and give its path with the file system spelt out."""
     system, location = _resolve(spark, path)

@@ -9,7 +9,7 @@ from kinmart.session import concurrently
 from kinmart.sources import scratch
 from kinmart.sources.schemas import CROSSWALK, REGISTRY
 from kinmart.sources.staging import Staging
-from kinmart.sources.tables import KeyedTable, StoredTable
+from kinmart.sources.tables import KeyedTable, Layout, StoredTable
 
 CUSTOMER_DIMENSION = "d_clientes"
 TRANSACTION_FACT = "f_transacoes"
@@ -29,6 +29,12 @@ ACTIVITY_TABLES = {
 REPLACED_TABLES = (CUSTOMER_DIMENSION, *ACTIVITY_TABLES.values())
 MART_TABLES = (*REPLACED_TABLES, CROSSWALK)
 IDENTITY_STATE = (REGISTRY, CROSSWALK)
+# Decisions that outlast refreshes: the marks of erased ids, and the person id that replaces each retired one.
+ERASURES = "erasures"
+REDIRECTS = "userid_redirects"
+TRIAL_FOLDER = "trial"
+
+_KEYS = {CROSSWALK: "id", CUSTOMER_DIMENSION: "userid"}
 
 # Where a job publishes. None stands for a new folder in shared scratch space.
 Destination = str | PathLike | None
@@ -41,13 +47,19 @@ class Mart:
         self.spark = spark
         self.path = scratch.new_path(spark, "mart") if destination is None else str(destination).rstrip("/")
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, layout: Layout = Layout()) -> StoredTable:
         """The table called ``name``, which need not exist yet."""
-        return self.keyed_table(name, "id") if name == CROSSWALK else StoredTable(self.spark, f"{self.path}/{name}")
+        if name in _KEYS:
+            return self.keyed_table(name, _KEYS[name], layout=layout)
+        return StoredTable(self.spark, f"{self.path}/{name}", layout)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+    def keyed_table(self, name: str, *key: str, layout: Layout = Layout()) -> KeyedTable:
         """The table called ``name``, for upserts on ``key``."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", key)
+        return KeyedTable(self.spark, f"{self.path}/{name}", key, layout)
+
+    def trial(self) -> "Mart":
+        """The separate mart that rehearsals publish to."""
+        return Mart(self.spark, f"{self.path}/{TRIAL_FOLDER}")
 
     def adopt(self, staging: Staging, tables: Sequence[str] = IDENTITY_STATE) -> None:
         """Start from copies of the identity state that earlier runs left in the source. Saved state stays."""

@@ -9,6 +9,9 @@ WIFI_SESSIONS = "historico_acessos_individuais_wifi"
 WIFI_COUNTERS = "stg_agregacoes_acessos_individuais_wifi"
 SOURCE_TABLES = (CUSTOMERS, RECEIPTS, LEASES, INTERESTS, SIGNUPS, WIFI_SESSIONS, WIFI_COUNTERS)
 
+CUSTOMER_CHANGES = "customer_changes"
+ERASURE_REQUESTS = "erasure_requests"
+
 REGISTRY = "userid_registry"
 CROSSWALK = "d_userid"
 
@@ -39,10 +42,12 @@ SCHEMAS = {
     FIRST_NAMES: "first_name string, label string, forced string",
     EMAIL_RULES: "rule_no bigint, typo string, correction string",
     NUMBERING_PLAN: "country_code string, national_prefix string, national_length int",
+    ERASURE_REQUESTS: "id string, requested_at timestamp_ntz",
 }
+SCHEMAS[CUSTOMER_CHANGES] = f"{SCHEMAS[CUSTOMERS]}, batch_no int, deleted boolean"
 
 # Columns that only reports use: a refresh runs without them.
-_OPTIONAL_COLUMNS = {INTERESTS: ("criado",), SIGNUPS: ("cadastro", "origem")}
+_OPTIONAL_COLUMNS = {INTERESTS: ("criado",), SIGNUPS: ("cadastro", "origem"), ERASURE_REQUESTS: ("requested_at",)}
 
 
 def columns(table: str) -> list[str]:

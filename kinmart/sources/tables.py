@@ -2,21 +2,24 @@
 
 Overwriting a Parquet folder empties it first, so a failed job would destroy state that cannot be rebuilt,
 such as the id registry. Here each write goes to a new numbered folder (``v000007``) and counts only once
-a small commit file (``v000007.json``) names it. Nothing is ever deleted. One writer per table is assumed.
+a small commit file (``v000007.json``) names it. One writer per table is assumed.
+
+A table that is fed batch by batch can have Spark partition each write. A batch then reads, and now and then
+compacts, only the partitions that its rows fall in.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinmart.operators.rows import union_all
 from kinmart.sources import files
 from kinmart.sources.files import MAX_ROWS_PER_FILE
 
@@ -25,16 +28,27 @@ log = logging.getLogger(__name__)
 # The optional column that says what each row of an upsert does, and its values.
 ACTION = "_action"
 INSERT, OVERWRITE, DELETE = "insert", "overwrite", "delete"
-# A table spread over this many folders is rewritten as one, which keeps reads cheap.
+# A partition spread over more folders than this has its newest ones merged, which keeps reads cheap.
 MAX_FOLDERS = 32
 
 _ENTRY = re.compile(r"v(\d+)(\.json)?")
+_PARTITION = "stored_partition"
+# The names of the folders and commit files that this process has made in each table. It removes no others.
+_made: dict[str, set[str]] = defaultdict(set)
 
 
 class DamagedTableError(RuntimeError):
     """A stored table exists, but is not what was committed."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """``partition_by`` is SQL for a non-null whole number. With ``versions``, each write expires all but so many."""
+
+    partition_by: str | None = None
+    versions: int | None = None
+
+
 @dataclass(frozen=True)
 class _Commit:
     """The folders that make up a table, oldest first, each with its size in bytes."""
@@ -43,22 +57,33 @@ class _Commit:
     rows: dict[str, int]
     changes: dict[str, int]
     label: str | None
+    partition_by: str | None = None
+
+    def only(self, wanted: Callable[[str], bool]) -> "_Commit":
+        rows, changes = ({name: kind[name] for name in filter(wanted, kind)} for kind in (self.rows, self.changes))
+        return replace(self, rows=rows, changes=changes)
 
 
 def _schema(commit: _Commit) -> StructType:
     return StructType.fromJson(commit.schema).toNullable()
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 class StoredTable:
     """A table in a folder of its own.
 
     A write may carry a ``label``, such as a run name or batch number. Repeating the latest labelled write
-    does nothing, which makes restarts safe.
+    does nothing, which makes restarts safe. The partitioning of ``layout`` takes effect when the table is
+    created or replaced, and is stored with it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
         self.path = path
+        self.layout = layout
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -74,11 +99,14 @@ class StoredTable:
         commit = self._last_commit()
         return [f"{self.path}/{name}" for name in (*commit.rows, *commit.changes)] if commit else []
 
-    def read(self, default: DataFrame | None = None) -> DataFrame:
-        """The table as of now, or ``default`` if it is absent. Later writes don't affect the result."""
+    def read(self, default: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or ``default`` if it is absent. Later writes don't affect the result.
+
+        With ``near``, only the partitions that those rows would fall in.
+        """
         commit = self._last_commit()
         if commit is not None:
-            return self._contents(commit)
+            return self._contents(commit.only(self._touched(commit, near)))
         if default is None:
             raise FileNotFoundError(f"no table has been saved at {self.path}")
         return default
@@ -86,20 +114,70 @@ class StoredTable:
     def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
         """Make ``rows`` the whole table."""
         if label is None or label != self.label():
-            self._commit(_Commit(rows.schema.jsonValue(), self._write(rows, rows_per_file), {}, label))
+            self._rewrite(rows, label, rows_per_file)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, creating the table if it is absent."""
+    def replace_near(self, rows: DataFrame, near: DataFrame, label: str | None = None) -> None:
+        """Put ``rows`` in the place of what ``read(near=near)`` gives."""
         last = self._last_commit()
         if last is None:
             self.replace(rows, label)
         elif label is None or label != last.label:
-            added = self._write(rows.to(self._contents(last).schema))
-            self._commit_compactly(_Commit(last.schema, last.rows | added, {}, label))
+            is_touched = self._touched(last, near)
+            rest = last.only(lambda name: not is_touched(name))
+            added = self._write(rows.to(_schema(last)), last.partition_by)
+            self._commit(replace(rest, rows=rest.rows | added, label=label))
 
-    def _contents(self, commit: _Commit) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows``, creating the table if it is absent. Returns what this call has stored, as read back."""
+        last = self._last_commit()
+        if last is None:
+            self.replace(rows, label)
+            return self.read()
+        self._refuse_upserts(last)
+        if label is not None and label == last.label:
+            return self._scan({}, _schema(last))
+        added = self._write(rows.to(_schema(last)), last.partition_by)
+        self._commit_compactly(replace(last, rows=last.rows | added, label=label))
+        return self._scan(added, _schema(last))
+
+    def partition(self) -> None:
+        """Rewrite the table in its layout, if it was stored without partitions."""
+        last = self._last_commit()
+        if last and self.layout.partition_by and not last.partition_by:
+            self._rewrite(self._contents(last), last.label)
+
+    def expire(self, versions: int = 1) -> list[str]:
+        """Remove what this process has written and the latest ``versions`` don't use.
+
+        Returns the unused folders that earlier runs left, which are for their owner to remove.
+        """
+        used = self._remove_own_unused(versions)
+        stored = [entry[0] for entry in self._entries() if not entry[2]]
+        inner = [f"{name}/{part}" for name in stored if name in used for part in self._partitions_in(name)]
+        return [f"{self.path}/{name}" for name in (*stored, *inner) if name not in used]
+
+    def _remove_own_unused(self, versions: int) -> set[str]:
+        used = set([entry[0] for entry in self._entries() if entry[2]][-versions:])
+        for commit in map(self._read_commit, list(used)):
+            used.update(path for name in commit.rows | commit.changes for path in (name, name.partition("/")[0]))
+        for name in sorted(_made[self.path] - used, reverse=True):
+            files.remove(self.spark, f"{self.path}/{name}")
+        _made[self.path] &= used
+        return used
+
+    def _touched(self, commit: _Commit, near: DataFrame | None) -> Callable[[str], bool]:
+        if near is None or commit.partition_by is None:
+            return lambda name: True
+        # At most one row for each partition.
+        partitions = {str(number) for (number,) in near.selectExpr(commit.partition_by).distinct().collect()}
+        return lambda name: _partition_of(name) in partitions
+
+    def _refuse_upserts(self, commit: _Commit) -> None:
         if commit.changes:
             raise ValueError(f"{self.path} holds upserts; open it as a KeyedTable")
+
+    def _contents(self, commit: _Commit) -> DataFrame:
+        self._refuse_upserts(commit)
         return self._scan(commit.rows, _schema(commit))
 
     def _scan(self, folders: dict[str, int], schema: StructType) -> DataFrame:
@@ -115,76 +193,136 @@ class StoredTable:
             raise DamagedTableError(f"{self.path} is not a stored table: it holds {min(foreign)}")
         return sorted(entries.values(), key=lambda entry: int(entry[1]))
 
+    def _partitions_in(self, version: str) -> list[str]:
+        return [name for name in files.listing(self.spark, f"{self.path}/{version}") if _partition_of(name)]
+
     def _last_commit(self) -> _Commit | None:
         commits = [entry[0] for entry in self._entries() if entry[2]]
-        if not commits:
-            return None
+        return self._read_commit(commits[-1]) if commits else None
+
+    def _read_commit(self, name: str) -> _Commit:
         try:
-            return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/{commits[-1]}")))
+            return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/{name}")))
         except (ValueError, TypeError, Py4JJavaError) as error:
-            raise DamagedTableError(f"cannot read {self.path}/{commits[-1]}") from error
+            raise DamagedTableError(f"cannot read {self.path}/{name}") from error
 
-    def _write(self, rows: DataFrame, rows_per_file: int = MAX_ROWS_PER_FILE) -> dict[str, int]:
+    def _write(self, rows: DataFrame, partition_by: str | None, rows_per_file: int = MAX_ROWS_PER_FILE) -> dict:
         entries = self._entries()
-        name = f"v{int(entries[-1][1]) + 1 if entries else 1:06d}"
-        files.write_parquet(rows, f"{self.path}/{name}", rows_per_file)
-        return {name: files.total_bytes(self.spark, f"{self.path}/{name}")}
+        version = f"v{int(entries[-1][1]) + 1 if entries else 1:06d}"
+        _made[self.path].add(version)
+        if partition_by:
+            rows = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        files.write_parquet(rows, f"{self.path}/{version}", rows_per_file, _PARTITION if partition_by else None)
+        names = [f"{version}/{part}" for part in self._partitions_in(version)] if partition_by else [version]
+        _made[self.path].update(names)
+        return {name: files.total_bytes(self.spark, f"{self.path}/{name}") for name in names}
+
+    def _rewrite(self, rows: DataFrame, label: str | None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+        written = self._write(rows, self.layout.partition_by, rows_per_file)
+        self._commit(_Commit(rows.schema.jsonValue(), written, {}, label, self.layout.partition_by))
 
     def _commit_compactly(self, commit: _Commit) -> None:
-        if len(commit.rows) + len(commit.changes) > MAX_FOLDERS:
-            self.replace(self._contents(commit), commit.label)
-        else:
-            self._commit(commit)
+        """Commit, and then merge the newest folders of each partition that has too many.
+
+        A merge takes in an older folder only if it at least doubles it, so a row is rewritten a logarithmic number
+        of times.
+        """
+        self._commit(commit)
+        sizes, by_partition, merging, complete = commit.rows | commit.changes, defaultdict(list), set(), set()
+        for name in sizes:
+            by_partition[_partition_of(name)].append(name)
+        for partition, names in by_partition.items():
+            if len(names) > MAX_FOLDERS:
+                taken = [names.pop(), names.pop()]
+                while names and sizes[names[-1]] <= sum(map(sizes.get, taken)):
+                    taken.append(names.pop())
+                merging.update(taken)
+                complete.update([] if names else [partition])
+        if merging:
+            rest = commit.only(lambda name: name not in merging)
+            self._commit(self._with_merged(rest, commit.only(merging.__contains__), complete))
+
+    def _with_merged(self, rest: _Commit, merging: _Commit, complete: Collection[str]) -> _Commit:
+        return replace(rest, rows=rest.rows | self._write(self._contents(merging), rest.partition_by))
 
     def _commit(self, commit: _Commit) -> None:
-        newest = [*commit.rows, *commit.changes][-1]
-        files.publish_text(self.spark, self.path, f"{newest}.json", json.dumps(asdict(commit)))
-        log.info("committed %s/%s", self.path, newest)
+        # The number of the folder just written. A partitioned write of no rows need not have left one.
+        name = f"v{max((int(entry[1]) + bool(entry[2]) for entry in self._entries()), default=1):06d}.json"
+        files.publish_text(self.spark, self.path, name, json.dumps(asdict(commit)))
+        _made[self.path].add(name)
+        log.info("committed %s/%s", self.path, name)
+        if self.layout.versions:
+            # A compaction is a commit of its own, and must not cost the version that it was made from.
+            self._remove_own_unused(self.layout.versions + 1)
 
 
 class KeyedTable(StoredTable):
-    """A stored table with one row per ``key``, in which null is a key value like any other."""
+    """A stored table with one row per ``key``, in which null is a key value like any other.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
+    Its partitions, if any, must follow from the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], layout: Layout = Layout()):
+        super().__init__(spark, path, layout)
         self.key = list(key)
 
-    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_some(self, narrow: Callable[[DataFrame], DataFrame], near: DataFrame | None = None) -> DataFrame:
         """``narrow`` applied to the table, which must exist; it may select rows by their key columns only.
 
         It runs before upserts are laid over older rows, so that the rest of the table is never shuffled.
         """
-        return self._contents(self._last_commit(), narrow)
+        commit = self._last_commit()
+        return self._contents(commit.only(self._touched(commit, near)), narrow)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or overwrite the keys in ``rows``, which has one row for each, and keep the others.
 
-        Only ``rows`` are written. An ``ACTION`` column may say more about each: ``DELETE`` removes its key,
-        and ``INSERT`` promises that the key is not in the table, which spares every reader the search for it.
+        Only ``rows`` are written, and they are returned as read back. An ``ACTION`` column may say more about each:
+        ``DELETE`` removes its key, and ``INSERT`` promises that the key is not in the table, which spares every
+        reader the search for it.
         """
         if ACTION not in rows.columns:
             rows = rows.withColumn(ACTION, F.lit(OVERWRITE))
         last = self._last_commit()
         if last is None:
             self.replace(rows.where(F.col(ACTION) != DELETE).drop(ACTION), label)
-        elif label is None or label != last.label:
-            changed = self._write(rows.to(_schema(last).add(ACTION, "string")))
-            self._commit_compactly(_Commit(last.schema, last.rows, last.changes | changed, label))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+            return self.read().withColumn(ACTION, F.lit(INSERT))
+        schema, changed = _schema(last).add(ACTION, "string"), {}
+        if label is None or label != last.label:
+            changed = self._write(rows.to(schema), last.partition_by)
+            self._commit_compactly(replace(last, changes=last.changes | changed, label=label))
+        return self._scan(changed, schema)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``, none of whose keys is in the table."""
-        self.upsert(rows.withColumn(ACTION, F.lit(INSERT)), label)
+        return self.upsert(rows.withColumn(ACTION, F.lit(INSERT)), label).drop(ACTION)
+
+    def _versions(self, commit: _Commit) -> tuple[DataFrame, DataFrame]:
+        """The first rows and the later changes, each with its action and the ``_turn`` on which it was written."""
+        base = self._scan(commit.rows, _schema(commit)).withColumns({ACTION: F.lit(INSERT), "_turn": F.lit(0)})
+        from_version = F.substring_index("_metadata.file_path", "/", -3 if commit.partition_by else -2)
+        turn = F.substr(F.substring_index(from_version, "/", 1), F.lit(2)).cast("int")
+        return base, self._scan(commit.changes, _schema(commit).add(ACTION, "string")).withColumn("_turn", turn)
 
     def _contents(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        base = self._scan(commit.rows, _schema(commit))
         if not commit.changes:
-            return narrow(base)
-        changes = union_all(
-            self._scan({name: size}, _schema(commit).add(ACTION, "string")).withColumn("_turn", F.lit(turn))
-            for turn, (name, size) in enumerate(commit.changes.items(), start=1)
-        )
-        written = changes.where(F.col(ACTION) != DELETE).drop(ACTION)
-        versions = narrow(base.withColumn("_turn", F.lit(0)).unionByName(written)).alias("old")
+            return narrow(self._scan(commit.rows, _schema(commit)))
+        base, changes = self._versions(commit)
+        versions = narrow(base.unionByName(changes.where(F.col(ACTION) != DELETE)).drop(ACTION)).alias("old")
         overrides = narrow(changes.where(F.col(ACTION) != INSERT)).alias("new")
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
         return versions.join(overrides, [*same_key, F.col("old._turn") < F.col("new._turn")], "left_anti").drop("_turn")
+
+    def _with_merged(self, rest: _Commit, merging: _Commit, complete: Collection[str]) -> _Commit:
+        """Each key's last change stands for all. In a ``complete`` merge there is nothing older for it to override."""
+        base, changes = self._versions(merging)
+        history, action = Window.partitionBy(*self.key), F.col(ACTION)
+        is_complete = F.expr(merging.partition_by or "''").cast("string").isin(list(complete))
+        marks = {
+            "_last": F.col("_turn") == F.max("_turn").over(history),
+            "_new": is_complete | (F.min_by(action, "_turn").over(history) == INSERT),
+        }
+        latest = base.unionByName(changes).withColumns(marks).where("_last").where(~F.col("_new") | (action != DELETE))
+        net = F.when(F.col("_new"), INSERT).when(action == DELETE, DELETE).otherwise(OVERWRITE)
+        merged = self._write(latest.withColumn(ACTION, net).drop("_turn", *marks), rest.partition_by)
+        return replace(rest, changes=rest.changes | merged)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinmart.operators.fill import with_contact_key
-from kinmart.operators.identity import is_identifiable, new_entries, newest_record_first, with_userid
+from kinmart.operators.identity import is_identifiable, newest_record_first, with_userid
 from kinmart.operators.rows import union_all
 from kinmart.operators.skew import reusable
 from kinmart.plans.builders import is_recent
+from kinmart.plans.refresh import admitted_entries
 from kinmart.session import concurrently
 from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import CUSTOMERS, REGISTRY, SIGNUPS
 from kinmart.sources.staging import Source, empty_registry, open_staging
-from kinmart.streaming.feeds import Trigger, for_each_batch, merge_first, replayed
+from kinmart.streaming.feeds import Trigger, by_key_range, for_each_batch, merge_first, replayed
 
 LATEST_RECORDS = "live_clientes"
 SEEN_REGISTRY = "live_userid"
@@ -34,10 +35,12 @@ def maintain_registry(records: DataFrame, mart: Mart, trigger: Trigger = None) -
     A record counts with its own values only. Saved entries are never touched, so a batch that is delivered
     again adds nothing.
     """
-    saved = mart.table(REGISTRY)
+    saved = mart.table(REGISTRY, by_key_range(mart.spark, "id"))
+    saved.partition()
 
     def register(batch: DataFrame, label: str) -> None:
-        saved.append(new_entries(with_contact_key(batch), saved.read(default=empty_registry(mart.spark))), label)
+        known = saved.read(default=empty_registry(mart.spark), near=batch)
+        saved.append(admitted_entries(with_contact_key(batch), known, mart), label)
 
     return for_each_batch(records, mart, "registry", register, trigger)
 
@@ -55,7 +58,7 @@ def maintain_latest_records(
     records: DataFrame, registry: DataFrame, mart: Mart, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep each registered person's newest record. An older one that arrives later never replaces it."""
-    table = mart.keyed_table(LATEST_RECORDS, "userid")
+    table = mart.keyed_table(LATEST_RECORDS, "userid", layout=by_key_range(mart.spark, "userid"))
 
     def merge(batch: DataFrame, label: str) -> None:
         counted = with_userid(batch.where(is_identifiable() & is_recent()), registry)
@@ -76,19 +79,19 @@ def maintain_signups(signups: DataFrame, entries: DataFrame, mart: Mart, trigger
 
     Until then it waits in a table of its own, however long. One without an id is rejected at once.
     """
-    registry = mart.table(SEEN_REGISTRY)
-    released, waiting, rejected = map(mart.table, SIGNUP_TABLES.values())
+    names, by_id = (SEEN_REGISTRY, *SIGNUP_TABLES.values()), by_key_range(mart.spark, "id")
+    registry, released, waiting, rejected = (mart.table(name, by_id) for name in names)
 
     def release(batch: DataFrame, label: str) -> None:
         has_userid, has_id = F.col("userid").isNotNull(), F.col("id").isNotNull()
         new_ids, arrived = batch.where(has_userid).select("id", "userid"), batch.where(~has_userid).drop("userid")
         registry.append(new_ids, label)
-        candidates = waiting.read(default=arrived.limit(0)).unionByName(arrived.where(has_id))
-        matched = reusable(with_userid(candidates, registry.read(), keep_unresolved=True))
+        candidates = waiting.read(default=arrived.limit(0), near=batch).unionByName(arrived.where(has_id))
+        matched = reusable(with_userid(candidates, registry.read(near=candidates), keep_unresolved=True))
         settled = {released: matched.where(has_userid), rejected: arrived.where(~has_id)}
         concurrently(mart.spark, lambda table: table.append(settled[table], label), settled)
         # Last of all, so that a batch delivered again finds the same rows waiting as the first time.
-        waiting.replace(matched.where(~has_userid).drop("userid"), label)
+        waiting.replace_near(matched.where(~has_userid).drop("userid"), batch, label)
 
     return for_each_batch(union_all([signups, entries]), mart, "signups", release, trigger)
 

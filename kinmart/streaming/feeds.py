@@ -2,7 +2,8 @@
 
 No job may drop a row for being late, so none uses a watermark, and without one Spark's state store would
 grow for ever. Instead each batch is merged into stored tables by the same skew-safe operators as in the
-batch jobs, and writes only what it changes.
+batch jobs. The tables are partitioned, so a batch reads only the partitions that its rows fall in, however
+late one of them is, and writes only what it changes. A running job expires its own older versions.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,16 +15,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinmart.operators.rows import join_on, keep_first
 from kinmart.operators.skew import reusable
+from kinmart.session import shuffle_partitions
 from kinmart.sources import schemas, scratch
 from kinmart.sources.mart import Mart
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Staging
-from kinmart.sources.tables import ACTION, INSERT, OVERWRITE, KeyedTable
+from kinmart.sources.tables import ACTION, INSERT, OVERWRITE, KeyedTable, Layout
 
 # Arguments for ``DataStreamWriter.trigger``. None takes what has arrived so far and then stops.
 Trigger = Mapping[str, str | bool] | None
 
 REPLAY_BATCHES = 3
+# A reader of a live table has this many batches' time before the files of its version may go.
+KEPT_VERSIONS = 10
+
+
+def by_period(time: str, months: int = 1) -> Layout:
+    """The layout of a live table that is looked up by time."""
+    return Layout(f"(year({time}) * 12 + month({time}) - 1) div {months}", KEPT_VERSIONS)
+
+
+def by_key_range(spark: SparkSession, key: str) -> Layout:
+    """The layout of a live table that is looked up by a text key, in as many partitions as the session shuffles to.
+
+    Keys that differ only in their last four characters stay together, so a batch of serial numbers touches few.
+    """
+    return Layout(f"pmod(xxhash64(left({key}, length({key}) - 4)), {shuffle_partitions(spark)})", KEPT_VERSIONS)
 
 
 def arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,7 +89,8 @@ def merge_first(table: KeyedTable, arrivals: DataFrame, order: Sequence[Column],
         table.replace(keep_first(arrivals, table.key, order), label)
         return
     keys = reusable(arrivals.select(table.key).distinct())
-    holders = materialize(table.read_some(lambda rows: join_on(rows, keys, table.key, "left_semi", null_safe=True)))
+    holders = table.read_some(lambda rows: join_on(rows, keys, table.key, "left_semi", null_safe=True), near=keys)
+    holders = materialize(holders)
     contest = holders.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
     winners = keep_first(contest, table.key, [*order, F.asc("_new")]).where("_new").drop("_new")
     held = holders.select(*table.key, F.lit(OVERWRITE).alias(ACTION))

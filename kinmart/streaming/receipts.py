@@ -9,7 +9,7 @@ from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import LEASES, RECEIPTS, REGISTRY
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
-from kinmart.streaming.feeds import Trigger, for_each_batch, merge_first, replayed
+from kinmart.streaming.feeds import Trigger, by_key_range, for_each_batch, merge_first, replayed
 
 LIVE_FACT = "live_transacoes"
 
@@ -22,7 +22,7 @@ def maintain_transactions(
     A version that arrives later but sorts first replaces the stored one. That order involves the buyer's
     source id, so the table keeps ``id`` beside the fact's columns.
     """
-    fact = mart.keyed_table(LIVE_FACT, "transacaoid")
+    fact = mart.keyed_table(LIVE_FACT, "transacaoid", layout=by_key_range(mart.spark, "transacaoid"))
     tenants = materialize(builders.tenants(leases))
 
     def merge(batch: DataFrame, label: str) -> None:

@@ -12,34 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from kinmart.functions.times import hour_start
 from kinmart.operators.rows import join_on
 from kinmart.operators.sessions import PRESENCE_KEY, VISIT_GAP, as_visits, located_sessions, stitch_visits
-from kinmart.operators.skew import is_small, lookup, reusable
+from kinmart.operators.skew import lookup, reusable
 from kinmart.sources import schemas
 from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import REGISTRY, WIFI_SESSIONS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
-from kinmart.sources.tables import ACTION, DELETE, INSERT, OVERWRITE, KeyedTable, StoredTable
-from kinmart.streaming.feeds import Trigger, for_each_batch, replayed
+from kinmart.sources.tables import ACTION, DELETE, INSERT, OVERWRITE, KeyedTable
+from kinmart.streaming.feeds import Trigger, by_key_range, by_period, for_each_batch, replayed
 
 HOUR_KEY = ("empreendimento", "hour_start")
 
 
 def traffic_table(mart: Mart) -> KeyedTable:
     """The sessions and people per venue and hour."""
-    return mart.keyed_table("live_wifi_traffic", *HOUR_KEY)
+    return mart.keyed_table("live_wifi_traffic", *HOUR_KEY, layout=by_period("hour_start", months=12))
 
 
 def visit_table(mart: Mart) -> KeyedTable:
     """Each person's visits to each venue."""
-    return mart.keyed_table("live_wifi_visits", *PRESENCE_KEY, "visit_start")
-
-
-def _seen_since(seen: StoredTable, arrived: DataFrame) -> DataFrame:
-    """The stored sessions, less those from hours before any that ``arrived``: their files are skipped unread."""
-    stored = seen.read(default=arrived.limit(0))
-    if is_small(stored):
-        return stored
-    return stored.where(F.col("started") >= arrived.agg(hour_start(F.min("started"))).scalar())
+    return mart.keyed_table("live_wifi_visits", *PRESENCE_KEY, "visit_start", layout=by_key_range(mart.spark, "userid"))
 
 
 def _unseen(sessions: DataFrame, seen: DataFrame) -> DataFrame:
@@ -49,13 +41,13 @@ def _unseen(sessions: DataFrame, seen: DataFrame) -> DataFrame:
 
 def maintain_traffic(log: DataFrame, registry: DataFrame, mart: Mart, trigger: Trigger = None) -> StreamingQuery:
     """Count anew, with each batch, the hours in which its sessions started; the other hours stay."""
-    traffic, seen = traffic_table(mart), mart.table("live_wifi_traffic_sessions")
+    traffic, seen = traffic_table(mart), mart.table("live_wifi_traffic_sessions", by_period("started"))
 
     def recount(batch: DataFrame, label: str) -> None:
         sessions = located_sessions(batch, registry, keep_unresolved=True).distinct()
         arrived = materialize(sessions.withColumn("hour_start", hour_start(F.col("started"))))
         hours = arrived.select(*HOUR_KEY).distinct()
-        earlier = reusable(lookup(_seen_since(seen, arrived), hours, HOUR_KEY, "left_semi"))
+        earlier = reusable(lookup(seen.read(default=arrived.limit(0), near=arrived), hours, HOUR_KEY, "left_semi"))
         fresh = _unseen(arrived, earlier)
         figures = (
             earlier.withColumn("_earlier", F.lit(True))
@@ -85,11 +77,11 @@ def maintain_visits(
     log: DataFrame, registry: DataFrame, mart: Mart, trigger: Trigger = None, gap: timedelta = VISIT_GAP
 ) -> StreamingQuery:
     """Stitch each batch's new sessions to the stored visits near them. A late one may join two visits."""
-    visits, seen = visit_table(mart), mart.table("live_wifi_visit_sessions")
+    visits, seen = visit_table(mart), mart.table("live_wifi_visit_sessions", by_period("started"))
 
     def stitch(batch: DataFrame, label: str) -> None:
         arrived = reusable(located_sessions(batch, registry).distinct())
-        fresh = materialize(_unseen(arrived, _seen_since(seen, arrived)))
+        fresh = materialize(_unseen(arrived, seen.read(default=arrived.limit(0), near=arrived)))
         pieces = as_visits(fresh)
         visits.upsert(_visit_changes(visits, pieces, gap) if visits.exists() else stitch_visits(pieces, gap), label)
         # Last, so that a batch delivered again finds the same sessions new as the first time.
@@ -104,7 +96,7 @@ def _visit_changes(visits: KeyedTable, pieces: DataFrame, gap: timedelta) -> Dat
     reach = pieces.groupBy(*PRESENCE_KEY).agg(
         (F.min(start) - F.lit(gap)).alias("_after"), (F.max(end) + F.lit(gap)).alias("_before")
     )
-    same_place = visits.read_some(lambda rows: lookup(rows, reach, PRESENCE_KEY))
+    same_place = visits.read_some(lambda rows: lookup(rows, reach, PRESENCE_KEY), near=pieces)
     near = materialize(same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns))
     stitched = stitch_visits(near.unionByName(pieces), gap)
     # A stored visit that now starts earlier, or has merged into another, no longer exists under its key.

@@ -22,10 +22,12 @@ HOT_VALUES = {
     schemas.WIFI_SESSIONS: [{"id": 1, "empreendimento": "UE01"}],
     schemas.WIFI_COUNTERS: [{"id": 1}],
     schemas.REGISTRY: [{"userid": "f" * 20}],
+    schemas.CUSTOMER_CHANGES: [{"email": "nobody@shop.example", "nome": "Cliente Anônimo"}],
 }
 EDGE_IDS = [f"{system}-{n}" for system in ("WIFI", "APP", "app") for n in range(25)]
 EDGE_IDS += ["", "-", "X", "WIFI--1", "APP-1 ", "🌸-1"]
 EDGE_ROWS = {schemas.RECEIPTS: 2_000, schemas.WIFI_SESSIONS: 1_000, schemas.LEASES: 30}
+EDGE_ROWS |= {schemas.CUSTOMER_CHANGES: 24, schemas.ERASURE_REQUESTS: 16}
 
 
 def messy_copy(source: str, target: Path) -> str:
@@ -92,7 +94,10 @@ def _edge_values(source: str) -> dict[str, dict[str, list]]:
             *(accounts, venues, texts, times, [0, 1, -3, 5, 2**40], [0, 1], [0, 2]),
             *([0.0, 1.5, -2.0, float("nan")], [True, False]),
         ],
+        schemas.ERASURE_REQUESTS: [EDGE_IDS, times],
     }
+    changed_ids = EDGE_IDS + [f"NEW-{n}" for n in range(40)]
+    columns[schemas.CUSTOMER_CHANGES] = [changed_ids, *columns[schemas.CUSTOMERS][1:], [1, 2, 3], [True, False, False]]
     return {name: dict(zip(schemas.columns(name), values, strict=True)) for name, values in columns.items()}
 
 
@@ -107,6 +112,8 @@ def edge_cases(source: str, target: Path) -> str:
         ]
         near_copies = [row | {chance.choice(list(values)): None} for row in chance.sample(rows, len(rows) // 4)]
         tables[name] = rows + near_copies + chance.sample(rows, len(rows) // 8)
+    for change in tables[schemas.CUSTOMER_CHANGES]:
+        change["batch_no"] = change["batch_no"] or 1
     for name in (schemas.REGISTRY, schemas.CROSSWALK):
         known = chance.sample(EDGE_IDS, len(EDGE_IDS) * 3 // 4)
         tables[name] = [{"id": source_id, "userid": f"{chance.randrange(45):020x}"} for source_id in known]

@@ -9,14 +9,20 @@ from kinmart.plans import (
     brands_sql,
     cleansing,
     cleansing_sql,
+    corrections,
+    corrections_sql,
     extracts,
     extracts_sql,
     identity,
     identity_sql,
+    incremental,
+    incremental_sql,
     marketing,
     marketing_sql,
     mart,
     mart_sql,
+    reconciliation,
+    reconciliation_sql,
     repairs,
     repairs_sql,
     steps,
@@ -42,6 +48,10 @@ STATEMENTS = {
     mart.mart_user_ids: mart_sql.UPSERTED_CROSSWALK,
     mart.mart_first_load: mart_sql.FIRST_LOAD_ROWS_PER_USER,
     mart.mart_next_refresh: mart_sql.DIMENSION_CHANGES,
+    incremental.incremental_customers: incremental_sql.CHANGED_DIMENSION,
+    corrections.erase_people: corrections_sql.ERASURE_COUNTS,
+    corrections.apply_user_merges: corrections_sql.MERGED_USERS,
+    reconciliation.reconcile_transactions: reconciliation_sql.RECEIPT_OUTCOMES,
     extracts.export_recent_records: extracts_sql.NUMBERED_RECENT_RECORDS,
     cleansing.fill_tax_id: cleansing_sql.FILLED_TAX_IDS,
     cleansing.fill_attributes: cleansing_sql.FILLED_ATTRIBUTES,

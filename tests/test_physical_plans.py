@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinmart.operators.fill import spread_tax_ids
 from kinmart.operators.identity import new_entries
 from kinmart.plans import builders, cleansing
+from kinmart.sources import files
 from kinmart.sources.schemas import CUSTOMERS, RECEIPTS, REGISTRY
 from kinmart.sources.staging import read_tables
 from tests.support import physical_plan
@@ -51,3 +53,13 @@ def test_a_large_registry_is_broadcast_only_in_its_hot_entries(spark, messy, as_
     plan = physical_plan(builders.resolved_receipts(*read_tables(spark, messy, RECEIPTS, REGISTRY)))
     ordinary, broadcast = plan.split("BroadcastExchange")
     assert "SortMergeJoin" in ordinary and "xxhash64(id" in broadcast
+
+
+def test_attributes_are_filled_once_in_spite_of_a_hot_id(spark, messy, as_if_large, monkeypatch):
+    plans, write = [], files.write_parquet
+    monkeypatch.setattr(files, "write_parquet", lambda rows, to: plans.append(physical_plan(rows)) or write(rows, to))
+    records, registry = read_tables(spark, messy, CUSTOMERS, REGISTRY)
+    hot = records.withColumn("id", F.when(F.hash("id") % 3 == 0, "PDV-1").otherwise(F.col("id")))
+    plan = physical_plan(builders.surviving_records(hot, registry))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "lead(" not in plan
+    assert sum("lead(nome" in written for written in plans) == 1

@@ -2,15 +2,17 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kinmart.plans import mart as jobs
+from kinmart.plans import mart_sql
 from kinmart.sources import schemas
 from kinmart.sources.mart import MART_TABLES, Mart
 from kinmart.sources.staging import MissingInputError, open_staging
 from kinmart.sources.tables import DamagedTableError
-from tests.support import assert_same_rows, at, query, rows_of, staging_of
+from tests.support import assert_same_rows, at, query, rows_of, staging_of, table
 
 ANA, BIA, JOAO = "f6e0a1e2ac41945a9aa7", "0150cdd9d3be76fbd280", "9b871512327c09ce91dd"
 NAMELESS, MARIA, LATER_BIA = "7f227a386798a99b4dff", "556d7dc3a115356350f1", "3538a1ef2e113da64249"
@@ -154,3 +156,46 @@ def test_a_trial_repeats_and_leaves_production_alone(spark, tiny, tmp_path):
     jobs.mart_trial_run(spark, tiny, tmp_path, size=200)
     for name, rows in contents(trial).items():
         assert_same_rows(rows, tables[name])
+
+
+@pytest.mark.parametrize("job", [jobs.mart_customers, jobs.mart_transactions, jobs.mart_interests, jobs.mart_signups])
+def test_trying_one_table_on_all_of_its_rows_is_exact_and_writes_only_the_trial(spark, tmp_path, job):
+    entries = table(spark, schemas.REGISTRY, [{"id": id_, "userid": userid} for id_, userid in REGISTRY.items()])
+    source = worked_case(spark).replacing({schemas.REGISTRY: entries})
+    assert_same_rows(job(spark, source, tmp_path, trial=True), rows_of(job(spark, source)))
+    assert [path.name for path in tmp_path.iterdir()] == ["trial"] and len(list(tmp_path.glob("trial/*"))) == 1
+
+
+def test_a_tried_table_is_a_repeatable_sample_of_its_own_input(spark, tiny):
+    source = open_staging(spark, tiny).replacing({schemas.CUSTOMERS: None, schemas.INTERESTS: None})
+    first = rows_of(jobs.trial_one_table(spark, source, size=300))
+    assert 200 < len(first) <= 300
+    assert_same_rows(jobs.trial_one_table(spark, source, size=300), first)
+    with pytest.raises(ValueError, match="d_userid cannot be tried"):
+        jobs.trial_one_table(spark, source, table="d_userid")
+
+
+def test_the_export_has_wider_readers_and_runs_newest_first(spark):
+    typed = [("+44 20 7946 0958", "March 4, 1990"), ("190", "19900304"), ("(11) 98765-4321", "03/04/2010")]
+    typed += [("none", "31/31/1990")]
+    records = [
+        (f"APP-{n}", f"{n}", None, born, None, None, phone, None, at(f"202{n}-01-01"))
+        for n, (phone, born) in enumerate(typed)
+    ]
+    export = jobs.export_customer_dimension(spark, worked_case(spark, records))
+    expected = [
+        (1, None, None, "desconhecido"),
+        (2, "5511987654321", date(2010, 4, 3), "< 18"),
+        (3, None, date(1990, 3, 4), "30 a 39"),
+        (4, "442079460958", date(1990, 3, 4), "30 a 39"),
+    ]
+    assert_same_rows(export.select("row_no", "telefone", "nascimento", "faixa_etaria"), expected)
+
+
+def test_the_export_only_fills_the_dimension_and_its_files_are_in_order(spark, messy, tmp_path):
+    jobs.export_customer_dimension(spark, messy, tmp_path)
+    exported = [row for file in sorted(tmp_path.glob("*export/*/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    strict = query(messy, f"{mart_sql.CUSTOMER_DIMENSION} ORDER BY atualizado DESC, userid").fetchall()
+    assert [row.pop("row_no") for row in exported] == list(range(1, len(strict) + 1))
+    for wide, narrow in zip(exported, strict):
+        assert all(old in (new, None, "desconhecido") for new, old in zip(wide.values(), narrow, strict=True))

@@ -129,3 +129,17 @@ def test_a_stop_within_a_batch_changes_no_result(spark, messy, tmp_path, monkeyp
         patch.setattr(StoredTable, "_commit", commit_and_stop)
         job(spark, messy, tmp_path)
     assert_matches_sql(job(spark, messy, tmp_path), messy, statement)
+
+
+def test_a_late_session_costs_only_its_own_month(spark, tmp_path, mart, registry, monkeypatch):
+    def deliver(*months):
+        feed.deliver(*({"id": 1, "empreendimento": "V", "started": at(f"2024-{month}")} for month in months))
+        wifi.maintain_traffic(feed.stream(), registry, mart).awaitTermination()
+
+    feed, scan, scanned = Feed(spark, tmp_path, schemas.WIFI_SESSIONS), StoredTable._scan, []
+    deliver(*(f"{month:02d}-01" for month in range(1, 13)))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", lambda self, *what: scanned.extend(what[0]) or scan(self, *what))
+        deliver("01-01 00:30", "12-02")
+    assert len({folder for folder in scanned if folder.startswith("v000001")}) == 2
+    assert_same_rows(wifi.traffic_table(mart).read().groupBy("sessions").count(), [(1, 12), (2, 1)])

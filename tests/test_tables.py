@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinmart.operators.rows import literal_table
 from kinmart.sources import files, scratch, tables
-from kinmart.sources.tables import ACTION, DELETE, INSERT, DamagedTableError, KeyedTable, StoredTable
+from kinmart.sources.tables import ACTION, DELETE, INSERT, OVERWRITE, DamagedTableError, KeyedTable, Layout, StoredTable
 from tests.support import assert_same_rows, session_settings
 
 
@@ -110,3 +110,31 @@ def test_short_lived_scratch_goes_and_other_scratch_stays(spark):
         assert files.exists(spark, brief)
     assert not files.exists(spark, brief)
     assert lasting.count() == 3
+
+
+def test_many_batches_touch_only_their_partition_and_storage_stays_bounded(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 8)
+    table = KeyedTable(spark, str(tmp_path), ["key"], Layout("length(key)", versions=2))
+    table.upsert(pairs(("untouched", 0), *((f"{n:04d}", n) for n in range(5_000))))
+    (untouched,) = (folder for folder in table.folders() if folder.endswith("=9"))
+    first, files_held = table.folders(), []
+    for batch in range(66):
+        rows = pairs(("0000", batch), (f"{batch + 1:04d}", None))
+        table.upsert(rows.withColumn(ACTION, F.when(F.isnull("value"), DELETE).otherwise(OVERWRITE)), str(batch))
+        files_held.append(len([*tmp_path.rglob("*.parquet"), *tmp_path.glob("*.json")]))
+    assert not any(untouched in file for file in table.read(near=rows).inputFiles())
+    assert set(first) <= set(table.folders()) and max(files_held[30:]) <= max(files_held[:30]) < 20
+    assert_same_rows(table.read(), [("untouched", 0), ("0000", 65), *((f"{n:04d}", n) for n in range(67, 5_000))])
+
+
+def test_appends_and_replacements_by_partition(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    StoredTable(spark, str(tmp_path)).replace(pairs(("a", 0), ("bb", 0)))
+    StoredTable(spark, str(tmp_path), Layout("length(key)")).partition()
+    table = StoredTable(spark, str(tmp_path))
+    for rows in ([("c", 1)], [], [("c", 1)], [("dd", 2)]):
+        assert_same_rows(table.append(pairs(*rows)), rows)
+    assert_same_rows(table.read(near=pairs(("z", 9))), [("a", 0), ("c", 1), ("c", 1)])
+    table.replace_near(pairs(), pairs(("zz", 9)))
+    assert_same_rows(table.read(), [("a", 0), ("c", 1), ("c", 1)])
+    assert len(table.folders()) == 1
