@@ -1,11 +1,13 @@
 """The registry's legacy format: JSON files, each one object that maps source ids to person ids."""
 
+from itertools import product
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.sources import files
+from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import empty_registry
 from kinmart.sources.tables import DamagedTableError
 
@@ -15,26 +17,51 @@ ENTRIES_PER_FILE = 20_000
 _STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
 _MEMBER = f"{_STRING}:{_STRING}"
 _OBJECT_OF_STRINGS = rf"\A\s*+\{{(?:{_MEMBER}(?:,{_MEMBER})*+|\s*+)\}}\s*+\z"
+# What the legacy system writes between one member's value and the next one's name.
+_BETWEEN_MEMBERS = '", "'
+
+
+def _is_object(text: Column) -> Column:
+    return F.is_valid_utf8(text) & text.rlike(_OBJECT_OF_STRINGS)
+
+
+def _objects(spark: SparkSession, path: str) -> DataFrame:
+    """The files' members as many small ``json`` objects, so that tasks can share one large file.
+
+    A file is cut wherever that separator stands, and each cut is closed again. If the separator was inside a string,
+    or the file is damaged, the pieces don't fit, and only then does one task have to look at the whole file.
+    """
+    text, file = F.col("value"), F.col("_metadata.file_path")
+
+    def closed(opens: bool, closes: bool) -> Column:
+        json = F.concat(F.lit("" if opens else '{"'), text, F.lit("" if closes else '"}'))
+        ends = F.lit(opens).alias("opens"), F.lit(closes).alias("closes")
+        return F.when(_is_object(json), F.struct(json.alias("json"), *ends))
+
+    piece = F.coalesce(*(closed(*ends) for ends in product((False, True), repeat=2))).alias("piece")
+    cut = spark.read.option("ignoreCorruptFiles", False).text(path, lineSep=_BETWEEN_MEMBERS)
+    pieces = materialize(cut.select(file.alias("file"), piece)).select("file", "piece.*")
+    fits = (F.count("json") == F.count("*")) & (F.count_if("opens") == 1) & (F.count_if("closes") == 1)
+    # At most one row for each file.
+    misfits = [row.file for row in pieces.groupBy("file").agg(fits.alias("fits")).where(~F.col("fits")).collect()]
+    whole = spark.read.option("ignoreCorruptFiles", False).text(path, wholetext=True).where(file.isin(misfits))
+    checked = F.when(_is_object(text), text).otherwise(F.raise_error(F.concat(F.lit("damaged registry file "), file)))
+    return pieces.where(~F.col("file").isin(misfits)).select("json").union(whole.select(checked))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """``id`` and ``userid`` from a legacy file or a folder of them. No file means no entries.
 
-    Files are parsed in parallel, each by one task. A damaged file, or an id with two person ids, makes any
-    job on the result fail: a registry with entries silently missing would hand out new ids to known people.
+    A damaged file, or an id with two person ids, makes any job on the result fail: a registry with entries
+    silently missing would hand out new ids to known people.
     """
     sizes = files.listing(spark, path)
     if not sizes:
         return empty_registry(spark)
     if empty := [name for name, size in sizes.items() if size == 0]:
         raise DamagedTableError(f"registry file {min(empty)} in {path} is empty")
-    text = F.col("value")
-    intact = F.is_valid_utf8(text) & text.rlike(_OBJECT_OF_STRINGS)
-    complaint = F.concat(F.lit("damaged registry file "), F.col("_metadata.file_path"))
-    checked = F.when(intact, text).otherwise(F.raise_error(complaint))
-    members = F.from_json(checked, "map<string, string>", {"mode": "FAILFAST"})
-    contents = spark.read.option("ignoreCorruptFiles", False).text(path, wholetext=True)
-    entries = contents.select(F.explode(members).alias("id", "userid"))
+    members = F.from_json("json", "map<string, string>", {"mode": "FAILFAST"})
+    entries = _objects(spark, path).select(F.explode(members).alias("id", "userid"))
     conflict = F.raise_error(F.concat(F.lit("two person ids are registered for "), "id"))
     agreed = F.when(F.min("userid") == F.max("userid"), F.min("userid")).otherwise(conflict)
     return entries.groupBy("id").agg(agreed.alias("userid"))

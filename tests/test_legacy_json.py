@@ -9,7 +9,7 @@ from kinmart.plans.exchange import import_legacy_registry
 from kinmart.sources import legacy_json
 from kinmart.sources.mart import Mart
 from kinmart.sources.schemas import REGISTRY
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 ODD_IDS = ["APP-1", "app-1", "", " ", 'a"b', "a\\", '", "', "a.b", "`", "\n\t\x00", "José", "🌸", "\u2028", "x" * 5_000]
 DAMAGED_FILES = [b"", b'{"c": "3"', b'{"c": "3"} x', b'{"c": null}', b'{"c": 3}', b"[]", b'{"\xff": ""}', b'{"b": "9"}']
@@ -31,6 +31,15 @@ def test_one_large_file_from_another_writer(spark, tmp_path):
     assert_same_rows(import_legacy_registry(spark, str(tmp_path / "ids.json")), entries.items())
 
 
+@pytest.mark.parametrize("odd, whole", [([", ", "{"], False), (['a", '], True)])
+def test_tasks_share_one_file_unless_an_id_looks_like_a_separator(spark, tmp_path, odd, whole):
+    entries = {f"APP-{number}": f"{number:020x}" for number in range(5_000)} | dict.fromkeys(odd, "}")
+    (tmp_path / "ids.json").write_text(json.dumps(entries))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        assert legacy_json._objects(spark, str(tmp_path)).count() == (1 if whole else len(entries))
+        assert_same_rows(legacy_json.read_registry(spark, str(tmp_path)), entries.items())
+
+
 def test_no_file_and_an_empty_object_add_nothing(spark, tmp_path):
     assert_same_rows(import_legacy_registry(spark, str(tmp_path / "absent")), [])
     (tmp_path / "ids.json").write_text(" { } ")
