@@ -141,6 +141,14 @@ def test_near_duplicates_are_exact_and_nearly_complete(spark, tile_rows):
     assert len(set(found)) == len(found) >= 0.97 * len(expected) > 300
 
 
+def test_splitting_every_bucket_keeps_nine_pairs_in_ten(spark):
+    texts = misspelt_families(6, range(30, 100), letters="abcdefghilmnoprstu é🌸", rate=0.04)
+    expected = overlapping(texts)
+    found = rows_of(near_duplicates(name_table(spark, texts, "text"), 0.8, crowded_rows=1))
+    assert all(expected[a, b] == overlap for a, b, overlap in found)
+    assert len(set(found)) == len(found) >= 0.9 * len(expected)
+
+
 def test_duplicate_people(spark, messy):
     statement = """SELECT lower(nome || ' ' || split_part(email, '@', 1)), min(id) FROM stg_clientes
         WHERE id IS NOT NULL AND nome <> '' AND email <> '' GROUP BY 1"""
