@@ -35,6 +35,7 @@ REDIRECTS = "userid_redirects"
 TRIAL_FOLDER = "trial"
 
 _KEYS = {CROSSWALK: "id", CUSTOMER_DIMENSION: "userid"}
+_LAYOUTS = {TRANSACTION_FACT: Layout("year(data)", gathers=False)}
 
 # Where a job publishes. None stands for a new folder in shared scratch space.
 Destination = str | PathLike | None
@@ -47,8 +48,9 @@ class Mart:
         self.spark = spark
         self.path = scratch.new_path(spark, "mart") if destination is None else str(destination).rstrip("/")
 
-    def table(self, name: str, layout: Layout = Layout()) -> StoredTable:
+    def table(self, name: str, layout: Layout | None = None) -> StoredTable:
         """The table called ``name``, which need not exist yet."""
+        layout = layout or _LAYOUTS.get(name, Layout())
         if name in _KEYS:
             return self.keyed_table(name, _KEYS[name], layout=layout)
         return StoredTable(self.spark, f"{self.path}/{name}", layout)

@@ -43,10 +43,14 @@ class DamagedTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """``partition_by`` is SQL for a non-null whole number. With ``versions``, each write expires all but so many."""
+    """``partition_by`` is SQL for a non-null whole number. With ``versions``, each write expires all but so many.
+
+    ``gathers`` shuffles each partition's rows together, for fewer files; a large write to few partitions needn't.
+    """
 
     partition_by: str | None = None
     versions: int | None = None
+    gathers: bool = True
 
 
 @dataclass(frozen=True)
@@ -211,7 +215,8 @@ class StoredTable:
         version = f"v{int(entries[-1][1]) + 1 if entries else 1:06d}"
         _made[self.path].add(version)
         if partition_by:
-            rows = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, F.expr(partition_by))
+            rows = rows.hint("rebalance", _PARTITION) if self.layout.gathers else rows
         files.write_parquet(rows, f"{self.path}/{version}", rows_per_file, _PARTITION if partition_by else None)
         names = [f"{version}/{part}" for part in self._partitions_in(version)] if partition_by else [version]
         _made[self.path].update(names)
