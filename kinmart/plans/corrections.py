@@ -65,6 +65,7 @@ def erase_people(
     A request through one source id erases the whole person, also from the trial copy. Hashes of their ids are kept,
     so that no later refresh registers them again. The job removes its working copies, and the superseded versions
     that this process wrote. It logs a warning for each folder that an earlier run left: remove those to finish.
+    Exports, snapshots and live tables that other jobs keep in the destination are not touched.
     """
     staging, mart = open_staging(spark, source), Mart(spark, destination)
     refresh, requests = Refresh(staging, as_of=as_of), staging[ERASURE_REQUESTS]
