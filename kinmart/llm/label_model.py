@@ -12,7 +12,7 @@ import numpy as np
 NEGATIVE, POSITIVE, ABSTAIN = 0, 1, 2
 _OUTCOMES = 3
 _SMOOTHING = 0.05
-_ROUNDS = 30
+_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     ayes, noes = (votes == POSITIVE).sum(axis=1), (votes == NEGATIVE).sum(axis=1)
     belief, voters = ayes / np.maximum(ayes + noes, 1), votes.shape[1]
     cast = np.eye(_OUTCOMES, dtype=np.float32)[votes].reshape(len(votes), voters * _OUTCOMES)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         belief = np.where(is_known, known, belief)
         shares = np.stack([1 - belief, belief]) * weights
         pairs = np.stack([(cast.T * share) @ cast for share in shares]) + _SMOOTHING

@@ -17,6 +17,7 @@ from kinmart.operators.rows import literal_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
+_LETTER = r"\pL"
 _EXCERPT_BYTES = 1024
 _WINDOWS_AT_ONCE = 16_384
 
@@ -40,7 +41,7 @@ class LanguageModel:
     def _predict(self, texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.network is not None:
-            lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+            lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
             rows = np.flatnonzero(lettered.to_numpy(zero_copy_only=False))
             shares = self._shares(texts.filter(lettered))
             best[rows], score[rows] = shares.argmax(axis=1), shares.max(axis=1)
@@ -98,7 +99,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one) with ``min_score``."""
+    """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one) with ``min_score``.
+
+    If none was learned and none is asked for, there are no grounds to reject a text that has a letter.
+    """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     name = unused_name(docs, "language")
     accepted = set(model.languages) - {UNDETERMINED} if languages is None else languages
     wanted = F.col(name)["lang_pred"].isin(sorted(accepted))

@@ -52,6 +52,7 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     untrained = train_language_model(labelled(spark, []))
     assert rows_of(with_language(documents(spark, [(1, "text")]), untrained)) == [(1, "text", "und", 0.0)]
+    assert rows_of(keep_identified(documents(spark, [(1, "text"), (2, "?"), (3, None)]), untrained)) == [(1, "text")]
     assert rows_of(with_language(documents(spark, []), model)) == []
 
 
