@@ -98,7 +98,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         weight = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
         count, size = block.agg(F.count("*"), F.sum(weight)).first()
         if count <= 1 or size <= block_bytes:
-            yield items.sparkSession.sparkContext.broadcast(_Items.of(block.toArrow()))
+            # Only the fields, since a broadcast does not carry its class along as a task does.
+            yield items.sparkSession.sparkContext.broadcast(vars(_Items.of(block.toArrow())))
         else:
             parts = size // block_bytes + 1
             part = F.pmod(F.xxhash64(F.lit(depth), "item_id", "text", F.isnull("text")), F.lit(parts))
@@ -106,7 +107,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
 
 
 def _search(items: Broadcast, window: int, texts: pa.Array) -> pa.Array:
-    shard = _Shard(texts, items.value)
+    shard = _Shard(texts, _Items(**items.value))
     return struct_column(n_words=shard.n_words, matches=shard.matches(window))
 
 
@@ -165,7 +166,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _longest_in_task(block: Broadcast, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    items = block.value
+    items = _Items(**block.value)
     longest, doc_id, doc_start = np.zeros((3, len(items.start)), np.int64)
     anonymous = np.zeros(len(items.start), bool)
     for docs in chunks(batches, "text", _SHARD_BYTES):

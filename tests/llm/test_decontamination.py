@@ -1,9 +1,11 @@
 """Searching the suffix arrays of documents for benchmark items."""
 
 import hashlib
+import pickle
 
 import pytest
 
+from kinmart.llm import decontamination
 from kinmart.llm.decontamination import drop_contaminated, longest_matches, with_contamination
 from kinmart.llm.reports import benchmark_overlap
 from kinmart.operators.rows import literal_table
@@ -55,6 +57,11 @@ def test_dropping_leaves_clean_rows_as_they_are_without_a_shuffle(spark):
     assert_same_rows(kept.select("doc_id", "n_words"), [(n, "extra") for n in (3, 4, 6, 7, 9, 9)])
 
 
+def test_executors_can_load_the_benchmark_without_the_package(spark):
+    (block,) = decontamination._blocks(benchmark(spark, ITEMS), 1 << 20)
+    assert b"kinmart" not in pickle.dumps(block.value)
+
+
 def test_empty_tables(spark):
     assert rows_of(with_contamination(documents(spark, []), benchmark(spark, ITEMS))) == []
     assert drop_contaminated(documents(spark, DOCS), benchmark(spark, [])).count() == len(DOCS)
