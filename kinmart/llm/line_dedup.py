@@ -58,13 +58,11 @@ def _partners(hashed: DataFrame) -> DataFrame:
 
 def _pages(hashed: DataFrame) -> DataFrame:
     """Each document's line hashes in overlapping pages, so that a block across a page break is seen whole."""
-
-    def page(number: Column) -> Column:
-        return F.slice("hashes", F.greatest(number * PAGE_LINES - _MARGIN, F.lit(0)) + 1, _REACH)
-
     numbers = F.sequence(F.lit(0), ((F.size("hashes") - 1) / PAGE_LINES).cast("int"))
-    pages = hashed.select("doc_id", "key", F.posexplode(F.transform(numbers, page)).alias("page", "hashes"))
-    return pages.select(F.struct("doc_id", "key", "page").alias("origin"), "hashes")
+    first = F.greatest(F.col("page") * PAGE_LINES - _MARGIN, F.lit(0))
+    return hashed.withColumn("page", F.explode(numbers)).select(
+        F.struct("doc_id", "key", "page").alias("origin"), F.slice("hashes", first + 1, _REACH).alias("hashes")
+    )
 
 
 def _verdict(hashes: list[int], sizes: list[int], partners: list[dict], min_block_bytes: int) -> dict:
