@@ -6,7 +6,8 @@ _REFRESHES = ", ".join(
     f"""records_{n} AS (
         SELECT * FROM records_{n - 1} r
         WHERE NOT EXISTS (SELECT 1 FROM customer_changes c WHERE batch_no = {n} AND c.id = r.id)
-        UNION ALL SELECT * EXCLUDE (batch_no, deleted) FROM customer_changes WHERE batch_no = {n} AND deleted IS NOT TRUE
+        UNION ALL
+        SELECT * EXCLUDE (batch_no, deleted) FROM customer_changes WHERE batch_no = {n} AND deleted IS NOT TRUE
     ), registry_{n} AS ({assigned(f"records_{n}", f"registry_{n - 1}")})"""
     for n in (1, 2, 3)
 )

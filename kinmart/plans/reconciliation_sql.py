@@ -9,7 +9,8 @@ WITH excluded AS (
     FROM {RECEIPTS} t LEFT JOIN ({UPDATED_REGISTRY}) USING (id)
 ), followed AS (
     SELECT *, CASE WHEN reason IS NOT NULL THEN reason
-                   WHEN row_number() OVER (PARTITION BY reason, transacaoid ORDER BY {RECEIPT_ORDER}) = 1 THEN 'published'
+                   WHEN row_number() OVER (PARTITION BY reason, transacaoid ORDER BY {RECEIPT_ORDER}) = 1
+                   THEN 'published'
                    WHEN transacaoid IS NULL THEN 'no_number' ELSE 'duplicate' END AS outcome
     FROM excluded t
 )

@@ -34,7 +34,9 @@ HEPBURN = {"si": "shi", "ti": "chi", "tu": "tsu", "hu": "fu", "zi": "ji", "di":
 INDIC_SCRIPTS = "DEVANAGARI BENGALI GURMUKHI GUJARATI ORIYA TAMIL TELUGU KANNADA MALAYALAM".split()
 # What stands for spaces, dashes and quotation marks, by Unicode category.
 _PUNCTUATION = {"Zs": " ", "Pd": "-", "Pi": "'", "Pf": "'"}
-_SELF_NAMING = re.compile(r"\w+ SYLLABLE (\w+)|LATIN \w+ LETTER (\w) WITH .*|THAI CHARACTER (?:(\w+)O \w+|SARA (\w+)).*")
+_SELF_NAMING = re.compile(
+    r"\w+ SYLLABLE (\w+)|LATIN \w+ LETTER (\w) WITH .*|THAI CHARACTER (?:(\w+)O \w+|SARA (\w+)).*"
+)
 
 
 def _named(names: dict[str, str], prefix: str) -> dict[str, str]:
