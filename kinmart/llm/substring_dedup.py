@@ -9,7 +9,8 @@ meet in the same shard, and each shard is sorted on its own by external inductio
 3. In a shard's suffix array, windows repeat if no common prefix between them is shorter than a window.
 
 An anchor with very many holders would crowd a shard, so its distinct segments go through the same steps again with
-each whole window as its own anchor. All holders of such an anchor are equal, and count as one segment.
+each whole window as its own anchor. Whatever is routed to a segment then is a part of it, so however many holders
+there are, they send few distinct segments.
 """
 
 from collections.abc import Iterator
@@ -60,21 +61,19 @@ def _routed_runs(texts: DataFrame, gram: int, search: RepeatSearch) -> DataFrame
     """The runs of windows whose anchor occurs again, each with its ``route`` and whether the anchor is ``crowded``."""
     schema = "key struct<high: long, low: long>, first int, windows int, anchor long, places int"
     every = saved(texts.mapInArrow(partial(_anchored, search.min_bytes, gram), schema))
-    is_hot = hot_keys(every, ["anchor"])
-    holders = Window.partitionBy("anchor")
-    is_crowded = F.count("*").over(holders) > search.max_holders
     stretch = F.xxhash64("key", (F.col("first") / _STRETCH_BYTES).cast("int"))
-    judged = (every if is_hot is None else every.where(~is_hot)).withColumns(
-        {
-            "places": F.sum("places").over(holders),
-            "crowded": is_crowded,
-            "route": F.when(is_crowded, F.col("anchor")).otherwise(F.min(stretch).over(holders)),
-        }
-    )
-    shared = judged.where(F.col("places") > 1)
+    totals = {"holders": F.count("*"), "occurrences": F.sum("places"), "source": F.min(stretch)}
+    is_hot = hot_keys(every, ["anchor"])
+    ordinary = every if is_hot is None else every.where(~is_hot)
+    judged = ordinary.withColumns({name: total.over(Window.partitionBy("anchor")) for name, total in totals.items()})
     if is_hot is not None:
-        shared = shared.unionByName(every.where(is_hot).withColumns({"crowded": F.lit(True), "route": F.col("anchor")}))
-    return shared.select("key", "first", "windows", "route", "crowded")
+        # One row for each hot anchor, of which there are at most two per partition.
+        hot = every.where(is_hot).groupBy("anchor").agg(*(total.alias(name) for name, total in totals.items()))
+        judged = judged.unionByName(every.join(F.broadcast(hot), "anchor"))
+    is_crowded = (F.col("holders") > search.max_holders) & F.lit(gram < search.min_bytes)
+    route = F.when(is_crowded, F.col("anchor")).otherwise(F.col("source"))
+    shared = judged.where(F.col("occurrences") > 1)
+    return shared.select("key", "first", "windows", route.alias("route"), is_crowded.alias("crowded"))
 
 
 def _cut_segments(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
@@ -134,12 +133,11 @@ def _repeated_spans(texts: DataFrame, gram: int, search: RepeatSearch) -> DataFr
     occurrences = saved(_cut_segments(texts, _routed_runs(texts, gram, search), search.min_bytes))
     alike = occurrences.groupBy(F.col("segment").alias("key"), "route", "crowded", "bytes")
     segments = saved(alike.agg(F.count("*").alias("copies")).withColumn("size", F.length("bytes")))
-    is_deferred = F.col("crowded") & F.lit(gram < search.min_bytes)
-    shards = grouped_by(segments.where(~is_deferred).select("key", "route", "bytes"), "route")
+    shards = grouped_by(segments.where(~F.col("crowded")).select("key", "route", "bytes"), "route")
     sort = partial(_sorted_shards, search, new_path(texts.sparkSession, "suffixes"))
     spans = shards.mapInArrow(sort, "key struct<high: long, low: long>, start long, end long")
     spans = spans.union(segments.where(F.col("copies") > 1).select("key", F.lit(0), "size"))
-    if not (deferred := segments.where(is_deferred).select("key", "bytes")).isEmpty():
+    if not (deferred := segments.where("crowded").select("key", "bytes")).isEmpty():
         spans = spans.union(_repeated_spans(deferred, search.min_bytes, search).select("key", F.inline("spans")))
     by_segment = saved(_merged(spans)).withColumnRenamed("key", "segment")
     placed = lookup(occurrences.select("key", "opening", "segment"), by_segment, ["segment"])
