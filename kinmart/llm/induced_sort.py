@@ -198,9 +198,12 @@ class _Level:
         symbols = self.text[positions].astype(np.int64)
         place = np.where(is_seed, place + 1, np.minimum(place, len(queued)))
         keys = (high - symbols if downwards else symbols - low) * (total + 1) + place
-        while not (is_first := changes(keys[order := stable_order(keys)])).all():
+        order = stable_order(keys)
+        while not (is_first := changes(keys[order])).all():
             place[order] = np.cumsum(is_first)
             keys, source = place * (total + 1) + place[source], source[source]
+            # Only ties are out of order now, and a merge sort makes use of that.
+            order = order[np.argsort(keys[order], kind="stable")]
         return positions[order] << _PREFIX_BITS, ~is_seed[order]
 
 
