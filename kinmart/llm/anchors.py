@@ -4,11 +4,14 @@ A window's anchor is the least hash among its grams. Equal windows have equal an
 mostly do, so a text has far fewer runs of one anchor than it has bytes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from kinmart.llm.arrays import changes, eight_bytes, runs
 
 MAX_RUN_WINDOWS = 4096
+_PART_BYTES = 1 << 20
 _STRIDE = 1 << 15
 _POSITION_MASK = np.uint64(0xFFFF)
 
@@ -44,16 +47,21 @@ def _least_grams(data: np.ndarray, window: int, gram: int) -> np.ndarray:
     return every[:, changes(every[1])]
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> dict[str, np.ndarray]:
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Iterator[dict[str, np.ndarray]]:
     """All windows of the texts, as runs of one ``anchor``: the ``text``, the ``first`` start and how many ``windows``.
 
     ``places`` is at how many places the run holds its anchor. It is more than one only in periodic text, where a
-    run can repeat a window within itself.
+    run can repeat a window within itself. The runs come in parts of bounded size, however long a text is.
     """
+    for base in range(0, len(data), _PART_BYTES):
+        yield _runs_of(data[base : base + _PART_BYTES + window - 1], offsets - base, window, gram)
+
+
+def _runs_of(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> dict[str, np.ndarray]:
     starts, chosen, anchor = _least_grams(data, window, gram)
     text = np.searchsorted(offsets, chosen, "right") - 1
     first = np.maximum(starts, offsets[text]) - offsets[text]
-    stop = np.minimum(np.append(starts, len(data))[1:], offsets[text + 1] - window + 1) - offsets[text]
+    stop = np.minimum(np.append(starts, len(data) - window + 1)[1:], offsets[text + 1] - window + 1) - offsets[text]
     text, first, stop, anchor = (column[first < stop] for column in (text, first, stop, anchor))
     opening, closing = runs(changes(text, anchor, first // MAX_RUN_WINDOWS))
     return {

@@ -1,8 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinmart.operators.skew import hot_keys
 from kinmart.session import shuffle_partitions
 from kinmart.sources.scratch import materialize
 
@@ -46,6 +47,19 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     return docs.join(findings.select(F.struct("*").alias(name)), row_key() == F.col(name)["key"], "left"), name
 
 
+def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Give each row aggregates over all rows of its ``key``, in one shuffle. ``rows`` should be cheap to read.
+
+    The rows of hot keys skip that shuffle. They meet a broadcast of their totals, at most two rows per partition.
+    """
+    over_key = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    is_hot = hot_keys(rows, [key])
+    if is_hot is None:
+        return rows.withColumns(over_key)
+    hot = rows.where(is_hot).groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.where(~is_hot).withColumns(over_key).unionByName(rows.join(F.broadcast(hot), key))
+
+
 def grouped_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """``rows`` with those of each ``key`` adjacent, spread over all tasks however few bytes they are."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key, *order)

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinmart.llm.anchors import anchor_runs
-from kinmart.llm.batches import chunks, flat_bytes, whole_groups
-from kinmart.llm.frames import grouped_by, row_key, saved, unused_name, with_findings
+from kinmart.llm.batches import flat_bytes, whole_groups
+from kinmart.llm.frames import grouped_by, row_key, saved, unused_name, with_findings, with_totals
 from kinmart.llm.induced_sort import MAX_PREFIX, descending_suffixes
 from kinmart.llm.spill import Workspace
-from kinmart.operators.skew import hot_keys, lookup
+from kinmart.operators.skew import lookup
 from kinmart.sources.scratch import new_path
 
 _STRETCH_BYTES = 1 << 14
@@ -52,9 +52,9 @@ class RepeatSearch:
 
 
 def _anchored(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in chunks(batches, "bytes", 1 << 20):
-        found = anchor_runs(*flat_bytes(texts["bytes"]), window, gram)
-        yield pa.record_batch({"key": texts["key"].take(found.pop("text")), **found})
+    for texts in batches:
+        for found in anchor_runs(*flat_bytes(texts["bytes"]), window, gram):
+            yield pa.record_batch({"key": texts["key"].take(found.pop("text")), **found})
 
 
 def _routed_runs(texts: DataFrame, gram: int, search: RepeatSearch) -> DataFrame:
@@ -62,14 +62,7 @@ def _routed_runs(texts: DataFrame, gram: int, search: RepeatSearch) -> DataFrame
     schema = "key struct<high: long, low: long>, first int, windows int, anchor long, places int"
     every = saved(texts.mapInArrow(partial(_anchored, search.min_bytes, gram), schema))
     stretch = F.xxhash64("key", (F.col("first") / _STRETCH_BYTES).cast("int"))
-    totals = {"holders": F.count("*"), "occurrences": F.sum("places"), "source": F.min(stretch)}
-    is_hot = hot_keys(every, ["anchor"])
-    ordinary = every if is_hot is None else every.where(~is_hot)
-    judged = ordinary.withColumns({name: total.over(Window.partitionBy("anchor")) for name, total in totals.items()})
-    if is_hot is not None:
-        # One row for each hot anchor, of which there are at most two per partition.
-        hot = every.where(is_hot).groupBy("anchor").agg(*(total.alias(name) for name, total in totals.items()))
-        judged = judged.unionByName(every.join(F.broadcast(hot), "anchor"))
+    judged = with_totals(every, "anchor", holders=F.count("*"), occurrences=F.sum("places"), source=F.min(stretch))
     is_crowded = (F.col("holders") > search.max_holders) & F.lit(gram < search.min_bytes)
     route = F.when(is_crowded, F.col("anchor")).otherwise(F.col("source"))
     shared = judged.where(F.col("occurrences") > 1)

@@ -5,10 +5,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from kinmart.llm import anchors
+from kinmart.llm.batches import flat_bytes
 from kinmart.llm.induced_sort import descending_suffixes
 from kinmart.llm.reports import repeated_passages
 from kinmart.llm.spill import SpillingQueue, Workspace
@@ -58,6 +61,20 @@ def test_the_queue_is_stable_across_spills(tmp_path):
     assert popped == np.argsort(priorities, kind="stable").tolist()
 
 
+def test_anchor_runs_cover_every_window_once_however_the_text_is_cut(monkeypatch):
+    texts = [prose(1, 400), "", "short", "z" * 700, prose(1, 100)]
+
+    def anchor_of_each_window() -> list[tuple]:
+        parts = anchors.anchor_runs(*flat_bytes(pa.array(texts)), 50, 17)
+        found = (run for part in parts for run in zip(*part.values()))
+        return [(text, first + n, anchor) for text, first, windows, anchor, _ in found for n in range(windows)]
+
+    whole = anchor_of_each_window()
+    monkeypatch.setattr(anchors, "_PART_BYTES", 97)
+    assert anchor_of_each_window() == whole
+    assert [row[:2] for row in whole] == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - 49)]
+
+
 def odd_corpus() -> list[tuple]:
     draw, passage, base = random.Random(5), prose(1, 60), prose(2, 300)
     rows = [(n, f"{prose(100 + n, draw.randint(0, 50))} {passage} {prose(200 + n, 30)}") for n in range(30)]
