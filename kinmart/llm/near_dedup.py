@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kinmart.llm import hyperminhash
 from kinmart.llm.arrays import changes, offsets_of, owners, portions, ranges, runs, scramble, stable_order
 from kinmart.llm.batches import flat_bytes, list_column, map_texts, rows_as_binary, struct_column, whole_groups
-from kinmart.llm.frames import grouped_by, row_key, saved, unused_name
+from kinmart.llm.frames import grouped_by, row_key, saved, unused_name, with_totals
 from kinmart.operators.graph import connected_components
 from kinmart.operators.skew import lookup
 
@@ -83,12 +83,10 @@ def _bucket_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
     bands = range(hyperminhash.BUCKETS // rule.band_width)
     keys = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in bands]
     entries = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("band").alias("band"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
-    )
-    distinct = buckets.where(F.col("size") > 1).groupBy("nodes", "size")
-    needed = distinct.agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band")).drop("nodes")
-    return lookup(entries.drop("band"), saved(needed), ["bucket"])
+    counted = with_totals(entries, "bucket", size=F.count("*"), nodes=F.bit_xor(F.xxhash64("node")))
+    members = saved(counted.where(F.col("size") > 1))
+    needed = members.groupBy("nodes", "size").agg(F.min_by("bucket", "band").alias("bucket"))
+    return lookup(members.drop("nodes"), needed.select("bucket"), ["bucket"])
 
 
 def _within_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
