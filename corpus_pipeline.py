@@ -1,6 +1,11 @@
 """From raw documents to token ids: keep known languages, remove copies and benchmark text, and encode the rest.
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet for the next.
+
+Null and empty texts go in the first stage, and a null ``lang`` only keeps a row out of training. Texts are processed
+whole, however long. A row with a null id stays unless it is a near duplicate of another. Of identical rows, and of
+near duplicates that tie for the least id, one stays. Further columns of any name reach the last stage unchanged,
+and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
