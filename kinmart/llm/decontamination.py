@@ -137,7 +137,8 @@ def with_contamination(
     - ``item_ids``: the distinct ids of the matches, sorted as strings.
 
     Every row is judged by itself, so repeated rows and null ids make no difference. An item without words matches
-    nothing. One with a null id hits words like any other, but is not listed in ``item_ids``.
+    nothing. One with a null id hits words like any other, but is not listed in ``item_ids``. A text is searched
+    whole, however long. Without items every row is clean, and without documents there are no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -90,7 +90,10 @@ def train_language_model(
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` for their ``text``, in place of any columns of those names."""
+    """``docs`` with ``lang_pred`` and ``score`` for their ``text``, in place of any columns of those names.
+
+    Each row is judged by itself, as in :meth:`LanguageModel.predict`, so there are as many as before, or none.
+    """
     name = unused_name(docs, "language")
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}
     return docs.withColumn(name, model.predict(F.col("text"))).withColumns(fields).drop(name)

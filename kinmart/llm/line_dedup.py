@@ -109,7 +109,8 @@ def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -
 
     Every row comes back, with ``n_lines`` as it was, ``n_deleted`` and the ids it was ``copied_from``, in place of
     any columns of those names. A null text stays null and has no lines. A row with a null id is neither earlier nor
-    later than any other, and nor are rows with the same id, so identical rows get identical results.
+    later than any other, and nor are rows with the same id, so identical rows get identical results. Texts of any
+    length are aligned whole, page by page. An empty table stays empty.
     """
     judged, name = with_findings(docs, _deletions(docs, min_block_bytes))
     deleted = F.col(name)["deleted"]

@@ -121,7 +121,8 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner product in
     double precision, ties go to the smaller id, and a query never finds its own id. Rows with a null id take no
     part, nor do vectors that are null, empty or zero or have a null or non-finite component. An id that repeats
-    counts once, with the least of its vectors. Vectors are compared only with those of the same length.
+    counts once, with the least of its vectors. Vectors are compared only with those of the same length. If either
+    input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -161,7 +161,10 @@ class PieceModel:
 
 
 def with_pieces(docs: DataFrame, model: PieceModel, decoded: bool = False) -> DataFrame:
-    """``docs`` with the fields of :meth:`PieceModel.encode` for their ``text``, in place of columns of those names."""
+    """``docs`` with the fields of :meth:`PieceModel.encode` for their ``text``, in place of columns of those names.
+
+    Each row is encoded by itself and whole, however long, so there are as many as before, or none.
+    """
     name = unused_name(docs, "encoded")
     encoded = docs.withColumn(name, model.encode(F.col("text"), decoded))
     return encoded.withColumns({field: F.col(name)[field] for field in encoded.schema[name].dataType.names}).drop(name)

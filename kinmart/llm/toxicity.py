@@ -115,6 +115,7 @@ def train_toxicity_model(
     distinct text, and the classifier is fitted on at most ``classifier_rows`` of them. Labels with a null in either
     column are ignored, and an id labelled both ways is toxic. With no labels, ``voters`` alone supervise, at the
     thresholds they came with. The votes are fetched as counts of distinct patterns, so keep to a few dozen voters.
+    Other columns are ignored. Without documents, the model takes every text for clean.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
