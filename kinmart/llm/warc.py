@@ -157,7 +157,7 @@ def _entry_points(blocks: DataFrame, block_bytes: int) -> DataFrame:
     if longest is None:
         return reached
     keys = ["path", "size", "offset"]
-    targets = reached.union(candidates.select("path", "size", "exit"))
+    targets = reached.union(candidates.select("path", "size", "exit")).distinct()
     jumps = candidates.join(targets, keys, "left_semi")
     # After k passes, the first 2 ** k entry points of each file are reached, and a jump passes that many.
     for _ in range((-(-longest // block_bytes)).bit_length()):
