@@ -86,7 +86,7 @@ def write_warc(
     the largest id is stored as a response, and the others as revisits of it. Rows that tie for that id are all
     responses, and a null id is smaller than any other. Characters that a URI may not hold are percent-encoded,
     and a missing URL is ``about:blank``. Other columns are ignored. ``folder`` must be new or empty. Each task writes
-    one archive there, dated ``fetched`` or else now.
+    one archive there, dated ``fetched`` or else now, so no pages give no archive. A payload of any size is one record.
     """
     spark = pages.sparkSession
     if files.listing(spark, str(folder)):
