@@ -120,9 +120,10 @@ def _own_segments(names: DataFrame, bounds: _Bounds) -> DataFrame:
 def _partners_segments(names: DataFrame, bounds: _Bounds) -> DataFrame:
     """A key for each length that a partner may have, and each number of deletions and insertions before a segment."""
     size, partner, deleted, inserted = map(F.col, ("size", "partner", "deleted", "inserted"))
-    matched = bounds.matches_needed(size + partner)
+    matched, longest = bounds.matches_needed(size + partner), bounds.longest_partner(size).cast("int")
     each = (
-        names.withColumn("partner", F.explode(F.sequence(size, bounds.longest_partner(size).cast("int"))))
+        names.where((bounds.budget(longest) > _MAX_MASKED_BUDGET) & (bounds.budget(size) <= _MAX_SEGMENTED_BUDGET))
+        .withColumn("partner", F.explode(F.sequence(size, longest)))
         .where(bounds.is_segmented(partner))
         .withColumn("deleted", F.explode(F.sequence(F.lit(0), partner - matched)))
         .withColumn("inserted", F.explode(F.sequence(F.lit(0), size - matched)))
