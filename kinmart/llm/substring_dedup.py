@@ -106,9 +106,13 @@ def _shard_repeats(shard: pa.RecordBatch, window: int, workspace: Workspace) ->
 
 def _sorted_shards(search: RepeatSearch, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in whole_groups(batches, "route", "bytes", search.shard_bytes):
-        with Workspace(folder, search.memory_entries) as workspace:
-            found = _shard_repeats(shard, search.min_bytes, workspace)
-        yield found
+        # A segment with copies repeats as a whole, so a route of nothing else has no question left to answer.
+        route = shard["route"].to_numpy()
+        undecided = shard.filter(np.isin(route, route[shard["copies"].to_numpy() == 1]))
+        if undecided.num_rows:
+            with Workspace(folder, search.memory_entries) as workspace:
+                found = _shard_repeats(undecided, search.min_bytes, workspace)
+            yield found
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -126,10 +130,7 @@ def _repeated_spans(texts: DataFrame, gram: int, search: RepeatSearch) -> DataFr
     occurrences = saved(_cut_segments(texts, _routed_runs(texts, gram, search), search.min_bytes))
     alike = occurrences.groupBy(F.col("segment").alias("key"), "route", "crowded", "bytes")
     segments = saved(alike.agg(F.count("*").alias("copies")).withColumn("size", F.length("bytes")))
-    # A segment with copies repeats as a whole, so a route of nothing else has no question left to answer.
-    undecided = segments.where(~F.col("crowded") & (F.col("copies") == 1)).select("route")
-    shards = grouped_by(segments.where(~F.col("crowded")).select("key", "route", "bytes"), "route")
-    shards = shards.join(undecided.distinct(), "route", "left_semi").sortWithinPartitions("route")
+    shards = grouped_by(segments.where(~F.col("crowded")).select("key", "route", "copies", "bytes"), "route")
     sort = partial(_sorted_shards, search, new_path(texts.sparkSession, "suffixes"))
     spans = shards.mapInArrow(sort, "key struct<high: long, low: long>, start long, end long")
     spans = spans.union(segments.where(F.col("copies") > 1).select("key", F.lit(0), "size"))
