@@ -156,7 +156,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     another row, even an identical one, or overlaps it in the same text. Matches never span texts, and ids, null or
     repeated, make no difference. These columns are added, in place of any of the same name: ``n_bytes``, the maximal
     ``removed`` spans ``[start, end)``, their total ``n_removed``, and the ``kept`` bytes, which need not be valid
-    UTF-8 since a span can end inside a character.
+    UTF-8 since a span can end inside a character. Texts of any length are searched whole. An empty table stays empty.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(row_key().alias("key"), data.alias("bytes")).where(F.length("bytes") >= search.min_bytes)
