@@ -202,8 +202,10 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFram
     """The ``component`` of each ``node`` that has a link."""
     members = saved(_bucket_members(nodes, rule))
     texts = docs.select(row_key().alias("key"), "text")
-    wanted = nodes.drop("fingerprint", "doc_id").join(members.select("node"), "node", "left_semi")
-    candidates = saved(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
+    wanted = nodes.select("node", "key").join(members.select("node").distinct(), "node", "left_semi")
+    # Sketching the few candidates again is cheaper than taking every node's registers through that join.
+    fetched = texts.join(wanted, "key").dropDuplicates(["key"]).withColumn("sketch", _sketch(rule))
+    candidates = saved(fetched.select("node", "text", "sketch.n_shingles", "sketch.registers"))
     links = _links(_within_blocks(members, rule), candidates, rule)
     components = saved(connected_components(links))
     if members.where(F.col("size") > rule.block_nodes).isEmpty():
