@@ -235,7 +235,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
     shingle; one that is null or has no words has none, and is linked with nothing. ``kept`` says that the row's id
     is its component's. Rows are grouped by their texts alone, so an id may repeat or be null; a component's id is
-    null only if all of its rows' ids are. Other columns are ignored.
+    null only if all of its rows' ids are. Texts count whole, however long, other columns are ignored, and an empty
+    table gives no rows.
     """
     return _grouped(docs, rule).select("doc_id", "n_shingles", "component_id", "kept")
 
