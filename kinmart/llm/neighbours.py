@@ -8,6 +8,7 @@ How many leaves a query must visit depends on the data: few where vectors cluste
 task measures its recall against brute force on a few queries, and visits as many leaves as those needed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinmart.llm.arrays import changes, ranges, runs, stable_order
+from kinmart.llm.arrays import changes, offsets_of, ranges, runs, stable_order
 from kinmart.llm.frames import saved
 from kinmart.llm.projection_forest import Forest
 from kinmart.session import shuffle_partitions
@@ -42,12 +43,12 @@ class _Shard:
     """Vectors in ascending order of id, and their forest."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: IndexSettings):
-        self.ids, self.vectors, self.k = ids, vectors, min(k, len(ids))
+        self.ids, self.vectors, self.k, self.extent = ids, vectors, k, np.abs(vectors).max(axis=0)
         self.forest = Forest(vectors, settings.trees, settings.leaf_size, np.random.default_rng(settings.seed))
 
     def leaves_needed(self, query_ids: np.ndarray, queries: np.ndarray, recall: float) -> int:
         """How many leaves these queries have to visit to find that share of their true neighbours."""
-        query, row, _ = self._best(query_ids, queries, queries @ self.vectors.T)
+        query, row, _ = self._best(query_ids, queries, *self._leading(queries, queries @ self.vectors.T, self.k + 1))
         missing = np.zeros((len(queries), len(self.ids)), bool)
         missing[query, row] = True
         for visits, leaves in enumerate(self.forest.search(queries), 1):
@@ -56,31 +57,55 @@ class _Shard:
                 break
         return visits
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, visits: int) -> pa.Table:
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, visits: int) -> Iterator[pa.Table]:
         """Each query's best among the vectors of its first ``visits`` leaves, or of more if those hold too few."""
-        visited = np.stack(list(islice(self.forest.search(queries), visits))).ravel()
-        by_leaf = stable_order(visited)
-        scores = np.full((len(queries), len(self.ids)), -np.inf)
+        step = max(_SCORES_AT_ONCE // (visits * self.forest.leaves.shape[1]), 1)
+        due = np.minimum(self.k, len(self.ids) - np.isin(query_ids, self.ids))
+        for part in (slice(start, start + step) for start in range(0, len(queries), step)):
+            query, row, score = self._best(query_ids[part], queries[part], *self._shortlist(queries[part], visits))
+            if len(query) < due[part].sum() and visits < len(self.forest.leaves):
+                yield from self.nearest(query_ids[part], queries[part], min(2 * visits, len(self.forest.leaves)))
+            else:
+                yield pa.table([query_ids[part][query], self.ids[row], score], schema=_FOUND)
+
+    def _shortlist(self, queries: np.ndarray, visits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a query and a row of its leaves that may be among its best.
+
+        Only the visited leaves are scored, so neither time nor memory depends on the rest of the shard.
+        """
+        leaves = self.forest.leaves
+        visited = np.stack(list(islice(self.forest.search(queries), visits)), axis=1).ravel()
+        by_leaf, scores = stable_order(visited), np.empty((len(visited), leaves.shape[1]))
         for start, end in zip(*runs(changes(visited[by_leaf]))):
-            visitors, members = by_leaf[start:end] % len(queries), self.forest.leaves[visited[by_leaf[start]]]
-            scores[visitors[:, None], members] = queries[visitors] @ self.vectors[members].T
-        too_few = (scores != -np.inf).sum(axis=1).min() < min(self.k + 1, len(self.ids))
-        if too_few and visits < len(self.forest.leaves):
-            return self.nearest(query_ids, queries, 2 * visits)
-        query, row, score = self._best(query_ids, queries, scores)
-        return pa.table([query_ids[query], self.ids[row], score], schema=_FOUND)
-
-    def _best(self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The query, row and exact score of each query's best scored rows other than its own.
-
-        A matrix product rounds equal vectors differently. Whatever comes near the top is therefore summed again, in
-        the order of the components, so that ties are real ties.
+            visit = by_leaf[start:end]
+            scores[visit] = queries[visit // visits] @ self.vectors[leaves[visited[visit[0]]]].T
+        # A row may come up twice in each tree, and one of the leading rows may be the query's own.
+        scores, enough = scores.reshape(len(queries), -1), 2 * min(visits, self.forest.trees) * (self.k + 1)
+        query, place = self._leading(queries, scores, enough)
+        visit, member = np.divmod(place, leaves.shape[1])
+        row = leaves[visited[query * visits + visit], member]
+        order = stable_order(query * len(self.ids) + row)
+        distinct = order[changes(query[order], row[order])]
+        counts = np.bincount(query[distinct], minlength=len(queries))
+        once = np.full((len(queries), counts.max(initial=1)), -np.inf)
+        once[query[distinct], ranges(0, counts)] = scores[query[distinct], place[distinct]]
+        query, place = self._leading(queries, once, self.k + 1)
+        return query, row[distinct[offsets_of(counts)[query] + place]]
+
+    def _leading(self, queries: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each query has its ``count`` highest scores, and any that only rounding may have put below them."""
+        count, rounding = min(count, scores.shape[1]), 1e-12 * np.abs(queries) @ self.extent
+        least = np.partition(scores, -count, axis=1)[:, -count] - rounding
+        return np.nonzero(scores >= np.maximum(least, np.finfo(float).min)[:, None])
+
+    def _best(self, query_ids: np.ndarray, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> tuple:
+        """Of pairs in order of ``query``: the query, row and exact score of each one's best rows other than its own.
+
+        A matrix product rounds equal vectors differently. These pairs are therefore summed again, in the order of
+        the components, so that ties are real ties.
         """
-        scores[query_ids[:, None] == self.ids] = -np.inf
-        rounding = 1e-12 * np.abs(queries) @ np.abs(self.vectors).max(axis=0)
-        least = np.partition(scores, -self.k, axis=1)[:, -self.k] - rounding
-        query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        exact = np.zeros(len(query))
+        is_other = query_ids[query] != self.ids[row]
+        query, row, exact = query[is_other], row[is_other], np.zeros(is_other.sum())
         for ours, theirs in zip(queries.T, self.vectors.T):
             exact += ours[query] * theirs[row]
         starts, ends = runs(changes(query))
@@ -101,9 +126,7 @@ def _search(rows: pa.Table, k: int, settings: IndexSettings) -> pa.Table:
     ids, queries = _matrix(rows.filter(is_query))
     probes = np.random.default_rng(settings.seed).permutation(len(ids))[: settings.probes]
     visits = shard.leaves_needed(ids[probes], queries[probes], settings.recall)
-    step = max(_SCORES_AT_ONCE // len(shard.ids), 1)
-    parts = (slice(start, start + step) for start in range(0, len(ids), step))
-    return pa.concat_tables(shard.nearest(ids[part], queries[part], visits) for part in parts)
+    return pa.concat_tables(shard.nearest(ids, queries, visits))
 
 
 def _usable(rows: DataFrame) -> DataFrame:

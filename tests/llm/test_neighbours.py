@@ -52,6 +52,13 @@ def test_recall_over_shards_and_blocks_with_unequal_norms(spark):
     assert recall(found, vectors, list(range(0, 3_000, 50)), 10) >= 0.9
 
 
+def test_leaves_too_small_for_the_neighbours_asked_are_followed_by_more(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(45, 4)).tolist()))
+    table = vectors_table(spark, vectors.items())
+    found = rows_of(nearest_neighbours(table, table, 44, IndexSettings(recall=0.05, trees=2, leaf_size=3)))
+    assert recall(found, vectors, list(vectors), 44) == 1
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0])]
     rows += [(4, None), (5, []), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [float("nan"), 1.0]), (9, [float("inf"), 1.0])]
