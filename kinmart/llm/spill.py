@@ -3,6 +3,8 @@
 import heapq
 import uuid
 from collections import Counter, deque
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 from pyarrow.fs import LocalFileSystem
@@ -37,11 +39,26 @@ class Workspace:
         return f"{self._folder}/{self.files_made}"
 
     def zeros(self, size: int, kind: type) -> np.ndarray:
-        """An array. A large one is mapped from a file if the storage is mounted; an object store cannot do that."""
-        if size <= self.memory or not isinstance(self.system, LocalFileSystem):
+        """An array, which is mapped from a file if it is large."""
+        if not self._maps(size):
             return np.zeros(size, kind)
         return np.asarray(np.memmap(self.new_path(), kind, "w+", shape=size))
 
+    def joined(self, parts: Iterator[np.ndarray]) -> np.ndarray:
+        """Arrays of bytes, end to end. Once they are large, each goes to a file as it comes, and the file is mapped."""
+        held, size = [np.zeros(0, np.uint8)], 0
+        for part in parts:
+            held.append(part)
+            if self._maps(size := size + len(part)):
+                with open(self.new_path(), "wb") as file:
+                    file.writelines(chain(held, parts))
+                return np.asarray(np.memmap(file.name, np.uint8, "r"))
+        return np.concatenate(held)
+
+    def _maps(self, size: int) -> bool:
+        """Whether an array is too large for memory, and the storage mounted. An object store cannot be mapped."""
+        return size > self.memory and isinstance(self.system, LocalFileSystem)
+
 
 class SpillingQueue:
     """A priority queue of 64-bit entries, pushed and popped in blocks. Equal priorities leave in order of arrival.

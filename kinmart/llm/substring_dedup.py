@@ -16,6 +16,7 @@ there are, they send few distinct segments.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ class RepeatSearch:
     """A repeat has at least ``min_bytes``. The other settings bound a task's work and change no result.
 
     An anchor is crowded beyond ``max_holders`` runs. A shard is closed at ``shard_bytes``, though never within a route.
-    Each of its arrays and queues moves to shared storage beyond ``memory_entries``.
+    Its text and each of its arrays and queues move to shared storage beyond ``memory_entries``.
     """
 
     min_bytes: int = 200
@@ -49,6 +50,8 @@ class RepeatSearch:
     def __post_init__(self):
         if not 1 <= self.min_bytes <= MAX_PREFIX:
             raise ValueError(f"min_bytes must be from 1 to {MAX_PREFIX}")
+        if min(self.shard_bytes, self.memory_entries) < 1:
+            raise ValueError("shard_bytes and memory_entries must be positive")
 
 
 def _anchored(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,34 +88,62 @@ def _cut_segments(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     return segments.select("key", "opening", "route", "crowded", "bytes", digest.alias("segment"))
 
 
-def _shard_repeats(shard: pa.RecordBatch, window: int, workspace: Workspace) -> pa.RecordBatch:
-    """The byte spans of each segment that are covered by windows which occur again in the shard."""
-    text, offsets = flat_bytes(shard["bytes"])
-    overhangs, repeats = workspace.zeros(len(text), bool), workspace.zeros(len(text) + 1, bool)
+def _repeated_windows(text: np.ndarray, ends: np.ndarray, window: int, workspace: Workspace) -> np.ndarray:
+    """For each position of segments that stop at ``ends``, whether the window from there on occurs again."""
+    overhangs, repeats = workspace.zeros(len(text), bool), workspace.zeros(len(text), bool)
     for back in range(1, window):
-        overhangs[offsets[1:] - back] = True
+        overhangs[ends - back] = True
     starts, groups, opened = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     for positions, shared in descending_suffixes(text, window, workspace):
         group, is_window = opened + np.cumsum(shared < window), ~overhangs[positions]
         starts, groups = np.append(starts[-1:], positions[is_window]), np.append(groups[-1:], group[is_window])
         twins, opened = np.flatnonzero(groups[1:] == groups[:-1]), group[-1]
         repeats[starts[twins]] = repeats[starts[twins + 1]] = True
+    return repeats
+
+
+def _covered(keys: pa.Array, offsets: np.ndarray, repeats: np.ndarray, window: int) -> pa.RecordBatch:
+    """The byte spans of some segments that lie under the windows marked in ``repeats``."""
     edges = np.union1d(offsets, 1 + np.flatnonzero(repeats[1:] != repeats[:-1]))
     first, stop = edges[:-1][repeats[edges[:-1]]], edges[1:][repeats[edges[:-1]]]
     segment = np.searchsorted(offsets, first, "right") - 1
     start, end = first - offsets[segment], stop + window - 1 - offsets[segment]
-    return pa.record_batch({"key": shard["key"].take(segment), "start": start, "end": end})
+    return pa.record_batch({"key": keys.take(segment), "start": start, "end": end})
+
+
+def _shard_repeats(parts: Iterator[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
+    """The byte spans of each segment that are covered by windows which occur again in the shard.
+
+    The bytes pass into the workspace part by part. Only a key and an offset per segment stay in memory.
+    """
+    catalogue: list[tuple[pa.Array, np.ndarray]] = []
+
+    def catalogued(part: pa.RecordBatch) -> np.ndarray:
+        data, offsets = flat_bytes(part["bytes"])
+        catalogue.append((part["key"], offsets + (catalogue[-1][1][-1] if catalogue else 0)))
+        return data
+
+    text = workspace.joined(map(catalogued, parts))
+    repeats = _repeated_windows(text, np.concatenate([offsets[1:] for _, offsets in catalogue]), window, workspace)
+    for keys, offsets in catalogue:
+        yield _covered(keys, offsets - offsets[0], repeats[offsets[0] : offsets[-1]], window)
+
+
+def _undecided(routes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A segment with copies repeats as a whole, so a route of nothing else has no question left to answer."""
+    for segments in routes:
+        route = segments["route"].to_numpy()
+        if (is_open := np.isin(route, route[segments["copies"].to_numpy() == 1])).any():
+            yield segments.filter(is_open)
 
 
 def _sorted_shards(search: RepeatSearch, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "route", "bytes", search.shard_bytes):
-        # A segment with copies repeats as a whole, so a route of nothing else has no question left to answer.
-        route = shard["route"].to_numpy()
-        undecided = shard.filter(np.isin(route, route[shard["copies"].to_numpy() == 1]))
-        if undecided.num_rows:
-            with Workspace(folder, search.memory_entries) as workspace:
-                found = _shard_repeats(undecided, search.min_bytes, workspace)
-            yield found
+    part_bytes = min(search.memory_entries, search.shard_bytes)
+    parts = _undecided(whole_groups(batches, "route", "bytes", part_bytes))
+    for first in parts:
+        shard = chain([first], islice(parts, search.shard_bytes // part_bytes - 1))
+        with Workspace(folder, search.memory_entries) as workspace:
+            yield from _shard_repeats(shard, search.min_bytes, workspace)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,15 @@ def test_a_shard_a_hundred_times_the_memory_goes_through_files_that_are_removed(
     assert not list(tmp_path.iterdir())
 
 
+def test_a_large_text_is_gathered_without_ever_being_in_memory(tmp_path):
+    with Workspace(str(tmp_path), 50_000) as workspace:
+        tracemalloc.start()
+        text = workspace.joined(np.full(40_000, n, np.uint8) for n in range(200))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < len(text) / 10 and np.array_equal(text, np.repeat(np.arange(200), 40_000))
+
+
 def test_the_queue_is_stable_across_spills(tmp_path):
     priorities = np.random.default_rng(0).integers(5, size=200)
     with Workspace(str(tmp_path), 30) as workspace:
