@@ -1,17 +1,22 @@
 """Deleting the blocks of lines that a document has in common with earlier ones, by pairwise alignment.
 
-A shared line pairs a document with the earliest one that holds it, so a line with n holders makes n - 1 pairs. The
-rarest shared lines are the best sign of real overlap, and their partners are aligned first. A commoner line gets
-its turn only if it is still there by then. No frequency is cut off, which would let a text with thousands of copies
-pass as boilerplate.
+Documents meet through runs: the fewest consecutive lines, from or up to some line, that are long enough to be a
+block. The runs inside a block cover it, so none is missed, wherever its single lines were first seen.
 
-Only 64-bit hashes of lines travel for this, and of a long partner only the pages around the shared lines.
+A shared run pairs a document with the earliest one that holds it, so a run with n holders makes n - 1 pairs. The
+rarest shared runs are the best sign of real overlap, and their partners are aligned first. A commoner run gets
+its turn only if some of it is still there by then. No frequency is cut off, which would let a text with thousands
+of copies pass as boilerplate.
+
+Only 64-bit hashes of lines and runs travel for this, and of a long partner only the pages around the shared runs.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinmart.llm.arrays import offsets_of, owners, scramble, stable_order
 from kinmart.llm.frames import row_key, saved, unused_name, with_findings
 from kinmart.llm.patience import common_blocks
 from kinmart.operators.skew import lookup
@@ -38,18 +43,52 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(["key"])
 
 
+def _span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``hashes``, from its length and two pieces, a power of two wide, that cover it."""
+    lengths = stops - starts
+    found, pieces = lengths.astype(np.uint64), hashes.view(np.uint64)
+    for level in range(int(lengths.max(initial=0)).bit_length()):
+        width, fits = 1 << level, lengths >> level == 1
+        found[fits] = scramble(found[fits] + pieces[starts[fits]]) + pieces[stops[fits] - width]
+        pieces = scramble(scramble(pieces[:-width]) + pieces[width:])
+    return found.view(np.int64)
+
+
+def _shortest_runs(hashes: pa.Array, sizes: pa.Array, min_block_bytes: int) -> pa.Array:
+    """Each document's runs. Those that end at a line are needed for the short lines at the end of a block."""
+    counts = sizes.value_lengths().to_numpy()
+    owner, bounds, before = owners(counts), offsets_of(counts), offsets_of(sizes.flatten().to_numpy())
+    line = np.arange(len(owner))
+    stop_from = np.searchsorted(before, before[:-1] + min_block_bytes)
+    start_up_to = np.searchsorted(before, before[1:] - min_block_bytes, "right") - 1
+    forward = stop_from <= bounds[owner + 1]
+    backward = (start_up_to >= bounds[owner]) & (stop_from[start_up_to] != line + 1)
+    starts = np.concatenate([line[forward], start_up_to[backward]])
+    stops = np.concatenate([stop_from[forward], line[backward] + 1])
+    fields = _span_hashes(hashes.flatten().to_numpy(), starts, stops), starts - bounds[owner[starts]], stops - starts
+    runs = pa.StructArray.from_arrays(fields, ["run", "start", "length"]).take(stable_order(starts))
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owner[starts], minlength=len(counts))), runs)
+
+
+def _with_runs(hashed: DataFrame, min_block_bytes: int) -> DataFrame:
+    @F.arrow_udf("array<struct<run: long, start: long, length: long>>")
+    def runs(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _shortest_runs(hashes, sizes, min_block_bytes)
+
+    return hashed.withColumn("runs", runs("hashes", "sizes"))
+
+
 def _partners(hashed: DataFrame) -> DataFrame:
-    """For each document ``key``, the pages of earlier documents to align it with, rarest shared line first."""
-    held = hashed.select("key", "doc_id", F.posexplode(F.arrays_zip("hashes", "sizes"))).where(F.col("col.sizes") > 0)
-    held = held.select("key", "doc_id", "pos", F.col("col.hashes").alias("line"))
-    place = F.struct("doc_id", "key", (F.col("pos") / PAGE_LINES).cast("int").alias("page"))
-    holders = held.groupBy("line").agg(
+    """For each document ``key``, the pages of earlier documents to align it with, rarest shared run first."""
+    held = hashed.select("key", "doc_id", F.inline("runs"))
+    place = F.struct("doc_id", "key", (F.col("start") / PAGE_LINES).cast("int").alias("page"))
+    holders = held.groupBy("run").agg(
         F.min(place).alias("origin"), F.max("doc_id").alias("latest"), F.count("*").alias("frequency")
     )
     shared = saved(holders.where(F.col("latest") > F.col("origin.doc_id")).drop("latest"))
-    repeats = lookup(held, shared, ["line"]).where(F.col("doc_id") > F.col("origin.doc_id"))
+    repeats = lookup(held, shared, ["run"]).where(F.col("doc_id") > F.col("origin.doc_id"))
     pairs = repeats.groupBy("key", "origin").agg(
-        F.min("frequency").alias("frequency"), F.sort_array(F.collect_list("pos")).alias("shared")
+        F.min("frequency").alias("frequency"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("shared")
     )
     partner = F.struct("frequency", F.col("origin.doc_id").alias("doc_id"), "shared", "hashes")
     with_pages = lookup(saved(pairs), _pages(hashed), ["origin"])
@@ -65,32 +104,46 @@ def _pages(hashed: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(runs: list[dict]) -> list[range]:
+    """The lines of ``runs``, which ascend, with those that overlap put together."""
+    stretches: list[range] = []
+    for run in runs:
+        start, stop = run["start"], run["start"] + run["length"]
+        if stretches and start < stretches[-1].stop:
+            last = stretches.pop()
+            start, stop = last.start, max(last.stop, stop)
+        stretches.append(range(start, stop))
+    return stretches
+
+
 def _verdict(hashes: list[int], sizes: list[int], partners: list[dict], min_block_bytes: int) -> dict:
     deleted, sources = [False] * len(hashes), set()
     for partner in partners:
         aligned: set[int] = set()
-        for line in partner["shared"]:
-            # One diff cannot match a block that has moved or is copied twice, so what is left is aligned again.
-            while not deleted[line] and line not in aligned:
-                around = range(max(line - _REACH, 0), min(line + _REACH, len(hashes)))
-                for block in common_blocks([None if n in aligned else hashes[n] for n in around], partner["hashes"]):
-                    lines = around[block.start : block.stop]
+        for shared in _stretches(partner["shared"]):
+            if all(deleted[shared.start : shared.stop]):
+                continue
+            around = range(max(shared.start - _REACH, 0), min(shared.start + _REACH, len(hashes)))
+            blocks = common_blocks([None if n in aligned else hashes[n] for n in around], partner["hashes"])
+            # A diff can break up a block that has moved or is copied twice, so the shared runs count by themselves.
+            for lines in (shared, *(around[block.start : block.stop] for block in blocks)):
+                if sum(sizes[lines.start : lines.stop]) >= min_block_bytes:
                     aligned.update(lines)
-                    if sum(sizes[lines.start : lines.stop]) >= min_block_bytes:
-                        deleted[lines.start : lines.stop] = [True] * len(lines)
-                        sources.add(partner["doc_id"])
+                    deleted[lines.start : lines.stop] = [True] * len(lines)
+            sources.add(partner["doc_id"])
     return {"deleted": deleted, "copied_from": sorted(sources)}
 
 
 def _deletions(docs: DataFrame, min_block_bytes: int) -> DataFrame:
     """For each document ``key`` that loses lines: which are ``deleted``, and the ids they are ``copied_from``."""
+    min_block_bytes = max(min_block_bytes, 1)
 
     @F.arrow_udf("deleted array<boolean>, copied_from array<long>")
     def judge(hashes: pa.Array, sizes: pa.Array, partners: pa.Array) -> pa.Array:
         rows = ([value.as_py() for value in row] for row in zip(hashes, sizes, partners))
-        return pa.array([_verdict(*row, max(min_block_bytes, 1)) for row in rows], _VERDICT)
+        return pa.array([_verdict(*row, min_block_bytes) for row in rows], _VERDICT)
 
-    hashed = saved(_hashed_lines(docs))
+    hashed = saved(_with_runs(_hashed_lines(docs), min_block_bytes))
     judged = hashed.join(_partners(hashed), "key").select("key", judge("hashes", "sizes", "partners").alias("verdict"))
     return saved(judged.select("key", "verdict.*")).where(F.size("copied_from") > 0)
 
@@ -101,7 +154,7 @@ def _remaining(deleted: Column) -> Column:
 
 
 def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
-    """Delete from each ``text`` the blocks of lines that align with a document of smaller ``doc_id``.
+    """Delete from each ``text`` every block of lines that a document of smaller ``doc_id`` also holds.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them. A block goes
     if its lines have ``min_block_bytes`` together, which spares a lone heading or brace. The earliest document with

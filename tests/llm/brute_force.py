@@ -27,6 +27,20 @@ def near_duplicate_groups(docs: list[tuple], threshold: str) -> list[tuple]:
     return [(doc_id, len(own), head, doc_id == head) for (doc_id, _), own, head in zip(docs, sets, least)]
 
 
+def without_copied_blocks(docs: list[tuple], min_bytes: int) -> list[tuple]:
+    """For each document: its id, and its text without any long enough block that an earlier one holds."""
+    results, earliest = [], {}
+    for doc_id, text in sorted(docs):
+        lines, copied = text.split("\n"), set()
+        trimmed = tuple(line.strip(" \t\r").encode() for line in lines)
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            block = trimmed[start:stop]
+            if earliest.setdefault(block, doc_id) < doc_id and sum(map(len, block)) >= min_bytes:
+                copied.update(range(start, stop))
+        results.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in copied)))
+    return results
+
+
 def alphanumeric_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 

@@ -1,11 +1,15 @@
 """Patience diff, and deleting the blocks that it aligns."""
 
+import random
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from kinmart.llm.line_dedup import MIN_BLOCK_BYTES, deduplicate_lines, drop_copied_lines
 from kinmart.llm.patience import align, common_blocks
 from kinmart.llm.reports import texts_without_copied_lines
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -58,6 +62,26 @@ def test_long_texts_and_many_copies(spark, as_if_large):
     assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_a_block_goes_though_each_of_its_lines_was_first_seen_elsewhere(spark, either_size):
+    # The menu is made up for the test.
+    menu = ["Home", "Our products", "About us", "Careers", "Contact"]
+    kept = [*enumerate(menu), (10, lines(*menu)), (11, A), (12, lines(B, "}"))]
+    rows = [*kept, (13, lines(*menu)), (14, lines(C, *menu, D)), (15, lines(A, "}")), (16, lines(A, "}", E))]
+    expected = [(13, "", [10]), (14, lines(C, D), [10]), (15, "}", [11]), (16, E, [15])]
+    result = deduplicate_lines(documents(spark, rows)).select("doc_id", "text", "copied_from")
+    assert_same_rows(result, [*((*row, []) for row in kept), *expected])
+
+
+@pytest.mark.parametrize("min_bytes", [1, MIN_BLOCK_BYTES, 70])
+def test_exactly_the_blocks_of_a_brute_force_search_go(spark, min_bytes):
+    chance, pool = random.Random(3), ["", "}", " }\r", "ação", *(f"entry {n}" * (1 + n % 2) for n in range(4)), A]
+    texts = [*pool, *(lines(*chance.choices(pool, k=size)) for size in [*range(1, 40)] * 3 + [300, 300])]
+    wider_than_a_page = lines(pool[5], *[""] * 300, pool[7], pool[4])
+    rows = list(enumerate([*texts, wider_than_a_page, lines(B, wider_than_a_page, C)]))
+    result = deduplicate_lines(documents(spark, rows), min_bytes).select("doc_id", "text")
+    assert_same_rows(result, brute_force.without_copied_blocks(rows, min_bytes))
+
+
 def test_only_emptied_documents_are_dropped(spark):
     docs = with_clashes(documents(spark, [(1, A), (2, f"{A}\n"), (3, ""), (4, None), (5, lines(A, B))]), "untouched")
     kept = drop_copied_lines(docs)
