@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kinmart.functions.kernels import minhash_signatures
 from kinmart.functions.text import jaccard, trigrams
 from kinmart.operators.blocking import TILE_ROWS, Keying, Members, join_blocks, spread_pairs
-from kinmart.operators.skew import lookup
 from kinmart.sources.scratch import materialize
 
 # The chance that no band catches a pair exactly on the threshold. It falls fast for closer pairs.
@@ -17,24 +16,19 @@ MISS_RATE = 0.015
 # MinHashes per band. Each further one makes unrelated names meet about seven times less often, for a quarter more
 # bands. Eight suit a few million texts, and eleven a billion.
 BAND_WIDTH = 8
-CROWDED_ROWS = 2_000
 _SKETCH_WORDS = 3
 
 
 def near_duplicates(
-    texts: DataFrame,
-    threshold: float,
-    tile_rows: int = TILE_ROWS,
-    band_width: int = BAND_WIDTH,
-    crowded_rows: int = CROWDED_ROWS,
+    texts: DataFrame, threshold: float, tile_rows: int = TILE_ROWS, band_width: int = BAND_WIDTH
 ) -> DataFrame:
     """``text_a``, ``text_b`` and ``jaccard`` for pairs whose trigram sets overlap by ``threshold`` or more.
 
     ``texts`` has a distinct ``text`` in each row, and is read twice. A few pairs may be missed, but each one
     returned has been checked on the whole texts, and has the lesser text first.
 
-    A band that more than ``crowded_rows`` texts share comes from a placeholder name, and says little. Its texts
-    meet only if they share a second band too, which at worst 8% of the pairs exactly on the threshold don't.
+    Whether a pair is found depends on its two texts alone. A crowded band, such as that of a placeholder name, is
+    compared whole, in tiles of ``tile_rows`` a side, so its work grows with the square of its size.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError("the threshold must be at least 0.5 and below 1")
@@ -48,16 +42,9 @@ def near_duplicates(
     usable = texts.where(F.length("text") >= 3)
     signed = materialize(usable.select(F.xxhash64("text").alias("id"), "text", signature("text").alias("words")))
 
-    own_bands, band = F.slice("words", 1, bands), F.col("band")
-    counted = signed.select(F.explode(own_bands).alias("band")).groupBy("band").count()
-    crowded = materialize(counted.where(F.col("count") > crowded_rows))
-
     def keys(rows: DataFrame, role: str) -> DataFrame:
         sketch = [F.col("words")[bands + word].alias(f"{role}{word}") for word in range(_SKETCH_WORDS)]
-        each = lookup(rows.withColumn("band", F.explode(own_bands)), crowded, ["band"], "left")
-        with_another = F.transform(F.array_remove(own_bands, band), lambda other: F.xxhash64(band, other))
-        blocks = F.when(F.isnull("count"), F.array(band)).otherwise(with_another)
-        return each.select(F.col("id").alias(role), *sketch, F.explode(blocks).alias("block"))
+        return rows.select(F.col("id").alias(role), *sketch, F.explode(F.slice("words", 1, bands)).alias("block"))
 
     members, keying = Members(signed, size), Keying(lambda rows: keys(rows, "a"), lambda rows: keys(rows, "b"))
     hits = join_blocks(members, members, keying, (F.col("a") < F.col("b")) & _sketches_agree(threshold), tile_rows)

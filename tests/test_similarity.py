@@ -141,12 +141,26 @@ def test_near_duplicates_are_exact_and_nearly_complete(spark, tile_rows):
     assert len(set(found)) == len(found) >= 0.97 * len(expected) > 300
 
 
-def test_splitting_every_bucket_keeps_nine_pairs_in_ten(spark):
+def test_splitting_every_bucket_loses_no_pair(spark):
     texts = misspelt_families(6, range(30, 100), letters="abcdefghilmnoprstu é🌸", rate=0.04)
     expected = overlapping(texts)
-    found = rows_of(near_duplicates(name_table(spark, texts, "text"), 0.8, crowded_rows=1))
+    found = rows_of(near_duplicates(name_table(spark, texts, "text"), 0.8, tile_rows=1))
     assert all(expected[a, b] == overlap for a, b, overlap in found)
-    assert len(set(found)) == len(found) >= 0.9 * len(expected)
+    assert len(set(found)) == len(found) >= 0.97 * len(expected)
+    assert_same_rows(near_duplicates(name_table(spark, texts, "text"), 0.8), found)
+
+
+def test_a_crowd_under_the_same_placeholder_hides_no_pair(spark):
+    # The placeholder name and the mailboxes are made up for the test.
+    chance, placeholder = random.Random(8), "consumidor final nao identificado loja "
+
+    def profiles(count, letters):
+        return {placeholder + "".join(chance.choices("bhkpqvwxyz0123456789", k=letters)) for _ in range(count)}
+
+    texts = {placeholder, *profiles(400, 9)}
+    alone = rows_of(near_duplicates(name_table(spark, sorted(texts), "text"), 0.8))
+    in_crowd = rows_of(near_duplicates(name_table(spark, sorted(texts | profiles(20_000, 18)), "text"), 0.8))
+    assert len(alone) > 380 and {row for row in in_crowd if {*row[:2]} <= texts} == set(alone)
 
 
 def test_duplicate_people(spark, messy):
