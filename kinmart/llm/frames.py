@@ -68,3 +68,8 @@ def grouped_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``columns``, so retried tasks draw the same sample."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def word_count(text: Column) -> Column:
+    """The number of words between ASCII white space; 0 for a null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

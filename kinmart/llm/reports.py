@@ -1,14 +1,19 @@
 """Each corpus operator as a job over the tables of a source folder, with a compact row for each input row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinmart.llm.curriculum import Schedule, mix_sources, weights_in_turn
 from kinmart.llm.decontamination import with_contamination
+from kinmart.llm.importance import fit_importance, resample
 from kinmart.llm.language import train_language_model, with_language
 from kinmart.llm.line_dedup import deduplicate_lines
 from kinmart.llm.near_dedup import Similarity, near_duplicate_groups
 from kinmart.llm.neighbours import nearest_neighbours
 from kinmart.llm.pieces import PieceModel, with_pieces
+from kinmart.llm.prefix_trie import prefix_trie
 from kinmart.llm.substring_dedup import remove_repeats
 from kinmart.llm.toxicity import train_toxicity_model
 from kinmart.llm.warc import page_index, read_warc, write_warc
@@ -17,7 +22,7 @@ from kinmart.sources.staging import table_path
 
 
 def corpus_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(source, table))
 
 
@@ -97,3 +102,21 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = corpus_table(spark, source, "documents"), _in_fold(1, 3)
     predicted = with_language(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, source: str, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
+    """How much of each of the ``documents`` a curriculum takes, whose sources average ``weights`` in turn."""
+    docs = corpus_table(spark, source, "documents")
+    mix = mix_sources(docs, Schedule.sharpening(weights_in_turn(docs, weights)))
+    return mix.per_document().select("doc_id", "size", "source_size", "target", "taken", "n_draws", "first_step")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, with a digest of the ids that end there."""
+    return prefix_trie(turns, conversations).with_end_digests().drop("words", "ending")
+
+
+def resampled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh all ``documents`` by their likeness to the ``benchmark``, and draw a quarter of those with 20 words."""
+    docs = corpus_table(spark, source, "documents")
+    return resample(docs, fit_importance(docs, corpus_table(spark, source, "benchmark"))).drop("n_words")

@@ -1,6 +1,9 @@
 """The definitions of the exact operators in plain Python."""
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -88,3 +91,65 @@ def nearest(vectors: dict[int, list[float]], query_id: int, k: int) -> list[tupl
 
     scored = [(vec_id, score(other)) for vec_id, other in vectors.items() if vec_id != query_id]
     return sorted(scored, key=lambda found: (-found[1], found[0]))[:k]
+
+
+def mix_targets(sizes: dict, weights: dict, budget: Fraction = Fraction(1), max_epochs: int = 3) -> dict:
+    """Each source's share of the budget, with what it cannot supply shared again until none is above its limit."""
+    targets, left = {source: 0 for source in sizes if not weights.get(source)}, budget * sum(sizes.values())
+    while len(targets) < len(sizes):
+        rest = [source for source in sizes if source not in targets]
+        shares = {source: left * Fraction(weights[source]) / sum(Fraction(weights[s]) for s in rest) for source in rest}
+        full = {source: max_epochs * sizes[source] for source in rest if shares[source] > max_epochs * sizes[source]}
+        targets, left = targets | (full or shares), left - sum(full.values())
+    return {source: float(target) for source, target in targets.items()}
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """For each node: its id, depth, parent's id, members, children, leaves, saved words and digest of ends."""
+    nodes = [{"depth": 0, "parent": None, "words": 0, "members": [], "ends": [], "children": {}}]
+    for conv_id, turns in sorted(conversations.items()):
+        node = nodes[0]
+        node["members"].append(conv_id)
+        for turn in turns:
+            if turn not in node["children"]:
+                place = {"depth": node["depth"] + 1, "parent": node, "words": len(turn[1].encode().split())}
+                nodes.append(place | {"members": [], "ends": [], "children": {}})
+                node["children"][turn] = nodes[-1]
+            node = node["children"][turn]
+            node["members"].append(conv_id)
+        node["ends"].append(conv_id)
+    results = []
+    for node in reversed(nodes if conversations else []):
+        below, members = node["children"].values(), node["members"]
+        node["leaves"] = sum(child["leaves"] for child in below) or 1
+        node["saved"] = (len(members) - 1) * node["words"] + sum(child["saved"] for child in below)
+        name = (members[0], node["depth"], node["parent"] and node["parent"]["members"][0])
+        digest = hashlib.sha256(",".join(map(str, node["ends"])).encode()).hexdigest()
+        results.append((*name, len(members), len(below), node["leaves"], node["saved"], digest))
+    return results
+
+
+def feature_buckets(text: str | None, longest: int = 2, buckets: int = 10_000) -> list[int]:
+    words = alphanumeric_words(text)
+    runs = (words[i : i + n] for n in range(1, longest + 1) for i in range(len(words) - n + 1))
+    return [zlib.crc32(b" ".join(run)) % buckets for run in runs]
+
+
+def importance_sample(docs: list[tuple], targets: list[str | None]) -> list[tuple]:
+    """For each document: its id, features, weight, score and rank."""
+    own = [feature_buckets(text) for _, text in docs]
+    held = Counter(bucket for features in own for bucket in features)
+    wanted = Counter(bucket for text in targets for bucket in feature_buckets(text))
+    n_held, n_wanted = held.total() + 10_000, wanted.total() + 10_000
+    ratios = [(wanted[bucket] + 1) * n_held / ((held[bucket] + 1) * n_wanted) for bucket in range(10_000)]
+    gains, rows = [math.floor(1000 * math.log(ratio)) for ratio in ratios], []
+    for (doc_id, _), features in zip(docs, own):
+        weight = sum(gains[bucket] for bucket in features) // max(len(features), 1)
+        draw = int(hashlib.sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((draw + 0.5) / 4294967296)))
+        rows.append([doc_id, len(features), weight, weight + noise, None])
+    eligible = [row for row, (_, text) in zip(rows, docs) if len(alphanumeric_words(text)) >= 20]
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: 25 * len(eligible) // 100], 1):
+        row[4] = rank
+    return list(map(tuple, rows))
