@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.ids import candidate_userid, wifi_source_id
+from kinmart.operators.bloom import screened_lookup
 from kinmart.operators.fill import ATTRIBUTES
 from kinmart.operators.rows import ascending, keep_first
 from kinmart.operators.skew import lookup
@@ -53,7 +54,7 @@ def extend_registry(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 def with_userid(rows: DataFrame, registry: DataFrame, keep_unresolved: bool = False) -> DataFrame:
     """Add the ``userid`` registered for ``id``. Rows without one are dropped, unless they are to be kept."""
-    return lookup(rows, registry.select("id", "userid"), ["id"], "left" if keep_unresolved else "inner")
+    return screened_lookup(rows, registry.select("id", "userid"), ["id"], "left" if keep_unresolved else "inner")
 
 
 def redirected(rows: DataFrame, redirects: DataFrame, column: str = "userid") -> DataFrame:
@@ -62,14 +63,17 @@ def redirected(rows: DataFrame, redirects: DataFrame, column: str = "userid") ->
     return lookup(rows, routes, [column], "left").withColumn(column, F.coalesce("_merged", column)).to(rows.schema)
 
 
-def erasure_mark(column: str) -> Column:
+def erasure_mark(column: str, value: Column | None = None) -> Column:
     """What is kept of an erased ``id`` or ``userid``: a hash, by which it can be recognised if it comes back."""
-    return F.unhex(F.sha2(F.concat(F.lit(f"{column}:"), column), 256)).alias("erasure_mark")
+    named = F.concat(F.lit(f"{column}:"), column if value is None else value)
+    return F.unhex(F.sha2(named, 256)).alias("erasure_mark")
 
 
 def without_erased(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column``, which is ``id`` or ``userid``, has no mark among ``marks``."""
-    return lookup(rows.select("*", erasure_mark(column)), marks, marks.columns, "left_anti").drop(*marks.columns)
+    """The rows whose ``column``, ``id`` or ``userid``, has no mark among ``marks``. A number is a Wi-Fi account."""
+    is_text = rows.select(column).dtypes[0][1] == "string"
+    marked = rows.select("*", erasure_mark(column, None if is_text else wifi_source_id(F.col(column))))
+    return lookup(marked, marks, marks.columns, "left_anti").drop(*marks.columns)
 
 
 def with_wifi_source_id(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 # How often the smallest hot key shows up in the sample, which sizes it to within about a tenth.
 _SIGHTINGS = 100
+# Salts fall on partitions at random, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -43,9 +45,18 @@ def is_small(rows: DataFrame) -> bool:
     return all(_estimated_bytes(tables.apply(i)) <= limit for i in range(tables.size()))
 
 
-def _spark_broadcasts(table: DataFrame) -> bool:
-    """Whether the size of ``table`` passes Spark's own check for a broadcast join."""
-    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(table)
+def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether ``rows`` are large, and ``table`` fails Spark's own size check for a broadcast join with them."""
+    if is_small(rows):
+        return False
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) > _broadcast_limit(table)
+
+
+def with_key_types(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` with its ``keys`` in the types that they have in ``rows``, so that equal keys hash alike."""
+    ours, theirs = (side.select(*keys).dtypes for side in (table, rows))
+    casts = {key: F.col(key).cast(wanted) for (key, kind), (_, wanted) in zip(ours, theirs) if kind != wanted}
+    return table.withColumns(casts) if casts else table
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -87,10 +98,28 @@ def lookup(
     If the table is too large for Spark to broadcast, the rows of hot keys skip the shuffle: they meet a
     broadcast of just their own table rows, one for each hot key. All other rows take the shuffle join.
     """
-    is_hot = None if is_small(rows) or _spark_broadcasts(table) else hot_keys(rows, keys)
+    is_hot = hot_keys(rows, keys) if needs_shuffle(rows, table) else None
     if is_hot is None:
         return join_on(rows, table, keys, how, null_safe)
-    table = table.withColumns({key: F.col(key).cast(rows.select(key).schema[0].dataType) for key in keys})
+    table = with_key_types(table, rows, keys)
     ordinary = join_on(rows.where(~is_hot), table, keys, how, null_safe)
     hot = join_on(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, null_safe)
     return ordinary.unionByName(hot)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """An inner or left join of ``rows`` to a ``table`` that may have any number of rows per key.
+
+    A hot key's table rows have no bound then, and can't be broadcast. Instead its ``rows`` are dealt over a few salts
+    for each shuffle partition, and its table rows are repeated for each salt. Other keys are joined as they are.
+    """
+    is_hot = hot_keys(rows, keys) if needs_shuffle(rows, table) else None
+    if is_hot is None:
+        return join_on(rows, table, keys, how, null_safe)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # The input partition spreads even identical copies, and a retried task sends each row where it went before.
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.struct("*"), F.spark_partition_id()), salts))
+    repeated = with_key_types(table, rows, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(dealt, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")

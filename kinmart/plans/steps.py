@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.bands import amount_band, amount_band_rank, known_amount
 from kinmart.functions.ids import candidate_userid
+from kinmart.operators.bloom import screened_lookup
 from kinmart.operators.cleansing import known_gender, with_forced_gender, with_guessed_gender
 from kinmart.operators.fill import spread_attributes, with_contact_key
 from kinmart.operators.identity import is_identifiable, latest_records, newest_record_first, with_userid
 from kinmart.operators.ordered import following, previous
-from kinmart.operators.rows import ascending, join_on, keep_first
+from kinmart.operators.rows import ascending, keep_first
 from kinmart.operators.sampling import uniform_sample
-from kinmart.operators.skew import lookup, reusable
+from kinmart.operators.skew import reusable, salted_join
 from kinmart.plans import builders
 from kinmart.plans.defaults import SAMPLE_SIZE, SEED
 from kinmart.plans.refresh import upsert_crosswalk
@@ -90,7 +91,7 @@ def records_by_recency(spark: SparkSession, source: Source) -> DataFrame:
 def unregistered_records(spark: SparkSession, source: Source) -> DataFrame:
     """The customer records whose source id the registry doesn't know yet."""
     records, registry = read_tables(spark, source, CUSTOMERS, REGISTRY)
-    return lookup(records.where(F.col("id").isNotNull()), registry.select("id"), ["id"], "left_anti")
+    return screened_lookup(records.where(F.col("id").isNotNull()), registry.select("id"), ["id"], "left_anti")
 
 
 def own_candidate_ids(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,13 +139,13 @@ def rekeyed_receipts(spark: SparkSession, source: Source) -> DataFrame:
 def receipts_with_leases(spark: SparkSession, source: Source) -> DataFrame:
     """The recent receipts, each with every lease row that matches it, null keys included.
 
-    Only those receipts, and only the lease columns needed, are fetched from the source.
+    Only those receipts, and only the lease columns needed, are fetched from the source. If the leases are too many
+    to broadcast, the receipts of a hot lease are spread over all tasks.
     """
     receipts, leases = read_tables(spark, source, RECEIPTS, LEASES)
     recent = builders.counted_receipts(receipts)
-    # Spark broadcasts the leases if their bytes allow. Otherwise adaptive execution splits a hot lease's partition.
     listed = reusable(builders.lease_rows(leases))
-    joined = join_on(recent, listed, builders.LEASE_KEY, "left", null_safe=True)
+    joined = salted_join(recent, listed, builders.LEASE_KEY, "left", null_safe=True)
     return joined.select(*recent.columns, *builders.TENANT_COLUMNS)
 
 

@@ -1,9 +1,10 @@
 """Building small inputs, and comparing results."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
@@ -15,6 +16,7 @@ from kinmart.operators.rows import literal_table
 from kinmart.operators.skew import MIN_HOT_ROWS
 from kinmart.sources import schemas
 from kinmart.sources.staging import Staging
+from kinmart.sources.tables import StoredTable
 
 # Make tiny tables take the paths meant for huge ones: no automatic broadcasts, and hot keys split.
 AS_IF_LARGE = {MIN_HOT_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -101,6 +103,49 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(frame: DataFrame, metric: str) -> list[int]:
+    """Run ``frame``, and give a metric of each step of its plan that has it."""
+
+    def steps(plan) -> Iterator:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from steps(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        else:
+            yield plan
+            for number in range(plan.children().size()):
+                yield from steps(plan.children().apply(number))
+
+    rows_of(frame)
+    metrics = (step.metrics() for step in steps(frame._jdf.queryExecution().executedPlan()))
+    return [found.apply(metric).value() for found in metrics if found.contains(metric)]
+
+
+@contextmanager
+def stopping_after(table_name: str):
+    """Expect the block to stop, as by a power cut, right after its first commit to a table."""
+    commit = StoredTable._commit
+
+    def commit_and_stop(self, marker):
+        commit(self, marker)
+        if self.path.endswith(f"/{table_name}"):
+            raise InterruptedError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_commit", commit_and_stop)
+        yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]):
+    """Fill files with made-up bytes for the length of a block, which then fails if it reads one."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(b"x" * len(content))
+    yield list(contents)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping):
     """Change session settings for the length of a block."""

@@ -1,6 +1,7 @@
 """Hot keys are found, split over tasks, and change no result."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby
 
 import pytest
@@ -11,8 +12,9 @@ from kinmart.operators.ordered import OrderedGroups, following, greatest_before,
 from kinmart.operators.overlap import baskets, shared_users
 from kinmart.operators.ranking import with_quantile_scores
 from kinmart.operators.rows import keep_first, literal_table
-from kinmart.operators.skew import hot_keys, lookup
-from tests.support import assert_same_rows, physical_plan, rows_of
+from kinmart.operators.skew import hot_keys, lookup, salted_join
+from kinmart.plans.steps import receipts_with_leases
+from tests.support import assert_same_rows, at, physical_plan, rows_of, session_settings, staging_of
 
 
 @pytest.fixture
@@ -60,6 +62,34 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, how, null_safe):
     assert_same_rows(joined, expected[how])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, null_safe):
+    rows = [(key, n % 7) for n, key in enumerate([1] * 30 + [None] * 30 + [9] * 30 + [2, 3, 4])]
+    table = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "e"), (2, "f"), (5, "g")]
+    sides = literal_table(spark, "key long, n int", rows), literal_table(spark, "key int, value string", table)
+    expected = []
+    for key, n in rows:
+        values = [value for other, value in table if other == key and (key or null_safe)]
+        expected += [(key, n, value) for value in values or [None] * (how == "left")]
+    joined = salted_join(*sides, ["key"], how, null_safe)
+    assert "_salt" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, expected)
+
+
+def test_a_hot_lease_with_several_tenants_spreads_over_tasks(spark, as_if_large):
+    leases = [{"ue": "V", "contrato": lease, "rede": f"{n}"} for n, lease in enumerate(["hot"] * 4 + ["1", "2"])]
+    receipts = [
+        {"transacaoid": f"{n}", "data": at("2020-01-01"), "empreendimento": "V", "contrato": f"{n}" if n % 3 else "hot"}
+        for n in range(6_000)
+    ]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = receipts_with_leases(spark, staging_of(spark, stg_transacoes=receipts, d_contratos=leases))
+        found = rows_of(joined.select(F.spark_partition_id(), "contrato"))
+    per_task = Counter(task for task, lease in found if lease == "hot")
+    assert len(found) == 12_000 and per_task.total() == 8_000 and len(per_task) >= 7 and max(per_task.values()) < 2_400
+
+
 def test_keeping_the_first_row_starts_before_the_shuffle(skewed):
     plan = physical_plan(keep_first(skewed, ["key"], [F.asc("time")]))
     assert "row_number(), 1, Partial" in plan.split("Exchange")[1]
