@@ -1,8 +1,49 @@
-"""Repeatable samples of an exact size."""
+"""Repeatable samples of an exact size, by accepting, rejecting and wait-listing (Meng, 2013).
+
+Every row has a pseudo-random draw between 0 and 1, and the sample is the rows with the least. Their number tells almost
+exactly where that cut lies. Rows well below it are accepted and rows well above it rejected where they are read. Only
+the wait list between is sorted: about nine times the square root of the sample's size, whatever the partitions.
+"""
+
+from collections.abc import Callable
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinmart.operators.skew import lookup
+from kinmart.sources.scratch import materialize
+
+# The negative logarithm of the chance that a threshold lies on the wrong side of the cut, which costs another pass.
+_CAUTION = 10.0
+
+
+def thresholds(total: int, size: int, caution: float = _CAUTION) -> tuple[float, float]:
+    """The draws below which a row is accepted, and from which it is rejected."""
+    share, above, below = size / total, caution / total, 2 * caution / (3 * total)
+    accept = share + below - sqrt(below**2 + 3 * below * share)
+    return max(accept, 0.0), share + above + sqrt(above**2 + 2 * above * share)
+
+
+def _least(drawn_below: Callable[[float], DataFrame], total: int, size: int) -> DataFrame:
+    """The ``size`` of ``total`` rows with the least ``_draw``, given a way to fetch those under a threshold."""
+    draw, caution = F.col("_draw"), _CAUTION
+    while True:
+        accept, reject = thresholds(total, size, caution)
+        contenders = materialize(drawn_below(reject))
+        accepted, contending = contenders.agg(F.count_if(draw < accept), F.count("*")).first()
+        if accepted <= size <= contending:
+            wait_list = contenders.where(draw >= accept)
+            return contenders.where(draw < accept).union(wait_list.orderBy(draw).limit(size - accepted))
+        caution *= 4
+
+
+def least_drawn(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows, or all if there are fewer, with the least ``draw``: a uniform hash of something distinct."""
+    if (total := rows.count()) <= size:
+        return rows
+    return _least(lambda limit: rows.withColumn("_draw", draw).where(F.col("_draw") < limit), total, size).drop("_draw")
+
 
 def _wait(copy: Column) -> Column:
     """How long after the previous one a row's ``copy``-th copy is drawn: exponential in the copies left."""
@@ -13,18 +54,23 @@ def _wait(copy: Column) -> Column:
 def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` rows, or all if there are fewer, drawn uniformly and without replacement.
 
-    The draw depends on the seed and the values alone, and not on row order, files or cluster size. Every row
-    gets a pseudo-random time and the earliest are taken. Identical copies are drawn independently; as they
-    can't be told apart, their times are generated in ascending order (Rényi, 1953), which needs only
-    their number. So all that is shuffled is a hash and a count for each distinct row.
+    The sample depends on the seed and the values alone, and not on row order, files or cluster size. Identical copies
+    are drawn independently; as they can't be told apart, their draws are generated in ascending order (Rényi, 1953),
+    which needs only their number. So all that is shuffled is a hash and a count for each distinct row.
     """
+    if (total := rows.count()) <= size:
+        return rows
     values = [F.col(f"`{name}`") for name in rows.columns]
     marked = rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)))
-    contenders = marked.groupBy("_fingerprint").count().orderBy(_wait(F.lit(1)), "_fingerprint").limit(size)
-    copies = contenders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
-    time = F.sum(_wait(F.col("copy"))).over(Window.partitionBy("_fingerprint").orderBy("copy"))
-    drawn = copies.withColumn("time", time).orderBy("time", "_fingerprint").limit(size)
-    # At most ``size`` rows.
-    wanted = F.broadcast(drawn.groupBy("_fingerprint").agg(F.count("*").alias("_copies")))
-    chosen = marked.join(wanted, "_fingerprint").distinct()
+
+    def copies_below(limit: float) -> DataFrame:
+        distinct = marked.groupBy("_fingerprint").count().where(-F.expm1(-_wait(F.lit(1))) < limit)
+        # The chance that more copies than this are under the limit is less than 1e-30.
+        enough = F.least("count", F.ceil(2 * limit * F.col("count")) + 100)
+        copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), enough)))
+        time = F.sum(_wait(F.col("copy"))).over(Window.partitionBy("_fingerprint").orderBy("copy"))
+        return copies.select("_fingerprint", (-F.expm1(-time)).alias("_draw")).where(F.col("_draw") < limit)
+
+    wanted = _least(copies_below, total, size).groupBy("_fingerprint").agg(F.count("*").alias("_copies"))
+    chosen = lookup(marked, wanted, ["_fingerprint"]).distinct()
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(values)

@@ -2,13 +2,16 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from kinmart.operators import sampling
 from kinmart.operators.rows import literal_table
-from kinmart.operators.sampling import uniform_sample
+from kinmart.operators.sampling import least_drawn, thresholds, uniform_sample
 from kinmart.plans import extracts, steps, steps_sql
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, measured, query, rows_of
 
 
 def test_exported_files_are_in_order(spark, medium, tmp_path):
@@ -51,3 +54,28 @@ def test_a_small_input_is_taken_whole(spark, tiny):
     rows = [("a", None), (None, "a"), (None, "a"), (None, None)]
     assert_same_rows(uniform_sample(literal_table(spark, "x string, y string", rows), 10, seed=1), rows)
     assert_same_rows(steps.sample_rows(spark, tiny), query(tiny, steps_sql.CUSTOMER_RECORDS).fetchall())
+
+
+@pytest.mark.parametrize("total, size", [(10**12, 2_000), (10**12, 10**8), (5_000, 4_990), (10**6, 1)])
+def test_the_thresholds_enclose_the_cut_with_a_short_wait_list(total, size):
+    accept, reject = thresholds(total, size)
+    accepted, contending = (np.random.default_rng(0).binomial(total, min(t, 1), 2_000) for t in (accept, reject))
+    assert accepted.max() <= size <= contending.min()
+    assert (reject - accept) * total < 10 * size**0.5 + 20
+
+
+@pytest.mark.parametrize("partitions", [2, 40])
+def test_the_rows_that_reach_one_task_do_not_depend_on_the_partitions(spark, partitions):
+    rows, draw = spark.range(400_000, numPartitions=partitions), F.pmod(F.xxhash64("id"), F.lit(2**50)) / 2**50
+    sample = least_drawn(rows, draw, 5_000)
+    assert 0 < sum(measured(sample, "shuffleRecordsWritten")) < 750
+    assert_same_rows(sample, rows_of(rows.orderBy(draw).limit(5_000)))
+
+
+def test_thresholds_that_miss_the_cut_cost_a_pass_and_change_nothing(spark, monkeypatch):
+    rows, tried = spark.range(3_000).select(F.col("id") % 1_000), []
+    expected = rows_of(uniform_sample(rows, 500, seed=1))
+    monkeypatch.setattr(sampling, "_CAUTION", 1e-3)
+    monkeypatch.setattr(sampling, "thresholds", lambda *given: tried.append(given) or thresholds(*given))
+    assert_same_rows(uniform_sample(rows, 500, seed=1), expected)
+    assert len(tried) > 1 and len(expected) == 500
