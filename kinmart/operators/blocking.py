@@ -68,18 +68,34 @@ def join_blocks(
     Blocks are meant to be tiny. One that is crowded all the same is neither capped nor skipped: it is cut
     into a grid of tiles, each a join key of its own, and every pair meets in exactly one of them.
     """
-    left_rows, right_rows, keys = keying.left(left.spread()), keying.right(right.spread()), ["block"]
-    if max(left.size, right.size) > _FEW_TILES * tile_rows:
-        sizes = _block_sizes(left, right, keying, min(1.0, _SIGHTINGS / tile_rows))
-        rows, columns = (F.greatest(F.ceil(F.col(side) / tile_rows), F.lit(1)) for side in ("left", "right"))
-        grids = sizes.where(rows * columns > 1).select("block", rows.alias("_row"), columns.alias("_column"))
-        if not grids.isEmpty():
-            grids = materialize(grids)
-            left_rows = _in_tiles(left_rows, grids, own="_row", other="_column")
-            right_rows = _in_tiles(right_rows, grids, own="_column", other="_row")
-            keys += ["_row", "_column"]
+    grids = _grids(left, right, keying, tile_rows)
+    return _join(keying.left(left.spread()), keying.right(right.spread()), grids, condition)
+
+
+def join_keys(left: DataFrame, right: DataFrame, condition: Column, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """As :func:`join_blocks`, for stored rows that have their ``block`` already."""
+    as_stored = Keying(lambda rows: rows, lambda rows: rows)
+    return _join(left, right, _grids(Members.of(left), Members.of(right), as_stored, tile_rows), condition)
+
+
+def _grids(left: Members, right: Members, keying: Keying, tile_rows: int) -> DataFrame | None:
+    """Each crowded ``block`` with the rows and columns of its grid, or None if there is none."""
+    if max(left.size, right.size) <= _FEW_TILES * tile_rows:
+        return None
+    sizes = _block_sizes(left, right, keying, min(1.0, _SIGHTINGS / tile_rows))
+    rows, columns = (F.greatest(F.ceil(F.col(side) / tile_rows), F.lit(1)) for side in ("left", "right"))
+    grids = sizes.where(rows * columns > 1).select("block", rows.alias("_row"), columns.alias("_column"))
+    return None if grids.isEmpty() else materialize(grids)
+
+
+def _join(left: DataFrame, right: DataFrame, grids: DataFrame | None, condition: Column) -> DataFrame:
+    keys = ["block"]
+    if grids is not None:
+        left = _in_tiles(left, grids, own="_row", other="_column")
+        right = _in_tiles(right, grids, own="_column", other="_row")
+        keys += ["_row", "_column"]
     # Spark doesn't know how much the members expand, and might broadcast a side that it takes to be small.
-    return left_rows.join(right_rows.hint("merge"), keys).where(condition).drop(*keys)
+    return left.join(right.hint("merge"), keys).where(condition).drop(*keys)
 
 
 def spread_pairs(pairs: DataFrame, members: int, *keys: str) -> DataFrame:

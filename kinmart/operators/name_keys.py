@@ -1,6 +1,6 @@
 """Join keys that two names must share if few inserted or deleted characters separate them.
 
-All three kinds rest on a pigeonhole argument about the number of such edits, the *budget*.
+Both kinds rest on a pigeonhole argument about the number of such edits, the *budget*.
 
 Masks, for short names: deal the alphabet into more groups than the budget has edits. The edited characters
 then fall in some of the groups only, and deleting those groups from both names leaves the same text. So each
@@ -14,8 +14,7 @@ lies in the other name, both follow from how many of those edits are deletions a
 key holds the longer name's length, the segment's number and its text, and a pair has a few dozen chances to
 meet rather than one for every two positions.
 
-Pieces, for texts so long that they would have too many such keys: the edits break the shared characters into
-no more runs than the budget plus one. So the texts share many short pieces, at about the same positions.
+Names so long that they would have too many such keys get those of :mod:`gapped_keys`.
 
 A key row holds numbers only: the name's ``id``, ``size`` and ``letters``, a position ``at`` and the ``block``.
 """
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 _ALPHABET = "aeorisn ldmtucpvgbhfzjxqkwy.-_0123456789"
 # Keys that keep seven eighths of a name are as selective as is useful.
 _GROUPS_PER_EDIT = 8
-_MEASURES = ("id", "size", "letters")
+MEASURES = ("id", "size", "letters")
 
 
 def masks(budget: int, most: int) -> list[str]:
@@ -60,9 +59,9 @@ def measured(names: DataFrame) -> DataFrame:
 def masked_keys(names: DataFrame, own_masks: Column) -> DataFrame:
     """A key for each of a name's masks. Ignoring case and characters outside the alphabet only adds candidates."""
     plain = F.lower(F.regexp_replace("name", "[^A-Za-z0-9 ._-]", ""))
-    each = names.select(*_MEASURES, plain.alias("plain")).withColumn("mask", F.explode(own_masks))
+    each = names.select(*MEASURES, plain.alias("plain")).withColumn("mask", F.explode(own_masks))
     rest = F.call_function("translate", F.col("plain"), F.col("mask"), F.lit(""))
-    return each.select(*_MEASURES, F.lit(0).alias("at"), F.xxhash64("mask", rest).alias("block"))
+    return each.select(*MEASURES, F.lit(0).alias("at"), F.xxhash64("mask", rest).alias("block"))
 
 
 def segment_keys(names: DataFrame, cut_size: Column, segments: Column, number: Column, shift: Column) -> DataFrame:
@@ -73,23 +72,12 @@ def segment_keys(names: DataFrame, cut_size: Column, segments: Column, number: C
     length, longer_ones = F.floor(cut_size / segments).cast("int"), cut_size % segments
     start = number * length + F.least(number, longer_ones) + shift
     text = F.substring("name", start + 1, length + (number < longer_ones).cast("int"))
-    return names.select(*_MEASURES, start.alias("at"), F.xxhash64(cut_size, number, text).alias("block"))
-
-
-def piece_keys(names: DataFrame, length: int, longest: Column) -> DataFrame:
-    """A key for the piece of ``length`` characters at each position of each name.
-
-    Keys are kept apart by the order of magnitude of a pair's longer name, which is at most ``longest``.
-    """
-    magnitudes = F.explode(F.sequence(F.length(F.bin("size")), F.length(F.bin(longest))))
-    pieces = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-    each = names.withColumn("magnitude", magnitudes).select("*", F.posexplode(pieces).alias("at", "piece"))
-    return each.select(*_MEASURES, "at", F.xxhash64("magnitude", "piece").alias("block"))
+    return names.select(*MEASURES, start.alias("at"), F.xxhash64(cut_size, number, text).alias("block"))
 
 
 def in_role(keys: DataFrame, role: str) -> DataFrame:
     """Key rows as one side of a join, with ``role`` in front of the names of all columns but ``block``."""
-    return keys.withColumnsRenamed({name: f"{role}_{name}" for name in (*_MEASURES, "at")})
+    return keys.withColumnsRenamed({name: f"{role}_{name}" for name in keys.columns if name != "block"})
 
 
 def fewest_edits(one: str, other: str) -> Column:

@@ -1,7 +1,8 @@
 """Exact similarity joins on names: every qualifying pair is found, without comparing all pairs.
 
-A high score leaves room for only a few edits, so such names share one of the keys of :mod:`name_keys`. The
-keys meet in an equi-join, cheap bounds discard most false meetings, and the pairs left are scored in full.
+A high score leaves room for only a few edits, so such names share one of the keys of :mod:`name_keys` or, if they are
+long, of :mod:`gapped_keys`. The keys meet in an equi-join, cheap bounds discard most false meetings, and the pairs left
+are scored in full. Keys can also be stored as an index, to find the pairs that new names add.
 
 Each table of names has a distinct, non-null ``name`` in its first column, and is read several times.
 """
@@ -9,7 +10,8 @@ Each table of names has a distinct, non-null ``name`` in its first column, and i
 import json
 from collections.abc import Callable
 from fractions import Fraction
-from math import ceil
+from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,8 +19,19 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.kernels import matched_characters
 from kinmart.operators import name_keys
-from kinmart.operators.blocking import TILE_ROWS, Keying, Members, join_blocks, selective_keying, spread_pairs
+from kinmart.operators.blocking import (
+    TILE_ROWS,
+    Keying,
+    Members,
+    join_blocks,
+    join_keys,
+    selective_keying,
+    spread_pairs,
+)
+from kinmart.operators.bloom import possible_matches
+from kinmart.operators.gapped_keys import Segments
 from kinmart.operators.rows import union_all
+from kinmart.operators.skew import reusable
 
 CUTOFF = 0.88
 
@@ -26,6 +39,8 @@ _MAX_MASKED_BUDGET = 8
 _MAX_SEGMENTED_BUDGET = 30
 # More masks make each key more selective, which pays only when there are many names that look alike.
 MASKS_PER_NAME = (21, 126, 495)
+# Long names with no more characters than this in all meet so rarely that counting their keys first doesn't pay.
+FEW_LONG_CHARACTERS = 100_000
 
 
 def similar_pairs(names: DataFrame, cutoff: float = CUTOFF, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -33,21 +48,55 @@ def similar_pairs(names: DataFrame, cutoff: float = CUTOFF, tile_rows: int = TIL
 
     The score is twice the matched characters over the two lengths. It can differ between a pair's two orders.
     """
-    bounds, members = _Bounds(cutoff), Members.of(names)
-    once = (F.col("longer_size") > F.col("shorter_size")) | (F.col("longer_id") < F.col("shorter_id"))
-    pairs = _candidates(members, members, bounds, once, tile_rows)
-    both_orders = F.stack(F.lit(2), "longer", "shorter", "shorter", "longer").alias("name", "candidate")
-    return _scored(pairs.select(both_orders), bounds)
+    bounds = _Bounds(cutoff)
+    side = _Side.of(names, bounds)
+    return _scored_both_ways(_verified(_meetings(side, side, bounds, _once(), tile_rows), side, side, bounds), bounds)
 
 
 def similar_between(names: DataFrame, candidates: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """As :func:`similar_pairs`, with the candidates from a table of their own. Equal names score 1."""
-    bounds, ours, theirs = _Bounds(cutoff), Members.of(names), Members.of(candidates)
-    name_longer = _candidates(ours, theirs, bounds, F.lit(True))
-    name_shorter = _candidates(theirs, ours, bounds, F.col("longer_size") > F.col("shorter_size"))
+    bounds = _Bounds(cutoff)
+    ours, theirs = _Side.of(names, bounds), _Side.of(candidates, bounds)
+    strictly = F.col("longer_size") > F.col("shorter_size")
+    name_longer = _verified(_meetings(ours, theirs, bounds, F.lit(True)), ours, theirs, bounds)
+    name_shorter = _verified(_meetings(theirs, ours, bounds, strictly), theirs, ours, bounds)
     return _scored(name_longer.union(name_shorter.select("shorter", "longer")).toDF("name", "candidate"), bounds)
 
 
+def masks_for(names: DataFrame, cutoff: float = CUTOFF) -> int:
+    """The fewest masks per name that keep these names from meeting too often."""
+    members, choices = Members.of(names), {_keying(_Bounds(cutoff), most): most for most in MASKS_PER_NAME}
+    return choices[selective_keying(members, members, choices)]
+
+
+def index_keys(names: DataFrame, masks: int, cutoff: float = CUTOFF) -> DataFrame:
+    """The keys of ``names``, to be stored. ``is_longer`` says whether a key is for the longer name of a pair.
+
+    They depend on no other name, so an index grows by the keys of new names, under the same ``masks`` and ``cutoff``.
+    """
+    bounds, rows = _Bounds(cutoff), Members.of(names).spread()
+    roles = {True: _longer_keys, False: _shorter_keys}
+    return union_all(keys(bounds, masks, rows).withColumn("is_longer", F.lit(role)) for role, keys in roles.items())
+
+
+def added_pairs(names: DataFrame, new_keys: DataFrame, old_keys: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """Those :func:`similar_pairs` of all ``names`` that have a new one, given the :func:`index_keys` of old and new.
+
+    Two old names never meet. Of the old keys, hardly more than those that a new name shares are shuffled.
+    """
+    bounds, is_longer = _Bounds(cutoff), F.col("is_longer")
+    reached = reusable(possible_matches(old_keys, new_keys.withColumn("is_longer", ~is_longer), ["block", "is_longer"]))
+
+    def meet(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+        longer = name_keys.in_role(longer.where(is_longer).drop("is_longer"), "longer")
+        shorter = name_keys.in_role(shorter.where(~is_longer).drop("is_longer", "credit", "tokens"), "shorter")
+        return join_keys(longer, shorter, _once() & bounds.may_match())
+
+    side = _Side.of(names, bounds)
+    meetings = meet(new_keys, new_keys.unionByName(reached)).unionByName(meet(reached, new_keys))
+    return _scored_both_ways(_verified(meetings, side, side, bounds), bounds)
+
+
 def within_distance(names: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """``name``, ``candidate`` and ``distance`` for each pair within a Levenshtein distance of ``limit``."""
     # A substitution deletes one character and inserts another.
@@ -77,9 +126,6 @@ class _Bounds:
             raise ValueError("the cut-off must be at least 0.6 and below 1")
         self.cutoff = Fraction(str(cutoff))
         self.edit_rate = 2 * (1 - self.cutoff)
-        # The longest pieces that even the shortest pair beyond the reach of segments must share one of.
-        total = ceil((_MAX_SEGMENTED_BUDGET + 1) / self.edit_rate) * 2 / (2 - self.cutoff)
-        self.piece = ceil(total * self.cutoff / 2 / (total * (1 - self.cutoff) + 1))
 
     def budget(self, longer_size: Column) -> Column:
         """The most edits between a name and any that is no longer."""
@@ -89,6 +135,10 @@ class _Bounds:
         """Whether the pairs whose longer name has this size meet through segments."""
         return self.budget(longer_size).between(_MAX_MASKED_BUDGET + 1, _MAX_SEGMENTED_BUDGET)
 
+    def is_long(self, longer_size: Column) -> Column:
+        """Whether the pairs whose longer name has this size meet through gapped keys."""
+        return self.budget(longer_size) > _MAX_SEGMENTED_BUDGET
+
     def longest_partner(self, size: Column) -> Column:
         """The greatest length of a name that one of ``size`` can match."""
         return F.floor(_times(size, (2 - self.cutoff) / self.cutoff))
@@ -101,9 +151,29 @@ class _Bounds:
         """The most unmatched characters that a pair can have."""
         return total_size - 2 * self.matches_needed(total_size)
 
-    def pieces_needed(self, total_size: Column) -> Column:
-        """The fewest pieces that a pair shares: one per matched character, but for the end of each run."""
-        return self.matches_needed(total_size) - (self.piece - 1) * (self.most_edits(total_size) + 1)
+    def may_match(self) -> Column:
+        """Whether the lengths, letters and positions on two keys that meet leave room for a match."""
+        longer_size, shorter_size = F.col("longer_size"), F.col("shorter_size")
+        kept = self.matches_needed(longer_size + shorter_size)
+        return (
+            shorter_size.between(kept, longer_size)
+            & (name_keys.fewest_edits("longer", "shorter") <= self.most_edits(longer_size + shorter_size))
+            & (F.col("longer_at") - F.col("shorter_at")).between(kept - shorter_size, longer_size - kept)
+        )
+
+
+class _Side(NamedTuple):
+    """A table of names, and how many characters its long ones have together."""
+
+    members: Members
+    long_characters: int
+
+    @classmethod
+    def of(cls, names: DataFrame, bounds: _Bounds) -> "_Side":
+        size = F.length("name")
+        long_size = F.when(bounds.is_long(bounds.longest_partner(size)), size)
+        count, long_characters = names.agg(F.count("*"), F.sum(long_size)).first()
+        return cls(Members(names, count), long_characters or 0)
 
 
 def _times(size: Column, factor: Fraction) -> Column:
@@ -131,45 +201,84 @@ def _partners_segments(names: DataFrame, bounds: _Bounds) -> DataFrame:
     return name_keys.segment_keys(each, partner, bounds.budget(partner) + 1, deleted + inserted, inserted - deleted)
 
 
-def _keying(bounds: _Bounds, most: int) -> Keying:
-    """The longer name of a pair has keys for its own budget, the shorter for that of every possible partner."""
+def _masked_keys(names: DataFrame, most: int, least: Column, greatest: Column) -> DataFrame:
+    """The keys under at most ``most`` masks for each budget from ``least`` to ``greatest``."""
     by_budget = [name_keys.masks(budget, most) for budget in range(_MAX_MASKED_BUDGET + 1)]
     masks = F.from_json(F.lit(json.dumps(by_budget)), "array<array<string>>")
-    size = F.col("size")
+    return name_keys.masked_keys(names, F.flatten(F.slice(masks, least + 1, greatest - least + 1)))
+
+
+def _longer_keys(bounds: _Bounds, most: int, rows: DataFrame, with_long: bool = True) -> DataFrame:
+    """The longer name of a pair has keys for its own budget."""
+    names, size = name_keys.measured(rows), F.col("size")
+    keys = [_masked_keys(names, most, bounds.budget(size), bounds.budget(size)), _own_segments(names, bounds)]
+    if with_long:
+        keys.append(Segments.widest(bounds.edit_rate, 1).all_keys(names.where(bounds.is_long(size))))
+    return union_all(keys)
+
 
-    def keys(rows: DataFrame, role: str, longest: Column, segments: Callable) -> DataFrame:
-        names, least, greatest = name_keys.measured(rows), bounds.budget(size), bounds.budget(longest)
-        masked = name_keys.masked_keys(names, F.flatten(F.slice(masks, least + 1, greatest - least + 1)))
-        pieces = name_keys.piece_keys(names.where(greatest > _MAX_SEGMENTED_BUDGET), bounds.piece, longest)
-        return name_keys.in_role(union_all([masked, segments(names, bounds), pieces]), role)
+def _shorter_keys(bounds: _Bounds, most: int, rows: DataFrame, with_long: bool = True) -> DataFrame:
+    """The shorter name has keys for the budget of every possible partner."""
+    names, size = name_keys.measured(rows), F.col("size")
+    longest = bounds.longest_partner(size)
+    keys = [_masked_keys(names, most, bounds.budget(size), bounds.budget(longest)), _partners_segments(names, bounds)]
+    if with_long:
+        keys.append(Segments.widest(bounds.edit_rate, 1).partner_keys(names.where(bounds.is_long(longest)), longest))
+    return union_all(keys)
 
+
+def _keying(bounds: _Bounds, most: int, with_long: bool = True) -> Keying:
     return Keying(
-        lambda rows: keys(rows, "longer", size, _own_segments),
-        lambda rows: keys(rows, "shorter", bounds.longest_partner(size), _partners_segments),
+        lambda rows: name_keys.in_role(_longer_keys(bounds, most, rows, with_long), "longer"),
+        lambda rows: name_keys.in_role(_shorter_keys(bounds, most, rows, with_long), "shorter"),
     )
 
 
-def _candidates(
-    longer: Members, shorter: Members, bounds: _Bounds, wanted: Column, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """The ``wanted`` pairs of a ``longer`` and a ``shorter`` name, or one as long, that may reach the cut-off."""
-    longer_size, shorter_size = F.col("longer_size"), F.col("shorter_size")
-    total = longer_size + shorter_size
-    kept, edits = bounds.matches_needed(total), bounds.most_edits(total)
-    possible = (
-        wanted
-        & shorter_size.between(kept, longer_size)
-        & (name_keys.fewest_edits("longer", "shorter") <= edits)
-        & (F.col("longer_at") - F.col("shorter_at")).between(kept - shorter_size, longer_size - kept)
+def _rarest_long_keys(longer: DataFrame, shorter: DataFrame, bounds: _Bounds) -> list[DataFrame]:
+    """Both sides' keys for the pairs with a long name: the most selective kind, and only the rarest that suffice."""
+    size = F.col("size")
+    longest = bounds.longest_partner(size)
+    keys = Segments.widest(bounds.edit_rate, 2).rarest_keys(
+        name_keys.measured(longer).where(bounds.is_long(size)),
+        name_keys.measured(shorter).where(bounds.is_long(longest)),
+        bounds.budget(size),
+        longest,
     )
-    keying = selective_keying(longer, shorter, (_keying(bounds, most) for most in MASKS_PER_NAME))
-    hits = join_blocks(longer, shorter, keying, possible, tile_rows)
-    meetings = spread_pairs(hits, longer.size, "longer_id", "shorter_id")
-    is_short = bounds.budget(longer_size) <= _MAX_SEGMENTED_BUDGET
-    counted = meetings.groupBy("longer_id", "shorter_id", "longer_size", "shorter_size").count()
-    ids = counted.where(is_short | (F.col("count") >= bounds.pieces_needed(total)))
-    pairs = name_keys.with_names(ids, longer=longer.rows, shorter=shorter.rows)
-    return pairs.where(~is_short | (F.levenshtein("longer", "shorter") <= edits)).select("longer", "shorter")
+    return list(map(name_keys.in_role, keys, ("longer", "shorter")))
+
+
+def _once() -> Column:
+    """Of the two ways in which names of one table can meet, the one that counts."""
+    return (F.col("longer_size") > F.col("shorter_size")) | (F.col("longer_id") < F.col("shorter_id"))
+
+
+def _meetings(longer: _Side, shorter: _Side, bounds: _Bounds, wanted: Column, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The ``wanted`` meetings of a key of a ``longer`` name with one of a ``shorter`` name, or of one as long."""
+    has_few_long = min(longer.long_characters, shorter.long_characters) <= FEW_LONG_CHARACTERS
+    sides, possible = (longer.members, shorter.members), wanted & bounds.may_match()
+    keying = selective_keying(*sides, map(partial(_keying, bounds, with_long=has_few_long), MASKS_PER_NAME))
+    meetings = join_blocks(*sides, keying, possible, tile_rows)
+    if has_few_long:
+        return meetings
+    long_keys = _rarest_long_keys(longer.members.rows, shorter.members.rows, bounds)
+    return union_all([meetings, join_keys(*long_keys, possible, tile_rows)])
+
+
+def _verified(meetings: DataFrame, longer: _Side, shorter: _Side, bounds: _Bounds) -> DataFrame:
+    """The distinct pairs of a ``longer`` and a ``shorter`` name that their meetings leave worth scoring."""
+    pair = ["longer_id", "shorter_id", "longer_size", "shorter_size", "longer_tokens"]
+    is_long = bounds.is_long(F.col("longer_size"))
+    edits = bounds.most_edits(F.col("longer_size") + F.col("shorter_size"))
+    by_segment = spread_pairs(meetings, longer.members.size, *pair[:2]).groupBy(*pair, "longer_at")
+    credited = by_segment.agg(F.max("longer_credit").alias("credit")).groupBy(pair).agg(F.sum("credit").alias("credit"))
+    ids = credited.where(~is_long | (F.col("credit") >= F.col("longer_tokens") - edits))
+    pairs = name_keys.with_names(ids, longer=longer.members.rows, shorter=shorter.members.rows)
+    return pairs.where(is_long | (F.levenshtein("longer", "shorter") <= edits)).select("longer", "shorter")
+
+
+def _scored_both_ways(pairs: DataFrame, bounds: _Bounds) -> DataFrame:
+    both_orders = F.stack(F.lit(2), "longer", "shorter", "shorter", "longer").alias("name", "candidate")
+    return _scored(pairs.select(both_orders), bounds)
 
 
 def _scored(pairs: DataFrame, bounds: _Bounds) -> DataFrame:

@@ -13,8 +13,9 @@ from kinmart.operators import similarity
 from kinmart.operators.blocking import Keying, Members, join_blocks, selective_keying
 from kinmart.operators.minhash import near_duplicates
 from kinmart.operators.rows import literal_table
-from kinmart.operators.similarity import similar_between, similar_pairs, within_distance
+from kinmart.operators.similarity import added_pairs, index_keys, similar_between, similar_pairs, within_distance
 from kinmart.plans.identity import approx_duplicate_people
+from kinmart.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, query, rows_of
 
@@ -76,9 +77,65 @@ def test_crowded_blocks_and_finer_keys_lose_no_pair(spark, as_if_large, monkeypa
     assert_same_rows(similar_pairs(name_table(spark, names), tile_rows=4), expected_pairs(names))
 
 
-def test_long_names_from_one_vocabulary_rarely_meet(spark, medium):
+@pytest.fixture(scope="module")
+def words(medium):
     statement = "SELECT DISTINCT unnest(regexp_extract_all(marca, '[A-Za-z]{3,12}')) FROM stg_interesses ORDER BY 1"
-    chance, words = random.Random(7), [word for (word,) in query(medium, statement).fetchall()]
+    return [word for (word,) in query(medium, statement).fetchall()]
+
+
+def evenly_edited(seed, lengths, cutoff):
+    """Names, and variants that spread all the deletions and insertions they can bear as evenly as possible."""
+    chance, names = random.Random(seed), set()
+    for length in lengths:
+        base = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+        names.add(base)
+        for deletions in (0, int(length * (1 - cutoff)), int(length * (2 - 2 * cutoff) / (2 - cutoff))):
+            insertions = int(2 * (length - deletions) / cutoff - 2 * length + deletions)
+            variant = list(base)
+            for n in range(deletions):
+                variant[n * length // deletions] = ""
+            for n in range(insertions):
+                variant[(2 * n + 1) * length // (2 * insertions)] += chance.choice("AEORISN🌸")
+            names.add("".join(variant))
+    return names
+
+
+@pytest.mark.parametrize("cutoff, few", [(0.88, 10**9), (0.88, 0), (0.7, 0), (0.95, 0)])
+def test_long_names_lose_no_pair_whichever_tokens_they_take(spark, monkeypatch, cutoff, few):
+    monkeypatch.setattr(similarity, "FEW_LONG_CHARACTERS", few)
+    least = int(31 / (2 - 2 * cutoff)) + 1
+    lengths = [least - 9, least - 1, least, least + 9, 2 * least - 5, 2 * least + 30]
+    names = {*evenly_edited(9, lengths, cutoff), *misspelt_families(9, lengths, rate=1.5 * (1 - cutoff))}
+    names |= {f"{'Comercio de Roupas ' * 3}{name}" for name in misspelt_families(10, [least, least], rate=0.2)}
+    expected = expected_pairs(names, cutoff)
+    assert sum(score < cutoff + 0.01 for _, _, score in expected) > 15
+    assert_same_rows(similar_pairs(name_table(spark, names), cutoff), expected)
+
+
+@pytest.mark.parametrize("ending", ["", " Comercio Varejista Ltda"])
+def test_key_matches_of_long_names_grow_far_less_than_their_pairs(spark, words, ending):
+    def key_matches(count):
+        chance = random.Random(count)
+        names = {" ".join(chance.choices(words, k=60))[: chance.randint(130, 200)] + ending for _ in range(count)}
+        table = name_table(spark, names)
+        longer, shorter = similarity._rarest_long_keys(table, table, similarity._Bounds(0.88))
+        return longer.join(shorter, "block").count()
+
+    fewer, more = key_matches(1_000), key_matches(2_000)
+    assert more < 2.7 * fewer and more < 2_000**2 / 5
+
+
+def test_an_index_gives_exactly_the_pairs_with_a_new_name(spark, either_size):
+    names = misspelt_families(11, [5, 9, 14, 20, 36, 40, 70, 125, 140])
+    old, new = names[::2], names[1::2]
+    keys = (materialize(index_keys(name_table(spark, part), masks=21)) for part in (new, old))
+    expected = [pair for pair in expected_pairs(names) if {*pair[:2]} & {*new}]
+    assert len(expected) < len(expected_pairs(names))
+    assert_same_rows(added_pairs(name_table(spark, names), *keys), expected)
+
+
+def test_long_names_from_one_vocabulary_rarely_meet(spark, words):
+    chance = random.Random(7)
     names = {" ".join(chance.choices(words, k=20))[: chance.randint(40, 60)] for _ in range(4_000)}
     keying = similarity._keying(similarity._Bounds(0.88), similarity.MASKS_PER_NAME[0])
     longer, shorter = (keys(name_table(spark, names)) for keys in keying)
