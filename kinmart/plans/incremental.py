@@ -2,8 +2,11 @@
 
 A change spreads along three paths. Records with the same e-mail address and name may borrow another tax id.
 Records with the same tax id may borrow other attributes. And any record of a person may become, or cease to be,
-their newest. Only the people reached that way are rebuilt. For that the mart keeps the current records, each
-with the tax id that it ended up with.
+their newest. Only the people reached that way are rebuilt.
+
+For that the mart keeps the current records, each with the tax id that it ended up with and its person, in lookup tables
+by all four of those keys. The registry and the dimension are partitioned by theirs. So a batch reads and rewrites only
+the partitions that hold the people it reaches.
 """
 
 from collections.abc import Sequence
@@ -13,24 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.operators.fill import spread_tax_ids, with_contact_key
+from kinmart.operators.identity import is_identifiable, with_userid, without_erased
 from kinmart.operators.rows import join_on, union_all
 from kinmart.operators.skew import lookup
 from kinmart.plans.builders import customer_dimension
 from kinmart.plans.defaults import AS_OF
-from kinmart.plans.refresh import admitted_entries
+from kinmart.plans.refresh import admitted_entries, as_trusted, staging_for
+from kinmart.session import shuffle_partitions
 from kinmart.sources import schemas, scratch
-from kinmart.sources.mart import CUSTOMER_DIMENSION, Destination, Mart
+from kinmart.sources.layouts import by_key_range
+from kinmart.sources.lookups import LookupTables
+from kinmart.sources.mart import CUSTOMER_DIMENSION, ERASURES, Destination, Mart
 from kinmart.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS, REGISTRY, RULE_TABLES
 from kinmart.sources.scratch import materialize
-from kinmart.sources.staging import Source, open_staging
-from kinmart.sources.tables import ACTION, DELETE, OVERWRITE, KeyedTable
+from kinmart.sources.staging import Source
 
+CURRENT_RECORDS = "current_clientes"
 _COLUMNS = schemas.columns(CUSTOMERS)
 
 
-def _record_table(mart: Mart) -> KeyedTable:
-    """The distinct current records. Its label is the number of the last batch applied."""
-    return mart.keyed_table("current_clientes", *_COLUMNS)
+def _record_tables(mart: Mart, partitions: int | None = None) -> LookupTables:
+    """The distinct current records. Their label is the number of the last batch applied."""
+    keys = ("id", "nomeemail", "filled_cpf", "userid")
+    return LookupTables(mart.spark, f"{mart.path}/{CURRENT_RECORDS}", keys, partitions)
 
 
 def _with_filled_tax_id(records: DataFrame) -> DataFrame:
@@ -39,25 +47,36 @@ def _with_filled_tax_id(records: DataFrame) -> DataFrame:
 
 
 def _as_filled(records: DataFrame) -> DataFrame:
-    return records.withColumn("cpf", F.col("filled_cpf")).drop("filled_cpf")
-
-
-def _values(column: str, *parts: DataFrame) -> DataFrame:
-    return materialize(union_all(rows.select(column) for rows in parts).dropna().distinct())
-
-
-def _having(rows: DataFrame, values: DataFrame, how: str = "left_semi") -> DataFrame:
-    return lookup(rows, values, values.columns, how).select(rows.columns)
-
-
-def _record_changes(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that go and those that come. One that only borrows another tax id is among both."""
-    ids = _values("id", batch)
-    leaving, arriving = _having(stored, ids), with_contact_key(batch.where(~F.col("deleted").eqNullSafe(True)))
-    neighbours = materialize(_having(_having(stored, _values("nomeemail", leaving, arriving)), ids, "left_anti"))
-    after = _with_filled_tax_id(union_all([neighbours, arriving]))
+    return records.withColumn("cpf", F.col("filled_cpf")).drop("filled_cpf", "userid")
+
+
+def _with_person(records: DataFrame, registry: DataFrame, mart: Mart) -> DataFrame:
+    """Add ``userid``, and leave erased people out. Only they can be identifiable without being registered."""
+    keyed, erasures = with_userid(records, registry, keep_unresolved=True), mart.table(ERASURES)
+    if not erasures.exists():
+        return keyed
+    is_refused = F.isnotnull("id") & is_identifiable() & F.isnull("userid")
+    return without_erased(materialize(keyed.where(~is_refused)), erasures.read(), "id")
+
+
+def _register(records: DataFrame, mart: Mart) -> DataFrame:
+    """Save the new ids among ``records``, and give the part of the registry that holds all of theirs."""
+    registry = mart.table(REGISTRY)
+    registry.append(admitted_entries(_as_filled(records), registry.read(near=records), mart))
+    return registry.read(near=records)
+
+
+def _record_changes(mart: Mart, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Register a batch's ids, and give the records that go and come. One that borrows another tax id is in both."""
+    stored = _record_tables(mart)
+    leaving = materialize(stored.having("id", batch))
+    arriving = with_contact_key(batch.where(~F.col("deleted").eqNullSafe(True)))
+    same_contact = stored.having("nomeemail", union_all([leaving, arriving]))
+    neighbours = materialize(lookup(same_contact, leaving.select("id").distinct(), ["id"], "left_anti"))
+    filled = materialize(_with_filled_tax_id(union_all([neighbours, arriving])))
+    after = _with_person(filled, _register(filled, mart), mart)
     signed = union_all(rows.withColumn("sign", F.lit(n)) for rows, n in ((leaving, -1), (neighbours, -1), (after, 1)))
-    net = materialize(signed.groupBy(stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+    net = materialize(signed.groupBy(leaving.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
     return net.where("sign < 0").drop("sign"), net.where("sign > 0").drop("sign")
 
 
@@ -66,49 +85,63 @@ def apply_changes(mart: Mart, batch: DataFrame, rules: Sequence[DataFrame], as_o
 
     Every id in the batch loses its earlier records, and the rows that are not ``deleted`` become records.
     """
-    records, saved = _record_table(mart), mart.table(REGISTRY)
-    stored = records.read()
-    going, coming = _record_changes(stored, batch)
-    saved.append(admitted_entries(_as_filled(coming), saved.read(), mart))
-    registry = saved.read()
-
-    def current(values: DataFrame) -> DataFrame:
-        staying = join_on(_having(stored, values), going.select(_COLUMNS), _COLUMNS, "left_anti", null_safe=True)
-        return staying.unionByName(_having(coming, values))
-
-    reached = _values("id", going, coming, current(_values("filled_cpf", going, coming)))
-    users = _values("userid", _having(registry, reached))
-    entries = materialize(_having(registry, users))
-    own = materialize(current(entries.select("id")))
-    needed = materialize(current(_values("filled_cpf", own)).unionByName(own.where(F.isnull("filled_cpf"))))
-    rebuilt = users.join(customer_dimension(_as_filled(needed), entries, *rules, as_of=as_of), "userid", "left")
-    action = F.when(F.isnull("atualizado"), DELETE).otherwise(OVERWRITE)
-    mart.table(CUSTOMER_DIMENSION).upsert(rebuilt.withColumn(ACTION, action))
+    stored = _record_tables(mart)
+    going, coming = _record_changes(mart, batch)
+
+    def current(key: str, rows: DataFrame) -> DataFrame:
+        staying = join_on(stored.having(key, rows), going.select(_COLUMNS), _COLUMNS, "left_anti", null_safe=True)
+        return staying.unionByName(lookup(coming, rows.select(key).distinct(), [key], "left_semi"))
+
+    changed = going.unionByName(coming)
+    users = materialize(changed.unionByName(stored.having("filled_cpf", changed)).select("userid").dropna().distinct())
+    own = materialize(current("userid", users))
+    needed = materialize(current("filled_cpf", own).unionByName(own.where(F.isnull("filled_cpf"))))
+    rebuilt = customer_dimension(_as_filled(needed), own.select("id", "userid").distinct(), *rules, as_of=as_of)
+    dimension = mart.table(CUSTOMER_DIMENSION)
+    dimension.update(lambda people: people.join(users, "userid", "left_anti").unionByName(rebuilt), users)
     # Last, so that a rerun after a stop finds the same changes as the first time.
-    gone = join_on(going, coming.select(_COLUMNS), _COLUMNS, "left_anti", null_safe=True)
-    records.upsert(union_all([gone.withColumn(ACTION, F.lit(DELETE)), coming]).fillna({ACTION: OVERWRITE}), label)
+    stored.exchange(going, coming, label)
+
+
+def rekey_records(mart: Mart) -> None:
+    """Bring the current records, if the mart keeps any, in line with a registry in which person ids have changed."""
+    stored = _record_tables(mart)
+    if stored.table.exists():
+        filled = materialize(_with_filled_tax_id(as_trusted(stored.read(), mart)))
+        stored.table.correct(stored.copies(_with_person(filled, mart.table(REGISTRY).read(), mart)))
 
 
 def incremental_customers(
-    spark: SparkSession, source: Source, destination: Destination = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: Source,
+    destination: Destination = None,
+    as_of: date = AS_OF,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The customer dimension after each batch of ``customer_changes`` that the destination has not seen yet.
 
-    A destination's first run starts with a full load of the customer records; later ones don't read them.
+    A destination's first run starts with a full load of the customer records; later ones don't read them. That run
+    cuts each table into ``partitions``, by default as many as the session shuffles to. A batch costs little as long as
+    it reaches far fewer people than that.
     """
-    staging, mart = open_staging(spark, source), Mart(spark, destination)
+    mart, partitions = Mart(spark, destination), partitions or shuffle_partitions(spark)
+    staging = staging_for(mart, source)
     changes, *rules = staging.tables(CUSTOMER_CHANGES, *RULE_TABLES)
-    records, registry = _record_table(mart), mart.table(REGISTRY)
-    if not records.exists():
+    stored = _record_tables(mart, partitions)
+    registry = mart.table(REGISTRY, by_key_range("id", partitions))
+    dimension = mart.table(CUSTOMER_DIMENSION, by_key_range("userid", partitions))
+    registry.arrange()
+    if not stored.table.exists():
         first = materialize(_with_filled_tax_id(staging[CUSTOMERS]))
-        mart.adopt(staging, [REGISTRY])
-        registry.append(admitted_entries(_as_filled(first), registry.read(), mart))
-        dimension = customer_dimension(_as_filled(first), registry.read(), *rules, as_of=as_of)
-        mart.table(CUSTOMER_DIMENSION).replace(dimension)
-        records.replace(first)
-    pending = changes.where(F.col("batch_no") > int(records.label())) if records.label() else changes
+        known = registry.read(default=staging[REGISTRY].select("id", "userid"))
+        registry.replace(known.unionByName(admitted_entries(_as_filled(first), known, mart)))
+        dimension.replace(customer_dimension(_as_filled(first), registry.read(), *rules, as_of=as_of))
+        stored.table.replace(stored.copies(_with_person(first, registry.read(), mart)))
+    dimension.arrange()
+    applied = stored.table.label()
+    pending = changes.where(F.col("batch_no") > int(applied)) if applied else changes
     # One row for each delivery.
     for (number,) in sorted(pending.select("batch_no").distinct().collect()):
         with scratch.short_lived(spark):
             apply_changes(mart, changes.where(F.col("batch_no") == number), rules, as_of, str(number))
-    return mart.table(CUSTOMER_DIMENSION).read()
+    return dimension.read()

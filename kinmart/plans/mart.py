@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.times import moment
 from kinmart.operators.rows import literal_table, union_all
-from kinmart.operators.skew import reusable
 from kinmart.plans.builders import DimensionOptions, rows_per_user
-from kinmart.plans.defaults import AS_OF, SAMPLE_SIZE, SEED
+from kinmart.plans.defaults import AS_OF, RECEIPTS_SINCE, SAMPLE_SIZE, SEED
 from kinmart.plans.refresh import (
     INPUTS,
     SAMPLED_TABLES,
     Refresh,
     activity_table,
     admitted_entries,
-    crosswalk_actions,
     sampled,
-    write_crosswalk_changes,
+    staging_for,
 )
 from kinmart.sources import mart as marts
 from kinmart.sources.mart import CUSTOMER_DIMENSION, MART_TABLES, REPLACED_TABLES, Destination, Mart
@@ -50,8 +48,8 @@ def mart_refresh(
     """
     if trial:
         return mart_trial_run(spark, source, destination, as_of, seed)
-    refresh = Refresh(open_staging(spark, source), as_of=as_of)
     mart = Mart(spark, destination)
+    refresh = Refresh(staging_for(mart, source), as_of=as_of)
     mart.adopt(refresh.staging)
     refresh.publish(mart, run_id)
     return table_sizes(mart)
@@ -75,9 +73,9 @@ def mart_trial_run(
 
     The trial starts from production's identity state, but publishes only under ``<destination>/trial``.
     """
-    staging = open_staging(spark, source)
-    staging.tables(*SOURCE_TABLES, REGISTRY, CROSSWALK)
     production = Mart(spark, destination)
+    staging = staging_for(production, source)
+    staging.tables(*SOURCE_TABLES, REGISTRY, CROSSWALK)
     state = {name: production.table(name).read(default=staging[name]) for name in (REGISTRY, CROSSWALK)}
     samples = sampled(staging, size, seed).replacing(state)
     rehearsal = production.trial()
@@ -113,7 +111,8 @@ def trial_one_table(
     own_input = INPUTS.get(table, ())[:1]
     if not set(own_input) & set(SAMPLED_TABLES):
         raise ValueError(f"{table} cannot be tried on a sample")
-    samples, production = sampled(open_staging(spark, source), size, seed, own_input), Mart(spark, destination)
+    production = Mart(spark, destination)
+    samples = sampled(staging_for(production, source), size, seed, own_input)
     registry = production.table(REGISTRY).read(default=samples[REGISTRY]).select("id", "userid")
     if table == CUSTOMER_DIMENSION:
         refresh = Refresh(samples, [table], as_of, options)
@@ -138,7 +137,7 @@ def mart_first_load(
 ) -> DataFrame:
     """Build the mart without inheriting any identity state, and report what it holds on each person."""
     mart = Mart(spark, destination)
-    Refresh(open_staging(spark, source).replacing({REGISTRY: None}), as_of=as_of).publish(mart)
+    Refresh(staging_for(mart, source).replacing({REGISTRY: None}), as_of=as_of).publish(mart)
     counted = {"id_count": CROSSWALK, "in_dimension": CUSTOMER_DIMENSION, **marts.ACTIVITY_TABLES}
     counts = rows_per_user({column: mart.table(name).read() for column, name in counted.items()})
     return counts.withColumn("in_dimension", F.col("in_dimension") > 0)
@@ -179,23 +178,29 @@ def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def assign_user_ids(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
     """Register every new identifiable source id and save the registry. ``is_new`` marks this run's entries."""
-    refresh = Refresh(open_staging(spark, source), tables=())
     mart = Mart(spark, destination)
-    mart.adopt(refresh.staging, [REGISTRY])
-    known = mart.table(REGISTRY).read().withColumn("is_new", F.lit(False))
-    return known.unionByName(refresh.register(mart).withColumn("is_new", F.lit(True)))
+    refresh, saved = Refresh(staging_for(mart, source), tables=()), mart.table(REGISTRY)
+    known = saved.read(default=refresh.staging[REGISTRY]).select("id", F.lit(False).alias("is_new"))
+    refresh.register(mart)
+    return saved.read().join(known, "id", "left").fillna({"is_new": True})
 
 
 def mart_user_ids(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
     """Upsert the updated registry into the crosswalk ``d_userid``, and say what that did to each id."""
-    refresh = Refresh(open_staging(spark, source), [CROSSWALK])
     mart = Mart(spark, destination)
+    refresh, crosswalk = Refresh(staging_for(mart, source), [CROSSWALK]), mart.table(CROSSWALK)
     mart.adopt(refresh.staging, [CROSSWALK])
-    refresh.register(mart)
-    crosswalk = mart.table(CROSSWALK)
-    actions = reusable(crosswalk_actions(crosswalk, mart.table(REGISTRY).read()))
-    untouched = actions.where(F.col("action").isin("kept", "unchanged"))
-    return write_crosswalk_changes(crosswalk, actions).unionByName(untouched)
+    before = crosswalk.read().toDF("id", "published")
+    refresh.publish(mart)
+    registered = mart.table(REGISTRY).read().select("id", F.lit(True).alias("registered"))
+    action = (
+        F.when(F.isnull("published"), "inserted")
+        .when(F.isnull("registered"), "kept")
+        .when(F.col("published") == F.col("userid"), "unchanged")
+        .otherwise("updated")
+    )
+    compared = crosswalk.read().join(before, "id", "left").join(registered, "id", "left")
+    return compared.select("id", "userid", action.alias("action"))
 
 
 def _publish_one(
@@ -203,9 +208,8 @@ def _publish_one(
 ) -> DataFrame:
     if trial:
         return trial_one_table(spark, source, destination, table, **settings)
-    refresh = Refresh(open_staging(spark, source), [table], **settings)
     mart = Mart(spark, destination)
-    refresh.publish(mart)
+    Refresh(staging_for(mart, source), [table], **settings).publish(mart)
     return mart.table(table).read()
 
 
@@ -229,8 +233,8 @@ def export_customer_dimension(
     That table is one folder whose files, read in name order, hold the rows in ``row_no`` order.
     """
     options = DimensionOptions(world_phones=True, free_dates=True, newest_first=True)
-    refresh = Refresh(open_staging(spark, source), [CUSTOMER_DIMENSION], as_of, options)
     mart = Mart(spark, destination)
+    refresh = Refresh(staging_for(mart, source), [CUSTOMER_DIMENSION], as_of, options)
     refresh.register(mart)
     export = mart.table(DIMENSION_EXPORT)
     export.replace(refresh.build(CUSTOMER_DIMENSION, mart.table(REGISTRY).read()))
@@ -238,10 +242,22 @@ def export_customer_dimension(
 
 
 def mart_transactions(
-    spark: SparkSession, source: Source, destination: Destination = None, trial: bool = False
+    spark: SparkSession,
+    source: Source,
+    destination: Destination = None,
+    trial: bool = False,
+    since: date = RECEIPTS_SINCE,
+    until: date | None = None,
 ) -> DataFrame:
-    """Publish ``f_transacoes``: one row per receipt, with its buyer, tenant and amount band."""
-    return _publish_one(spark, source, destination, marts.TRANSACTION_FACT, trial)
+    """Publish ``f_transacoes``: one row per receipt, with its buyer, tenant and amount band.
+
+    The whole fact is published. ``since`` and ``until`` choose the period that is read back.
+    """
+    if trial:
+        return trial_one_table(spark, source, destination, marts.TRANSACTION_FACT)
+    mart = Mart(spark, destination)
+    Refresh(staging_for(mart, source), [marts.TRANSACTION_FACT]).publish(mart)
+    return mart.transactions(since, until)
 
 
 def mart_interests(

@@ -7,20 +7,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinmart.functions.ids import is_placeholder_tax_id
 from kinmart.operators.fill import spread_tax_ids, with_contact_key
 from kinmart.operators.identity import new_entries, redirected, without_erased
 from kinmart.operators.sampling import uniform_sample
+from kinmart.operators.skew import is_small
 from kinmart.plans import builders
 from kinmart.plans.builders import DimensionOptions
 from kinmart.plans.defaults import AS_OF, SAMPLE_SIZE, SEED
 from kinmart.session import concurrently
 from kinmart.sources import mart as marts
 from kinmart.sources import schemas
-from kinmart.sources.mart import CUSTOMER_DIMENSION, ERASURES, MART_TABLES, REDIRECTS, Mart
-from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, REGISTRY
+from kinmart.sources.mart import CUSTOMER_DIMENSION, ERASURES, MART_TABLES, REDIRECTS, SPLITS, Mart
+from kinmart.sources.schemas import CROSSWALK, CUSTOMER_CHANGES, CUSTOMERS, REGISTRY
 from kinmart.sources.scratch import materialize
-from kinmart.sources.staging import Staging
-from kinmart.sources.tables import ACTION, INSERT, OVERWRITE, KeyedTable
+from kinmart.sources.staging import Source, Staging, open_staging
+from kinmart.sources.tables import StoredTable
 
 # The staging tables behind each mart table; the first is the one whose rows it holds.
 INPUTS = {
@@ -42,6 +44,22 @@ _ACTIVITY_BUILDERS = {
 SAMPLED_TABLES = (schemas.CUSTOMERS, schemas.RECEIPTS, schemas.INTERESTS, schemas.SIGNUPS)
 
 
+def without_placeholders(records: DataFrame) -> DataFrame:
+    """Customer records with null for every tax id that stands for none."""
+    return records.withColumn("cpf", F.when(~is_placeholder_tax_id(F.col("cpf")), F.col("cpf")))
+
+
+def as_trusted(records: DataFrame, mart: Mart) -> DataFrame:
+    """Customer records as ``mart`` reads them: without placeholder tax ids, once it has split their people."""
+    return without_placeholders(records) if mart.table(SPLITS).exists() else records
+
+
+def staging_for(mart: Mart, source: Source) -> Staging:
+    """The tables of ``source`` as a job that publishes to ``mart`` reads them."""
+    given, records = open_staging(mart.spark, source), (CUSTOMERS, CUSTOMER_CHANGES)
+    return Staging(mart.spark, lambda name: as_trusted(given[name], mart) if name in records else given[name])
+
+
 def admitted_entries(records: DataFrame, registry: DataFrame, mart: Mart) -> DataFrame:
     """The entries that ``records`` add to ``registry``, under none of the ids that the mart has retired or erased."""
     entries, redirects, erasures = new_entries(records, registry), mart.table(REDIRECTS), mart.table(ERASURES)
@@ -82,21 +100,26 @@ class Refresh:
 
     @cached_property
     def registry(self) -> DataFrame:
-        """The source's registry with the ids that this refresh would add. Nothing is saved."""
+        """The source's registry with the ids that this refresh would add. Only scratch space is written to."""
         known = self.staging[REGISTRY].select("id", "userid")
-        return known.unionByName(materialize(new_entries(self.records, known)))
+        if len(self.tables) < 2 or is_small(known):
+            return known.unionByName(materialize(new_entries(self.records, known)))
+        in_scratch = Mart(self.staging.spark)
+        self.register(in_scratch)
+        return in_scratch.table(REGISTRY).read()
 
     def preview(self, table: str) -> DataFrame:
         """The rows that this refresh would publish as ``table``, for reports that build on the mart."""
         return self.build(table, self.registry)
 
-    def register(self, mart: Mart, run_id: str | None = None) -> DataFrame:
-        """Add the new ids to the mart's registry, or to a copy of the source's, and give the entries written."""
+    def register(self, mart: Mart, run_id: str | None = None) -> None:
+        """Add the new ids to the mart's registry, or to a copy of the source's."""
         saved = mart.table(REGISTRY)
         if saved.exists():
-            return saved.append(admitted_entries(self.records, saved.read(), mart), run_id)
-        known = self.staging[REGISTRY].select("id", "userid")
-        return saved.append(known.unionByName(admitted_entries(self.records, known, mart)), run_id)
+            saved.append(admitted_entries(self.records, saved.read(), mart), run_id)
+        else:
+            known = self.staging[REGISTRY].select("id", "userid")
+            saved.replace(known.unionByName(admitted_entries(self.records, known, mart)), run_id)
 
     def publish(self, mart: Mart, run_id: str | None = None) -> None:
         """Save the registry, and then publish the tables side by side, all from that one saved version.
@@ -131,29 +154,13 @@ def activity_table(staging: Staging, table: str, registry: DataFrame) -> DataFra
     return _ACTIVITY_BUILDERS[table](*staging.tables(*INPUTS[table]), registry)
 
 
-def crosswalk_actions(crosswalk: KeyedTable, registry: DataFrame) -> DataFrame:
-    """Each ``id`` of either, with its ``userid`` after an upsert of the registry and the ``action`` that takes."""
-    published = crosswalk.read(default=registry.limit(0)).withColumnRenamed("userid", "published")
-    action = (
-        F.when(F.isnull("published"), "inserted")
-        .when(F.isnull("userid"), "kept")
-        .when(F.col("published") == F.col("userid"), "unchanged")
-        .otherwise("updated")
-    )
-    both = registry.join(published, "id", "full")
-    return both.select("id", F.coalesce("userid", "published").alias("userid"), action.alias("action"))
-
-
-def write_crosswalk_changes(crosswalk: KeyedTable, actions: DataFrame, label: str | None = None) -> DataFrame:
-    """Write only the inserted and updated among the ``actions``, and give them as read back."""
-    kind = F.when(F.col("action") == "inserted", INSERT).when(F.col("action") == "updated", OVERWRITE)
-    written = crosswalk.upsert(actions.select("id", "userid", kind.alias(ACTION)).dropna(subset=ACTION), label)
-    return written.withColumn("action", F.when(F.col(ACTION) == INSERT, "inserted").otherwise("updated")).drop(ACTION)
+def upsert_crosswalk(crosswalk: StoredTable, registry: DataFrame, label: str | None = None) -> None:
+    """Bring the published crosswalk up to date with the registry, keeping the ids that only the crosswalk has.
 
-
-def upsert_crosswalk(crosswalk: KeyedTable, registry: DataFrame, label: str | None = None) -> None:
-    """Bring the published crosswalk up to date, writing only the entries that are new or differ."""
-    write_crosswalk_changes(crosswalk, crosswalk_actions(crosswalk, registry), label)
+    Both are in the same buckets when they are large, so neither is shuffled.
+    """
+    published = crosswalk.read(default=registry.limit(0))
+    crosswalk.replace(published.join(registry, "id", "left_anti").unionByName(registry), label)
 
 
 def sampled(

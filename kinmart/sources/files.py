@@ -9,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 # Rows of a hot key compress to almost nothing, so without a limit on rows one small file, which one task
 # reads, could hold billions of them.
 MAX_ROWS_PER_FILE = 4_000_000
+# Nothing here reads Spark's success marker, and no session setting may make damage pass for missing rows.
+WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+READ_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 def write_parquet(
     rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE, partition_by: str | None = None
 ) -> None:
-    """Write ``rows`` to a folder that must not exist yet, without the success marker that nothing here reads."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer = writer.option("maxRecordsPerFile", min(rows_per_file, MAX_ROWS_PER_FILE))
-    writer.parquet(folder, partitionBy=partition_by, compression="zstd")
+    """Write ``rows`` to a folder that must not exist yet."""
+    writer = rows.write.options(maxRecordsPerFile=min(rows_per_file, MAX_ROWS_PER_FILE), **WRITE_OPTIONS)
+    writer.parquet(folder, partitionBy=partition_by)
+
+
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of all the files that Spark found when it opened ``scan``."""
+    return scan._jdf.queryExecution().analyzed().collectLeaves().head().relation().location().sizeInBytes()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,6 +32,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system spelt out."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -86,7 +99,7 @@ def _make_new_folder(spark: SparkSession, parent: str):
     system, location = _resolve(spark, f"{parent}/kinmart-{uuid.uuid4().hex}")
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"could not create a new folder in {parent}")
-    return system, location
+    return system, system.makeQualified(location)
 
 
 def application_folder(spark: SparkSession, parent: str) -> str:

@@ -1,15 +1,17 @@
 """The published mart: a folder with the id registry and seven tables."""
 
 from collections.abc import Sequence
+from datetime import date
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from kinmart.session import concurrently
-from kinmart.sources import scratch
+from kinmart.session import concurrently, shuffle_partitions
+from kinmart.sources import files, scratch
+from kinmart.sources.layouts import Layout, by_year, in_buckets
 from kinmart.sources.schemas import CROSSWALK, REGISTRY
 from kinmart.sources.staging import Staging
-from kinmart.sources.tables import KeyedTable, Layout, StoredTable
+from kinmart.sources.tables import KeyedTable, StoredTable, is_stored_table
 
 CUSTOMER_DIMENSION = "d_clientes"
 TRANSACTION_FACT = "f_transacoes"
@@ -29,13 +31,13 @@ ACTIVITY_TABLES = {
 REPLACED_TABLES = (CUSTOMER_DIMENSION, *ACTIVITY_TABLES.values())
 MART_TABLES = (*REPLACED_TABLES, CROSSWALK)
 IDENTITY_STATE = (REGISTRY, CROSSWALK)
-# Decisions that outlast refreshes: the marks of erased ids, and the person id that replaces each retired one.
+# Decisions that outlast refreshes: the marks of erased ids, the person id that replaces each merged one, and the
+# source ids that were taken out of a placeholder's person.
 ERASURES = "erasures"
 REDIRECTS = "userid_redirects"
+SPLITS = "userid_splits"
 TRIAL_FOLDER = "trial"
-
-_KEYS = {CROSSWALK: "id", CUSTOMER_DIMENSION: "userid"}
-_LAYOUTS = {TRANSACTION_FACT: Layout("year(data)", gathers=False)}
+REPLAY_FOLDER = "_replays"
 
 # Where a job publishes. None stands for a new folder in shared scratch space.
 Destination = str | PathLike | None
@@ -49,16 +51,32 @@ class Mart:
         self.path = scratch.new_path(spark, "mart") if destination is None else str(destination).rstrip("/")
 
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
-        """The table called ``name``, which need not exist yet."""
-        layout = layout or _LAYOUTS.get(name, Layout())
-        if name in _KEYS:
-            return self.keyed_table(name, _KEYS[name], layout=layout)
+        """The table called ``name``, which need not exist yet.
+
+        Unless another ``layout`` is given, the transaction fact is stored by year. The registry and the crosswalk are
+        in buckets of ``id``, so that none of a refresh's joins shuffles them.
+        """
+        if layout is None and name == TRANSACTION_FACT:
+            layout = by_year("data", gathers=False)
+        elif layout is None and name in IDENTITY_STATE:
+            layout = in_buckets("id", shuffle_partitions(self.spark))
         return StoredTable(self.spark, f"{self.path}/{name}", layout)
 
-    def keyed_table(self, name: str, *key: str, layout: Layout = Layout()) -> KeyedTable:
+    def table_names(self) -> list[str]:
+        """The names of all tables that any job has written here, finished or not, with trials and replays."""
+        inner = (TRIAL_FOLDER, REPLAY_FOLDER)
+        names = [f"{folder}/{name}" for folder in inner for name in files.listing(self.spark, f"{self.path}/{folder}")]
+        names += files.listing(self.spark, self.path)
+        return sorted(name for name in names if is_stored_table(self.spark, f"{self.path}/{name}"))
+
+    def keyed_table(self, name: str, *key: str, layout: Layout | None = None) -> KeyedTable:
         """The table called ``name``, for upserts on ``key``."""
         return KeyedTable(self.spark, f"{self.path}/{name}", key, layout)
 
+    def transactions(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The published purchases from ``since`` up to, but without, ``until``. Only those years' files are opened."""
+        return self.table(TRANSACTION_FACT).between("data", since, until)
+
     def trial(self) -> "Mart":
         """The separate mart that rehearsals publish to."""
         return Mart(self.spark, f"{self.path}/{TRIAL_FOLDER}")

@@ -1,39 +1,40 @@
 """Parquet tables that can be replaced, extended and upserted while others read them.
 
-Overwriting a Parquet folder empties it first, so a failed job would destroy state that cannot be rebuilt,
-such as the id registry. Here each write goes to a new numbered folder (``v000007``) and counts only once
-a small commit file (``v000007.json``) names it. One writer per table is assumed.
+Overwriting a Parquet folder empties it first, so a failed job would destroy state that cannot be rebuilt, such as the
+id registry. Here each write is a plain Spark job into a new folder (``stored_version=7``), and counts only once a small
+marker (``stored_version=7.json``) names it. One writer per table is assumed.
 
-A table that is fed batch by batch can have Spark partition each write. A batch then reads, and now and then
-compacts, only the partitions that its rows fall in.
+A change rewrites the partitions that it touches, and its marker names the others as they were. So a table is always
+just its rows: Spark discovers the partitions and prunes them, and reading merges nothing.
 """
 
 import json
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinmart.operators.rows import join_on
+from kinmart.operators.skew import is_small
 from kinmart.sources import files
+from kinmart.sources.buckets import read_buckets, write_buckets
 from kinmart.sources.files import MAX_ROWS_PER_FILE
+from kinmart.sources.layouts import PARTITION, Layout
+from kinmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The optional column that says what each row of an upsert does, and its values.
-ACTION = "_action"
-INSERT, OVERWRITE, DELETE = "insert", "overwrite", "delete"
-# A partition spread over more folders than this has its newest ones merged, which keeps reads cheap.
-MAX_FOLDERS = 32
-
-_ENTRY = re.compile(r"v(\d+)(\.json)?")
-_PARTITION = "stored_partition"
-# The names of the folders and commit files that this process has made in each table. It removes no others.
+_VERSION = "stored_version"
+_ENTRY = re.compile(rf"{_VERSION}=(\d+)(\.json)?")
+# The names of the folders and markers that this process has made in each table. It removes no others.
 _made: dict[str, set[str]] = defaultdict(set)
 
 
@@ -42,154 +43,148 @@ class DamagedTableError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Layout:
-    """``partition_by`` is SQL for a non-null whole number. With ``versions``, each write expires all but so many.
-
-    ``gathers`` shuffles each partition's rows together, for fewer files; a large write to few partitions needn't.
-    """
-
-    partition_by: str | None = None
-    versions: int | None = None
-    gathers: bool = True
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """The folders that make up a table, oldest first, each with its size in bytes."""
+class _Marker:
+    """The folders that make up a table, each with its size in bytes."""
 
     schema: dict
-    rows: dict[str, int]
-    changes: dict[str, int]
+    layout: Layout
+    folders: dict[str, int]
     label: str | None
-    partition_by: str | None = None
-
-    def only(self, wanted: Callable[[str], bool]) -> "_Commit":
-        rows, changes = ({name: kind[name] for name in filter(wanted, kind)} for kind in (self.rows, self.changes))
-        return replace(self, rows=rows, changes=changes)
-
-
-def _schema(commit: _Commit) -> StructType:
-    return StructType.fromJson(commit.schema).toNullable()
 
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
 
 
 class StoredTable:
     """A table in a folder of its own.
 
-    A write may carry a ``label``, such as a run name or batch number. Repeating the latest labelled write
-    does nothing, which makes restarts safe. The partitioning of ``layout`` takes effect when the table is
-    created or replaced, and is stored with it.
+    A write may carry a ``label``, such as a run name or batch number. Repeating the latest labelled write does
+    nothing, which makes restarts safe. A ``layout`` takes effect when the table is written whole, and stays with it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path
         self.layout = layout
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._last_commit() is not None
+        return self._marker() is not None
 
     def label(self) -> str | None:
         """The label of the latest finished write."""
-        commit = self._last_commit()
-        return commit.label if commit else None
+        marker = self._marker()
+        return marker.label if marker else None
 
     def folders(self) -> list[str]:
         """The folders in use. All others belong to earlier versions or to unfinished writes."""
-        commit = self._last_commit()
-        return [f"{self.path}/{name}" for name in (*commit.rows, *commit.changes)] if commit else []
+        marker = self._marker()
+        return [f"{self.path}/{name}" for name in marker.folders] if marker else []
 
     def read(self, default: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as of now, or ``default`` if it is absent. Later writes don't affect the result.
 
-        With ``near``, only the partitions that those rows would fall in.
+        With ``near``, dynamic partition pruning leaves only the partitions that those rows would fall in.
         """
-        commit = self._last_commit()
-        if commit is not None:
-            return self._contents(commit.only(self._touched(commit, near)))
-        if default is None:
-            raise FileNotFoundError(f"no table has been saved at {self.path}")
-        return default
+        marker = self._marker(required=default is None)
+        if marker is None:
+            return default
+        rows = self._scan(marker)
+        if near is not None and marker.layout.rule:
+            # At most one row for each partition. Spark prunes only by a side that has some filter.
+            wanted = _rows_per_partition(near, marker).where(F.col("count") > 0)
+            rows = rows.join(F.broadcast(wanted), PARTITION, "left_semi")
+        return rows.drop(PARTITION)
+
+    def between(self, time: str, since: date | str | None = None, until: date | str | None = None) -> DataFrame:
+        """The rows whose ``time`` is ``since`` or later, and before ``until``. Other periods' files are not opened."""
+        marker = self._marker(required=True)
+        rows, layout = self._scan(marker), marker.layout
+        if since is not None:
+            first = f"TIMESTAMP_NTZ '{since}'"
+            rows = rows.where(F.col(time) >= F.expr(first))
+            rows = rows.where(F.col(PARTITION) >= layout.partition(first)) if layout.column == time else rows
+        if until is not None:
+            last = f"TIMESTAMP_NTZ '{until}' - INTERVAL 1 MICROSECOND"
+            rows = rows.where(F.col(time) <= F.expr(last))
+            rows = rows.where(F.col(PARTITION) <= layout.partition(last)) if layout.column == time else rows
+        return rows.drop(PARTITION)
 
     def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
         """Make ``rows`` the whole table."""
         if label is None or label != self.label():
-            self._rewrite(rows, label, rows_per_file)
+            self._write_whole(rows, label, rows_per_file)
 
-    def replace_near(self, rows: DataFrame, near: DataFrame, label: str | None = None) -> None:
-        """Put ``rows`` in the place of what ``read(near=near)`` gives."""
-        last = self._last_commit()
-        if last is None:
-            self.replace(rows, label)
+    def correct(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table under the label that it has, so that the job that feeds it keeps its place."""
+        self._write_whole(rows, self.label())
+
+    def arrange(self) -> None:
+        """Rewrite the table in its ``layout``, unless it is absent or has partitions already."""
+        marker = self._marker()
+        if marker and not marker.layout.rule:
+            self.correct(self.read())
+
+    def update(self, change: Callable[[DataFrame], DataFrame], near: DataFrame, label: str | None = None) -> None:
+        """Replace the partitions that the rows ``near`` fall in by what ``change`` makes of them.
+
+        A table without partitions is changed as a whole. An absent one is created, from no rows like ``near``.
+        """
+        last = self._marker()
+        if last is None or not last.layout.rule:
+            self.replace(change(self.read(default=near.limit(0))), label)
         elif label is None or label != last.label:
-            is_touched = self._touched(last, near)
-            rest = last.only(lambda name: not is_touched(name))
-            added = self._write(rows.to(_schema(last)), last.partition_by)
-            self._commit(replace(rest, rows=rest.rows | added, label=label))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows``, creating the table if it is absent. Returns what this call has stored, as read back."""
-        last = self._last_commit()
+            # The marker has to name them, so the partitions' numbers are fetched.
+            touched = {number for number, _ in _rows_per_partition(near, last).collect()}
+            rows = change(self._scan(last).where(F.col(PARTITION).isin(touched)).drop(PARTITION))
+            kept = {name: size for name, size in last.folders.items() if int(name.rpartition("=")[2]) not in touched}
+            self._commit(replace(last, folders=kept | self._write(rows.to(last.columns()), last.layout), label=label))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, creating the table if it is absent. One without a layout just gets another folder."""
+        last = self._marker()
         if last is None:
             self.replace(rows, label)
-            return self.read()
-        self._refuse_upserts(last)
-        if label is not None and label == last.label:
-            return self._scan({}, _schema(last))
-        added = self._write(rows.to(_schema(last)), last.partition_by)
-        self._commit_compactly(replace(last, rows=last.rows | added, label=label))
-        return self._scan(added, _schema(last))
-
-    def partition(self) -> None:
-        """Rewrite the table in its layout, if it was stored without partitions."""
-        last = self._last_commit()
-        if last and self.layout.partition_by and not last.partition_by:
-            self._rewrite(self._contents(last), last.label)
-
-    def expire(self, versions: int = 1) -> list[str]:
-        """Remove what this process has written and the latest ``versions`` don't use.
-
-        Returns the unused folders that earlier runs left, which are for their owner to remove.
-        """
-        used = self._remove_own_unused(versions)
-        stored = [entry[0] for entry in self._entries() if not entry[2]]
-        inner = [f"{name}/{part}" for name in stored if name in used for part in self._partitions_in(name)]
-        return [f"{self.path}/{name}" for name in (*stored, *inner) if name not in used]
-
-    def _remove_own_unused(self, versions: int) -> set[str]:
-        used = set([entry[0] for entry in self._entries() if entry[2]][-versions:])
-        for commit in map(self._read_commit, list(used)):
-            used.update(path for name in commit.rows | commit.changes for path in (name, name.partition("/")[0]))
-        for name in sorted(_made[self.path] - used, reverse=True):
+        elif label is None or label != last.label:
+            if last.layout == Layout() == self._layout_for(self._scan(last)):
+                added = self._write(rows.to(last.columns()), last.layout)
+                self._commit(replace(last, folders=last.folders | added, label=label))
+            else:
+                added = materialize(rows)
+                self.update(lambda stored: stored.unionByName(_like(added, last.layout)), added, label)
+
+    def tidy(self, versions: int = 1) -> None:
+        """Remove what this process has written and the latest ``versions`` don't use."""
+        markers = [entry[0] for entry in self._entries() if entry[2]][-versions:]
+        folders = {name for marker in map(self._read_marker, markers) for name in marker.folders}
+        unused = _made[self.path] - {*markers, *folders, *(name.partition("/")[0] for name in folders)}
+        for name in sorted(unused, reverse=True):
             files.remove(self.spark, f"{self.path}/{name}")
-        _made[self.path] &= used
-        return used
-
-    def _touched(self, commit: _Commit, near: DataFrame | None) -> Callable[[str], bool]:
-        if near is None or commit.partition_by is None:
-            return lambda name: True
-        # At most one row for each partition.
-        partitions = {str(number) for (number,) in near.selectExpr(commit.partition_by).distinct().collect()}
-        return lambda name: _partition_of(name) in partitions
-
-    def _refuse_upserts(self, commit: _Commit) -> None:
-        if commit.changes:
-            raise ValueError(f"{self.path} holds upserts; open it as a KeyedTable")
-
-    def _contents(self, commit: _Commit) -> DataFrame:
-        self._refuse_upserts(commit)
-        return self._scan(commit.rows, _schema(commit))
-
-    def _scan(self, folders: dict[str, int], schema: StructType) -> DataFrame:
-        for name, size in folders.items():
-            if files.total_bytes(self.spark, f"{self.path}/{name}") != size:
-                raise DamagedTableError(f"files in {self.path}/{name} were lost or changed after saving")
-        reader = self.spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        _made[self.path] -= unused
+
+    def leftovers(self) -> list[str]:
+        """The folders that are not in use. After :meth:`tidy` they are earlier runs', for their owner to remove."""
+        used, stored = set(self.folders()), [f"{self.path}/{entry[0]}" for entry in self._entries() if not entry[2]]
+        partly_used = {folder.rpartition("/")[0] for folder in used}.intersection(stored)
+        inner = [f"{version}/{name}" for version in sorted(partly_used) for name in files.listing(self.spark, version)]
+        return [folder for folder in (*stored, *inner) if folder not in used | partly_used]
+
+    def _scan(self, marker: _Marker) -> DataFrame:
+        paths, layout = [f"{self.path}/{name}" for name in marker.folders], marker.layout
+        reader = self.spark.read.options(**files.READ_OPTIONS)
+        try:
+            if layout.buckets:
+                rows = read_buckets(self.spark, *paths, marker.columns(), layout.column, layout.buckets)
+            elif layout.rule:
+                reader = reader.schema(marker.columns().add(PARTITION, "long")).option("basePath", self.path)
+                rows = reader.parquet(*paths).drop(_VERSION)
+            else:
+                rows = reader.schema(marker.columns()).parquet(*paths)
+        except AnalysisException as error:
+            raise DamagedTableError(f"cannot open the folders of {self.path}") from error
+        if files.listed_bytes(rows) != sum(marker.folders.values()):
+            raise DamagedTableError(f"files in {self.path} were lost or changed after saving")
+        return rows
 
     def _entries(self) -> list[re.Match]:
         entries = {name: _ENTRY.fullmatch(name) for name in files.listing(self.spark, self.path)}
@@ -197,137 +192,84 @@ class StoredTable:
             raise DamagedTableError(f"{self.path} is not a stored table: it holds {min(foreign)}")
         return sorted(entries.values(), key=lambda entry: int(entry[1]))
 
-    def _partitions_in(self, version: str) -> list[str]:
-        return [name for name in files.listing(self.spark, f"{self.path}/{version}") if _partition_of(name)]
-
-    def _last_commit(self) -> _Commit | None:
-        commits = [entry[0] for entry in self._entries() if entry[2]]
-        return self._read_commit(commits[-1]) if commits else None
+    def _marker(self, required: bool = False) -> _Marker | None:
+        markers = [entry[0] for entry in self._entries() if entry[2]]
+        if required and not markers:
+            raise FileNotFoundError(f"no table has been saved at {self.path}")
+        return self._read_marker(markers[-1]) if markers else None
 
-    def _read_commit(self, name: str) -> _Commit:
+    def _read_marker(self, name: str) -> _Marker:
         try:
-            return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/{name}")))
+            marker = _Marker(**json.loads(files.read_text(self.spark, f"{self.path}/{name}")))
+            return replace(marker, layout=Layout(**marker.layout))
         except (ValueError, TypeError, Py4JJavaError) as error:
             raise DamagedTableError(f"cannot read {self.path}/{name}") from error
 
-    def _write(self, rows: DataFrame, partition_by: str | None, rows_per_file: int = MAX_ROWS_PER_FILE) -> dict:
-        entries = self._entries()
-        version = f"v{int(entries[-1][1]) + 1 if entries else 1:06d}"
+    def _layout_for(self, rows: DataFrame) -> Layout:
+        layout = self.layout or getattr(self._marker(), "layout", Layout())
+        return Layout() if layout.buckets and is_small(rows) else layout
+
+    def _write(self, rows: DataFrame, layout: Layout, rows_per_file: int = MAX_ROWS_PER_FILE) -> dict[str, int]:
+        version = f"{_VERSION}={max((int(entry[1]) for entry in self._entries()), default=0) + 1}"
+        folder, names = f"{self.path}/{version}", [version]
         _made[self.path].add(version)
-        if partition_by:
-            rows = rows.withColumn(_PARTITION, F.expr(partition_by))
-            rows = rows.hint("rebalance", _PARTITION) if self.layout.gathers else rows
-        files.write_parquet(rows, f"{self.path}/{version}", rows_per_file, _PARTITION if partition_by else None)
-        names = [f"{version}/{part}" for part in self._partitions_in(version)] if partition_by else [version]
+        if layout.buckets:
+            write_buckets(rows, folder, layout.column, layout.buckets)
+        elif layout.rule:
+            rows = rows.withColumn(PARTITION, layout.partition())
+            rows = rows.hint("rebalance", PARTITION) if layout.gathers else rows
+            files.write_parquet(rows, folder, rows_per_file, PARTITION)
+            names = [f"{version}/{name}" for name in files.listing(self.spark, folder) if name.startswith(PARTITION)]
+        else:
+            files.write_parquet(rows, folder, rows_per_file)
         _made[self.path].update(names)
         return {name: files.total_bytes(self.spark, f"{self.path}/{name}") for name in names}
 
-    def _rewrite(self, rows: DataFrame, label: str | None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-        written = self._write(rows, self.layout.partition_by, rows_per_file)
-        self._commit(_Commit(rows.schema.jsonValue(), written, {}, label, self.layout.partition_by))
+    def _write_whole(self, rows: DataFrame, label: str | None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+        layout = self._layout_for(rows)
+        self._commit(_Marker(rows.schema.jsonValue(), layout, self._write(rows, layout, rows_per_file), label))
 
-    def _commit_compactly(self, commit: _Commit) -> None:
-        """Commit, and then merge the newest folders of each partition that has too many.
-
-        A merge takes in an older folder only if it at least doubles it, so a row is rewritten a logarithmic number
-        of times.
-        """
-        self._commit(commit)
-        sizes, by_partition, merging, complete = commit.rows | commit.changes, defaultdict(list), set(), set()
-        for name in sizes:
-            by_partition[_partition_of(name)].append(name)
-        for partition, names in by_partition.items():
-            if len(names) > MAX_FOLDERS:
-                taken = [names.pop(), names.pop()]
-                while names and sizes[names[-1]] <= sum(map(sizes.get, taken)):
-                    taken.append(names.pop())
-                merging.update(taken)
-                complete.update([] if names else [partition])
-        if merging:
-            rest = commit.only(lambda name: name not in merging)
-            self._commit(self._with_merged(rest, commit.only(merging.__contains__), complete))
-
-    def _with_merged(self, rest: _Commit, merging: _Commit, complete: Collection[str]) -> _Commit:
-        return replace(rest, rows=rest.rows | self._write(self._contents(merging), rest.partition_by))
-
-    def _commit(self, commit: _Commit) -> None:
+    def _commit(self, marker: _Marker) -> None:
         # The number of the folder just written. A partitioned write of no rows need not have left one.
-        name = f"v{max((int(entry[1]) + bool(entry[2]) for entry in self._entries()), default=1):06d}.json"
-        files.publish_text(self.spark, self.path, name, json.dumps(asdict(commit)))
+        name = f"{_VERSION}={max((int(entry[1]) + bool(entry[2]) for entry in self._entries()), default=1)}.json"
+        files.publish_text(self.spark, self.path, name, json.dumps(asdict(marker)))
         _made[self.path].add(name)
         log.info("committed %s/%s", self.path, name)
-        if self.layout.versions:
-            # A compaction is a commit of its own, and must not cost the version that it was made from.
-            self._remove_own_unused(self.layout.versions + 1)
 
 
 class KeyedTable(StoredTable):
-    """A stored table with one row per ``key``, in which null is a key value like any other.
-
-    Its partitions, if any, must follow from the key.
-    """
+    """A stored table with one row per ``key``, in which null is a key value like any other."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], layout: Layout | None = None):
         super().__init__(spark, path, layout)
         self.key = list(key)
 
-    def read_some(self, narrow: Callable[[DataFrame], DataFrame], near: DataFrame | None = None) -> DataFrame:
-        """``narrow`` applied to the table, which must exist; it may select rows by their key columns only.
+    def upsert(self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None) -> None:
+        """Insert or overwrite the keys in ``rows``, which has one row for each and is read several times.
 
-        It runs before upserts are laid over older rows, so that the rest of the table is never shuffled.
+        The keys in ``replacing`` go too, unless ``rows`` has them. If the table's partitions don't follow from its key,
+        it must hold the stored version of every row that changes.
         """
-        commit = self._last_commit()
-        return self._contents(commit.only(self._touched(commit, near)), narrow)
+        going = rows if replacing is None else replacing.unionByName(rows.select(replacing.columns))
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or overwrite the keys in ``rows``, which has one row for each, and keep the others.
+        def merge(stored: DataFrame) -> DataFrame:
+            return join_on(stored, going.select(self.key), self.key, "left_anti", null_safe=True).unionByName(rows)
 
-        Only ``rows`` are written, and they are returned as read back. An ``ACTION`` column may say more about each:
-        ``DELETE`` removes its key, and ``INSERT`` promises that the key is not in the table, which spares every
-        reader the search for it.
-        """
-        if ACTION not in rows.columns:
-            rows = rows.withColumn(ACTION, F.lit(OVERWRITE))
-        last = self._last_commit()
-        if last is None:
-            self.replace(rows.where(F.col(ACTION) != DELETE).drop(ACTION), label)
-            return self.read().withColumn(ACTION, F.lit(INSERT))
-        schema, changed = _schema(last).add(ACTION, "string"), {}
-        if label is None or label != last.label:
-            changed = self._write(rows.to(schema), last.partition_by)
-            self._commit_compactly(replace(last, changes=last.changes | changed, label=label))
-        return self._scan(changed, schema)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows``, none of whose keys is in the table."""
-        return self.upsert(rows.withColumn(ACTION, F.lit(INSERT)), label).drop(ACTION)
-
-    def _versions(self, commit: _Commit) -> tuple[DataFrame, DataFrame]:
-        """The first rows and the later changes, each with its action and the ``_turn`` on which it was written."""
-        base = self._scan(commit.rows, _schema(commit)).withColumns({ACTION: F.lit(INSERT), "_turn": F.lit(0)})
-        from_version = F.substring_index("_metadata.file_path", "/", -3 if commit.partition_by else -2)
-        turn = F.substr(F.substring_index(from_version, "/", 1), F.lit(2)).cast("int")
-        return base, self._scan(commit.changes, _schema(commit).add(ACTION, "string")).withColumn("_turn", turn)
-
-    def _contents(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        if not commit.changes:
-            return narrow(self._scan(commit.rows, _schema(commit)))
-        base, changes = self._versions(commit)
-        versions = narrow(base.unionByName(changes.where(F.col(ACTION) != DELETE)).drop(ACTION)).alias("old")
-        overrides = narrow(changes.where(F.col(ACTION) != INSERT)).alias("new")
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        return versions.join(overrides, [*same_key, F.col("old._turn") < F.col("new._turn")], "left_anti").drop("_turn")
-
-    def _with_merged(self, rest: _Commit, merging: _Commit, complete: Collection[str]) -> _Commit:
-        """Each key's last change stands for all. In a ``complete`` merge there is nothing older for it to override."""
-        base, changes = self._versions(merging)
-        history, action = Window.partitionBy(*self.key), F.col(ACTION)
-        is_complete = F.expr(merging.partition_by or "''").cast("string").isin(list(complete))
-        marks = {
-            "_last": F.col("_turn") == F.max("_turn").over(history),
-            "_new": is_complete | (F.min_by(action, "_turn").over(history) == INSERT),
-        }
-        latest = base.unionByName(changes).withColumns(marks).where("_last").where(~F.col("_new") | (action != DELETE))
-        net = F.when(F.col("_new"), INSERT).when(action == DELETE, DELETE).otherwise(OVERWRITE)
-        merged = self._write(latest.withColumn(ACTION, net).drop("_turn", *marks), rest.partition_by)
-        return replace(rest, changes=rest.changes | merged)
+        if self.exists():
+            self.update(merge, going, label)
+        else:
+            self.replace(rows, label)
+
+
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table has been written at ``path``, if only in part."""
+    return any(map(_ENTRY.fullmatch, files.listing(spark, path)))
+
+
+def _rows_per_partition(rows: DataFrame, marker: _Marker) -> DataFrame:
+    return rows.groupBy(marker.layout.partition().alias(PARTITION)).count()
+
+
+def _like(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``rows`` in the layout's buckets, if any, so that their union with stored rows needs no further shuffle."""
+    return rows.repartition(layout.buckets, layout.column) if layout.buckets else rows

@@ -13,12 +13,13 @@ from kinmart.operators.identity import is_identifiable, newest_record_first, wit
 from kinmart.operators.rows import union_all
 from kinmart.operators.skew import reusable
 from kinmart.plans.builders import is_recent
-from kinmart.plans.refresh import admitted_entries
-from kinmart.session import concurrently
+from kinmart.plans.refresh import admitted_entries, as_trusted
+from kinmart.session import concurrently, shuffle_partitions
+from kinmart.sources.layouts import by_key_range
 from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import CUSTOMERS, REGISTRY, SIGNUPS
 from kinmart.sources.staging import Source, empty_registry, open_staging
-from kinmart.streaming.feeds import Trigger, by_key_range, for_each_batch, merge_first, replayed
+from kinmart.streaming.feeds import Trigger, for_each_batch, merge_first, replayed
 
 LATEST_RECORDS = "live_clientes"
 SEEN_REGISTRY = "live_userid"
@@ -35,14 +36,14 @@ def maintain_registry(records: DataFrame, mart: Mart, trigger: Trigger = None) -
     A record counts with its own values only. Saved entries are never touched, so a batch that is delivered
     again adds nothing.
     """
-    saved = mart.table(REGISTRY, by_key_range(mart.spark, "id"))
-    saved.partition()
+    saved = mart.table(REGISTRY, by_key_range("id", shuffle_partitions(mart.spark)))
+    saved.arrange()
 
     def register(batch: DataFrame, label: str) -> None:
         known = saved.read(default=empty_registry(mart.spark), near=batch)
-        saved.append(admitted_entries(with_contact_key(batch), known, mart), label)
+        saved.append(admitted_entries(with_contact_key(as_trusted(batch, mart)), known, mart), label)
 
-    return for_each_batch(records, mart, "registry", register, trigger)
+    return for_each_batch(records, mart, "registry", register, [saved], trigger)
 
 
 def stream_assign_user_ids(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
@@ -58,13 +59,13 @@ def maintain_latest_records(
     records: DataFrame, registry: DataFrame, mart: Mart, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep each registered person's newest record. An older one that arrives later never replaces it."""
-    table = mart.keyed_table(LATEST_RECORDS, "userid", layout=by_key_range(mart.spark, "userid"))
+    table = mart.keyed_table(LATEST_RECORDS, "userid", layout=by_key_range("userid", shuffle_partitions(mart.spark)))
 
     def merge(batch: DataFrame, label: str) -> None:
         counted = with_userid(batch.where(is_identifiable() & is_recent()), registry)
         merge_first(table, counted.select("userid", *batch.columns), newest_record_first(), label)
 
-    return for_each_batch(records, mart, "latest_records", merge, trigger)
+    return for_each_batch(records, mart, "latest_records", merge, [table], trigger)
 
 
 def stream_latest_customers(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
@@ -79,8 +80,9 @@ def maintain_signups(signups: DataFrame, entries: DataFrame, mart: Mart, trigger
 
     Until then it waits in a table of its own, however long. One without an id is rejected at once.
     """
-    names, by_id = (SEEN_REGISTRY, *SIGNUP_TABLES.values()), by_key_range(mart.spark, "id")
-    registry, released, waiting, rejected = (mart.table(name, by_id) for name in names)
+    by_id = by_key_range("id", shuffle_partitions(mart.spark))
+    registry, waiting = (mart.table(name, by_id) for name in (SEEN_REGISTRY, SIGNUP_TABLES["waiting"]))
+    released, rejected = (mart.table(SIGNUP_TABLES[status]) for status in ("released", "rejected"))
 
     def release(batch: DataFrame, label: str) -> None:
         has_userid, has_id = F.col("userid").isNotNull(), F.col("id").isNotNull()
@@ -91,9 +93,10 @@ def maintain_signups(signups: DataFrame, entries: DataFrame, mart: Mart, trigger
         settled = {released: matched.where(has_userid), rejected: arrived.where(~has_id)}
         concurrently(mart.spark, lambda table: table.append(settled[table], label), settled)
         # Last of all, so that a batch delivered again finds the same rows waiting as the first time.
-        waiting.replace_near(matched.where(~has_userid).drop("userid"), batch, label)
+        waiting.update(lambda _: matched.where(~has_userid).drop("userid"), batch, label)
 
-    return for_each_batch(union_all([signups, entries]), mart, "signups", release, trigger)
+    tables = [registry, released, waiting, rejected]
+    return for_each_batch(union_all([signups, entries]), mart, "signups", release, tables, trigger)
 
 
 def signups_by_status(mart: Mart) -> DataFrame:

@@ -3,7 +3,7 @@
 No job may drop a row for being late, so none uses a watermark, and without one Spark's state store would
 grow for ever. Instead each batch is merged into stored tables by the same skew-safe operators as in the
 batch jobs. The tables are partitioned, so a batch reads only the partitions that its rows fall in, however
-late one of them is, and writes only what it changes. A running job expires its own older versions.
+late one of them is, and rewrites only those that it changes. A running job removes its own older versions.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinmart.operators.rows import join_on, keep_first
-from kinmart.operators.skew import reusable
-from kinmart.session import shuffle_partitions
 from kinmart.sources import schemas, scratch
-from kinmart.sources.mart import Mart
+from kinmart.sources.mart import REPLAY_FOLDER, Mart
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Staging
-from kinmart.sources.tables import ACTION, INSERT, OVERWRITE, KeyedTable, Layout
+from kinmart.sources.tables import KeyedTable, StoredTable
 
 # Arguments for ``DataStreamWriter.trigger``. None takes what has arrived so far and then stops.
 Trigger = Mapping[str, str | bool] | None
@@ -30,19 +28,6 @@ REPLAY_BATCHES = 3
 KEPT_VERSIONS = 10
 
 
-def by_period(time: str, months: int = 1) -> Layout:
-    """The layout of a live table that is looked up by time."""
-    return Layout(f"(year({time}) * 12 + month({time}) - 1) div {months}", KEPT_VERSIONS)
-
-
-def by_key_range(spark: SparkSession, key: str) -> Layout:
-    """The layout of a live table that is looked up by a text key, in as many partitions as the session shuffles to.
-
-    Keys that differ only in their last four characters stay together, so a batch of serial numbers touches few.
-    """
-    return Layout(f"pmod(xxhash64(left({key}, length({key}) - 4)), {shuffle_partitions(spark)})", KEPT_VERSIONS)
-
-
 def arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a staging table as a stream, from the Parquet files that are delivered to ``folder``."""
     # By default Spark would ignore a late file that is dated a week before the newest.
@@ -53,9 +38,12 @@ def arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int
 def replayed(staging: Staging, table: str, mart: Mart, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A staging table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The mart keeps a snapshot of the table, so that a restart finds the same files whatever staging does.
+    The mart keeps a snapshot of the table, so that a restart finds the same files whatever staging does. An
+    erasure rewrites that snapshot, after which there is no telling which rows were delivered, so it refuses to go on.
     """
-    snapshot = mart.table(f"_replays/{table}")
+    snapshot = mart.table(f"{REPLAY_FOLDER}/{table}")
+    if snapshot.label() is not None:
+        raise RuntimeError(f"the backfill from {table} cannot be resumed after an erasure")
     if not snapshot.exists():
         rows = staging[table].select(schemas.columns(table))
         snapshot.replace(rows, rows_per_file=ceil(rows.count() / batches))
@@ -64,9 +52,14 @@ def replayed(staging: Staging, table: str, mart: Mart, batches: int = REPLAY_BAT
 
 
 def for_each_batch(
-    stream: DataFrame, mart: Mart, name: str, merge: Callable[[DataFrame, str], None], trigger: Trigger = None
+    stream: DataFrame,
+    mart: Mart,
+    name: str,
+    merge: Callable[[DataFrame, str], None],
+    tables: Sequence[StoredTable],
+    trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Start calling ``merge`` with each batch and a label for its writes, keeping progress in the mart.
+    """Start calling ``merge`` with each batch and a label for its writes to ``tables``, keeping progress in the mart.
 
     After a stop Spark delivers the last batch again, with the same label, which the tables then recognise.
     """
@@ -74,6 +67,8 @@ def for_each_batch(
     def run(batch: DataFrame, number: int) -> None:
         with scratch.short_lived(mart.spark):
             merge(batch, f"{name} {number}")
+        for table in tables:
+            table.tidy(KEPT_VERSIONS)
 
     return (
         stream.writeStream.foreachBatch(run)
@@ -88,10 +83,8 @@ def merge_first(table: KeyedTable, arrivals: DataFrame, order: Sequence[Column],
     if not table.exists():
         table.replace(keep_first(arrivals, table.key, order), label)
         return
-    keys = reusable(arrivals.select(table.key).distinct())
-    holders = table.read_some(lambda rows: join_on(rows, keys, table.key, "left_semi", null_safe=True), near=keys)
-    holders = materialize(holders)
+    arrivals = materialize(keep_first(arrivals, table.key, order))
+    holders = join_on(table.read(near=arrivals), arrivals.select(table.key), table.key, "left_semi", null_safe=True)
     contest = holders.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
     winners = keep_first(contest, table.key, [*order, F.asc("_new")]).where("_new").drop("_new")
-    held = holders.select(*table.key, F.lit(OVERWRITE).alias(ACTION))
-    table.upsert(join_on(winners, held, table.key, "left", null_safe=True).fillna({ACTION: INSERT}), label)
+    table.upsert(materialize(winners), label)

@@ -5,11 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinmart.operators.rows import ascending
 from kinmart.plans import builders
+from kinmart.session import shuffle_partitions
+from kinmart.sources.layouts import by_key_range
 from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import LEASES, RECEIPTS, REGISTRY
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
-from kinmart.streaming.feeds import Trigger, by_key_range, for_each_batch, merge_first, replayed
+from kinmart.streaming.feeds import Trigger, for_each_batch, merge_first, replayed
 
 LIVE_FACT = "live_transacoes"
 
@@ -22,14 +24,15 @@ def maintain_transactions(
     A version that arrives later but sorts first replaces the stored one. That order involves the buyer's
     source id, so the table keeps ``id`` beside the fact's columns.
     """
-    fact = mart.keyed_table(LIVE_FACT, "transacaoid", layout=by_key_range(mart.spark, "transacaoid"))
+    by_number = by_key_range("transacaoid", shuffle_partitions(mart.spark))
+    fact = mart.keyed_table(LIVE_FACT, "transacaoid", layout=by_number)
     tenants = materialize(builders.tenants(leases))
 
     def merge(batch: DataFrame, label: str) -> None:
         versions = builders.with_amount_band(builders.with_tenant(builders.resolved_receipts(batch, registry), tenants))
         merge_first(fact, versions.select(*builders.FACT_COLUMNS, "id"), ascending(*builders.RECEIPT_ORDER), label)
 
-    return for_each_batch(receipts, mart, "transactions", merge, trigger)
+    return for_each_batch(receipts, mart, "transactions", merge, [fact], trigger)
 
 
 def live_transactions(mart: Mart) -> DataFrame:

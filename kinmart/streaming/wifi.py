@@ -14,24 +14,25 @@ from kinmart.operators.rows import join_on
 from kinmart.operators.sessions import PRESENCE_KEY, VISIT_GAP, as_visits, located_sessions, stitch_visits
 from kinmart.operators.skew import lookup, reusable
 from kinmart.sources import schemas
+from kinmart.sources.layouts import by_month, by_year
 from kinmart.sources.mart import Destination, Mart
 from kinmart.sources.schemas import REGISTRY, WIFI_SESSIONS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
-from kinmart.sources.tables import ACTION, DELETE, INSERT, OVERWRITE, KeyedTable
-from kinmart.streaming.feeds import Trigger, by_key_range, by_period, for_each_batch, replayed
+from kinmart.sources.tables import KeyedTable
+from kinmart.streaming.feeds import Trigger, for_each_batch, replayed
 
 HOUR_KEY = ("empreendimento", "hour_start")
 
 
 def traffic_table(mart: Mart) -> KeyedTable:
     """The sessions and people per venue and hour."""
-    return mart.keyed_table("live_wifi_traffic", *HOUR_KEY, layout=by_period("hour_start", months=12))
+    return mart.keyed_table("live_wifi_traffic", *HOUR_KEY, layout=by_year("hour_start"))
 
 
 def visit_table(mart: Mart) -> KeyedTable:
-    """Each person's visits to each venue."""
-    return mart.keyed_table("live_wifi_visits", *PRESENCE_KEY, "visit_start", layout=by_key_range(mart.spark, "userid"))
+    """Each person's visits to each venue, by the month of their end: none that ended long ago can grow."""
+    return mart.keyed_table("live_wifi_visits", *PRESENCE_KEY, "visit_start", layout=by_month("visit_end"))
 
 
 def _unseen(sessions: DataFrame, seen: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _unseen(sessions: DataFrame, seen: DataFrame) -> DataFrame:
 
 def maintain_traffic(log: DataFrame, registry: DataFrame, mart: Mart, trigger: Trigger = None) -> StreamingQuery:
     """Count anew, with each batch, the hours in which its sessions started; the other hours stay."""
-    traffic, seen = traffic_table(mart), mart.table("live_wifi_traffic_sessions", by_period("started"))
+    traffic, seen = traffic_table(mart), mart.table("live_wifi_traffic_sessions", by_month("started"))
 
     def recount(batch: DataFrame, label: str) -> None:
         sessions = located_sessions(batch, registry, keep_unresolved=True).distinct()
@@ -49,21 +50,15 @@ def maintain_traffic(log: DataFrame, registry: DataFrame, mart: Mart, trigger: T
         hours = arrived.select(*HOUR_KEY).distinct()
         earlier = reusable(lookup(seen.read(default=arrived.limit(0), near=arrived), hours, HOUR_KEY, "left_semi"))
         fresh = _unseen(arrived, earlier)
-        figures = (
-            earlier.withColumn("_earlier", F.lit(True))
-            .unionByName(fresh, allowMissingColumns=True)
-            .groupBy(*HOUR_KEY)
-            .agg(
-                F.count("*").alias("sessions"),
-                F.count("userid").alias("known_sessions"),
-                F.count_distinct("userid").alias("users"),
-                F.when(F.count("_earlier") > 0, OVERWRITE).otherwise(INSERT).alias(ACTION),
-            )
+        figures = earlier.unionByName(fresh).groupBy(*HOUR_KEY).agg(
+            F.count("*").alias("sessions"),
+            F.count("userid").alias("known_sessions"),
+            F.count_distinct("userid").alias("users"),
         )
-        traffic.upsert(figures, label)
+        traffic.upsert(materialize(figures), label)
         seen.append(fresh, label)
 
-    return for_each_batch(log, mart, "wifi_traffic", recount, trigger)
+    return for_each_batch(log, mart, "wifi_traffic", recount, [traffic, seen], trigger)
 
 
 def stream_wifi_traffic(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
@@ -77,32 +72,31 @@ def maintain_visits(
     log: DataFrame, registry: DataFrame, mart: Mart, trigger: Trigger = None, gap: timedelta = VISIT_GAP
 ) -> StreamingQuery:
     """Stitch each batch's new sessions to the stored visits near them. A late one may join two visits."""
-    visits, seen = visit_table(mart), mart.table("live_wifi_visit_sessions", by_period("started"))
+    visits, seen = visit_table(mart), mart.table("live_wifi_visit_sessions", by_month("started"))
 
     def stitch(batch: DataFrame, label: str) -> None:
         arrived = reusable(located_sessions(batch, registry).distinct())
         fresh = materialize(_unseen(arrived, seen.read(default=arrived.limit(0), near=arrived)))
         pieces = as_visits(fresh)
-        visits.upsert(_visit_changes(visits, pieces, gap) if visits.exists() else stitch_visits(pieces, gap), label)
+        near = materialize(_visits_near(visits, pieces, gap))
+        visits.upsert(materialize(stitch_visits(near.unionByName(pieces), gap)), label, replacing=near)
         # Last, so that a batch delivered again finds the same sessions new as the first time.
         seen.append(fresh, label)
 
-    return for_each_batch(log, mart, "wifi_visits", stitch, trigger)
+    return for_each_batch(log, mart, "wifi_visits", stitch, [visits, seen], trigger)
 
 
-def _visit_changes(visits: KeyedTable, pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """The upsert that stitches ``pieces`` into the stored visits."""
+def _visits_near(visits: KeyedTable, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored visits that ``pieces`` may join. The months before the earliest piece are not read."""
     start, end = F.col("visit_start"), F.col("visit_end")
     reach = pieces.groupBy(*PRESENCE_KEY).agg(
         (F.min(start) - F.lit(gap)).alias("_after"), (F.max(end) + F.lit(gap)).alias("_before")
     )
-    same_place = visits.read_some(lambda rows: lookup(rows, reach, PRESENCE_KEY), near=pieces)
-    near = materialize(same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns))
-    stitched = stitch_visits(near.unionByName(pieces), gap)
-    # A stored visit that now starts earlier, or has merged into another, no longer exists under its key.
-    action = F.when(F.col("sessions").isNull(), DELETE).when(F.col("_stored"), OVERWRITE).otherwise(INSERT)
-    both = stitched.join(near.select(*visits.key, F.lit(True).alias("_stored")), visits.key, "full")
-    return both.withColumn(ACTION, action).drop("_stored")
+    earliest = pieces.agg((F.min(start) - F.lit(gap)).cast("string")).first()[0]
+    if earliest is None or not visits.exists():
+        return pieces.limit(0)
+    same_place = lookup(visits.between("visit_end", since=earliest), reach, PRESENCE_KEY)
+    return same_place.where((end > F.col("_after")) & (start < F.col("_before"))).select(pieces.columns)
 
 
 def stream_wifi_visits(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:

@@ -1,17 +1,21 @@
 """The plans stay the ones that hold up on large data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinmart.operators.fill import spread_tax_ids
 from kinmart.operators.identity import new_entries
-from kinmart.plans import builders, cleansing
+from kinmart.plans import builders, cleansing, mart_sql
+from kinmart.plans.mart import mart_transactions
+from kinmart.plans.refresh import Refresh
 from kinmart.sources import files
+from kinmart.sources.mart import REPLACED_TABLES, Mart
 from kinmart.sources.schemas import CUSTOMERS, RECEIPTS, REGISTRY
-from kinmart.sources.staging import read_tables
-from tests.support import physical_plan
+from kinmart.sources.staging import open_staging, read_tables
+from tests.support import assert_matches_sql, measured, physical_plan
 
 
 def shuffles(plan: str) -> int:
@@ -63,3 +67,32 @@ def test_attributes_are_filled_once_in_spite_of_a_hot_id(spark, messy, as_if_lar
     plan = physical_plan(builders.surviving_records(hot, registry))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "lead(" not in plan
     assert sum("lead(nome" in written for written in plans) == 1
+
+
+def steps_above(plan: str, line_number: int) -> list[str]:
+    """The names of the steps from one line of a plan up to its root."""
+    names, indent = [], float("inf")
+    for line in reversed(plan.splitlines()[: line_number + 1]):
+        step = re.search(r"[A-Z]\w+", line)
+        if step.start() < indent:
+            names, indent = [*names, step[0]], step.start()
+    return names
+
+
+def test_no_join_of_a_refresh_shuffles_the_saved_registry(spark, messy, tmp_path, as_if_large):
+    refresh, mart = Refresh(open_staging(spark, messy)), Mart(spark, tmp_path)
+    refresh.register(mart)
+    registry = mart.table(REGISTRY).read()
+    for rows in [*(refresh.build(name, registry) for name in REPLACED_TABLES), new_entries(refresh.records, registry)]:
+        plan = physical_plan(rows)
+        scans = [n for n, line in enumerate(plan.splitlines()) if f"{REGISTRY}/stored_version" in line]
+        routes = [re.match(r".*?\w+Join", " ".join(steps_above(plan, number)))[0].split() for number in scans]
+        assert any(route[-1] == "SortMergeJoin" for route in routes)
+        assert not any("Exchange" in route for route in routes)
+
+
+def test_a_period_of_the_transaction_fact_opens_only_its_years(spark, tiny, tmp_path):
+    period = mart_transactions(spark, tiny, tmp_path, since=date(2022, 6, 1), until=date(2024, 1, 1))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2022\)[^]]*<= 2023\)", physical_plan(period))
+    assert measured(period, "numFiles") == [len(list(tmp_path.glob("f_transacoes/*/*=202[23]/*.parquet")))]
+    assert_matches_sql(period, tiny, f"{mart_sql.TRANSACTION_FACT} WHERE data >= '2022-06-01' AND data < '2024-01-01'")

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from kinmart.sources.mart import Mart
 from kinmart.sources.tables import StoredTable
 from kinmart.streaming import customers, receipts, results_sql, wifi
 from kinmart.streaming.feeds import arriving
-from tests.support import assert_matches_sql, assert_same_rows, at, query, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, at, query, rows_of, table, unreadable
 
 
 class Feed:
@@ -131,15 +132,17 @@ def test_a_stop_within_a_batch_changes_no_result(spark, messy, tmp_path, monkeyp
     assert_matches_sql(job(spark, messy, tmp_path), messy, statement)
 
 
-def test_a_late_session_costs_only_its_own_month(spark, tmp_path, mart, registry, monkeypatch):
+@pytest.mark.parametrize("maintain", [wifi.maintain_traffic, wifi.maintain_visits])
+def test_a_late_session_does_not_cost_the_months_before_it(spark, tmp_path, mart, registry, maintain):
     def deliver(*months):
         feed.deliver(*({"id": 1, "empreendimento": "V", "started": at(f"2024-{month}")} for month in months))
-        wifi.maintain_traffic(feed.stream(), registry, mart).awaitTermination()
-
-    feed, scan, scanned = Feed(spark, tmp_path, schemas.WIFI_SESSIONS), StoredTable._scan, []
-    deliver(*(f"{month:02d}-01" for month in range(1, 13)))
-    with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "_scan", lambda self, *what: scanned.extend(what[0]) or scan(self, *what))
-        deliver("01-01 00:30", "12-02")
-    assert len({folder for folder in scanned if folder.startswith("v000001")}) == 2
-    assert_same_rows(wifi.traffic_table(mart).read().groupBy("sessions").count(), [(1, 12), (2, 1)])
+        maintain(feed.stream(), registry, mart).awaitTermination()
+
+    feed, is_traffic = Feed(spark, tmp_path, schemas.WIFI_SESSIONS), maintain is wifi.maintain_traffic
+    deliver(*(f"{month:02d}-02" for month in range(1, 13)))
+    folders = ["live_*/*/*=20240[1-7]", "*_sessions/*/*=202409", "*_sessions/*/*=20241[01]"]
+    with unreadable(file for folder in folders for file in Path(mart.path).glob(f"{folder}/*.parquet")) as spared:
+        deliver("08-02 00:20", "12-03")
+    assert len(spared) == (10 if is_traffic else 17)
+    stored = wifi.traffic_table(mart) if is_traffic else wifi.visit_table(mart)
+    assert_same_rows(stored.read().groupBy("sessions").count(), [(1, 12), (2, 1)])

@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinmart.operators.rows import literal_table
-from kinmart.sources import files, scratch, tables
-from kinmart.sources.tables import ACTION, DELETE, INSERT, OVERWRITE, DamagedTableError, KeyedTable, Layout, StoredTable
-from tests.support import assert_same_rows, session_settings
+from kinmart.sources import files, scratch
+from kinmart.sources.layouts import Layout, by_month, in_buckets
+from kinmart.sources.lookups import LookupTables
+from kinmart.sources.tables import DamagedTableError, KeyedTable, StoredTable
+from tests.support import assert_same_rows, at, measured, physical_plan, session_settings
+
+BY_LENGTH = Layout("key", "length({0})")
+LAYOUTS = {"plain": Layout(), "partitions": BY_LENGTH, "buckets": in_buckets("key", 3)}
 
 
 @pytest.fixture
@@ -16,9 +21,9 @@ def pairs(spark):
     return lambda *rows: literal_table(spark, "key string, value int", rows)
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ["key"])
+@pytest.fixture(params=LAYOUTS)
+def table(spark, tmp_path, request, as_if_large):
+    return KeyedTable(spark, str(tmp_path / "someone's table"), ["key"], LAYOUTS[request.param])
 
 
 def test_an_absent_table(table, pairs):
@@ -44,7 +49,7 @@ def test_a_failed_write_is_never_seen(spark, table, pairs):
     failing = spark.range(4, numPartitions=4).select(key, "id")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing.toDF("key", "value"))
-    pairs(("uncommitted", 0)).write.parquet(f"{table.path}/v000009")
+    pairs(("uncommitted", 0)).write.parquet(f"{table.path}/stored_version=9")
     assert_same_rows(table.read(), [("a", 1)])
     table.append(pairs(("c", 3)))
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])
@@ -77,24 +82,28 @@ def test_a_repeated_label_writes_nothing(table, pairs):
     assert_same_rows(table.read(), [("a", 1), ("b", 3), ("c", 5)])
 
 
-@pytest.mark.parametrize("max_folders", [2, 32])
-def test_upserts_insert_overwrite_and_delete(table, pairs, monkeypatch, max_folders):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", max_folders)
-    table.upsert(pairs(("a", 1), ("b", 1), (None, 1)))
-    table.upsert(pairs(("b", 2), ("c", 2), (None, 2)))
-    action = F.when(F.col("key") == "d", INSERT).otherwise(DELETE)
-    table.upsert(pairs(("a", 3), ("c", 3), ("d", 3)).withColumn(ACTION, action))
+def test_upserts_insert_overwrite_and_delete(table, pairs):
+    table.upsert(pairs(("a", 1), ("bb", 1), (None, 1)))
+    table.upsert(pairs(("bb", 2), ("c", 2), (None, 2)))
+    table.upsert(pairs(("ddd", 3)), replacing=pairs(("a", 3), ("c", 3), ("ddd", 3)).select("key"))
     table.append(pairs(("c", 4)))
-    assert_same_rows(table.read(), [("b", 2), ("c", 4), ("d", 3), (None, 2)])
-    assert_same_rows(table.read_some(lambda rows: rows.where("key <= 'c'")), [("b", 2), ("c", 4)])
-    assert len(table.folders()) <= max_folders
+    expected = [("bb", 2), ("c", 4), ("ddd", 3), (None, 2)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.spark.read.parquet(*table.folders()), expected)
+    assert not any(step in physical_plan(table.read()) for step in ("Join", "Union", "Exchange"))
+    assert table.spark.catalog.listTables() == []
+
+
+def test_adding_to_buckets_shuffles_only_the_new_rows(spark, tmp_path, pairs, as_if_large, monkeypatch):
+    table, shuffled = StoredTable(spark, str(tmp_path), LAYOUTS["buckets"]), []
+    table.replace(pairs(*((str(n), n) for n in range(100))))
 
+    def write(rows, folder, key, buckets):
+        shuffled.extend(measured(rows.repartition(buckets, key), "shuffleRecordsWritten"))
 
-def test_upserts_are_not_read_without_their_key(spark, table, pairs):
-    table.upsert(pairs(("a", 1)))
-    table.upsert(pairs(("a", 2)))
-    with pytest.raises(ValueError, match="KeyedTable"):
-        StoredTable(spark, table.path).read()
+    monkeypatch.setattr("kinmart.sources.tables.write_buckets", write)
+    table.append(pairs(("new", 0)))
+    assert shuffled == [1]
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
@@ -112,29 +121,55 @@ def test_short_lived_scratch_goes_and_other_scratch_stays(spark):
     assert lasting.count() == 3
 
 
-def test_many_batches_touch_only_their_partition_and_storage_stays_bounded(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 8)
-    table = KeyedTable(spark, str(tmp_path), ["key"], Layout("length(key)", versions=2))
+def test_batches_rewrite_only_the_partition_they_touch_and_storage_stays_bounded(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"], BY_LENGTH)
     table.upsert(pairs(("untouched", 0), *((f"{n:04d}", n) for n in range(5_000))))
-    (untouched,) = (folder for folder in table.folders() if folder.endswith("=9"))
-    first, files_held = table.folders(), []
-    for batch in range(66):
-        rows = pairs(("0000", batch), (f"{batch + 1:04d}", None))
-        table.upsert(rows.withColumn(ACTION, F.when(F.isnull("value"), DELETE).otherwise(OVERWRITE)), str(batch))
-        files_held.append(len([*tmp_path.rglob("*.parquet"), *tmp_path.glob("*.json")]))
-    assert not any(untouched in file for file in table.read(near=rows).inputFiles())
-    assert set(first) <= set(table.folders()) and max(files_held[30:]) <= max(files_held[:30]) < 20
-    assert_same_rows(table.read(), [("untouched", 0), ("0000", 65), *((f"{n:04d}", n) for n in range(67, 5_000))])
-
-
-def test_appends_and_replacements_by_partition(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    (untouched,), files_held = (folder for folder in table.folders() if folder.endswith("=9")), set()
+    for batch in range(12):
+        table.upsert(pairs(("0000", batch)), str(batch), replacing=pairs((f"{batch + 1:04d}", None)))
+        table.tidy(versions=2)
+        files_held.add(len([*tmp_path.rglob("*.parquet"), *tmp_path.glob("*.json")]))
+    assert untouched in table.folders() and len(table.folders()) == 2 and files_held == {5}
+    assert_same_rows(table.read(), [("untouched", 0), ("0000", 11), *((f"{n:04d}", n) for n in range(13, 5_000))])
+
+
+def test_appends_and_replacements_by_partition(spark, tmp_path, pairs, either_size):
     StoredTable(spark, str(tmp_path)).replace(pairs(("a", 0), ("bb", 0)))
-    StoredTable(spark, str(tmp_path), Layout("length(key)")).partition()
+    StoredTable(spark, str(tmp_path), BY_LENGTH).arrange()
     table = StoredTable(spark, str(tmp_path))
     for rows in ([("c", 1)], [], [("c", 1)], [("dd", 2)]):
-        assert_same_rows(table.append(pairs(*rows)), rows)
-    assert_same_rows(table.read(near=pairs(("z", 9))), [("a", 0), ("c", 1), ("c", 1)])
-    table.replace_near(pairs(), pairs(("zz", 9)))
+        table.append(pairs(*rows))
+    near = table.read(near=scratch.materialize(pairs(("z", 9))))
+    assert "dynamicpruning" in physical_plan(near) and measured(near, "numPartitions")[0] == 1
+    assert_same_rows(near, [("a", 0), ("c", 1), ("c", 1)])
+    table.update(lambda stored: stored.limit(0), pairs(("zz", 9)))
     assert_same_rows(table.read(), [("a", 0), ("c", 1), ("c", 1)])
     assert len(table.folders()) == 1
+
+
+@pytest.mark.parametrize(
+    "since, until, months",
+    [("2024-01-01", "2024-02-01", 1), ("2023-12-31 12:00", None, 3), (None, "2024-01-01 00:00:00.000001", 4)],
+)
+def test_a_period_opens_only_its_own_partitions(spark, tmp_path, since, until, months):
+    times = list(map(at, ["1999-05-05", "2023-12-31", "2024-01-01", "2024-01-31 23:59:59.999999", "2024-02-01"]))
+    table = StoredTable(spark, str(tmp_path), by_month("time"))
+    table.replace(literal_table(spark, "time timestamp_ntz", [(time,) for time in (*times, None)]))
+    period = table.between("time", since, until)
+    assert measured(period, "numFiles") == [months]
+    assert_same_rows(period, [(t,) for t in times if at(since or "0001-01-01") <= t < at(until or "9999-01-01")])
+
+
+def test_lookup_tables_find_rows_by_each_key_in_one_partition(spark, tmp_path):
+    def people(*rows):
+        return scratch.materialize(literal_table(spark, "id string, email string", rows))
+
+    rows = [*((f"{n}", f"{n // 2}") for n in range(40)), (None, "7"), ("7", None)]
+    stored = LookupTables(spark, str(tmp_path), ["id", "email"], partitions=4)
+    stored.table.replace(stored.copies(people(*rows)))
+    by_email = stored.having("email", people(("1", "7"), ("2", None)))
+    assert measured(by_email, "numFiles")[0] == 1 and len(stored.table.folders()) == 8
+    assert_same_rows(by_email, [("14", "7"), ("15", "7"), (None, "7")])
+    stored.exchange(going=people(("7", "3"), (None, "7")), coming=people(("7", "7")))
+    assert_same_rows(stored.having("id", people(("7", "1"))), [("7", None), ("7", "7")])
+    assert_same_rows(stored.read(), {*rows, ("7", "7")} - {("7", "3"), (None, "7")})
