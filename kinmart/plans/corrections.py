@@ -1,24 +1,28 @@
-"""Jobs that change who is in a published mart: erasing people, and reuniting those with several person ids.
+"""Jobs that change who is in a published mart: erasing people, reuniting split ones and separating merged ones.
 
 Each first stores its decisions, which later refreshes respect, and then applies all stored decisions to the tables.
 Applying them twice changes nothing, so a rerun completes a job that stopped. A destination without a whole mart
 gets one first.
 """
 
-import logging
+import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinmart.operators.identity import erasure_mark, redirected, without_erased
+from kinmart.functions.ids import is_placeholder_tax_id, surrogate_key
+from kinmart.operators.fill import spread_tax_ids
+from kinmart.operators.identity import candidate_entries, erasure_mark, redirected, without_erased
 from kinmart.operators.rows import union_all
 from kinmart.operators.skew import lookup, reusable
 from kinmart.plans.builders import rows_per_user
 from kinmart.plans.defaults import AS_OF
 from kinmart.plans.identity import merge_split_users
+from kinmart.plans.incremental import rekey_records
 from kinmart.plans.mart import table_sizes
-from kinmart.plans.refresh import Refresh
+from kinmart.plans.refresh import Refresh, staging_for, without_placeholders
 from kinmart.session import concurrently
 from kinmart.sources import scratch
 from kinmart.sources.mart import (
@@ -27,17 +31,29 @@ from kinmart.sources.mart import (
     ERASURES,
     MART_TABLES,
     REDIRECTS,
+    REPLAY_FOLDER,
+    SPLITS,
     Destination,
     Mart,
 )
-from kinmart.sources.schemas import CROSSWALK, ERASURE_REQUESTS, REGISTRY
+from kinmart.sources.schemas import CROSSWALK, CUSTOMERS, ERASURE_REQUESTS, REGISTRY
 from kinmart.sources.staging import Source, open_staging
 
-log = logging.getLogger(__name__)
-
 PERSONAL_TABLES = (*MART_TABLES, REGISTRY)
 
 
+class UnfinishedErasure(RuntimeError):
+    """Every current table is clean, but ``folders`` that earlier runs wrote may still hold erased rows.
+
+    The library removes only what it wrote itself, so they are for the caller to remove. ``report`` is the job's result.
+    """
+
+    def __init__(self, folders: Sequence[str], report: DataFrame):
+        super().__init__("\n".join(["to finish the erasure, remove these unused folders of earlier runs:", *folders]))
+        self.folders = list(folders)
+        self.report = report
+
+
 def _publish_unless_complete(refresh: Refresh, mart: Mart) -> None:
     if not all(mart.table(name).exists() for name in PERSONAL_TABLES):
         mart.adopt(refresh.staging)
@@ -57,32 +73,52 @@ def _record_erasures(mart: Mart, requests: DataFrame) -> DataFrame:
     return ledger.read()
 
 
+def _erase_from(mart: Mart, name: str, marks: DataFrame) -> list[str]:
+    """Write a clean version of a table if it has marked ids, and give its unused folders that are not this run's."""
+    table = mart.table(name)
+    if table.exists():
+        rows = clean = table.read()
+        if not (columns := [column for column in ("userid", "id") if column in rows.columns]):
+            return []
+        for number, column in enumerate(columns):
+            clean = without_erased(reusable(clean) if number else clean, marks, column)
+        if clean.count() < rows.count():
+            if name.startswith(REPLAY_FOLDER):
+                table.replace(clean, f"erasure {uuid.uuid4()}")
+            else:
+                table.correct(clean)
+    table.tidy()
+    return table.leftovers()
+
+
 def erase_people(
     spark: SparkSession, source: Source, destination: Destination = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Remove everyone who asks for it from the mart and its registry, and report what each table lost.
 
-    A request through one source id erases the whole person, also from the trial copy. Hashes of their ids are kept,
-    so that no later refresh registers them again. The job removes its working copies, and the superseded versions
-    that this process wrote. It logs a warning for each folder that an earlier run left: remove those to finish.
-    Exports, snapshots and live tables that other jobs keep in the destination are not touched.
+    A request through one source id erases the whole person from every table in the destination that has source or
+    person ids: also from exports, snapshots, the quarantine, live tables and the trial copy. Stop the jobs that write
+    those first. Hashes of the ids are kept, so that no later refresh registers them again.
+
+    The job removes its working copies, and the superseded versions that this process wrote. If earlier runs left
+    any, it raises :class:`UnfinishedErasure` with their folders once all else is done.
     """
-    staging, mart = open_staging(spark, source), Mart(spark, destination)
+    mart = Mart(spark, destination)
+    staging = staging_for(mart, source)
     refresh, requests = Refresh(staging, as_of=as_of), staging[ERASURE_REQUESTS]
     with scratch.short_lived(spark):
         _publish_unless_complete(refresh, mart)
     before = scratch.materialize(table_sizes(mart, PERSONAL_TABLES).toDF("table_name", "rows_before", "users_before"))
-    copies = (copy.table(name) for copy in (mart, mart.trial()) for name in (*PERSONAL_TABLES, REDIRECTS))
-    tables = [table for table in copies if table.exists()]
     with scratch.short_lived(spark):
         marks = _record_erasures(mart, requests)
-        concurrently(spark, lambda table: table.replace(without_erased(table.read(), marks, "userid")), tables)
-    for folder in (folder for table in tables for folder in table.expire()):
-        log.warning("%s is from an earlier run and may still hold erased rows", folder)
+        leftovers = concurrently(spark, lambda name: _erase_from(mart, name, marks), mart.table_names())
     lost = {"rows": F.col("rows_before") - F.col("row_count"), "users": F.col("users_before") - F.col("user_count")}
-    return before.join(table_sizes(mart, PERSONAL_TABLES), "table_name").select(
+    report = before.join(table_sizes(mart, PERSONAL_TABLES), "table_name").select(
         "table_name", *(count.alias(f"{name}_erased") for name, count in lost.items()), "row_count", "user_count"
     )
+    if any(leftovers.values()):
+        raise UnfinishedErasure([folder for folders in leftovers.values() for folder in folders], report)
+    return report
 
 
 def apply_user_merges(
@@ -92,7 +128,8 @@ def apply_user_merges(
 
     The table ``userid_redirects`` leads from every id ever retired to the one now in use.
     """
-    staging, mart = open_staging(spark, source), Mart(spark, destination)
+    mart = Mart(spark, destination)
+    staging = staging_for(mart, source)
     refresh = Refresh(staging, as_of=as_of)
     _publish_unless_complete(refresh, mart)
     registry, crosswalk, redirects = map(mart.table, (REGISTRY, CROSSWALK, REDIRECTS))
@@ -109,14 +146,59 @@ def apply_user_merges(
         table.replace(refresh.build(name, registry.read()) if is_rebuilt else redirected(table.read(), routes))
 
     concurrently(spark, republish, (CUSTOMER_DIMENSION, *ACTIVITY_TABLES.values()))
+    rekey_records(mart)
     # Last, so that a rerun after a stop still finds the former users.
     crosswalk.replace(redirected(before, routes))
     return _merge_report(mart, redirected(before.select("userid").distinct(), routes))
 
 
+def _activity(mart: Mart) -> DataFrame:
+    return union_all(mart.table(name).read().select("userid") for name in ACTIVITY_TABLES.values())
+
+
 def _merge_report(mart: Mart, former_users: DataFrame) -> DataFrame:
-    activity = union_all(mart.table(name).read().select("userid") for name in ACTIVITY_TABLES.values())
     ids = mart.table(CROSSWALK).read()
-    counts = rows_per_user({"former_users": former_users, "id_count": ids, "activity_rows": activity})
+    counts = rows_per_user({"former_users": former_users, "id_count": ids, "activity_rows": _activity(mart)})
     people = counts.where(F.col("id_count") > 0).join(mart.table(CUSTOMER_DIMENSION).read(), "userid", "left")
     return people.select("userid", "former_users", "id_count", "nome", "atualizado", "activity_rows")
+
+
+def _record_splits(mart: Mart, records: DataFrame) -> DataFrame:
+    """Add each ``id`` of a placeholder's person, with ``former_userid`` and new ``userid``; give all such so far."""
+    ledger, redirects, registry = mart.table(SPLITS), mart.table(REDIRECTS), mart.table(REGISTRY).read()
+    tax_id = F.col("cpf")
+    placeholders = records.where(is_placeholder_tax_id(tax_id)).select(tax_id).distinct()
+    retired = scratch.materialize(placeholders.select(surrogate_key(tax_id).alias("userid")))
+    everyone = registry.unionByName(mart.table(CROSSWALK).read().join(registry, "id", "left_anti"))
+    strangers = lookup(everyone, retired, ["userid"]).select("id", F.col("userid").alias("former_userid"))
+    matched = strangers.join(candidate_entries(spread_tax_ids(without_placeholders(records))), "id", "left")
+    moves = matched.withColumn("userid", F.coalesce("userid", surrogate_key(F.col("id"))))
+    if redirects.exists():
+        moves = redirected(scratch.materialize(moves), redirects.read())
+    ledger.append(moves.join(ledger.read(default=moves.limit(0)), "id", "left_anti"))
+    return ledger.read()
+
+
+def split_placeholder_users(
+    spark: SparkSession, source: Source, destination: Destination = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Separate the strangers whom a placeholder tax id made one person, and report on each source id that moves.
+
+    Each gets the person id that its records give without placeholders, and the table ``userid_splits`` keeps both
+    ids. From then on, every job that publishes to this destination reads placeholder tax ids as null.
+    """
+    staging, mart = open_staging(spark, source), Mart(spark, destination)
+    _publish_unless_complete(Refresh(staging_for(mart, staging), as_of=as_of), mart)
+    splits = _record_splits(mart, staging[CUSTOMERS])
+    moves = splits.select("id", F.col("former_userid").alias("userid"), F.col("userid").alias("own_userid"))
+    for table in map(mart.table, (REGISTRY, CROSSWALK)):
+        moved = table.read().join(moves, ["id", "userid"], "left")
+        table.replace(moved.select("id", F.coalesce("own_userid", "userid").alias("userid")))
+    Refresh(staging_for(mart, staging), as_of=as_of).publish(mart)
+    rekey_records(mart)
+
+    moved = reusable(splits.drop("userid").join(mart.table(CROSSWALK).read(), "id"))
+    people = mart.table(CUSTOMER_DIMENSION).read().select("userid", "cpf", "nome")
+    profiles = people.join(rows_per_user({"activity_rows": _activity(mart)}), "userid", "full")
+    described = lookup(moved, profiles, ["userid"], "left").fillna(0, "activity_rows")
+    return described.select("id", "former_userid", "userid", "cpf", "nome", "activity_rows")

@@ -1,7 +1,7 @@
-"""The results of erasing and of merging people, as DuckDB SQL over views named like the input tables."""
+"""The results of erasing, merging and splitting people, as DuckDB SQL over views named like the input tables."""
 
 from kinmart.plans.identity_sql import merge_map
-from kinmart.plans.mart_sql import ACTIVITY_TABLES, UPSERTED_CROSSWALK, dimension, with_mart
+from kinmart.plans.mart_sql import ACTIVITY_TABLES, NO_REGISTRY, UPSERTED_CROSSWALK, assigned, dimension, with_mart
 
 _TABLES = {name: name for name in ("d_clientes", *ACTIVITY_TABLES.values())}
 _LOSSES = " UNION ALL ".join(
@@ -27,3 +27,20 @@ FROM (
     FROM ({UPSERTED_CROSSWALK}) c LEFT JOIN merges USING (userid) GROUP BY 1
 ) LEFT JOIN ({dimension("stg_clientes", "merged")}) USING (userid) LEFT JOIN activity USING (userid)
 """
+
+_IS_PLACEHOLDER = "len(list_distinct(regexp_extract_all(cpf, '[0-9]'))) < 2"
+SPLIT_USERS = f"""
+WITH cleaned AS (SELECT * REPLACE (CASE WHEN NOT {_IS_PLACEHOLDER} THEN cpf END AS cpf) FROM stg_clientes),
+moves AS (
+    SELECT id, c.userid AS former_userid, coalesce(n.userid, substr(sha256(id), 1, 20)) AS userid
+    FROM ({UPSERTED_CROSSWALK}) c LEFT JOIN ({assigned("cleaned", NO_REGISTRY)}) n USING (id)
+    WHERE c.userid IN (SELECT substr(sha256(cpf), 1, 20) FROM stg_clientes WHERE {_IS_PLACEHOLDER})
+),
+corrected AS (
+    SELECT id, coalesce(m.userid, r.userid) AS userid
+    FROM ({assigned("stg_clientes", "userid_registry")}) r LEFT JOIN moves m USING (id)
+),
+activity AS ({with_mart("corrected")} SELECT userid, count(*) AS n FROM ({_ACTIVITY}) GROUP BY 1)
+SELECT id, former_userid, userid, cpf, nome, coalesce(n, 0) AS activity_rows
+FROM moves LEFT JOIN ({dimension("cleaned", "corrected")}) USING (userid) LEFT JOIN activity USING (userid)
+"""

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.bands import known_amount
 from kinmart.functions.times import moment, month_start
-from kinmart.operators.identity import with_userid
+from kinmart.operators.identity import with_userid, without_erased
 from kinmart.operators.rows import keep_first, union_all
 from kinmart.operators.skew import reusable
 from kinmart.plans.builders import RECEIPT_ORDER, receipts_since
 from kinmart.plans.defaults import RECEIPTS_SINCE
 from kinmart.plans.mart import mart_transactions
-from kinmart.sources.mart import Destination, Mart
+from kinmart.sources.mart import ERASURES, Destination, Mart
 from kinmart.sources.schemas import RECEIPTS, REGISTRY
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, open_staging
@@ -53,12 +53,15 @@ def reconcile_transactions(spark: SparkSession, source: Source, destination: Des
     """Publish the transaction fact and a quarantine of the rest; give rows and money by venue, month and outcome.
 
     The figures come from the two tables as stored, and the job fails unless they add up to those of staging.
+    The receipts of people who were erased from the mart are neither kept nor counted.
     """
     staging, mart = open_staging(spark, source), Mart(spark, destination)
     fact = mart_transactions(spark, staging, mart.path).withColumn("outcome", F.lit("published"))
-    quarantine = mart.table(QUARANTINE)
-    quarantine.replace(dropped_receipts(staging[RECEIPTS], mart.table(REGISTRY).read()))
-    staged = staging[RECEIPTS].withColumn("outcome", F.lit("staged"))
+    receipts, quarantine, erasures = staging[RECEIPTS], mart.table(QUARANTINE), mart.table(ERASURES)
+    if erasures.exists():
+        receipts = reusable(without_erased(receipts, erasures.read(), "id"))
+    quarantine.replace(dropped_receipts(receipts, mart.table(REGISTRY).read()))
+    staged = receipts.withColumn("outcome", F.lit("staged"))
     parts = (rows.select("empreendimento", "data", "valor", "outcome") for rows in (fact, quarantine.read(), staged))
     figures, is_staged = materialize(_figures(union_all(parts))), F.col("outcome") == "staged"
     excess = {name: F.sum(F.when(is_staged, -1).otherwise(1) * F.col(name)) for name in ("row_count", "amount")}

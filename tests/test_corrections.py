@@ -1,45 +1,45 @@
-"""Erasing, merging and updating people in a mart, on a case worked out by hand. All people in it are made up."""
+"""Erasing, merging, splitting and updating people in a mart, on a case worked out by hand. All people are made up."""
+
+import shutil
+from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from kinmart.plans import corrections, reconciliation
+from kinmart.plans import corrections, reconciliation, steps
 from kinmart.plans import mart as jobs
 from kinmart.plans.incremental import incremental_customers
 from kinmart.sources import schemas, tables
-from kinmart.sources.mart import REDIRECTS, Mart
-from kinmart.sources.tables import StoredTable
-from tests.support import assert_same_rows, at, rows_of, table
+from kinmart.sources.mart import REDIRECTS, SPLITS, Mart
+from kinmart.streaming.customers import stream_latest_customers
+from tests.support import assert_same_rows, at, rows_of, stopping_after, table, unreadable
 from tests.test_identity import key
-from tests.test_refresh import ANA, BIA, MARIA, NAMELESS, RECORDS, contents, worked_case
+from tests.test_refresh import ANA, BIA, MARIA, NAMELESS, RECORDS, REGISTRY, contents, worked_case
 
 TAX_ID = "12345678900"
 
 
-def stop_after(patch, name):
-    commit = StoredTable._commit
+def with_changes(source, *changes):
+    return source.replacing({schemas.CUSTOMER_CHANGES: table(source.spark, schemas.CUSTOMER_CHANGES, changes)})
 
-    def commit_and_stop(self, version):
-        commit(self, version)
-        if self.path.endswith(f"/{name}"):
-            raise InterruptedError("power cut")
 
-    patch.setattr(StoredTable, "_commit", commit_and_stop)
+def everything_in(folder):
+    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in Path(folder).rglob("*.parquet"))
 
 
-def test_an_erasure_survives_a_stop_leaves_no_trace_and_lasts(spark, tmp_path, monkeypatch):
+def test_an_erasure_survives_a_stop_leaves_no_trace_and_lasts(spark, tmp_path):
     requests = table(spark, schemas.ERASURE_REQUESTS, [{"id": id_} for id_ in ("WIFI-2", "WIFI-2", "APP-5", None)])
     source, mart = worked_case(spark).replacing({schemas.ERASURE_REQUESTS: requests}), Mart(spark, tmp_path)
     jobs.mart_refresh(spark, source, tmp_path)
     jobs.mart_interests(spark, source, tmp_path, trial=True)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, "erasures")
+    with stopping_after("erasures"):
         corrections.erase_people(spark, source, tmp_path)
 
     report = {name: counts for name, *counts in rows_of(corrections.erase_people(spark, source, tmp_path))}
     assert report["userid_registry"] == [2, 1, 5, 4] and report["d_interesses"] == [2, 1, 0, 0]
     assert report["f_transacoes"] == [1, 1, 2, 2]
-    stored = "".join(str(pq.read_table(file).to_pylist()) for file in tmp_path.rglob("*.parquet"))
+    stored = everything_in(tmp_path)
     assert BIA in stored and not any(trace in stored for trace in (ANA, "APP-1", "WIFI-2", "Ana Lima"))
 
     returning = ("APP-9", "111", "Ana Lima", None, None, None, None, None, at("2024-01-01"))
@@ -53,11 +53,40 @@ def test_versions_from_earlier_runs_are_named_but_not_removed(spark, tmp_path, m
     monkeypatch.delitem(tables._made, saved.path)
     saved.replace(spark.range(2))
     saved.replace(spark.range(3))
-    assert saved.expire() == [f"{saved.path}/v000001"]
-    assert sorted(path.name for path in tmp_path.glob("*/v??????")) == ["v000001", "v000003"]
-
-
-def test_a_merge_survives_a_stop_and_redirects_later_ids(spark, tmp_path, monkeypatch):
+    saved.tidy()
+    assert saved.leftovers() == [f"{saved.path}/stored_version=1"]
+    assert sorted(path.name for path in tmp_path.glob("*/*=?")) == ["stored_version=1", "stored_version=3"]
+
+
+def test_an_erasure_cleans_every_table_and_tells_what_earlier_runs_left(spark, tmp_path, monkeypatch):
+    entries = [{"id": source_id, "userid": userid} for source_id, userid in REGISTRY.items()]
+    state = {schemas.REGISTRY: entries, schemas.ERASURE_REQUESTS: [{"id": "APP-1"}]}
+    source = worked_case(spark).replacing({name: table(spark, name, rows) for name, rows in state.items()})
+    mart, traces = Mart(spark, tmp_path), (ANA, "APP-1", "WIFI-2", "Ana Lima", "'id': 2")
+    for job in (jobs.export_customer_dimension, reconciliation.reconcile_transactions, stream_latest_customers):
+        job(spark, source, tmp_path)
+    steps.snapshot_staging(spark, source, tmp_path, schemas.WIFI_SESSIONS)
+    incremental_customers(spark, with_changes(source), tmp_path)
+    monkeypatch.setattr(tables, "_made", defaultdict(set))
+
+    with pytest.raises(corrections.UnfinishedErasure) as unfinished:
+        corrections.erase_people(spark, source, tmp_path)
+    current = "".join(everything_in(folder) for name in mart.table_names() for folder in mart.table(name).folders())
+    assert BIA in current and not any(trace in current for trace in traces) and ANA in everything_in(tmp_path)
+    assert ("d_clientes", 1, 1, 3, 3) in rows_of(unfinished.value.report)
+    for folder in unfinished.value.folders:
+        shutil.rmtree(folder)
+    assert {lost for _, lost, *_ in rows_of(corrections.erase_people(spark, source, tmp_path))} == {0}
+
+    returning = [{"id": id_, "cpf": "111", "nome": "Ana Lima", "batch_no": 1} for id_ in ("APP-1", "APP-9")]
+    incremental_customers(spark, with_changes(source, *returning), tmp_path)
+    reconciliation.reconcile_transactions(spark, source, tmp_path)
+    assert not any(trace in everything_in(tmp_path) for trace in traces)
+    with pytest.raises(RuntimeError, match="cannot be resumed after an erasure"):
+        stream_latest_customers(spark, source, tmp_path)
+
+
+def test_a_merge_survives_a_stop_and_redirects_later_ids(spark, tmp_path):
     def case(*more):
         twins = [(f"APP-{n}", cpf, f"Eva {n}", *[None] * 5, at(f"20{n}-01-01")) for n, cpf in more]
         return worked_case(spark, [*RECORDS, *twins])
@@ -65,8 +94,7 @@ def test_a_merge_survives_a_stop_and_redirects_later_ids(spark, tmp_path, monkey
     punctuated, mart = "123.456.789-00", Mart(spark, tmp_path)
     source = case((20, TAX_ID), (21, TAX_ID), (22, punctuated))
     jobs.mart_refresh(spark, source, tmp_path)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, schemas.REGISTRY)
+    with stopping_after(schemas.REGISTRY):
         corrections.apply_user_merges(spark, source, tmp_path)
     merged = corrections.apply_user_merges(spark, source, tmp_path).where("former_users > 1")
     assert_same_rows(merged, [(key(TAX_ID), 2, 3, "Eva 22", at("2022-01-01"), 0)])
@@ -76,15 +104,64 @@ def test_a_merge_survives_a_stop_and_redirects_later_ids(spark, tmp_path, monkey
     assert_same_rows(newcomers, [("APP-23", key(TAX_ID), True)])
 
 
-def test_an_update_rebuilds_only_the_people_it_reaches_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_a_split_survives_a_stop_and_later_jobs_ignore_placeholders(spark, tmp_path):
+    def stranger(number, email):
+        return (f"APP-{number}", "000", f"Eva {number}", None, None, email, None, None, at(f"20{number}-01-01"))
+
+    def newcomer(number):
+        return dict(zip(schemas.columns(schemas.CUSTOMERS), stranger(number, "c@")), batch_no=1)
+
+    sound = ("APP-1", TAX_ID, *RECORDS[0][2:])
+    source, mart = worked_case(spark, [sound, stranger(20, "a@"), stranger(21, None)]), Mart(spark, tmp_path)
+    incremental_customers(spark, with_changes(source), tmp_path)
+    jobs.mart_refresh(spark, source, tmp_path)
+    with stopping_after(schemas.REGISTRY):
+        corrections.split_placeholder_users(spark, source, tmp_path)
+    moves = [("APP-20", key("000"), key("a@Eva 20")), ("APP-21", key("000"), key("APP-21"))]
+    expected = [(*moves[0], None, "Eva 20", 0), (*moves[1], None, None, 0)]
+    assert_same_rows(corrections.split_placeholder_users(spark, source, tmp_path), expected)
+    assert_same_rows(mart.table(SPLITS).read(), moves)
+    split = contents(mart)
+    assert key("000") not in str(split) + str(rows_of(mart.table("current_clientes").read()))
+
+    assert_same_rows(corrections.split_placeholder_users(spark, source, tmp_path), expected)
+    for name, rows in contents(mart).items():
+        assert_same_rows(rows, split[name])
+    people = incremental_customers(spark, with_changes(source, newcomer(22)), tmp_path).where("nome LIKE 'Eva%'")
+    assert_same_rows(people.select("userid", "cpf"), [(key("a@Eva 20"), None), (key("c@Eva 22"), None)])
+    registered = jobs.assign_user_ids(spark, worked_case(spark, [stranger(23, "d@")]), tmp_path).where("is_new")
+    assert_same_rows(registered, [("APP-23", key("d@Eva 23"), True)])
+
+
+def test_a_batch_of_one_id_reads_few_files_and_equals_a_full_refresh(spark, tmp_path):
+    def record(number, postcode):
+        return (f"APP-{number}0000", f"{number}", "Eva", None, None, f"{number}@", None, postcode, at("2020-01-01"))
+
+    def files_in_use(folder):
+        mart = Mart(spark, folder)
+        folders = [Path(path) for name in mart.table_names() for path in mart.table(name).folders()]
+        return {file.relative_to(folder) for path in folders for file in path.glob("*.parquet")}
+
+    records, first, second = [record(number, "old") for number in range(300)], tmp_path / "a", tmp_path / "b"
+    source = worked_case(spark, records)
+    incremental_customers(spark, with_changes(source), first, partitions=20)
+    stored = files_in_use(shutil.copytree(first, second))
+    moving = with_changes(source, dict(zip(schemas.columns(schemas.CUSTOMERS), record(0, "new")), batch_no=1))
+    incremental_customers(spark, moving, first)
+    with unreadable(second / file for file in stored & files_in_use(first)) as spared:
+        updated = incremental_customers(spark, moving, second)
+    assert len(spared) >= 0.95 * len(stored) > 100
+    assert_same_rows(updated, rows_of(jobs.mart_customers(spark, worked_case(spark, [record(0, "new"), *records[1:]]))))
+
+
+def test_an_update_rebuilds_only_the_people_it_reaches_and_survives_a_stop(spark, tmp_path):
     def delivering(*changes):
-        return worked_case(spark).replacing({schemas.CUSTOMER_CHANGES: table(spark, schemas.CUSTOMER_CHANGES, changes)})
+        return with_changes(worked_case(spark), *changes)
 
-    incremental_customers(spark, delivering(), tmp_path)
+    incremental_customers(spark, delivering(), tmp_path, partitions=1_000)
     # The other record of this person had borrowed its tax id and phone from the deleted one.
     source = delivering({"id": "APP-1", "deleted": True, "batch_no": 1}).replacing({schemas.CUSTOMERS: None})
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, "d_clientes")
+    with stopping_after("d_clientes"):
         incremental_customers(spark, source, tmp_path)
     dimension = incremental_customers(spark, source, tmp_path).select("userid", "cpf", "telefone")
     assert_same_rows(dimension, [(ANA, None, None), (BIA, None, None), (NAMELESS, None, None), (MARIA, "333", None)])
