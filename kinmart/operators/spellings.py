@@ -35,13 +35,18 @@ def _turn(seen: str, name: str) -> Column:
 
 
 def alias_table(names: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """``name``, ``first_seen``, ``best_match`` and ``alias`` for each of some :func:`distinct_names`.
+    """``name``, ``first_seen``, ``best_match`` and ``alias`` for each of some :func:`distinct_names`."""
+    return decided_aliases(names, best_matches(similar_pairs(names, cutoff)))
+
+
+def decided_aliases(names: DataFrame, matches: DataFrame) -> DataFrame:
+    """The :func:`alias_table` of ``names``, given their :func:`best_matches`.
 
     Names take turns in the order they were first seen. Each yields to its best match, except that it is
     skipped if that match came earlier and was not skipped itself. That sounds sequential, but along a chain
     of ever earlier matches every second name is skipped, so the length of its chain decides for each name.
     """
-    best = best_matches(similar_pairs(names, cutoff)).select("name", F.col("candidate").alias("best_match"))
+    best = matches.select("name", F.col("candidate").alias("best_match"))
     dated = lookup(reusable(best), names.toDF("best_match", "match_seen"), ["best_match"])
     matched = materialize(names.join(dated, "name", "left"))
     backward = matched.where(_turn("match_seen", "best_match") < _turn("first_seen", "name"))

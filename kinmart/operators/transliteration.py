@@ -25,7 +25,8 @@ def with_ascii_spelling(values: DataFrame, column: str, spellings: DataFrame | N
 
     ``spellings`` has one row per ``unit``, with its ``sound`` and ``wording``; see :mod:`default_spellings`.
     ``ascii_name`` spells out everything: symbols by their names, and characters that the table lacks by their code
-    points. ``name`` is for matching, so it leaves those out unless there is nothing else.
+    points. ``name`` is for matching, so it leaves symbols out unless there is nothing else. It keeps the code point of
+    every unknown letter, with G to P for the digits 0 to 9, so that cleaning cannot make two such names equal.
     """
     if spellings is None:
         spellings = default_spellings.spellings(values.sparkSession)
@@ -41,8 +42,10 @@ def with_ascii_spelling(values: DataFrame, column: str, spellings: DataFrame | N
     )
     listed = lookup(offers, spellings, ["unit"], "left").where((size == 1) | F.isnotnull("sound"))
     itself = F.when(is_ascii(unit), unit)
-    sound = F.coalesce("sound", itself, F.lit("")).alias("sound")
-    wording = F.coalesce("wording", "sound", itself, F.format_string(" U%04X ", F.ascii(unit))).alias("wording")
+    code_point = F.format_string(" U%04X ", F.ascii(unit))
+    in_letters = F.when(unit.rlike(r"\pL"), F.translate(code_point, "0123456789", "GHIJKLMNOP"))
+    sound = F.coalesce("sound", itself, in_letters, F.lit("")).alias("sound")
+    wording = F.coalesce("wording", "sound", itself, code_point).alias("wording")
     in_order = F.sort_array(F.collect_list(F.struct("position", (-size).alias("shortness"), "size", sound, wording)))
     respelt = listed.groupBy("row").agg(_read_through(in_order).alias("spelt"))
     respelt = respelt.select("row.*", F.col("spelt.sound").alias("_sound"), F.col("spelt.wording").alias("_wording"))

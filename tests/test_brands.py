@@ -1,16 +1,19 @@
 """The brand jobs against comparing all names and letting them take turns. The brands are made up."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from kinmart.operators.rows import literal_table
 from kinmart.plans import brands, marketing, mart_sql
+from kinmart.plans.aliases import ALIAS_LOG, ALIASES, KEY_INDEX, maintain_brand_aliases, update_aliases
 from kinmart.sources.default_spellings import SPELLINGS_SCHEMA
+from kinmart.sources.mart import Mart
+from kinmart.sources.schemas import INTERESTS
 from tests import brute_force
 from tests.brute_force import cleaned
-from tests.support import assert_same_rows, at, query, rows_of, staging_of
+from tests.support import assert_same_rows, at, query, rows_of, staging_of, stopping_after, table
 
 
 @pytest.fixture(scope="module")
@@ -128,7 +131,9 @@ def test_transliteration(spark):
         ("टाटा", "tata", "tata", 1),
         ("ουζο", "ouzo", "ouzo", 1),
         ("Łódź 기아", "Lodz gia", "Lodz gia", 1),
-        ("店", "U5E97", "U5E97", 1),
+        ("店", "U5E97", "ULEPN", 1),
+        ("小米 Store", "U5C0F U7C73 Store", "ULCGF UNCNJ Store", 1),
+        ("华为 Store", "U534E U4E3A Store", "ULJKE UKEJA Store", 1),
         ("Θάλα", "Thala", "Thala", 1),
         ("Œil & Maß 2", "OEil & Mass 2", "OEil Mass", 1),
         ("Zola 🛍", "Zola Shopping Bags", "Zola", 1),
@@ -150,3 +155,42 @@ def test_the_longest_unit_of_a_supplied_table_is_read(spark):
 @pytest.mark.parametrize("job", [brands.unify_brands, brands.brand_clusters, brands.transliterate_brand_names])
 def test_no_brands(spark, empty, job):
     assert rows_of(job(spark, empty)) == []
+
+
+def test_each_run_leaves_the_aliases_of_all_rows_so_far(spark, messy, interests, tmp_path):
+    cuts, expected, before = [date(2019, 1, 1), date(2019, 1, 1), date(2024, 1, 1)], [], {}
+    for run_no, cut in enumerate([*cuts, date.max], 1):
+        seen = brute_force.first_seen((b, time) for _, _, time, b in interests if (time or datetime.min).date() < cut)
+        best, yielding = brute_force.best_matches(seen), brute_force.aliases(seen)
+        after = {name: (time, best.get(name), yielding.get(name)) for name, time in seen.items()}
+        for name, state in after.items() - before.items():
+            change, previous = ("changed", before[name][2]) if name in before else ("added", None)
+            expected.append((run_no, name, change, *state, previous))
+        before = after
+    assert any(row[2] == "changed" and row[-1] for row in expected)
+    assert_same_rows(maintain_brand_aliases(spark, messy, tmp_path, cuts), expected)
+    stored = Mart(spark, tmp_path).table(ALIASES).read().drop("score")
+    assert_same_rows(stored, [(name, *state) for name, state in before.items()])
+
+
+def test_an_alias_run_survives_stops_and_is_not_repeated(spark, tmp_path):
+    def run(number, *rows, **settings):
+        update_aliases(mart, table(spark, INTERESTS, [{"marca": m, "criado": t} for m, t in rows]), number, **settings)
+
+    mart, day = Mart(spark, tmp_path), at("2024-01-01")
+    run(1, ("Zola", None), ("Zolla", None))
+    for name in (KEY_INDEX, ALIAS_LOG):
+        with stopping_after(name):
+            run(2, ("Zolla", day), ("Bravolta", day))
+    for number in (2, 2, 1):
+        run(number, ("Zolla", day), ("Bravolta", day))
+    expected = [
+        (1, "Zola", "added", None, "Zolla", "Zolla", None),
+        (1, "Zolla", "added", None, "Zola", None, None),
+        (2, "Zola", "changed", None, "Zolla", None, "Zolla"),
+        (2, "Zolla", "changed", day, "Zola", "Zola", None),
+        (2, "Bravolta", "added", day, None, None, None),
+    ]
+    assert_same_rows(mart.table(ALIAS_LOG).read(), expected)
+    with pytest.raises(ValueError, match="cut-off of 0.88"):
+        run(3, cutoff=0.9)
