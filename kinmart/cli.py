@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinmart.models import buyers, gender, matching, recommendations
 from kinmart.plans import (
+    aliases,
     audits,
     brands,
     cleansing,
@@ -20,6 +21,7 @@ from kinmart.plans import (
     extracts,
     identity,
     incremental,
+    lineage,
     marketing,
     mart,
     reconciliation,
@@ -39,7 +41,7 @@ from kinmart.streaming import receipts as receipt_streams
 from kinmart.streaming import wifi as wifi_streams
 
 _JOB_MODULES = (
-    *(mart, incremental, corrections, reconciliation),
+    *(mart, incremental, corrections, reconciliation, lineage, aliases),
     *(cleansing, brands, identity, audits, repairs, marketing, wifi, estimates, extracts, steps),
     *(buyers, gender, matching, recommendations, customer_streams, receipt_streams, wifi_streams),
 )
@@ -91,6 +93,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--destination", help="folder for the tables of a job that stores some")
     run.set_defaults(command=_run)
 
+    period = commands.add_parser("purchases", help="copy one period of the published transaction fact")
+    period.add_argument("--mart", required=True, help="folder of the mart")
+    period.add_argument("--since", type=date.fromisoformat, help="first day")
+    period.add_argument("--until", type=date.fromisoformat, help="day after the last")
+    period.add_argument("--output", required=True, help="new folder for the rows as Parquet")
+    period.set_defaults(command=_purchases)
+
     legacy = commands.add_parser("import-registry", help="take over a registry kept in JSON files")
     legacy.add_argument("--files", required=True, help="JSON file, or folder of them")
     legacy.add_argument("--destination", required=True, help="folder of the mart")
@@ -134,6 +143,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _purchases(spark: SparkSession, options: argparse.Namespace) -> None:
+    Mart(spark, options.mart).transactions(options.since, options.until).write.parquet(options.output)
+
+
 def _import_registry(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{import_legacy_registry(spark, options.files, options.destination).count()} ids are registered")
 

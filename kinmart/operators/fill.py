@@ -37,20 +37,30 @@ def with_contact_key(records: DataFrame) -> DataFrame:
     return records.withColumn("nomeemail", contact_key(F.col("email"), F.col("nome")))
 
 
-def spread_tax_ids(records: DataFrame) -> DataFrame:
-    """Add ``nomeemail``, and fill ``cpf`` among the customer records that share it.
+def tax_id_order() -> list[Column]:
+    """The order in which records lend tax ids. Undated ones count as the latest.
 
-    Undated records count as the latest. Records that tie on time, id and tax id give and take alike, so
-    the other columns can stay out of the order, and out of the shuffle if the caller doesn't need them.
+    Records that tie on time, id and tax id give and take alike, so the other columns can stay out of the order,
+    and out of the shuffle if the caller doesn't need them.
     """
-    return fill_gaps(with_contact_key(records), "nomeemail", ascending("atualizado", "id", "cpf"), ["cpf"])
+    return ascending("atualizado", "id", "cpf")
+
+
+def attribute_order() -> list[Column]:
+    """The order in which the records of one tax id lend their other values."""
+    return ascending("atualizado", "id", *ATTRIBUTES)
+
+
+def spread_tax_ids(records: DataFrame) -> DataFrame:
+    """Add ``nomeemail``, and fill ``cpf`` among the customer records that share it."""
+    return fill_gaps(with_contact_key(records), "nomeemail", tax_id_order(), ["cpf"])
 
 
 def spread_attributes(
     records: DataFrame, donors: Sequence[Callable[[str], Scan]] = (following, previous)
 ) -> DataFrame:
     """Fill name, birth date, gender and contact details, each on its own, among records with one ``cpf``."""
-    return fill_gaps(records, "cpf", ascending("atualizado", "id", *ATTRIBUTES), ATTRIBUTES, donors)
+    return fill_gaps(records, "cpf", attribute_order(), ATTRIBUTES, donors)
 
 
 def spread_minimum(rows: DataFrame, key: str, column: str) -> DataFrame:

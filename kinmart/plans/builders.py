@@ -74,6 +74,23 @@ def _with_any_birth_date(people: DataFrame, as_of: date) -> DataFrame:
     return inferred.withColumn("nascimento", born).select(people.columns)
 
 
+def cleaned_people(
+    people: DataFrame,
+    first_names: DataFrame | None = None,
+    email_rules: DataFrame | None = None,
+    numbering_plan: DataFrame | None = None,
+    as_of: date = AS_OF,
+    world_phones: bool = False,
+) -> DataFrame:
+    """Customer records with gender, e-mail address, phone and birth date as the dimension has them, and age bands."""
+    return (
+        people.transform(cleansing.with_resolved_gender, first_names)
+        .transform(cleansing.with_repaired_email, email_rules)
+        .transform(_with_any_phone if world_phones else cleansing.with_standard_phone, numbering_plan)
+        .transform(cleansing.with_age_band, as_of)
+    )
+
+
 def customer_dimension(
     records: DataFrame,
     registry: DataFrame,
@@ -88,13 +105,8 @@ def customer_dimension(
     people = surviving_records(records, registry, after)
     if options.free_dates:
         people = _with_any_birth_date(people, as_of)
-    dimension = (
-        people.transform(cleansing.with_resolved_gender, first_names)
-        .transform(cleansing.with_repaired_email, email_rules)
-        .transform(_with_any_phone if options.world_phones else cleansing.with_standard_phone, numbering_plan)
-        .transform(cleansing.with_age_band, as_of)
-        .select(*DIMENSION_COLUMNS)
-    )
+    cleaned = cleaned_people(people, first_names, email_rules, numbering_plan, as_of, options.world_phones)
+    dimension = cleaned.select(*DIMENSION_COLUMNS)
     if options.newest_first:
         return number_rows(reusable(dimension), [F.desc("atualizado"), F.asc("userid")], "row_no")
     return dimension

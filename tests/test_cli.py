@@ -22,6 +22,9 @@ def test_import_then_refresh_then_report(spark, tiny, tmp_path, capsys):
     cli.main(["run", "rfm_scores", "--source", tiny, "--mart", mart, "--output", output])
     assert rows_of(spark.read.parquet(output).where("userid = 'walk-in'").select("f_score")) == [(5,)]
 
+    cli.main(["purchases", "--mart", mart, "--since", "2024-01-01", "--output", f"{tmp_path}/recent"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/recent").selectExpr("year(data)").distinct()) == [(2024,)]
+
 
 def test_a_trial_cannot_be_published(capsys):
     with pytest.raises(SystemExit):

@@ -17,6 +17,8 @@ from kinmart.plans import (
     identity_sql,
     incremental,
     incremental_sql,
+    lineage,
+    lineage_sql,
     marketing,
     marketing_sql,
     mart,
@@ -51,6 +53,8 @@ STATEMENTS = {
     incremental.incremental_customers: incremental_sql.CHANGED_DIMENSION,
     corrections.erase_people: corrections_sql.ERASURE_COUNTS,
     corrections.apply_user_merges: corrections_sql.MERGED_USERS,
+    corrections.split_placeholder_users: corrections_sql.SPLIT_USERS,
+    lineage.customer_lineage: lineage_sql.VALUE_ORIGINS,
     reconciliation.reconcile_transactions: reconciliation_sql.RECEIPT_OUTCOMES,
     extracts.export_recent_records: extracts_sql.NUMBERED_RECENT_RECORDS,
     cleansing.fill_tax_id: cleansing_sql.FILLED_TAX_IDS,
@@ -128,6 +132,8 @@ STATEMENTS = {
 NEEDING_MORE_ROWS = [
     mart.mart_customers,
     mart.mart_transactions,
+    corrections.split_placeholder_users,
+    lineage.customer_lineage,
     audits.shared_contact_values,
     repairs.suggest_email_rules,
     repairs.extend_first_names,
