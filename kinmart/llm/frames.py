@@ -13,16 +13,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def saved(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in shared storage, from which later steps recover if an executor is lost.
 
-    Nothing reads the shuffles behind it again, and they can be as large as the corpus, so Spark is told to
-    release them as soon as the table is written.
+    Nothing reads the shuffles behind it again, and they can be as large as the corpus. So from the first call on, the
+    session releases a query's shuffles as soon as the query ends.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+    rows.sparkSession.conf.set(_SHUFFLE_CLEANUP, True)
+    return materialize(rows)
 
 
 def row_key() -> Column:

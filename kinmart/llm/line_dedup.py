@@ -8,24 +8,48 @@ rarest shared runs are the best sign of real overlap, and their partners are ali
 its turn only if some of it is still there by then. No frequency is cut off, which would let a text with thousands
 of copies pass as boilerplate.
 
-Only 64-bit hashes of lines and runs travel for this, and of a long partner only the pages around the shared runs.
+Runs only say where to look: what goes is what patience diff aligns. It first aligns two pages whole. A diff keeps to
+one order, so it passes over a block that has moved or is copied twice, and is then run again from that run's place in
+both pages.
+
+Only 64-bit hashes of lines and runs travel for this, and of a long document only the pages around the shared runs.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.llm.arrays import offsets_of, owners, scramble, stable_order
+from kinmart.llm.batches import list_column
 from kinmart.llm.frames import row_key, saved, unused_name, with_findings
 from kinmart.llm.patience import common_blocks
 from kinmart.operators.skew import lookup
 
 MIN_BLOCK_BYTES = 30
+MIN_KEPT_SHARE = 0.2
 PAGE_LINES = 128
 _MARGIN = PAGE_LINES // 2
-_REACH = PAGE_LINES + 2 * _MARGIN
-_VERDICT = pa.struct({"deleted": pa.list_(pa.bool_()), "copied_from": pa.list_(pa.int64())})
+_VERDICT = pa.struct({"lines": pa.list_(pa.int64()), "copied_from": pa.list_(pa.int64())})
+
+
+class _Page(NamedTuple):
+    """The hashes of some consecutive lines, and the number of the first."""
+
+    first: int
+    hashes: list[int]
+
+
+class _Partner(NamedTuple):
+    """A page of an earlier document, and the start, the length and the start in that document of each shared run."""
+
+    doc_id: int
+    page: _Page
+    runs: list[list[int]]
 
 
 def _lines() -> Column:
@@ -78,78 +102,129 @@ def _with_runs(hashed: DataFrame, min_block_bytes: int) -> DataFrame:
     return hashed.withColumn("runs", runs("hashes", "sizes"))
 
 
-def _partners(hashed: DataFrame) -> DataFrame:
-    """For each document ``key``, the pages of earlier documents to align it with, rarest shared run first."""
+def _page(key: str, line: str) -> Column:
+    return F.struct(F.col(key).alias("key"), (F.col(line) / PAGE_LINES).cast("int").alias("number"))
+
+
+def _paired_pages(hashed: DataFrame) -> DataFrame:
+    """Each ``page`` with an earlier document's page ``theirs``, and the ``shared`` runs that start on both."""
     held = hashed.select("key", "doc_id", F.inline("runs"))
-    place = F.struct("doc_id", "key", (F.col("start") / PAGE_LINES).cast("int").alias("page"))
     holders = held.groupBy("run").agg(
-        F.min(place).alias("origin"), F.max("doc_id").alias("latest"), F.count("*").alias("frequency")
+        F.min(F.struct("doc_id", "key", "start")).alias("origin"),
+        F.max("doc_id").alias("latest"),
+        F.count("*").alias("frequency"),
     )
     shared = saved(holders.where(F.col("latest") > F.col("origin.doc_id")).drop("latest"))
     repeats = lookup(held, shared, ["run"]).where(F.col("doc_id") > F.col("origin.doc_id"))
-    pairs = repeats.groupBy("key", "origin").agg(
-        F.min("frequency").alias("frequency"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("shared")
+    pages = _page("key", "start").alias("page"), _page("origin.key", "origin.start").alias("theirs")
+    run = F.struct("start", "length", F.col("origin.start").alias("there"))
+    return repeats.groupBy(*pages, F.col("origin.doc_id").alias("doc_id")).agg(
+        F.min("frequency").alias("frequency"),
+        F.sort_array(F.collect_list(run)).alias("shared"),
+        F.max(F.col("start") + F.col("length")).alias("stop"),
+        F.max(F.col("origin.start") + F.col("length")).alias("their_stop"),
     )
-    partner = F.struct("frequency", F.col("origin.doc_id").alias("doc_id"), "shared", "hashes")
-    with_pages = lookup(saved(pairs), _pages(hashed), ["origin"])
-    return with_pages.groupBy("key").agg(F.sort_array(F.collect_list(partner)).alias("partners"))
 
 
-def _pages(hashed: DataFrame) -> DataFrame:
-    """Each document's line hashes in overlapping pages, so that a block across a page break is seen whole."""
-    numbers = F.sequence(F.lit(0), ((F.size("hashes") - 1) / PAGE_LINES).cast("int"))
-    first = F.greatest(F.col("page") * PAGE_LINES - _MARGIN, F.lit(0))
-    return hashed.withColumn("page", F.explode(numbers)).select(
-        F.struct("doc_id", "key", "page").alias("origin"), F.slice("hashes", first + 1, _REACH).alias("hashes")
-    )
+def _page_contents(hashed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines of each paired ``page``, from a margin before it to a margin after the end of its last shared run."""
+    wanted = pairs.select("page", "stop").union(pairs.select("theirs", "their_stop"))
+    pages = wanted.groupBy("page").agg(F.max("stop").alias("stop")).join(hashed, F.col("page.key") == F.col("key"))
+    first = F.greatest(F.col("page.number") * PAGE_LINES - _MARGIN, F.lit(0))
+    length = (F.col("stop") + _MARGIN - first).cast("int")
+    contents = (F.slice(name, first + 1, length).alias(name) for name in ("hashes", "sizes"))
+    return pages.select("page", first.alias("first"), *contents)
+
+
+def _stretches(runs: list[list[int]]) -> Iterator[tuple[int, int, int]]:
+    """The start, stop and start in the partner of ascending ``runs``; those that overlap on both sides as one."""
+    open_by_shift: dict[int, tuple[int, int]] = {}
+    for start, length, there in runs:
+        shift = there - start
+        first, stop = open_by_shift.get(shift, (start, start))
+        if start > stop:
+            yield first, stop, first + shift
+            first = start
+        open_by_shift[shift] = first, max(stop, start + length)
+    yield from ((first, stop, first + shift) for shift, (first, stop) in open_by_shift.items())
 
 
-def _stretches(runs: list[dict]) -> list[range]:
-    """The lines of ``runs``, which ascend, with those that overlap put together."""
-    stretches: list[range] = []
-    for run in runs:
-        start, stop = run["start"], run["start"] + run["length"]
-        if stretches and start < stretches[-1].stop:
-            last = stretches.pop()
-            start, stop = last.start, max(last.stop, stop)
-        stretches.append(range(start, stop))
-    return stretches
+def _verdict(page: _Page, sizes: list[int], partners: list[_Partner], min_block_bytes: int) -> dict:
+    deleted, sources = [False] * len(sizes), set()
 
+    def delete_common(partner: _Partner, ours: slice, theirs: slice) -> None:
+        for block in common_blocks(page.hashes[ours], partner.page.hashes[theirs]):
+            lines = slice(ours.start + block.start, ours.start + block.stop)
+            if sum(sizes[lines]) >= min_block_bytes:
+                deleted[lines] = [True] * len(block)
+                sources.add(partner.doc_id)
 
-def _verdict(hashes: list[int], sizes: list[int], partners: list[dict], min_block_bytes: int) -> dict:
-    deleted, sources = [False] * len(hashes), set()
     for partner in partners:
-        aligned: set[int] = set()
-        for shared in _stretches(partner["shared"]):
-            if all(deleted[shared.start : shared.stop]):
-                continue
-            around = range(max(shared.start - _REACH, 0), min(shared.start + _REACH, len(hashes)))
-            blocks = common_blocks([None if n in aligned else hashes[n] for n in around], partner["hashes"])
-            # A diff can break up a block that has moved or is copied twice, so the shared runs count by themselves.
-            for lines in (shared, *(around[block.start : block.stop] for block in blocks)):
-                if sum(sizes[lines.start : lines.stop]) >= min_block_bytes:
-                    aligned.update(lines)
-                    deleted[lines.start : lines.stop] = [True] * len(lines)
-            sources.add(partner["doc_id"])
-    return {"deleted": deleted, "copied_from": sorted(sources)}
+        is_aligned = False
+        for start, stop, there in _stretches(partner.runs):
+            start, stop, there = start - page.first, stop - page.first, there - partner.page.first
+            if not is_aligned and not all(deleted[start:stop]):
+                delete_common(partner, slice(0, None), slice(0, None))
+                is_aligned = True
+            if not all(deleted[start:stop]):
+                delete_common(partner, slice(start, stop + _MARGIN), slice(there, there + stop - start + _MARGIN))
+    return {"lines": [n for n, goes in enumerate(deleted, page.first) if goes], "copied_from": sorted(sources)}
+
+
+def _cut(values: list, lists: pa.Array) -> list[list]:
+    """``values``, which has an entry for each element of ``lists``, cut up like them."""
+    return [values[start:stop] for start, stop in pairwise(offsets_of(lists.value_lengths().to_numpy()).tolist())]
+
+
+def _numbers(lists: pa.Array) -> list[list[int]]:
+    return _cut(lists.flatten().to_numpy().tolist(), lists)
+
+
+def _pages(rows: pa.Array) -> list[_Page]:
+    return list(map(_Page, rows.field("first").to_numpy().tolist(), _numbers(rows.field("hashes"))))
+
+
+def _verdicts(pages: pa.Array, partners: pa.Array, min_block_bytes: int) -> pa.Array:
+    everyone = partners.flatten()
+    shared = everyone.field("shared")
+    runs = _cut(np.column_stack([field.to_numpy() for field in shared.flatten().flatten()]).tolist(), shared)
+    unpacked = list(map(_Partner, everyone.field("doc_id").to_numpy().tolist(), _pages(everyone), runs))
+    rows = zip(_pages(pages), _numbers(pages.field("sizes")), _cut(unpacked, partners))
+    return pa.array([_verdict(*row, min_block_bytes) for row in rows], _VERDICT)
+
+
+def _as_flags(lines: pa.Array) -> pa.Array:
+    """For each non-empty list of line numbers, whether it has each number up to its greatest."""
+    counts, numbers = lines.value_lengths().to_numpy(), lines.flatten().to_numpy()
+    lengths = np.maximum.reduceat(numbers, offsets_of(counts)[:-1]) + 1
+    flags = np.zeros(lengths.sum(), bool)
+    flags[np.repeat(offsets_of(lengths)[:-1], counts) + numbers] = True
+    return list_column(flags, lengths)
 
 
 def _deletions(docs: DataFrame, min_block_bytes: int) -> DataFrame:
     """For each document ``key`` that loses lines: which are ``deleted``, and the ids they are ``copied_from``."""
     min_block_bytes = max(min_block_bytes, 1)
 
-    @F.arrow_udf("deleted array<boolean>, copied_from array<long>")
-    def judge(hashes: pa.Array, sizes: pa.Array, partners: pa.Array) -> pa.Array:
-        rows = ([value.as_py() for value in row] for row in zip(hashes, sizes, partners))
-        return pa.array([_verdict(*row, min_block_bytes) for row in rows], _VERDICT)
+    @F.arrow_udf("lines array<long>, copied_from array<long>")
+    def judge(pages: pa.Array, partners: pa.Array) -> pa.Array:
+        return _verdicts(pages, partners, min_block_bytes)
 
     hashed = saved(_with_runs(_hashed_lines(docs), min_block_bytes))
-    judged = hashed.join(_partners(hashed), "key").select("key", judge("hashes", "sizes", "partners").alias("verdict"))
-    return saved(judged.select("key", "verdict.*")).where(F.size("copied_from") > 0)
+    pairs = saved(_paired_pages(hashed))
+    contents = saved(_page_contents(hashed, pairs))
+    fetched = lookup(pairs, contents.select(F.col("page").alias("theirs"), "first", "hashes"), ["theirs"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "doc_id", "shared", "first", "hashes")))
+    pages = contents.join(fetched.groupBy("page").agg(rarest_first.alias("partners")), "page")
+    verdict = judge(F.struct("first", "hashes", "sizes"), "partners").alias("verdict")
+    judged = saved(pages.select("page.key", verdict)).select("key", "verdict.*").where(F.size("lines") > 0)
+    whole = judged.groupBy("key").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _VERDICT.names))
+    deleted = F.arrow_udf(_as_flags, "array<boolean>")("lines").alias("deleted")
+    return saved(whole.select("key", deleted, F.sort_array(F.array_distinct("copied_from")).alias("copied_from")))
 
 
 def _remaining(deleted: Column) -> Column:
-    kept = F.array_join(F.filter(_lines(), lambda _, number: ~deleted[number]), "\n")
+    kept = F.array_join(F.filter(_lines(), lambda _, number: ~F.get(deleted, number).eqNullSafe(True)), "\n")
     return F.when(deleted.isNull(), F.col("text")).otherwise(kept)
 
 
@@ -176,9 +251,17 @@ def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -
     return judged.withColumns(report).drop(name)
 
 
-def drop_copied_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
-    """``docs`` with the texts of :func:`deduplicate_lines`, without the rows that it leaves blank."""
+def drop_copied_lines(
+    docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES, min_kept_share: float = MIN_KEPT_SHARE
+) -> DataFrame:
+    """``docs`` with the texts of :func:`deduplicate_lines`, without the rows of which that leaves only scraps.
+
+    A row that loses lines goes if the rest is blank, or less than ``min_kept_share`` of its bytes: that is a near copy,
+    and its few edited lines are no document. Rows that lose nothing all stay.
+    """
     judged, name = with_findings(docs, _deletions(docs, min_block_bytes))
-    untouched = unused_name(judged, "untouched")
-    shortened = judged.withColumns({"text": _remaining(F.col(name)["deleted"]), untouched: F.isnull(name)})
-    return shortened.where(F.col(untouched) | F.col("text").rlike(r"\S")).drop(name, untouched)
+    needed, size = unused_name(judged, "needed"), F.octet_length("text")
+    least = F.when(F.isnotnull(name), min_kept_share * size)
+    shortened = judged.withColumns({"text": _remaining(F.col(name)["deleted"]), needed: least})
+    is_enough = (size >= F.col(needed)) & F.col("text").rlike(r"\S")
+    return shortened.where(F.isnull(needed) | is_enough).drop(name, needed)

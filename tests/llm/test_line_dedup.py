@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kinmart.llm import line_dedup
 from kinmart.llm.line_dedup import MIN_BLOCK_BYTES, deduplicate_lines, drop_copied_lines
 from kinmart.llm.patience import align, common_blocks
 from kinmart.llm.reports import texts_without_copied_lines
@@ -83,12 +84,31 @@ def test_exactly_the_blocks_of_a_brute_force_search_go(spark, min_bytes):
 
 
 def test_only_emptied_documents_are_dropped(spark):
-    docs = with_clashes(documents(spark, [(1, A), (2, f"{A}\n"), (3, ""), (4, None), (5, lines(A, B))]), "untouched")
+    docs = with_clashes(documents(spark, [(1, A), (2, f"{A}\n"), (3, ""), (4, None), (5, lines(A, B))]), "needed")
     kept = drop_copied_lines(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(1, A), (3, ""), (4, None), (5, B)])
 
 
+def test_the_scraps_of_a_near_copy_are_dropped_and_a_shared_footer_drops_nothing(spark):
+    body = [prose(100 + n, 12) for n in range(30)]
+    near_copy = [f"{line} edited" if n % 10 == 0 else line for n, line in enumerate(body)]
+    docs = documents(spark, [(1, lines(*body, A)), (2, lines(*near_copy, A)), (3, lines(B, A))])
+    assert_same_rows(drop_copied_lines(docs), [(1, lines(*body, A)), (3, B)])
+    assert drop_copied_lines(docs, min_kept_share=0).count() == 3
+
+
+def test_blocks_that_moved_or_are_copied_twice_are_aligned_again(spark):
+    docs = documents(spark, [(1, lines(A, B, C, D)), (2, lines(D, E, A, B, C, G, A, B))])
+    assert_same_rows(deduplicate_lines(docs).select("text", "n_deleted"), [(lines(A, B, C, D), 0), (lines(E, G), 6)])
+
+
+def test_nothing_goes_that_the_diff_does_not_align(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "common_blocks", lambda ours, theirs: [])
+    rows = [(1, lines(A, B, C)), (2, lines(A, B, C)), (3, lines(D, A))]
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_no_documents(spark):
     assert rows_of(deduplicate_lines(documents(spark, []))) == []
 

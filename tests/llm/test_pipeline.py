@@ -19,8 +19,9 @@ def folder(spark, tmp_path):
 
 
 def test_each_stage_takes_effect(spark, folder):
-    texts = {1: prose(1, 200), 2: None, 3: "12 34", 4: prose(1, 200), 5: f"{prose(1, 200)}\n{prose(5, 20)}"}
+    texts = {1: prose(1, 200), 2: None, 3: "12 34", 4: prose(1, 200), 5: f"{prose(1, 200)}\n{prose(5, 80)}"}
     texts |= {6: f"{prose(1, 200)} more", 7: f"{prose(7, 50)} {QUESTION}", 8: prose(8, 50_000), None: prose(9, 30)}
+    texts[9] = f"{prose(1, 200)}\n{prose(10, 20)}"
     rows = [(doc_id, text, None if doc_id == 8 else "xx", None, None) for doc_id, text in texts.items()]
     docs = with_clashes(literal_table(spark, SCHEMA, [*rows, rows[0]]), "score", "ids")
     columns, survivors = docs.columns, []
@@ -28,8 +29,8 @@ def test_each_stage_takes_effect(spark, folder):
         docs = saved(stage(spark, docs, folder))
         assert docs.columns == columns
         survivors.append(sorted(doc_id or 0 for (doc_id,) in rows_of(docs.select("doc_id"))))
-    assert survivors == [[0, 1, 1, 4, 5, 6, 7, 8], [0, 1, 1, 5, 6, 7, 8], [0, 1, 5, 7, 8], [0, 1, 5, 8]]
-    assert rows_of(docs.where("doc_id = 5").select("text", "n_chars")) == [(prose(5, 20), len(prose(5, 20)))]
+    assert survivors == [[0, 1, 1, 4, 5, 6, 7, 8, 9], [0, 1, 1, 5, 6, 7, 8], [0, 1, 5, 7, 8], [0, 1, 5, 8]]
+    assert rows_of(docs.where("doc_id = 5").select("text", "n_chars")) == [(prose(5, 80), len(prose(5, 80)))]
     encoded = rows_of(corpus_pipeline.encode(spark, docs, folder))
     assert len(encoded) == 4 and all(count == len(ids) and lossless for _, count, ids, _, _, lossless in encoded)
 
