@@ -4,10 +4,11 @@
 2. Nodes whose registers agree on a whole band meet in a *bucket*.
 3. Buckets are cut into blocks. Within a block, pairs are screened by their estimated similarity, and those that may
    reach the threshold are confirmed on the full sets. Pairs that are connected already are skipped.
-4. A bucket of several blocks is then mostly one component. Only the nodes outside its largest component are
-   screened against the rest of it, in tiles of two blocks, so no candidate is dropped however large the bucket.
+4. A bucket of several blocks is then often one component. If it is not, as with pages of one template, its nodes meet
+   again through their rarest shingles. A pair that reaches the threshold shares one of those, so no link is lost
+   however large the bucket, and the template itself pairs nobody. Such pairs are screened and confirmed as before.
 
-The work of the last step is the product of those two numbers. It is spread over tasks and done on sketches.
+Of the holders of a rare shingle, only those outside the largest set that needs no comparing meet the others, in tiles.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from kinmart.llm import hyperminhash
 from kinmart.llm.arrays import changes, offsets_of, owners, portions, ranges, runs, scramble, stable_order
 from kinmart.llm.batches import flat_bytes, list_column, map_texts, rows_as_binary, struct_column, whole_groups
-from kinmart.llm.frames import grouped_by, row_key, saved, unused_name, with_totals
+from kinmart.llm.frames import grouped_by, row_key, saved, with_totals
 from kinmart.operators.graph import connected_components
+from kinmart.operators.prefix_filter import rarest_first
 from kinmart.operators.skew import lookup
 
 # An estimate this many standard deviations under the threshold is still checked on the full sets.
@@ -31,6 +33,8 @@ _DEVIATIONS = 5
 _PAIRS_AT_ONCE = 1 << 14
 _PAIRS_PER_REQUEST = 1 << 20
 _SHINGLES_PER_REQUEST = 1 << 20
+# The band of a shingle's bucket, and the class of its holders that can only be linked to smaller ones through it.
+_ANY_BAND, _FOLLOWERS = -1, -1
 
 
 @dataclass(frozen=True)
@@ -56,9 +60,14 @@ class Similarity:
         """Registers per band."""
         return hyperminhash.band_width(self.threshold, self.miss_rate)
 
+    @property
+    def exact(self) -> Fraction:
+        """The threshold as a fraction."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def reached(self, shared: np.ndarray, together: np.ndarray) -> np.ndarray:
         """Whether ``shared / together`` is at least the threshold, in exact arithmetic."""
-        exact = Fraction(self.threshold).limit_denominator(1_000_000)
+        exact = self.exact
         return shared * exact.denominator >= together * exact.numerator
 
 
@@ -92,28 +101,59 @@ def _bucket_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
 def _within_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
     """Tiles that pair each block of a bucket with itself."""
     block = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("size") / rule.block_nodes))
-    return members.withColumns({"component": F.col("node"), "block": block, "other_block": block})
+    return members.withColumns({"component": F.col("node"), "room": F.lit(2**62), "block": block, "other_block": block})
 
 
-def _across_blocks(members: DataFrame, components: DataFrame, rule: Similarity) -> DataFrame:
-    """Tiles that pair the nodes outside a large bucket's main component with all nodes of the bucket."""
+def _undecided(members: DataFrame, components: DataFrame, rule: Similarity) -> DataFrame:
+    """Each ``node``, with its ``component``, that is in a bucket of several blocks and several components."""
     large = members.where(F.col("size") > rule.block_nodes).join(components, "node", "left")
-    large = saved(large.withColumn("component", F.coalesce("component", "node")))
-    shares = large.groupBy("bucket", "size", "component").count()
-    mains = shares.groupBy("bucket", "size").agg(F.max(F.struct("count", "component")).alias("main"))
-    unsettled = lookup(large, saved(mains.where(F.col("main.count") < F.col("size")).drop("size")), ["bucket"])
+    large = saved(large.select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    buckets = large.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
+    return lookup(large, buckets.where("is_mixed"), ["bucket"]).select("node", "component").distinct()
+
+
+def _rare_shingle_holders(nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """Each node in the ``bucket`` of every shingle that may be the rarest that it shares with a linked node.
+
+    Two such nodes share nothing before that shingle, so what follows it in one limits the size of the other, to
+    ``room`` (Xiao, Wang, Lin and Yu, 2008). The smaller of the two must thus have room for its own size.
+    """
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        hashes, sizes = hyperminhash.shingle_sets(texts, rule.shingle_words)
+        return list_column(hashes.view(np.int64), sizes)
+
+    size, (above, below) = F.col("n_shingles"), rule.exact.as_integer_ratio()
+    bucket = F.explode(map_texts(F.col("text"), shingles, "array<long>")).alias("bucket")
+    held = with_totals(saved(nodes.select("node", "component", size, bucket)), "bucket", frequency=F.count("*"))
+    prefixes = rarest_first(held, "node", F.floor(size * (below - above) / below) + 1, "bucket")
+    room = F.floor((size - F.col("place") + 1) * (above + below) / above) - size
+    holders = saved(prefixes.where(F.col("frequency") > 1).withColumn("room", room).drop("frequency", "place"))
+    buckets = holders.groupBy("bucket").agg(F.min(F.when(size <= F.col("room"), size)).alias("smallest")).dropna()
+    return lookup(holders, buckets, ["bucket"]).where(F.col("room") >= F.col("smallest")).drop("smallest")
+
+
+def _across_components(holders: DataFrame, rule: Similarity) -> DataFrame:
+    """Tiles that pair the holders outside a bucket's main class, a component or its followers, with all its holders."""
+    is_follower = F.col("room") < F.col("n_shingles")
+    classes = F.explode(F.array_compact(F.array("component", F.when(is_follower, _FOLLOWERS)))).alias("class")
+    shares = holders.select("bucket", classes).groupBy("bucket", "class").count()
+    size = F.sum(F.when(F.col("class") != _FOLLOWERS, F.col("count"))).alias("size")
+    mains = shares.groupBy("bucket").agg(size, F.max(F.struct("count", "class")).alias("main"))
+    unsettled = lookup(holders, saved(mains.where(F.col("main.count") < F.col("size"))), ["bucket"])
     loose_blocks = F.ceil((F.col("size") - F.col("main.count")) / rule.tile_nodes)
     main_blocks = F.ceil(F.col("main.count") / rule.tile_nodes)
-    is_loose, draw = F.col("component") != F.col("main.component"), F.xxhash64("node")
+    main, draw = F.col("main.class"), F.xxhash64("node")
+    is_loose = F.when(main == _FOLLOWERS, ~is_follower).otherwise(F.col("component") != main)
     block = F.when(is_loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, main_blocks))
     others = F.sequence(F.lit(0), F.when(is_loose, loose_blocks + main_blocks).otherwise(loose_blocks) - 1)
-    return unsettled.withColumn("block", block).withColumn("other_block", F.explode(others))
+    return unsettled.withColumns({"band": F.lit(_ANY_BAND), "block": block}).withColumn("other_block", F.explode(others))
 
 
 def _likely_pairs(tiles: pa.RecordBatch, rule: Similarity) -> Iterator[np.ndarray]:
     """Pairs of rows that the sketches cannot rule out. A pair counts only in the first band that it shares."""
-    tile, side, band, component, sizes = (
-        tiles[name].to_numpy() for name in ("tile", "side", "band", "component", "n_shingles")
+    tile, side, band, component, sizes, room = (
+        tiles[name].to_numpy() for name in ("tile", "side", "band", "component", "n_shingles", "room")
     )
     registers = flat_bytes(tiles["registers"])[0].view(np.uint16).reshape(len(tile), -1)
     width, n_bands = rule.band_width, hyperminhash.BUCKETS // rule.band_width
@@ -128,7 +168,9 @@ def _likely_pairs(tiles: pa.RecordBatch, rule: Similarity) -> Iterator[np.ndarra
         a, b = pairs = np.stack([rows.start + owners(counts[rows]), ranges(first[rows], counts[rows])])
         possible = rule.reached(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
         a, b = pairs = pairs[:, possible & (component[a] != component[b])]
-        a, b = pairs = pairs[:, (band_keys[a] == band_keys[b]).argmax(axis=1) == band[a]]
+        a, b = pairs = pairs[:, (sizes[a] <= room[b]) & (sizes[b] <= room[a])]
+        agree = band_keys[a] == band_keys[b]
+        a, b = pairs = pairs[:, np.where(band[a] == _ANY_BAND, agree.any(axis=1), agree.argmax(axis=1) == band[a])]
         estimate, buckets = hyperminhash.estimate_jaccard(registers[a], registers[b], sizes[a], sizes[b])
         allowance = _DEVIATIONS * np.sqrt(rule.threshold * (1 - rule.threshold) / buckets) + 1 / buckets
         yield pairs[:, estimate >= rule.threshold - allowance]
@@ -138,15 +180,18 @@ def _as_requests(tiles: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
     """Pairs of rows, bundled into requests that name each of their nodes once and whose sets fit in a task."""
     nodes, row, local = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
     a, b = np.sort(local[pairs], axis=0)
+    distinct = np.unique(a * len(nodes) + b, return_index=True)[1]
+    a, b, tile = a[distinct], b[distinct], tiles["tile"].to_numpy()[pairs[0, distinct]]
     sizes = tiles["n_shingles"].to_numpy()[row] * (np.bincount(np.concatenate([a, b]), minlength=len(nodes)) > 0)
     part = offsets_of(sizes)[:-1] // (_SHINGLES_PER_REQUEST // 2)
     request = (part[a] * (part[-1] + 1) + part[b]) * len(nodes)
     order = stable_order(request + a)
     asking, named = (request + a)[order], np.union1d(request + a, request + b)
     partner_counts = np.searchsorted(asking, named, "right") - np.searchsorted(asking, named)
-    # No pair is requested twice, so a request's first pair identifies it.
+    # A tile has no pair twice, so a request's first pair and its tile identify it.
     opening = order[np.searchsorted(asking, named - named % len(nodes))]
     identity = scramble(scramble(nodes[a[opening]].view(np.uint64)) + nodes[b[opening]].view(np.uint64))
+    identity += tile[opening].view(np.uint64)
     node, partners = nodes[named % len(nodes)], list_column(nodes[b[order]], partner_counts)
     return pa.record_batch({"request": identity.view(np.int64), "node": node, "partners": partners})
 
@@ -191,7 +236,7 @@ def _links(tiled: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFra
 
     tile = F.xxhash64("bucket", F.least("block", "other_block"), F.greatest("block", "other_block"))
     side = F.signum(F.col("block") - F.col("other_block")).cast("int")
-    placed = tiled.select(tile.alias("tile"), side.alias("side"), "band", "component", "node")
+    placed = tiled.select(tile.alias("tile"), side.alias("side"), "band", "room", "component", "node")
     sketched = placed.join(candidates.select("node", "n_shingles", "registers"), "node")
     requests = grouped_by(sketched, "tile", "side").mapInArrow(screen, "request long, node long, partners array<long>")
     with_texts = saved(requests).join(candidates.select("node", "text"), "node")
@@ -210,7 +255,8 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFram
     components = saved(connected_components(links))
     if members.where(F.col("size") > rule.block_nodes).isEmpty():
         return components
-    further = _links(_across_blocks(members, components, rule), candidates, rule)
+    holders = saved(_rare_shingle_holders(candidates.join(saved(_undecided(members, components, rule)), "node"), rule))
+    further = _links(_across_components(holders, rule), candidates, rule)
     return components if further.isEmpty() else saved(connected_components(further.union(components)))
 
 
@@ -246,9 +292,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Rows without words all stay, unless they repeat both the id and the text of another.
     """
-    kept = _grouped(docs, rule).where("kept")
-    alone = F.when(F.isnull("component"), F.col("key")).alias("alone")
-    key, row = unused_name(docs, "key"), unused_name(docs, "row")
-    chosen = saved(kept.groupBy("component", alone).agg(F.min("key").alias(key)).select(key))
-    rows = docs.select(row_key().alias(key), F.struct("*").alias(row)).join(chosen, key, "left_semi")
-    return rows.dropDuplicates([key]).select(f"{row}.*")
+    grouped, key, row = saved(_grouped(docs, rule)), F.col("key"), F.struct("*").alias("row")
+    alone = F.when(F.isnull("component"), key).alias("alone")
+    chosen = grouped.where("kept").groupBy("component", alone).agg(F.min(key).alias("key"))
+    keys = grouped.groupBy(key).count().join(chosen.select(key, F.lit(True).alias("chosen")), "key", "left")
+    # Nearly all rows stay and occur once. Only the keys of the others meet the texts, often by a broadcast.
+    others = saved(keys.where(F.isnull("chosen") | (F.col("count") > 1)).drop("count"))
+    keyed, repeated = docs.select(row_key().alias("key"), row), others.where("chosen")
+    staying = lookup(keyed, others, ["key"], "left_anti")
+    if not repeated.isEmpty():
+        staying = staying.union(lookup(keyed, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
+    return staying.select("row.*")

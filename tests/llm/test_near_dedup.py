@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from kinmart.llm import hyperminhash
+from kinmart.llm import hyperminhash, near_dedup
 from kinmart.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from kinmart.llm.reports import near_duplicates
 from tests.llm import brute_force
@@ -63,6 +64,31 @@ def test_no_link_is_lost_in_buckets_of_many_blocks(spark, as_if_large):
     assert_same_rows(groups, brute_force.near_duplicate_groups(rows, "0.85"))
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.85"])
+def test_links_among_pages_of_one_template_agree_with_all_pairs(spark, threshold):
+    rows = [(n, f"{prose(0, 170)} {prose(n, 4 + n % 45)}") for n in range(1, 260)] + [(300, prose(0, 170))]
+    rows += [(400 + n, edited(rows[n][1], n, 1 + n % 4)) for n in range(35, 260, 9)]
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(float(threshold), block_nodes=2, tile_nodes=50))
+    assert_same_rows(groups, brute_force.near_duplicate_groups(rows, threshold))
+
+
+def test_the_pairs_checked_among_pages_of_one_template_grow_linearly(spark, monkeypatch):
+    checked, saved = [], near_dedup.saved
+
+    def counting(rows):
+        rows = saved(rows)
+        if "partners" in rows.columns:
+            checked[-1] += rows.agg(F.sum(F.size("partners"))).first()[0] or 0
+        return rows
+
+    monkeypatch.setattr(near_dedup, "saved", counting)
+    for pages in (2_000, 4_000):
+        checked.append(0)
+        docs = documents(spark, [(n, f"{prose(0, 170)} {prose(n, 30)}") for n in range(1, pages + 1)])
+        assert near_duplicate_groups(docs).where("kept").count() == pages
+    assert checked[1] < 2.4 * checked[0]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(2, text), (1, edited(text, 1, 1)), (1, edited(text, 2, 1)), (3, "other"), (3, "other"), (4, None), (5, "")]
