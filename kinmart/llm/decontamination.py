@@ -1,8 +1,11 @@
 """Finding benchmark text in training documents, with suffix arrays over the training side.
 
-Each task cuts its documents into shards, builds a suffix array over the words of each, and binary-searches every
-suffix of every benchmark item in it. The corpus is never shuffled. The benchmark is broadcast in blocks of bounded
-size, and one that needs several blocks takes a pass over the corpus for each.
+Each task cuts its documents into shards, builds a suffix array over the words of each, and binary-searches the suffixes
+of the benchmark items in it. To find windows, suffixes that start with the same window are searched once, and those
+with a pair of words that the shard lacks not at all. Which items hold a window is a table of its own.
+
+The benchmark is broadcast in blocks of bounded size. With one block the corpus is never shuffled. Several take a pass
+over the corpus each, and only what they find is saved.
 
 A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
 """
@@ -18,78 +21,112 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinmart.llm.arrays import merge_spans, offsets_of, owners, ranges
+from kinmart.llm.arrays import merge_spans, offsets_of, owners, ranges, scramble
 from kinmart.llm.batches import chunks, list_column, map_texts, struct_column
 from kinmart.llm.frames import saved, unused_name
 from kinmart.llm.word_suffixes import SuffixArray
-from kinmart.llm.words import NOT_ALPHANUMERIC, split_words
+from kinmart.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from kinmart.operators.rows import union_all
+from kinmart.operators.skew import lookup, salted_join
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 _SHARD_BYTES = 4 << 20
-_FOUND = "n_words long, matches array<struct<start: long, end: long, item_id: string>>"
+_PAIR_BITS = 24
+_FOUND = "n_words long, matches array<struct<start: long, end: long>>, windows array<long>"
 _LONGEST = "item_id string, item_start long, n_words long, doc_id long, doc_start long"
 
 
+def _windows(words: Words, window: int) -> tuple[np.ndarray, ...]:
+    """The item of every window, the number of its first word among all, its width and its 64-bit hash."""
+    counts = np.maximum(words.per_text - window + 1, words.per_text > 0)
+    item, first = owners(counts), ranges(offsets_of(words.per_text)[:-1], counts)
+    width, word_hashes = np.minimum(words.per_text[item], window), words.hashes()
+    hashes = width.astype(np.uint64)
+    for shift in range(width.max(initial=0)):
+        hashes = np.where(shift < width, scramble(hashes + word_hashes.take(first + shift, mode="clip")), hashes)
+    return item, first, width, hashes.view(np.int64)
+
+
 @dataclass(frozen=True)
 class _Items:
-    """A block of the benchmark as numbered words. The last four arrays have an entry for each suffix."""
+    """A block of the benchmark as numbered words, with a terminator after each item.
+
+    The last four arrays have an entry for each distinct window. Windows held by the very same items have equal ``kin``.
+    """
 
     ids: pa.Array
+    sizes: np.ndarray
     vocabulary: pa.Array
     words: np.ndarray
     start: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
-    length: np.ndarray
+    width: np.ndarray
+    hashes: np.ndarray
+    kin: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.Table) -> "_Items":
+    def of(cls, block: pa.Table, window: int) -> "_Items":
         words = split_words(block["text"].combine_chunks(), NOT_ALPHANUMERIC)
         numbers, vocabulary = words.numbered()
-        item, offset = owners(words.per_text), ranges(0, words.per_text)
-        terminated = np.insert(numbers, offsets_of(words.per_text)[1:], len(vocabulary))
-        start, length = np.arange(len(item)) + item, words.per_text[item] - offset
-        return cls(block["item_id"].combine_chunks(), vocabulary, terminated, start, item, offset, length)
+        terminated = np.insert(numbers, offsets_of(words.per_text)[1:], len(vocabulary)).astype(np.int32)
+        item, first, width, hashes = _windows(words, window)
+        hashes, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
+        holders = np.zeros(len(hashes), np.uint64)
+        np.add.at(holders, which, scramble(item.view(np.uint64) + 1))
+        kin = np.unique(holders, return_inverse=True)[1].astype(np.int32)
+        start, width = (values[earliest].astype(np.int32) for values in (first + item, width))
+        return cls(block["item_id"].combine_chunks(), words.per_text, vocabulary, terminated, start, width, hashes, kin)
+
+
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    pairs = (symbols[:-1].astype(np.int64) << 32) + symbols[1:]
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> (64 - _PAIR_BITS)).view(np.int64)
 
 
 class _Shard:
-    """Some documents' suffix array, and the longest match in it of every suffix of the items."""
+    """Some documents' suffix array, sorted to ``depth`` words, and the items' words in the same numbering."""
 
-    def __init__(self, texts: pa.Array, items: _Items):
+    def __init__(self, texts: pa.Array, items: _Items, depth: int):
         words = split_words(texts, NOT_ALPHANUMERIC)
         numbers, vocabulary = words.numbered()
         self.items, self.n_words, self.offsets = items, words.per_text, offsets_of(words.per_text + 1)
         # Each document ends in a symbol of its own, so that no match runs on into the next.
         text = np.insert(numbers, offsets_of(words.per_text)[1:], len(vocabulary) + np.arange(len(texts)))
-        self.suffixes = SuffixArray(text, int(items.length.max(initial=0)))
+        self.suffixes = SuffixArray(text, depth)
         renumbered = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()
         self.patterns = np.append(renumbered, -1)[items.words]
-        self.longest, self.position = self.suffixes.longest_matches(self.patterns, items.start, items.length)
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document of each position, and the number of the word within it."""
         document = np.searchsorted(self.offsets, positions, "right") - 1
         return document, positions - self.offsets[document]
 
-    def matches(self, window: int) -> pa.Array:
-        """For each document, the maximal runs of words that the windows of one item cover."""
-        items, stride = self.items, len(self.suffixes.text)
-        needed = np.minimum(window, items.offset + items.length)
-        found = np.flatnonzero(self.longest >= needed)
-        low, high = self.suffixes.occurrences(self.patterns, items.start[found], needed[found])
-        item, low, count, width = np.unique(np.stack([items.item[found], low, high - low, needed[found]]), axis=1)
-        starts = np.repeat(item, count) * stride + self.suffixes.order[ranges(low, count)]
-        starts, ends = merge_spans(starts, starts + np.repeat(width, count))
-        in_order = np.argsort(starts % stride)
-        starts, lengths = starts[in_order], (ends - starts)[in_order]
-        document, word = self.locate(starts % stride)
-        spans = struct_column(start=word, end=word + lengths, item_id=items.ids.take(starts // stride))
-        return list_column(spans, np.bincount(document, minlength=len(self.n_words)))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    def findings(self) -> pa.Array:
+        """For each document: the maximal runs of words that windows cover, and one window that it has of each kin."""
+        items, n_documents = self.items, len(self.n_words)
+        sought = self._possible_windows()
+        longest, _ = self.suffixes.longest_matches(self.patterns, items.start[sought], items.width[sought])
+        found = sought[longest == items.width[sought]]
+        low, high = self.suffixes.occurrences(self.patterns, items.start[found], items.width[found])
+        window, positions = np.repeat(found, high - low), self.suffixes.order[ranges(low, high - low)]
+        starts, ends = merge_spans(positions, positions + items.width[window])
+        (document, word), (holder, _) = self.locate(starts), self.locate(positions)
+        spans = struct_column(start=word, end=word + ends - starts)
+        telling = np.unique(holder * len(items.kin) + items.kin[window], return_index=True)[1]
+        return struct_column(
+            n_words=self.n_words,
+            matches=list_column(spans, np.bincount(document, minlength=n_documents)),
+            windows=list_column(items.hashes[window[telling]], np.bincount(holder[telling], minlength=n_documents)),
+        )
+
+    def _possible_windows(self) -> np.ndarray:
+        is_held, start = np.zeros(1 << _PAIR_BITS, bool), self.items.start
+        is_held[_pair_slots(self.suffixes.text)] = True
+        lacking_before = offsets_of(~is_held[_pair_slots(self.patterns)])
+        return np.flatnonzero(lacking_before[start + self.items.width - 1] == lacking_before[start])
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int, window: int = WINDOW_WORDS) -> Iterator[Broadcast]:
     """The distinct items in blocks whose size is counted to be within ``block_bytes``, but for a lone larger item."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     pending = [(items, 0)]
@@ -99,16 +136,18 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         count, size = block.agg(F.count("*"), F.sum(weight)).first()
         if count <= 1 or size <= block_bytes:
             # Only the fields, since a broadcast does not carry its class along as a task does.
-            yield items.sparkSession.sparkContext.broadcast(vars(_Items.of(block.toArrow())))
+            yield items.sparkSession.sparkContext.broadcast(vars(_Items.of(block.toArrow(), window)))
         else:
             parts = size // block_bytes + 1
             part = F.pmod(F.xxhash64(F.lit(depth), "item_id", "text", F.isnull("text")), F.lit(parts))
             pending += [(block.where(part == number), depth + 1) for number in range(parts)]
 
 
-def _search(items: Broadcast, window: int, texts: pa.Array) -> pa.Array:
-    shard = _Shard(texts, _Items(**items.value))
-    return struct_column(n_words=shard.n_words, matches=shard.matches(window))
+def _searched(block: Broadcast, window: int) -> Column:
+    def search(texts: pa.Array) -> pa.Array:
+        return _Shard(texts, _Items(**block.value), window).findings()
+
+    return map_texts(F.col("text"), search, _FOUND, _SHARD_BYTES)
 
 
 def _covered(matches: Column) -> Column:
@@ -132,32 +171,65 @@ def with_contamination(
     place of any of the same name:
 
     - ``n_words``, which is 0 for a null text;
-    - ``matches``: each maximal run of words ``[start, end)`` covered by windows of one ``item_id``, in order;
+    - ``matches``: runs of words ``[start, end)`` that windows cover, in order;
     - ``n_hit``, the words in any match, and ``contaminated``, whether there are any;
-    - ``item_ids``: the distinct ids of the matches, sorted as strings.
+    - ``windows``: hashes of enough of the occurring windows for :func:`with_items` to name all their items.
 
     Every row is judged by itself, so repeated rows and null ids make no difference. An item without words matches
-    nothing. One with a null id hits words like any other, but is not listed in ``item_ids``. A text is searched
-    whole, however long. Without items every row is clean, and without documents there are no rows.
+    nothing. A text is searched whole, however long. Without items every row is clean, and without documents there are
+    no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    name = unused_name(docs, "found")
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = map_texts(F.col("text"), partial(_search, items, window), _FOUND, _SHARD_BYTES)
-        if number:
-            docs = saved(docs)
-            found = F.col(name).withField("matches", F.concat(F.col(name)["matches"], found["matches"]))
-        docs = docs.withColumn(name, found)
-    matches = F.sort_array(F.col(name)["matches"])
+    found, earlier, key = (unused_name(docs, name) for name in ("found", "earlier", "key"))
+    digest, kinds = F.unhex(F.md5("text")), ("matches", "windows")
+    blocks, passes = _blocks(benchmark, block_bytes, window), []
+    block = next(blocks)
+    for following in blocks:
+        searched = docs.select(digest.alias(key), _searched(block, window).alias(found)).select(key, f"{found}.*")
+        passes.append(saved(searched.where(F.size("matches") > 0)))
+        block.destroy()
+        block = following
+    lists = {kind: F.col(found)[kind] for kind in kinds}
+    if passes:
+        gathered = F.struct(*(F.flatten(F.collect_set(kind)).alias(kind) for kind in kinds)).alias(earlier)
+        docs = lookup(docs.withColumn(key, digest), saved(union_all(passes).groupBy(key).agg(gathered)), [key], "left")
+        lists = {kind: F.coalesce(F.concat(own, F.col(earlier)[kind]), own) for kind, own in lists.items()}
+    matches = F.sort_array(lists["matches"])
     report = {
-        "n_words": F.col(name)["n_words"],
+        "n_words": F.col(found)["n_words"],
         "matches": matches,
         "n_hit": _covered(matches),
-        "item_ids": F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
-        "contaminated": F.size(F.col(name)["matches"]) > 0,
+        "windows": F.sort_array(lists["windows"]),
+        "contaminated": F.size(lists["matches"]) > 0,
     }
-    return docs.withColumns(report).drop(name)
+    return docs.withColumn(found, _searched(block, window)).withColumns(report).drop(found, earlier, key)
+
+
+def with_items(found: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, **summaries: Column) -> DataFrame:
+    """Add ``item_ids`` to rows of :func:`with_contamination`: the items with occurring windows, sorted as strings.
+
+    An item with a null id hits words like any other, but is not listed. Where thousands of items share a prompt, so
+    long a list is too much for every row: ``summaries`` of ``item_ids`` are then added instead, and computed once for
+    each distinct ``windows``. ``found`` is saved first, so leave its text out.
+    """
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in chunks(batches, "text"):
+            item, _, _, hashes = _windows(split_words(items["text"], NOT_ALPHANUMERIC), window)
+            yield pa.record_batch({"window": hashes, "item_id": items["item_id"].take(item)})
+
+    found, items = saved(found), benchmark.select(F.col("item_id").cast("string"), "text")
+    key, digest = unused_name(found, "key"), F.unhex(F.md5(F.col("windows").cast("string")))
+    cases = found.select("windows").distinct()
+    cases = saved(cases.withColumn(key, digest).select(key, F.explode_outer("windows").alias("window")))
+    holders = items.mapInArrow(held, "window long, item_id string")
+    occurring = saved(holders.join(cases.select("window").distinct(), "window", "left_semi"))
+    listed = salted_join(cases, occurring, ["window"], "left").groupBy(key)
+    listed = listed.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    described = listed.select(key, *(value.alias(name) for name, value in summaries.items())) if summaries else listed
+    keyed = found.drop(*described.columns).withColumn(key, digest)
+    return lookup(keyed, saved(described), [key]).drop(key)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -168,15 +240,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def _longest_in_task(block: Broadcast, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     items = _Items(**block.value)
-    longest, doc_id, doc_start = np.zeros((3, len(items.start)), np.int64)
-    anonymous = np.zeros(len(items.start), bool)
+    item, offset = owners(items.sizes), ranges(0, items.sizes)
+    starts, lengths = np.arange(len(item)) + item, items.sizes[item] - offset
+    longest, doc_id, doc_start = np.zeros((3, len(item)), np.int64)
+    anonymous = np.zeros(len(item), bool)
     for docs in chunks(batches, "text", _SHARD_BYTES):
-        shard = _Shard(docs["text"], items)
-        better = np.flatnonzero(shard.longest > longest)
-        document, doc_start[better] = shard.locate(shard.position[better])
+        shard = _Shard(docs["text"], items, lengths.max(initial=0))
+        matched, position = shard.suffixes.longest_matches(shard.patterns, starts, lengths)
+        better = np.flatnonzero(matched > longest)
+        document, doc_start[better] = shard.locate(position[better])
         ids = docs["doc_id"].take(document)
-        longest[better], doc_id[better], anonymous[better] = shard.longest[better], ids.fill_null(0), ids.is_null()
-    columns = [items.ids.take(items.item), items.offset, longest, pa.array(doc_id, mask=anonymous), doc_start]
+        longest[better], doc_id[better], anonymous[better] = matched[better], ids.fill_null(0), ids.is_null()
+    columns = [items.ids.take(item), offset, longest, pa.array(doc_id, mask=anonymous), doc_start]
     names = ["item_id", "item_start", "n_words", "doc_id", "doc_start"]
     yield pa.record_batch(columns, names).filter(longest >= min_words)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.llm.curriculum import Schedule, mix_sources, weights_in_turn
-from kinmart.llm.decontamination import with_contamination
+from kinmart.llm.decontamination import with_contamination, with_items
 from kinmart.llm.importance import fit_importance, resample
 from kinmart.llm.language import train_language_model, with_language
 from kinmart.llm.line_dedup import deduplicate_lines
@@ -75,15 +75,15 @@ def near_duplicates(spark: SparkSession, source: str, threshold: float = 0.85) -
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each of the ``documents`` come from the ``benchmark``, and from which items."""
-    found = with_contamination(corpus_table(spark, source, "documents"), corpus_table(spark, source, "benchmark"))
-    return found.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
+    benchmark = corpus_table(spark, source, "benchmark")
+    found = with_contamination(corpus_table(spark, source, "documents"), benchmark)
+    attributed = with_items(
+        found.select("doc_id", "n_words", "n_hit", "contaminated", "windows"),
+        benchmark,
+        n_items=F.size("item_ids").cast("long"),
+        items_sha256=F.sha2(F.array_join("item_ids", ","), 256),
     )
+    return attributed.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:

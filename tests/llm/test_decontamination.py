@@ -4,9 +4,10 @@ import hashlib
 import pickle
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinmart.llm import decontamination
-from kinmart.llm.decontamination import drop_contaminated, longest_matches, with_contamination
+from kinmart.llm.decontamination import drop_contaminated, longest_matches, with_contamination, with_items
 from kinmart.llm.reports import benchmark_overlap
 from kinmart.operators.rows import literal_table
 from tests.llm import brute_force
@@ -30,7 +31,7 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 18_000])
 def test_odd_rows_agree_with_the_definition(spark, block_bytes):
     docs, items = with_clashes(documents(spark, DOCS), "n_hit", "item_id"), with_clashes(benchmark(spark, ITEMS))
-    found = with_contamination(docs, items, block_bytes=block_bytes)
+    found = with_items(with_contamination(docs, items, block_bytes=block_bytes), items)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force.contamination(DOCS, ITEMS))
 
 
@@ -40,6 +41,7 @@ def test_a_tiny_vocabulary_with_many_partial_matches(spark):
 
     docs, items = [(n, text(n, 5 * n)) for n in range(40)], [(n, text(100 + n, 3 + n)) for n in range(12)]
     found = with_contamination(documents(spark, docs), benchmark(spark, items), window=6)
+    found = with_items(found, benchmark(spark, items), window=6)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force.contamination(docs, items, 6))
 
     longest = rows_of(longest_matches(documents(spark, docs), benchmark(spark, items)))
@@ -57,6 +59,19 @@ def test_dropping_leaves_clean_rows_as_they_are_without_a_shuffle(spark):
     assert_same_rows(kept.select("doc_id", "n_words"), [(n, "extra") for n in (3, 4, 6, 7, 9, 9)])
 
 
+def test_a_prompt_shared_by_thousands_of_items_is_found_once_and_no_text_is_saved(spark, monkeypatch):
+    prompt, saved, columns = prose(-1, 20), decontamination.saved, set()
+    items = [(n, f"{prompt} {prose(n, 12)}") for n in range(5_000)]
+    docs = [(n, f"{prose(-2 - n, 9)} {prompt} {prose(n, n % 13)}") for n in range(30)] + [(99, "clean")]
+    monkeypatch.setattr(decontamination, "saved", lambda rows: columns.update(rows.columns) or saved(rows))
+    found = with_contamination(documents(spark, docs), benchmark(spark, items), block_bytes=400_000).drop("text")
+    assert found.where("size(matches) > 3 OR size(windows) > 8").isEmpty()
+    counted = with_items(found, benchmark(spark, items), n_items=F.size("item_ids"))
+    expected = [(*row[:3], len(row[3])) for row in brute_force.contamination(docs, items)]
+    assert_same_rows(counted.select("doc_id", "n_words", "n_hit", "n_items"), expected)
+    assert "text" not in columns
+
+
 def test_executors_can_load_the_benchmark_without_the_package(spark):
     (block,) = decontamination._blocks(benchmark(spark, ITEMS), 1 << 20)
     assert b"kinmart" not in pickle.dumps(block.value)
