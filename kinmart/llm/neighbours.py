@@ -1,15 +1,17 @@
-"""Approximate nearest neighbours by inner product, with forests of random-projection trees.
+"""Approximate nearest neighbours by inner product, with one forest of random-projection trees over all vectors.
 
-Vectors are dealt by id into shards of bounded size and queries into blocks, so no cluster of similar vectors can
-crowd a task. A task indexes one shard, searches it for one block, and reranks the vectors of the visited leaves
-exactly. Spark then keeps each query's best over all shards.
+The top of each tree is grown on a bounded sample, and Spark partitions every vector by its leaves there, the *parts*.
+A query pops parts from one priority queue for all trees, and is sent only to those. A task reranks a part exactly for
+the queries that come, and Spark keeps each query's best. Where the table is too large for the sample to cut it fine
+enough, the task grows the trees on below the part. A crowded part is tiled over tasks.
 
-How many leaves a query must visit depends on the data: few where vectors cluster, many where they don't. So each
-task measures its recall against brute force on a few queries, and visits as many leaves as those needed.
+How many trees and parts a query needs depends on the data: few where vectors cluster, most where they don't. So the
+true neighbours of a few queries are found first, and every query visits as many parts as those needed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -18,21 +20,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinmart.llm.arrays import changes, offsets_of, ranges, runs, stable_order
-from kinmart.llm.frames import saved
+from kinmart.llm.batches import list_column
+from kinmart.llm.frames import saved, uniform
 from kinmart.llm.projection_forest import Forest
+from kinmart.operators.rows import union_all
+from kinmart.operators.sampling import least_drawn
+from kinmart.operators.skew import lookup
 from kinmart.session import shuffle_partitions
 
+_MIN_PARTS = 8
+# A part is cut out by no fewer vectors of the sample than this.
+_MIN_SAMPLED = 4
+# A visit moves the query and its results, which costs about as much as moving this many vectors.
+_VECTORS_PER_VISIT = 4
+_QUERIES_AT_ONCE = 1 << 10
 _SCORES_AT_ONCE = 1 << 22
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``recall`` is what each shard must reach on ``probes`` queries. Lower the row counts for very wide vectors."""
+    """``recall`` is what the search must reach on ``probes`` queries. Lower the row counts for very wide vectors.
+
+    Up to ``trees`` are grown on at most ``sample_rows``, down to parts of ``part_rows``. Below a part of over four
+    times that, tasks grow ``local_trees`` down to ``leaf_size``. A task holds about ``shard_rows`` and ``block_rows``
+    queries at most.
+    """
 
     recall: float = 0.97
-    probes: int = 64
-    trees: int = 16
+    probes: int = 128
+    trees: int = 4
+    sample_rows: int = 65_536
+    part_rows: int = 1_024
+    local_trees: int = 16
     leaf_size: int = 128
     shard_rows: int = 16_384
     block_rows: int = 16_384
@@ -40,11 +61,25 @@ class IndexSettings:
 
 
 class _Shard:
-    """Vectors in ascending order of id, and their forest."""
+    """Vectors in ascending order of id."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: IndexSettings):
-        self.ids, self.vectors, self.k, self.extent = ids, vectors, k, np.abs(vectors).max(axis=0)
-        self.forest = Forest(vectors, settings.trees, settings.leaf_size, np.random.default_rng(settings.seed))
+        self.ids, self.vectors, self.k, self.settings = ids, vectors, k, settings
+        self.extent = np.abs(vectors).max(axis=0)
+
+    @cached_property
+    def forest(self) -> Forest:
+        """The trees below this shard."""
+        random = np.random.default_rng(self.settings.seed)
+        return Forest(self.vectors, self.settings.local_trees, self.settings.leaf_size, random)
+
+    def reranked(self, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[pa.Table]:
+        """Each query's best among all vectors."""
+        step = max(_SCORES_AT_ONCE // len(self.ids), 1)
+        for part in (slice(start, start + step) for start in range(0, len(queries), step)):
+            leading = self._leading(queries[part], queries[part] @ self.vectors.T, self.k + 1)
+            query, row, score = self._best(query_ids[part], queries[part], *leading)
+            yield pa.table([query_ids[part][query], self.ids[row], score], schema=_FOUND)
 
     def leaves_needed(self, query_ids: np.ndarray, queries: np.ndarray, recall: float) -> int:
         """How many leaves these queries have to visit to find that share of their true neighbours."""
@@ -124,6 +159,8 @@ def _search(rows: pa.Table, k: int, settings: IndexSettings) -> pa.Table:
         return _FOUND.empty_table()
     shard = _Shard(*_matrix(rows.filter(~is_query)), k, settings)
     ids, queries = _matrix(rows.filter(is_query))
+    if len(shard.ids) <= 4 * settings.part_rows or len(ids) <= settings.probes:
+        return pa.concat_tables(shard.reranked(ids, queries))
     probes = np.random.default_rng(settings.seed).permutation(len(ids))[: settings.probes]
     visits = shard.leaves_needed(ids[probes], queries[probes], settings.recall)
     return pa.concat_tables(shard.nearest(ids, queries, visits))
@@ -133,7 +170,99 @@ def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = vectors.where(F.isnotnull("id") & is_finite & F.exists("embedding", lambda value: value != 0))
-    return saved(usable.groupBy("id").agg(F.min("embedding").alias("vector")))
+    return usable.groupBy("id").agg(F.min("embedding").alias("vector")).withColumn("dimensions", F.size("vector"))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best. A vector that several trees offer has one rank."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
+def _sample(rows: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    return _matrix(least_drawn(rows, uniform(F.lit(seed), "id"), size).toArrow())
+
+
+def _visits_needed(
+    forest: Forest, vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings
+) -> dict[int, int]:
+    """For 1, 2, 4 and more trees, how many parts the probes must visit to find enough of their true neighbours."""
+    probe_ids, probes = _sample(queries, settings.probes, settings.seed + 1)
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _Shard(*_matrix(pa.table(batch)), k, settings).reranked(probe_ids, probes):
+                yield from found.to_batches()
+
+    truth = saved(_ranked(vectors.mapInArrow(search_all, _FOUND_COLUMNS), k))
+    # At most ``k`` rows for each probe.
+    truth = vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).withColumn("id", F.col("query_id"))
+    askers, neighbours = _matrix(truth.toArrow())
+    probe, homes, needed = np.searchsorted(probe_ids, askers), forest.place(neighbours, forest.trees), {}
+    for trees in {min(1 << power, forest.trees) for power in range(forest.trees.bit_length() + 1)}:
+        is_found = np.zeros(len(probe), bool)
+        for needed[trees], parts in enumerate(forest.search(probes, trees), 1):
+            is_found |= (homes == parts[probe, None]).any(axis=1)
+            if is_found.mean() >= settings.recall:
+                break
+    return needed
+
+
+def _itineraries(forest: Forest, queries: np.ndarray, trees: int, visits: int, sizes: np.ndarray, k: int) -> pa.Array:
+    """Each query's first ``visits`` parts, and more until those of one tree hold over ``k`` vectors."""
+    held, stops = np.zeros((len(queries), trees), np.int64), []
+    for parts in forest.search(queries, trees):
+        goes_on = (held.max(axis=1) <= k) | (len(stops) < visits)
+        if not goes_on.any():
+            break
+        held[np.arange(len(queries)), parts // forest.width] += sizes[parts]
+        stops.append(np.where(goes_on & (sizes[parts] > 0), parts, -1))
+    stops = np.stack(stops, axis=1, dtype=np.int64)
+    return list_column(stops[stops >= 0], (stops >= 0).sum(axis=1))
+
+
+def _with_parts(
+    vectors: DataFrame, queries: DataFrame, n_vectors: int, n_queries: int, k: int, settings: IndexSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries of one length, with the ``parts`` that each vector lies in and that each query visits."""
+    _, sample = _sample(vectors, settings.sample_rows, settings.seed)
+    part_share = min(settings.part_rows / n_vectors, 1 / _MIN_PARTS)
+    sampled_per_part = max(int(np.ceil(part_share * len(sample))), _MIN_SAMPLED)
+    forest = Forest(sample, settings.trees, sampled_per_part, np.random.default_rng(settings.seed))
+    choices = _visits_needed(forest, vectors, queries, k, settings).items()
+    trees, visits = min(choices, key=lambda choice: choice[0] * n_vectors + choice[1] * n_queries * _VECTORS_PER_VISIT)
+
+    def matrix(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+    @F.arrow_udf("array<long>")
+    def homes(lists: pa.Array) -> pa.Array:
+        return list_column(forest.place(matrix(lists), trees).ravel(), np.full(len(lists), trees))
+
+    placed = saved(vectors.withColumn("parts", homes("vector")))
+    # At most one row for each part.
+    counts = placed.select(F.explode("parts").alias("part")).groupBy("part").count().toArrow()
+    sizes = np.bincount(counts["part"], counts["count"], trees * forest.width).astype(np.int64)
+
+    @F.arrow_udf("array<long>")
+    def stops(lists: pa.Array) -> pa.Array:
+        groups = np.array_split(matrix(lists), len(lists) // _QUERIES_AT_ONCE + 1)
+        return pa.concat_arrays([_itineraries(forest, group, trees, visits, sizes, k) for group in groups])
+
+    return placed, saved(queries.withColumn("parts", stops("vector")))
+
+
+def _in_parts(vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
+    """A row for each ``part`` of each vector and, with ``is_query``, of each query. Each length has its own forest."""
+    sides = [rows.withColumn("is_query", F.lit(rows is queries)) for rows in (vectors, queries)]
+    both, dimensions = union_all(sides), F.col("dimensions")
+    counts = F.count_if(~F.col("is_query")).alias("n_vectors"), F.count_if("is_query").alias("n_queries")
+    # At most one row for each length. If a length has no more vectors than a query wants, there is nothing to choose.
+    lengths = both.groupBy(dimensions).agg(*counts).where(f"n_vectors > {k + 1} AND n_queries > 0").collect()
+    parted = [both.where(~dimensions.isin([row[0] for row in lengths])).withColumn("parts", F.lit([0]))]
+    for length, *sizes in lengths:
+        parted += _with_parts(*(rows.where(dimensions == length) for rows in sides), *sizes, k, settings)
+    return union_all(parted).withColumn("part", F.explode("parts")).drop("parts")
 
 
 def nearest_neighbours(
@@ -149,22 +278,21 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = vectors.count() // settings.shard_rows + 1, queries.count() // settings.block_rows + 1
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count))
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    indexed = vectors.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    asked = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
-    both = indexed.withColumn("is_query", F.lit(False)).union(asked.withColumn("is_query", F.lit(True)))
-    keys = ["shard", "block", "dimensions"]
-    tasks = both.withColumn("dimensions", F.size("vector")).repartition(shuffle_partitions(both.sparkSession), *keys)
-    found = tasks.groupBy(*keys).applyInArrow(
-        lambda rows: _search(rows, k, settings), "query_id long, vec_id long, score double"
+    # Of equal vectors, only those with the least ids can be anyone's neighbours.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    candidates = _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    both, is_query = _in_parts(saved(candidates), saved(_usable(queries)), k, settings), F.col("is_query")
+    grids = both.groupBy("dimensions", "part").agg(
+        F.ceil(F.count_if(~is_query) / settings.shard_rows).alias("shards"),
+        F.ceil(F.count_if(is_query) / settings.block_rows).alias("blocks"),
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def along(count: str, is_dealt: Column) -> Column:
+        one, each = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(is_dealt, one).otherwise(each))
+
+    sized = lookup(both, saved(grids.where("shards > 0 AND blocks > 0")), ["dimensions", "part"])
+    tiled = sized.withColumn("shard", along("shards", ~is_query)).withColumn("block", along("blocks", is_query))
+    keys = ["dimensions", "part", "shard", "block"]
+    tasks = tiled.drop("shards", "blocks").repartition(shuffle_partitions(both.sparkSession), *keys)
+    return _ranked(tasks.groupBy(*keys).applyInArrow(lambda rows: _search(rows, k, settings), _FOUND_COLUMNS), k)

@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors, searched for many queries in step."""
+"""A forest of random-projection trees, searched for many queries in step."""
 
 from collections.abc import Iterator
 
@@ -10,13 +10,6 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """With one more coordinate, so that the largest inner product is the least distance (Bachrach et al., 2014)."""
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))]).astype(np.float32)
-
-
 class Forest:
     """Balanced trees that halve each node across the line through two of its points, picked at random.
 
@@ -25,12 +18,19 @@ class Forest:
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator):
-        points = _on_sphere(vectors)
+        self.extent = np.abs(vectors).max()
+        self.radius = np.linalg.norm(vectors / self.extent, axis=1).max()
+        points = self._on_sphere(vectors)
         self.trees, self.width = trees, 1 << ((len(points) - 1) // leaf_size).bit_length()
         self.normals = np.zeros((trees, self.width, points.shape[1]), np.float32)
         self.cuts = np.zeros((trees, self.width), np.float32)
         self.leaves = np.vstack([self._grow(tree, points, random) for tree in range(trees)])
 
+    def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
+        """With one more coordinate, so that the largest inner product is the least distance (Bachrach et al., 2014)."""
+        scaled = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True), self.extent) / self.radius
+        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))]).astype(np.float32)
+
     def _grow(self, tree: int, points: np.ndarray, random: np.random.Generator) -> np.ndarray:
         members = np.resize(np.arange(len(points), dtype=np.int32), (1, len(points) + -len(points) % self.width))
         while (nodes := len(members)) < self.width:
@@ -44,17 +44,25 @@ class Forest:
             members = np.take_along_axis(members, order, axis=1).reshape(2 * nodes, half)
         return members
 
-    def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Again and again, each query's most promising leaf among those that it has not visited.
+    def place(self, vectors: np.ndarray, trees: int) -> np.ndarray:
+        """The leaf of each vector in each of the first ``trees``; they needn't be those that the forest grew on."""
+        points, nodes = self._on_sphere(vectors), np.ones((trees, len(vectors)), np.int64)
+        for tree, node in enumerate(nodes):
+            for _ in range(self.width.bit_length() - 1):
+                node += node + (np.einsum("ij,ij->i", self.normals[tree, node], points) > self.cuts[tree, node])
+        return nodes.T + (np.arange(trees) - 1) * self.width
+
+    def search(self, queries: np.ndarray, trees: int | None = None) -> Iterator[np.ndarray]:
+        """Again and again, each query's most promising unvisited leaf, of all trees or of the first ``trees``.
 
         A query has one priority queue for all trees. It pops the cheapest node and descends to a leaf, queueing each
         branch that it passes at the cost so far plus its squared distance from the cut.
         """
         points = np.pad(_directions(queries), ((0, 0), (0, 1))).astype(np.float32)
-        everyone, stride = np.arange(len(points)), 2 * self.width
-        queued = np.tile(np.arange(self.trees, dtype=np.int32) * stride + 1, (len(points), 1))
-        costs, used = np.zeros(queued.shape, np.float32), np.full(len(points), self.trees)
-        for _ in range(len(self.leaves)):
+        everyone, stride, trees = np.arange(len(points)), 2 * self.width, trees or self.trees
+        queued = np.tile(np.arange(trees, dtype=np.int32) * stride + 1, (len(points), 1))
+        costs, used = np.zeros(queued.shape, np.float32), np.full(len(points), trees)
+        for _ in range(trees * self.width):
             if used.max() + self.width.bit_length() > costs.shape[1]:
                 more = ((0, 0), (0, costs.shape[1] + self.width.bit_length()))
                 queued, costs = np.pad(queued, more), np.pad(costs, more, constant_values=np.inf)

@@ -3,8 +3,10 @@
 from itertools import islice
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from kinmart.llm import neighbours
 from kinmart.llm.neighbours import IndexSettings, nearest_neighbours
 from kinmart.llm.projection_forest import Forest
 from kinmart.llm.reports import embedding_neighbours
@@ -43,11 +45,18 @@ def test_the_queue_reaches_every_leaf_once():
     assert (np.sort(visited, axis=0).T == np.arange(len(forest.leaves))).all()
 
 
-def test_recall_over_shards_and_blocks_with_unequal_norms(spark):
+@pytest.mark.parametrize(
+    "settings",
+    [
+        IndexSettings(shard_rows=100, block_rows=20),
+        IndexSettings(probes=16, sample_rows=32, part_rows=16, leaf_size=16),
+    ],
+    ids=["tiled parts", "trees below parts"],
+)
+def test_recall_with_unequal_norms(spark, settings):
     random = np.random.default_rng(1)
     vectors = dict(enumerate((random.normal(size=(3_000, 16)) * random.uniform(0.2, 3, (3_000, 1))).tolist()))
     table = vectors_table(spark, vectors.items())
-    settings = IndexSettings(leaf_size=16, shard_rows=1_000, block_rows=40)
     found = rows_of(nearest_neighbours(table, table.where(F.col("vec_id") % 50 == 0), 10, settings))
     assert recall(found, vectors, list(range(0, 3_000, 50)), 10) >= 0.9
 
@@ -55,8 +64,31 @@ def test_recall_over_shards_and_blocks_with_unequal_norms(spark):
 def test_leaves_too_small_for_the_neighbours_asked_are_followed_by_more(spark):
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(45, 4)).tolist()))
     table = vectors_table(spark, vectors.items())
-    found = rows_of(nearest_neighbours(table, table, 44, IndexSettings(recall=0.05, trees=2, leaf_size=3)))
-    assert recall(found, vectors, list(vectors), 44) == 1
+    for k in (43, 44):
+        found = rows_of(nearest_neighbours(table, table, k, IndexSettings(recall=0.05, trees=2, leaf_size=3)))
+        assert recall(found, vectors, list(vectors), k) == 1
+
+
+def test_work_grows_in_proportion_where_vectors_cluster(spark, monkeypatch):
+    work, in_parts = [], neighbours._in_parts
+
+    def counting(*inputs):
+        both = in_parts(*inputs)
+        sizes = np.array(rows_of(both.groupBy("part").agg(F.count_if("is_query"), F.count_if(~F.col("is_query")))))
+        work.append([sizes[:, 1] @ sizes[:, 2], sizes[:, 1:].sum()])
+        return both
+
+    monkeypatch.setattr(neighbours, "_in_parts", counting)
+    for size in (16_000, 32_000):
+        random = np.random.default_rng(3)
+        vectors = np.repeat(random.normal(size=(size // 40, 32)), 40, axis=0) + random.normal(0, 0.15, (size, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = vectors_table(spark, enumerate(vectors.tolist()))
+        found = np.array(sorted(rows_of(nearest_neighbours(table, table.where("vec_id % 20 = 0")))))
+        least = np.sort(vectors[::20] @ vectors.T)[:, -20]
+        assert np.mean(found[:, 3].reshape(-1, 20) >= least[:, None] - 1e-9) >= 0.9
+    (pairs, rows), (more_pairs, more_rows) = work
+    assert more_pairs < 2.7 * pairs and more_rows < 2.3 * rows and more_pairs < 0.15 * size * size / 20
 
 
 def test_odd_rows(spark):
