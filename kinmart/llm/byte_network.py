@@ -11,16 +11,16 @@ from kinmart.llm.descent import minimise
 WINDOW = 128
 _WIDTHS = np.repeat([1, 2, 3, 4], 16)
 _REACH = int(_WIDTHS.max())
+WINDOW_BYTES = WINDOW + _REACH - 1
 _BATCH = 512
-_TRAINING_BATCH = 64
+TRAINING_BATCH = 64
 
 
 def cut_windows(data: np.ndarray, starts: np.ndarray, available: np.ndarray) -> np.ndarray:
     """A fixed-length row of bytes from each start, with zeros after the ``available`` ones."""
-    width = WINDOW + _REACH - 1
-    windows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
-    short = np.flatnonzero(available < width)
-    windows[short] *= np.arange(width) < available[short, None]
+    windows = sliding_window_view(np.concatenate([data, np.zeros(WINDOW_BYTES, np.uint8)]), WINDOW_BYTES)[starts]
+    short = np.flatnonzero(available < WINDOW_BYTES)
+    windows[short] *= np.arange(WINDOW_BYTES) < available[short, None]
     return windows
 
 
@@ -87,7 +87,7 @@ def train_network(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, st
         weights=random.normal(0, 0.1, (len(_WIDTHS), n_classes)).astype(np.float32),
         intercept=np.zeros(n_classes, np.float32),
     )
-    texts = random.integers(len(classes), size=steps * _TRAINING_BATCH)
+    texts = random.integers(len(classes), size=steps * TRAINING_BATCH)
     starts = offsets[texts] + random.integers(np.maximum(np.diff(offsets)[texts] - WINDOW, 0) + 1)
     limits = np.where(random.random(len(texts)) < 0.4, random.integers(4, WINDOW // 2, len(texts)), 2 * WINDOW)
     windows = cut_windows(data, starts, np.minimum(offsets[texts + 1] - starts, limits))

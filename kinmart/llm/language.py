@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from kinmart.llm.arrays import owners, ranges
 from kinmart.llm.batches import flat_bytes, map_texts, struct_column
-from kinmart.llm.byte_network import WINDOW, ByteNetwork, cut_windows, train_network
-from kinmart.llm.frames import uniform, unused_name
+from kinmart.llm.byte_network import TRAINING_BATCH, WINDOW, WINDOW_BYTES, ByteNetwork, cut_windows, train_network
+from kinmart.llm.frames import saved, uniform, unused_name
 from kinmart.operators.rows import literal_table
+from kinmart.operators.sampling import least_drawn
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 _LETTER = r"\pL"
-_EXCERPT_BYTES = 1024
 _WINDOWS_AT_ONCE = 16_384
 
 
@@ -66,8 +66,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``, ignoring rows where either is null or the text is empty.
 
-    The network is fitted on at most ``sample_rows`` distinct excerpts of 1 KiB, shared equally among the languages
-    so that rare ones are learned too. The sample depends on the texts alone, not on their order or partitioning.
+    The network is fitted on at most ``sample_rows`` distinct texts, shared equally among the languages so that rare
+    ones are learned too. Spark draws the windows for its ``steps`` from the whole of those texts. The sample depends on
+    the texts alone, not on their order or partitioning.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
     sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
@@ -75,17 +76,21 @@ def train_language_model(
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     shares = [(lang, sample_rows / len(sizes) / size) for lang, size in sizes]
     rows = rows.join(F.broadcast(literal_table(rows.sparkSession, "lang string, share double", shares)), "lang")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
-    drawn = rows.select(
-        (uniform("text") / F.col("share")).alias("draw"),
-        "lang",
-        F.substring("text", start + 1, _EXCERPT_BYTES).alias("excerpt"),
-    ).where((F.col("draw") < 1) & (F.length("excerpt") > 0))
-    sample = drawn.distinct().orderBy(*drawn.columns).limit(sample_rows).toArrow()
-    if not sample.num_rows:
+    drawn = rows.select((uniform("text") / F.col("share")).alias("draw"), "lang", "text")
+    drawn = saved(drawn.where((F.col("draw") < 1) & (F.length("text") > 0)).dropDuplicates(["draw", "lang"]))
+    texts = least_drawn(drawn, F.col("draw"), sample_rows)
+    if not (n_texts := texts.count()):
         return LanguageModel((), None)
+
+    def window(number: Column) -> Column:
+        start = F.pmod(F.xxhash64("draw", number), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
+        return F.substring("text", start.cast("int") + 1, WINDOW_BYTES)
+
+    windows = F.transform(F.sequence(F.lit(0), F.lit(steps * TRAINING_BATCH // n_texts)), window)
+    sample = texts.select("lang", F.explode(windows).alias("window")).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("window", "ascending")])
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    network = train_network(*flat_bytes(sample["excerpt"].combine_chunks()), classes, steps, seed)
+    network = train_network(*flat_bytes(sample["window"].combine_chunks()), classes, steps, seed)
     return LanguageModel(tuple(languages), network)
 
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from kinmart.llm.arrays import offsets_of, owners
 from kinmart.llm.batches import map_texts
 from kinmart.llm.descent import minimise
-from kinmart.llm.frames import saved
+from kinmart.llm.frames import saved, uniform
 from kinmart.llm.hyperminhash import shingle_sets
 from kinmart.llm.label_model import ABSTAIN, LabelModel, fit_label_model
 from kinmart.llm.voters import BUILT_IN_VOTERS, EVIDENCE, Panel, Voter, mine_terms, mined_voters
 from kinmart.operators.rows import keep_first
+from kinmart.operators.sampling import least_drawn
 
 # The precision of the Gaussian priors on the weights of the voters' features and of single terms.
 _VOTER_PENALTY, _TERM_PENALTY = 0.3, 3.0
@@ -87,15 +88,15 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array(np.append(hashes.view(np.int64), 0)[offsets_of(sizes)[:-1]], mask=sizes == 0)
 
 
-def _assemble_panel(labelled: DataFrame, voters: Sequence[Voter], max_terms: int, max_rows: int) -> Panel:
+def _assemble_panel(labelled: DataFrame, voters: Sequence[Voter], max_rows: int) -> Panel:
     """``voters`` and mined ones, calibrated. Near copies count once, or all of their words would stand out."""
     families = labelled.withColumn("family", map_texts(F.col("text"), _least_shingle, "long"))
     examples = saved(keep_first(families, ["family", "toxic"], [F.xxhash64("text")]))
-    log_odds = mine_terms(examples, max_terms)
+    log_odds = mine_terms(examples)
     voters = (*voters, *mined_voters(log_odds))
-    panel = Panel(voters, tuple(sorted(set(log_odds).union(*(voter.terms for voter in voters)))))
-    seen = examples.select("*", _evidence(panel)).select("family", "toxic", "evidence.n_words", "evidence.hits")
-    seen = seen.orderBy("family", "toxic").limit(max_rows).toArrow()
+    panel = Panel(voters, np.array(sorted(set(log_odds).union(*(voter.terms for voter in voters))), np.int32))
+    sample = least_drawn(examples, uniform("family", "toxic"), max_rows)
+    seen = sample.select("toxic", _evidence(panel)).select("toxic", "evidence.n_words", "evidence.hits").toArrow()
     n_words, toxic = seen["n_words"].to_numpy(), seen["toxic"].to_numpy() > 0
     hits = _matrix(seen["hits"].combine_chunks(), len(voters)).T
     return Panel(tuple(voter.calibrated(own, n_words, toxic) for voter, own in zip(voters, hits)), panel.vocabulary)
@@ -107,11 +108,10 @@ def train_toxicity_model(
     voters: Sequence[Voter] = BUILT_IN_VOTERS,
     labelled_rows: int = 50_000,
     classifier_rows: int = 20_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` and ``text`` of ``docs``, and from ``labels`` of ``doc_id`` and ``toxic``, 0 or 1.
 
-    At most ``labelled_rows`` labels are used, to mine at most ``max_terms`` terms. The label model covers every
+    At most ``labelled_rows`` labels are used, and every term mined from them counts. The label model covers every
     distinct text, and the classifier is fitted on at most ``classifier_rows`` of them. Labels with a null in either
     column are ignored, and an id labelled both ways is toxic. With no labels, ``voters`` alone supervise, at the
     thresholds they came with. The votes are fetched as counts of distinct patterns, so keep to a few dozen voters.
@@ -119,10 +119,10 @@ def train_toxicity_model(
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = saved(known.orderBy(F.xxhash64("doc_id")).limit(labelled_rows))
+    known = saved(least_drawn(saved(known), uniform("doc_id"), labelled_rows))
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     texts = texts.join(F.broadcast(known), "doc_id", "left").drop("doc_id")
-    panel = _assemble_panel(texts.dropna(), voters, max_terms, labelled_rows)
+    panel = _assemble_panel(texts.dropna(), voters, labelled_rows)
 
     seen = texts.select(F.xxhash64("text").alias("content"), "toxic", _evidence(panel)).groupBy("content", "evidence")
     seen = seen.agg(F.coalesce(F.max("toxic"), F.lit(ABSTAIN)).alias("known"))
@@ -134,7 +134,7 @@ def train_toxicity_model(
 
     patterns = seen.groupBy("votes", "known").count().toArrow()
     label_model = fit_label_model(votes_of(patterns), patterns["count"].to_numpy(), patterns["known"].to_numpy())
-    sample = seen.orderBy("content").limit(classifier_rows).toArrow()
+    sample = least_drawn(seen, uniform("content"), classifier_rows).toArrow().sort_by("content")
     features = _Features(sample["evidence"].combine_chunks(), panel)
     weights = _fit_classifier(features, label_model.posterior(votes_of(sample)), len(panel.vocabulary))
     return ToxicityModel(panel, label_model, weights)

@@ -10,32 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.llm.arrays import changes, owners
-from kinmart.llm.batches import chunks, list_column, struct_column
+from kinmart.llm.batches import chunks, flat_bytes, list_column, struct_column
 from kinmart.llm.frames import saved
 from kinmart.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE
-from kinmart.llm.words import NOT_ALPHANUMERIC, split_words
+from kinmart.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 # A term is a word, or a stem: so many opening letters and a star.
 STEM_LETTERS = (4, 6)
+# Terms of any length and number are hashed into this many features, which bounds a model. Stems get the odd ones.
+FEATURES = 1 << 25
 EVIDENCE = "n_words long, hits array<long>, terms array<int>, counts array<int>"
 # The log odds ratios from which a mined term joins the loose, the middling and the strict lexicon.
 _STRICTNESS = (3.0, 3.75, 4.5)
 _MIN_LOG_ODDS = 1.5
 _MIN_TOXIC_USES = 3
-_MAX_TERM_LETTERS = 64
+_NO_STEM = -1
 _RATES = np.append(0, np.geomspace(1e-4, 0.2, 40))
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes toxic on a text with ``min_hits`` of its ``terms`` or ``pattern``, making ``min_rate`` per word.
+    """Votes toxic on a text with ``min_hits`` of its hashed ``terms`` or ``pattern``, making ``min_rate`` per word.
 
     A ``broad`` voter is meant to cover all toxic language, and so votes clean on a text without hits. In every other
     case a voter abstains. Patterns are in RE2 syntax and see the text in lower case.
     """
 
     name: str
-    terms: frozenset[str] = frozenset()
+    terms: frozenset[int] = frozenset()
     pattern: str | None = None
     broad: bool = False
     min_hits: int = 1
@@ -56,16 +58,24 @@ class Voter:
         return replace(self, min_hits=least, min_rate=rate) if merit.max() else self
 
 
-def _lexicon(name: str, terms: str) -> Voter:
-    return Voter(name, frozenset(terms.split()))
+def hashed(terms: pa.Array) -> np.ndarray:
+    """The feature of each term."""
+    data, offsets = flat_bytes(terms)
+    hashes = Words(data, np.diff(offsets), np.array([len(terms)])).hashes()
+    return 2 * (hashes % (FEATURES // 2)).astype(np.int32) + (data[offsets[1:] - 1] == ord("*"))
+
+
+def lexicon(name: str, terms: str) -> Voter:
+    """A voter for lower-case terms with spaces between."""
+    return Voter(name, frozenset(hashed(pa.array(terms.split())).tolist()))
 
 
 # Common English abuse. Other languages and local habits are mined from labelled documents.
 BUILT_IN_VOTERS = (
-    _lexicon("insults", "idiot idiots moron morons imbecile cretin fool loser losers jerk clown dimwit halfwit freak"),
-    _lexicon("contempt", "stupid dumb idiotic moronic pathetic worthless brainless disgusting despicable vile ugly"),
-    _lexicon("dehumanising", "scum scumbag trash garbage filth vermin parasite parasites subhuman degenerate"),
-    _lexicon("profanity", "fuck* shit* bullshit asshole assholes bitch bitches bastard bastards dickhead wanker"),
+    lexicon("insults", "idiot idiots moron morons imbecile cretin fool loser losers jerk clown dimwit halfwit freak"),
+    lexicon("contempt", "stupid dumb idiotic moronic pathetic worthless brainless disgusting despicable vile ugly"),
+    lexicon("dehumanising", "scum scumbag trash garbage filth vermin parasite parasites subhuman degenerate"),
+    lexicon("profanity", "fuck* shit* bullshit asshole assholes bitch bitches bastard bastards dickhead wanker"),
     Voter("accusation", pattern=r"\byou(?:'re| are) (?:such |just |nothing but )(?:an? )?\w+|\byou (?:suck|stink)\b"),
     Voter("dismissal", pattern=r"\b(?:shut up|go to hell|drop dead|get lost|screw you|piss off|nobody likes you)\b"),
     Voter("threat", pattern=r"\b(?:(?:kill|hang) yourself|(?:i'll|i will|going to) (?:kill|hurt|destroy) you)\b"),
@@ -73,34 +83,38 @@ BUILT_IN_VOTERS = (
 )
 
 
-def _words(lowered: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The number of each word, the distinct words, and how many words each text has."""
+def _words(lowered: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each word, the features of each distinct word and of its stems, and each text's count of words."""
     words = split_words(pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pM\pN]", " "), NOT_ALPHANUMERIC)
     numbers, distinct = words.numbered()
-    return numbers, distinct.cast(pa.string()), words.per_text
+    distinct = distinct.cast(pa.string())
+    features, letters = [hashed(distinct)], pc.utf8_length(distinct).to_numpy()
+    for least in STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, least), "*", "")
+        features.append(np.where(letters >= least, hashed(stems), _NO_STEM))
+    return numbers, np.stack(features), words.per_text
 
 
 @dataclass(frozen=True)
 class Panel:
-    """Voters, and a ``vocabulary`` of terms to count that includes all of theirs."""
+    """Voters, and a ``vocabulary`` of hashed terms to count that includes all of theirs."""
 
     voters: tuple[Voter, ...]
-    vocabulary: tuple[str, ...]
+    vocabulary: np.ndarray
 
     def evidence(self, texts: pa.Array) -> pa.Array:
         """For each text: ``n_words``, the ``hits`` of each voter, and the ``counts`` of its vocabulary ``terms``."""
         lowered, size = pc.utf8_lower(texts.fill_null("")), len(self.vocabulary)
-        numbers, distinct, n_words = _words(lowered)
-        stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, n), "*", "") for n in STEM_LETTERS)
-        vocabulary = pa.array(self.vocabulary, pa.string())
-        terms = np.stack([pc.index_in(form, vocabulary).fill_null(size).to_numpy() for form in (distinct, *stems)])
+        numbers, features, n_words = _words(lowered)
+        terms = pc.index_in(features.ravel(), pa.array(self.vocabulary)).fill_null(size)
+        terms = terms.to_numpy().reshape(features.shape)
         listed = np.flatnonzero((terms < size).any(axis=0)[numbers])
         text, terms = owners(n_words)[listed], terms[:, numbers[listed]]
 
         def hits(voter: Voter) -> np.ndarray:
             if voter.pattern:
                 return pc.count_substring_regex(lowered, voter.pattern).to_numpy()
-            is_member = np.array([*(term in voter.terms for term in self.vocabulary), False])
+            is_member = np.append(np.isin(self.vocabulary, list(voter.terms), kind="sort"), False)
             return np.bincount(text[is_member[terms].any(axis=0)], minlength=len(texts))
 
         every_hit = np.stack([hits(voter) for voter in self.voters], axis=1, dtype=np.int64)
@@ -116,32 +130,31 @@ class Panel:
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in chunks(batches, "text", 8 << 20):
-        numbers, distinct, n_words = _words(pc.utf8_lower(docs["text"]))
+        numbers, features, n_words = _words(pc.utf8_lower(docs["text"]))
         pairs = np.sort(numbers * docs.num_rows + owners(n_words))
         word, text = np.divmod(pairs[changes(pairs)], docs.num_rows)
         is_toxic = docs["toxic"].to_numpy()[text] == POSITIVE
-        toxic, clean = (np.bincount(word[side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"word": distinct, "toxic": toxic, "clean": clean})
+        toxic, clean = (np.bincount(word[side], minlength=features.shape[1]) for side in (is_toxic, ~is_toxic))
+        for terms in features:
+            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean}).filter(terms != _NO_STEM)
 
 
-def mine_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words and stems most typical of the ``toxic`` among labelled texts, with their log odds ratios."""
-    uses = labelled.select("text", "toxic").mapInArrow(_word_uses, "word string, toxic long, clean long")
-    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LETTERS)
-    terms = uses.withColumn("term", F.explode(F.array("word", *stems))).where(F.length("term") <= _MAX_TERM_LETTERS)
-    terms = saved(terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+def mine_terms(labelled: DataFrame) -> dict[int, float]:
+    """All hashed words and stems that are typical of the ``toxic`` among labelled texts, with their log odds ratios."""
+    uses = labelled.select("text", "toxic").mapInArrow(_word_uses, "term int, toxic long, clean long")
+    terms = saved(uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic, clean = ((total or 0) + 1 for total in terms.agg(F.sum("toxic"), F.sum("clean")).first())
     log_odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (clean / toxic))
     typical = terms.where((F.col("toxic") >= _MIN_TOXIC_USES) & (log_odds >= _MIN_LOG_ODDS))
-    strongest = typical.select("term", log_odds.alias("odds")).orderBy(F.desc("odds"), "term")
-    return dict(strongest.limit(max_terms).collect())
+    # At most one row for each feature.
+    return dict(typical.select("term", log_odds).collect())
 
 
-def mined_voters(log_odds: dict[str, float]) -> list[Voter]:
+def mined_voters(log_odds: dict[int, float]) -> list[Voter]:
     """Nested lexicons of mined terms, each with and without its stems."""
     voters = []
     for least in _STRICTNESS:
         terms = frozenset(term for term, odds in log_odds.items() if odds >= least)
-        words = frozenset(term for term in terms if not term.endswith("*"))
+        words = frozenset(term for term in terms if term % 2 == 0)
         voters += [Voter(f"mined terms from {least}", terms, broad=True), Voter(f"mined words from {least}", words)]
     return [voter for voter in voters if voter.terms]

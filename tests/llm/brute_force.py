@@ -1,4 +1,4 @@
-"""The definitions of the exact operators in plain Python."""
+"""The definitions of the exact operators, and the classifiers' scores, in plain Python."""
 
 import hashlib
 import math
@@ -8,6 +8,11 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
+from kinmart.llm.voters import hashed
+
 
 def shingles(text: str | None) -> set[tuple]:
     words = (text or "").encode().lower().split()
@@ -153,3 +158,29 @@ def importance_sample(docs: list[tuple], targets: list[str | None]) -> list[tupl
     for rank, row in enumerate(eligible[: 25 * len(eligible) // 100], 1):
         row[4] = rank
     return list(map(tuple, rows))
+
+
+def language_shares(network, text: str) -> np.ndarray:
+    """The probability of each language: that of each window of 128 bytes, weighted by its letters."""
+    data, totals = text.encode(), 0
+    for start in range(0, len(data), 128):
+        window = data[start : start + 131].ljust(131, b"\0")
+        responses = [sum(network.filters[k, window[at + k]] for k in range(4)) for at in range(128)]
+        logits = np.maximum(np.max(responses, axis=0) + network.bias, 0) @ network.weights + network.intercept
+        odds = np.exp(logits.astype(float))
+        totals += odds / odds.sum() * sum(byte > 127 or chr(byte).isalpha() for byte in window)
+    return totals / totals.sum()
+
+
+def toxicity(model, text: str) -> float:
+    """The classifier's score, word by word."""
+    words, (intercept, voter_weights, term_weights) = re.findall(r"[^\W_]+", text.lower()), model.weights
+    forms = [hashed(pa.array([word, *(f"{word[:n]}*" for n in (4, 6) if len(word) >= n)])).tolist() for word in words]
+    hits = [
+        len(re.findall(voter.pattern, text.lower())) if voter.pattern else sum(bool(voter.terms & {*f}) for f in forms)
+        for voter in model.panel.voters
+    ]
+    uses, per_word = Counter(term for own in forms for term in own), 100 / max(len(words), 1)
+    amounts = [*hits, *(count * per_word for count in (*hits, *(uses[term] for term in model.panel.vocabulary)))]
+    logit = intercept[0] + sum(math.log1p(x) * weight for x, weight in zip(amounts, [*voter_weights, *term_weights]))
+    return 1 / (1 + math.exp(-logit))

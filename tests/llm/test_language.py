@@ -1,14 +1,19 @@
 """The byte convolutional network, and identifying languages with it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kinmart.llm import language
 from kinmart.llm.byte_network import cut_windows, train_network
 from kinmart.llm.language import keep_identified, train_language_model, with_language
-from kinmart.llm.reports import predicted_languages
+from kinmart.llm.reports import corpus_table, predicted_languages
 from kinmart.operators.rows import literal_table
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, stored, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, evaluate, rows_of
 
 ALPHABETS = {"aa": "aeioutns", "bb": "kzrwyéüa", "cc": "абвгдеёж"}
 
@@ -49,6 +54,32 @@ def test_odd_rows(spark, model):
     assert_same_rows(keep_identified(docs, model, ["cc"]).select("doc_id", "score"), [(4, "extra")] * 2)
 
 
+def test_scores_are_those_of_a_plain_forward_pass(spark, model):
+    texts = ["a", "12 жаба", prose(60, 70, "aeiokzrw"), f"{prose(61, 30, ALPHABETS['cc'])} {prose(62, 45, 'aeiou')}"]
+    for text, found in zip(texts, evaluate(spark, model.predict, texts)):
+        shares = brute_force.language_shares(model.network, text)
+        assert found == {"lang_pred": model.languages[shares.argmax()], "score": pytest.approx(shares.max(), abs=1e-4)}
+
+
+def test_ties_go_to_the_first_language(spark, model):
+    undecided = replace(model.network, weights=0 * model.network.weights, intercept=0 * model.network.intercept)
+    (found,) = evaluate(spark, replace(model, network=undecided).predict, ["жаба"])
+    assert found == {"lang_pred": "aa", "score": pytest.approx(1 / 3)}
+
+
+def test_training_windows_come_from_the_whole_of_a_text(spark, monkeypatch):
+    seen = set()
+    monkeypatch.setattr(language, "train_network", lambda data, *_: seen.update(data.tobytes().decode()))
+    train_language_model(labelled(spark, [("aa", "".join(letter * 20_000 for letter in "abcdefghij"))]), steps=10)
+    assert seen == set("abcdefghij")
+
+
+def test_held_out_labels_change_no_score(spark, tiny, tmp_path):
+    lang = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, "wrong").otherwise(F.col("lang"))
+    corpus_table(spark, tiny, "documents").withColumn("lang", lang).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(predicted_languages(spark, str(tmp_path)), rows_of(predicted_languages(spark, tiny)))
+
+
 def test_empty_tables(spark, model):
     untrained = train_language_model(labelled(spark, []))
     assert rows_of(with_language(documents(spark, [(1, "text")]), untrained)) == [(1, "text", "und", 0.0)]

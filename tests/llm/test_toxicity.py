@@ -1,15 +1,18 @@
 """The label model, and the toxicity classifier that it supervises. The abusive texts are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kinmart.llm.label_model import ABSTAIN, fit_label_model
-from kinmart.llm.reports import toxicity_scores
+from kinmart.llm.reports import corpus_table, toxicity_scores
 from kinmart.llm.toxicity import train_toxicity_model
+from kinmart.llm.voters import hashed, mine_terms
 from kinmart.operators.rows import literal_table
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, stored, with_clashes
-from tests.support import evaluate, rows_of
+from tests.support import assert_same_rows, evaluate, rows_of
 
 
 def labels_table(spark, rows):
@@ -42,6 +45,22 @@ def test_unknown_abuse_is_mined_from_labels_among_odd_rows(spark):
     toxic = [f"{prose(900, 50)} Blartish! ÜNFLEK", f"{prose(901, 30_000)} {'zorgle blartish ' * 500}"]
     scores = evaluate(spark, model.score, [*toxic, prose(902, 50), prose(0, 60), None, ""])
     assert [score >= 0.3 for score in scores] == [True, True, False, False, False, False] and scores[-1] == scores[-2]
+    texts = [toxic[0], rows[5][1], "Shut up, you FUCKING zorgler", "", prose(903, 200)]
+    assert evaluate(spark, model.score, texts) == pytest.approx([brute_force.toxicity(model, text) for text in texts])
+
+
+def test_no_mined_term_is_too_long_or_one_too_many(spark):
+    abuse = ["x" * 500, *(f"w{n}" for n in range(2_500))]
+    rows = [(" ".join(abuse), 1)] * 3 + [(prose(1, 100), 0)] * 100
+    mined = mine_terms(literal_table(spark, "text string, toxic int", rows))
+    assert set(hashed(pa.array(abuse)).tolist()) <= mined.keys()
+
+
+def test_held_out_labels_change_no_score(spark, medium, tmp_path):
+    toxic = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    corpus_table(spark, medium, "labels").withColumn("toxic", toxic).write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_table(spark, medium, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(toxicity_scores(spark, str(tmp_path)), rows_of(toxicity_scores(spark, medium)))
 
 
 def test_the_built_in_voters_suffice_without_labels(spark):
