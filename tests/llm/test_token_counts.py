@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from kinmart.llm.token_counts import document_token_counts
+from kinmart.llm.token_files import PATTERN, counts_by_document, read_ranks, write_token_files
+from tests.llm.support import documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 END = 0x0102
@@ -38,3 +41,34 @@ def test_half_a_token_and_an_oversized_end_id_are_refused(spark, tmp_path):
         document_token_counts(spark, str(tmp_path), END)
     with pytest.raises(ValueError, match="does not fit"):
         document_token_counts(spark, str(tmp_path), 70_000)
+
+
+def plain_tokenizer():
+    return tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+
+
+def counted(docs, folder):
+    return counts_by_document(write_token_files(docs, str(folder), read_ranks()), str(folder), read_ranks())
+
+
+def test_files_and_counts_are_the_tokenizers_for_odd_rows(spark, tiny, tmp_path):
+    spaces = [" " * 1_000, " " * 1_001, " " * 10_000, "\n" * 2_501, " \t\n\xa0\u3000" * 900, f"{' ' * 2_000}\x1c" * 2]
+    texts = [f"{before}{run}{after}" for run in spaces for before in ("", "a") for after in ("", "word", "'s", "?")]
+    texts += [None, "", "<|endoftext|>", prose(1, 100_000), *(text for (text,) in stored(tiny, "documents", "text"))]
+    rows, tokenizer = [*enumerate(texts), (0, texts[0]), (None, "no id")], plain_tokenizer()
+    found = rows_of(counted(with_clashes(documents(spark, rows), "file", "ordinal", "n_tokens"), tmp_path))
+    stored_ids = [
+        (doc_id, np.fromfile(tmp_path / file, "<u2", n_tokens, offset=2 * first_token).tolist())
+        for doc_id, n_tokens, file, _, first_token in found
+    ]
+    assert_same_rows(stored_ids, [(doc_id, tokenizer.encode_ordinary(text or "")) for doc_id, text in rows])
+
+
+def test_more_white_space_than_the_tokenizer_can_split(spark, tmp_path):
+    shorter = len(plain_tokenizer().encode_ordinary(f"a{' ' * 10_000}word"))
+    found = counted(documents(spark, [(1, f"a{' ' * 2_000_000}word")]), tmp_path)
+    assert shorter == 10_001 and rows_of(found.select("n_tokens")) == [(2_000_001,)]
+
+
+def test_no_documents(spark, tmp_path):
+    assert rows_of(counted(documents(spark, []), tmp_path)) == []
