@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.llm.decontamination import drop_contaminated
-from kinmart.llm.frames import saved
 from kinmart.llm.language import keep_identified, train_language_model
 from kinmart.llm.line_dedup import drop_copied_lines
 from kinmart.llm.near_dedup import drop_near_duplicates
 from kinmart.llm.pieces import PieceModel, with_pieces
 from kinmart.llm.reports import corpus_table
+from kinmart.sources import files, scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that earlier documents have, and the documents of which that leaves nothing."""
+    """Delete the blocks of lines that earlier documents have, and the documents that lose over four fifths."""
     shortened = drop_copied_lines(docs)
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
@@ -63,8 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder."""
+    """Apply all stages to the ``documents`` of a folder. A stage's working tables go once its result is written."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch.new_path(spark, name)
+        with scratch.short_lived(spark):
+            result = stage(spark, docs, sf_dir)
+            files.write_parquet(result, folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
