@@ -8,6 +8,9 @@ A node's figures are sums over its group, so they are known the moment that it i
 Depths share a shuffle for as long as no prefix is crowded, since a task then holds whole subtrees. At a crowded prefix,
 such as a system prompt that a third of all conversations have, Spark regroups the survivors, adding them up before the
 shuffle. That leaves it a single row, and the descent goes on.
+
+No row holds more than a *page* of turns. The path of a page starts with a *stem*, one more turn that stands for all
+earlier pages. The deepest pages are peeled first, and what is left of them passes its figures to the page above.
 """
 
 import hashlib
@@ -18,16 +21,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinmart.llm.arrays import offsets_of, owners, ranges, scramble, stable_order
 from kinmart.llm.batches import binary_column, chunks, flat_bytes, whole_groups
 from kinmart.llm.frames import saved, uniform, word_count
+from kinmart.operators.ordered import OrderedGroups, total_before
 from kinmart.operators.rows import union_all
 from kinmart.operators.skew import lookup
 
 GROUP_PATHS = 512
+PAGE_TURNS = 8_192
 # How often a prefix that is just crowded shows up in the sample that plans a step.
 _SIGHTINGS = 32
 # The ids of the conversations that end at a node are joined up in ranges of 2 to this power.
@@ -85,16 +90,28 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(finished)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+def _pages(turns: DataFrame, conversations: DataFrame | None, page_turns: int) -> DataFrame:
+    """The ``path`` of each ``page`` of each conversation. The last, which is never full, has the ``ending``."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
-    code = F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(word_count(text)), 8, "0"))
-    conv_id = F.col("conv_id").cast("long")
-    coded = turns.select(conv_id, F.struct("turn", code.alias("code")).alias("turn"))
-    listed = coded if conversations is None else union_all([coded, conversations.select(conv_id)])
-    path = F.unhex(F.array_join(F.sort_array(F.collect_list("turn"))["code"], ""))
-    paths = listed.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(path.alias("path"))
-    return paths.withColumns({"depth": _depth(), "ending": F.unhex(F.substring(F.sha2("path", 256), 1, 32))})
+    code = F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(word_count(text)), 8, "0")).alias("code")
+    conv_id, is_end = F.col("conv_id").cast("long"), F.lit(True).alias("is_end")
+    coded = saved(turns.select(conv_id, "turn", code))
+    ends = union_all(rows.select(conv_id, is_end) for rows in (coded, conversations) if rows is not None).distinct()
+    listed = union_all([coded, ends]).where(F.isnotnull("conv_id"))
+    in_order = OrderedGroups.of(listed, ["conv_id"], [F.asc(name) for name in ("is_end", "turn", "code")])
+    numbered = in_order.scan(before=total_before(F.lit(1))).rows()
+    pages = numbered.groupBy("conv_id", F.floor(F.col("before") / page_turns).alias("page")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("before", "code")))["code"], "").alias("codes"),
+        F.max("is_end").alias("is_last"),
+    )
+    earlier = Window.partitionBy("conv_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    page_digest = F.sha2(F.concat_ws(":", "page", "codes"), 256)
+    halves = (F.bit_xor(F.conv(F.substring(page_digest, at, 15), 16, 10).cast("long")).over(earlier) for at in (1, 16))
+    stem = F.rpad(F.concat_ws("", *(F.lpad(F.hex(half), 16, "0") for half in halves)), 2 * _TURN.itemsize, "0")
+    paths = pages.withColumn("path", F.unhex(F.concat(stem, "codes")))
+    ending = F.when(F.col("is_last"), F.unhex(F.substring(F.sha2("path", 256), 1, 32)))
+    return paths.select("conv_id", "page", "path", _depth().alias("depth"), ending.alias("ending"))
 
 
 def _depth() -> Column:
@@ -122,11 +139,11 @@ def _prefix_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _crowded_depth(pending: DataFrame, group_paths: int) -> int:
-    """The greatest depth at which a sample shows more than ``group_paths`` paths with one prefix, or else 0."""
+    """The greatest depth at which a sample shows more than ``group_paths`` paths with one prefix; at least 1."""
     fraction = min(1.0, _SIGHTINGS / group_paths)
     marks = pending.where(uniform("path") < fraction).select("path").mapInArrow(_prefix_marks, "depth long, mark long")
     crowded = marks.groupBy("depth", "mark").count().where(F.col("count") > group_paths * fraction)
-    return crowded.agg(F.max("depth")).first()[0] or 0
+    return crowded.agg(F.max("depth")).first()[0] or 1
 
 
 def _shared_with_previous(turns: np.ndarray, starts: np.ndarray, depths: np.ndarray) -> np.ndarray:
@@ -179,23 +196,10 @@ def _peeled_to(pending: DataFrame, floor: int) -> DataFrame:
     return deeper.repartition("subtree").sortWithinPartitions("subtree", "path").mapInArrow(peel, _PEELED)
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, group_paths: int = GROUP_PATHS) -> PrefixTrie:
-    """The trie of the conversations in rows of an integer ``conv_id``, ``turn``, ``role`` and ``text``.
-
-    ``conversations`` may list more ids; one without turns ends at the root. ``group_paths`` is about the most distinct
-    conversations that a task peels together, and changes no result.
-
-    Turns are in the order of ``turn``, null first. Every row is a turn, also a repeated one, and rows that tie go by
-    their hashes. A null role or text is empty, and a row with a null ``conv_id`` is in no conversation. Texts count
-    whole, however long, with words split at ASCII white space. The path of one conversation has to fit in a row.
-    Other columns are ignored. Without any conversation there is no node, not even the root.
-    """
-    if group_paths < 1:
-        raise ValueError("a group has at least one path")
-    paths = saved(_paths(turns, conversations))
-    ended = saved(_regrouped(paths.withColumns({name: F.lit(int(name == "n_convs")) for name in _SUMS})))
+def _peel_to_stems(ended: DataFrame, group_paths: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes of some distinct paths, and a row for each of their stems with what its children add up to."""
     pending, floor, nodes = ended, None, []
-    while floor != 0:
+    while floor != 1:
         floor = _crowded_depth(pending, group_paths)
         peeled, is_top = saved(_peeled_to(pending, floor)), F.col("depth") == floor + 1
         survivors = peeled.where(is_top).drop("ending").withColumns({"depth": _depth(), "n_children": F.lit(1)})
@@ -203,5 +207,37 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, group_
         names = parents.select("path", F.col("conv_id").alias("parent_conv_id"))
         nodes += [peeled.where(~is_top), lookup(peeled.where(is_top).drop("parent_conv_id"), names, ["path"])]
         pending = parents.unionByName(ended.where(F.col("depth") < floor))
-    root = pending.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "words": F.lit(0)})
-    return PrefixTrie(union_all([*nodes, root]).select(*_NUMBERS, "ending"), paths.select("conv_id", "ending"))
+    return union_all(nodes), parents
+
+
+def prefix_trie(
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    group_paths: int = GROUP_PATHS,
+    page_turns: int = PAGE_TURNS,
+) -> PrefixTrie:
+    """The trie of the conversations in rows of an integer ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    ``conversations`` may list more ids; one without turns ends at the root. ``group_paths`` is about the most distinct
+    conversations that a task peels together, and ``page_turns`` the size of a page. Neither changes a node.
+
+    Turns are in the order of ``turn``, null first. Every row is a turn, also a repeated one, and rows that tie go by
+    their hashes. A null role or text is empty, and a row with a null ``conv_id`` is in no conversation. Texts count
+    whole, however long, with words split at ASCII white space. Other columns are ignored. Without any conversation
+    there is no node, not even the root.
+    """
+    if min(group_paths, page_turns) < 1:
+        raise ValueError("a group has at least one path, and a page one turn")
+    pages, stems, nodes = saved(_pages(turns, conversations, page_turns)), None, []
+    for page in range(pages.agg(F.max("page")).first()[0] or 0, -1, -1):
+        paths = pages.where(F.col("page") == page)
+        ended = paths.withColumns({name: F.lit(int(name == "n_convs")) for name in _SUMS})
+        if stems is not None:
+            # A stem is the end of the page above, where any one of its members can hand over for all.
+            handed_over = stems.drop("path", "depth", "n_convs").join(paths.drop("ending"), "conv_id")
+            ended = union_all([ended, handed_over])
+        found, stems = _peel_to_stems(saved(_regrouped(ended)), group_paths)
+        nodes.append(found.withColumn("depth", page * page_turns + F.col("depth") - 1))
+    root = stems.withColumns({"depth": F.lit(0), "n_leaves": F.greatest("n_leaves", F.lit(1)), "words": F.lit(0)})
+    ends = pages.select("conv_id", "ending").dropna()
+    return PrefixTrie(union_all([*nodes, root]).select(*_NUMBERS, "ending"), ends)

@@ -35,11 +35,11 @@ def test_a_trie_worked_out_by_hand(spark):
     assert_same_rows(ends, [(7, 5, 2), (5, 5, 2), (9, 3, 1), (3, 3, 2), (1, 1, 1)])
 
 
-@pytest.mark.parametrize("group_paths", [1, 20, 10_000])
-def test_any_number_of_shuffles_gives_the_same_trie(spark, group_paths):
+@pytest.mark.parametrize("group_paths, page_turns", [(1, 100), (20, 3), (10_000, 2)])
+def test_any_number_of_shuffles_and_pages_gives_the_same_trie(spark, group_paths, page_turns):
     chance, pool = random.Random(1), [("user", "a"), ("user", "b c"), ("bot", "a")]
     conversations = {chance.randrange(-(10**5), 10**5): chance.choices(pool, k=chance.randrange(7)) for _ in range(600)}
-    trie = prefix_trie(turns_of(spark, conversations), ids(spark, conversations), group_paths)
+    trie = prefix_trie(turns_of(spark, conversations), ids(spark, conversations), group_paths, page_turns)
     assert_same_rows(trie.with_end_digests().drop("words", "ending"), brute_force.trie_nodes(conversations))
 
 
@@ -56,12 +56,12 @@ def test_crowded_prefixes_and_copies_never_reach_one_task(spark, as_if_large, mo
 
     monkeypatch.setattr(peeling, "_peeled_to", measured)
     assert_same_rows(shared_prefixes(turns_of(spark, conversations)), brute_force.trie_nodes(conversations))
-    assert sizes == [(30, 1), (1, 1), (0, 1)]
+    assert sizes == [(31, 1), (2, 1), (1, 1)]
 
 
 def test_long_conversations_and_texts(spark):
-    talk = [("user", f"turn {n % 5}") for n in range(5_000)]
-    conversations = {1: talk, 2: [*talk[:4_000], ("bot", prose(1, 200_000))], 3: talk[:77], 4: talk}
+    talk = [("user", f"turn {n % 5}") for n in range(20_000)]
+    conversations = {1: talk, 2: [*talk[:9_000], ("bot", prose(1, 200_000))], 3: talk[:8_192], 4: talk}
     conversations[5] = conversations[2]
     assert_same_rows(shared_prefixes(turns_of(spark, conversations)), brute_force.trie_nodes(conversations))
 
