@@ -134,24 +134,25 @@ def test_a_split_survives_a_stop_and_later_jobs_ignore_placeholders(spark, tmp_p
 
 
 def test_a_batch_of_one_id_reads_few_files_and_equals_a_full_refresh(spark, tmp_path):
-    def record(number, postcode):
-        return (f"APP-{number}0000", f"{number}", "Eva", None, None, f"{number}@", None, postcode, at("2020-01-01"))
+    def record(number):
+        return (f"APP-{number}0000", f"{number}", "Eva", None, None, f"{number}@", None, "01001000", at("2020-01-01"))
 
     def files_in_use(folder):
         mart = Mart(spark, folder)
         folders = [Path(path) for name in mart.table_names() for path in mart.table(name).folders()]
         return {file.relative_to(folder) for path in folders for file in path.glob("*.parquet")}
 
-    records, first, second = [record(number, "old") for number in range(300)], tmp_path / "a", tmp_path / "b"
+    records, first, second = [record(number) for number in range(300)], tmp_path / "a", tmp_path / "b"
     source = worked_case(spark, records)
     incremental_customers(spark, with_changes(source), first, partitions=20)
     stored = files_in_use(shutil.copytree(first, second))
-    moving = with_changes(source, dict(zip(schemas.columns(schemas.CUSTOMERS), record(0, "new")), batch_no=1))
-    incremental_customers(spark, moving, first)
+    borrower = ("WIFI-1", None, "Eva", None, None, "7@", None, None, at("2024-01-01"))
+    changed = with_changes(source, dict(zip(schemas.columns(schemas.CUSTOMERS), borrower), batch_no=1))
+    incremental_customers(spark, changed, first)
     with unreadable(second / file for file in stored & files_in_use(first)) as spared:
-        updated = incremental_customers(spark, moving, second)
+        updated = incremental_customers(spark, changed, second)
     assert len(spared) >= 0.95 * len(stored) > 100
-    assert_same_rows(updated, rows_of(jobs.mart_customers(spark, worked_case(spark, [record(0, "new"), *records[1:]]))))
+    assert_same_rows(updated, rows_of(jobs.mart_customers(spark, worked_case(spark, [*records, borrower]))))
 
 
 def test_an_update_rebuilds_only_the_people_it_reaches_and_survives_a_stop(spark, tmp_path):
