@@ -5,14 +5,15 @@ A query pops parts from one priority queue for all trees, and is sent only to th
 the queries that come, and Spark keeps each query's best. Where the table is too large for the sample to cut it fine
 enough, the task grows the trees on below the part. A crowded part is tiled over tasks.
 
-How many trees and parts a query needs depends on the data: few where vectors cluster, most where they don't. So the
-true neighbours of a few queries are found first, and every query visits as many parts as those needed.
+How many parts a query needs depends on the data: few where vectors cluster, most where they don't. So the true
+neighbours of a few queries are found first, and every query visits as many parts as those needed. They also tell how
+many trees and how small parts pay, since each visit moves the query and its results.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,17 @@ from kinmart.llm.arrays import changes, offsets_of, ranges, runs, stable_order
 from kinmart.llm.batches import list_column
 from kinmart.llm.frames import saved, uniform
 from kinmart.llm.projection_forest import Forest
+from kinmart.operators.blocking import Members
 from kinmart.operators.rows import union_all
 from kinmart.operators.sampling import least_drawn
 from kinmart.operators.skew import lookup
 from kinmart.session import shuffle_partitions
 
-_MIN_PARTS = 8
+_MIN_PARTS = 16
 # A part is cut out by no fewer vectors of the sample than this.
 _MIN_SAMPLED = 4
-# A visit moves the query and its results, which costs about as much as moving this many vectors.
-_VECTORS_PER_VISIT = 4
+# About how many inner products it costs to move a vector to a part, and a query there and its results back.
+_VECTOR_COST, _VISIT_COST = 1_000, 4_000
 _QUERIES_AT_ONCE = 1 << 10
 _SCORES_AT_ONCE = 1 << 22
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -183,35 +185,41 @@ def _sample(rows: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarr
     return _matrix(least_drawn(rows, uniform(F.lit(seed), "id"), size).toArrow())
 
 
-def _visits_needed(
-    forest: Forest, vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings
-) -> dict[int, int]:
-    """For 1, 2, 4 and more trees, how many parts the probes must visit to find enough of their true neighbours."""
-    probe_ids, probes = _sample(queries, settings.probes, settings.seed + 1)
+def _cheapest_search(
+    forest: Forest, vectors: Members, queries: Members, k: int, settings: IndexSettings
+) -> tuple[Forest, int]:
+    """The top of ``forest``, and the visits in it, with which probes find enough true neighbours at the least cost."""
+    probe_ids, probes = _sample(queries.rows, settings.probes, settings.seed + 1)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in _Shard(*_matrix(pa.table(batch)), k, settings).reranked(probe_ids, probes):
                 yield from found.to_batches()
 
-    truth = saved(_ranked(vectors.mapInArrow(search_all, _FOUND_COLUMNS), k))
+    truth = saved(_ranked(vectors.rows.mapInArrow(search_all, _FOUND_COLUMNS), k))
     # At most ``k`` rows for each probe.
-    truth = vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).withColumn("id", F.col("query_id"))
+    truth = vectors.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).withColumn("id", F.col("query_id"))
     askers, neighbours = _matrix(truth.toArrow())
-    probe, homes, needed = np.searchsorted(probe_ids, askers), forest.place(neighbours, forest.trees), {}
-    for trees in {min(1 << power, forest.trees) for power in range(forest.trees.bit_length() + 1)}:
-        is_found = np.zeros(len(probe), bool)
-        for needed[trees], parts in enumerate(forest.search(probes, trees), 1):
+    probe, best, least_cost = np.searchsorted(probe_ids, askers), None, np.inf
+    fewest_parts = min(max(_MIN_PARTS, vectors.size / settings.shard_rows), forest.width)
+    widths = [1 << level for level in range(forest.width.bit_length()) if 1 << level >= fewest_parts]
+    for width, trees in product(widths, range(1, forest.trees + 1)):
+        top = forest.top(trees, width)
+        homes, is_found = top.place(neighbours), np.zeros(len(probe), bool)
+        for visits, parts in enumerate(top.search(probes), 1):
+            cost = trees * vectors.size * _VECTOR_COST + visits * queries.size * (_VISIT_COST + vectors.size / width)
             is_found |= (homes == parts[probe, None]).any(axis=1)
-            if is_found.mean() >= settings.recall:
+            if cost < least_cost and is_found.mean() >= settings.recall:
+                best, least_cost = (top, visits), cost
+            if cost >= least_cost:
                 break
-    return needed
+    return best
 
 
-def _itineraries(forest: Forest, queries: np.ndarray, trees: int, visits: int, sizes: np.ndarray, k: int) -> pa.Array:
+def _itineraries(forest: Forest, queries: np.ndarray, visits: int, sizes: np.ndarray, k: int) -> pa.Array:
     """Each query's first ``visits`` parts, and more until those of one tree hold over ``k`` vectors."""
-    held, stops = np.zeros((len(queries), trees), np.int64), []
-    for parts in forest.search(queries, trees):
+    held, stops = np.zeros((len(queries), forest.trees), np.int64), []
+    for parts in forest.search(queries):
         goes_on = (held.max(axis=1) <= k) | (len(stops) < visits)
         if not goes_on.any():
             break
@@ -221,35 +229,32 @@ def _itineraries(forest: Forest, queries: np.ndarray, trees: int, visits: int, s
     return list_column(stops[stops >= 0], (stops >= 0).sum(axis=1))
 
 
-def _with_parts(
-    vectors: DataFrame, queries: DataFrame, n_vectors: int, n_queries: int, k: int, settings: IndexSettings
-) -> tuple[DataFrame, DataFrame]:
+def _with_parts(vectors: Members, queries: Members, k: int, settings: IndexSettings) -> tuple[DataFrame, DataFrame]:
     """Vectors and queries of one length, with the ``parts`` that each vector lies in and that each query visits."""
-    _, sample = _sample(vectors, settings.sample_rows, settings.seed)
-    part_share = min(settings.part_rows / n_vectors, 1 / _MIN_PARTS)
+    _, sample = _sample(vectors.rows, settings.sample_rows, settings.seed)
+    part_share = min(settings.part_rows / vectors.size, 1 / _MIN_PARTS)
     sampled_per_part = max(int(np.ceil(part_share * len(sample))), _MIN_SAMPLED)
-    forest = Forest(sample, settings.trees, sampled_per_part, np.random.default_rng(settings.seed))
-    choices = _visits_needed(forest, vectors, queries, k, settings).items()
-    trees, visits = min(choices, key=lambda choice: choice[0] * n_vectors + choice[1] * n_queries * _VECTORS_PER_VISIT)
+    grown = Forest(sample, settings.trees, sampled_per_part, np.random.default_rng(settings.seed))
+    forest, visits = _cheapest_search(grown, vectors, queries, k, settings)
 
     def matrix(lists: pa.Array) -> np.ndarray:
         return lists.flatten().to_numpy().reshape(len(lists), -1)
 
     @F.arrow_udf("array<long>")
     def homes(lists: pa.Array) -> pa.Array:
-        return list_column(forest.place(matrix(lists), trees).ravel(), np.full(len(lists), trees))
+        return list_column(forest.place(matrix(lists)).ravel(), np.full(len(lists), forest.trees))
 
-    placed = saved(vectors.withColumn("parts", homes("vector")))
+    placed = saved(vectors.rows.withColumn("parts", homes("vector")))
     # At most one row for each part.
     counts = placed.select(F.explode("parts").alias("part")).groupBy("part").count().toArrow()
-    sizes = np.bincount(counts["part"], counts["count"], trees * forest.width).astype(np.int64)
+    sizes = np.bincount(counts["part"], counts["count"], len(forest.leaves)).astype(np.int64)
 
     @F.arrow_udf("array<long>")
     def stops(lists: pa.Array) -> pa.Array:
         groups = np.array_split(matrix(lists), len(lists) // _QUERIES_AT_ONCE + 1)
-        return pa.concat_arrays([_itineraries(forest, group, trees, visits, sizes, k) for group in groups])
+        return pa.concat_arrays([_itineraries(forest, group, visits, sizes, k) for group in groups])
 
-    return placed, saved(queries.withColumn("parts", stops("vector")))
+    return placed, saved(queries.rows.withColumn("parts", stops("vector")))
 
 
 def _in_parts(vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
@@ -261,7 +266,7 @@ def _in_parts(vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSet
     lengths = both.groupBy(dimensions).agg(*counts).where(f"n_vectors > {k + 1} AND n_queries > 0").collect()
     parted = [both.where(~dimensions.isin([row[0] for row in lengths])).withColumn("parts", F.lit([0]))]
     for length, *sizes in lengths:
-        parted += _with_parts(*(rows.where(dimensions == length) for rows in sides), *sizes, k, settings)
+        parted += _with_parts(*map(Members, (rows.where(dimensions == length) for rows in sides), sizes), k, settings)
     return union_all(parted).withColumn("part", F.explode("parts")).drop("parts")
 
 

@@ -1,6 +1,7 @@
 """A forest of random-projection trees, searched for many queries in step."""
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 
@@ -44,25 +45,32 @@ class Forest:
             members = np.take_along_axis(members, order, axis=1).reshape(2 * nodes, half)
         return members
 
-    def place(self, vectors: np.ndarray, trees: int) -> np.ndarray:
-        """The leaf of each vector in each of the first ``trees``; they needn't be those that the forest grew on."""
-        points, nodes = self._on_sphere(vectors), np.ones((trees, len(vectors)), np.int64)
+    def top(self, trees: int, width: int) -> "Forest":
+        """The first ``trees``, cut off at the level that has ``width`` nodes."""
+        top = copy(self)
+        top.trees, top.width, top.leaves = trees, width, self.leaves[: trees * self.width].reshape(trees * width, -1)
+        top.normals, top.cuts = self.normals[:trees, :width], self.cuts[:trees, :width]
+        return top
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector in each tree. They needn't be the vectors that the forest grew on."""
+        points, nodes = self._on_sphere(vectors), np.ones((self.trees, len(vectors)), np.int64)
         for tree, node in enumerate(nodes):
             for _ in range(self.width.bit_length() - 1):
                 node += node + (np.einsum("ij,ij->i", self.normals[tree, node], points) > self.cuts[tree, node])
-        return nodes.T + (np.arange(trees) - 1) * self.width
+        return nodes.T + (np.arange(self.trees) - 1) * self.width
 
-    def search(self, queries: np.ndarray, trees: int | None = None) -> Iterator[np.ndarray]:
-        """Again and again, each query's most promising unvisited leaf, of all trees or of the first ``trees``.
+    def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Again and again, each query's most promising leaf among those that it has not visited.
 
         A query has one priority queue for all trees. It pops the cheapest node and descends to a leaf, queueing each
         branch that it passes at the cost so far plus its squared distance from the cut.
         """
         points = np.pad(_directions(queries), ((0, 0), (0, 1))).astype(np.float32)
-        everyone, stride, trees = np.arange(len(points)), 2 * self.width, trees or self.trees
-        queued = np.tile(np.arange(trees, dtype=np.int32) * stride + 1, (len(points), 1))
-        costs, used = np.zeros(queued.shape, np.float32), np.full(len(points), trees)
-        for _ in range(trees * self.width):
+        everyone, stride = np.arange(len(points)), 2 * self.width
+        queued = np.tile(np.arange(self.trees, dtype=np.int32) * stride + 1, (len(points), 1))
+        costs, used = np.zeros(queued.shape, np.float32), np.full(len(points), self.trees)
+        for _ in range(len(self.leaves)):
             if used.max() + self.width.bit_length() > costs.shape[1]:
                 more = ((0, 0), (0, costs.shape[1] + self.width.bit_length()))
                 queued, costs = np.pad(queued, more), np.pad(costs, more, constant_values=np.inf)
