@@ -41,8 +41,8 @@ def _record_tables(mart: Mart, partitions: int | None = None) -> LookupTables:
     return LookupTables(mart.spark, f"{mart.path}/{CURRENT_RECORDS}", keys, partitions)
 
 
-def _with_filled_tax_id(records: DataFrame) -> DataFrame:
-    filled = spread_tax_ids(records.select(*_COLUMNS, F.col("cpf").alias("stored_cpf")))
+def _with_filled_tax_id(records: DataFrame, *carried: str) -> DataFrame:
+    filled = spread_tax_ids(records.select(*_COLUMNS, *carried, F.col("cpf").alias("stored_cpf")))
     return filled.withColumns({"filled_cpf": F.col("cpf"), "cpf": F.col("stored_cpf")}).drop("stored_cpf").distinct()
 
 
@@ -73,8 +73,9 @@ def _record_changes(mart: Mart, batch: DataFrame) -> tuple[DataFrame, DataFrame]
     arriving = with_contact_key(batch.where(~F.col("deleted").eqNullSafe(True)))
     same_contact = stored.having("nomeemail", union_all([leaving, arriving]))
     neighbours = materialize(lookup(same_contact, leaving.select("id").distinct(), ["id"], "left_anti"))
-    filled = materialize(_with_filled_tax_id(union_all([neighbours, arriving])))
-    after = _with_person(filled, _register(filled, mart), mart)
+    filled = materialize(_with_filled_tax_id(union_all([neighbours, arriving]), "userid"))
+    unkeyed = filled.where(F.isnull("userid")).drop("userid")
+    after = filled.where(F.isnotnull("userid")).unionByName(_with_person(unkeyed, _register(unkeyed, mart), mart))
     signed = union_all(rows.withColumn("sign", F.lit(n)) for rows, n in ((leaving, -1), (neighbours, -1), (after, 1)))
     net = materialize(signed.groupBy(leaving.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
     return net.where("sign < 0").drop("sign"), net.where("sign > 0").drop("sign")

@@ -194,7 +194,8 @@ def test_the_export_has_wider_readers_and_runs_newest_first(spark):
 
 def test_the_export_only_fills_the_dimension_and_its_files_are_in_order(spark, messy, tmp_path):
     jobs.export_customer_dimension(spark, messy, tmp_path)
-    exported = [row for file in sorted(tmp_path.glob("*export/*/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    files = map(pq.ParquetFile, sorted(tmp_path.glob("*export/*/*.parquet")))
+    exported = [row for file in files for row in file.read().to_pylist()]
     strict = query(messy, f"{mart_sql.CUSTOMER_DIMENSION} ORDER BY atualizado DESC, userid").fetchall()
     assert [row.pop("row_no") for row in exported] == list(range(1, len(strict) + 1))
     for wide, narrow in zip(exported, strict):
