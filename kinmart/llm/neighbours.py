@@ -35,6 +35,8 @@ _MIN_PARTS = 16
 _MIN_SAMPLED = 4
 # About how many inner products it costs to move a vector to a part, and a query there and its results back.
 _VECTOR_COST, _VISIT_COST = 1_000, 4_000
+# Smaller parts spread over more tasks, so parts of twice the size are chosen only at under this share of the cost.
+_COARSER_SHARE = 0.8
 _QUERIES_AT_ONCE = 1 << 10
 _SCORES_AT_ONCE = 1 << 22
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -208,6 +210,7 @@ def _cheapest_search(
         homes, is_found = top.place(neighbours), np.zeros(len(probe), bool)
         for visits, parts in enumerate(top.search(probes), 1):
             cost = trees * vectors.size * _VECTOR_COST + visits * queries.size * (_VISIT_COST + vectors.size / width)
+            cost *= _COARSER_SHARE ** width.bit_length()
             is_found |= (homes == parts[probe, None]).any(axis=1)
             if cost < least_cost and is_found.mean() >= settings.recall:
                 best, least_cost = (top, visits), cost
