@@ -147,7 +147,8 @@ def _across_components(holders: DataFrame, rule: Similarity) -> DataFrame:
     is_loose = F.when(main == _FOLLOWERS, ~is_follower).otherwise(F.col("component") != main)
     block = F.when(is_loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, main_blocks))
     others = F.sequence(F.lit(0), F.when(is_loose, loose_blocks + main_blocks).otherwise(loose_blocks) - 1)
-    return unsettled.withColumns({"band": F.lit(_ANY_BAND), "block": block}).withColumn("other_block", F.explode(others))
+    placed = unsettled.withColumns({"band": F.lit(_ANY_BAND), "block": block})
+    return placed.withColumn("other_block", F.explode(others))
 
 
 def _likely_pairs(tiles: pa.RecordBatch, rule: Similarity) -> Iterator[np.ndarray]:
