@@ -8,7 +8,6 @@ Each table of names has a distinct, non-null ``name`` in its first column, and i
 """
 
 import json
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
