@@ -1,11 +1,12 @@
 """The registry's legacy format: JSON files, each one object that maps source ids to person ids."""
 
-from itertools import product
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinmart.operators.ordered import OrderedGroups, total_before
+from kinmart.operators.skew import lookup, reusable
 from kinmart.sources import files
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import empty_registry
@@ -13,47 +14,90 @@ from kinmart.sources.tables import DamagedTableError
 
 ENTRIES_PER_FILE = 20_000
 
-# Spark's parser overlooks text after the object and turns numbers into text, so files must match this too.
+# Spark's parser overlooks text after the object and turns numbers into text, so members must match this too.
 _STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
 _MEMBER = f"{_STRING}:{_STRING}"
-_OBJECT_OF_STRINGS = rf"\A\s*+\{{(?:{_MEMBER}(?:,{_MEMBER})*+|\s*+)\}}\s*+\z"
-# What the legacy system writes between one member's value and the next one's name.
-_BETWEEN_MEMBERS = '", "'
+_QUOTES_PER_MEMBER = 4
+_OPENING, _CLOSING = r"\A\s*+\{", r"\}\s*+\z"
+_MEMBER_OR_NONE = rf"\A(?:{_OPENING})?+{_MEMBER}(?:{_CLOSING}|\z)|{_OPENING}\s*+{_CLOSING}"
+_BYTE_ORDER_MARK_BYTES = 3
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zstd?)\z"
 
 
-def _is_object(text: Column) -> Column:
-    return F.is_valid_utf8(text) & text.rlike(_OBJECT_OF_STRINGS)
+def _matches(text: Column, pattern: str) -> Column:
+    return F.is_valid_utf8(text) & text.rlike(pattern)
 
 
-def _objects(spark: SparkSession, path: str) -> DataFrame:
-    """The files' members as many small ``json`` objects, so that tasks can share one large file.
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` between each two commas, with its ``file`` and ``block``, and a ``number`` that counts up there."""
+    text, meta = F.col("value"), F.col("_metadata")
+    cut = spark.read.options(**files.READ_OPTIONS).text(path, lineSep=",")
+    return cut.select(
+        meta["file_path"].alias("file"),
+        meta["file_size"].alias("file_size"),
+        meta["file_block_start"].alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        text.alias("text"),
+        _matches(text, rf"\A{_MEMBER}\z").alias("is_member"),
+    )
+
+
+def _rejoined(fragments: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pieces that are no member alone, put together again: each ``text`` with its ``first`` and ``last`` place.
 
-    A file is cut wherever that separator stands, and each cut is closed again. If the separator was inside a string,
-    or the file is damaged, the pieces don't fit, and only then does one task have to look at the whole file.
+    A member has four quotes that are not escaped, so the number of those before a piece says which one it is part of.
     """
-    text, file = F.col("value"), F.col("_metadata.file_path")
+    earlier = F.sum("pieces").over(Window.partitionBy("file").orderBy("block")) - F.col("pieces")
+    shifts = blocks.select("file", "block", (earlier - F.col("start")).alias("shift"))
+    placed = lookup(fragments, shifts, ["file", "block"]).withColumn("place", F.col("number") + F.col("shift"))
+    quotes = F.regexp_count(F.regexp_replace("text", r"\\.", ""), F.lit('"'))
+    counted = OrderedGroups.of(reusable(placed), ["file"], [F.asc("place")]).scan(quotes=total_before(quotes)).rows()
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], ",")
+    members = counted.groupBy("file", F.floor(F.col("quotes") / _QUOTES_PER_MEMBER).alias("member"))
+    return members.agg(
+        text.alias("text"), F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("parts")
+    )
+
+
+def _first_damaged(rejoined: DataFrame, blocks: DataFrame) -> str | None:
+    """The least file that is not one pair of braces around members with single commas between."""
+    text, first, last = map(F.col, ("text", "first", "last"))
+    totals = blocks.groupBy("file", "file_size").agg(*(F.sum(name).alias(name) for name in ("pieces", "bytes")))
+    opens, closes = first == 0, last == F.col("pieces") - 1
+    is_sound = _matches(text, _MEMBER_OR_NONE) & (last - first + 1 == F.col("parts"))
+    is_sound &= (text.rlike(_OPENING) == opens) & (text.rlike(_CLOSING) == closes)
+    # The reader gives no piece after a final comma, so only the size tells of one.
+    unread = F.col("file_size") - F.col("bytes") - F.col("pieces") + 1
+    is_sound &= unread.isin(0, _BYTE_ORDER_MARK_BYTES) | F.col("file").rlike(_COMPRESSED)
+    whole = (F.every(is_sound) & F.some(opens) & F.some(closes)).alias("is_whole")
+    sound = lookup(rejoined, totals, ["file"]).groupBy("file").agg(whole).where("is_whole")
+    return totals.join(sound, "file", "left_anti").agg(F.min("file")).first()[0]
 
-    def closed(opens: bool, closes: bool) -> Column:
-        json = F.concat(F.lit("" if opens else '{"'), text, F.lit("" if closes else '"}'))
-        ends = F.lit(opens).alias("opens"), F.lit(closes).alias("closes")
-        return F.when(_is_object(json), F.struct(json.alias("json"), *ends))
 
-    piece = F.coalesce(*(closed(*ends) for ends in product((False, True), repeat=2))).alias("piece")
-    cut = spark.read.option("ignoreCorruptFiles", False).text(path, lineSep=_BETWEEN_MEMBERS)
-    pieces = materialize(cut.select(file.alias("file"), piece)).select("file", "piece.*")
-    fits = (F.count("json") == F.count("*")) & (F.count_if("opens") == 1) & (F.count_if("closes") == 1)
-    # At most one row for each file.
-    misfits = [row.file for row in pieces.groupBy("file").agg(fits.alias("fits")).where(~F.col("fits")).collect()]
-    whole = spark.read.option("ignoreCorruptFiles", False).text(path, wholetext=True).where(file.isin(misfits))
-    checked = F.when(_is_object(text), text).otherwise(F.raise_error(F.concat(F.lit("damaged registry file "), file)))
-    return pieces.where(~F.col("file").isin(misfits)).select("json").union(whole.select(checked))
+def _objects(spark: SparkSession, path: str) -> DataFrame:
+    """Each of the files' members as a ``json`` object of its own, so that tasks share a large file however it is set.
+
+    Files are cut at every comma. Nearly every piece is then a member, and is not shuffled here. The others are a
+    file's two ends, and the parts of members with a comma in a string.
+    """
+    pieces = materialize(_pieces(spark, path))
+    blocks = pieces.groupBy("file", "file_size", "block").agg(
+        F.min("number").alias("start"), F.count("*").alias("pieces"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    blocks = materialize(blocks)
+    rejoined = materialize(_rejoined(pieces.where(~F.col("is_member")), blocks))
+    if damaged := _first_damaged(rejoined, blocks):
+        raise DamagedTableError(f"damaged registry file {damaged}")
+    bare = rejoined.select(F.regexp_replace("text", f"{_OPENING}|{_CLOSING}", ""))
+    members = pieces.where("is_member").select("text").union(bare)
+    return members.select(F.concat(F.lit("{"), "text", F.lit("}")).alias("json"))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """``id`` and ``userid`` from a legacy file or a folder of them. No file means no entries.
 
-    A damaged file, or an id with two person ids, makes any job on the result fail: a registry with entries
-    silently missing would hand out new ids to known people.
+    A damaged file is refused, and an id with two person ids makes any job on the result fail: a registry with
+    entries silently missing would hand out new ids to known people.
     """
     sizes = files.listing(spark, path)
     if not sizes:

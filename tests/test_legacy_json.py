@@ -1,6 +1,8 @@
 """The registry's legacy files. The ids and the damaged files are made up for the tests."""
 
+import gzip
 import json
+import random
 
 import pytest
 
@@ -9,10 +11,13 @@ from kinmart.plans.exchange import import_legacy_registry
 from kinmart.sources import legacy_json
 from kinmart.sources.mart import Mart
 from kinmart.sources.schemas import REGISTRY
+from kinmart.sources.tables import DamagedTableError
 from tests.support import assert_same_rows, session_settings
 
 ODD_IDS = ["APP-1", "app-1", "", " ", 'a"b', "a\\", '", "', "a.b", "`", "\n\t\x00", "José", "🌸", "\u2028", "x" * 5_000]
 DAMAGED_FILES = [b"", b'{"c": "3"', b'{"c": "3"} x', b'{"c": null}', b'{"c": 3}', b"[]", b'{"\xff": ""}', b'{"b": "9"}']
+# M stands for a sound member.
+MISPLACED_PARTS = ["M,M", "{M,M", "M,{M}", "{M},M", "{M},", "{M,}", "{M,,M}", "{M},{M}", "{M M}", '{"b,M,":"2"}']
 
 
 def test_any_id_survives_export_and_import(spark, tmp_path):
@@ -31,15 +36,39 @@ def test_one_large_file_from_another_writer(spark, tmp_path):
     assert_same_rows(import_legacy_registry(spark, str(tmp_path / "ids.json")), entries.items())
 
 
-@pytest.mark.parametrize("odd, whole", [([", ", "{"], False), (['a", '], True)])
-def test_tasks_share_one_file_unless_an_id_looks_like_a_separator(spark, tmp_path, odd, whole):
-    entries = {f"APP-{number}": f"{number:020x}" for number in range(5_000)} | dict.fromkeys(odd, "}")
-    (tmp_path / "ids.json").write_text(json.dumps(entries))
+@pytest.mark.parametrize("setting", [{}, {"separators": (",", ":")}, {"indent": 1, "ensure_ascii": False}])
+def test_tasks_share_one_file_however_it_is_set(spark, tmp_path, setting):
+    entries = {f"APP-{number}": f"{number:020x}" for number in range(5_000)}
+    entries |= dict.fromkeys([*ODD_IDS, ", ", "{", 'a", ', ',"b":"c",', ",,\\,"], "},")
+    (tmp_path / "ids.json").write_text(json.dumps(entries, **setting), encoding="utf-8")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
-        assert legacy_json._objects(spark, str(tmp_path)).count() == (1 if whole else len(entries))
+        assert legacy_json._pieces(spark, str(tmp_path)).select("block").distinct().count() > 3
+        assert legacy_json._objects(spark, str(tmp_path)).count() == len(entries)
+        assert_same_rows(legacy_json.read_registry(spark, str(tmp_path)), entries.items())
+
+
+def test_members_full_of_commas_are_joined_across_blocks(spark, tmp_path, either_size):
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(',,":\\{} a', k=chance.randrange(30))) for _ in range(1_000)]
+    entries = dict(zip(texts[::2], texts[1::2])) | {"x," * 3_000: "spans several blocks"}
+    (tmp_path / "ids.json").write_text(json.dumps(entries))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
         assert_same_rows(legacy_json.read_registry(spark, str(tmp_path)), entries.items())
 
 
+def test_compressed_files_and_byte_order_marks(spark, tmp_path):
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b'{"a": "1", "b": "2"}'))
+    (tmp_path / "marked.json").write_text('{"c": "3", "d": "4"}\n', encoding="utf-8-sig")
+    assert_same_rows(legacy_json.read_registry(spark, str(tmp_path)), zip("abcd", "1234"))
+
+
+@pytest.mark.parametrize("damaged", MISPLACED_PARTS)
+def test_sound_members_in_a_broken_object_are_refused(spark, tmp_path, damaged):
+    (tmp_path / "ids.json").write_text(damaged.replace("M", '"a":"1"'))
+    with pytest.raises(DamagedTableError, match="damaged registry file"):
+        legacy_json.read_registry(spark, str(tmp_path))
+
+
 def test_no_file_and_an_empty_object_add_nothing(spark, tmp_path):
     assert_same_rows(import_legacy_registry(spark, str(tmp_path / "absent")), [])
     (tmp_path / "ids.json").write_text(" { } ")
