@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from kinmart.llm.arrays import offsets_of, owners, scramble, stable_order
 from kinmart.llm.batches import list_column
 from kinmart.llm.frames import row_key, saved, unused_name, with_findings
+from kinmart.llm.near_dedup import Similarity, linked_pairs
 from kinmart.llm.patience import common_blocks
 from kinmart.operators.skew import lookup
 
@@ -202,7 +203,13 @@ def _as_flags(lines: pa.Array) -> pa.Array:
     return list_column(flags, lengths)
 
 
-def _deletions(docs: DataFrame, min_block_bytes: int) -> DataFrame:
+def _overlaps(docs: DataFrame, min_block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' hashed lines, and the pairs of their pages that share a run."""
+    hashed = saved(_with_runs(_hashed_lines(docs), max(min_block_bytes, 1)))
+    return hashed, saved(_paired_pages(hashed))
+
+
+def _deletions(hashed: DataFrame, pairs: DataFrame, min_block_bytes: int) -> DataFrame:
     """For each document ``key`` that loses lines: which are ``deleted``, and the ids they are ``copied_from``."""
     min_block_bytes = max(min_block_bytes, 1)
 
@@ -210,8 +217,6 @@ def _deletions(docs: DataFrame, min_block_bytes: int) -> DataFrame:
     def judge(pages: pa.Array, partners: pa.Array) -> pa.Array:
         return _verdicts(pages, partners, min_block_bytes)
 
-    hashed = saved(_with_runs(_hashed_lines(docs), min_block_bytes))
-    pairs = saved(_paired_pages(hashed))
     contents = saved(_page_contents(hashed, pairs))
     fetched = lookup(pairs, contents.select(F.col("page").alias("theirs"), "first", "hashes"), ["theirs"])
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "doc_id", "shared", "first", "hashes")))
@@ -240,7 +245,7 @@ def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -
     later than any other, and nor are rows with the same id, so identical rows get identical results. Texts of any
     length are aligned whole, page by page. An empty table stays empty.
     """
-    judged, name = with_findings(docs, _deletions(docs, min_block_bytes))
+    judged, name = with_findings(docs, _deletions(*_overlaps(docs, min_block_bytes), min_block_bytes))
     deleted = F.col(name)["deleted"]
     report = {
         "text": _remaining(deleted),
@@ -251,15 +256,35 @@ def deduplicate_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -
     return judged.withColumns(report).drop(name)
 
 
+def _edited_copies(docs: DataFrame, pairs: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``key`` of each document that differs from an earlier one it is paired with, but is linked to it."""
+    partners = pairs.select("page.key", F.col("theirs.key").alias("other"))
+    differing = partners.where(F.col("key.low") != F.col("other.low")).distinct()
+    return linked_pairs(docs, differing, rule).select("key", F.lit(True).alias("is_copy")).distinct()
+
+
 def drop_copied_lines(
-    docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES, min_kept_share: float = MIN_KEPT_SHARE
+    docs: DataFrame,
+    min_block_bytes: int = MIN_BLOCK_BYTES,
+    min_kept_share: float = MIN_KEPT_SHARE,
+    copies: Similarity | None = None,
 ) -> DataFrame:
     """``docs`` with the texts of :func:`deduplicate_lines`, without the rows of which that leaves only scraps.
 
     A row that loses lines goes if the rest is blank, or less than ``min_kept_share`` of its bytes: that is a near copy,
     and its few edited lines are no document. Rows that lose nothing all stay.
+
+    A copy with a small edit in each of its long lines keeps most of its bytes. Yet without its other lines it is too
+    unlike its original for any later step to find. With ``copies``, a row that loses lines therefore also goes if that
+    rule links its whole text to that of an earlier document it is aligned with, both as they came in.
     """
-    judged, name = with_findings(docs, _deletions(docs, min_block_bytes))
+    hashed, pairs = _overlaps(docs, min_block_bytes)
+    findings = _deletions(hashed, pairs, min_block_bytes)
+    if copies is not None:
+        findings = saved(findings.join(_edited_copies(docs, pairs, copies), "key", "left"))
+    judged, name = with_findings(docs, findings)
+    if copies is not None:
+        judged = judged.where(F.isnull(F.col(name)["is_copy"]))
     needed, size = unused_name(judged, "needed"), F.octet_length("text")
     least = F.when(F.isnotnull(name), min_kept_share * size)
     shortened = judged.withColumns({"text": _remaining(F.col(name)["deleted"]), needed: least})

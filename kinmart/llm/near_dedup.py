@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from kinmart.llm import hyperminhash
 from kinmart.llm.arrays import changes, offsets_of, owners, portions, ranges, runs, scramble, stable_order
-from kinmart.llm.batches import flat_bytes, list_column, map_texts, rows_as_binary, struct_column, whole_groups
+from kinmart.llm.batches import (
+    CHUNK_BYTES,
+    byte_lengths,
+    flat_bytes,
+    list_column,
+    map_texts,
+    rows_as_binary,
+    struct_column,
+    whole_groups,
+)
 from kinmart.llm.frames import grouped_by, row_key, saved, with_totals
 from kinmart.operators.graph import connected_components
 from kinmart.operators.prefix_filter import rarest_first
@@ -304,3 +313,48 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     if not repeated.isEmpty():
         staying = staying.union(lookup(keyed, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
     return staying.select("row.*")
+
+
+def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Add ``ours`` and ``theirs``: the value in ``table`` for each pair's ``key``, and for its ``other``, often hot."""
+    with_theirs = lookup(pairs.select("key", "other"), table.toDF("other", "theirs"), ["other"])
+    return with_theirs.join(table.toDF("key", "ours"), "key")
+
+
+def linked_pairs(docs: DataFrame, pairs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Those of some distinct ``pairs`` of row keys, ``key`` and ``other``, whose texts in ``docs`` are linked.
+
+    Set sizes and then sketches discard nearly all others, so only the texts of likely pairs are brought together.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_likely(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        flat = (flat_bytes(side.field("registers"))[0].view(np.uint16) for side in (ours, theirs))
+        sizes = (side.field("n_shingles").to_numpy() for side in (ours, theirs))
+        estimate, buckets = hyperminhash.estimate_jaccard(*(side.reshape(len(ours), -1) for side in flat), *sizes)
+        deviation = np.sqrt(rule.threshold * (1 - rule.threshold) / buckets)
+        return pa.array(estimate >= rule.threshold - _DEVIATIONS * deviation - 1 / buckets)
+
+    @F.arrow_udf("boolean")
+    def is_linked(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        verdicts = np.zeros(len(ours), bool)
+        for chunk in portions(byte_lengths(ours) + byte_lengths(theirs), CHUNK_BYTES):
+            sides = [hyperminhash.shingle_sets(texts[chunk], rule.shingle_words) for texts in (ours, theirs)]
+            sets = zip(*(np.split(hashes, offsets_of(sizes)[1:-1]) for hashes, sizes in sides))
+            shared = np.array([len(np.intersect1d(*both, assume_unique=True)) for both in sets])
+            verdicts[chunk] = rule.reached(shared, sum(sizes for _, sizes in sides) - shared)
+        return pa.array(verdicts)
+
+    def passing(candidates: DataFrame, table: DataFrame, test: Column) -> DataFrame:
+        return saved(_with_both_sides(candidates, table).select("key", "other", test.alias("passes"))).where("passes")
+
+    texts, (above, below) = docs.select(row_key().alias("key"), "text"), rule.exact.as_integer_ratio()
+    sketched = texts.select("key", _sketch(rule).alias("sketch")).select("key", "sketch.n_shingles", "sketch.registers")
+    sketched = saved(sketched.dropDuplicates(["key"])).where(F.col("n_shingles") > 0)
+    sizes_fit = F.least("ours", "theirs") * below >= F.greatest("ours", "theirs") * above
+    fitting = passing(saved(pairs), sketched.select("key", "n_shingles"), sizes_fit)
+    likely = passing(fitting, sketched.select("key", F.struct("n_shingles", "registers")), is_likely("ours", "theirs"))
+    wanted = saved(likely.select(F.explode(F.array("key", "other")).alias("key")).distinct())
+    fetched = saved(lookup(texts, wanted, ["key"], "left_semi").dropDuplicates(["key"]))
+    # Near copies compress so well that their files would pass for small enough to broadcast.
+    return passing(likely, fetched.hint("merge"), is_linked("ours", "theirs")).drop("passes")

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from kinmart.llm import line_dedup
 from kinmart.llm.line_dedup import MIN_BLOCK_BYTES, deduplicate_lines, drop_copied_lines
+from kinmart.llm.near_dedup import Similarity
 from kinmart.llm.patience import align, common_blocks
 from kinmart.llm.reports import texts_without_copied_lines
 from tests.llm import brute_force
@@ -98,6 +99,25 @@ def test_the_scraps_of_a_near_copy_are_dropped_and_a_shared_footer_drops_nothing
     assert drop_copied_lines(docs, min_kept_share=0).count() == 3
 
 
+def test_a_copy_edited_in_most_lines_goes_exactly_if_its_shingles_link_it(spark, either_size):
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    body = [prose(seed, 60) for seed in range(100, 140)]
+    rows = [(0, lines(*body)), (50, lines(*body[:8], prose(1, 1_900))), (51, None), (52, ""), (None, lines(*body))]
+    for edits in range(20, 40):
+        edited = (line.replace(" ", f" x{edits} ", 4) for line in body[:edits])
+        rows.append((edits, lines(*edited, *body[edits:])))
+    original = shingles(rows[0][1])
+    linked = {n for n, text in rows[5:] if 5 * len(shingles(text) & original) >= 4 * len(shingles(text) | original)}
+    assert 3 < len(linked) < 17
+    docs = with_clashes(documents(spark, [*rows, rows[5]]), "is_copy", "other")
+    kept = drop_copied_lines(docs, copies=Similarity())
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id"), [(n,) for n, _ in rows if n not in linked])
+
+
 def test_blocks_that_moved_or_are_copied_twice_are_aligned_again(spark):
     docs = documents(spark, [(1, lines(A, B, C, D)), (2, lines(D, E, A, B, C, G, A, B))])
     assert_same_rows(deduplicate_lines(docs).select("text", "n_deleted"), [(lines(A, B, C, D), 0), (lines(E, G), 6)])
