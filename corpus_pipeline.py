@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kinmart.llm.decontamination import drop_contaminated
 from kinmart.llm.language import keep_identified, train_language_model
 from kinmart.llm.line_dedup import drop_copied_lines
-from kinmart.llm.near_dedup import drop_near_duplicates
+from kinmart.llm.near_dedup import Similarity, drop_near_duplicates
 from kinmart.llm.pieces import PieceModel, with_pieces
 from kinmart.llm.reports import corpus_table
 from kinmart.sources import files, scratch
@@ -26,8 +26,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that earlier documents have, and the documents that lose over four fifths."""
-    shortened = drop_copied_lines(docs)
+    """Delete the blocks of lines that earlier documents have, and the documents of which that leaves only scraps.
+
+    Those lose over four fifths of their bytes, or are edited copies of a document that they lose lines to.
+    """
+    shortened = drop_copied_lines(docs, copies=Similarity())
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
 
