@@ -6,7 +6,8 @@
    demand is a quadratic in time, and inverting it gives the draw's *position*.
 4. A range sort by position interleaves the sources.
 
-Texts are read once, for their sizes, and never shuffled. Sources are a table like any other, so there may be millions.
+The order needs only the texts' sizes, and they move only if they are asked for in it. Sources are a table like any
+other, so there may be millions.
 """
 
 from collections.abc import Sequence
@@ -17,15 +18,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinmart.llm.frames import saved, uniform, word_count
+from kinmart.llm.frames import row_key, saved, uniform, word_count
 from kinmart.operators.ordered import number_rows
 from kinmart.operators.rows import ascending, join_on
 from kinmart.operators.skew import lookup
+from kinmart.session import shuffle_partitions
 
 MAX_EPOCHS = 3
 # An epoch of a source is summed up in ranges of about so many documents, and in no more than so many ranges.
 _RANGE_DOCUMENTS = 256
 _MAX_RANGES = 1 << 16
+_FIRST_WORDS = r"\A(?:\s*+\S++){%d}+"
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class Schedule:
 class Mix(NamedTuple):
     """A training order, and what it was made from. ``row`` numbers the input rows, and links the two tables.
 
-    ``documents`` has ``row``, ``doc_id``, ``source``, ``size``, ``source_size`` and the source's ``target``.
+    ``documents`` has ``row``, ``key``, ``doc_id``, ``source``, ``size``, ``source_size`` and the source's ``target``.
     ``draws`` has ``step`` from 1, ``position`` from 0 to 1, ``row``, ``doc_id``, ``source``, ``epoch`` from 0 and the
     ``words`` to read. Its partitions are in the order of the steps, and so are files written straight from it.
     """
@@ -73,7 +76,22 @@ class Mix(NamedTuple):
         uses = self.draws.groupBy("row").agg(
             F.sum("words").alias("taken"), F.count("*").alias("n_draws"), F.min("step").alias("first_step")
         )
-        return self.documents.join(uses, "row", "left").fillna(0, ["taken", "n_draws"]).drop("row")
+        return self.documents.join(uses, "row", "left").fillna(0, ["taken", "n_draws"]).drop("row", "key")
+
+    def texts(self, docs: DataFrame, shards: int | None = None) -> DataFrame:
+        """What training reads: each draw's ``step``, ``doc_id``, ``source``, ``epoch`` and ``text`` in ``docs``.
+
+        A draw of part of a document ends with its last word; all others are unchanged. The rows are in the order of the
+        steps, in ``shards`` partitions of equally many, by default as many as the session shuffles to.
+        """
+        shards, words = shards or shuffle_partitions(docs.sparkSession), F.col("words")
+        stored = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
+        fetched = lookup(saved(self.draws.join(self.documents.select("row", "key", "size"), "row")), stored, ["key"])
+        text = F.when(words < F.col("size"), F.regexp_substr("text", F.format_string(_FIRST_WORDS, words)))
+        read = fetched.select("step", "doc_id", "source", "epoch", text.otherwise(F.col("text")).alias("text"))
+        # Steps have no gaps, so their ranges are known without a sample, which would fetch the texts twice.
+        shard = F.floor((F.col("step") - 1) * shards / max(self.draws.count(), 1)).cast("int")
+        return read.repartitionById(shards, shard).sortWithinPartitions("step")
 
 
 def weights_in_turn(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -180,7 +198,7 @@ def mix_sources(
     if budget < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and there is at least one epoch")
     size, row = word_count(F.col("text")).alias("size"), F.monotonically_increasing_id()
-    sized = saved(docs.select(row.alias("row"), "doc_id", "source", size))
+    sized = saved(docs.select(row.alias("row"), row_key().alias("key"), "doc_id", "source", size))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
     sources = saved(_with_targets(_integrated(sources, schedule), budget, max_epochs).withColumn("source_no", row))
     documents = lookup(sized, sources.drop("shares", "demand", "weight"), ["source"], null_safe=True)
@@ -188,4 +206,4 @@ def mix_sources(
     scheduled = lookup(draws, sources.select("source_no", "source", "shares", "demand", "weight"), ["source_no"])
     timed = _with_position(scheduled, schedule.knots).select("position", "row", "doc_id", "source", "epoch", "words")
     ordered = number_rows(timed, ascending("position", "source", "epoch", "doc_id", "words"), "step")
-    return Mix(documents.select("row", "doc_id", "source", "size", "source_size", "target"), ordered)
+    return Mix(documents.select("row", "key", "doc_id", "source", "size", "source_size", "target"), ordered)

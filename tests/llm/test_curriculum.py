@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,25 @@ def test_the_report(spark, medium):
         assert 0 <= words <= 3 * size
         taken[sources[doc_id]] += words
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+
+
+def test_the_written_shards_hold_each_draws_words_in_training_order(spark, tmp_path, either_size):
+    rows = [(n // 2, "web", f" {prose(n, 9)}\n") for n in range(60)] + [(None, "web", "same é")] * 30
+    rows += [(70, "books", prose(70, 40_000)), (71, "web", None), (72, None, "")]
+    docs = with_clashes(corpus(spark, rows), "step", "words")
+    mix = mix_sources(docs, schedule(spark, {"web": [3.0, 1.0], "books": [1.0, 3.0]}))
+    mix.texts(docs, shards=4).write.parquet(str(tmp_path / "shards"))
+    shards = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("shards/*.parquet"))]
+    assert len(shards) == 4 and max(map(len, shards)) - min(map(len, shards)) <= 1
+    read = [row for shard in shards for row in shard]
+    found = [(row["step"], row["doc_id"], len(row["text"].split())) for row in read]
+    assert found == sorted(rows_of(mix.draws.select("step", "doc_id", "words")))
+    web = Counter((row["doc_id"], "web", row["text"]) for row in read if row["source"] == "web")
+    assert web == Counter(rows[:90] * 3)
+    (book,) = (row["text"] for row in read if row["source"] == "books")
+    assert len(book.split()) == 38_800 and prose(70, 40_000).startswith(f"{book} ")
+
+
+def test_an_empty_mix_has_no_texts(spark):
+    docs = corpus(spark, [])
+    assert rows_of(mix_sources(docs, schedule(spark, {"web": [1.0, 1.0]})).texts(docs)) == []
