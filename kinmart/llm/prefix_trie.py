@@ -74,6 +74,29 @@ class PrefixTrie(NamedTuple):
         inner = self.nodes.where(F.isnull("ending")).withColumn("ends_sha256", F.sha2(F.lit(""), 256))
         return inner.unionByName(known)
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """``nodes`` with the ``role`` and ``text`` of their last turn in ``turns``, from which the trie was built.
+
+        That is all conversations with each shared turn stored once: one reads backwards from the node where it ends,
+        through ``parent_conv_id``. The root has nulls, and a turn's own nulls are empty.
+        """
+        place = ["conv_id", "depth"]
+        coded = turns.select(F.col("conv_id").cast("long"), "turn", _code(), *_spoken()).dropna(subset="conv_id")
+        in_order = OrderedGroups.of(coded, ["conv_id"], [F.asc("turn"), F.asc("code")])
+        numbered = in_order.scan(before=total_before(F.lit(1))).rows().withColumn("depth", F.col("before") + 1)
+        return self.nodes.join(numbered.select(*place, "role", "text"), place, "left")
+
+
+def _spoken() -> list[Column]:
+    return [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+
+
+def _code() -> Column:
+    """A turn's 20 bytes, in hexadecimal."""
+    role, text = _spoken()
+    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
+    return F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(word_count(text)), 8, "0")).alias("code")
+
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for batch in batches for row in zip(batch["ending"].to_pylist(), batch["ids"]))
@@ -92,11 +115,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pages(turns: DataFrame, conversations: DataFrame | None, page_turns: int) -> DataFrame:
     """The ``path`` of each ``page`` of each conversation. The last, which is never full, has the ``ending``."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
-    code = F.concat(F.substring(digest, 1, 32), F.lpad(F.hex(word_count(text)), 8, "0")).alias("code")
     conv_id, is_end = F.col("conv_id").cast("long"), F.lit(True).alias("is_end")
-    coded = saved(turns.select(conv_id, "turn", code))
+    coded = saved(turns.select(conv_id, "turn", _code()))
     ends = union_all(rows.select(conv_id, is_end) for rows in (coded, conversations) if rows is not None).distinct()
     listed = union_all([coded, ends]).where(F.isnotnull("conv_id"))
     in_order = OrderedGroups.of(listed, ["conv_id"], [F.asc(name) for name in ("is_end", "turn", "code")])

@@ -91,3 +91,25 @@ def test_the_stored_conversations(spark, medium):
         conversations.setdefault(conv_id, []).append((role, text))
     found = shared_prefixes(corpus_table(spark, medium, "conversations"))
     assert_same_rows(found, brute_force.trie_nodes(conversations))
+
+
+def test_every_conversation_can_be_read_back_from_the_nodes(spark, either_size):
+    chance, pool = random.Random(2), [("user", "a"), ("bot", None), (None, "é b"), ("bot", prose(1, 5_000))]
+    conversations = {c: chance.choices(pool, k=chance.randrange(6)) for c in range(60)} | {60: pool[:3] * 40}
+    turns = with_clashes(turns_of(spark, conversations | {None: pool}), "depth", "before", "code")
+    trie = prefix_trie(turns, ids(spark, conversations))
+    nodes = {(row.conv_id, row.depth): row for row in trie.with_turns(turns).collect()}
+    last = {bytes(row.ending): row for row in nodes.values() if row.ending}
+
+    def read(node):
+        return [*read(nodes[node.parent_conv_id, node.depth - 1]), (node.role, node.text)] if node.depth else []
+
+    expected = {c: [(role or "", text or "") for role, text in own] for c, own in conversations.items()}
+    assert {c: read(last[ending]) for c, ending in rows_of(trie.ends)} == expected
+    assert len(nodes) == len({tuple(own[:depth]) for own in expected.values() for depth in range(len(own) + 1)})
+
+
+def test_turns_that_tie_get_the_nodes_that_counted_them(spark):
+    turns = turn_table(spark, [(1, None, "user", "a " * words) for words in (1, 2, 2, 3, 4)])
+    nodes = rows_of(prefix_trie(turns).with_turns(turns).select("words", "text"))
+    assert_same_rows(nodes, [(0, None), *((words, "a " * words) for words in (1, 2, 2, 3, 4))])
