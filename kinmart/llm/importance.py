@@ -106,6 +106,23 @@ def _gumbel_noise(seed: int) -> Column:
     return F.floor(-SCALE * F.ln(-F.ln(uniform)))
 
 
+def _scored(docs: DataFrame, model: ImportanceModel, seed: int, *carried: Column) -> DataFrame:
+    weighed = docs.select("doc_id", *carried, model.weigh(F.col("text")).alias("weighed"))
+    flat = weighed.select("*", "weighed.*").drop("weighed")
+    return saved(flat.withColumn("score", F.col("weight") + _gumbel_noise(seed)))
+
+
+def _ranked(scored: DataFrame, share: float, min_words: int) -> DataFrame:
+    if not 0 <= share <= 1:
+        raise ValueError("the share must be between 0 and 1")
+    is_eligible = F.col("n_words") >= min_words
+    drawn = math.floor(Fraction(str(share)) * scored.where(is_eligible).count())
+    order = [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_words")]
+    ranked = number_rows(scored.where(is_eligible), order, "place")
+    everyone = ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
+    return everyone.withColumn("rank", F.when(F.col("place") <= drawn, F.col("place")))
+
+
 def resample(
     docs: DataFrame, model: ImportanceModel, share: float = 0.25, min_words: int = 20, seed: int = 7
 ) -> DataFrame:
@@ -119,14 +136,22 @@ def resample(
     are weighed whole, however long; a null one has no words. Other columns are ignored, and an empty table gives no
     rows.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("the share must be between 0 and 1")
-    weighed = docs.select("doc_id", model.weigh(F.col("text")).alias("weighed")).select("doc_id", "weighed.*")
-    scored = saved(weighed.withColumn("score", F.col("weight") + _gumbel_noise(seed)))
-    is_eligible = F.col("n_words") >= min_words
-    drawn = math.floor(Fraction(str(share)) * scored.where(is_eligible).count())
-    order = [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_words")]
-    ranked = number_rows(scored.where(is_eligible), order, "place")
-    everyone = ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
-    rank = F.when(F.col("place") <= drawn, F.col("place")).alias("rank")
-    return everyone.select("doc_id", "n_features", "weight", "score", rank, "n_words")
+    ranked = _ranked(_scored(docs, model, seed), share, min_words)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def keep_drawn(
+    docs: DataFrame, model: ImportanceModel, share: float = 0.25, min_words: int = 20, seed: int = 7
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample` draws, with all their columns unchanged.
+
+    A row above the lowest drawn score is kept where it lies. Only those with exactly that score are shuffled, so that
+    of repeated rows at the cut just as many stay as are drawn.
+    """
+    whole, number = F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("number")
+    scored, score = _scored(docs, model, seed, whole, number), F.col("score")
+    drawn = _ranked(scored.drop("whole"), share, min_words).where(F.isnotnull("rank"))
+    cut = F.lit(drawn.agg(F.min(score)).first()[0])
+    above = scored.where((score > cut) & (F.col("n_words") >= min_words))
+    level = scored.where(score == cut).join(drawn.where(score == cut), "number", "left_semi")
+    return above.unionByName(level).select("whole.*")

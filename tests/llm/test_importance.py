@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinmart.llm.bit_planes import count_planes, signed_planes, weighted_counts
-from kinmart.llm.importance import Features, ImportanceModel, fit_importance, resample
+from kinmart.llm.importance import Features, ImportanceModel, fit_importance, keep_drawn, resample
 from kinmart.llm.reports import resampled_documents
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, stored, with_clashes
@@ -78,3 +78,19 @@ def test_the_report(spark, medium):
     found = resampled_documents(spark, medium)
     assert {kind for _, kind in found.dtypes} == {"bigint"}
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_exactly_the_drawn_rows_are_kept_whole(spark, share):
+    # The copies are so many that the cut at one half falls among them.
+    texts = {n: prose(n, 15 + n) for n in range(30)} | {30: None, 31: "", None: prose(40, 20_000)}
+    docs = with_clashes(documents(spark, [*texts.items(), *[(9, texts[9])] * 60]), "score", "rank", "whole", "number")
+    model = ImportanceModel(Features(), np.arange(10_000) - 5_000)
+    drawn = [doc_id for (doc_id,) in rows_of(resample(docs, model, share).dropna(subset="rank").select("doc_id"))]
+    kept = keep_drawn(docs, model, share)
+    assert kept.columns == docs.columns and len(drawn) == int(share * 86)
+    assert_same_rows(kept.select("doc_id", "text", "score"), [(doc_id, texts[doc_id], "extra") for doc_id in drawn])
+
+
+def test_nothing_is_kept_of_no_documents(spark):
+    assert rows_of(keep_drawn(documents(spark, []), ImportanceModel(Features(), np.ones(10_000, int)))) == []
