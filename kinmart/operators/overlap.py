@@ -1,41 +1,78 @@
 """How many people each pair of categories has in common."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinmart.operators.skew import lookup, reusable
 from kinmart.session import shuffle_partitions
 from kinmart.sources.scratch import materialize
 
 PART_SIZE = 128
 
 
-def baskets(rows: DataFrame, category: str) -> DataFrame:
-    """Each distinct set of categories that some ``userid`` has, as ``basket``, with its ``users``.
+class Baskets(NamedTuple):
+    """The categories that each user has.
 
-    ``category`` comes from a catalogue, such as chains or source systems. That bounds a basket however many
-    rows its user has, and sets are merged before the shuffle.
+    ``small`` has each distinct set of a few categories as ``basket``, with its ``users``. A user with more, such as the
+    walk-in account, is a ``group`` in ``large`` instead, with a row for each ``member`` and their number as ``size``.
     """
-    per_user = rows.groupBy("userid").agg(F.sort_array(F.collect_set(category)).alias("basket"))
-    return materialize(per_user.where(F.array_size("basket") > 0).groupBy("basket").agg(F.count("*").alias("users")))
+
+    small: DataFrame
+    large: DataFrame
+
+    def users(self) -> Column:
+        """The number of users that have any category."""
+        one_each = self.large.select("group").distinct().select(F.lit(1))
+        return self.small.select("users").union(one_each).agg(F.sum("users")).scalar()
+
+
+def baskets(rows: DataFrame, category: str, part_size: int = PART_SIZE) -> Baskets:
+    """The non-null values of ``category`` that each ``userid`` has. No row holds more than ``part_size`` of them."""
+    held = rows.select(F.struct("userid").alias("group"), F.col(category).alias("member")).dropna()
+    held = reusable(held.distinct())
+    sizes = held.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup(held, materialize(sizes.where(F.col("size") > part_size)), ["group"], "left")
+    basket = F.sort_array(F.collect_list("member")).alias("basket")
+    per_user = sized.where(F.isnull("size")).groupBy("group").agg(basket)
+    small = per_user.groupBy("basket").agg(F.count("*").alias("users"))
+    return Baskets(materialize(small), materialize(sized.where(F.isnotnull("size"))))
+
+
+def member_pairs(members: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """``a`` and ``b``, the lesser first, for each two rows of a ``group``, given their ``member`` and its ``size``.
+
+    This is for reports whose result is the pairs. A group is dealt into parts of about ``part_size``, and each two
+    parts are a join key of their own, so no row or task holds a whole group.
+    """
+    parts = F.ceil(F.col("size") / part_size)
+    # Declared non-null like the exploded numbers, or the join would cast its keys and shuffle them again.
+    own = F.coalesce(F.pmod(F.xxhash64("member"), parts), F.lit(0))
+    tile = F.struct("group", "row", "column").alias("tile")
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        placed = members.select("group", F.col("member").alias(name), row.alias("row"), column.alias("column"))
+        # Tiles are few bytes but much work, so adaptive execution would use too few tasks.
+        return placed.select(tile, name).repartition(shuffle_partitions(members.sparkSession), "tile")
+
+    ones = side("one", own, F.explode(F.sequence(own, parts - 1)))
+    others = side("other", F.explode(F.sequence(F.lit(0), own)), own)
+    once = (F.col("tile.row") < F.col("tile.column")) | (F.col("one") < F.col("other"))
+    met = ones.join(others.hint("merge"), "tile").where(once)
+    return met.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
 
 
-def shared_users(counted_baskets: DataFrame, at_least: int = 1, part_size: int = PART_SIZE) -> DataFrame:
+def shared_users(counted: Baskets, at_least: int = 1, part_size: int = PART_SIZE) -> DataFrame:
     """Categories ``a`` and ``b``, the lesser first, with ``shared``, ``users_a`` and ``users_b``.
 
-    Users are never joined with themselves. Each task adds its baskets into a table of counts by category
-    pair, and only those counts are shuffled. A large basket, such as the walk-in account's, is first cut into
-    parts whose combinations go to different tasks.
+    Each task adds its small baskets, or its tiles of the large ones, into a table of counts by category pair, and only
+    those counts are shuffled.
     """
-    basket, size = F.col("basket"), F.array_size("basket")
-    sizes = counted_baskets.withColumn("a", F.explode(basket)).groupBy("a").agg(F.sum("users").alias("users_a"))
-    whole = counted_baskets.where(size <= part_size).select("users", basket.alias("left"), basket.alias("right"))
-    cut = (
-        counted_baskets.where(size > part_size)
-        .withColumn("left", F.explode(F.sequence(F.lit(1), size, F.lit(part_size))))
-        .withColumn("right", F.explode(F.sequence("left", size, F.lit(part_size))))
-        .select("users", *(F.slice(basket, F.col(start), part_size).alias(start) for start in ("left", "right")))
-        .repartition(shuffle_partitions(counted_baskets.sparkSession), "left", "right")
-    )
-    cells = whole.unionByName(cut).withColumn("a", F.explode("left")).withColumn("b", F.explode("right"))
-    shared = cells.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("users").alias("shared"))
+    each = counted.small.withColumn("a", F.explode("basket"))
+    holders = each.select("a", "users").union(counted.large.select("member", F.lit(1)))
+    sizes = holders.groupBy("a").agg(F.sum("users").alias("users_a"))
+    cells = each.select("a", F.explode("basket").alias("b"), "users").where(F.col("a") < F.col("b"))
+    cells = cells.union(member_pairs(counted.large, part_size).withColumn("users", F.lit(1)))
+    shared = cells.groupBy("a", "b").agg(F.sum("users").alias("shared"))
     return shared.where(F.col("shared") >= at_least).join(sizes, "a").join(sizes.toDF("b", "users_b"), "b")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.times import month_start
 from kinmart.operators.identity import with_userid, with_wifi_source_id
+from kinmart.operators.overlap import member_pairs
 from kinmart.operators.sessions import located_sessions
 from kinmart.plans.builders import purchases
-from kinmart.session import shuffle_partitions
 from kinmart.sources.schemas import RECEIPTS, REGISTRY, WIFI_SESSIONS
 from kinmart.sources.scratch import materialize
 from kinmart.sources.staging import Source, read_tables
@@ -15,6 +15,8 @@ from kinmart.sources.staging import Source, read_tables
 # Sketch sizes as powers of two. Their standard errors are about 1.1% and 0.6%.
 HLL_BITS = 13
 THETA_BITS = 15
+# A full theta sketch has up to half a megabyte, and a task holds two parts at a time.
+_SKETCHES_PER_PART = 16
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
@@ -43,16 +45,12 @@ def approx_venue_overlap(spark: SparkSession, source: Source) -> DataFrame:
     sessions = located_sessions(*read_tables(spark, source, WIFI_SESSIONS, REGISTRY))
     people = F.theta_sketch_agg("userid", THETA_BITS).alias("people")
     sketches = materialize(sessions.groupBy("empreendimento").agg(people))
-    venues = sketches.agg(F.sort_array(F.collect_list("empreendimento")).alias("venues"))
-    firsts = venues.select("venues", F.posexplode("venues").alias("position", "venue_a"))
-    firsts = firsts.repartition(shuffle_partitions(spark), "position")
-    later = F.slice("venues", F.col("position") + 2, F.array_size("venues"))
-    pairs = firsts.select("venue_a", F.explode(later).alias("venue_b"))
-    sized = sketches.withColumn("users", F.theta_sketch_estimate("people"))
-    for side in ("a", "b"):
-        pairs = pairs.join(sized.toDF(f"venue_{side}", f"people_{side}", f"users_{side}"), f"venue_{side}")
-    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("people_a", "people_b")), "users_a", "users_b")
-    return pairs.select("venue_a", "venue_b", "users_a", "users_b", shared.alias("shared_users"))
+    venue = F.struct("empreendimento", F.theta_sketch_estimate("people").alias("users"), "people")
+    venues = sketches.select(F.lit(0).alias("group"), venue.alias("member"), F.lit(sketches.count()).alias("size"))
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a.people", "b.people")), "a.users", "b.users")
+    pairs = member_pairs(venues, _SKETCHES_PER_PART)
+    figures = pairs.select("a.empreendimento", "b.empreendimento", "a.users", "b.users", shared)
+    return figures.toDF("venue_a", "venue_b", "users_a", "users_b", "shared_users")
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:

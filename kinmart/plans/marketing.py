@@ -212,7 +212,7 @@ def chain_affinity(spark: SparkSession, source: Source, min_shared: int = 5) ->
     """Pairs of chains with buyers in common, and their ``lift``: how many times more than chance would give."""
     receipts, leases, registry = read_tables(spark, source, RECEIPTS, LEASES, REGISTRY)
     shopped = baskets(with_tenant(purchases(receipts, registry, LEASE_KEY), _chain_by_lease(leases)), "rede")
-    everyone = shopped.agg(F.sum("users").cast("double")).scalar()
+    everyone = shopped.users().cast("double")
     return shared_users(shopped, min_shared).select(
         F.col("a").alias("rede_a"),
         F.col("b").alias("rede_b"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinmart.operators.fill import fill_gaps
 from kinmart.operators.ordered import OrderedGroups, following, greatest_before, number_rows, previous, total_before
-from kinmart.operators.overlap import baskets, shared_users
+from kinmart.operators.overlap import baskets, member_pairs, shared_users
 from kinmart.operators.ranking import with_quantile_scores
 from kinmart.operators.rows import keep_first, literal_table
 from kinmart.operators.skew import hot_keys, lookup, salted_join
@@ -137,11 +137,20 @@ def test_quantile_scores_are_exact_and_equal_for_ties(spark, either_size):
     assert_same_rows(scored, [(v, 1 + 5 * sum(other < v for other in values) // len(values)) for v in values])
 
 
-def test_a_large_basket_is_cut_and_counts_in_full(spark):
+def test_a_large_basket_is_cut_and_counts_in_full(spark, either_size):
     chance = random.Random(4)
     rows = [(0, chain) for chain in range(23)] + [(chance.randrange(1, 30), chance.randrange(25)) for _ in range(150)]
     users = {chain: {user for user, other in rows if other == chain} for _, chain in rows}
     pairs = [(a, b, len(users[a] & users[b]), len(users[a]), len(users[b])) for a, b in combinations(sorted(users), 2)]
-    counted = baskets(literal_table(spark, "userid int, chain int", [*rows, (99, None)]), "chain")
+    counted = baskets(literal_table(spark, "userid int, chain int", [*rows, (99, None)]), "chain", part_size=5)
+    assert max(len(basket) for basket, _ in rows_of(counted.small)) == 5
+    assert rows_of(spark.range(1).select(counted.users())) == [(len({user for user, _ in rows}),)]
     found = shared_users(counted, at_least=2, part_size=5).select("a", "b", "shared", "users_a", "users_b")
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= 2])
+
+
+def test_the_pairs_of_one_group_come_once_and_from_all_tasks(spark):
+    members = spark.range(300).selectExpr("0 AS group", "id AS member", "300 AS size")
+    pairs = rows_of(member_pairs(members, part_size=20).withColumn("task", F.spark_partition_id()))
+    assert sorted(pair[:2] for pair in pairs) == list(combinations(range(300), 2))
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 4
