@@ -182,13 +182,19 @@ def _with_position(draws: DataFrame, knots: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, schedule: Schedule, budget: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
+    docs: DataFrame,
+    schedule: Schedule,
+    budget: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+    keyed: bool = True,
 ) -> Mix:
     """Order rows of ``doc_id``, ``source`` and ``text`` for a training run of ``budget`` times all their words.
 
     A source's target stops at ``max_epochs`` times its size; the others share the excess by weight, each keeping
     the shape of its schedule. Only a source's last draw may be a part of a document, so that it meets its target to
-    the word. The same input and ``seed`` give the same order, whatever the partitioning.
+    the word. The same input and ``seed`` give the same order, whatever the partitioning. Only a ``keyed`` mix hashes
+    each text into a ``key``, which :meth:`Mix.texts` needs to find it again.
 
     Words are split at ASCII white space, and texts count whole, however long. One that is null or has no words is
     never drawn. Null is a source like any other, and a source that the schedule lacks has no weight. Every row is a
@@ -198,7 +204,8 @@ def mix_sources(
     if budget < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and there is at least one epoch")
     size, row = word_count(F.col("text")).alias("size"), F.monotonically_increasing_id()
-    sized = saved(docs.select(row.alias("row"), row_key().alias("key"), "doc_id", "source", size))
+    keys = [row_key().alias("key")] if keyed else []
+    sized = saved(docs.select(row.alias("row"), *keys, "doc_id", "source", size))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
     sources = saved(_with_targets(_integrated(sources, schedule), budget, max_epochs).withColumn("source_no", row))
     documents = lookup(sized, sources.drop("shares", "demand", "weight"), ["source"], null_safe=True)
@@ -206,4 +213,4 @@ def mix_sources(
     scheduled = lookup(draws, sources.select("source_no", "source", "shares", "demand", "weight"), ["source_no"])
     timed = _with_position(scheduled, schedule.knots).select("position", "row", "doc_id", "source", "epoch", "words")
     ordered = number_rows(timed, ascending("position", "source", "epoch", "doc_id", "words"), "step")
-    return Mix(documents.select("row", "key", "doc_id", "source", "size", "source_size", "target"), ordered)
+    return Mix(documents.select(*sized.columns, "source_size", "target"), ordered)

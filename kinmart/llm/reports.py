@@ -107,7 +107,7 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, source: str, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
     """How much of each of the ``documents`` a curriculum takes, whose sources average ``weights`` in turn."""
     docs = corpus_table(spark, source, "documents")
-    mix = mix_sources(docs, Schedule.sharpening(weights_in_turn(docs, weights)))
+    mix = mix_sources(docs, Schedule.sharpening(weights_in_turn(docs, weights)), keyed=False)
     return mix.per_document().select("doc_id", "size", "source_size", "target", "taken", "n_draws", "first_step")
 
 
