@@ -6,16 +6,20 @@ the wait list between is sorted: about nine times the square root of the sample'
 """
 
 from collections.abc import Callable
-from math import sqrt
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinmart.operators.skew import lookup
+from kinmart.operators.skew import lookup, needs_shuffle
 from kinmart.sources.scratch import materialize
 
 # The negative logarithm of the chance that a threshold lies on the wrong side of the cut, which costs another pass.
 _CAUTION = 10.0
+# How often a much repeated row should show up in the search for those, and must. It falls short once in 1e30 times.
+_SIGHTINGS, _LEAST_SIGHTINGS = 100, 10
+# That search reads the rows once more, which pays only if no more than this share of them is left to be counted.
+_MAX_COUNTED_SHARE = 0.1
 
 
 def thresholds(total: int, size: int, caution: float = _CAUTION) -> tuple[float, float]:
@@ -45,10 +49,31 @@ def least_drawn(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     return _least(lambda limit: rows.withColumn("_draw", draw).where(F.col("_draw") < limit), total, size).drop("_draw")
 
 
-def _wait(copy: Column) -> Column:
-    """How long after the previous one a row's ``copy``-th copy is drawn: exponential in the copies left."""
+def _wait(copy: Column, copies: Column) -> Column:
+    """How long after the previous one the ``copy``-th of a row's ``copies`` is drawn: exponential in those left."""
     uniform = (F.shiftrightunsigned(F.xxhash64("_fingerprint", copy.cast("long")), 11) + 0.5) / float(2**53)
-    return -F.log(uniform) / (F.col("count") - copy + 1)
+    return -F.log(uniform) / (copies - copy + 1)
+
+
+def _first_draw(copies: Column) -> Column:
+    return -F.expm1(-_wait(F.lit(1), copies))
+
+
+def _worth_counting(fingerprints: DataFrame, limit: float) -> DataFrame:
+    """All copies of the rows that may have a draw under ``limit``. Most others go where they are read.
+
+    More copies make a row's first draw smaller. So a row that would miss the limit even with many copies is out, unless
+    it has still more. Such rows are too frequent to escape a random search, and are let through by name.
+    """
+    share = sqrt(_SIGHTINGS * limit)
+    if share > _MAX_COUNTED_SHARE:
+        return fingerprints
+    sighted = fingerprints.sample(share, seed=1).groupBy("_fingerprint").count()
+    frequent = materialize(sighted.where(F.col("count") >= _LEAST_SIGHTINGS))
+    if needs_shuffle(fingerprints, frequent):
+        return fingerprints
+    may_contend = F.isnotnull("count") | (_first_draw(F.lit(ceil(_SIGHTINGS / share))) < limit)
+    return fingerprints.join(F.broadcast(frequent), "_fingerprint", "left").where(may_contend).drop("count")
 
 
 def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -56,7 +81,8 @@ def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
 
     The sample depends on the seed and the values alone, and not on row order, files or cluster size. Identical copies
     are drawn independently; as they can't be told apart, their draws are generated in ascending order (Rényi, 1953),
-    which needs only their number. So all that is shuffled is a hash and a count for each distinct row.
+    which needs only their number. So all that is shuffled is a hash and a count for some distinct rows: in a large
+    table, for about twenty times the square root of its rows times ``size``.
     """
     if (total := rows.count()) <= size:
         return rows
@@ -64,11 +90,12 @@ def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     marked = rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)))
 
     def copies_below(limit: float) -> DataFrame:
-        distinct = marked.groupBy("_fingerprint").count().where(-F.expm1(-_wait(F.lit(1))) < limit)
+        counted, count = _worth_counting(marked.select("_fingerprint"), limit), F.col("count")
+        distinct = counted.groupBy("_fingerprint").count().where(_first_draw(count) < limit)
         # The chance that more copies than this are under the limit is less than 1e-30.
-        enough = F.least("count", F.ceil(2 * limit * F.col("count")) + 100)
+        enough = F.least(count, F.ceil(2 * limit * count) + 100)
         copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), enough)))
-        time = F.sum(_wait(F.col("copy"))).over(Window.partitionBy("_fingerprint").orderBy("copy"))
+        time = F.sum(_wait(F.col("copy"), count)).over(Window.partitionBy("_fingerprint").orderBy("copy"))
         return copies.select("_fingerprint", (-F.expm1(-time)).alias("_draw")).where(F.col("_draw") < limit)
 
     wanted = _least(copies_below, total, size).groupBy("_fingerprint").agg(F.count("*").alias("_copies"))

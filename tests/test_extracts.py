@@ -79,3 +79,31 @@ def test_thresholds_that_miss_the_cut_cost_a_pass_and_change_nothing(spark, monk
     monkeypatch.setattr(sampling, "thresholds", lambda *given: tried.append(given) or thresholds(*given))
     assert_same_rows(uniform_sample(rows, 500, seed=1), expected)
     assert len(tried) > 1 and len(expected) == 500
+
+
+def repeated_values(spark):
+    """A third are one value, a third have about 900 to 1,900 copies each, and a third occur once."""
+    row = F.col("id")
+    graded = F.floor(F.pow(row - 1_000_000 + 300_000, 0.5) * 1.2)
+    value = F.when(row < 1_000_000, -1).when(row < 2_000_000, graded).otherwise(row)
+    return spark.range(3_000_000).select(value.alias("value"))
+
+
+def test_rejecting_rows_before_they_are_counted_changes_no_sample(spark, monkeypatch, either_size):
+    sample = rows_of(uniform_sample(repeated_values(spark), 100, seed=4))
+    monkeypatch.setattr(sampling, "_MAX_COUNTED_SHARE", 0.0)
+    assert_same_rows(uniform_sample(repeated_values(spark), 100, seed=4), sample)
+    assert len(sample) == 100 and 15 < sample.count((-1,)) < 52
+
+
+def test_four_times_the_rows_shuffle_about_twice_as_many_for_a_sample(spark, monkeypatch):
+    shuffled, save = Counter(), sampling.materialize
+
+    def measure_and_save(rows):
+        shuffled[total] += sum(measured(rows, "shuffleRecordsWritten"))
+        return save(rows)
+
+    monkeypatch.setattr(sampling, "materialize", measure_and_save)
+    for total in (2_000_000, 8_000_000):
+        assert len(set(rows_of(uniform_sample(spark.range(total), 50, seed=1)))) == 50
+    assert shuffled[8_000_000] < 2.1 * shuffled[2_000_000] < 600_000
