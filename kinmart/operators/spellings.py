@@ -64,7 +64,8 @@ def with_unified_names(rows: DataFrame, column: str, seen: str, cutoff: float =
     """
     spelt = reusable(spellings(rows, column, seen))
     aliases = alias_table(distinct_names(spelt), cutoff).select("name", "alias")
-    unified = lookup(spelt, aliases, ["name"]).select(
+    # Every name is found. But an inner join would test it for null before the grouping, and so clean every row.
+    unified = lookup(spelt, aliases, ["name"], "left").select(
         F.col("spelling").alias(column), F.coalesce("alias", "name").alias("_unified")
     )
     changes = materialize(unified.where(F.col(column) != F.col("_unified")))

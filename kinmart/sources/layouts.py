@@ -13,7 +13,7 @@ class Layout:
     """Partitions or ``buckets`` by one ``column``; by default neither.
 
     ``rule`` is SQL for the number of a row's partition, with ``{0}`` in place of the column. ``gathers`` shuffles each
-    partition's rows together, for fewer files; a large write to few partitions needn't.
+    partition's rows together, for fewer files; a large write to few partitions needn't, but a small one always does.
     """
 
     column: str | None = None

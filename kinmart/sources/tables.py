@@ -217,7 +217,7 @@ class StoredTable:
             write_buckets(rows, folder, layout.column, layout.buckets)
         elif layout.rule:
             rows = rows.withColumn(PARTITION, layout.partition())
-            rows = rows.hint("rebalance", PARTITION) if layout.gathers else rows
+            rows = rows.hint("rebalance", PARTITION) if layout.gathers or is_small(rows) else rows
             files.write_parquet(rows, folder, rows_per_file, PARTITION)
             names = [f"{version}/{name}" for name in files.listing(self.spark, folder) if name.startswith(PARTITION)]
         else:

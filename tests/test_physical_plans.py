@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from kinmart.operators.fill import spread_tax_ids
 from kinmart.operators.identity import new_entries
-from kinmart.plans import builders, cleansing, mart_sql
+from kinmart.plans import brands, builders, cleansing, mart_sql
 from kinmart.plans.mart import mart_transactions
 from kinmart.plans.refresh import Refresh
 from kinmart.sources import files
 from kinmart.sources.mart import REPLACED_TABLES, Mart
 from kinmart.sources.schemas import CUSTOMERS, RECEIPTS, REGISTRY
 from kinmart.sources.staging import open_staging, read_tables
-from tests.support import assert_matches_sql, measured, physical_plan
+from tests.support import assert_matches_sql, measured, physical_plan, session_settings
 
 
 def shuffles(plan: str) -> int:
@@ -96,3 +96,17 @@ def test_a_period_of_the_transaction_fact_opens_only_its_years(spark, tiny, tmp_
     assert re.search(r"PartitionFilters: \[[^]]*>= 2022\)[^]]*<= 2023\)", physical_plan(period))
     assert measured(period, "numFiles") == [len(list(tmp_path.glob("f_transacoes/*/*=202[23]/*.parquet")))]
     assert_matches_sql(period, tiny, f"{mart_sql.TRANSACTION_FACT} WHERE data >= '2022-06-01' AND data < '2024-01-01'")
+
+
+def test_a_small_transaction_fact_has_one_file_for_each_year(spark, tiny, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        mart_transactions(spark, tiny, tmp_path)
+    assert {len(list(year.glob("*.parquet"))) for year in tmp_path.glob("f_transacoes/*/*=20*")} == {1}
+
+
+def test_names_are_cleaned_only_after_their_rows_are_grouped(spark, tiny, monkeypatch):
+    plans, write = [], files.write_parquet
+    monkeypatch.setattr(files, "write_parquet", lambda rows, to: plans.append(physical_plan(rows)) or write(rows, to))
+    brands.unify_store_names(spark, tiny)
+    scans = [line for plan in plans for line in plan.splitlines() if RECEIPTS in line]
+    assert scans and all(re.search(r"DataFilters: \[isnotnull\(loja#\d+\)\]", scan) for scan in scans)
