@@ -11,7 +11,6 @@ from kinmart.functions.ids import candidate_userid, wifi_source_id
 from kinmart.operators.bloom import screened_lookup
 from kinmart.operators.fill import ATTRIBUTES
 from kinmart.operators.rows import ascending, keep_first
-from kinmart.operators.skew import lookup
 
 
 def is_identifiable() -> Column:
@@ -60,7 +59,8 @@ def with_userid(rows: DataFrame, registry: DataFrame, keep_unresolved: bool = Fa
 def redirected(rows: DataFrame, redirects: DataFrame, column: str = "userid") -> DataFrame:
     """Replace each person id in ``column`` that ``redirects`` lists as ``userid`` by its ``merged_userid``."""
     routes = redirects.select(F.col("userid").alias(column), F.col("merged_userid").alias("_merged"))
-    return lookup(rows, routes, [column], "left").withColumn(column, F.coalesce("_merged", column)).to(rows.schema)
+    routed = screened_lookup(rows, routes, [column], "left")
+    return routed.withColumn(column, F.coalesce("_merged", column)).to(rows.schema)
 
 
 def erasure_mark(column: str, value: Column | None = None) -> Column:
@@ -73,7 +73,7 @@ def without_erased(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column``, ``id`` or ``userid``, has no mark among ``marks``. A number is a Wi-Fi account."""
     is_text = rows.select(column).dtypes[0][1] == "string"
     marked = rows.select("*", erasure_mark(column, None if is_text else wifi_source_id(F.col(column))))
-    return lookup(marked, marks, marks.columns, "left_anti").drop(*marks.columns)
+    return screened_lookup(marked, marks, marks.columns, "left_anti").drop(*marks.columns)
 
 
 def with_wifi_source_id(rows: DataFrame) -> DataFrame:

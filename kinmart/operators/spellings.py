@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.text import clean_name
+from kinmart.operators.bloom import screened_lookup
 from kinmart.operators.graph import chain_ends
 from kinmart.operators.rows import keep_first
 from kinmart.operators.similarity import CUTOFF, similar_pairs
@@ -69,5 +70,5 @@ def with_unified_names(rows: DataFrame, column: str, seen: str, cutoff: float =
         F.col("spelling").alias(column), F.coalesce("alias", "name").alias("_unified")
     )
     changes = materialize(unified.where(F.col(column) != F.col("_unified")))
-    replaced = lookup(rows, changes, [column], "left").withColumn(column, F.coalesce("_unified", column))
+    replaced = screened_lookup(rows, changes, [column], "left").withColumn(column, F.coalesce("_unified", column))
     return replaced.select(rows.columns)

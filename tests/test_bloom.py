@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinmart.operators.bloom import MAX_KEYS, BloomFilter, screened_lookup
-from kinmart.operators.identity import with_userid
+from kinmart.operators.identity import erasure_mark, redirected, with_userid, without_erased
 from kinmart.operators.skew import MIN_HOT_ROWS, lookup
+from kinmart.operators.spellings import with_unified_names
 from tests.support import assert_same_rows, measured, physical_plan, rows_of, session_settings
 
 
@@ -55,3 +56,31 @@ def test_no_filter_is_built_where_most_ids_resolve_or_it_would_be_too_large(spar
     assert "_bits" not in physical_plan(with_userid(activity(spark, 10), registry))
     with session_settings(spark, {MAX_KEYS: 1_999}):
         assert "_bits" not in physical_plan(with_userid(activity(spark, 1), registry))
+
+
+@pytest.mark.parametrize("own_id", ["concat('WIFI-', id % 20000)", "id % 20000"])
+def test_an_erasure_shuffles_little_more_than_the_erased_rows(spark, own_id):
+    rows = spark.range(30_000).selectExpr("id AS n", f"if(id % 499 = 1, null, {own_id}) AS id")
+    marks = spark.range(0, 20_000, 50).selectExpr("concat('WIFI-', id) AS id").select(erasure_mark("id"))
+    kept = without_erased(rows, marks, "id")
+    assert sum(measured(kept, "shuffleRecordsWritten")) < 2_500
+    assert kept.columns == rows.columns
+    assert_same_rows(kept, rows_of(rows.where("n % 50 != 0 OR id IS NULL")))
+
+
+def test_a_merge_shuffles_little_more_than_the_redirected_rows(spark):
+    rows = spark.range(30_000).selectExpr("id AS n", "if(id % 499 = 1, null, string(id % 20000)) AS userid")
+    redirects = spark.range(0, 20_000, 50).selectExpr("string(id) AS userid", "'merged' AS merged_userid")
+    merged = redirected(rows, redirects)
+    assert sum(measured(merged, "shuffleRecordsWritten")) < 2_500
+    assert merged.schema == rows.schema
+    assert_same_rows(merged, rows_of(rows.selectExpr("n", "if(int(userid) % 50 = 0, 'merged', userid)")))
+
+
+def test_rows_whose_spelling_stays_are_not_shuffled(spark):
+    name = "if(id % 20 = 0, 'Casa  Azul', concat('Loja ', repeat(char(65 + id % 26), 9)))"
+    rows = spark.range(20_000).selectExpr(f"{name} AS marca", "TIMESTAMP_NTZ '2020-01-01' AS criado", "id AS n")
+    with session_settings(spark, {MIN_HOT_ROWS: 10_000}):
+        unified = with_unified_names(rows, "marca", "criado")
+    assert sum(measured(unified, "shuffleRecordsWritten")) < 2_000
+    assert_same_rows(unified, rows_of(rows.replace("Casa  Azul", "Casa Azul", "marca")))
