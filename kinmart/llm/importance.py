@@ -5,13 +5,15 @@ of its two smoothed shares, in whole thousandths. A second pass turns each docum
 multiplies them with those of the gains (:mod:`bit_planes`), so weights are exact integers. The highest weights plus
 Gumbel noise are then a sample without replacement (Kool, van Hoof and Welling, 2019).
 
-No text or feature is shuffled: only a count for each bucket and task, and four numbers for each document.
+No text or feature is shuffled, only counts by bucket and by score. Those by score tell exactly where the draw ends, so
+only the drawn documents are sorted, at five numbers each.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -112,15 +114,29 @@ def _scored(docs: DataFrame, model: ImportanceModel, seed: int, *carried: Column
     return saved(flat.withColumn("score", F.col("weight") + _gumbel_noise(seed)))
 
 
-def _ranked(scored: DataFrame, share: float, min_words: int) -> DataFrame:
-    if not 0 <= share <= 1:
-        raise ValueError("the share must be between 0 and 1")
-    is_eligible = F.col("n_words") >= min_words
-    drawn = math.floor(Fraction(str(share)) * scored.where(is_eligible).count())
-    order = [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_words")]
-    ranked = number_rows(scored.where(is_eligible), order, "place")
-    everyone = ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
-    return everyone.withColumn("rank", F.when(F.col("place") <= drawn, F.col("place")))
+class _Cut(NamedTuple):
+    """A draw ends at ``score``. It has the ``n_above`` rows that score more, and ``n_level`` that score just that."""
+
+    score: int
+    n_above: int
+    n_level: int
+
+    @classmethod
+    def of(cls, eligible: DataFrame, share: float) -> "_Cut":
+        if not 0 <= share <= 1:
+            raise ValueError("the share must be between 0 and 1")
+        # Scores are whole numbers within the range of the gains plus that of the noise, however many rows there are.
+        counts = sorted(eligible.groupBy("score").count().collect(), reverse=True)
+        n_drawn, n_above = math.floor(Fraction(str(share)) * sum(count for _, count in counts)), 0
+        for score, count in counts:
+            if n_above + count >= n_drawn:
+                return cls(score, n_above, n_drawn - n_above)
+            n_above += count
+        return cls(0, 0, 0)
+
+
+def _placed(scored: DataFrame, *tie_breaks: Column) -> DataFrame:
+    return number_rows(scored, [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_words"), *tie_breaks], "place")
 
 
 def resample(
@@ -136,8 +152,12 @@ def resample(
     are weighed whole, however long; a null one has no words. Other columns are ignored, and an empty table gives no
     rows.
     """
-    ranked = _ranked(_scored(docs, model, seed), share, min_words)
-    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+    scored, is_eligible = _scored(docs, model, seed), F.col("n_words") >= min_words
+    cut = _Cut.of(scored.where(is_eligible), share)
+    contends = is_eligible & (F.col("score") >= cut.score)
+    everyone = _placed(scored.where(contends)).unionByName(scored.where(~contends), allowMissingColumns=True)
+    rank = F.when(F.col("place") <= cut.n_above + cut.n_level, F.col("place"))
+    return everyone.select("doc_id", "n_features", "weight", "score", rank.alias("rank"), "n_words")
 
 
 def keep_drawn(
@@ -145,13 +165,12 @@ def keep_drawn(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`resample` draws, with all their columns unchanged.
 
-    A row above the lowest drawn score is kept where it lies. Only those with exactly that score are shuffled, so that
+    A row above the lowest drawn score is kept where it lies. Only those with exactly that score are sorted, so that
     of repeated rows at the cut just as many stay as are drawn.
     """
     whole, number = F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("number")
-    scored, score = _scored(docs, model, seed, whole, number), F.col("score")
-    drawn = _ranked(scored.drop("whole"), share, min_words).where(F.isnotnull("rank"))
-    cut = F.lit(drawn.agg(F.min(score)).first()[0])
-    above = scored.where((score > cut) & (F.col("n_words") >= min_words))
-    level = scored.where(score == cut).join(drawn.where(score == cut), "number", "left_semi")
-    return above.unionByName(level).select("whole.*")
+    eligible = _scored(docs, model, seed, whole, number).where(F.col("n_words") >= min_words)
+    cut = _Cut.of(eligible, share)
+    above, level = eligible.where(F.col("score") > cut.score), eligible.where(F.col("score") == cut.score)
+    drawn = _placed(level.drop("whole"), F.asc("number")).where(F.col("place") <= cut.n_level)
+    return above.unionByName(level.join(drawn, "number", "left_semi")).select("whole.*")

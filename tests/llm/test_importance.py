@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kinmart.llm import importance
 from kinmart.llm.bit_planes import count_planes, signed_planes, weighted_counts
 from kinmart.llm.importance import Features, ImportanceModel, fit_importance, keep_drawn, resample
 from kinmart.llm.reports import resampled_documents
+from kinmart.operators.ordered import number_rows
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -58,6 +60,21 @@ def test_ties_go_to_the_smaller_id(spark):
     assert [row[4] for row in in_order] == [*range(1, 2_998), None, None, None]
 
 
+def test_rows_below_the_cut_are_never_sorted(spark, monkeypatch):
+    sorted_rows = []
+
+    def counting(rows, order, name):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, order, name)
+
+    monkeypatch.setattr(importance, "number_rows", counting)
+    docs = documents(spark, [(n, "same") for n in range(4_000)])
+    indifferent = ImportanceModel(Features(buckets=70), np.zeros(70, int))
+    assert resample(docs, indifferent, 0.1, min_words=1).dropna().count() == 400
+    assert keep_drawn(docs, indifferent, 0.1, min_words=1).count() == 400
+    assert 400 <= sorted_rows[0] < 410 and sorted_rows[1] < 10
+
+
 def test_the_sample_leans_to_the_target(spark):
     docs = documents(spark, [(n, prose(n, 50, "ab" if n < 100 else "xy")) for n in range(1_000)])
     model = fit_importance(docs, documents(spark, [(0, prose(-1, 20_000, "ab"))]))
