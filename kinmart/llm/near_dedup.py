@@ -33,6 +33,7 @@ from kinmart.llm.batches import (
     whole_groups,
 )
 from kinmart.llm.frames import grouped_by, row_key, saved, with_totals
+from kinmart.operators.bloom import possible_matches
 from kinmart.operators.graph import connected_components
 from kinmart.operators.prefix_filter import rarest_first
 from kinmart.operators.skew import lookup
@@ -321,10 +322,15 @@ def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return with_theirs.join(table.toDF("key", "ours"), "key")
 
 
+def _keys_in(pairs: DataFrame) -> DataFrame:
+    return saved(pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct())
+
+
 def linked_pairs(docs: DataFrame, pairs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Those of some distinct ``pairs`` of row keys, ``key`` and ``other``, whose texts in ``docs`` are linked.
 
     Set sizes and then sketches discard nearly all others, so only the texts of likely pairs are brought together.
+    Before each step, a size-checked Bloom filter drops the rows that are in no remaining pair where they are read.
     """
 
     @F.arrow_udf("boolean")
@@ -349,12 +355,14 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, rule: Similarity = Similarit
         return saved(_with_both_sides(candidates, table).select("key", "other", test.alias("passes"))).where("passes")
 
     texts, (above, below) = docs.select(row_key().alias("key"), "text"), rule.exact.as_integer_ratio()
-    sketched = texts.select("key", _sketch(rule).alias("sketch")).select("key", "sketch.n_shingles", "sketch.registers")
-    sketched = saved(sketched.dropDuplicates(["key"])).where(F.col("n_shingles") > 0)
+    pairs = saved(pairs)
+    paired = possible_matches(texts, _keys_in(pairs), ["key"]).select("key", _sketch(rule).alias("sketch"))
+    sketched = saved(paired.select("key", "sketch.n_shingles", "sketch.registers").dropDuplicates(["key"]))
     sizes_fit = F.least("ours", "theirs") * below >= F.greatest("ours", "theirs") * above
-    fitting = passing(saved(pairs), sketched.select("key", "n_shingles"), sizes_fit)
-    likely = passing(fitting, sketched.select("key", F.struct("n_shingles", "registers")), is_likely("ours", "theirs"))
-    wanted = saved(likely.select(F.explode(F.array("key", "other")).alias("key")).distinct())
-    fetched = saved(lookup(texts, wanted, ["key"], "left_semi").dropDuplicates(["key"]))
+    fitting = passing(pairs, sketched.select("key", "n_shingles").where(F.col("n_shingles") > 0), sizes_fit)
+    sketches = possible_matches(sketched, _keys_in(fitting), ["key"]).select("key", F.struct("n_shingles", "registers"))
+    likely = passing(fitting, sketches, is_likely("ours", "theirs"))
+    wanted = _keys_in(likely)
+    fetched = saved(possible_matches(texts, wanted, ["key"]).dropDuplicates(["key"]).join(wanted, "key"))
     # Near copies compress so well that their files would pass for small enough to broadcast.
     return passing(likely, fetched.hint("merge"), is_linked("ours", "theirs")).drop("passes")
