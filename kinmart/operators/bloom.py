@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinmart.operators.skew import lookup, needs_shuffle, with_key_types
+from kinmart.operators.skew import is_small, lookup, needs_shuffle, with_key_types
 from kinmart.sources.scratch import materialize
 
 MAX_KEYS = "spark.kinmart.maxBloomKeys"
@@ -68,6 +68,25 @@ def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return screen.split(rows)[0] if screen else rows
 
 
+def split_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key may be in ``table``, and those whose key is not. Null is a key, and no key is on both sides.
+
+    Where ``rows`` are small or ``table`` is too large, all are on the first side and the second is None.
+    """
+    screen = None if is_small(rows) else BloomFilter.of(with_key_types(table, rows, keys), keys)
+    return screen.split(rows) if screen else (rows, None)
+
+
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """As :func:`split_matches`, for the keys that several ``rows`` have. Only the keys' hashes are shuffled."""
+    if is_small(rows):
+        return rows, None
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    rivals, alone = split_matches(hashed, repeated, ["_hash"])
+    return (rows, None) if alone is None else (rivals.drop("_hash"), alone.drop("_hash"))
+
+
 def _filter_if_most_miss(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> BloomFilter | None:
     """A filter of ``table``, if a small trial shows that most rows miss it, and more of them than it has keys."""
     if not needs_shuffle(rows, table) or (n_keys := table.count()) > _max_keys(table):
@@ -96,3 +115,8 @@ def screened_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     joined = lookup(doubtful, marked, keys, "left")
     joined = joined.where(F.isnull("_found")) if how == "left_anti" else joined
     return joined.drop("_found").unionByName(strangers, allowMissingColumns=True)
+
+
+def sharing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` with a non-null ``key`` that one of ``others`` has."""
+    return screened_lookup(rows, others.select(key).dropna().distinct(), [key], "left_semi").select(rows.columns)

@@ -41,6 +41,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """The rows of ``left`` whose ``keys`` are not in ``right``. With ``null_safe``, null matches null.
+
+    It is spelt as a left join, since Spark would move an anti join in front of the joins that narrow ``left`` down.
+    """
+    marked = right.select(*keys, F.lit(True).alias("_found"))
+    return join_on(left, marked, keys, "left", null_safe).where(F.isnull("_found")).drop("_found")
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A few constant rows as a table whose size Spark knows and that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -49,13 +49,18 @@ def is_recent(after: date = CUSTOMERS_AFTER) -> Column:
     return F.col("atualizado") > moment(after)
 
 
-def surviving_records(records: DataFrame, registry: DataFrame, after: date = CUSTOMERS_AFTER) -> DataFrame:
+def surviving_records(records: DataFrame, registry: DataFrame | None, after: date = CUSTOMERS_AFTER) -> DataFrame:
     """Each person's newest record, completed from their others, if it is recent.
 
     ``records`` have had their tax ids spread. Old records donate values, so the cut follows the fill. It
-    can precede the choice of the newest, since an old record only wins where all are old.
+    can precede the choice of the newest, since an old record only wins where all are old. Without a
+    ``registry``, the records carry their ``userid`` already, which spares them a shuffle.
     """
-    filled = spread_attributes(records.where(is_identifiable()).select(schemas.columns(schemas.CUSTOMERS)))
+    identifiable, columns = records.where(is_identifiable()), schemas.columns(schemas.CUSTOMERS)
+    if registry is None:
+        filled = spread_attributes(identifiable.select(*columns, "userid"))
+        return latest_records(filled.where(is_recent(after) & F.isnotnull("userid")))
+    filled = spread_attributes(identifiable.select(columns))
     return latest_records(with_userid(reusable(filled.where(is_recent(after))), registry))
 
 
@@ -93,7 +98,7 @@ def cleaned_people(
 
 def customer_dimension(
     records: DataFrame,
-    registry: DataFrame,
+    registry: DataFrame | None,
     first_names: DataFrame | None = None,
     email_rules: DataFrame | None = None,
     numbering_plan: DataFrame | None = None,

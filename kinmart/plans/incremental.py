@@ -4,28 +4,31 @@ A change spreads along three paths. Records with the same e-mail address and nam
 Records with the same tax id may borrow other attributes. And any record of a person may become, or cease to be,
 their newest. Only the people reached that way are rebuilt.
 
-For that the mart keeps the current records, each with the tax id that it ended up with and its person, in lookup tables
-by all four of those keys. The registry and the dimension are partitioned by theirs. So a batch reads and rewrites only
-the partitions that hold the people it reaches.
+For that the mart keeps the current records, each with the tax id that it ended up with and its person. They are stored
+by person, and indexed by the other three keys. The registry and the dimension are partitioned by theirs. So a batch
+reads and rewrites only the partitions that hold the people it reaches, and shuffles little more than those people.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinmart.functions.ids import contact_key
+from kinmart.operators.bloom import sharing, split_repeated
 from kinmart.operators.fill import spread_tax_ids, with_contact_key
 from kinmart.operators.identity import is_identifiable, with_userid, without_erased
-from kinmart.operators.rows import join_on, union_all
-from kinmart.operators.skew import lookup
+from kinmart.operators.rows import join_on, union_all, unmatched
+from kinmart.operators.skew import lookup, reusable
 from kinmart.plans.builders import customer_dimension
 from kinmart.plans.defaults import AS_OF
 from kinmart.plans.refresh import admitted_entries, as_trusted, staging_for
 from kinmart.session import shuffle_partitions
 from kinmart.sources import schemas, scratch
-from kinmart.sources.layouts import by_key_range
-from kinmart.sources.lookups import LookupTables
+from kinmart.sources.layouts import by_hash, by_key_range
+from kinmart.sources.lookups import IndexedRows
 from kinmart.sources.mart import CUSTOMER_DIMENSION, ERASURES, Destination, Mart
 from kinmart.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS, REGISTRY, RULE_TABLES
 from kinmart.sources.scratch import materialize
@@ -33,17 +36,27 @@ from kinmart.sources.staging import Source
 
 CURRENT_RECORDS = "current_clientes"
 _COLUMNS = schemas.columns(CUSTOMERS)
+# Begins the label of records whose first dimension is not saved yet.
+_LOADING = "loading"
 
 
-def _record_tables(mart: Mart, partitions: int | None = None) -> LookupTables:
+def record_tables(mart: Mart, partitions: int | None = None) -> IndexedRows:
     """The distinct current records. Their label is the number of the last batch applied."""
-    keys = ("id", "nomeemail", "filled_cpf", "userid")
-    return LookupTables(mart.spark, f"{mart.path}/{CURRENT_RECORDS}", keys, partitions)
+    keys = ("userid", "filled_cpf", "nomeemail", "id")
+    derived = {"nomeemail": contact_key(F.col("email"), F.col("nome"))}
+    return IndexedRows(mart.spark, f"{mart.path}/{CURRENT_RECORDS}", keys, partitions, derived)
 
 
-def _with_filled_tax_id(records: DataFrame, *carried: str) -> DataFrame:
-    filled = spread_tax_ids(records.select(*_COLUMNS, *carried, F.col("cpf").alias("stored_cpf")))
-    return filled.withColumns({"filled_cpf": F.col("cpf"), "cpf": F.col("stored_cpf")}).drop("stored_cpf").distinct()
+def _distinct(records: DataFrame) -> DataFrame:
+    rivals, alone = split_repeated(records.select(_COLUMNS), _COLUMNS)
+    return reusable(rivals.distinct()) if alone is None else alone.unionByName(materialize(rivals.distinct()))
+
+
+def _with_filled_tax_id(records: DataFrame) -> DataFrame:
+    """Add ``nomeemail`` and ``filled_cpf`` to distinct records, computing them once."""
+    spread = spread_tax_ids(records.withColumn("stored_cpf", F.col("cpf")))
+    filled = spread.withColumns({"filled_cpf": F.col("cpf"), "cpf": F.col("stored_cpf")})
+    return with_contact_key(materialize(filled.drop("stored_cpf", "nomeemail")))
 
 
 def _as_filled(records: DataFrame) -> DataFrame:
@@ -60,20 +73,22 @@ def _with_person(records: DataFrame, registry: DataFrame, mart: Mart) -> DataFra
 
 
 def _register(records: DataFrame, mart: Mart) -> DataFrame:
-    """Save the new ids among ``records``, and give the part of the registry that holds all of theirs."""
+    """Save the new ids among ``records``, and give the registry's entries for all of theirs."""
     registry = mart.table(REGISTRY)
-    registry.append(admitted_entries(_as_filled(records), registry.read(near=records), mart))
-    return registry.read(near=records)
+    known = reusable(sharing(registry.read(near=records), records, "id"))
+    added = materialize(admitted_entries(_as_filled(records), known, mart))
+    registry.append(added)
+    return known.unionByName(added)
 
 
 def _record_changes(mart: Mart, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Register a batch's ids, and give the records that go and come. One that borrows another tax id is in both."""
-    stored = _record_tables(mart)
+    stored = record_tables(mart)
     leaving = materialize(stored.having("id", batch))
     arriving = with_contact_key(batch.where(~F.col("deleted").eqNullSafe(True)))
-    same_contact = stored.having("nomeemail", union_all([leaving, arriving]))
+    same_contact = reusable(stored.having("nomeemail", union_all([leaving, arriving])))
     neighbours = materialize(lookup(same_contact, leaving.select("id").distinct(), ["id"], "left_anti"))
-    filled = materialize(_with_filled_tax_id(union_all([neighbours, arriving]), "userid"))
+    filled = _with_filled_tax_id(reusable(union_all([neighbours, arriving]).select(*_COLUMNS, "userid").distinct()))
     unkeyed = filled.where(F.isnull("userid")).drop("userid")
     after = filled.where(F.isnotnull("userid")).unionByName(_with_person(unkeyed, _register(unkeyed, mart), mart))
     signed = union_all(rows.withColumn("sign", F.lit(n)) for rows, n in ((leaving, -1), (neighbours, -1), (after, 1)))
@@ -86,11 +101,13 @@ def apply_changes(mart: Mart, batch: DataFrame, rules: Sequence[DataFrame], as_o
 
     Every id in the batch loses its earlier records, and the rows that are not ``deleted`` become records.
     """
-    stored = _record_tables(mart)
+    stored = record_tables(mart)
+    stored.convert()
     going, coming = _record_changes(mart, batch)
 
     def current(key: str, rows: DataFrame) -> DataFrame:
-        staying = join_on(stored.having(key, rows), going.select(_COLUMNS), _COLUMNS, "left_anti", null_safe=True)
+        found = reusable(stored.having(key, rows))
+        staying = join_on(found, going.select(_COLUMNS), _COLUMNS, "left_anti", null_safe=True)
         return staying.unionByName(lookup(coming, rows.select(key).distinct(), [key], "left_semi"))
 
     changed = going.unionByName(coming)
@@ -99,19 +116,27 @@ def apply_changes(mart: Mart, batch: DataFrame, rules: Sequence[DataFrame], as_o
     needed = materialize(current("filled_cpf", own).unionByName(own.where(F.isnull("filled_cpf"))))
     rebuilt = customer_dimension(_as_filled(needed), own.select("id", "userid").distinct(), *rules, as_of=as_of)
     dimension = mart.table(CUSTOMER_DIMENSION)
-    dimension.update(lambda people: people.join(users, "userid", "left_anti").unionByName(rebuilt), users)
+    dimension.update(lambda people: unmatched(people, users, ["userid"]).unionByName(rebuilt), users, reach=users)
     # Last, so that a rerun after a stop finds the same changes as the first time.
     stored.exchange(going, coming, label)
 
 
 def rekey_records(mart: Mart) -> None:
     """Bring the current records, if the mart keeps any, in line with a registry in which person ids have changed."""
-    stored = _record_tables(mart)
+    stored = record_tables(mart)
     if stored.table.exists():
-        filled = materialize(_with_filled_tax_id(as_trusted(stored.read(), mart)))
+        filled = _with_filled_tax_id(_distinct(as_trusted(stored.read(), mart)))
         stored.table.correct(stored.copies(_with_person(filled, mart.table(REGISTRY).read(), mart)))
 
 
+def _first_dimension(mart: Mart, records: DataFrame, rules: Sequence[DataFrame], as_of: date) -> DataFrame:
+    if mart.table(ERASURES).exists():
+        # The stored records lack the erased ones, which in a full refresh still lend their values.
+        return customer_dimension(_as_filled(records), mart.table(REGISTRY).read(), *rules, as_of=as_of)
+    keyed = record_tables(mart).read().withColumn("cpf", F.col("filled_cpf"))
+    return customer_dimension(keyed, None, *rules, as_of=as_of)
+
+
 def incremental_customers(
     spark: SparkSession,
     source: Source,
@@ -128,16 +153,18 @@ def incremental_customers(
     mart, partitions = Mart(spark, destination), partitions or shuffle_partitions(spark)
     staging = staging_for(mart, source)
     changes, *rules = staging.tables(CUSTOMER_CHANGES, *RULE_TABLES)
-    stored = _record_tables(mart, partitions)
+    stored = record_tables(mart, partitions)
     registry = mart.table(REGISTRY, by_key_range("id", partitions))
-    dimension = mart.table(CUSTOMER_DIMENSION, by_key_range("userid", partitions))
+    dimension = mart.table(CUSTOMER_DIMENSION, by_hash("userid", partitions))
     registry.arrange()
-    if not stored.table.exists():
-        first = materialize(_with_filled_tax_id(staging[CUSTOMERS]))
+    if not stored.table.exists() or (stored.table.label() or "").startswith(_LOADING):
+        first = _with_filled_tax_id(_distinct(staging[CUSTOMERS]))
         known = registry.read(default=staging[REGISTRY].select("id", "userid"))
         registry.replace(known.unionByName(admitted_entries(_as_filled(first), known, mart)))
-        dimension.replace(customer_dimension(_as_filled(first), registry.read(), *rules, as_of=as_of))
-        stored.table.replace(stored.copies(_with_person(first, registry.read(), mart)))
+        stored.table.replace(stored.copies(_with_person(first, registry.read(), mart)), f"{_LOADING} {uuid.uuid4()}")
+        save = dimension.replace if partitions % shuffle_partitions(spark) else dimension.replace_arranged
+        save(_first_dimension(mart, first, rules, as_of))
+        stored.table.relabel(None)
     dimension.arrange()
     applied = stored.table.label()
     pending = changes.where(F.col("batch_no") > int(applied)) if applied else changes

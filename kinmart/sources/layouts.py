@@ -41,6 +41,11 @@ def by_key_range(key: str, partitions: int) -> Layout:
     return Layout(key, f"pmod(xxhash64(left({{0}}, length({{0}}) - 4)), {partitions})")
 
 
+def by_hash(key: str, partitions: int) -> Layout:
+    """Keys are dealt out as a shuffle by ``key`` into that many partitions deals them."""
+    return Layout(key, f"pmod(hash({{0}}), {partitions})")
+
+
 def in_buckets(key: str, buckets: int) -> Layout:
     """For a table that is joined on ``key`` again and again. It is stored plain while it is small."""
     return Layout(key, buckets=buckets)

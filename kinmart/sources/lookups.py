@@ -1,16 +1,21 @@
 """Rows that are fetched by any of several columns, without reading the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinmart.operators.bloom import sharing
 from kinmart.operators.rows import join_on
 from kinmart.operators.skew import lookup
 from kinmart.sources.layouts import Layout
+from kinmart.sources.scratch import materialize
 from kinmart.sources.tables import StoredTable
 
 _SLOT = "lookup_slot"
+_HOME = "lookup_home"
+# Spreads the pointers of a hot key, which are otherwise alike, over many groups when some of them are removed.
+_SALT, _SALTS = "lookup_salt", 256
 
 
 class LookupTables:
@@ -52,3 +57,66 @@ class LookupTables:
 
     def _slot(self, key: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(key), 32) * len(self.keys) + self.keys.index(key)
+
+
+class IndexedRows(LookupTables):
+    """Lookup tables that hold each row only once, under the first of ``keys`` that it has a value in.
+
+    Under its other keys there is just a pointer to that place. So a fetch takes two steps, but a change rewrites a
+    fraction of the bytes. The ``derived`` columns are computed on reading instead of being stored.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partitions: int | None = None,
+        derived: Mapping[str, Column] | None = None,
+    ):
+        super().__init__(spark, path, keys, partitions)
+        self.derived = dict(derived or {})
+
+    def copies(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and their pointers, as the table stores them."""
+        slots = F.array_compact(F.array(*(F.when(F.isnotnull(key), self._slot(key)) for key in self.keys)))
+        placed = rows.withColumns({"_slots": slots, _SALT: F.pmod(F.hash(*self.keys), F.lit(_SALTS))})
+        is_row = F.col("_place") == 0
+        return placed.select("*", F.posexplode("_slots").alias("_place", _SLOT)).select(
+            *(F.when(is_row, F.col(name)).alias(name) for name in rows.drop(*self.derived).columns),
+            _SLOT,
+            F.when(~is_row, F.col("_slots")[0]).alias(_HOME),
+            F.when(~is_row, F.col(_SALT)).alias(_SALT),
+        )
+
+    def convert(self) -> None:
+        """Rewrite a table that holds a whole copy of each row under every key."""
+        if self.table.exists() and _HOME not in (stored := self.table.read()).columns:
+            self.table.correct(self.copies(self.rows_in(stored)))
+
+    def rows_in(self, stored: DataFrame) -> DataFrame:
+        """The rows in some of the table's contents, each once."""
+        if _HOME not in stored.columns:
+            return stored.drop(_SLOT).distinct()
+        return stored.where(F.isnull(_HOME)).drop(_SLOT, _HOME, _SALT).withColumns(self.derived)
+
+    def read(self) -> DataFrame:
+        """All rows, each once."""
+        return self.rows_in(self.table.read())
+
+    def having(self, key: str, rows: DataFrame) -> DataFrame:
+        """The stored rows with a ``key`` that one of ``rows`` has. Pointers tell which partitions to read."""
+        places = rows.where(F.isnotnull(key)).select(self._slot(key).alias(_SLOT))
+        if key != self.keys[0]:
+            found = sharing(self.table.read(near=places).select(_SLOT, _HOME), places, _SLOT)
+            places = materialize(found.select(F.coalesce(_HOME, _SLOT).alias(_SLOT)))
+        return sharing(self.rows_in(self.table.read(near=places)), rows, key)
+
+    def exchange(self, going: DataFrame, coming: DataFrame, label: str | None = None) -> None:
+        """Remove the stored rows ``going`` and add those ``coming``. Few others are shuffled."""
+        going, coming = self.copies(going), self.copies(coming)
+
+        def change(stored: DataFrame) -> DataFrame:
+            return stored.exceptAll(going.select(stored.columns)).unionByName(coming)
+
+        self.table.update(change, going.unionByName(coming), label, going.select(_SLOT, _SALT))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinmart.operators.rows import join_on
+from kinmart.operators.bloom import split_matches
+from kinmart.operators.rows import unmatched
 from kinmart.operators.skew import is_small
 from kinmart.sources import files
 from kinmart.sources.buckets import read_buckets, write_buckets
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 
 _VERSION = "stored_version"
 _ENTRY = re.compile(rf"{_VERSION}=(\d+)(\.json)?")
+# Partitions with more files than this each, and one more for each full file's worth of bytes, are gathered anew.
+_FILES_PER_PARTITION, _FULL_FILE_BYTES = 8, 32 * 1024 * 1024
 # The names of the folders and markers that this process has made in each table. It removes no others.
 _made: dict[str, set[str]] = defaultdict(set)
 
@@ -119,15 +122,33 @@ class StoredTable:
         """Make ``rows`` the whole table under the label that it has, so that the job that feeds it keeps its place."""
         self._write_whole(rows, self.label())
 
+    def replace_arranged(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table without a shuffle, since each partition's rows are in one task already."""
+        layout = self._layout_for(rows)
+        self._commit(_Marker(rows.schema.jsonValue(), layout, self._write(rows, replace(layout, gathers=False)), None))
+
+    def relabel(self, label: str | None) -> None:
+        """Keep the rows, under another label."""
+        self._commit(replace(self._marker(required=True), label=label))
+
     def arrange(self) -> None:
         """Rewrite the table in its ``layout``, unless it is absent or has partitions already."""
         marker = self._marker()
         if marker and not marker.layout.rule:
             self.correct(self.read())
 
-    def update(self, change: Callable[[DataFrame], DataFrame], near: DataFrame, label: str | None = None) -> None:
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        near: DataFrame,
+        label: str | None = None,
+        reach: DataFrame | None = None,
+    ) -> None:
         """Replace the partitions that the rows ``near`` fall in by what ``change`` makes of them.
 
+        ``reach`` has some of the table's columns, and says that ``change`` concerns only the stored rows with those
+        values. Nearly all others then bypass it, and are copied from file to file without a shuffle.
+
         A table without partitions is changed as a whole. An absent one is created, from no rows like ``near``.
         """
         last = self._marker()
@@ -135,10 +156,13 @@ class StoredTable:
             self.replace(change(self.read(default=near.limit(0))), label)
         elif label is None or label != last.label:
             # The marker has to name them, so the partitions' numbers are fetched.
-            touched = {number for number, _ in _rows_per_partition(near, last).collect()}
-            rows = change(self._scan(last).where(F.col(PARTITION).isin(touched)).drop(PARTITION))
-            kept = {name: size for name, size in last.folders.items() if int(name.rpartition("=")[2]) not in touched}
-            self._commit(replace(last, folders=kept | self._write(rows.to(last.columns()), last.layout), label=label))
+            touched, scan = {number for number, _ in _rows_per_partition(near, last).collect()}, self._scan(last)
+            rows, staying = scan.where(F.col(PARTITION).isin(touched)).drop(PARTITION), None
+            if reach is not None and not _is_scattered(scan, last, touched):
+                rows, staying = split_matches(rows, reach, reach.columns)
+            written = self._write(change(rows).to(last.columns()), last.layout, staying=staying)
+            kept = {name: size for name, size in last.folders.items() if _partition_number(name) not in touched}
+            self._commit(replace(last, folders=kept | written, label=label))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, creating the table if it is absent. One without a layout just gets another folder."""
@@ -151,7 +175,8 @@ class StoredTable:
                 self._commit(replace(last, folders=last.folders | added, label=label))
             else:
                 added = materialize(rows)
-                self.update(lambda stored: stored.unionByName(_like(added, last.layout)), added, label)
+                nothing = added.select(last.layout.column or []).limit(0)
+                self.update(lambda stored: stored.unionByName(_like(added, last.layout)), added, label, nothing)
 
     def tidy(self, versions: int = 1) -> None:
         """Remove what this process has written and the latest ``versions`` don't use."""
@@ -209,7 +234,9 @@ class StoredTable:
         layout = self.layout or getattr(self._marker(), "layout", Layout())
         return Layout() if layout.buckets and is_small(rows) else layout
 
-    def _write(self, rows: DataFrame, layout: Layout, rows_per_file: int = MAX_ROWS_PER_FILE) -> dict[str, int]:
+    def _write(
+        self, rows: DataFrame, layout: Layout, rows_per_file: int = MAX_ROWS_PER_FILE, staying: DataFrame | None = None
+    ) -> dict[str, int]:
         version = f"{_VERSION}={max((int(entry[1]) for entry in self._entries()), default=0) + 1}"
         folder, names = f"{self.path}/{version}", [version]
         _made[self.path].add(version)
@@ -218,6 +245,8 @@ class StoredTable:
         elif layout.rule:
             rows = rows.withColumn(PARTITION, layout.partition())
             rows = rows.hint("rebalance", PARTITION) if layout.gathers or is_small(rows) else rows
+            if staying is not None:
+                rows = rows.unionByName(staying.withColumn(PARTITION, layout.partition()))
             files.write_parquet(rows, folder, rows_per_file, PARTITION)
             names = [f"{version}/{name}" for name in files.listing(self.spark, folder) if name.startswith(PARTITION)]
         else:
@@ -251,12 +280,13 @@ class KeyedTable(StoredTable):
         it must hold the stored version of every row that changes.
         """
         going = rows if replacing is None else replacing.unionByName(rows.select(replacing.columns))
+        keys = rows.select(self.key) if replacing is None else going.select(self.key).distinct()
 
         def merge(stored: DataFrame) -> DataFrame:
-            return join_on(stored, going.select(self.key), self.key, "left_anti", null_safe=True).unionByName(rows)
+            return unmatched(stored, keys, self.key).unionByName(rows)
 
         if self.exists():
-            self.update(merge, going, label)
+            self.update(merge, going, label, keys)
         else:
             self.replace(rows, label)
 
@@ -270,6 +300,16 @@ def _rows_per_partition(rows: DataFrame, marker: _Marker) -> DataFrame:
     return rows.groupBy(marker.layout.partition().alias(PARTITION)).count()
 
 
+def _partition_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _is_scattered(scan: DataFrame, marker: _Marker, partitions: set[int]) -> bool:
+    count = sum(_partition_number(file.rpartition("/")[0]) in partitions for file in scan.inputFiles())
+    size = sum(size for name, size in marker.folders.items() if _partition_number(name) in partitions)
+    return count > _FILES_PER_PARTITION * len(partitions) + size // _FULL_FILE_BYTES
+
+
 def _like(rows: DataFrame, layout: Layout) -> DataFrame:
     """``rows`` in the layout's buckets, if any, so that their union with stored rows needs no further shuffle."""
     return rows.repartition(layout.buckets, layout.column) if layout.buckets else rows
