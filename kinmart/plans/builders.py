@@ -11,6 +11,7 @@ from kinmart.functions.bands import amount_band, amount_band_rank, known_amount
 from kinmart.functions.ids import source_system
 from kinmart.functions.times import birth_date, moment
 from kinmart.operators import cleansing
+from kinmart.operators.bloom import split_repeated
 from kinmart.operators.fill import ATTRIBUTES, spread_attributes
 from kinmart.operators.free_dates import with_inferred_date
 from kinmart.operators.identity import is_identifiable, latest_records, with_userid, with_wifi_source_id
@@ -173,9 +174,12 @@ def transaction_fact(
     """One row per purchase, with its buyer, tenant and amount band.
 
     Leases are reduced to one row each before the join, so receipts never fan out, and tenant columns stay
-    out of the shuffle that removes duplicates.
+    out of the shuffle that removes duplicates. So do nearly all receipts that came only once.
     """
-    bought = purchases(receipts, registry, since=since)
+    rivals, alone = split_repeated(receipts_since(receipts, since), ["transacaoid"])
+    bought = purchases(rivals if alone is None else reusable(rivals), registry, since=since)
+    if alone is not None:
+        bought = bought.unionByName(resolved_receipts(alone, registry, since))
     return with_amount_band(with_tenant(bought, tenants(leases))).select(*FACT_COLUMNS)
 
 

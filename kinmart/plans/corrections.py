@@ -2,7 +2,8 @@
 
 Each first stores its decisions, which later refreshes respect, and then applies all stored decisions to the tables.
 Applying them twice changes nothing, so a rerun completes a job that stopped. A destination without a whole mart
-gets one first.
+gets one first. No run builds a table whole twice: in a mart that it has just published, it rebuilds only the people
+concerned.
 """
 
 import uuid
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.functions.ids import is_placeholder_tax_id, surrogate_key
-from kinmart.operators.fill import spread_tax_ids
+from kinmart.operators.bloom import sharing
+from kinmart.operators.fill import spread_tax_ids, with_contact_key
 from kinmart.operators.identity import candidate_entries, erasure_mark, redirected, without_erased
 from kinmart.operators.rows import union_all
 from kinmart.operators.skew import lookup, reusable
+from kinmart.plans import patches
 from kinmart.plans.builders import rows_per_user
 from kinmart.plans.defaults import AS_OF
 from kinmart.plans.identity import merge_split_users
@@ -54,10 +57,13 @@ class UnfinishedErasure(RuntimeError):
         self.report = report
 
 
-def _publish_unless_complete(refresh: Refresh, mart: Mart) -> None:
-    if not all(mart.table(name).exists() for name in PERSONAL_TABLES):
-        mart.adopt(refresh.staging)
-        refresh.publish(mart)
+def _publish_unless_complete(refresh: Refresh, mart: Mart) -> bool:
+    """Whether the mart had to be published, and so is known to follow from the staging data of ``refresh``."""
+    if all(mart.table(name).exists() for name in PERSONAL_TABLES):
+        return False
+    mart.adopt(refresh.staging)
+    refresh.publish(mart)
+    return True
 
 
 def _record_erasures(mart: Mart, requests: DataFrame) -> DataFrame:
@@ -170,8 +176,11 @@ def _record_splits(mart: Mart, records: DataFrame) -> DataFrame:
     placeholders = records.where(is_placeholder_tax_id(tax_id)).select(tax_id).distinct()
     retired = scratch.materialize(placeholders.select(surrogate_key(tax_id).alias("userid")))
     everyone = registry.unionByName(mart.table(CROSSWALK).read().join(registry, "id", "left_anti"))
-    strangers = lookup(everyone, retired, ["userid"]).select("id", F.col("userid").alias("former_userid"))
-    matched = strangers.join(candidate_entries(spread_tax_ids(without_placeholders(records))), "id", "left")
+    strangers = reusable(lookup(everyone, retired, ["userid"]).select("id", F.col("userid").alias("former_userid")))
+    typed = with_contact_key(records.select("id", "cpf", "nome", "email", "atualizado"))
+    own = reusable(sharing(typed, strangers, "id"))
+    lenders = reusable(sharing(typed, own, "nomeemail").unionByName(own.where(F.isnull("nomeemail"))))
+    matched = strangers.join(candidate_entries(spread_tax_ids(without_placeholders(lenders))), "id", "left")
     moves = matched.withColumn("userid", F.coalesce("userid", surrogate_key(F.col("id"))))
     if redirects.exists():
         moves = redirected(scratch.materialize(moves), redirects.read())
@@ -179,6 +188,25 @@ def _record_splits(mart: Mart, records: DataFrame) -> DataFrame:
     return ledger.read()
 
 
+def _republish_strangers(refresh: Refresh, mart: Mart, former_registry: DataFrame, splits: DataFrame) -> None:
+    """Bring the tables that ``refresh`` has published under ``former_registry`` in line with the corrected one."""
+    registry = mart.table(REGISTRY).read()
+    retired = scratch.materialize(splits.select(F.col("former_userid").alias("userid")).distinct())
+    moved = scratch.materialize(sharing(registry, reusable(sharing(former_registry, retired, "userid")), "id"))
+
+    def republish(name: str) -> None:
+        if name == CUSTOMER_DIMENSION:
+            records, changed = patches.records_without_placeholders(refresh)
+            reached = union_all([retired, moved, sharing(registry, changed, "id")])
+            users = scratch.materialize(reached.select("userid").distinct())
+            rebuilt = patches.dimension_rows(refresh, records, registry, users)
+        else:
+            users, rebuilt = retired, patches.activity_rows(refresh.staging, name, registry, moved)
+        mart.table(name).replace(patches.patched(mart.table(name).read(), users, rebuilt))
+
+    concurrently(mart.spark, republish, (CUSTOMER_DIMENSION, *ACTIVITY_TABLES.values()))
+
+
 def split_placeholder_users(
     spark: SparkSession, source: Source, destination: Destination = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -188,17 +216,24 @@ def split_placeholder_users(
     ids. From then on, every job that publishes to this destination reads placeholder tax ids as null.
     """
     staging, mart = open_staging(spark, source), Mart(spark, destination)
-    _publish_unless_complete(Refresh(staging_for(mart, staging), as_of=as_of), mart)
-    splits = _record_splits(mart, staging[CUSTOMERS])
-    moves = splits.select("id", F.col("former_userid").alias("userid"), F.col("userid").alias("own_userid"))
+    refresh = Refresh(staging_for(mart, staging), as_of=as_of)
+    is_fresh = _publish_unless_complete(refresh, mart)
+    former_registry, splits = mart.table(REGISTRY).read(), _record_splits(mart, staging[CUSTOMERS])
+    moves = splits.withColumnRenamed("userid", "own_userid")
+    corrected = F.when(F.col("userid") == F.col("former_userid"), F.col("own_userid")).otherwise(F.col("userid"))
     for table in map(mart.table, (REGISTRY, CROSSWALK)):
-        moved = table.read().join(moves, ["id", "userid"], "left")
-        table.replace(moved.select("id", F.coalesce("own_userid", "userid").alias("userid")))
-    Refresh(staging_for(mart, staging), as_of=as_of).publish(mart)
+        # A join on the id alone leaves the table in its buckets.
+        table.replace(table.read().join(moves, "id", "left").select("id", corrected.alias("userid")))
+    # Ids that were refused with an erased placeholder user may be admitted now, which takes a whole refresh.
+    if is_fresh and not mart.table(ERASURES).exists():
+        _republish_strangers(refresh, mart, former_registry, splits)
+    else:
+        Refresh(staging_for(mart, staging), as_of=as_of).publish(mart)
     rekey_records(mart)
 
     moved = reusable(splits.drop("userid").join(mart.table(CROSSWALK).read(), "id"))
-    people = mart.table(CUSTOMER_DIMENSION).read().select("userid", "cpf", "nome")
-    profiles = people.join(rows_per_user({"activity_rows": _activity(mart)}), "userid", "full")
+    people = sharing(mart.table(CUSTOMER_DIMENSION).read().select("userid", "cpf", "nome"), moved, "userid")
+    activity = rows_per_user({"activity_rows": sharing(_activity(mart), moved, "userid")})
+    profiles = reusable(people.join(activity, "userid", "full"))
     described = lookup(moved, profiles, ["userid"], "left").fillna(0, "activity_rows")
     return described.select("id", "former_userid", "userid", "cpf", "nome", "activity_rows")

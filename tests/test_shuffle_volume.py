@@ -85,3 +85,27 @@ def test_whole_copies_are_converted_to_pointers(spark, tmp_path):
     indexed.convert()
     assert indexed.table.label() == "7" and indexed.table.read().dropna(subset="email").count() == 6
     assert_same_rows(indexed.having("email", rows.where("id = '1'")), [(None, "0"), ("1", "0")])
+
+
+def test_a_split_rebuilds_only_the_strangers_and_equals_a_refresh(spark, tmp_path, writes, monkeypatch):
+    source, mart = crowd(spark, "if(n < 9, '000', string(10000000000 + n))"), Mart(spark, tmp_path)
+    # Without its placeholder APP-1 borrows the tax id of APP-50, and then lends that person its postcode.
+    lenders = [
+        {"id": "APP-1", "cpf": "000", "nome": "Eva", "email": "1@", "cep": "01001000"},
+        {"id": "WEB-1", "cpf": "10000000050", "nome": "Eva", "email": "1@"},
+    ]
+    # Receipt 2 goes to a buyer who is no stranger, and receipt 60 to one who is.
+    versions = {"transacaoid": "if(n = 0, 2, 60)", "id": "if(n = 0, 'APP-70', 'APP-3')", "data": "'2019-01-01'"}
+    more = {
+        schemas.CUSTOMERS: table(spark, schemas.CUSTOMERS, lenders),
+        schemas.RECEIPTS: numbered(spark, schemas.RECEIPTS, 2, **versions),
+    }
+    source = source.replacing({name: source[name].unionByName(rows) for name, rows in more.items()})
+    assert corrections.split_placeholder_users(spark, source, tmp_path).count() == 9
+    assert shuffled_with("valor", writes) < 1.5 * PEOPLE
+    assert [write for write in writes if "/d_clientes/" in write.folder][-1].shuffled < FEW
+    monkeypatch.undo()
+    split = contents(mart)
+    jobs.mart_refresh(spark, source, tmp_path)
+    for name, rows in contents(mart).items():
+        assert_same_rows(split[name], rows)
