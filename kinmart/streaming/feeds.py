@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinmart.operators.rows import join_on, keep_first
+from kinmart.operators.bloom import split_matches, split_repeated
+from kinmart.operators.rows import keep_first, unmatched
 from kinmart.sources import schemas, scratch
 from kinmart.sources.mart import REPLAY_FOLDER, Mart
 from kinmart.sources.scratch import materialize
@@ -79,12 +80,17 @@ def for_each_batch(
 
 
 def merge_first(table: KeyedTable, arrivals: DataFrame, order: Sequence[Column], label: str) -> None:
-    """Keep in ``table`` the first row under ``order`` of each key, out of all that have ever arrived."""
-    if not table.exists():
-        table.replace(keep_first(arrivals, table.key, order), label)
-        return
-    arrivals = materialize(keep_first(arrivals, table.key, order))
-    holders = join_on(table.read(near=arrivals), arrivals.select(table.key), table.key, "left_semi", null_safe=True)
-    contest = holders.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
-    winners = keep_first(contest, table.key, [*order, F.asc("_new")]).where("_new").drop("_new")
-    table.upsert(materialize(winners), label)
+    """Keep in ``table`` the first row under ``order`` of each key, out of all that have ever arrived.
+
+    Only the rows of keys that came more than once are compared. The other stored rows are not shuffled at all.
+    """
+    arrivals = materialize(arrivals)
+    stored = table.read(default=arrivals.limit(0), near=arrivals)
+    if table.exists():
+        stored, _ = split_matches(stored, arrivals, table.key)
+    contest = stored.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
+    rivals, alone = split_repeated(contest, table.key)
+    winners = materialize(keep_first(rivals, table.key, [*order, F.asc("_new")]).where("_new").drop("_new"))
+    coming = winners if alone is None else winners.unionByName(alone.where("_new").drop("_new"))
+    going = winners.select(table.key)
+    table.update(lambda rows: unmatched(rows, going, table.key).unionByName(coming), coming, label, going)

@@ -109,3 +109,18 @@ def test_a_split_rebuilds_only_the_strangers_and_equals_a_refresh(spark, tmp_pat
     jobs.mart_refresh(spark, source, tmp_path)
     for name, rows in contents(mart).items():
         assert_same_rows(split[name], rows)
+
+
+def test_merging_a_batch_shuffles_few_stored_rows_and_keeps_files_few(spark, tmp_path, writes):
+    live = Mart(spark, tmp_path).keyed_table("live", "key", layout=by_hash("key", 2))
+
+    def merge(keys, version):
+        merge_first(live, keys.selectExpr("nullif(id, 0) AS key", f"{version} AS version"), ["version"], str(version))
+
+    merge(spark.range(PEOPLE), 2)
+    writes.clear()
+    merge(spark.range(-10, 10), 1)
+    merge(spark.range(-20, 20), 3)
+    assert shuffled_with("version", writes) < FEW
+    assert_same_rows(live.read().groupBy("version").count(), [(1, 20), (2, PEOPLE - 10), (3, 10)])
+    assert all(len(list(Path(folder).glob("*.parquet"))) <= 3 for folder in live.folders())
