@@ -71,10 +71,12 @@ def with_clusters(rows: DataFrame, node: str, edges: DataFrame, precedence: Colu
 
     The head is the node with the least ``precedence``. A node without edges is a cluster by itself.
     """
-    labelled = rows.join(connected_components(edges).toDF(node, "_cluster"), node, "left")
-    members = materialize(labelled.withColumn("_cluster", F.coalesce("_cluster", node)))
+    labelled = materialize(rows.join(connected_components(edges).toDF(node, "_cluster"), node, "left"))
+    members = labelled.where(F.isnotnull("_cluster"))
     clusters = members.groupBy("_cluster").agg(F.min_by(node, precedence).alias(head), F.count("*").alias(size))
-    return lookup(members, clusters, ["_cluster"]).drop("_cluster")
+    alone = labelled.where(F.isnull("_cluster") & F.isnotnull(node))
+    singles = alone.withColumns({head: F.col(node), size: F.lit(1).cast("long")})
+    return lookup(members, clusters, ["_cluster"]).unionByName(singles).drop("_cluster")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def apply_user_merges(
     mart = Mart(spark, destination)
     staging = staging_for(mart, source)
     refresh = Refresh(staging, as_of=as_of)
-    _publish_unless_complete(refresh, mart)
+    is_fresh = _publish_unless_complete(refresh, mart)
     registry, crosswalk, redirects = map(mart.table, (REGISTRY, CROSSWALK, REDIRECTS))
     proposed = merge_split_users(spark, staging.replacing({REGISTRY: registry.read()}))
     retiring = scratch.materialize(proposed.where(F.col("userid") != F.col("merged_userid")).drop("group_size"))
@@ -147,9 +147,15 @@ def apply_user_merges(
     registry.replace(redirected(registry.read(), routes))
 
     def republish(name: str) -> None:
-        is_rebuilt = name == CUSTOMER_DIMENSION
         table = mart.table(name)
-        table.replace(refresh.build(name, registry.read()) if is_rebuilt else redirected(table.read(), routes))
+        if name != CUSTOMER_DIMENSION:
+            table.replace(redirected(table.read(), routes))
+        elif is_fresh:
+            users = scratch.materialize(routes.select("userid").union(routes.select("merged_userid")).distinct())
+            rebuilt = patches.dimension_rows(refresh, refresh.records, registry.read(), users)
+            table.replace(patches.patched(table.read(), users, rebuilt))
+        else:
+            table.replace(refresh.build(name, registry.read()))
 
     concurrently(spark, republish, (CUSTOMER_DIMENSION, *ACTIVITY_TABLES.values()))
     rekey_records(mart)

@@ -124,3 +124,11 @@ def test_merging_a_batch_shuffles_few_stored_rows_and_keeps_files_few(spark, tmp
     assert shuffled_with("version", writes) < FEW
     assert_same_rows(live.read().groupBy("version").count(), [(1, 20), (2, PEOPLE - 10), (3, 10)])
     assert all(len(list(Path(folder).glob("*.parquet"))) <= 3 for folder in live.folders())
+
+
+def test_a_merge_rebuilds_only_the_merged_people(spark, tmp_path, writes):
+    source = crowd(spark, "if(n = 0, '100.000.000-01', string(10000000000 + n))")
+    people = corrections.apply_user_merges(spark, source, tmp_path)
+    assert_same_rows(people.groupBy("id_count", "nome").count(), [(1, "Eva", PEOPLE - 2), (2, "Eva", 1)])
+    assert [write for write in writes if "/d_clientes/" in write.folder][-1].shuffled < FEW
+    assert shuffled_with("merged_userid", writes) < FEW
