@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinmart.functions.ids import candidate_userid, wifi_source_id
-from kinmart.operators.bloom import screened_lookup
+from kinmart.operators.bloom import BloomFilter, screened_lookup
 from kinmart.operators.fill import ATTRIBUTES
 from kinmart.operators.rows import ascending, keep_first
 
@@ -69,10 +69,26 @@ def erasure_mark(column: str, value: Column | None = None) -> Column:
     return F.unhex(F.sha2(named, 256)).alias("erasure_mark")
 
 
+def _own_mark(rows: DataFrame, column: str) -> Column:
+    is_text = rows.select(column).dtypes[0][1] == "string"
+    return erasure_mark(column, None if is_text else wifi_source_id(F.col(column)))
+
+
+def erased_values(rows: DataFrame, marks: DataFrame, column: str, screen: BloomFilter | None = None) -> DataFrame:
+    """Each value of ``column`` that has a mark among ``marks``, with the ``count`` of its rows.
+
+    A ``screen`` of the marks keeps nearly all other values out of the shuffle.
+    """
+    values, mark = rows.select(column), _own_mark(rows, column)
+    if screen is not None:
+        # Spark would hash again wherever the filter mentions a plain column. A generator's is computed once.
+        values, _ = screen.split(values.select(column, F.explode(F.array(mark)).alias(*marks.columns)))
+    return values.groupBy(column).count().select("*", mark).join(marks.distinct(), marks.columns).drop(*marks.columns)
+
+
 def without_erased(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column``, ``id`` or ``userid``, has no mark among ``marks``. A number is a Wi-Fi account."""
-    is_text = rows.select(column).dtypes[0][1] == "string"
-    marked = rows.select("*", erasure_mark(column, None if is_text else wifi_source_id(F.col(column))))
+    marked = rows.select("*", _own_mark(rows, column))
     return screened_lookup(marked, marks, marks.columns, "left_anti").drop(*marks.columns)
 
 

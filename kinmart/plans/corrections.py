@@ -9,21 +9,22 @@ concerned.
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmart.functions.ids import is_placeholder_tax_id, surrogate_key
-from kinmart.operators.bloom import sharing
+from kinmart.operators.bloom import BloomFilter, screened_lookup, sharing
 from kinmart.operators.fill import spread_tax_ids, with_contact_key
-from kinmart.operators.identity import candidate_entries, erasure_mark, redirected, without_erased
-from kinmart.operators.rows import union_all
+from kinmart.operators.identity import candidate_entries, erased_values, erasure_mark, redirected
+from kinmart.operators.rows import literal_table, union_all
 from kinmart.operators.skew import lookup, reusable
 from kinmart.plans import patches
 from kinmart.plans.builders import rows_per_user
 from kinmart.plans.defaults import AS_OF
 from kinmart.plans.identity import merge_split_users
-from kinmart.plans.incremental import rekey_records
+from kinmart.plans.incremental import CURRENT_RECORDS, record_tables, rekey_records
 from kinmart.plans.mart import table_sizes
 from kinmart.plans.refresh import Refresh, staging_for, without_placeholders
 from kinmart.session import concurrently
@@ -57,6 +58,14 @@ class UnfinishedErasure(RuntimeError):
         self.report = report
 
 
+class _Erased(NamedTuple):
+    """What a table lost, and its unused folders that are not this run's."""
+
+    rows: int
+    users: int
+    leftovers: list[str]
+
+
 def _publish_unless_complete(refresh: Refresh, mart: Mart) -> bool:
     """Whether the mart had to be published, and so is known to follow from the staging data of ``refresh``."""
     if all(mart.table(name).exists() for name in PERSONAL_TABLES):
@@ -79,22 +88,42 @@ def _record_erasures(mart: Mart, requests: DataFrame) -> DataFrame:
     return ledger.read()
 
 
-def _erase_from(mart: Mart, name: str, marks: DataFrame) -> list[str]:
-    """Write a clean version of a table if it has marked ids, and give its unused folders that are not this run's."""
-    table = mart.table(name)
+def _erase_from(mart: Mart, name: str, marks: DataFrame, screen: BloomFilter | None) -> _Erased:
+    """Write a clean version of a table if it has marked ids.
+
+    The ids are hashed in one pass over their column. All later steps compare with the plain values found there.
+    """
+    table, rows_lost, users_lost = mart.table(name), 0, 0
     if table.exists():
-        rows = clean = table.read()
-        if not (columns := [column for column in ("userid", "id") if column in rows.columns]):
-            return []
-        for number, column in enumerate(columns):
-            clean = without_erased(reusable(clean) if number else clean, marks, column)
-        if clean.count() < rows.count():
-            if name.startswith(REPLAY_FOLDER):
-                table.replace(clean, f"erasure {uuid.uuid4()}")
-            else:
-                table.correct(clean)
+        clean = table.read()
+        if not (columns := [column for column in ("userid", "id") if column in clean.columns]):
+            return _Erased(0, 0, [])
+        for column in columns:
+            found = scratch.materialize(erased_values(clean, marks, column, screen))
+            values, count = found.agg(F.count("*"), F.sum("count")).first()
+            if not values:
+                continue
+            rows = reusable(clean) if rows_lost else clean
+            clean = screened_lookup(rows, found.drop("count"), [column], "left_anti").to(rows.schema)
+            rows_lost += count
+            if column == "userid":
+                users_lost += values
+            elif "userid" in columns:
+                users_lost += _user_count(rows) - _user_count(clean)
+        if rows_lost and name.startswith(REPLAY_FOLDER):
+            table.replace(clean, f"erasure {uuid.uuid4()}")
+        elif rows_lost and name == CURRENT_RECORDS:
+            # Indexed anew, so that the pointers to erased records go too.
+            records = record_tables(mart)
+            table.correct(records.copies(records.rows_in(clean)))
+        elif rows_lost:
+            table.correct(clean)
     table.tidy()
-    return table.leftovers()
+    return _Erased(rows_lost, users_lost, table.leftovers())
+
+
+def _user_count(rows: DataFrame) -> int:
+    return rows.agg(F.count_distinct("userid")).first()[0]
 
 
 def erase_people(
@@ -114,16 +143,15 @@ def erase_people(
     refresh, requests = Refresh(staging, as_of=as_of), staging[ERASURE_REQUESTS]
     with scratch.short_lived(spark):
         _publish_unless_complete(refresh, mart)
-    before = scratch.materialize(table_sizes(mart, PERSONAL_TABLES).toDF("table_name", "rows_before", "users_before"))
     with scratch.short_lived(spark):
         marks = _record_erasures(mart, requests)
-        leftovers = concurrently(spark, lambda name: _erase_from(mart, name, marks), mart.table_names())
-    lost = {"rows": F.col("rows_before") - F.col("row_count"), "users": F.col("users_before") - F.col("user_count")}
-    report = before.join(table_sizes(mart, PERSONAL_TABLES), "table_name").select(
-        "table_name", *(count.alias(f"{name}_erased") for name, count in lost.items()), "row_count", "user_count"
-    )
-    if any(leftovers.values()):
-        raise UnfinishedErasure([folder for folders in leftovers.values() for folder in folders], report)
+        screen = BloomFilter.of(marks, marks.columns)
+        erased = concurrently(spark, lambda name: _erase_from(mart, name, marks, screen), mart.table_names())
+    counts = [(name, erased[name].rows, erased[name].users) for name in PERSONAL_TABLES]
+    lost = literal_table(spark, "table_name string, rows_erased long, users_erased long", counts)
+    report = lost.join(table_sizes(mart, PERSONAL_TABLES), "table_name")
+    if leftovers := [folder for outcome in erased.values() for folder in outcome.leftovers]:
+        raise UnfinishedErasure(leftovers, report)
     return report
 
 

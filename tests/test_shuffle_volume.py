@@ -132,3 +132,15 @@ def test_a_merge_rebuilds_only_the_merged_people(spark, tmp_path, writes):
     assert_same_rows(people.groupBy("id_count", "nome").count(), [(1, "Eva", PEOPLE - 2), (2, "Eva", 1)])
     assert [write for write in writes if "/d_clientes/" in write.folder][-1].shuffled < FEW
     assert shuffled_with("merged_userid", writes) < FEW
+
+
+def test_an_erasure_hashes_each_table_once_and_leaves_no_pointer(spark, tmp_path, request):
+    asking = table(spark, schemas.ERASURE_REQUESTS, [{"id": "APP-7"}])
+    source = crowd(spark, erasure_requests=asking, customer_changes=table(spark, schemas.CUSTOMER_CHANGES, []))
+    incremental_customers(spark, source, tmp_path)
+    jobs.mart_refresh(spark, source, tmp_path)
+    writes = request.getfixturevalue("writes")
+    assert ("f_transacoes", 1, 1, PEOPLE - 1, PEOPLE - 1) in rows_of(corrections.erase_people(spark, source, tmp_path))
+    hashing = [write.columns for write in writes if "/f_transacoes/" in write.plan and "sha2(" in write.plan]
+    assert hashing == [["userid", "count"]]
+    assert record_tables(Mart(spark, tmp_path)).table.read().count() == 4 * (PEOPLE - 1)
