@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kinmart.functions.bands import known_amount
 from kinmart.functions.times import moment, month_start
+from kinmart.operators.bloom import sharing, split_repeated
 from kinmart.operators.identity import with_userid, without_erased
-from kinmart.operators.rows import keep_first, union_all
+from kinmart.operators.rows import keep_first, union_all, unmatched
 from kinmart.operators.skew import reusable
 from kinmart.plans.builders import RECEIPT_ORDER, receipts_since
 from kinmart.plans.defaults import RECEIPTS_SINCE
@@ -26,17 +27,22 @@ class ReconciliationError(RuntimeError):
 
 
 def dropped_receipts(receipts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each row that the transaction fact leaves out, unchanged, with the first reason that fits as ``outcome``."""
+    """Each row that the transaction fact leaves out, unchanged, with the first reason that fits as ``outcome``.
+
+    Unknown buyers and repeated numbers are found from those columns alone, so few other receipts are shuffled.
+    """
     time = F.col("data")
     early = receipts.where(time.isNull() | (time < moment(RECEIPTS_SINCE)))
-    recent = receipts_since(receipts).select("id", F.struct("*").alias("receipt"))
-    matched = reusable(with_userid(recent, registry, keep_unresolved=True))
-    resolved = matched.where(F.isnotnull("userid")).select("receipt.*")
+    recent = receipts_since(receipts).select("id", "transacaoid", F.struct("*").alias("receipt"))
+    unknown = reusable(unmatched(recent.select("id").distinct(), registry, ["id"], null_safe=False))
+    unresolved = sharing(recent, unknown, "id").unionByName(recent.where(F.isnull("id")))
+    rivals, _ = split_repeated(recent, ["transacaoid"])
+    resolved = reusable(with_userid(reusable(rivals), registry).select("receipt.*"))
     order = [known_amount(F.col(name)) if name == "valor" else F.col(name) for name in RECEIPT_ORDER]
     surplus = resolved.exceptAll(keep_first(resolved, ["transacaoid"], [key.asc_nulls_last() for key in order]))
     reasons = (
         (early, F.when(time.isNull(), "undated").otherwise("before_cut")),
-        (matched.where(F.isnull("userid")).select("receipt.*"), F.lit("unresolved")),
+        (unresolved.select("receipt.*"), F.lit("unresolved")),
         (surplus, F.when(F.isnull("transacaoid"), "no_number").otherwise("duplicate")),
     )
     return union_all(rows.withColumn("outcome", reason) for rows, reason in reasons)

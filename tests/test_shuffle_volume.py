@@ -144,3 +144,13 @@ def test_an_erasure_hashes_each_table_once_and_leaves_no_pointer(spark, tmp_path
     hashing = [write.columns for write in writes if "/f_transacoes/" in write.plan and "sha2(" in write.plan]
     assert hashing == [["userid", "count"]]
     assert record_tables(Mart(spark, tmp_path)).table.read().count() == 4 * (PEOPLE - 1)
+
+
+def test_the_quarantine_shuffles_few_published_receipts(spark, writes):
+    buyers, numbers = "if(n = 5, 'nobody', string(n % 50))", "if(n < 2, null, if(n < 4, 2, n))"
+    receipts = numbered(spark, schemas.RECEIPTS, transacaoid=numbers, id=buyers, data="'2020-01-01'")
+    dropped = reconciliation.dropped_receipts(receipts, numbered(spark, schemas.REGISTRY, 50, id="n", userid="n"))
+    expected = [("1", "no_number"), ("3", "duplicate"), ("nobody", "unresolved")]
+    assert_same_rows(dropped.select("id", "outcome"), expected)
+    whole_rows = shuffled_with("receipt", writes) + shuffled_with("valor", writes)
+    assert whole_rows + sum(measured(dropped, "shuffleRecordsWritten")) < FEW
